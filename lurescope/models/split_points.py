@@ -1,0 +1,85 @@
+"""Candidate split points of every feature, from exact counts over all training rows."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from lurescope.models.sparse import SparseRows
+
+SPLITS_PER_NUMBER = 32
+SPLITS_PER_TERM = 3
+PAGES_PER_TERM_SPLIT = 100
+
+_NUMBER_PRECISION_BITS = 9
+_TERM_PRECISION_BITS = 3
+
+
+def _pairs(features: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Feature and value in one complex number, which NumPy sorts and searches in that order."""
+    pairs = np.empty(len(values), complex)
+    pairs.real, pairs.imag = features, values
+    return pairs
+
+
+class ValueCounts(NamedTuple):
+    """How often each feature takes each non-zero value, rounded up to a few significant bits.
+
+    The rounding bounds the size whatever the number of rows. Unlike a quantile sketch, the result
+    does not depend on how the rows are partitioned.
+    """
+
+    pairs: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, features: np.ndarray, values: np.ndarray, term_count: int) -> "ValueCounts":
+        bits = np.where(features < term_count, _TERM_PRECISION_BITS, _NUMBER_PRECISION_BITS)
+        mantissa, exponent = np.frexp(values)
+        rounded = np.ldexp(np.ceil(np.ldexp(mantissa, bits)), exponent - bits)
+        return cls(*np.unique(_pairs(features, rounded), return_counts=True))
+
+    def merge(self, other: "ValueCounts") -> "ValueCounts":
+        pairs = np.concatenate([self.pairs, other.pairs])
+        pairs, _, place = np.unique(pairs, return_index=True, return_inverse=True)
+        return ValueCounts(pairs, np.bincount(place, np.concatenate([self.counts, other.counts])))
+
+
+class SplitPoints(NamedTuple):
+    """The candidates of all features, sorted by feature and value. Zero is one for every feature.
+
+    Rows store only their non-zero values, each filed under the nearest candidate that parts it
+    from zero. A candidate's *far side* is then the run of candidates `far_from` up to `far_to`,
+    and the side that holds the zeros is whatever remains, so absent terms cost nothing.
+    """
+
+    feature: np.ndarray
+    value: np.ndarray
+    steps_from_zero: np.ndarray
+    far_from: np.ndarray
+    far_to: np.ndarray
+
+    @classmethod
+    def choose(cls, seen: ValueCounts, width: int, term_count: int) -> "SplitPoints":
+        """All values of a feature that has few, else its quantiles. Rare terms only split at zero."""
+        bounds = np.searchsorted(seen.pairs.real, np.arange(width + 1))
+        chosen = []
+        for feature, (start, end) in enumerate(zip(bounds, bounds[1:])):
+            values, counts = seen.pairs.imag[start:end], seen.counts[start:end]
+            wanted = SPLITS_PER_NUMBER
+            if feature < term_count:
+                wanted = min(SPLITS_PER_TERM, 1 + int(counts.sum()) // PAGES_PER_TERM_SPLIT)
+            if len(values) > wanted:
+                values = values[np.searchsorted(counts.cumsum(), counts.sum() * np.arange(1, wanted) / wanted)]
+            chosen.append(np.union1d(values, [0.0]))
+        feature, value = np.repeat(np.arange(width), [len(each) for each in chosen]), np.concatenate(chosen)
+        place, first, last = np.arange(len(value)), *(np.searchsorted(feature, feature, side) for side in ("left", "right"))
+        steps = (place - np.flatnonzero(value == 0)[feature]).astype(np.int8)
+        return cls(feature, value, steps, np.where(value < 0, first, place), np.where(value < 0, place + 1, last))
+
+    def file(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's number of values that some candidate parts from zero, and those candidates."""
+        below = np.searchsorted(_pairs(self.feature, self.value), _pairs(rows.columns, rows.values))
+        candidates = below - (rows.values > 0)
+        parted = (rows.values > 0) | (self.value[candidates] < 0)
+        sizes = np.bincount(rows.entry_rows()[parted], minlength=rows.height)
+        return sizes, candidates[parted].astype(np.min_scalar_type(len(self.value)))
