@@ -1,11 +1,3 @@
 """Lurescope: Spark jobs that sort web pages into phishing (1) and benign (0)."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# The few NumPy helpers that run inside tasks travel with their closures, so executors need only
-# NumPy, pandas and PyArrow, not an installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from lurescope.session import ship_package
 from lurescope.sources.scratch import shared_folder
 
 MERGE_FAN_IN = 16
@@ -26,9 +27,10 @@ class Blocks:
         def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in pack(batch):
-                    yield pa.record_batch([[cloudpickle.dumps(block)]], ["block"])
+                    yield pa.record_batch([[pickle.dumps(block)]], ["block"])
 
         shared_folder(table.sparkSession)
+        ship_package(table.sparkSession)
         packed = table.mapInArrow(serialize, "block binary").rdd.map(lambda row: pickle.loads(row.block))
         self._blocks = packed.persist(StorageLevel.MEMORY_AND_DISK)
         self._updates = 0
@@ -44,12 +46,9 @@ class Blocks:
         depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), MERGE_FAN_IN)))
         return self._blocks.map(measure).treeReduce(merge, depth)
 
-    def update(self, change: Callable[[Any], Any], max_partitions: int | None = None) -> None:
+    def update(self, change: Callable[[Any], Any]) -> None:
         """Replace every block. Regular checkpoints keep recovery from a lost executor short."""
-        changed = self._blocks.map(change)
-        if max_partitions:
-            changed = changed.coalesce(max_partitions)
-        changed.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             changed.checkpoint()
         changed.count()

@@ -19,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lurescope.models.blocks import Blocks
 from lurescope.models.forest import LEAF, Forest, probability
@@ -32,6 +31,7 @@ _GRADIENT_UNIT = 2**16
 _LOSS_UNIT = 2**30
 _TREES_PER_UPDATE = 25
 _ENTRIES_PER_TASK = 500_000
+_TYPICAL_TERMS_PER_PAGE = 100
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ def _with_trees(block: _Block, route, trees: list[_Tree]) -> _Block:
 
 
 def _apply_trees(shared: Broadcast, trees: list[_Tree], block: _Block) -> _Block:
-    return _with_trees(block, _router(block, SplitPoints(*shared.value)), trees)
+    return _with_trees(block, _router(block, shared.value), trees)
 
 
 def _narrow(sums: np.ndarray) -> np.ndarray:
@@ -115,7 +115,7 @@ def _measure(shared: Broadcast, new_trees: list[_Tree], growing: list[np.ndarray
     The histograms hold gradient and hessian sums per open node of the growing trees and candidate,
     with the node's total in an extra last column.
     """
-    points = SplitPoints(*shared.value)
+    points = shared.value
     route = _router(block, points)
     margins = _with_trees(block, route, new_trees).margins
     loss = int(np.rint((np.logaddexp(0, margins) - block.labels * margins) * _LOSS_UNIT).sum())
@@ -172,7 +172,7 @@ def _boost(
     blocks: Blocks, shared: Broadcast, depth: int, phish_weight: float, options: BoostingOptions
 ) -> tuple[list[_Tree], list[tuple[int, int]]]:
     """All trees grown until early stopping, and the summed train and validation loss after each."""
-    random, points = np.random.default_rng(options.seed), SplitPoints(*shared.value)
+    random, points = np.random.default_rng(options.seed), shared.value
     width = points.feature[-1] + 1
     trees, losses, growing, allowed, applied, best = [], [], [], [], 0, 0
     while True:
@@ -224,8 +224,7 @@ def fit_boosted_trees(data: TrainingSet, inputs: ModelInputs, options: BoostingO
     width, term_count = len(inputs.names), len(inputs.term_names)
     if not (data.has_both_classes and width):
         constant = _Tree(np.zeros(0, int), np.zeros(1), np.zeros(0))
-        prior = math.log((data.size("train", 1) + 1) / (data.size("train", 0) + 1))
-        return BoostingResult(_to_forest([constant], None, prior), np.zeros((0, 2)), np.zeros(width, int), np.zeros(width))
+        return BoostingResult(_to_forest([constant], None, data.smoothed_log_odds), np.zeros((0, 2)), np.zeros(width, int), np.zeros(width))
     prior = math.log(data.tree_weight * data.size("train", 1) / data.size("train", 0))
 
     def pack(batch: pa.RecordBatch):
@@ -241,16 +240,17 @@ def fit_boosted_trees(data: TrainingSet, inputs: ModelInputs, options: BoostingO
 
     def file_values(block: tuple) -> _Block:
         is_train, labels, rows = block
-        return _Block(is_train, labels, np.full(len(labels), prior), *SplitPoints(*shared.value).file(rows))
+        return _Block(is_train, labels, np.full(len(labels), prior), *shared.value.file(rows))
 
-    table = data.rows.where(F.col("split") != "test").select(
+    entries = data.size("train") * (len(inputs.numeric_names) + min(term_count, _TYPICAL_TERMS_PER_PAGE))
+    table = data.part("train", "val").coalesce(2 + entries // _ENTRIES_PER_TASK).select(
         "split", "label", numeric_values(data.rows, inputs.numeric_names).alias("numbers"), words_for(inputs).alias("words")
     )
     with Blocks(table, pack) as blocks:
         seen = blocks.reduce(count_values, ValueCounts.merge)
         points = SplitPoints.choose(seen, width, term_count)
-        shared = table.sparkSession.sparkContext.broadcast(tuple(points))
-        blocks.update(file_values, max_partitions=2 + int(seen.counts.sum()) // _ENTRIES_PER_TASK)
+        shared = table.sparkSession.sparkContext.broadcast(points)
+        blocks.update(file_values)
         trees, losses = _boost(blocks, shared, options.depth_for(data.size("train")), data.tree_weight, options)
     shared.destroy()
     losses = np.array(losses, float) / _LOSS_UNIT / [data.size("train"), max(1, data.size("val"))]

@@ -13,6 +13,7 @@ from lurescope.functions.text import tokens
 from lurescope.models.sparse import SparseRows, from_lists
 from lurescope.models.tfidf import NO_TERMS, Vocabulary
 from lurescope.operators.features import scaler_stats
+from lurescope.session import ship_package
 
 NOT_FEATURES = ("id", "url", "label", "html")
 
@@ -121,6 +122,7 @@ def design_matrix(table: DataFrame, inputs: ModelInputs, keep: Sequence[str]) ->
         pairs = pa.StructArray.from_arrays([names.take(rows.columns), rows.values], ["feature", "feature_value"])
         return pa.ListArray.from_arrays(rows.starts, pairs)
 
+    ship_package(table.sparkSession)
     prepared = table.select(*keep, entries(numeric_values(table, inputs.numeric_names), words_for(inputs)).alias("entries"))
     return prepared.select(*keep, F.inline_outer("entries")).where(F.isnotnull("feature"))
 

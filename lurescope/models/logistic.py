@@ -1,28 +1,36 @@
-"""Text-only logistic regressions over a grid of regularisation strengths, fitted by MLlib."""
+"""Text-only logistic regressions over a grid of regularisation strengths.
+
+All models of the grid share each pass over the pages. MLlib would fit them one by one, and its
+built-in rescaling to unit variance conditions rare terms so badly that each fit takes hundreds
+of passes.
+"""
 
 import math
-from collections.abc import Iterator, Sequence
+import operator
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lurescope.functions.text import tokens
+from lurescope.models.blocks import Blocks
+from lurescope.models.forest import probability
+from lurescope.models.quasi_newton import Evaluation, minimize_together
+from lurescope.models.sparse import SparseRows
 from lurescope.models.tfidf import Vocabulary, projected, term_weights
 from lurescope.models.training_set import TrainingSet
-from lurescope.session import in_parallel
 from lurescope.sources.scratch import checkpoint
 
 C_GRID = (0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0)
 MAX_ITERATIONS = 5000
 
-_TOLERANCE = 1e-10
 _PAGES_PER_TASK = 5000
+_TYPICAL_CURVATURE = 0.02
 
 
 class TextModel(NamedTuple):
@@ -39,44 +47,57 @@ def model_name(c: float) -> str:
     return f"lr_text_C{float(c)}".replace(".", "p")
 
 
-def _labelled_vectors(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = vocabulary.weigh(batch["words"])
-            fields = {
-                "type": np.zeros(len(batch), np.int8),
-                "size": np.full(len(batch), vectors.width, np.int32),
-                "indices": pa.ListArray.from_arrays(vectors.starts, vectors.columns),
-                "values": pa.ListArray.from_arrays(vectors.starts, vectors.values),
-            }
-            features = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-            yield pa.record_batch([batch["label"], features], ["label", "features"])
+class _Pages(NamedTuple):
+    vectors: SparseRows
+    labels: np.ndarray
+    weights: np.ndarray
+
+
+def _square_sums(pages: _Pages) -> np.ndarray:
+    squares = pages.vectors._replace(values=pages.vectors.values**2)
+    return np.append(squares.weighted_sum(pages.weights), pages.weights.sum())
+
 
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    return rows.select("label", tokens("text").alias("words")).mapInArrow(vectorize, schema)
+def _loss_and_gradient(points: Broadcast, pages: _Pages) -> np.ndarray:
+    """Per point (coefficients, then intercept): the weighted log loss, followed by its gradient."""
+    results = []
+    for point in points.value:
+        margins = pages.vectors.dot(point) + point[-1]
+        loss = pages.weights @ (np.logaddexp(0, margins) - pages.labels * margins)
+        residuals = pages.weights * (probability(margins) - pages.labels)
+        results.append(np.concatenate([[loss], pages.vectors.weighted_sum(residuals), [residuals.sum()]]))
+    return np.array(results)
 
 
 def fit_text_models(data: TrainingSet, vocabulary: Vocabulary, grid: Sequence[float] = C_GRID) -> list[TextModel]:
     """For each `c`, minimise `|w|² / 2 + c * (class-balanced log loss)` over the train pages.
 
-    MLlib averages the loss instead of summing it, which makes its penalty `1 / (c * pages)`.
-    Without both classes or without terms, the models are constants.
+    The intercept is not penalised. Without both classes, the models are constants.
     """
-    if not (data.has_both_classes and vocabulary.size):
-        odds = 1 if data.has_both_classes else (data.size("train", 1) + 1) / (data.size("train", 0) + 1)
-        return [TextModel(model_name(c), float(c), math.log(odds), np.zeros(vocabulary.size)) for c in grid]
-    pages = data.size("train")
-    weight = F.when(F.col("label") == 1, data.balanced_weight(1)).otherwise(data.balanced_weight(0))
-    vectors = checkpoint(_labelled_vectors(data.part("train"), vocabulary)).withColumn("weight", weight)
-    vectors = vectors.coalesce(1 + math.ceil(pages / _PAGES_PER_TASK))
-
-    def fit(c: float) -> TextModel:
-        fitted = LogisticRegression(
-            weightCol="weight", regParam=1 / (c * pages), standardization=False, maxIter=MAX_ITERATIONS, tol=_TOLERANCE
-        ).fit(vectors)
-        return TextModel(model_name(c), float(c), fitted.intercept, fitted.coefficients.toArray())
-
-    return in_parallel(vectors.sparkSession, fit, grid)
+    if not data.has_both_classes:
+        return [TextModel(model_name(c), float(c), data.smoothed_log_odds, np.zeros(vocabulary.size)) for c in grid]
+    context = data.rows.sparkSession.sparkContext
+    class_weights = np.array([data.balanced_weight(0), data.balanced_weight(1)])
+    penalised = np.append(np.ones(vocabulary.size), 0.0)
+
+    def pack(batch: pa.RecordBatch) -> list[_Pages]:
+        labels = batch["label"].to_numpy()
+        return [_Pages(vocabulary.weigh(batch["words"]), labels, class_weights[labels])]
+
+    def evaluate(points: dict[int, np.ndarray]) -> list[Evaluation]:
+        shared = context.broadcast(list(points.values()))
+        sums = blocks.reduce(partial(_loss_and_gradient, shared), operator.iadd)
+        shared.destroy()
+        return [
+            (grid[i] * total[0] + penalised @ point**2 / 2, grid[i] * total[1:] + penalised * point)
+            for (i, point), total in zip(points.items(), sums)
+        ]
+
+    train = data.part("train").coalesce(1 + math.ceil(data.size("train") / _PAGES_PER_TASK))
+    with Blocks(train.select("label", tokens("text").alias("words")), pack) as blocks:
+        curvature = blocks.reduce(_square_sums, operator.iadd) * _TYPICAL_CURVATURE
+        minima = minimize_together(evaluate, [penalised + c * curvature for c in grid], MAX_ITERATIONS)
+    return [TextModel(model_name(c), float(c), float(point[-1]), point[:-1]) for c, point in zip(grid, minima)]
 
 
 def score_texts(table: DataFrame, vocabulary: Vocabulary, models: Sequence[TextModel], keep: Sequence[str]) -> DataFrame:

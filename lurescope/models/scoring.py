@@ -11,6 +11,7 @@ from lurescope.models.bundles import TreeModel
 from lurescope.models.forest import probability
 from lurescope.models.inputs import numeric_values, words_for
 from lurescope.models.shapley import contributions
+from lurescope.session import ship_package
 
 MAX_BACKGROUND_ROWS = 10_000
 MAX_MATRIX_CELLS = 4_000_000
@@ -42,6 +43,7 @@ def _apply(table: DataFrame, models: Sequence[TreeModel], keep: Sequence[str], c
                     kept = (part[name].take(rows) for name in keep)
                     yield pa.record_batch([pa.repeat(model.name, len(rows)), *kept, *emitted], schema.names)
 
+    ship_package(table.sparkSession)
     return _prepared(table, models, keep).mapInArrow(run, schema)
 
 

@@ -37,6 +37,14 @@ class SparseRows(NamedTuple):
         matrix[self.entry_rows(), self.columns] = self.values
         return matrix
 
+    def dot(self, vector: np.ndarray) -> np.ndarray:
+        """Each row's inner product with a vector."""
+        return np.bincount(self.entry_rows(), self.values * vector[self.columns], self.height)
+
+    def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the rows, each times its weight."""
+        return np.bincount(self.columns, self.values * weights.repeat(np.diff(self.starts)), self.width)
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a dense matrix. Rows are multiplied one by one, so equal rows agree exactly."""
         product = np.zeros((self.height, matrix.shape[1]))

@@ -5,12 +5,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.functions.text import tokens
 from lurescope.models.sparse import SparseRows, to_lists
 from lurescope.operators import terms
+from lurescope.session import ship_package
 from lurescope.sources import outputs
 
 
@@ -72,6 +73,7 @@ def term_weights(vocabulary: Vocabulary) -> Column:
         fields = [vocabulary.terms.take(vectors.columns), vectors.columns, vectors.values]
         return pa.ListArray.from_arrays(vectors.starts, pa.StructArray.from_arrays(fields, ["term", "term_index", "weight"]))
 
+    ship_package(SparkSession.active())
     return weigh(tokens("text"))
 
 
@@ -82,4 +84,5 @@ def projected(vocabulary: Vocabulary, matrix: np.ndarray) -> Column:
     def project(pages: pa.Array) -> pa.Array:
         return to_lists(vocabulary.weigh(pages).times(matrix))
 
+    ship_package(SparkSession.active())
     return project(tokens("text"))

@@ -1,5 +1,6 @@
 """Labelled feature rows with their split, stored once for all the models that learn from them."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,6 +43,11 @@ class TrainingSet:
         """What a phishing page weighs in boosting, against 1 for a benign page."""
         return max(1.0, self.size("train", 0) / max(1, self.size("train", 1)))
 
+    @property
+    def smoothed_log_odds(self) -> float:
+        """The log-odds of phishing among the train pages, finite even if a class is missing."""
+        return math.log((self.size("train", 1) + 1) / (self.size("train", 0) + 1))
+
     def balanced_weight(self, label: int) -> float:
         """The page weight that gives a class half of the total weight."""
         return self.size("train") / (2 * self.size("train", label))

@@ -19,6 +19,7 @@ from lurescope.operators.joins import broadcast_if_small
 from lurescope.operators.ordering import top
 from lurescope.operators.ranking_metrics import KEYS, class_counts, curve_areas, is_usable
 from lurescope.operators.terms import VOCABULARY_SIZE
+from lurescope.session import ship_package
 
 HLL_PRECISION = 14
 QUANTILE_ACCURACY = 10_000
@@ -114,6 +115,7 @@ def frequent_terms(texts: DataFrame, size: int = VOCABULARY_SIZE, tracked: int =
     """
     page_terms = texts.select(tokens("text").alias("words")).select(terms(F.col("words")).alias("terms"))
     capacity = max(size, tracked)
+    ship_package(texts.sparkSession)
     summaries = page_terms.mapInArrow(lambda batches: _frequent_terms(batches, capacity), "term string, seen bigint")
     counts = summaries.groupBy("term").agg(F.sum("seen").alias("estimated_count"))
     ranked = top(counts, [-F.col("estimated_count"), "term"], size, "term_rank")

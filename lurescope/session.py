@@ -1,12 +1,20 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Setting up a Spark session for these jobs, and running work on it side by side."""
 
+import io
+import threading
+import weakref
+import zipfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from lurescope.sources.filesystem import qualified, write_new_file
+from lurescope.sources.scratch import scratch_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -23,6 +31,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_supplied_contexts = weakref.WeakSet()
+_supplying = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Leave `master` unset under spark-submit."""
@@ -33,6 +44,25 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that tasks can import from it.
+
+    A package that was itself imported from an archive, as with `--py-files`, is already there.
+    """
+    package = Path(__file__).parent
+    with _supplying:
+        if spark.sparkContext in _supplied_contexts or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        path = qualified(spark, f"{scratch_folder(spark, 'package')}/lurescope-tasks.zip")
+        write_new_file(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _supplied_contexts.add(spark.sparkContext)
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Run independent Spark work side by side, so that the gaps of one job are filled by another."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:

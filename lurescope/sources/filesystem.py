@@ -1,6 +1,7 @@
 """Path lookups through Hadoop, so that they work on every file system Spark can read."""
 
 import re
+from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -50,6 +51,13 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(content)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that does not exist yet and have it removed when the application ends."""
     system, location = _resolve(spark, path)

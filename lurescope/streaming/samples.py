@@ -9,6 +9,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lurescope.functions.metadata import parse_metadata
 from lurescope.operators.samples import page_columns
+from lurescope.session import ship_package
 from lurescope.sources.schemas import HTML_FILE, METADATA_FILE
 from lurescope.streaming.sinks import LiveTable, append_rows
 
@@ -32,7 +33,7 @@ def _pair_files(key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupS
         return
     state.update(_EMITTED)
     (html, html_at), (metadata, metadata_at) = by_name[HTML_FILE], by_name[METADATA_FILE]
-    yield pd.DataFrame([(*key, html, metadata, max(html_at, metadata_at))], dtype=object)
+    yield pd.DataFrame([{"id": key[0], "html": html, "raw_meta": metadata, "completed_at": max(html_at, metadata_at)}])
 
 
 def ingest_samples(sample_files: DataFrame, out_dir: str, interval: str | None = None) -> LiveTable:
@@ -40,6 +41,7 @@ def ingest_samples(sample_files: DataFrame, out_dir: str, interval: str | None =
 
     The table is divided into `outcome=loaded`, the pages, and `outcome=corrupt_meta`, the quarantine.
     """
+    ship_package(sample_files.sparkSession)
     files = sample_files.where(F.col("file_name").isin(HTML_FILE, METADATA_FILE) & F.isnotnull("content"))
     pairs = (
         files.select("id", "file_name", "content", F.col("modified_at").cast("string"))
