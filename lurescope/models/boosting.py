@@ -1,17 +1,20 @@
-"""Gradient-boosted trees for log loss, fitted from histograms that Spark sums over all rows.
+"""Gradient-boosted trees for log loss, fitted from sums that Spark takes over all training rows.
 
-MLlib's `GBTClassifier` cannot wait for a number of trees before stopping early, lays sparse text
-out densely, and scans the data once per tree level. Here one scan serves a whole tree: each pass
-adds a level to each of the next few trees. The oldest of them is thereby complete and takes its
-leaf values from the gradients of that very pass, so every tree is an exact Newton step.
+MLlib's `GBTClassifier` cannot wait a number of trees before stopping early, lays sparse text out
+densely, and scans the data once per tree level: up to 18,000 scans for one of these models. Here
+one scan yields several trees, because it does two things at once.
 
-Gradients are summed as integers. The model therefore does not depend on partitioning, on the
-order in which tasks finish, or on retries.
+* It grows shapes. Histograms add one level to each of the next few shapes, so every scan finishes one.
+* It prices the recent shapes: their leaves' gradients, and how those leaves overlap. That is the
+  loss to second order, so several boosting steps can follow without a scan. Each takes the shape
+  with the highest gain, gives it shrunken Newton leaves, and updates the gradients of all shapes.
+
+The next scan measures the exact loss after every one of these trees, for early stopping.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,22 +24,25 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from lurescope.models.blocks import Blocks
-from lurescope.models.forest import LEAF, Forest, probability
+from lurescope.models.forest import LEAF, Forest
 from lurescope.models.inputs import ModelInputs, numeric_values, words_for
+from lurescope.models.sparse import SparseRows
 from lurescope.models.split_points import SplitPoints, ValueCounts
 from lurescope.models.training_set import TrainingSet
+from lurescope.models.tree_sums import GRADIENT_UNIT, LOSS_UNIT, NO_SPLIT, Block, Shape, Sums, Tree, apply_trees, measure
 
-_NO_SPLIT = -1
-_GRADIENT_UNIT = 2**16
-_LOSS_UNIT = 2**30
-_TREES_PER_UPDATE = 25
+_TREES_PER_UPDATE = 150
 _ENTRIES_PER_TASK = 500_000
 _TYPICAL_TERMS_PER_PAGE = 100
 
 
 @dataclass(frozen=True)
 class BoostingOptions:
-    """Training stops after `patience` trees without a lower validation loss."""
+    """Training stops after `patience` trees without a lower validation loss.
+
+    Each shape may use a random `feature_share` of the features. A scan yields `trees_per_scan` trees,
+    whose shapes are chosen among the last `shapes_on_offer`.
+    """
 
     learning_rate: float = 0.05
     max_trees: int = 2000
@@ -45,12 +51,18 @@ class BoostingOptions:
     patience: int = 50
     l2_penalty: float = 1.0
     min_leaf_hessian: float = 2.0
+    trees_per_scan: int = 5
+    shapes_on_offer: int = 8
     seed: int = 42
 
     def depth_for(self, train_rows: int) -> int:
         """Trees get about the cube root of the row count in leaves, up to `max_leaves`."""
         return min(max(2, round(math.log2(train_rows) / 3)), self.max_leaves.bit_length() - 1)
 
+    def loss_drop(self, sums: np.ndarray) -> np.ndarray:
+        """How far a full Newton step lowers the loss of rows with these gradient and hessian sums."""
+        return sums[0] ** 2 / (sums[1] + self.l2_penalty) / 2
+
 
 class BoostingResult(NamedTuple):
     """The kept trees, the train and validation loss after every tree grown, and per-feature usage."""
@@ -61,153 +73,91 @@ class BoostingResult(NamedTuple):
     gains: np.ndarray
 
 
-class _Tree(NamedTuple):
-    """A complete binary tree, level by level. Rows pass a `_NO_SPLIT` node to the left."""
-
-    splits: np.ndarray
-    leaves: np.ndarray
-    gains: np.ndarray
-
-
-class _Block(NamedTuple):
-    """Rows of one split: their labels, their margins so far and the result of `SplitPoints.file`."""
-
-    is_train: bool
-    labels: np.ndarray
-    margins: np.ndarray
-    sizes: np.ndarray
-    candidates: np.ndarray
-
-
-def _router(block: _Block, points: SplitPoints):
-    """A function that takes a tree's splits and gives each row's place on the level below them."""
-    rows = np.arange(len(block.labels))
-    steps = np.zeros((len(rows), points.feature[-1] + 1), np.int8)
-    filed = points.steps_from_zero[block.candidates]
-    steps[rows.repeat(block.sizes), points.feature[block.candidates]] = filed + (filed >= 0)
-
-    def route(splits: np.ndarray) -> np.ndarray:
-        feature = points.feature[splits]
-        limit = np.where(splits == _NO_SPLIT, np.iinfo(np.int8).max, points.steps_from_zero[splits])
-        node = np.zeros(len(rows), int)
-        for _ in range(len(splits).bit_length()):
-            node = 2 * node + 1 + (steps[rows, feature[node]] > limit[node])
-        return node - len(splits)
-
-    return route
-
-
-def _with_trees(block: _Block, route, trees: list[_Tree]) -> _Block:
-    return block._replace(margins=sum((tree.leaves[route(tree.splits)] for tree in trees), block.margins))
-
-
-def _apply_trees(shared: Broadcast, trees: list[_Tree], block: _Block) -> _Block:
-    return _with_trees(block, _router(block, shared.value), trees)
-
-
-def _narrow(sums: np.ndarray) -> np.ndarray:
-    return sums.astype(np.int32 if np.abs(sums).max(initial=0) < 2**31 else np.int64)
+def _best_splits(histograms: np.ndarray, points: SplitPoints, allowed: np.ndarray, options: BoostingOptions) -> Iterator[int]:
+    """The allowed candidate with the highest gain for each node of a level."""
+    for node in histograms.swapaxes(0, 1):
+        before = (node.cumsum(axis=1, dtype=np.int64) - node) / GRADIENT_UNIT
+        total = node[:, -1:] / GRADIENT_UNIT
+        far = before.take(points.far_to, axis=1) - before.take(points.far_from, axis=1)
+        near = total - far
+        gain = options.loss_drop(far) + options.loss_drop(near) - options.loss_drop(total)
+        gain *= allowed & (np.minimum(far[1], near[1]) >= options.min_leaf_hessian)
+        best = int(gain.argmax())
+        yield best if gain[best] > 0 else NO_SPLIT
 
 
-def _measure(shared: Broadcast, new_trees: list[_Tree], growing: list[np.ndarray], phish_weight: float, block: _Block):
-    """A block's train loss, validation loss and histograms, all in integer units.
-
-    The histograms hold gradient and hessian sums per open node of the growing trees and candidate,
-    with the node's total in an extra last column.
-    """
-    points = shared.value
-    route = _router(block, points)
-    margins = _with_trees(block, route, new_trees).margins
-    loss = int(np.rint((np.logaddexp(0, margins) - block.labels * margins) * _LOSS_UNIT).sum())
-    if not block.is_train:
-        return 0, loss, 0
-    chance, weight = probability(margins), np.where(block.labels, phish_weight, 1.0) * _GRADIENT_UNIT
-    per_row = np.rint([weight * (chance - block.labels), weight * chance * (1 - chance)])
-    per_entry = per_row.repeat(block.sizes, axis=1)
-    width, histograms = len(points.value) + 1, []
-    for splits in growing:
-        node, nodes = route(splits), len(splits) + 1
-        cell = (node * width).repeat(block.sizes) + block.candidates
-        sums = np.array([np.bincount(cell, amounts, nodes * width) for amounts in per_entry]).reshape(2, nodes, width)
-        sums[:, :, -1] = [np.bincount(node, amounts, nodes) for amounts in per_row]
-        histograms.append(_narrow(sums))
-    return loss, 0, np.concatenate(histograms, axis=1)
-
-
-def _merge(one: tuple, other: tuple) -> tuple:
-    return one[0] + other[0], one[1] + other[1], _narrow(np.add(one[2], other[2], dtype=np.int64))
-
-
-def _fit_quality(sums: np.ndarray, options: BoostingOptions) -> np.ndarray:
-    """How far one Newton step lowers the loss of rows with these gradient and hessian sums."""
-    return sums[0] ** 2 / (sums[1] + options.l2_penalty) / 2
-
-
-def _split_level(
-    histograms: np.ndarray, points: SplitPoints, allowed: np.ndarray, options: BoostingOptions
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best allowed candidate of each node on a level, and the sums of the level below."""
-    before = (histograms.cumsum(axis=2, dtype=np.int64) - histograms)
-    total = histograms[:, :, -1:] / _GRADIENT_UNIT
-    far = (before.take(points.far_to, axis=2) - before.take(points.far_from, axis=2)) / _GRADIENT_UNIT
-    near = total - far
-    gain = _fit_quality(far, options) + _fit_quality(near, options) - _fit_quality(total, options)
-    gain *= allowed & (np.minimum(far[1], near[1]) >= options.min_leaf_hessian)
-    nodes, best = np.arange(len(gain)), gain.argmax(axis=1)
-    is_split = gain[nodes, best] > 0
-    right = np.where(points.value[best] < 0, near[:, nodes, best], far[:, nodes, best]) * is_split
-    return np.where(is_split, best, _NO_SPLIT), np.stack([total[:, :, 0] - right, right], axis=2).reshape(2, -1)
-
-
-def _complete(splits: np.ndarray, leaf_sums: np.ndarray, options: BoostingOptions) -> _Tree:
+def _split_gains(leaf_sums: np.ndarray, options: BoostingOptions) -> np.ndarray:
+    """The gain of every inner node, in the order of the shape."""
     gains, sums = [], leaf_sums
     while sums.shape[1] > 1:
-        children, sums = _fit_quality(sums, options), sums[:, ::2] + sums[:, 1::2]
-        gains.insert(0, children[::2] + children[1::2] - _fit_quality(sums, options))
-    leaves = -options.learning_rate * leaf_sums[0] / (leaf_sums[1] + options.l2_penalty)
-    return _Tree(splits, leaves, np.concatenate(gains).clip(min=0))
+        children, sums = options.loss_drop(sums), sums[:, ::2] + sums[:, 1::2]
+        gains.insert(0, children[::2] + children[1::2] - options.loss_drop(sums))
+    return np.concatenate(gains).clip(min=0)
+
+
+def _boosting_steps(shapes: Sequence[Shape], sums: Sums, options: BoostingOptions) -> Iterator[tuple[Tree, np.ndarray]]:
+    """The next trees and their split gains, each fitted to what the trees before it leave over."""
+    gradients, overlaps = sums.leaf_gradients / GRADIENT_UNIT, sums.leaf_overlaps / GRADIENT_UNIT
+    hessians = np.einsum("slsl->sl", overlaps)
+    for _ in range(options.trees_per_scan):
+        leaf_sums = np.array([gradients, hessians])
+        best = options.loss_drop(leaf_sums).sum(axis=1).argmax()
+        leaves = -options.learning_rate * gradients[best] / (hessians[best] + options.l2_penalty)
+        gradients = gradients + overlaps[:, :, best] @ leaves
+        yield Tree(shapes[best], leaves), _split_gains(leaf_sums[:, best], options)
 
 
 def _boost(
-    blocks: Blocks, shared: Broadcast, depth: int, phish_weight: float, options: BoostingOptions
-) -> tuple[list[_Tree], list[tuple[int, int]]]:
-    """All trees grown until early stopping, and the summed train and validation loss after each."""
-    random, points = np.random.default_rng(options.seed), shared.value
-    width = points.feature[-1] + 1
-    trees, losses, growing, allowed, applied, best = [], [], [], [], 0, 0
+    blocks: Blocks, points: Broadcast, depth: int, phish_weight: float, options: BoostingOptions
+) -> Iterator[tuple[Tree, np.ndarray, np.ndarray]]:
+    """Endless trees, each with its split gains and the summed train and validation loss after it."""
+    random, feature_of = np.random.default_rng(options.seed), points.value.feature
+    width = feature_of[-1] + 1
+    earlier, steps, growing, allowed, finished = [], [], [], [], []
     while True:
-        growing.append(np.zeros(0, int))
-        allowed.append((random.permutation(width) < max(1, round(options.feature_share * width)))[points.feature])
-        *loss, histograms = blocks.reduce(partial(_measure, shared, trees[applied:], growing, phish_weight), _merge)
-        if trees:
-            losses.append(loss)
-            best = len(losses) - 1 if loss[1] < losses[best][1] else best
-            if len(trees) == min(options.max_trees, best + 1 + options.patience):
-                return trees, losses
-        levels = np.split(histograms, np.cumsum([len(splits) + 1 for splits in growing[:-1]], dtype=int), axis=1)
-        found = [_split_level(level, points, mask, options) for level, mask in zip(levels, allowed)]
-        growing = [np.concatenate([splits, more]) for splits, (more, _) in zip(growing, found)]
+        growing.append(())
+        allowed.append((random.permutation(width) < max(1, round(options.feature_share * width)))[feature_of])
+        new = [tree for tree, _ in steps]
+        sums = blocks.reduce(lambda block: measure(block, points.value, phish_weight, earlier, new, growing, finished), Sums.merge)
+        yield from ((*step, loss) for step, loss in zip(steps, sums.losses))
+        earlier += new
+        if len(earlier) >= _TREES_PER_UPDATE:
+            blocks.update(lambda block: apply_trees(block, points.value, earlier))
+            earlier = []
+        steps = list(_boosting_steps(finished, sums, options)) if finished else []
+        levels = np.split(sums.histograms, np.cumsum([len(shape) + 1 for shape in growing]), axis=1)
+        growing = [
+            (*shape, *_best_splits(level, points.value, features, options))
+            for shape, level, features in zip(growing, levels, allowed)
+        ]
         if len(growing) == depth:
-            trees.append(_complete(growing.pop(0), found[0][1], options))
+            finished = [*finished, growing.pop(0)][-options.shapes_on_offer :]
             allowed.pop(0)
-        if len(trees) - applied == _TREES_PER_UPDATE:
-            blocks.update(partial(_apply_trees, shared, trees[applied:]))
-            applied = len(trees)
 
 
-def _to_forest(trees: list[_Tree], points: SplitPoints | None, prior: float) -> Forest:
+def _until_stopped(steps: Iterator[tuple[Tree, np.ndarray, np.ndarray]], options: BoostingOptions) -> Iterator[tuple]:
+    lowest, best = math.inf, 0
+    for count, (tree, gains, losses) in enumerate(steps, 1):
+        yield tree, gains, losses
+        if losses[1] < lowest:
+            lowest, best = losses[1], count
+        if count == min(options.max_trees, best + options.patience):
+            return
+
+
+def _to_forest(trees: Sequence[Tree], points: SplitPoints | None, prior: float) -> Forest:
     """Drop the nodes that do not split, and fold the prior into the first tree's leaves."""
     nodes = []
 
-    def add(tree: _Tree, at: int, shift: float) -> int:
-        while at < len(tree.splits) and tree.splits[at] == _NO_SPLIT:
+    def add(tree: Tree, at: int, shift: float) -> int:
+        while at < len(tree.shape) and tree.shape[at] == NO_SPLIT:
             at = 2 * at + 1
         place = len(nodes)
-        if at >= len(tree.splits):
-            nodes.append((LEAF, np.nan, place, place, tree.leaves[at - len(tree.splits)] + shift))
+        if at >= len(tree.shape):
+            nodes.append((LEAF, np.nan, place, place, tree.leaves[at - len(tree.shape)] + shift))
         else:
             nodes.append(None)
-            split, left, right = tree.splits[at], add(tree, 2 * at + 1, shift), add(tree, 2 * at + 2, shift)
+            split, left, right = tree.shape[at], add(tree, 2 * at + 1, shift), add(tree, 2 * at + 2, shift)
             nodes[place] = (points.feature[split], points.value[split], left, right, np.nan)
         return place
 
@@ -215,6 +165,27 @@ def _to_forest(trees: list[_Tree], points: SplitPoints | None, prior: float) ->
     return Forest(np.array(roots), *(np.array(field) for field in zip(*nodes)))
 
 
+class _Rows(NamedTuple):
+    is_train: bool
+    labels: np.ndarray
+    inputs: SparseRows
+
+
+def _packed_rows(data: TrainingSet, inputs: ModelInputs) -> Blocks:
+    """The train and validation rows as `_Rows`, in no more partitions than are worth a task each."""
+
+    def pack(batch: pa.RecordBatch) -> Iterator[_Rows]:
+        for split in ("train", "val"):
+            part = batch.filter(pc.equal(batch["split"], split))
+            if len(part):
+                yield _Rows(split == "train", part["label"].to_numpy(), inputs.sparse(part["numbers"], part["words"]))
+
+    entries = data.size("train") * (len(inputs.numeric_names) + min(len(inputs.term_names), _TYPICAL_TERMS_PER_PAGE))
+    rows = data.part("train", "val").coalesce(2 + entries // _ENTRIES_PER_TASK)
+    numbers = numeric_values(rows, inputs.numeric_names)
+    return Blocks(rows.select("split", "label", numbers.alias("numbers"), words_for(inputs).alias("words")), pack)
+
+
 def fit_boosted_trees(data: TrainingSet, inputs: ModelInputs, options: BoostingOptions) -> BoostingResult:
     """Fit on the train pages and keep the trees up to the lowest unweighted validation loss.
 
@@ -223,42 +194,29 @@ def fit_boosted_trees(data: TrainingSet, inputs: ModelInputs, options: BoostingO
     """
     width, term_count = len(inputs.names), len(inputs.term_names)
     if not (data.has_both_classes and width):
-        constant = _Tree(np.zeros(0, int), np.zeros(1), np.zeros(0))
-        return BoostingResult(_to_forest([constant], None, data.smoothed_log_odds), np.zeros((0, 2)), np.zeros(width, int), np.zeros(width))
+        constant = _to_forest([Tree((), np.zeros(1))], None, data.smoothed_log_odds)
+        return BoostingResult(constant, np.zeros((0, 2)), np.zeros(width, int), np.zeros(width))
     prior = math.log(data.tree_weight * data.size("train", 1) / data.size("train", 0))
 
-    def pack(batch: pa.RecordBatch):
-        for split in ("train", "val"):
-            part = batch.filter(pc.equal(batch["split"], split))
-            if len(part):
-                yield split == "train", part["label"].to_numpy(), inputs.sparse(part["numbers"], part["words"])
-
-    def count_values(block: tuple) -> ValueCounts:
-        is_train, _, rows = block
-        used = slice(None if is_train else 0)
-        return ValueCounts.of(rows.columns[used], rows.values[used], term_count)
-
-    def file_values(block: tuple) -> _Block:
-        is_train, labels, rows = block
-        return _Block(is_train, labels, np.full(len(labels), prior), *shared.value.file(rows))
-
-    entries = data.size("train") * (len(inputs.numeric_names) + min(term_count, _TYPICAL_TERMS_PER_PAGE))
-    table = data.part("train", "val").coalesce(2 + entries // _ENTRIES_PER_TASK).select(
-        "split", "label", numeric_values(data.rows, inputs.numeric_names).alias("numbers"), words_for(inputs).alias("words")
-    )
-    with Blocks(table, pack) as blocks:
-        seen = blocks.reduce(count_values, ValueCounts.merge)
-        points = SplitPoints.choose(seen, width, term_count)
-        shared = table.sparkSession.sparkContext.broadcast(points)
+    def count_values(rows: _Rows) -> ValueCounts:
+        used = slice(None if rows.is_train else 0)
+        return ValueCounts.of(rows.inputs.columns[used], rows.inputs.values[used], term_count)
+
+    def file_values(rows: _Rows) -> Block:
+        return Block(rows.is_train, rows.labels, np.full(len(rows.labels), prior), *shared.value.file(rows.inputs))
+
+    with _packed_rows(data, inputs) as blocks:
+        points = SplitPoints.choose(blocks.reduce(count_values, ValueCounts.merge), width, term_count)
+        shared = data.rows.sparkSession.sparkContext.broadcast(points)
         blocks.update(file_values)
-        trees, losses = _boost(blocks, shared, options.depth_for(data.size("train")), data.tree_weight, options)
-    shared.destroy()
-    losses = np.array(losses, float) / _LOSS_UNIT / [data.size("train"), max(1, data.size("val"))]
-    kept = trees[: losses[:, 1].argmin() + 1] if data.size("val") else trees
-    splits, gains = np.concatenate([tree.splits for tree in kept]), np.concatenate([tree.gains for tree in kept])
-    used = points.feature[splits[splits != _NO_SPLIT]]
-    usage = np.bincount(used, minlength=width), np.bincount(used, gains[splits != _NO_SPLIT], width).astype(float)
-    return BoostingResult(_to_forest(kept, points, prior), losses, *usage)
+        steps = _boost(blocks, shared, options.depth_for(data.size("train")), data.tree_weight, options)
+        trees, gains, losses = zip(*_until_stopped(steps, options))
+    losses = np.array(losses, float) / LOSS_UNIT / [data.size("train"), max(1, data.size("val"))]
+    kept = losses[:, 1].argmin() + 1 if data.size("val") else len(trees)
+    splits, gains = np.array([tree.shape for tree in trees[:kept]]), np.array(gains[:kept])
+    used = points.feature[splits[splits != NO_SPLIT]]
+    usage = np.bincount(used, minlength=width), np.bincount(used, gains[splits != NO_SPLIT], width).astype(float)
+    return BoostingResult(_to_forest(trees[:kept], points, prior), losses, *usage)
 
 
 def loss_curve(data: TrainingSet, fitted: BoostingResult) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lurescope.functions.text import tokens
 from lurescope.models.blocks import Blocks
 from lurescope.models.forest import probability
-from lurescope.models.quasi_newton import Evaluation, minimize_together
+from lurescope.models.quasi_newton import Evaluation, inner, minimize_together
 from lurescope.models.sparse import SparseRows
 from lurescope.models.tfidf import Vocabulary, projected, term_weights
 from lurescope.models.training_set import TrainingSet
@@ -89,7 +89,7 @@ def fit_text_models(data: TrainingSet, vocabulary: Vocabulary, grid: Sequence[fl
         sums = blocks.reduce(partial(_loss_and_gradient, shared), operator.iadd)
         shared.destroy()
         return [
-            (grid[i] * total[0] + penalised @ point**2 / 2, grid[i] * total[1:] + penalised * point)
+            (grid[i] * total[0] + inner(point[:-1], point[:-1]) / 2, grid[i] * total[1:] + penalised * point)
             for (i, point), total in zip(points.items(), sums)
         ]
 

@@ -1,0 +1,129 @@
+"""The part of boosting that runs inside tasks: routing rows through trees and summing gradients.
+
+A tree's *shape* is the candidate that splits each inner node of a complete binary tree, level by
+level. All sums are integers, so they do not depend on partitioning, task order or retries.
+"""
+
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+from typing import NamedTuple
+
+import numpy as np
+
+from lurescope.models.forest import probability
+from lurescope.models.split_points import SplitPoints
+
+NO_SPLIT = -1
+GRADIENT_UNIT = 2**16
+LOSS_UNIT = 2**30
+
+Shape = tuple[int, ...]
+
+
+class Tree(NamedTuple):
+    """A shape and the values of its leaves. Rows pass a `NO_SPLIT` node to the left."""
+
+    shape: Shape
+    leaves: np.ndarray
+
+
+class Block(NamedTuple):
+    """Rows of one split: their labels, their margins so far and the result of `SplitPoints.file`."""
+
+    is_train: bool
+    labels: np.ndarray
+    margins: np.ndarray
+    sizes: np.ndarray
+    candidates: np.ndarray
+
+
+class Sums(NamedTuple):
+    """What one pass learns. Validation rows contribute only their losses.
+
+    `losses`: the train and the validation loss after each new tree.
+    `histograms`: gradient and hessian per open node and candidate, then the node's total.
+    `leaf_gradients`: the gradient per finished shape and leaf.
+    `leaf_overlaps`: the hessian of the rows that two such leaves share.
+    """
+
+    losses: np.ndarray
+    histograms: np.ndarray = 0
+    leaf_gradients: np.ndarray = 0
+    leaf_overlaps: np.ndarray = 0
+
+    def merge(self, other: "Sums") -> "Sums":
+        return Sums(self.losses + other.losses, *(_narrow(np.add(*pair, dtype=np.int64)) for pair in zip(self[1:], other[1:])))
+
+
+def _narrow(sums: np.ndarray) -> np.ndarray:
+    return sums.astype(np.int32 if -(2**31) < sums.min(initial=0) and sums.max(initial=0) < 2**31 else np.int64)
+
+
+class _Router(dict):
+    """Maps a shape to the place that each row of a block takes on the level below it."""
+
+    def __init__(self, block: Block, points: SplitPoints):
+        self._points, self._rows = points, np.arange(len(block.labels))
+        self._steps = np.zeros((len(self._rows), points.feature[-1] + 1), np.int8)
+        steps_of_value = points.steps_from_zero + (points.steps_from_zero >= 0)
+        self._steps[self._rows.repeat(block.sizes), points.feature.take(block.candidates)] = steps_of_value.take(block.candidates)
+
+    def __missing__(self, shape: Shape) -> np.ndarray:
+        splits = np.array(shape, int)
+        feature = self._points.feature[splits]
+        limit = np.where(splits == NO_SPLIT, np.iinfo(np.int8).max, self._points.steps_from_zero[splits])
+        node = np.zeros(len(self._rows), int)
+        for _ in range(len(shape).bit_length()):
+            node = 2 * node + 1 + (self._steps[self._rows, feature[node]] > limit[node])
+        return self.setdefault(shape, node - len(shape))
+
+    def margins(self, start: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+        return sum((tree.leaves[self[tree.shape]] for tree in trees), start)
+
+
+def apply_trees(block: Block, points: SplitPoints, trees: Sequence[Tree]) -> Block:
+    """The block with the trees added to its margins."""
+    return block._replace(margins=_Router(block, points).margins(block.margins, trees))
+
+
+def _histograms(block: Block, places: Sequence[tuple[np.ndarray, int]], per_row: np.ndarray, width: int) -> np.ndarray:
+    per_entry, levels = per_row.repeat(block.sizes, axis=1), []
+    for node, nodes in places:
+        cell = (node * width).repeat(block.sizes)
+        cell += block.candidates
+        level = np.array([np.bincount(cell, amounts, nodes * width) for amounts in per_entry]).reshape(2, nodes, width)
+        level[:, :, -1] = [np.bincount(node, amounts, nodes) for amounts in per_row]
+        levels.append(_narrow(level))
+    return np.concatenate(levels, axis=1)
+
+
+def _leaf_sums(places: Sequence[np.ndarray], leaves: int, per_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    overlaps = np.zeros((len(places), leaves, len(places), leaves))
+    for (i, one), (j, other) in combinations_with_replacement(enumerate(places), 2):
+        overlaps[i, :, j] = np.bincount(one * leaves + other, per_row[1], leaves**2).reshape(leaves, leaves)
+        overlaps[j, :, i] = overlaps[i, :, j].T
+    return _narrow(np.array([np.bincount(leaf, per_row[0], leaves) for leaf in places])), _narrow(overlaps)
+
+
+def measure(
+    block: Block,
+    points: SplitPoints,
+    phish_weight: float,
+    earlier_trees: Sequence[Tree],
+    new_trees: Sequence[Tree],
+    growing: Sequence[Shape],
+    finished: Sequence[Shape],
+) -> Sums:
+    """A block's `Sums` after adding the trees that its stored margins do not include yet."""
+    router = _Router(block, points)
+    margins, losses = router.margins(block.margins, earlier_trees), np.zeros((len(new_trees), 2), object)
+    for i, tree in enumerate(new_trees):
+        margins = router.margins(margins, [tree])
+        losses[i, 0 if block.is_train else 1] = int(np.rint((np.logaddexp(0, margins) - block.labels * margins) * LOSS_UNIT).sum())
+    if not block.is_train:
+        return Sums(losses)
+    chance, weight = probability(margins), np.where(block.labels, phish_weight, 1.0) * GRADIENT_UNIT
+    per_row = np.rint([weight * (chance - block.labels), weight * chance * (1 - chance)])
+    histograms = _histograms(block, [(router[shape], len(shape) + 1) for shape in growing], per_row, len(points.value) + 1)
+    leaves = len(finished[0]) + 1 if finished else 0
+    return Sums(losses, histograms, *_leaf_sums([router[shape] for shape in finished], leaves, per_row))
