@@ -1,6 +1,7 @@
 """Decoding of HTML character references such as `&amp;` and `&#39;`, without leaving the JVM."""
 
 import json
+import zlib
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -8,22 +9,24 @@ from pyspark.sql import functions as F
 
 from lurescope.functions.strings import once
 
+_ENTRIES_PER_BUCKET = 8
 _LAST_CODE_POINT = 0x10FFFF
 _CONTROLS_AND_NONCHARACTERS = r"[\x01-\x08\x0b\x0e-\x1f\x7f\p{IsNoncharacter_Code_Point}]"
 
 # The oldest names are also understood without their semicolon; the longest match counts.
 _BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
 
-# Spark searches a map from the front, so the oldest and most used names lead.
-_NAMED = dict(sorted(html5.items(), key=lambda entry: entry[0].rstrip(";") not in html5))
-
 # Browsers read the numbers 128 to 159 as Windows-1252 bytes.
 _WINDOWS_1252 = {code: bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)}
 
 
 def _look_up(table: dict, key: Column) -> Column:
-    constant = F.from_json(F.lit(json.dumps(table)), "map<string,string>")
-    return F.try_element_at(constant, key)
+    """A lookup in a constant hash table. A plain Spark map would be searched entry by entry."""
+    buckets = [{} for _ in range(len(table) // _ENTRIES_PER_BUCKET)]
+    for name, text in table.items():
+        buckets[zlib.crc32(str(name).encode()) % len(buckets)][name] = text
+    constant = F.from_json(F.lit(json.dumps(buckets, ensure_ascii=False, separators=",:")), "array<map<string,string>>")
+    return constant[(F.crc32(key) % len(buckets)).cast("int")][key]
 
 
 def _character(code: Column) -> Column:
@@ -46,12 +49,12 @@ def _decode_number(piece: Column) -> Column:
 
 def _decode_name(piece: Column, name_pattern: str) -> Column:
     name = F.regexp_extract(piece, f"^&({name_pattern})", 1)
-    return F.concat(_look_up(_NAMED, name), F.substr(piece, F.length(name) + 2))
+    return F.concat(_look_up(html5, name), F.substr(piece, F.length(name) + 2))
 
 
 def _decode_start(piece: Column) -> Column:
     return F.coalesce(
-        F.when(~piece.startswith("&"), piece),
+        F.when(~piece.rlike("^&[#A-Za-z]"), piece),
         F.when(piece.rlike(r"(?i)^&#([0-9]|x[0-9a-f])"), _decode_number(piece)),
         _decode_name(piece, "[A-Za-z0-9]++;"),
         _decode_name(piece, "|".join(_BARE_NAMES)),

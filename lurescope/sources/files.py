@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.operators.ordering import numbered
+from lurescope.sources import outputs
 from lurescope.sources.filesystem import escape_glob, is_readable, qualified
 from lurescope.sources.schemas import HTML_FILE, METADATA_FILE, SCHEMAS, columns_of
 from lurescope.sources.tables import empty_table
@@ -22,16 +24,19 @@ _RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 _PRIVATE_SECTION_START = "===BEGIN PRIVATE DOMAINS==="
 
 
-def _text_lines(spark: SparkSession, files: Mapping[str, Mapping[str, object]], file_key: str) -> list[DataFrame]:
-    """The numbered lines of text files, each with its file's constant columns. Large files are split."""
+def _text_lines(spark: SparkSession, files: Sequence[tuple[str, Mapping]], file_key: str) -> list[DataFrame]:
+    """The numbered lines of text files, each with its file's constant columns. Large files are split.
+
+    A folder counts as one file made of its parts, taken by name.
+    """
     if not files:
         return []
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
     parts = (
         spark.read.text(escape_glob(path))
-        .select(_valid_text(F.col("value")).alias("line"), place)
+        .select(_valid_text(F.col("value")).alias("line"), place.alias("place"))
         .withColumns({name: F.lit(value) for name, value in constants.items()})
-        for path, constants in files.items()
+        for path, constants in files
     )
     return [numbered(reduce(DataFrame.unionByName, parts), ["place"], "line_no", keys=[file_key])]
 
@@ -52,7 +57,7 @@ def _as_table(spark: SparkSession, name: str, parts: Sequence[DataFrame]) -> Dat
 
 
 def _valid_text(text: Column) -> Column:
-    repaired = F.replace(F.make_valid_utf8(text), F.lit("�"))
+    repaired = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"))
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
@@ -61,7 +66,7 @@ def read_feeds(spark: SparkSession, paths: Sequence[str], max_csv_columns: int =
 
     A missing or unreadable file is skipped with a warning: one dead feed should not cost the list.
     """
-    texts, csvs = {}, []
+    texts, csvs = [], []
     for order, path in enumerate(paths):
         name = PurePosixPath(path.removesuffix(".gz"))
         file_format = "csv" if name.suffix.lower() == ".csv" else "text"
@@ -72,7 +77,7 @@ def read_feeds(spark: SparkSession, paths: Sequence[str], max_csv_columns: int =
             columns = {column: F.lit(value) for column, value in constants.items()}
             csvs.append(_csv_records(spark, path, max_csv_columns).withColumns(columns))
         else:
-            texts.setdefault(path, constants)
+            texts.append((path, constants))
     return _as_table(spark, "feed_lines", [*_text_lines(spark, texts, "source_order"), *csvs])
 
 
@@ -80,24 +85,25 @@ def read_rankings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Ranking CSV files, in the given order and with or without a header, as `ranking_lines`."""
     if missing := [path for path in paths if not is_readable(spark, path)]:
         raise FileNotFoundError(f"ranking files are missing or unreadable: {', '.join(missing)}")
-    files = {path: {"source_order": order} for order, path in enumerate(dict.fromkeys(paths))}
+    files = [(path, {"source_order": order}) for order, path in enumerate(paths)]
     return _as_table(spark, "ranking_lines", _text_lines(spark, files, "source_order"))
 
 
 def read_url_lists(spark: SparkSession, phish: Sequence[str] = (), benign: Sequence[str] = ()) -> DataFrame:
-    """Text lists of URLs as `url_lists`. A missing list counts as empty."""
+    """Text files of URLs, or lists that a job has written, as `url_lists`. A missing list counts as empty."""
     lists = []
-    for list_id, (kind, path) in enumerate([*(("phish", path) for path in phish), *(("benign", path) for path in benign)]):
-        if is_readable(spark, path):
-            lists += _text_lines(spark, {path: {"list_id": list_id, "kind": kind}}, "list_id")
-        else:
-            log.warning("treating the %s list %s as empty: missing or unreadable", kind, path)
-    return _as_table(spark, "url_lists", lists)
+    for kind, paths in (("phish", phish), ("benign", benign)):
+        for path in paths:
+            found = [path] if is_readable(spark, path) else outputs.current_versions(spark, path)
+            lists += [(location, {"list_id": len(lists), "kind": kind}) for location in found]
+            if not found:
+                log.warning("treating the %s list %s as empty: missing or unreadable", kind, path)
+    return _as_table(spark, "url_lists", _text_lines(spark, lists, "list_id"))
 
 
 def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
     """A file in the format of the Public Suffix List as `suffix_rules`."""
-    (lines,) = _text_lines(spark, {path: {"file": 0}}, "file")
+    (lines,) = _text_lines(spark, [(path, {"file": 0})], "file")
     private_from = lines.where(F.col("line").contains(_PRIVATE_SECTION_START)).select(F.min("line_no")).scalar()
     section = F.when(F.col("line_no") > private_from, "private").otherwise("public")
     rules = lines.select(F.lower(F.regexp_extract("line", r"^(?!//)\S+", 0)).alias("rule"), section.alias("section"))
@@ -121,15 +127,16 @@ def read_sample_folders(spark: SparkSession, root: str) -> DataFrame:
 
     Undecodable bytes of a page are dropped. Undecodable metadata, and every other file, has no content.
     """
-    files = spark.read.format("binaryFile").load(f"{escape_glob(root)}/*/*")
-    segments, text = F.split("path", "/"), F.col("content").cast("string")
-    name = F.element_at(segments, -1)
-    return files.select(
-        F.element_at(segments, -2).alias("id"),
-        name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.when(name == HTML_FILE, _valid_text(text)).when(name == METADATA_FILE, F.try_validate_utf8(text)).alias("content"),
-    )
+    scan = spark.read.format("binaryFile").load(f"{escape_glob(root)}/*/*")
+    segments, name, text = F.split("path", "/"), F.col("file_name"), F.col("content").cast("string")
+    key = F.element_at(segments, -2).alias("id"), F.element_at(segments, -1).alias("file_name")
+    files = scan.select(*key, F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
+    # The scan leaves out files of no bytes, but an empty page is a page. Only Spark's listing has them.
+    listing = outputs.from_columns(spark, {"path": pa.array(map(unquote, scan.inputFiles()), pa.string())})
+    empty = listing.select(*key).join(files, ["id", "file_name"], "left_anti")
+    files = files.unionByName(empty.withColumns({"modified_at": F.localtimestamp(), "content": F.lit(b"")}))
+    content = F.when(name == HTML_FILE, _valid_text(text)).when(name == METADATA_FILE, F.try_validate_utf8(text))
+    return files.withColumn("content", content)
 
 
 def write_sample_folders(sample_files: DataFrame, root: str) -> int:

@@ -33,6 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(current_versions(spark, path))
 
 
+def was_started(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds versions at all, finished or not."""
+    return bool(filesystem.glob(spark, path, "version=*"))
+
+
 def _next_version(spark: SparkSession, path: str, kind: str) -> str:
     names = [folder.rpartition("=")[2] for folder in filesystem.glob(spark, path, "version=*")]
     number = max((int(name.partition("-")[0]) for name in names), default=0) + 1
