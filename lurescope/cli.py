@@ -18,6 +18,7 @@ from lurescope.models.svd import COMPONENTS, load_reduction
 from lurescope.operators import splits, terms
 from lurescope.operators.crawl import crawl_queue
 from lurescope.operators.domains import SuffixRules
+from lurescope.operators.features import TextSource
 from lurescope.plans.catalog import all_queries
 from lurescope.session import build_session
 from lurescope.sources import files, filesystem, outputs
@@ -42,6 +43,18 @@ def _samples(spark: SparkSession, args: Namespace) -> DataFrame:
     return _table(spark, args.samples, crawl.SAMPLE_FILE_KEY)
 
 
+def _text_source(args: Namespace) -> TextSource:
+    return TextSource(args.main_text, args.text_length)
+
+
+def _feature_options(args: Namespace) -> features.FeatureOptions:
+    return features.FeatureOptions(args.max_terms, args.components, _text_source(args))
+
+
+def _preparation(spark: SparkSession, args: Namespace) -> scoring.Preparation:
+    return scoring.Preparation(_text_source(args), args.reduction and load_reduction(spark, args.reduction))
+
+
 def _training_options(args: Namespace) -> training.TrainingOptions:
     return training.TrainingOptions(args.max_terms, args.text_max_terms, tuple(args.c_grid), args.seed)
 
@@ -95,8 +108,7 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the wide feature table from samples."""
-    options = {"max_terms": args.max_terms, "components": args.components}
-    return features.build_feature_table(_samples(spark, args), args.out, **options).table
+    return features.build_feature_table(_samples(spark, args), args.out, _feature_options(args)).table
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -114,14 +126,14 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score a page or feature table with stored tree models."""
     table, bundles = _table(spark, args.table, ["id"]), _table(spark, args.models)
-    return scoring.score_pages(table, bundles, args.out, args.reduction and load_reduction(spark, args.reduction)).table
+    return scoring.score_pages(table, bundles, args.out, _preparation(spark, args)).table
 
 
 def importance(spark: SparkSession, args: Namespace) -> DataFrame:
     """Explain stored tree models on a sample of pages and, given labels, their first mistakes."""
     table, bundles = _table(spark, args.table, ["id"]), _table(spark, args.models)
     draw = {"sample_size": args.sample_size, "background_size": args.background_size}
-    draw["reduction"] = args.reduction and load_reduction(spark, args.reduction)
+    draw["preparation"] = _preparation(spark, args)
     ranked = explain.explain_models(table, bundles, args.out, top_features=args.top_features, **draw).table
     if args.labels:
         explanation = explain.Explanation.draw(table, bundles, **draw)
@@ -134,7 +146,7 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     absent = [name for name in ("feed_lines", "ranking_lines") if not filesystem.glob(spark, args.data, f"{name}.parquet")]
     tables = (None if name in absent else read_table(spark, args.data, name) for name in end_to_end.RunInputs._fields)
     options = end_to_end.RunOptions(
-        args.phish_limit, args.benign_limit, args.skip_lists, args.max_terms, args.components, _training_options(args)
+        args.phish_limit, args.benign_limit, args.skip_lists, _feature_options(args), _training_options(args)
     )
     return end_to_end.run_all(end_to_end.RunInputs(*tables), args.out, options)
 
@@ -178,6 +190,8 @@ OPTIONS = {
     "max_terms": {"type": int, "default": terms.VOCABULARY_SIZE},
     "text_max_terms": {"type": int, "default": terms.LARGE_VOCABULARY_SIZE},
     "components": {"type": int, "default": COMPONENTS},
+    "main_text": {"action": "store_true", "help": "read pages without their boilerplate"},
+    "text_length": {"type": int, "default": TextSource().max_length, "help": "0 keeps whole texts"},
     "text_column": {"default": "text"},
     "c_grid": {"nargs": "+", "type": float, "default": C_GRID, "metavar": "C"},
     "sample_size": {"type": int, "default": splits.SAMPLE_SIZE},
@@ -194,12 +208,12 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, str]]
     collect: ("probes attempts suffixes out", "retries export_folders"),
     label: ("samples|folders out", ""),
     backfill: ("samples|folders out", "phish benign"),
-    extract: ("samples|folders out", "max_terms components"),
+    extract: ("samples|folders out", "max_terms components main_text text_length"),
     audit: ("table labels suffixes", ""),
     train: ("table out", "labels text_column max_terms text_max_terms c_grid seed"),
-    score: ("table models out", "reduction"),
-    importance: ("table models out", "labels reduction sample_size background_size top_features"),
-    run_all: ("data out", "phish_limit benign_limit skip_lists max_terms text_max_terms components c_grid seed"),
+    score: ("table models out", "reduction main_text text_length"),
+    importance: ("table models out", "labels reduction main_text text_length sample_size background_size top_features"),
+    run_all: ("data out", "phish_limit benign_limit skip_lists max_terms text_max_terms components main_text text_length c_grid seed"),
     query: ("name data", "out"),
 }
 

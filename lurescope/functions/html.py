@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lurescope.functions.entities import decode_entities
-from lurescope.functions.strings import WHITE_SPACE, or_empty, trim
+from lurescope.functions.strings import WHITE_SPACE, contains_any, once, or_empty, trim
 
 # Words of a sign-in page, in English and Korean.
 LOGIN_WORDS = ("login", "signin", "password", "아이디", "비밀번호", "계정")
@@ -71,7 +71,7 @@ def without_elements(page_outline: Column, names: str) -> Column:
 @cache
 def visible_text(outline_column: str) -> Column:
     """The decoded, trimmed text runs outside scripts, styles and templates, joined by spaces."""
-    runs = F.split(without_elements(F.col(outline_column), "template"), rf"(?:{MARKER}\s*+)++")
+    runs = F.split(without_elements(F.col(outline_column), "template"), rf"{MARKER}(?:\s*+{MARKER})*+")
     return F.array_join(F.array_remove(F.transform(runs, lambda run: trim(decode_entities(run))), ""), " ")
 
 
@@ -96,7 +96,7 @@ def html_features(html_column: str, text_column: str, tags_column: str) -> tuple
         "num_scripts": count("<!script:?>"),
         "num_iframes": count("<!iframe>"),
         "has_hidden_styles": or_empty(html_column).rlike(f"(?i){HIDDEN_STYLE_PATTERN}").cast("int"),
-        "has_login_keywords": F.col(text_column).rlike(f"(?i){'|'.join(LOGIN_WORDS)}").cast("int"),
+        "has_login_keywords": once(F.lower(text_column), lambda text: contains_any(text, LOGIN_WORDS)).cast("int"),
         "external_script_count": count("<!script:>"),
     }
     return tuple(features[name].alias(name) for name in HTML_FEATURES)

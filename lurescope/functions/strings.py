@@ -1,6 +1,8 @@
 """Small string and expression helpers shared by the other functions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +34,11 @@ def count_character(text: Column, character: Column | str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(character)))
 
 
+def contains_any(text: Column, words: Sequence[str]) -> Column:
+    """Whether one of the words occurs in `text`. On long texts this beats a regular expression."""
+    return reduce(or_, (text.contains(word) for word in words))
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly `value` once per row, however often `use` mentions it.
 

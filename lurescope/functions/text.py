@@ -1,11 +1,16 @@
-"""Tokens and terms (words and word pairs) of a text."""
+"""Tokens of a text, and counts of its terms (words and word pairs)."""
 
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lurescope.functions.strings import or_empty
 
-TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}+"
+TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
 def tokens(text: Column | str) -> Column:
@@ -13,12 +18,28 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(TOKEN_PATTERN), 0)
 
 
-def terms(words: Column) -> Column:
-    """Every token of the array column `words`, then every pair of neighbours joined by a space."""
-    pair_count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(
-        F.slice(words, 1, pair_count),
-        F.slice(words, 2, pair_count),
-        lambda first, second: F.concat(first, F.lit(" "), second),
-    )
-    return F.concat(words, pairs)
+class TermCounts(NamedTuple):
+    """The distinct `terms` of a batch, and one entry per page and term in it, ordered by page."""
+
+    terms: pa.StringArray
+    page: np.ndarray
+    term: np.ndarray
+    count: np.ndarray
+
+
+def count_terms(pages: pa.ListArray) -> TermCounts:
+    """Count the terms in a batch of `tokens`: every token, and every two neighbours joined by a space.
+
+    Pairs are counted as pairs of integer codes and spelled out once per batch. That is several times
+    cheaper than building, exploding and hashing a string for every occurrence.
+    """
+    words = pages.flatten().cast(pa.string()).dictionary_encode()
+    word, word_count = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
+    page = np.repeat(np.arange(len(pages)), pages.value_lengths().to_numpy())
+    same_page = page[:-1] == page[1:]
+    pairs = pa.array((word[:-1] << 32 | word[1:])[same_page]).dictionary_encode()
+    halves = (words.dictionary.take(half) for half in np.divmod(pairs.dictionary.to_numpy(), 1 << 32))
+    terms = pa.concat_arrays([words.dictionary, pc.binary_join_element_wise(*halves, " ")])
+    occurrences = [page << 32 | word, page[1:][same_page] << 32 | pairs.indices.to_numpy() + word_count]
+    entries, counts = np.unique(np.concatenate(occurrences), return_counts=True)
+    return TermCounts(terms, entries >> 32, entries.astype(np.int32), counts)

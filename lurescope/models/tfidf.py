@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.text import tokens
+from lurescope.functions.text import count_terms, tokens
 from lurescope.models.sparse import SparseRows, to_lists
 from lurescope.operators import terms
 from lurescope.session import ship_package
@@ -27,15 +27,12 @@ class Vocabulary(NamedTuple):
 
     def weigh(self, pages: pa.ListArray) -> SparseRows:
         """The vectors of a batch of token lists. Unknown terms are dropped before the norm is taken."""
-        words = pages.flatten().cast(pa.string())
-        page_of = np.repeat(np.arange(len(pages)), pages.value_lengths().to_numpy())
-        same_page = page_of[:-1] == page_of[1:]
-        pairs = pc.binary_join_element_wise(words[:-1], words[1:], " ").filter(same_page)
-        index = pc.index_in(pa.concat_arrays([words, pairs]), self.terms).fill_null(-1).to_numpy()
-        cells = np.concatenate([page_of, page_of[1:][same_page]]) * self.size + index
-        cells, counts = np.unique(cells[index >= 0], return_counts=True)
-        rows, columns = np.divmod(cells, max(self.size, 1))
-        raw = counts * self.idf[columns]
+        found = count_terms(pages)
+        columns = pc.index_in(found.terms, self.terms).fill_null(-1).to_numpy()[found.term]
+        known = np.flatnonzero(columns >= 0)
+        known = known[np.argsort(found.page[known] << 32 | columns[known])]
+        rows, columns = found.page[known], columns[known]
+        raw = found.count[known] * self.idf[columns]
         norms = np.sqrt(np.bincount(rows, raw * raw))[rows]
         weights = np.divide(raw, norms, out=np.zeros_like(raw), where=norms > 0)
         return SparseRows.from_entries(rows, columns, weights, (len(pages), self.size))

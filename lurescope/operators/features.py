@@ -1,23 +1,33 @@
 """Per-page features and text. A page's values depend on that page alone, so nothing is shuffled."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions import html, urls
+from lurescope.functions.main_text import main_text
 from lurescope.functions.strings import WHITE_SPACE, or_empty
 from lurescope.sources.tables import spread
 
 SCALAR_FEATURES = ("meta_is_https", "status", *urls.URL_FEATURES, *html.HTML_FEATURES)
 
-# Text models are defined on this many characters of a page, and stored models expect the same.
-MODEL_TEXT_LENGTH = 100_000
-
 # Stands in for the text of a corpus that has none, so that a vocabulary still exists.
 PLACEHOLDER_TEXT = "dummy"
 
 
+class TextSource(NamedTuple):
+    """What text models read of a page. A model must be applied with the source it was trained with.
+
+    By default that is everything but the tags; with `main_only`, the text without boilerplate. The
+    stored models are defined on 100,000 characters of it. A `max_length` of 0 keeps whole texts.
+    """
+
+    main_only: bool = False
+    max_length: int = 100_000
+
+
 def with_url_features(table: DataFrame, url_column: str = "url") -> DataFrame:
     """Add the 14 URL features of a non-null URL column."""
     parts = urls.url_parts(F.col(url_column))
@@ -35,26 +45,26 @@ def with_html_features(pages: DataFrame) -> DataFrame:
     return parsed.select(*pages.columns, *html.html_features("html", "visible_text", "tags"))
 
 
-def with_model_text(pages: DataFrame, max_length: int | None = MODEL_TEXT_LENGTH) -> DataFrame:
-    """Add the `text` that models read and whether it was `truncated`; None keeps whole texts."""
-    stripped, text = F.col("stripped"), F.col("text")
-    pages = pages.withColumn("stripped", html.strip_tags("html"))
-    pages = pages.withColumn("text", stripped.substr(1, max_length) if max_length else stripped)
+def with_model_text(pages: DataFrame, source: TextSource = TextSource()) -> DataFrame:
+    """Add the `text` that models read, empty if it is blank, and whether it was `truncated`."""
+    whole, text = F.col("whole_text"), F.col("text")
+    pages = pages.withColumn("whole_text", main_text("html") if source.main_only else html.strip_tags("html"))
+    pages = pages.withColumn("text", whole.substr(1, source.max_length) if source.max_length else whole)
     return pages.withColumns(
         {
             "text": F.when(text.rlike(f"[^{WHITE_SPACE}]"), text).otherwise(""),
-            "truncated": F.octet_length(text) < F.octet_length(stripped),
+            "truncated": F.octet_length(text) < F.octet_length(whole),
         }
-    ).drop("stripped")
+    ).drop("whole_text")
 
 
-def with_corpus_text(pages: DataFrame, max_length: int | None = MODEL_TEXT_LENGTH) -> DataFrame:
+def with_corpus_text(pages: DataFrame, source: TextSource = TextSource()) -> DataFrame:
     """Like `with_model_text`, but with `PLACEHOLDER_TEXT` if no page at all has any text.
 
     The check ends at the first page that has some.
     """
-    has_no_text = with_model_text(pages, max_length).where(F.col("text") != "").isEmpty()
-    pages = with_model_text(spread(pages), max_length)
+    has_no_text = with_model_text(pages, source).where(F.col("text") != "").isEmpty()
+    pages = with_model_text(spread(pages), source)
     return pages.withColumn("text", F.lit(PLACEHOLDER_TEXT)) if has_no_text else pages
 
 
@@ -72,9 +82,9 @@ def scalar_features(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_html_features(with_url_features(described)).drop("html")
 
 
-def model_features(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def model_features(pages: DataFrame, keep: Sequence[str] = (), source: TextSource = TextSource()) -> DataFrame:
     """Everything a stored model can ask of a page: its scalar features and its text."""
-    return scalar_features(with_model_text(pages), keep=[*keep, "text"])
+    return scalar_features(with_model_text(pages, source), keep=[*keep, "text"])
 
 
 def feature_values(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -8,12 +8,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurescope.functions.strings import null_if_empty
-from lurescope.functions.text import terms, tokens
+from lurescope.functions.text import count_terms, tokens
 from lurescope.operators.features import feature_values
 from lurescope.operators.joins import broadcast_if_small
 from lurescope.operators.ordering import top
@@ -96,8 +95,9 @@ def _frequent_terms(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterato
     """
     summary = pa.table({"term": pa.array([], pa.string()), "credit": np.zeros(0, int), "seen": np.zeros(0, int)})
     for batch in batches:
-        found, counts = pc.value_counts(batch["terms"].flatten()).flatten()
-        merged = pa.concat_tables([summary, pa.table([found, counts, counts], schema=summary.schema)])
+        found = count_terms(batch[0])
+        counts = np.bincount(found.term, found.count).astype(np.int64)
+        merged = pa.concat_tables([summary, pa.table([found.terms, counts, counts], schema=summary.schema)])
         sums = merged.group_by("term", use_threads=False).aggregate([("credit", "sum"), ("seen", "sum")])
         summary = pa.table([sums["term"], sums["credit_sum"], sums["seen_sum"]], schema=summary.schema)
         if len(summary) > capacity:
@@ -113,10 +113,10 @@ def frequent_terms(texts: DataFrame, size: int = VOCABULARY_SIZE, tracked: int =
 
     Every task shuffles at most `tracked` terms instead of its whole long tail of word pairs.
     """
-    page_terms = texts.select(tokens("text").alias("words")).select(terms(F.col("words")).alias("terms"))
+    words = texts.select(tokens("text").alias("words"))
     capacity = max(size, tracked)
     ship_package(texts.sparkSession)
-    summaries = page_terms.mapInArrow(lambda batches: _frequent_terms(batches, capacity), "term string, seen bigint")
+    summaries = words.mapInArrow(lambda batches: _frequent_terms(batches, capacity), "term string, seen bigint")
     counts = summaries.groupBy("term").agg(F.sum("seen").alias("estimated_count"))
     ranked = top(counts, [-F.col("estimated_count"), "term"], size, "term_rank")
     return ranked.withColumn("term_rank", F.col("term_rank").cast("int"))

@@ -1,10 +1,15 @@
 """Term counts and vocabularies of a `text` column."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurescope.functions.text import terms, tokens
+from lurescope.functions.text import count_terms, tokens
 from lurescope.operators.ordering import top
+from lurescope.session import ship_package
 
 VOCABULARY_SIZE = 5_000
 LARGE_VOCABULARY_SIZE = 80_000
@@ -15,43 +20,40 @@ MAX_VOCABULARY_SIZE = 2_000_000
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """How often each term occurs in each page, counted as runs of its sorted terms: no shuffle."""
-    ordered, starts = F.col("ordered"), F.col("starts")
-    run_starts = F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i - 1)), i))
-    runs = F.transform(
-        starts,
-        lambda start, i: F.struct(
-            ordered[start].alias("term"),
-            (F.coalesce(F.get(starts, i + 1), F.size(ordered)) - start).cast("bigint").alias("tf"),
-        ),
-    )
-    return (
-        texts.select("id", tokens("text").alias("words"))
-        .select("id", F.sort_array(terms(F.col("words"))).alias("ordered"))
-        .withColumn("starts", F.array_compact(run_starts))
-        .select("id", F.inline(runs))
-        .select("id", "term", F.when(F.col("term").contains(" "), 2).otherwise(1).alias("words"), "tf")
-    )
+    """How often each term occurs in each page. Pages are counted on their own, without a shuffle."""
+
+    @F.arrow_udf("array<struct<term:string,tf:bigint>>")
+    def count(pages: pa.Array) -> pa.Array:
+        counts = count_terms(pages)
+        entries = pa.StructArray.from_arrays([counts.terms.take(counts.term), counts.count], ["term", "tf"])
+        return pa.ListArray.from_arrays(counts.page.searchsorted(np.arange(len(pages) + 1)), entries)
+
+    ship_package(texts.sparkSession)
+    words = F.when(F.col("term").contains(" "), 2).otherwise(1)
+    return texts.select("id", F.inline(count(tokens("text")))).select("id", "term", words.alias("words"), "tf")
+
+
+def _batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = count_terms(batch[0])
+        totals = np.bincount(counts.term, counts.count).astype(np.int64), np.bincount(counts.term)
+        yield pa.record_batch([counts.terms, *totals], ["term", "corpus_count", "doc_count"])
 
 
 def vocabulary(texts: DataFrame, max_terms: int = VOCABULARY_SIZE, min_pages: int = 1) -> DataFrame:
     """The most frequent terms among those in `min_pages` pages or more, with their smoothed IDF.
 
-    Each page lists its terms and then its distinct terms, so one aggregation by term yields both
-    counts and page ids never enter the shuffle. Ties go to the term that sorts first.
+    Counts are summed per batch and then per task before they are shuffled by term, so a common word
+    is no hot key and page ids never enter the shuffle. Ties go to the term that sorts first.
     """
     if not 0 < max_terms <= MAX_VOCABULARY_SIZE:
         raise ValueError(f"vocabulary size must be from 1 to {MAX_VOCABULARY_SIZE}, got {max_terms}")
-    is_occurrence = F.col("place") < F.col("occurrences")
+    ship_package(texts.sparkSession)
     counts = (
         texts.select(tokens("text").alias("words"))
-        .select(terms(F.col("words")).alias("terms"))
-        .select(
-            F.size("terms").alias("occurrences"),
-            F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term"),
-        )
+        .mapInArrow(_batch_totals, "term string, corpus_count bigint, doc_count bigint")
         .groupBy("term")
-        .agg(F.count_if(is_occurrence).alias("corpus_count"), F.count_if(~is_occurrence).alias("doc_count"))
+        .agg(F.sum("corpus_count").alias("corpus_count"), F.sum("doc_count").alias("doc_count"))
         .where(F.col("doc_count") >= min_pages)
     )
     return top(counts, [-F.col("corpus_count"), "term"], max_terms, "term_rank").select(

@@ -47,6 +47,13 @@ def crawl_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each crawl run has come: its URLs stored, failed and still pending."""
+    rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
+    probes, attempts = read_table(spark, data_dir, "url_probes"), read_table(spark, data_dir, "render_attempts")
+    return crawl.run_summary(probes, crawl.settled_fetches(probes, attempts, rules))
+
+
 def fetch_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the crawl log by day, without torn rows and repeats."""
     return compact_fetch_log(read_table(spark, data_dir, "fetch_log"), scratch_folder(spark, "clean-log")).table

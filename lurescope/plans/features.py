@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.functions.main_text import main_text
-from lurescope.jobs.features import build_feature_table, refresh_scalar_features
+from lurescope.jobs.features import FeatureOptions, build_feature_table, refresh_scalar_features
 from lurescope.operators import features, sketches
 from lurescope.operators.labels import usable_labels
 from lurescope.operators.splits import split_pages
@@ -62,6 +62,13 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feature_table(read_table(spark, data_dir, "sample_files"), scratch_folder(spark, "features")).table
 
 
+def main_text_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the wide feature table with each sample's whole main text, so that menus and footers are no terms."""
+    options = FeatureOptions(text=features.TextSource(main_only=True, max_length=0))
+    files = read_table(spark, data_dir, "sample_files")
+    return build_feature_table(files, scratch_folder(spark, "features"), options).table
+
+
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus's scalar features, then update them for the new samples alone."""
     pages, files = read_table(spark, data_dir, "collected_pages"), read_table(spark, data_dir, "sample_files")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lurescope.functions.urls import landing_url
 from lurescope.jobs.labels import audit_join, backfill_labels, build_label_table, quarantine_labels
 from lurescope.operators import labels, splits
 from lurescope.operators.domains import SuffixRules
@@ -36,6 +37,11 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.with_label_status(pages.select("id"), page_labels)
 
 
+def label_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the label rows that are invalid, conflicting or without a page, for someone to correct."""
+    return quarantine_labels(*_pages_and_labels(spark, data_dir), scratch_folder(spark, "rejected-labels")).table
+
+
 def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on how pages and labels join."""
     rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
@@ -47,6 +53,13 @@ def domain_group_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_pages(*_pages_and_labels(spark, data_dir))
 
 
+def landing_domain_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled pages split by the domain on which they landed, so that redirects cannot leak."""
+    pages, page_labels = _pages_and_labels(spark, data_dir)
+    rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
+    return splits.split_pages(rules.with_domain(pages, landing_url()), page_labels)
+
+
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance, dominant domains and leakage through redirects, per split."""
     rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))

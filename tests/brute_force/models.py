@@ -148,6 +148,13 @@ def explain_model(tables):
             yield {"model": model, "feature": name} | figures
 
 
+@definition
+def shap_top_features(tables):
+    ranks = {(row["model"], row["feature"]): row["importance_rank"] for row in explain_model(tables)}
+    ranked = (row | {"importance_rank": ranks[row["model"], row["feature"]]} for row in shap_values(tables))
+    return (row for row in ranked if row["importance_rank"] <= 30)
+
+
 @definition
 def misclassified_cases(tables):
     labels = {row["id"]: row["label"] for row in training_labels(tables)}

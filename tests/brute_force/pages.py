@@ -108,7 +108,16 @@ def join_audit(tables):
 
 @definition
 def domain_group_split(tables):
-    keys = {page["id"]: page["domain"] or "__NA__" for page in tables.collected_pages}
+    return _split_by(tables, lambda page: page["domain"])
+
+
+@definition
+def landing_domain_split(tables):
+    return _split_by(tables, lambda page: domain_of(tables, landing(page)))
+
+
+def _split_by(tables, domain):
+    keys = {page["id"]: domain(page) or "__NA__" for page in tables.collected_pages}
     labelled = [row for row in training_labels(tables) if row["label_status"] == "ok"]
     groups = values.seeded(42, {keys[row["id"]] for row in labelled})
     rest = values.seeded(43, groups[len(groups) * 7 // 10 :])

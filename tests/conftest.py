@@ -1,11 +1,13 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from lurescope.plans.catalog import all_queries
 from lurescope.session import build_session
 from tests.odd_rows import ODD_TABLES
-from tests.support import write_tables
+from tests.support import records, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +54,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(ODD_TABLES, []) | fixed)
 
 
+@pytest.fixture(scope="session")
+def result_of(spark):
+    """The rows of a named query on a folder, computed once for all the tests that check them."""
+    return cache(lambda name, folder: records(all_queries()[name](spark, folder)))
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")

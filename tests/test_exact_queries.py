@@ -4,7 +4,7 @@ import pytest
 
 from lurescope.plans.catalog import all_queries
 from tests.brute_force import Tables, crawl, lists, metrics, models, pages
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows
 
 QUERIES = all_queries()
 DEFINITIONS = {
@@ -14,16 +14,16 @@ DEFINITIONS = {
 
 @pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, request, name, data):
+def test_query_matches_its_definition(request, result_of, name, data):
     folder = request.getfixturevalue(data)
     expected = DEFINITIONS[name](Tables(folder))
     assert expected
-    assert_same_rows(records(QUERIES[name](spark, folder)), expected)
+    assert_same_rows(result_of(name, folder), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINITIONS if name != "explain_model"])
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(records(QUERIES[name](spark, empty_dir)), DEFINITIONS[name](Tables(empty_dir)))
+@pytest.mark.parametrize("name", [name for name in DEFINITIONS if name not in ("explain_model", "shap_top_features")])
+def test_query_on_empty_tables(result_of, empty_dir, name):
+    assert_same_rows(result_of(name, empty_dir), DEFINITIONS[name](Tables(empty_dir)))
 
 
 def test_explaining_without_pages_fails_clearly(spark, empty_dir):

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from lurescope.jobs.features import build_feature_table
+from lurescope.jobs.features import FeatureOptions, build_feature_table
 from lurescope.models import svd
 from lurescope.plans import features, text
 from lurescope.sources import outputs
@@ -78,10 +78,18 @@ def test_feature_table(spark, odd_dir):
 
 @pytest.mark.parametrize(("max_terms", "components", "width"), [(40, 0, 40), (1001, 0, 200), (40, 7, 7), (40, 200, 39)])
 def test_feature_table_width(spark, small_dir, out_dir, max_terms, components, width):
-    built = build_feature_table(read_table(spark, small_dir, "sample_files"), out_dir, max_terms=max_terms, components=components)
+    built = build_feature_table(read_table(spark, small_dir, "sample_files"), out_dir, FeatureOptions(max_terms, components))
     assert {len(row["svd"]) for row in records(built.table)} == {width}
 
 
+def test_main_text_table_leaves_out_footers_and_scripts(spark, small_dir):
+    plain = {row["id"]: row["text"] for row in pages.text_rows(crawl.sample_folder_load(Tables(small_dir)))}
+    main = {row["id"]: row["text"] for row in records(features.main_text_feature_table(spark, small_dir))}
+    assert main.keys() == plain.keys() and sum(map(bool, main.values())) > 0.8 * len(main)
+    for before, after in (("&copy;", "©"), ("window.", "window.")):
+        assert any(before in text for text in plain.values()) and not any(after in text for text in main.values())
+
+
 def test_no_samples_write_no_feature_table(spark, empty_dir, out_dir, caplog):
     assert build_feature_table(read_table(spark, empty_dir, "sample_files"), out_dir).table.isEmpty()
     assert not outputs.exists(spark, f"{out_dir}/features") and "no samples" in caplog.text
