@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lurescope.functions.entities import decode_entities
-from lurescope.functions.strings import WHITE_SPACE, contains_any, once, or_empty, trim
+from lurescope.functions.strings import contains_any, count_substring, once, or_empty, squeeze, trim
 
 # Words of a sign-in page, in English and Korean.
 LOGIN_WORDS = ("login", "signin", "password", "아이디", "비밀번호", "계정")
@@ -44,7 +44,7 @@ _PLAIN_TAG = rf"(/?[a-z][a-z0-9]*+)(?:>|{_NAME_END}{_ATTRIBUTES}>)"
 _CUSTOM_OR_CUT_TAG = rf"/?[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}>?"
 _COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)"
 _DECLARATION = r"[!?/][^>]*+>?"
-_MARKUP = f"(?i)<(?:{_SCRIPT_OR_STYLE}|{_PLAIN_TAG}|{_CUSTOM_OR_CUT_TAG}|{_COMMENT}|{_DECLARATION})"
+_MARKUP = f"<(?i:{_SCRIPT_OR_STYLE}|{_PLAIN_TAG}|{_CUSTOM_OR_CUT_TAG}|{_COMMENT}|{_DECLARATION})"
 
 
 def outline(html: Column | str) -> Column:
@@ -75,29 +75,22 @@ def visible_text(outline_column: str) -> Column:
     return F.array_join(F.array_remove(F.transform(runs, lambda run: trim(decode_entities(run))), ""), " ")
 
 
-def counted_tags(page_outline: Column | str) -> Column:
-    """The markers that the features count, lower-cased and joined into one short string."""
-    markers = F.regexp_extract_all(page_outline, F.lit("(?i)<!(?:form|input|a|script:?|iframe)>"), 0)
-    return F.lower(F.array_join(markers, ""))
-
-
 @cache
-def html_features(html_column: str, text_column: str, tags_column: str) -> tuple[Column, ...]:
-    """The `HTML_FEATURES`, from columns with the page, its `visible_text` and its `counted_tags`."""
-
-    def count(marker: str) -> Column:
-        return F.regexp_count(tags_column, F.lit(marker))
-
+def html_features(html_column: str, text_column: str, lower_outline_column: str) -> tuple[Column, ...]:
+    """The `HTML_FEATURES`, from columns with the page, its `visible_text` and its lower-cased `outline`."""
+    markers, page = F.col(lower_outline_column), or_empty(html_column)
+    external_scripts = count_substring(markers, "<!script:>")
+    may_hide = once(F.lower(page), lambda lowered: contains_any(lowered, ("display", "visibility")))
     features = {
         "text_len": F.length(text_column),
-        "num_forms": count("<!form>"),
-        "num_inputs": count("<!input>"),
-        "num_links": count("<!a>"),
-        "num_scripts": count("<!script:?>"),
-        "num_iframes": count("<!iframe>"),
-        "has_hidden_styles": or_empty(html_column).rlike(f"(?i){HIDDEN_STYLE_PATTERN}").cast("int"),
+        "num_forms": count_substring(markers, "<!form>"),
+        "num_inputs": count_substring(markers, "<!input>"),
+        "num_links": count_substring(markers, "<!a>"),
+        "num_scripts": count_substring(markers, "<!script>") + external_scripts,
+        "num_iframes": count_substring(markers, "<!iframe>"),
+        "has_hidden_styles": (may_hide & page.rlike(f"(?i){HIDDEN_STYLE_PATTERN}")).cast("int"),
         "has_login_keywords": once(F.lower(text_column), lambda text: contains_any(text, LOGIN_WORDS)).cast("int"),
-        "external_script_count": count("<!script:>"),
+        "external_script_count": external_scripts,
     }
     return tuple(features[name].alias(name) for name in HTML_FEATURES)
 
@@ -107,7 +100,7 @@ def strip_tags(html: Column | str) -> Column:
     return F.regexp_replace(or_empty(html), "<[^<][^<>]*+>", " ")
 
 
-def _blank_up_to_last(text: Column, match: str, opening: str) -> Column:
+def _blank_out(text: Column, match: str, opening: str) -> Column:
     """Replace each `match` with a space, and stop looking after an `opening` that never closes.
 
     Without that stop, every further opening would search the rest of the page again.
@@ -118,6 +111,6 @@ def _blank_up_to_last(text: Column, match: str, opening: str) -> Column:
 def quick_text_length(html: Column) -> Column:
     """The rough text length noted at crawl time: no scripts, styles, tags or repeated spaces."""
     for name in ("script", "style"):
-        html = _blank_up_to_last(html, f"<{name}[^>]*+>(?:[^<]++|<(?!/{name}>))*+</{name}>", f"<{name}")
-    text = _blank_up_to_last(html, "<[^>]++>", "<[^>]")
-    return F.length(F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")))
+        html = _blank_out(html, f"<{name}[^>]*+>(?:[^<]++|<(?!/{name}>))*+</{name}>", f"<{name}")
+    text = _blank_out(html, "<[^>]++>", "<[^>]")
+    return F.length(squeeze(text))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lurescope.functions.entities import decode_entities
 from lurescope.functions.html import MARKER, outline, without_elements
-from lurescope.functions.strings import WHITE_SPACE, once
+from lurescope.functions.strings import once, squeeze
 
 MAX_LINK_DENSITY = 0.5
 MIN_PROSE_LENGTH = 60
@@ -27,7 +27,7 @@ def _spans(page_outline: Column, name: str) -> Column:
 
 def _plain(fragment: Column) -> Column:
     text = once(F.regexp_replace(F.regexp_replace(fragment, "(?i)<!br>", " "), MARKER, ""), decode_entities)
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return squeeze(text)
 
 
 def _text_blocks(region: Column) -> Column:

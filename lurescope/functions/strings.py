@@ -29,9 +29,19 @@ def or_empty(*candidates: Column | str) -> Column:
     return F.coalesce(*candidates, F.lit(""))
 
 
-def count_character(text: Column, character: Column | str) -> Column:
-    """How often one character occurs in `text`."""
-    return F.length(text) - F.length(F.replace(text, F.lit(character)))
+def squeeze(text: Column) -> Column:
+    """Trim, and reduce every run of Unicode white space to one space."""
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
+
+
+def is_blank(text: Column) -> Column:
+    """Whether `text` holds nothing but Unicode white space."""
+    return ~text.rlike(r"\P{IsWhite_Space}")
+
+
+def count_substring(text: Column, part: str) -> Column:
+    """How often the ASCII string `part` occurs in `text`, found by shortening each occurrence by a byte."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit(part[1:])))
 
 
 def contains_any(text: Column, words: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lurescope.functions.entities import decode_entities
-from lurescope.functions.strings import count_character, null_if_empty, once, or_empty, trim
+from lurescope.functions.strings import count_substring, null_if_empty, once, or_empty, trim
 
 SCHEMES = ("http", "https")
 SAMPLE_NAME_LENGTH = 140
@@ -35,8 +35,8 @@ URL_FEATURES = (
     "suspicious_token_count",
 )
 
-# RFC 3986, appendix B, with the user information left out of the second group.
-_SCHEME_HOST_PATH = r"^(?:([A-Za-z][A-Za-z0-9+.-]*+):)?(?://(?:[^/?#]*@)?([^/?#]*))?([^?#]*)"
+_SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+"
+_USER_INFO = "(?:[^/?#]*@)?"
 
 
 def is_http(url: Column) -> Column:
@@ -67,18 +67,20 @@ def sample_id(list_index: Column, url: Column) -> Column:
 
 def url_parts(url: Column) -> dict[str, Column]:
     """The scheme, host and path. Absent parts are empty; scheme and host are lower-cased."""
-    flat = F.regexp_replace(url, r"[\t\r\n]", "")
-    scheme, host_and_port, path = (F.regexp_extract(flat, _SCHEME_HOST_PATH, i) for i in (1, 2, 3))
+    for control in "\t\r\n":
+        url = F.replace(url, F.lit(control))
+    bracketed_or_up_to_port = r"\[?+((?<=\[)[^\]/?#]*|[^:/?#]*)"
+    path = F.regexp_extract(url, f"^(?:{_SCHEME}:)?(?://[^/?#]*)?([^?#]*)", 1)
     return {
-        "scheme": F.lower(scheme),
-        "host": F.lower(F.regexp_replace(host_and_port, r"(?s)^(?:\[([^\]]*+)|([^:]*+)).*", "$1$2")),
-        "path": F.regexp_replace(path, r";[^/]*+\z", ""),
+        "scheme": F.lower(F.regexp_extract(url, f"^({_SCHEME}):", 1)),
+        "host": F.lower(F.regexp_extract(url, f"^(?:{_SCHEME}:)?//{_USER_INFO}{bracketed_or_up_to_port}", 1)),
+        "path": F.regexp_replace(path, r";[^/]*+\z|(;[^/]*+)", "$1"),
     }
 
 
 def site_host(url: Column) -> Column:
     """The host used to find a URL's domain. The scheme is optional and IPv6 keeps its brackets."""
-    pattern = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?(\[[^\]/?#]*+\]|[^:/?#]*+)"
+    pattern = rf"^(?:(?:{_SCHEME}:)?//)?{_USER_INFO}(\[[^\]/?#]*\]|[^:/?#]*)"
     return F.lower(F.rtrim(trim(F.regexp_extract(url, pattern, 1)), F.lit(".")))
 
 
@@ -91,7 +93,8 @@ def is_ip_address(host: Column) -> Column:
 def entropy(text: Column) -> Column:
     """Shannon entropy of the characters in bits; 0 for the empty string."""
     size = F.length(text)
-    shares = F.transform(F.array_distinct(F.split(text, "")), lambda c: count_character(text, c) / size)
+    characters = F.array_distinct(F.split(text, ""))
+    shares = F.transform(characters, lambda character: (size - F.length(F.replace(text, character))) / size)
     bits = F.aggregate(shares, F.lit(0.0), lambda total, share: total - share * F.log2(share))
     return F.when(size > 0, bits).otherwise(0.0)
 
@@ -100,16 +103,15 @@ def entropy(text: Column) -> Column:
 def url_features(url_column: str) -> tuple[Column, ...]:
     """The `URL_FEATURES` of a URL column, given its `url_parts` as columns beside it."""
     url, host, path = F.col(url_column), F.col("host"), F.col("path")
-    words = F.lit(f"(?=({'|'.join(SUSPICIOUS_WORDS)}))")
-    word_count = F.size(F.array_distinct(F.regexp_extract_all(F.lower(url), words)))
+    word_count = sum(F.lower(url).contains(word).cast("int") for word in SUSPICIOUS_WORDS)
     features = {
         "url_len": F.length(url),
         "hostname_len": F.length(host),
         "path_len": F.length(path),
         "num_digits": F.regexp_count(url, F.lit(r"\p{Nd}")),
-        "num_hyphen": count_character(url, "-"),
-        "num_underscore": count_character(url, "_"),
-        "num_dots": count_character(host, "."),
+        "num_hyphen": count_substring(url, "-"),
+        "num_underscore": count_substring(url, "_"),
+        "num_dots": count_substring(host, "."),
         "has_at": url.contains("@").cast("int"),
         "is_ip": host.rlike(r"^\p{Nd}++(\.\p{Nd}++){3}\z").cast("int"),
         "is_https": (F.col("scheme") == "https").cast("int"),

@@ -5,7 +5,6 @@ Below its output folder a job keeps `tree_models` (bundles), `text_models`, the
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -28,7 +27,6 @@ from lurescope.models.sparse import to_lists
 from lurescope.models.tfidf import Vocabulary, fit_vocabulary, load_vocabulary
 from lurescope.models.training_set import TrainingSet
 from lurescope.operators import terms, thresholds
-from lurescope.operators.ranking_metrics import ranking_summary
 from lurescope.operators.splits import SEED, SPLITS
 from lurescope.session import in_parallel
 from lurescope.sources import outputs
@@ -81,12 +79,14 @@ def _inputs_of(name: str, data: TrainingSet, out_dir: str, options: TrainingOpti
     return plain_inputs([feature for feature in wanted if feature in present])
 
 
-def _chosen_thresholds(scores: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
-    """The best-F1 and the recall-target threshold of each model that was just trained."""
+def _chosen_thresholds(scores: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
+    """The best-F1 `threshold` and the `recall_threshold` of the named models, in their order."""
     validation = scores.where(F.col("split") == "val").withColumnRenamed("label", "y_true")
-    best_f1 = thresholds.best_f1_thresholds(validation).select("model", "threshold")
-    on_target = ranking_summary(validation).select("model", "highest_on_target").dropna()
-    return tuple(defaultdict(lambda: thresholds.DEFAULT_THRESHOLD, table.collect()) for table in (best_f1, on_target))
+    chosen = {row.model: row for row in thresholds.model_thresholds(validation).take(len(names))}
+    return {
+        stored_as: [chosen[name][column] if name in chosen else thresholds.DEFAULT_THRESHOLD for name in names]
+        for stored_as, column in (("threshold", "f1_threshold"), ("recall_threshold", "recall_threshold"))
+    }
 
 
 def train_tree_models(
@@ -103,9 +103,9 @@ def train_tree_models(
 
     models, fits = zip(*in_parallel(spark, fit, names))
     scores = checkpoint(scoring.score(data.part("val", "test"), models, _HELD_OUT_COLUMNS).drop("margin", "predicted"))
-    best_f1, on_target = _chosen_thresholds(scores)
-    models = [model._replace(threshold=best_f1[model.name]) for model in models]
-    bundles = to_bundles(spark, models, recall_threshold=[on_target[name] for name in names])
+    chosen = _chosen_thresholds(scores, names)
+    models = [model._replace(threshold=threshold) for model, threshold in zip(models, chosen["threshold"])]
+    bundles = to_bundles(spark, models, recall_threshold=chosen["recall_threshold"], seed=[options.seed] * len(names))
     outputs.replace(bundles, f"{out_dir}/tree_models")
     return TrainedTrees(models, list(fits), scores)
 
@@ -130,15 +130,13 @@ def train_text_models(data: TrainingSet, out_dir: str, options: TrainingOptions
     vocabulary = text_vocabulary(data, out_dir, options.text_max_terms)
     models = logistic.fit_text_models(data, vocabulary, options.c_grid)
     scores = checkpoint(logistic.score_texts(data.part("val", "test"), vocabulary, models, _HELD_OUT_COLUMNS))
-    best_f1, on_target = _chosen_thresholds(scores)
     names, strengths, intercepts, coefficients = zip(*models)
     stored = {
         "model": names,
         "c": strengths,
         "intercept": intercepts,
         "coefficients": to_lists(np.array(coefficients)),
-        "threshold": [best_f1[name] for name in names],
-        "recall_threshold": [on_target[name] for name in names],
+        **_chosen_thresholds(scores, names),
     }
     outputs.replace(outputs.from_columns(data.rows.sparkSession, stored), f"{out_dir}/text_models")
     return scores

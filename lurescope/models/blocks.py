@@ -1,17 +1,20 @@
 """Repeated numeric passes over rows that stay on the executors."""
 
+import functools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from lurescope.session import ship_package
+from lurescope.session import ship_package, shuffle_partitions
 from lurescope.sources.scratch import shared_folder
 
+TASKS_PER_CORE = 2
 MERGE_FAN_IN = 16
 UPDATES_PER_CHECKPOINT = 4
 
@@ -19,8 +22,9 @@ UPDATES_PER_CHECKPOINT = 4
 class Blocks:
     """A table packed into NumPy blocks, one or more per Arrow batch, and cached with its lineage.
 
-    Fitting takes up to thousands of short passes whose results are model-sized arrays. That is
-    what RDDs offer and DataFrames do not: no planning per pass, and merging along a tree.
+    Fitting takes up to hundreds of short passes whose results are model-sized arrays, which is why
+    this is an RDD: no planning per pass, and merging along a tree. The number of partitions follows
+    the cluster, not the data, because each one sends a result of that size.
     """
 
     def __init__(self, table: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[Any]]):
@@ -29,10 +33,12 @@ class Blocks:
                 for block in pack(batch):
                     yield pa.record_batch([[pickle.dumps(block)]], ["block"])
 
-        shared_folder(table.sparkSession)
-        ship_package(table.sparkSession)
-        packed = table.mapInArrow(serialize, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-        self._blocks = packed.persist(StorageLevel.MEMORY_AND_DISK)
+        spark = table.sparkSession
+        shared_folder(spark)
+        ship_package(spark)
+        tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        packed = table.coalesce(tasks).mapInArrow(serialize, "block binary")
+        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
         self._updates = 0
 
     def __enter__(self) -> "Blocks":
@@ -42,9 +48,22 @@ class Blocks:
         self._blocks.unpersist()
 
     def reduce(self, measure: Callable[[Any], Any], merge: Callable[[Any, Any], Any]) -> Any:
-        """Measure every block and merge the results. There must be at least one block."""
-        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), MERGE_FAN_IN)))
-        return self._blocks.map(measure).treeReduce(merge, depth)
+        """Measure every block and merge the results. There must be at least one block.
+
+        Up to `MERGE_FAN_IN` partial results are fetched as they are. More are first merged into one,
+        along a tree on the executors.
+        """
+
+        def merge_all(results: Iterator[Any]) -> list[Any]:
+            results = iter(results)
+            return [functools.reduce(merge, results, first) for first in islice(results, 1)]
+
+        results, partitions = self._blocks.map(measure), self._blocks.getNumPartitions()
+        if partitions > MERGE_FAN_IN:
+            while partitions > 1:
+                partitions = math.ceil(partitions / MERGE_FAN_IN)
+                results = results.mapPartitions(merge_all).repartition(partitions)
+        return results.reduce(merge)
 
     def update(self, change: Callable[[Any], Any]) -> None:
         """Replace every block. Regular checkpoints keep recovery from a lost executor short."""

@@ -211,6 +211,7 @@ def fit_boosted_trees(data: TrainingSet, inputs: ModelInputs, options: BoostingO
         blocks.update(file_values)
         steps = _boost(blocks, shared, options.depth_for(data.size("train")), data.tree_weight, options)
         trees, gains, losses = zip(*_until_stopped(steps, options))
+    shared.destroy()
     losses = np.array(losses, float) / LOSS_UNIT / [data.size("train"), max(1, data.size("val"))]
     kept = losses[:, 1].argmin() + 1 if data.size("val") else len(trees)
     splits, gains = np.array([tree.shape for tree in trees[:kept]]), np.array(gains[:kept])

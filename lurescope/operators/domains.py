@@ -13,6 +13,9 @@ NO_DOMAIN = "__NA__"
 # The published suffix list has about 10,000 rules; a table past this size is not a suffix list.
 MAX_SUFFIX_RULES = 200_000
 
+# Unlike "!", this cannot occur in a host.
+_EXCEPTION_MARK = "/"
+
 
 def group_key(domain: Column | str = "domain") -> Column:
     """The stored domain, with one shared group for the rows that have none."""
@@ -32,7 +35,7 @@ class SuffixRules:
         is_exception = rule.startswith("!")
         suffix_labels = F.size(F.split(rule, r"\.")) - is_exception.cast("int")
         self._rules = suffix_rules.where(F.col("section") == "public").select(
-            rule.alias("_rule"),
+            F.regexp_replace(rule, "^!", _EXCEPTION_MARK).alias("_rule"),
             F.struct(is_exception.alias("is_exception"), suffix_labels.alias("labels")).alias("_match"),
         )
         texts = [row[0] for row in self._rules.select("_rule").take(MAX_SUFFIX_RULES + 1)]
@@ -64,7 +67,8 @@ class SuffixRules:
 
 
 def _shape(rule: str) -> tuple[bool, tuple[bool, ...]]:
-    return rule.startswith("!"), tuple(label == "*" for label in rule.removeprefix("!").split("."))
+    labels = rule.removeprefix(_EXCEPTION_MARK).split(".")
+    return rule.startswith(_EXCEPTION_MARK), tuple(label == "*" for label in labels)
 
 
 def _last_labels(host: Column, count: Column | int) -> Column:
@@ -75,10 +79,9 @@ def _rule_text(host: Column, is_exception: bool, wildcards: tuple[bool, ...]) ->
     """The one rule of this shape that would match the host."""
     text = _last_labels(host, len(wildcards))
     if any(wildcards):
-        labels = F.split(text, r"\.")
-        masked = [F.lit("*") if wild else labels[i] for i, wild in enumerate(wildcards)]
-        text = F.when(F.size(labels) == len(wildcards), F.concat_ws(".", *masked))
-    return F.concat(F.lit("!"), text) if is_exception else F.when(~text.startswith("!"), text)
+        masked = ".".join("*" if wild else f"${group}" for group, wild in enumerate(wildcards, 1))
+        text = F.regexp_replace(text, "^" + r"\.".join(["([^.]*)"] * len(wildcards)), masked)
+    return F.concat(F.lit(_EXCEPTION_MARK), text) if is_exception else text
 
 
 def redirect_shifts(pages: DataFrame, rules: SuffixRules) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lurescope.functions import html, urls
 from lurescope.functions.main_text import main_text
-from lurescope.functions.strings import WHITE_SPACE, or_empty
+from lurescope.functions.strings import is_blank, or_empty
 from lurescope.sources.tables import spread
 
 SCALAR_FEATURES = ("meta_is_https", "status", *urls.URL_FEATURES, *html.HTML_FEATURES)
@@ -41,8 +41,8 @@ def with_visible_text(pages: DataFrame) -> DataFrame:
 
 def with_html_features(pages: DataFrame) -> DataFrame:
     """Add the nine HTML features. A missing page counts as an empty one."""
-    parsed = with_visible_text(pages).withColumn("tags", html.counted_tags("outline"))
-    return parsed.select(*pages.columns, *html.html_features("html", "visible_text", "tags"))
+    parsed = with_visible_text(pages).withColumn("markers", F.lower("outline"))
+    return parsed.select(*pages.columns, *html.html_features("html", "visible_text", "markers"))
 
 
 def with_model_text(pages: DataFrame, source: TextSource = TextSource()) -> DataFrame:
@@ -52,7 +52,7 @@ def with_model_text(pages: DataFrame, source: TextSource = TextSource()) -> Data
     pages = pages.withColumn("text", whole.substr(1, source.max_length) if source.max_length else whole)
     return pages.withColumns(
         {
-            "text": F.when(text.rlike(f"[^{WHITE_SPACE}]"), text).otherwise(""),
+            "text": F.when(is_blank(text), "").otherwise(text),
             "truncated": F.octet_length(text) < F.octet_length(whole),
         }
     ).drop("whole_text")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurescope.session import shuffle_partitions
 from lurescope.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -63,12 +64,19 @@ def running_totals(ranged: DataFrame, keys: Sequence[str], order: Order, **amoun
     return joined.withColumns(running).drop(RANGE, *(f"{name}_start" for name in amounts))
 
 
-def with_next(ranged: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the non-null `value` of the following row within `keys`, looking across range bounds."""
-    heads = ranged.groupBy(*keys, RANGE).agg(F.min_by(value, F.struct(*order)).alias(name))
-    next_heads = heads.withColumn(name, F.lead(name).over(Window.partitionBy(*keys).orderBy(RANGE)))
-    next_in_range = F.lead(value).over(Window.partitionBy(*keys, RANGE).orderBy(*order))
-    return ranged.join(next_heads, [*keys, RANGE]).withColumn(name, F.coalesce(next_in_range, name))
+def with_neighbours(ranged: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
+    """Add the non-null `value` of the `previous` and the `next` row within `keys`, across range bounds."""
+    place, ranges = F.struct(*order), Window.partitionBy(*keys).orderBy(RANGE)
+    beyond_the_ends = ranged.groupBy(*keys, RANGE).agg(
+        F.lag(F.max_by(value, place)).over(ranges).alias("previous"),
+        F.lead(F.min_by(value, place)).over(ranges).alias("next"),
+    )
+    rows = Window.partitionBy(*keys, RANGE).orderBy(*order)
+    neighbours = {
+        "previous": F.coalesce(F.lag(value).over(rows), "previous"),
+        "next": F.coalesce(F.lead(value).over(rows), "next"),
+    }
+    return ranged.join(beyond_the_ends, [*keys, RANGE]).withColumns(neighbours)
 
 
 def numbered(table: DataFrame, order: Order, name: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -85,8 +93,7 @@ def top(table: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
     """
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if 0 < limit * partitions <= MAX_TOP_CANDIDATES:
+    if 0 < limit * shuffle_partitions(table.sparkSession) <= MAX_TOP_CANDIDATES:
         place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         return table.orderBy(*order).limit(limit).withColumn(name, place)
     everything = numbered(table, order, name)

@@ -7,7 +7,7 @@ those scores are then taken range by range, so one model's scores never meet in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.operators.ordering import running_totals, split_into_ranges, with_next
+from lurescope.operators.ordering import running_totals, split_into_ranges, with_neighbours
 
 KEYS = ("model", "split")
 TARGET_RECALL = 0.95
@@ -82,9 +82,8 @@ def roc_curve(scores: DataFrame) -> DataFrame:
     """Each model's ROC points on the test split, from (0, 0), without evenly spaced inner points."""
     step = F.struct("new_tp", "new_fp")
     levels = _score_levels(scores.where(F.col("split") == "test"))
-    highest = levels.groupBy(*KEYS).agg(F.max("score").alias("score"), F.lit(True).alias("is_first"))
-    levels = with_next(levels.join(highest, [*KEYS, "score"], "left"), KEYS, _best_first(), step, "next_step")
-    is_corner = F.isnotnull("is_first") | ~step.eqNullSafe(F.col("next_step"))
+    levels = with_neighbours(levels, KEYS, _best_first(), step)
+    is_corner = F.isnull("previous") | ~step.eqNullSafe(F.col("next"))
     zero = F.lit(0).cast("bigint")
 
     def point(point_no: Column, threshold: Column, tp: Column, fp: Column) -> dict[str, Column]:

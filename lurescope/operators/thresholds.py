@@ -1,17 +1,18 @@
 """Decision thresholds chosen on validation scores, and the test figures that follow from them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurescope.operators.domains import group_key
 from lurescope.operators.joins import broadcast_if_small
-from lurescope.operators.ordering import first_per_key, numbered
+from lurescope.operators.ordering import first_per_key
 from lurescope.operators.ranking_metrics import KEYS, class_counts, is_usable, ranking_summary
 from lurescope.sources.scratch import checkpoint
 
 # The candidate thresholds are 1/20, 2/20, ..., 19/20.
 GRID = 20
 DEFAULT_THRESHOLD = 0.5
+AUC_TIE_DECIMALS = 9
 
 
 def _ratio(part: Column, whole: Column) -> Column:
@@ -96,63 +97,89 @@ def classification_report(predicted: DataFrame) -> DataFrame:
     return _confusion_counts(predicted, "model").select("model", report)
 
 
-def recall_targets(scores: DataFrame, summary: DataFrame) -> DataFrame:
+def _recall_thresholds(summary: DataFrame, *more: Column) -> DataFrame:
+    """Per model, the validation thresholds `max` and `first` from its `ranking_summary`."""
+
+    def validated(name: str) -> Column:
+        return F.coalesce(_in_split("val", name), F.lit(DEFAULT_THRESHOLD))
+
+    extremes = validated("highest_on_target").alias("max"), validated("lowest_on_target").alias("first")
+    return summary.groupBy("model").agg(*extremes, *more)
+
+
+def _in_split(split: str, name: str) -> Column:
+    return F.max(F.when(F.col("split") == split, F.col(name)))
+
+
+def _figures_at(threshold: str) -> dict[str, Column]:
+    """Aggregates over scored rows that are flagged from the column `threshold` up."""
+    is_phish, is_flagged = F.col("y_true") == 1, F.col("score") >= F.col(threshold)
+    hits, flagged = F.count_if(is_phish & is_flagged), F.count_if(is_flagged)
+    return {
+        "flagged": flagged,
+        "precision": _ratio(hits, flagged),
+        "recall": _ratio(hits, F.count_if(is_phish)),
+        "f1": _f1(hits, F.count_if(is_phish != is_flagged)),
+        "accuracy": F.avg((is_phish == is_flagged).cast("int")),
+    }
+
+
+def recall_targets(scores: DataFrame) -> DataFrame:
     """Test precision and recall at thresholds that reach the target recall on validation rows.
 
-    `summary` is the scores' `ranking_summary`. Mode `max` takes the highest such threshold. Mode
-    `first` takes the lowest, which flags every validation row and so shows the base rate.
+    Mode `max` takes the highest such threshold. Mode `first` takes the lowest, which flags every
+    validation row and so shows the base rate.
     """
+    chosen = _recall_thresholds(ranking_summary(scores))
+    thresholds = broadcast_if_small(chosen.unpivot("model", ["max", "first"], "mode", "threshold"))
+    figures = _figures_at("threshold")
+    tested = (
+        _usable_in(scores, "test")
+        .join(thresholds, "model")
+        .select(*thresholds.columns, "y_true", "score")
+    )
+    with_untested_models = tested.unionByName(thresholds, allowMissingColumns=True)
+    return with_untested_models.groupBy(*thresholds.columns).agg(
+        *(figures[name].alias(name) for name in ("flagged", "precision", "recall"))
+    )
 
-    def validated(name: str) -> Column:
-        return F.coalesce(F.max(F.when(F.col("split") == "val", F.col(name))), F.lit(DEFAULT_THRESHOLD))
 
-    chosen = summary.groupBy("model").agg(
-        validated("highest_on_target").alias("max"), validated("lowest_on_target").alias("first")
-    )
-    thresholds = checkpoint(chosen.unpivot("model", ["max", "first"], "mode", "threshold"))
-    rows = _usable_in(scores, "test").join(broadcast_if_small(thresholds), "model")
-    rows = rows.withColumn("y_pred", (F.col("score") >= F.col("threshold")).cast("int"))
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    return thresholds.join(_confusion_counts(rows, "model", "mode"), ["model", "mode"], "left").select(
-        "model",
-        "mode",
-        "threshold",
-        F.zeroifnull(tp + fp).alias("flagged"),
-        _ratio(tp, tp + fp).alias("precision"),
-        _ratio(tp, tp + fn).alias("recall"),
+def model_thresholds(scores: DataFrame) -> DataFrame:
+    """Per model with a usable row: its two validation thresholds, and its test `auc` and `ap`."""
+    areas = (_in_split("test", name).alias(name) for name in ("auc", "ap"))
+    best_f1 = best_f1_thresholds(scores).select("model", F.col("threshold").alias("f1_threshold"))
+    return (
+        _recall_thresholds(ranking_summary(scores), *areas)
+        .join(best_f1, "model", "left")
+        .fillna({"f1_threshold": DEFAULT_THRESHOLD})
+        .select("model", "auc", "ap", "f1_threshold", F.col("max").alias("recall_threshold"))
     )
 
 
 def model_figures(scores: DataFrame) -> DataFrame:
-    """The headline figures of every model with a usable row; null where it has no test rows."""
-    summary = checkpoint(ranking_summary(scores))
-    tp, fp, fn, tn = (F.col(name) for name in ("tp", "fp", "fn", "tn"))
-    rows = tp + fp + fn + tn
-    at_target = recall_targets(scores, summary).where(F.col("mode") == "max")
-    at_best_f1 = _confusion_counts(predictions(scores).withColumnRenamed("threshold", "f1_threshold"), "model", "f1_threshold")
+    """The headline figures of every model that has usable test rows."""
+    thresholds = broadcast_if_small(model_thresholds(scores))
+    at_best_f1, at_target = _figures_at("f1_threshold"), _figures_at("recall_threshold")
     return (
-        at_target.join(at_best_f1, "model", "left")
-        .join(summary.where(F.col("split") == "test"), "model", "left")
-        .select(
-            "model",
-            rows.alias("test_rows"),
-            "auc",
-            "ap",
-            "f1_threshold",
-            ((tp + tn) / rows).alias("accuracy"),
-            F.when(rows > 0, _f1(tp, fp + fn)).alias("f1"),
-            F.col("threshold").alias("recall_threshold"),
-            F.when(rows > 0, F.col("precision")).alias("precision_at_target"),
-            F.when(rows > 0, F.col("recall")).alias("recall_at_target"),
+        _usable_in(scores, "test")
+        .join(thresholds, "model")
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("test_rows"),
+            *(F.any_value(name).alias(name) for name in ("auc", "ap", "f1_threshold")),
+            at_best_f1["accuracy"].alias("accuracy"),
+            at_best_f1["f1"].alias("f1"),
+            F.any_value("recall_threshold").alias("recall_threshold"),
+            at_target["precision"].alias("precision_at_target"),
+            at_target["recall"].alias("recall_at_target"),
         )
     )
 
 
 def model_comparison(scores: DataFrame) -> DataFrame:
-    """The `model_figures` of all tested models, ranked by ROC-AUC."""
-    tested = checkpoint(model_figures(scores).where(F.col("test_rows") > 0))
-    order = [F.isnull("auc"), -F.round("auc", 9), "model"]
-    return numbered(tested, order, "auc_rank").withColumn("auc_rank", F.col("auc_rank").cast("int"))
+    """The `model_figures` ranked by ROC-AUC. The ranking sees one row per model."""
+    best_first = Window.orderBy(F.round("auc", AUC_TIE_DECIMALS).desc_nulls_last(), "model")
+    return model_figures(scores).withColumn("auc_rank", F.row_number().over(best_first))
 
 
 def errors_by_domain(predicted: DataFrame, pages: DataFrame) -> DataFrame:

@@ -48,8 +48,7 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_target_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test precision and recall at the thresholds that reach 95% recall on the validation split."""
-    scores = _scores(spark, data_dir)
-    return thresholds.recall_targets(scores, ranking_metrics.ranking_summary(scores))
+    return thresholds.recall_targets(_scores(spark, data_dir))
 
 
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

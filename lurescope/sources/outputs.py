@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,11 +96,9 @@ def replace_url_list(
     a URL are percent-encoded.
     """
     line = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    written = Observation()
     lines = urls.orderBy(*one_list_per, *order).select(*one_list_per, line.alias("url"))
-    lines = lines.observe(written, F.count("*").alias("lines"))
     lines.write.partitionBy(*one_list_per).text(_next_version(urls.sparkSession, path, FULL))
-    return written.get["lines"]
+    return urls.count()
 
 
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:

@@ -12,13 +12,14 @@ from tests.support import records, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """Partitions are never merged, so that small inputs cross partition bounds as large ones do.
+    """Small inputs run like large ones: always in tasks, and with partitions that are never merged.
 
     The zone has a daylight-saving gap on a day that the test data covers.
     """
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.localRelationThreshold": "0",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
     }

@@ -17,12 +17,13 @@ def test_running_totals_split_a_dominant_key(spark):
     rows = [("hot" if i % 4 else f"k{i % 7}", i * 10**12, chance.randint(0, 9)) for i in range(400)]
     ranged = ordering.split_into_ranges(table(spark, "key string, at bigint, n int", rows), ["key"], ["at"])
     assert ranged.where("key = 'hot'").select(ordering.RANGE).distinct().count() > 2
-    ranged = ordering.with_next(ranged, ["key"], ["at"], F.col("n"), "next")
+    ranged = ordering.with_neighbours(ranged, ["key"], ["at"], F.col("n"))
     summed = records(ordering.running_totals(ranged, ["key"], ["at"], so_far=F.col("n")).orderBy("at"))
     for group in grouped(summed, "key").values():
         amounts = [row["n"] for row in group]
         assert [row["so_far"] for row in group] == list(accumulate(amounts))
         assert [row["next"] for row in group] == [*amounts[1:], None]
+        assert [row["previous"] for row in group] == [None, *amounts[:-1]]
         assert {row["so_far_total"] for row in group} == {sum(amounts)}
 
 

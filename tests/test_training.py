@@ -93,6 +93,8 @@ def test_boosting_does_not_depend_on_partitioning_or_cached_blocks(spark, data,
 
     monkeypatch.setattr(boosting.Blocks, "reduce", reduce_after_losing_the_cache)
     monkeypatch.setattr(boosting, "_TREES_PER_UPDATE", 10)
+    monkeypatch.setattr(boosting, "_ENTRIES_PER_TASK", 100)
+    monkeypatch.setattr("lurescope.models.blocks.MERGE_FAN_IN", 3)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "97"):
         shuffled = replace(data, rows=data.rows.repartition(7, "signed"))
         again = boosting.fit_boosted_trees(shuffled, plain_inputs(NAMES), boosting.BoostingOptions(max_trees=62))
