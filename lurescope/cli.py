@@ -1,7 +1,7 @@
 """Command line entry points: `python -m lurescope <command>`.
 
 Raw files go in, and versioned tables come out. Wherever a TABLE is expected, give the output of
-another command, or any Parquet file or folder.
+another command, a Parquet file or folder, or a CSV file with a header.
 """
 
 import argparse
@@ -26,6 +26,8 @@ from lurescope.sources.tables import read_table
 
 
 def _table(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
+    if path.endswith(".csv"):
+        return files.read_feature_csv(spark, path)
     return outputs.read(spark, path, key) if outputs.was_started(spark, path) else spark.read.parquet(path)
 
 
@@ -75,7 +77,7 @@ def benign_list(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def csv_lists(spark: SparkSession, args: Namespace) -> DataFrame:
     """Convert CSV feed files into lists of normalised URLs."""
-    options = {"url_column": args.url_column, "default_scheme": args.scheme, "keep_repeats": args.keep_repeats}
+    options = {"url_column": args.url_column or None, "default_scheme": args.scheme, "keep_repeats": args.keep_repeats}
     return lists.convert_csv_feeds(files.read_feeds(spark, args.feeds), args.out, **options).table
 
 
@@ -157,6 +159,13 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return outputs.replace(result, args.out) if args.out else result
 
 
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a table as CSV."""
+    table = _table(spark, args.table, args.key)
+    outputs.replace_csv(table, args.out)
+    return table
+
+
 OPTIONS = {
     "out": {"help": "output folder"},
     "data": {"help": "folder of input tables"},
@@ -170,14 +179,15 @@ OPTIONS = {
     "attempts": {"metavar": "TABLE"},
     "samples": {"metavar": "TABLE", "help": "sample files as rows"},
     "folders": {"metavar": "ROOT", "help": "folder that holds one folder per sample"},
-    "table": {"metavar": "TABLE", "help": "pages or features"},
+    "table": {"metavar": "TABLE"},
     "labels": {"help": ".csv file or TABLE with id and label"},
     "models": {"metavar": "TABLE", "help": "model bundles, such as tree_models"},
     "reduction": {"help": "text_reduction folder, for models that read the reduced text of raw pages"},
     "allow": {"nargs": "+", "default": [], "choices": list(REJECTION_PATTERNS), "help": "filters to switch off"},
     "one_per_domain": {"action": argparse.BooleanOptionalAction, "default": True},
     "scheme": {"choices": SCHEMES, "default": "https"},
-    "url_column": {"default": "url"},
+    "url_column": {"default": "url", "help": "empty if the files have no header"},
+    "key": {"nargs": "+", "default": [], "help": "columns by which newer rows replace older ones"},
     "keep_repeats": {"action": "store_true"},
     "seed": {"type": int, "default": splits.SEED},
     "limit": {"type": int, "default": lists.LIST_LIMIT, "help": "0 keeps all"},
@@ -215,6 +225,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, str]]
     importance: ("table models out", "labels reduction main_text text_length sample_size background_size top_features"),
     run_all: ("data out", "phish_limit benign_limit skip_lists max_terms text_max_terms components main_text text_length c_grid seed"),
     query: ("name data", "out"),
+    export: ("table out", "key"),
 }
 
 

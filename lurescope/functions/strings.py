@@ -49,6 +49,11 @@ def contains_any(text: Column, words: Sequence[str]) -> Column:
     return reduce(or_, (text.contains(word) for word in words))
 
 
+def unless_null(value: Column) -> Column:
+    """Select a costly `value` and drop the rows where it is null. A filter would compute it twice."""
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly `value` once per row, however often `use` mentions it.
 

@@ -31,7 +31,7 @@ from lurescope.models.split_points import SplitPoints, ValueCounts
 from lurescope.models.training_set import TrainingSet
 from lurescope.models.tree_sums import GRADIENT_UNIT, LOSS_UNIT, NO_SPLIT, Block, Shape, Sums, Tree, apply_trees, measure
 
-_TREES_PER_UPDATE = 150
+_TREES_PER_UPDATE = 75
 _ENTRIES_PER_TASK = 500_000
 _TYPICAL_TERMS_PER_PAGE = 100
 

@@ -54,7 +54,6 @@ class SplitPoints(NamedTuple):
 
     feature: np.ndarray
     value: np.ndarray
-    steps_from_zero: np.ndarray
     far_from: np.ndarray
     far_to: np.ndarray
 
@@ -72,14 +71,14 @@ class SplitPoints(NamedTuple):
                 values = values[np.searchsorted(counts.cumsum(), counts.sum() * np.arange(1, wanted) / wanted)]
             chosen.append(np.union1d(values, [0.0]))
         feature, value = np.repeat(np.arange(width), [len(each) for each in chosen]), np.concatenate(chosen)
-        place, first, last = np.arange(len(value)), *(np.searchsorted(feature, feature, side) for side in ("left", "right"))
-        steps = (place - np.flatnonzero(value == 0)[feature]).astype(np.int8)
-        return cls(feature, value, steps, np.where(value < 0, first, place), np.where(value < 0, place + 1, last))
+        first, end = (np.searchsorted(feature, feature, side) for side in ("left", "right"))
+        place, is_negative = np.arange(len(value)), value < 0
+        return cls(feature, value, np.where(is_negative, first, place), np.where(is_negative, place + 1, end))
 
     def file(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's number of values that some candidate parts from zero, and those candidates."""
+        """The row and the candidate of every value that some candidate parts from zero, by candidate."""
         below = np.searchsorted(_pairs(self.feature, self.value), _pairs(rows.columns, rows.values))
-        candidates = below - (rows.values > 0)
-        parted = (rows.values > 0) | (self.value[candidates] < 0)
-        sizes = np.bincount(rows.entry_rows()[parted], minlength=rows.height)
-        return sizes, candidates[parted].astype(np.min_scalar_type(len(self.value)))
+        candidates = (below - (rows.values > 0)).astype(np.min_scalar_type(len(self.value)))
+        parted = np.flatnonzero((rows.values > 0) | (self.value[candidates] < 0))
+        parted = parted[np.argsort(candidates[parted], kind="stable")]
+        return rows.entry_rows()[parted].astype(np.min_scalar_type(rows.height)), candidates[parted]

@@ -17,6 +17,8 @@ NO_SPLIT = -1
 GRADIENT_UNIT = 2**16
 LOSS_UNIT = 2**30
 
+_ENTRIES_IN_CACHE = 8192
+
 Shape = tuple[int, ...]
 
 
@@ -33,7 +35,7 @@ class Block(NamedTuple):
     is_train: bool
     labels: np.ndarray
     margins: np.ndarray
-    sizes: np.ndarray
+    rows: np.ndarray
     candidates: np.ndarray
 
 
@@ -63,19 +65,22 @@ class _Router(dict):
     """Maps a shape to the place that each row of a block takes on the level below it."""
 
     def __init__(self, block: Block, points: SplitPoints):
-        self._points, self._rows = points, np.arange(len(block.labels))
-        self._steps = np.zeros((len(self._rows), points.feature[-1] + 1), np.int8)
-        steps_of_value = points.steps_from_zero + (points.steps_from_zero >= 0)
-        self._steps[self._rows.repeat(block.sizes), points.feature.take(block.candidates)] = steps_of_value.take(block.candidates)
+        super().__init__({(): np.zeros(len(block.labels), int)})
+        self._block, self._points = block, points
+
+    def _far_rows(self, split: int) -> np.ndarray:
+        candidates = self._block.candidates
+        run = np.array([self._points.far_from[split], self._points.far_to[split]], candidates.dtype)
+        return self._block.rows[slice(*candidates.searchsorted(run))]
 
     def __missing__(self, shape: Shape) -> np.ndarray:
-        splits = np.array(shape, int)
-        feature = self._points.feature[splits]
-        limit = np.where(splits == NO_SPLIT, np.iinfo(np.int8).max, self._points.steps_from_zero[splits])
-        node = np.zeros(len(self._rows), int)
-        for _ in range(len(shape).bit_length()):
-            node = 2 * node + 1 + (self._steps[self._rows, feature[node]] > limit[node])
-        return self.setdefault(shape, node - len(shape))
+        above, level = self[shape[: len(shape) // 2]], shape[len(shape) // 2 :]
+        goes_right = np.zeros((len(level), len(above)), bool)
+        for node, split in zip(goes_right, level):
+            if split != NO_SPLIT:
+                node[self._far_rows(split)] = True
+                node ^= self._points.value[split] < 0
+        return self.setdefault(shape, 2 * above + goes_right[above, np.arange(len(above))])
 
     def margins(self, start: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
         return sum((tree.leaves[self[tree.shape]] for tree in trees), start)
@@ -87,14 +92,20 @@ def apply_trees(block: Block, points: SplitPoints, trees: Sequence[Tree]) -> Blo
 
 
 def _histograms(block: Block, places: Sequence[tuple[np.ndarray, int]], per_row: np.ndarray, width: int) -> np.ndarray:
-    per_entry, levels = per_row.repeat(block.sizes, axis=1), []
-    for node, nodes in places:
-        cell = (node * width).repeat(block.sizes)
-        cell += block.candidates
-        level = np.array([np.bincount(cell, amounts, nodes * width) for amounts in per_entry]).reshape(2, nodes, width)
-        level[:, :, -1] = [np.bincount(node, amounts, nodes) for amounts in per_row]
-        levels.append(_narrow(level))
-    return np.concatenate(levels, axis=1)
+    """Gradient and hessian are added as one complex number, in runs short enough for the CPU cache."""
+    amounts = per_row[0] + 1j * per_row[1]
+    first_nodes = np.cumsum([0, *(nodes for _, nodes in places)])
+    cells = np.zeros(first_nodes[-1] * width, complex)
+    offsets = [(first + node) * width for first, (node, _) in zip(first_nodes, places)]
+    for start in range(0, len(block.rows), _ENTRIES_IN_CACHE):
+        run = slice(start, start + _ENTRIES_IN_CACHE)
+        rows, candidates = block.rows[run].astype(int), block.candidates[run].astype(int)
+        run_amounts = amounts.take(rows)
+        for offset in offsets:
+            np.add.at(cells, offset.take(rows) + candidates, run_amounts)
+    for offset in offsets:
+        np.add.at(cells, offset + width - 1, amounts)
+    return _narrow(cells.view(float)).reshape(-1, width, 2).transpose(2, 0, 1)
 
 
 def _leaf_sums(places: Sequence[np.ndarray], leaves: int, per_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -71,9 +71,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        path = qualified(spark, f"{scratch_folder(spark, 'package')}/lurescope-tasks.zip")
+        path = f"{scratch_folder(spark, 'package')}/lurescope-tasks.zip"
         write_new_file(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(qualified(spark, path))
         _supplied_contexts.add(spark.sparkContext)
 
 

@@ -1,6 +1,7 @@
 """Raw files as rows of the input tables: feeds, rankings, lists, labels, logs and sample folders."""
 
 import logging
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from pathlib import PurePosixPath
@@ -10,17 +11,17 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lurescope.operators.ordering import numbered
 from lurescope.sources import outputs
 from lurescope.sources.filesystem import escape_glob, is_readable, qualified
-from lurescope.sources.schemas import HTML_FILE, METADATA_FILE, SCHEMAS, columns_of
+from lurescope.sources.schemas import CSV_DIALECT, HTML_FILE, METADATA_FILE, SCHEMAS, columns_of
 from lurescope.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
 MAX_CSV_COLUMNS = 64
-_RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _PRIVATE_SECTION_START = "===BEGIN PRIVATE DOMAINS==="
 
 
@@ -45,8 +46,8 @@ def _csv_records(spark: SparkSession, path: str, max_columns: int) -> DataFrame:
     """The numbered records of a CSV file. Quoted line breaks mean that one task must read it in order."""
     cells = [f"cell_{i}" for i in range(max_columns)]
     schema = ", ".join(f"{name} string" for name in [*cells, "overflow"])
-    records = spark.read.schema(schema).options(multiLine=True, **_RFC_4180).csv(escape_glob(path))
-    line = F.when(F.isnull("overflow"), F.rtrim(F.to_csv(F.struct(*cells), _RFC_4180), F.lit(",")))
+    records = spark.read.schema(schema).options(multiLine=True, **CSV_DIALECT).csv(escape_glob(path))
+    line = F.when(F.isnull("overflow"), F.rtrim(F.to_csv(F.struct(*cells), CSV_DIALECT), F.lit(",")))
     too_wide = F.raise_error(f"{path} has records with more than {max_columns} cells")
     return records.select((F.monotonically_increasing_id() + 1).alias("line_no"), line.otherwise(too_wide).alias("line"))
 
@@ -112,13 +113,25 @@ def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
 
 def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with the header `id,label` as `page_labels`. A label that is no integer becomes null."""
-    return spark.read.schema(SCHEMAS["page_labels"]).options(header=True, enforceSchema=False, **_RFC_4180).csv(path)
+    return spark.read.schema(SCHEMAS["page_labels"]).options(header=True, enforceSchema=False, **CSV_DIALECT).csv(path)
+
+
+def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A feature table from CSV, with inferred types.
+
+    Of two columns named `is_https`, the first is the crawler's flag and becomes `meta_is_https`.
+    """
+    reader = spark.read.options(header=True, multiLine=True, **CSV_DIALECT)
+    inferred = reader.csv(path, inferSchema=True).schema
+    repeated = [name for name in inferred.names if re.fullmatch(r"is_https\d+", name)]
+    schema = StructType([StructField("id", StringType()) if field.name == "id" else field for field in inferred])
+    return reader.csv(path, schema).withColumnsRenamed(dict(zip(repeated, ("meta_is_https", "is_https"))))
 
 
 def read_fetch_log_csv(spark: SparkSession, path: str, run_id: int) -> DataFrame:
     """A crawler's CSV log, with a header and the columns of `fetch_log` after `run_id`, as `fetch_log`."""
     reader = spark.read.schema(SCHEMAS["fetch_log"].removeprefix("run_id bigint, "))
-    rows = reader.options(header=True, multiLine=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss", **_RFC_4180).csv(path)
+    rows = reader.options(header=True, multiLine=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss", **CSV_DIALECT).csv(path)
     return rows.select(F.lit(run_id).cast("bigint").alias("run_id"), "*").fillna({"url": ""})
 
 

@@ -12,9 +12,10 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from lurescope.sources import filesystem
+from lurescope.sources.schemas import CSV_DIALECT
 from lurescope.sources.tables import empty_table
 
 FULL, DELTA = "full", "delta"
@@ -101,6 +102,20 @@ def replace_url_list(
     return urls.count()
 
 
+def replace_csv(table: DataFrame, path: str) -> str:
+    """Write a table as CSV for other tools and return the folder. An array `svd` becomes `svd_0`, ..."""
+    columns = []
+    for field in table.schema:
+        if isinstance(field.dataType, ArrayType):
+            width = table.agg(F.max(F.array_size(field.name))).first()[0] or 0
+            columns += [f"get(`{field.name}`, {i}) AS `{field.name}_{i}`" for i in range(width)]
+        else:
+            columns.append(f"`{field.name}`")
+    folder = _next_version(table.sparkSession, path, FULL)
+    table.selectExpr(*columns).write.options(header=True, **CSV_DIALECT).csv(folder)
+    return folder
+
+
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the current list at `path` as the column `url`; none if there is no list."""
     return spark.read.text([filesystem.escape_glob(folder) for folder in current_versions(spark, path)]).withColumnRenamed("value", "url")

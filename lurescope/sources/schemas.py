@@ -33,6 +33,9 @@ SCHEMAS = {
     ),
 }
 
+# Spark's CSV options for RFC 4180: quotes are doubled and cells keep their spaces.
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 HTML_FILE = "page.html"
 METADATA_FILE = "page.meta.json"
 

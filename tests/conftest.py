@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -22,6 +23,7 @@ def spark():
         "spark.sql.execution.arrow.localRelationThreshold": "0",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -56,9 +58,19 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def result_of(spark):
-    """The rows of a named query on a folder, computed once for all the tests that check them."""
-    return cache(lambda name, folder: records(all_queries()[name](spark, folder)))
+def result_of(spark, request):
+    """The rows of a named query on a folder.
+
+    On so little data a query mostly waits, so the first call runs all selected queries side by side.
+    """
+    names = {item.callspec.params["name"] for item in request.session.items if "result_of" in item.fixturenames}
+
+    @cache
+    def results(folder):
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(lambda query: records(query(spark, folder)), all_queries()[name]) for name in names}
+
+    return lambda name, folder: results(folder)[name].result()
 
 
 @pytest.fixture

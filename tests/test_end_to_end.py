@@ -74,4 +74,5 @@ def test_commands_chain_from_raw_files_to_explanations(spark, small_dir, tmp_pat
     models = "--models WORK/models/tree_models"
     assert run(f"score --table WORK/wide/pages {models} --reduction WORK/wide/text_reduction --out WORK/scores") == 4 * samples
     assert run(f"importance --table WORK/wide/features {models} --labels WORK/labels --out WORK/why") == 14 + 9 + 28 + 38
+    assert run("export --table WORK/scores --key model --out WORK/csv") == 4 * samples
     assert run("query --name class_weights --data DATA") == 2
