@@ -28,11 +28,19 @@ from lurescope.sources.tables import read_table
 def _table(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
     if path.endswith(".csv"):
         return files.read_feature_csv(spark, path)
-    return outputs.read(spark, path, key) if outputs.was_started(spark, path) else spark.read.parquet(path)
+    return (
+        outputs.read(spark, path, key)
+        if outputs.was_started(spark, path)
+        else spark.read.parquet(path)
+    )
 
 
 def _rules(spark: SparkSession, path: str) -> SuffixRules:
-    return SuffixRules(files.read_suffix_list(spark, path) if path.endswith((".dat", ".txt")) else _table(spark, path))
+    return SuffixRules(
+        files.read_suffix_list(spark, path)
+        if path.endswith((".dat", ".txt"))
+        else _table(spark, path)
+    )
 
 
 def _labels(spark: SparkSession, path: str) -> DataFrame:
@@ -54,11 +62,15 @@ def _feature_options(args: Namespace) -> features.FeatureOptions:
 
 
 def _preparation(spark: SparkSession, args: Namespace) -> scoring.Preparation:
-    return scoring.Preparation(_text_source(args), args.reduction and load_reduction(spark, args.reduction))
+    return scoring.Preparation(
+        _text_source(args), args.reduction and load_reduction(spark, args.reduction)
+    )
 
 
 def _training_options(args: Namespace) -> training.TrainingOptions:
-    return training.TrainingOptions(args.max_terms, args.text_max_terms, tuple(args.c_grid), args.seed)
+    return training.TrainingOptions(
+        args.max_terms, args.text_max_terms, tuple(args.c_grid), args.seed
+    )
 
 
 def phish_list(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -72,26 +84,38 @@ def benign_list(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the benign URL list from ranking CSV files."""
     ranking_lines, rules = files.read_rankings(spark, args.rankings), _rules(spark, args.suffixes)
     options = {"one_per_domain": args.one_per_domain, "seed": args.seed, "limit": args.limit}
-    return lists.build_benign_list(ranking_lines, rules, args.out, scheme=args.scheme, **options).table
+    return lists.build_benign_list(
+        ranking_lines, rules, args.out, scheme=args.scheme, **options
+    ).table
 
 
 def csv_lists(spark: SparkSession, args: Namespace) -> DataFrame:
     """Convert CSV feed files into lists of normalised URLs."""
-    options = {"url_column": args.url_column or None, "default_scheme": args.scheme, "keep_repeats": args.keep_repeats}
+    options = {
+        "url_column": args.url_column or None,
+        "default_scheme": args.scheme,
+        "keep_repeats": args.keep_repeats,
+    }
     return lists.convert_csv_feeds(files.read_feeds(spark, args.feeds), args.out, **options).table
 
 
 def queue(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn URL lists into the crawler's work queue."""
-    return outputs.replace(crawl_queue(files.read_url_lists(spark, args.phish, args.benign), args.per_list), args.out)
+    return outputs.replace(
+        crawl_queue(files.read_url_lists(spark, args.phish, args.benign), args.per_list), args.out
+    )
 
 
 def collect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn a crawl's recorded probes and attempts into samples, a log and run summaries."""
     probes, attempts = _table(spark, args.probes), _table(spark, args.attempts)
-    log = crawl.collect_crawl(probes, attempts, _rules(spark, args.suffixes), args.out, retries=args.retries).table
+    log = crawl.collect_crawl(
+        probes, attempts, _rules(spark, args.suffixes), args.out, retries=args.retries
+    ).table
     if args.export_folders:
-        files.write_sample_folders(crawl.read_sample_store(spark, f"{args.out}/samples"), args.export_folders)
+        files.write_sample_folders(
+            crawl.read_sample_store(spark, f"{args.out}/samples"), args.export_folders
+        )
     return log
 
 
@@ -110,7 +134,9 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the wide feature table from samples."""
-    return features.build_feature_table(_samples(spark, args), args.out, _feature_options(args)).table
+    return features.build_feature_table(
+        _samples(spark, args), args.out, _feature_options(args)
+    ).table
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -121,8 +147,13 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, store and evaluate all models on a feature table."""
-    table, page_labels = _table(spark, args.table, ["id"]), args.labels and _labels(spark, args.labels)
-    return training.train_suite(table, page_labels, args.out, _training_options(args), args.text_column).table
+    table, page_labels = (
+        _table(spark, args.table, ["id"]),
+        args.labels and _labels(spark, args.labels),
+    )
+    return training.train_suite(
+        table, page_labels, args.out, _training_options(args), args.text_column
+    ).table
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -136,7 +167,9 @@ def importance(spark: SparkSession, args: Namespace) -> DataFrame:
     table, bundles = _table(spark, args.table, ["id"]), _table(spark, args.models)
     draw = {"sample_size": args.sample_size, "background_size": args.background_size}
     draw["preparation"] = _preparation(spark, args)
-    ranked = explain.explain_models(table, bundles, args.out, top_features=args.top_features, **draw).table
+    ranked = explain.explain_models(
+        table, bundles, args.out, top_features=args.top_features, **draw
+    ).table
     if args.labels:
         explanation = explain.Explanation.draw(table, bundles, **draw)
         explain.explain_mistakes(explanation, _labels(spark, args.labels), f"{args.out}/mistakes")
@@ -145,10 +178,21 @@ def importance(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run every stage on a folder of input tables, resuming an earlier run into the same OUT."""
-    absent = [name for name in ("feed_lines", "ranking_lines") if not filesystem.glob(spark, args.data, f"{name}.parquet")]
-    tables = (None if name in absent else read_table(spark, args.data, name) for name in end_to_end.RunInputs._fields)
+    absent = [
+        name
+        for name in ("feed_lines", "ranking_lines")
+        if not filesystem.glob(spark, args.data, f"{name}.parquet")
+    ]
+    tables = (
+        None if name in absent else read_table(spark, args.data, name)
+        for name in end_to_end.RunInputs._fields
+    )
     options = end_to_end.RunOptions(
-        args.phish_limit, args.benign_limit, args.skip_lists, _feature_options(args), _training_options(args)
+        args.phish_limit,
+        args.benign_limit,
+        args.skip_lists,
+        _feature_options(args),
+        _training_options(args),
     )
     return end_to_end.run_all(end_to_end.RunInputs(*tables), args.out, options)
 
@@ -170,8 +214,16 @@ OPTIONS = {
     "out": {"help": "output folder"},
     "data": {"help": "folder of input tables"},
     "name": {"choices": list(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
-    "feeds": {"nargs": "+", "metavar": "FILE", "help": "text or .csv feed files, in order of precedence"},
-    "rankings": {"nargs": "+", "metavar": "FILE", "help": "ranking CSV files, in order of precedence"},
+    "feeds": {
+        "nargs": "+",
+        "metavar": "FILE",
+        "help": "text or .csv feed files, in order of precedence",
+    },
+    "rankings": {
+        "nargs": "+",
+        "metavar": "FILE",
+        "help": "ranking CSV files, in order of precedence",
+    },
     "phish": {"nargs": "+", "default": [], "metavar": "LIST", "help": "phishing URL lists"},
     "benign": {"nargs": "+", "default": [], "metavar": "LIST", "help": "benign URL lists"},
     "suffixes": {"help": "suffix list (.dat or .txt) or TABLE of suffix rules"},
@@ -182,8 +234,15 @@ OPTIONS = {
     "table": {"metavar": "TABLE"},
     "labels": {"help": ".csv file or TABLE with id and label"},
     "models": {"metavar": "TABLE", "help": "model bundles, such as tree_models"},
-    "reduction": {"help": "text_reduction folder, for models that read the reduced text of raw pages"},
-    "allow": {"nargs": "+", "default": [], "choices": list(REJECTION_PATTERNS), "help": "filters to switch off"},
+    "reduction": {
+        "help": "text_reduction folder, for models that read the reduced text of raw pages"
+    },
+    "allow": {
+        "nargs": "+",
+        "default": [],
+        "choices": list(REJECTION_PATTERNS),
+        "help": "filters to switch off",
+    },
     "one_per_domain": {"action": argparse.BooleanOptionalAction, "default": True},
     "scheme": {"choices": SCHEMES, "default": "https"},
     "url_column": {"default": "url", "help": "empty if the files have no header"},
@@ -222,8 +281,15 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, str]]
     audit: ("table labels suffixes", ""),
     train: ("table out", "labels text_column max_terms text_max_terms c_grid seed"),
     score: ("table models out", "reduction main_text text_length"),
-    importance: ("table models out", "labels reduction main_text text_length sample_size background_size top_features"),
-    run_all: ("data out", "phish_limit benign_limit skip_lists max_terms text_max_terms components main_text text_length c_grid seed"),
+    importance: (
+        "table models out",
+        "labels reduction main_text text_length sample_size background_size top_features",
+    ),
+    run_all: (
+        "data out",
+        "phish_limit benign_limit skip_lists max_terms text_max_terms components "
+        "main_text text_length c_grid seed",
+    ),
     query: ("name data", "out"),
     export: ("table out", "key"),
 }
@@ -234,7 +300,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     parser = argparse.ArgumentParser(prog="lurescope", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, (required, optional) in COMMANDS.items():
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__
+        )
         command.set_defaults(run=run)
         for entry in f"{required} {optional}".split():
             choice = command.add_mutually_exclusive_group(required=entry in required.split())

@@ -17,7 +17,9 @@ _CONTROLS_AND_NONCHARACTERS = r"[\x01-\x08\x0b\x0e-\x1f\x7f\p{IsNoncharacter_Cod
 _BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
 
 # Browsers read the numbers 128 to 159 as Windows-1252 bytes.
-_WINDOWS_1252 = {code: bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)}
+_WINDOWS_1252 = {
+    code: bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
+}
 
 
 def _look_up(table: dict, key: Column) -> Column:
@@ -25,7 +27,9 @@ def _look_up(table: dict, key: Column) -> Column:
     buckets = [{} for _ in range(len(table) // _ENTRIES_PER_BUCKET)]
     for name, text in table.items():
         buckets[zlib.crc32(str(name).encode()) % len(buckets)][name] = text
-    constant = F.from_json(F.lit(json.dumps(buckets, ensure_ascii=False, separators=",:")), "array<map<string,string>>")
+    constant = F.from_json(
+        F.lit(json.dumps(buckets, ensure_ascii=False, separators=",:")), "array<map<string,string>>"
+    )
     return constant[(F.crc32(key) % len(buckets)).cast("int")][key]
 
 
@@ -44,7 +48,9 @@ def _decode_number(piece: Column) -> Column:
     decimal = F.regexp_extract(piece, r"^&#([0-9]+)", 1).try_cast("int")
     hex_digits = F.regexp_extract(piece, r"(?i)^&#x0*([0-9a-f]{1,6})(?![0-9a-f])", 1)
     code = F.coalesce(decimal, F.conv(hex_digits, 16, 10).try_cast("int"))
-    return F.concat(once(code, _character), F.regexp_replace(piece, r"(?i)^&#([0-9]+|x[0-9a-f]+);?", ""))
+    return F.concat(
+        once(code, _character), F.regexp_replace(piece, r"(?i)^&#([0-9]+|x[0-9a-f]+);?", "")
+    )
 
 
 def _decode_name(piece: Column, name_pattern: str) -> Column:

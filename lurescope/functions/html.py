@@ -22,8 +22,15 @@ HIDDEN_STYLE_PATTERN = r"display\s*:\s*none|visibility\s*:\s*hidden"
 
 # The HTML features, in model order.
 HTML_FEATURES = (
-    "text_len", "num_forms", "num_inputs", "num_links", "num_scripts", "num_iframes",
-    "has_hidden_styles", "has_login_keywords", "external_script_count",
+    "text_len",
+    "num_forms",
+    "num_inputs",
+    "num_links",
+    "num_scripts",
+    "num_iframes",
+    "has_hidden_styles",
+    "has_login_keywords",
+    "external_script_count",
 )
 
 MARKER = r"<![^>]*+>"
@@ -53,7 +60,7 @@ def outline(html: Column | str) -> Column:
 
 
 def without_elements(page_outline: Column, names: str) -> Column:
-    """Cut the elements whose name matches the pattern `names`, however they nest, from an outline."""
+    """Cut the elements whose name matches `names`, however they nest, out of an outline."""
     start_tag = f"(?i)<!(?:{names})>"
 
     def keep_outside(state: Column, piece: Column) -> Column:
@@ -71,13 +78,19 @@ def without_elements(page_outline: Column, names: str) -> Column:
 @cache
 def visible_text(outline_column: str) -> Column:
     """The decoded, trimmed text runs outside scripts, styles and templates, joined by spaces."""
-    runs = F.split(without_elements(F.col(outline_column), "template"), rf"{MARKER}(?:\s*+{MARKER})*+")
-    return F.array_join(F.array_remove(F.transform(runs, lambda run: trim(decode_entities(run))), ""), " ")
+    runs = F.split(
+        without_elements(F.col(outline_column), "template"), rf"{MARKER}(?:\s*+{MARKER})*+"
+    )
+    return F.array_join(
+        F.array_remove(F.transform(runs, lambda run: trim(decode_entities(run))), ""), " "
+    )
 
 
 @cache
-def html_features(html_column: str, text_column: str, lower_outline_column: str) -> tuple[Column, ...]:
-    """The `HTML_FEATURES`, from columns with the page, its `visible_text` and its lower-cased `outline`."""
+def html_features(
+    html_column: str, text_column: str, lower_outline_column: str
+) -> tuple[Column, ...]:
+    """The `HTML_FEATURES`, from a page, its `visible_text` and its lower-cased `outline`."""
     markers, page = F.col(lower_outline_column), or_empty(html_column)
     external_scripts = count_substring(markers, "<!script:>")
     may_hide = once(F.lower(page), lambda lowered: contains_any(lowered, ("display", "visibility")))
@@ -89,7 +102,9 @@ def html_features(html_column: str, text_column: str, lower_outline_column: str)
         "num_scripts": count_substring(markers, "<!script>") + external_scripts,
         "num_iframes": count_substring(markers, "<!iframe>"),
         "has_hidden_styles": (may_hide & page.rlike(f"(?i){HIDDEN_STYLE_PATTERN}")).cast("int"),
-        "has_login_keywords": once(F.lower(text_column), lambda text: contains_any(text, LOGIN_WORDS)).cast("int"),
+        "has_login_keywords": once(
+            F.lower(text_column), lambda text: contains_any(text, LOGIN_WORDS)
+        ).cast("int"),
         "external_script_count": external_scripts,
     }
     return tuple(features[name].alias(name) for name in HTML_FEATURES)

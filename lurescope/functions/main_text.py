@@ -15,7 +15,10 @@ MAX_LINK_DENSITY = 0.5
 MIN_PROSE_LENGTH = 60
 
 _FURNITURE = "title|nav|menu|aside|footer|dialog|template|noscript|svg|button|label|select|textarea"
-_BLOCKS = "p|div|h[1-6]|li|ul|ol|dd|dt|table|tr|td|th|pre|blockquote|section|header|form|main|article|body"
+_BLOCKS = (
+    "p|div|h[1-6]|li|ul|ol|dd|dt|table|tr|td|th|pre|blockquote"
+    "|section|header|form|main|article|body"
+)
 _LEGAL_NOTICE = r"(?i)^(©|\(c\)|copyright\b)|all rights reserved|\b(we use|uses) cookies"
 
 
@@ -26,7 +29,9 @@ def _spans(page_outline: Column, name: str) -> Column:
 
 
 def _plain(fragment: Column) -> Column:
-    text = once(F.regexp_replace(F.regexp_replace(fragment, "(?i)<!br>", " "), MARKER, ""), decode_entities)
+    text = once(
+        F.regexp_replace(F.regexp_replace(fragment, "(?i)<!br>", " "), MARKER, ""), decode_entities
+    )
     return squeeze(text)
 
 
@@ -35,7 +40,10 @@ def _text_blocks(region: Column) -> Column:
 
     def unless_links(block: Column) -> Column:
         link_length = F.length(_plain(_spans(block, "a")))
-        return once(_plain(block), lambda text: F.when(link_length < F.length(text) * MAX_LINK_DENSITY, text))
+        return once(
+            _plain(block),
+            lambda text: F.when(link_length < F.length(text) * MAX_LINK_DENSITY, text),
+        )
 
     blocks = F.split(region, rf"(?i)(?:<!/?(?:{_BLOCKS})>\s*+)++")
     return F.array_compact(F.transform(blocks, unless_links))
@@ -44,7 +52,9 @@ def _text_blocks(region: Column) -> Column:
 def _prose_and_headings(blocks: Column) -> Column:
     """Keep the long blocks and the short ones that lead into a long one."""
     return F.filter(
-        blocks, lambda text, i: F.greatest(F.length(text), F.length(F.get(blocks, i + 1))) >= MIN_PROSE_LENGTH
+        blocks,
+        lambda text, i: F.greatest(F.length(text), F.length(F.get(blocks, i + 1)))
+        >= MIN_PROSE_LENGTH,
     )
 
 
@@ -55,8 +65,13 @@ def main_text(html: Column | str) -> Column:
         articles = F.regexp_extract(body, r"(?is)<!article>(?:.*<!/article>(?!.*<!article>)|.*)", 0)
         region = F.when(body.rlike("(?i)<!main>"), _spans(body, "main"))
         blocks = _text_blocks(region.otherwise(without_elements(body, "header")))
-        guessed = once(F.filter(blocks, lambda text: ~text.rlike(_LEGAL_NOTICE)), _prose_and_headings)
-        return once(_text_blocks(articles), lambda marked: F.when(F.size(marked) > 0, marked).otherwise(guessed))
+        guessed = once(
+            F.filter(blocks, lambda text: ~text.rlike(_LEGAL_NOTICE)), _prose_and_headings
+        )
+        return once(
+            _text_blocks(articles),
+            lambda marked: F.when(F.size(marked) > 0, marked).otherwise(guessed),
+        )
 
     body = once(outline(html), lambda page: without_elements(page, _FURNITURE))
     return F.array_join(once(body, content), "\n")

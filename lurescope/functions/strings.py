@@ -40,7 +40,7 @@ def is_blank(text: Column) -> Column:
 
 
 def count_substring(text: Column, part: str) -> Column:
-    """How often the ASCII string `part` occurs in `text`, found by shortening each occurrence by a byte."""
+    """How often the ASCII string `part` occurs, found by cutting a byte off each occurrence."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit(part[1:])))
 
 
@@ -50,7 +50,7 @@ def contains_any(text: Column, words: Sequence[str]) -> Column:
 
 
 def unless_null(value: Column) -> Column:
-    """Select a costly `value` and drop the rows where it is null. A filter would compute it twice."""
+    """Select a costly `value` and drop its null rows. A filter would compute it twice."""
     return F.explode(F.array_compact(F.array(value)))
 
 

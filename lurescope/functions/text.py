@@ -28,18 +28,23 @@ class TermCounts(NamedTuple):
 
 
 def count_terms(pages: pa.ListArray) -> TermCounts:
-    """Count the terms in a batch of `tokens`: every token, and every two neighbours joined by a space.
+    """Count the terms in a batch of `tokens`: each token, and neighbours joined by a space.
 
-    Pairs are counted as pairs of integer codes and spelled out once per batch. That is several times
-    cheaper than building, exploding and hashing a string for every occurrence.
+    Pairs are counted as pairs of integer codes and spelled out once per batch. That is several
+    times cheaper than building, exploding and hashing a string for every occurrence.
     """
     words = pages.flatten().cast(pa.string()).dictionary_encode()
     word, word_count = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
     page = np.repeat(np.arange(len(pages)), pages.value_lengths().to_numpy())
     same_page = page[:-1] == page[1:]
     pairs = pa.array((word[:-1] << 32 | word[1:])[same_page]).dictionary_encode()
-    halves = (words.dictionary.take(half) for half in np.divmod(pairs.dictionary.to_numpy(), 1 << 32))
+    halves = (
+        words.dictionary.take(half) for half in np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
+    )
     terms = pa.concat_arrays([words.dictionary, pc.binary_join_element_wise(*halves, " ")])
-    occurrences = [page << 32 | word, page[1:][same_page] << 32 | pairs.indices.to_numpy() + word_count]
+    occurrences = [
+        page << 32 | word,
+        page[1:][same_page] << 32 | pairs.indices.to_numpy() + word_count,
+    ]
     entries, counts = np.unique(np.concatenate(occurrences), return_counts=True)
     return TermCounts(terms, entries >> 32, entries.astype(np.int32), counts)

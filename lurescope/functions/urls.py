@@ -17,7 +17,15 @@ SAMPLE_NAME_LENGTH = 140
 
 # Words that lure URLs tend to contain.
 SUSPICIOUS_WORDS = (
-    "login", "secure", "account", "update", "verify", "bank", "confirm", "signin", "password",
+    "login",
+    "secure",
+    "account",
+    "update",
+    "verify",
+    "bank",
+    "confirm",
+    "signin",
+    "password",
 )
 
 # Signs that a feed URL points at malware or a bare server rather than at a web page.
@@ -30,8 +38,19 @@ REJECTION_PATTERNS = {
 
 # The URL features, in model order.
 URL_FEATURES = (
-    "url_len", "hostname_len", "path_len", "num_digits", "num_hyphen", "num_underscore", "num_dots",
-    "has_at", "is_ip", "is_https", "host_entropy", "path_depth", "has_suspicious_kw",
+    "url_len",
+    "hostname_len",
+    "path_len",
+    "num_digits",
+    "num_hyphen",
+    "num_underscore",
+    "num_dots",
+    "has_at",
+    "is_ip",
+    "is_https",
+    "host_entropy",
+    "path_depth",
+    "has_suspicious_kw",
     "suspicious_token_count",
 )
 
@@ -73,7 +92,9 @@ def url_parts(url: Column) -> dict[str, Column]:
     path = F.regexp_extract(url, f"^(?:{_SCHEME}:)?(?://[^/?#]*)?([^?#]*)", 1)
     return {
         "scheme": F.lower(F.regexp_extract(url, f"^({_SCHEME}):", 1)),
-        "host": F.lower(F.regexp_extract(url, f"^(?:{_SCHEME}:)?//{_USER_INFO}{bracketed_or_up_to_port}", 1)),
+        "host": F.lower(
+            F.regexp_extract(url, f"^(?:{_SCHEME}:)?//{_USER_INFO}{bracketed_or_up_to_port}", 1)
+        ),
         "path": F.regexp_replace(path, r";[^/]*+\z|(;[^/]*+)", "$1"),
     }
 
@@ -94,7 +115,9 @@ def entropy(text: Column) -> Column:
     """Shannon entropy of the characters in bits; 0 for the empty string."""
     size = F.length(text)
     characters = F.array_distinct(F.split(text, ""))
-    shares = F.transform(characters, lambda character: (size - F.length(F.replace(text, character))) / size)
+    shares = F.transform(
+        characters, lambda character: (size - F.length(F.replace(text, character))) / size
+    )
     bits = F.aggregate(shares, F.lit(0.0), lambda total, share: total - share * F.log2(share))
     return F.when(size > 0, bits).otherwise(0.0)
 

@@ -23,7 +23,9 @@ def report(job: str, table: DataFrame, **counts: int) -> JobResult:
     return JobResult(table, counts)
 
 
-def count_by(table: DataFrame, column: str, values: Sequence[str], weight: str | None = None) -> dict[str, int]:
+def count_by(
+    table: DataFrame, column: str, values: Sequence[str], weight: str | None = None
+) -> dict[str, int]:
     """The number of rows, or the sum of `weight`, for each of the given values of a column."""
     amount = F.col(weight) if weight else F.lit(1)
     totals = table.agg(*(F.sum(F.when(F.col(column) == value, amount)) for value in values)).first()

@@ -22,7 +22,12 @@ from lurescope.jobs.reporting import JobResult, report
 from lurescope.models import logistic, scoring
 from lurescope.models.boosting import BoostingOptions, BoostingResult, fit_boosted_trees
 from lurescope.models.bundles import TreeModel, to_bundles
-from lurescope.models.inputs import ModelInputs, fit_mixed_inputs, numeric_feature_names, plain_inputs
+from lurescope.models.inputs import (
+    ModelInputs,
+    fit_mixed_inputs,
+    numeric_feature_names,
+    plain_inputs,
+)
 from lurescope.models.sparse import to_lists
 from lurescope.models.tfidf import Vocabulary, fit_vocabulary, load_vocabulary
 from lurescope.models.training_set import TrainingSet
@@ -43,7 +48,7 @@ _HELD_OUT_COLUMNS = ("id", "split", "label")
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """`max_terms` sizes the vocabulary of the mixed tree model, `text_max_terms` that of the text models."""
+    """`max_terms` sizes the mixed tree model's vocabulary, `text_max_terms` the text models'."""
 
     max_terms: int = terms.VOCABULARY_SIZE
     text_max_terms: int = terms.LARGE_VOCABULARY_SIZE
@@ -53,22 +58,31 @@ class TrainingOptions:
 
 
 class TrainedTrees(NamedTuple):
-    """Tree models with their thresholds, how each was fitted, and their scores of the held-out pages."""
+    """Tree models with their thresholds, how each was fitted, and their held-out scores."""
 
     models: list[TreeModel]
     fits: list[BoostingResult]
     scores: DataFrame
 
 
-def mixed_inputs(data: TrainingSet, out_dir: str, max_terms: int = terms.VOCABULARY_SIZE) -> ModelInputs:
+def mixed_inputs(
+    data: TrainingSet, out_dir: str, max_terms: int = terms.VOCABULARY_SIZE
+) -> ModelInputs:
     """Term weights and scaled numeric features, both fitted on the train pages alone."""
     vocabulary = fit_vocabulary(data.part("train"), f"{out_dir}/mixed_vocabulary", max_terms)
     return fit_mixed_inputs(data.part("train"), numeric_feature_names(data.rows), vocabulary)
 
 
-def text_vocabulary(data: TrainingSet, out_dir: str, max_terms: int = terms.LARGE_VOCABULARY_SIZE) -> Vocabulary:
+def text_vocabulary(
+    data: TrainingSet, out_dir: str, max_terms: int = terms.LARGE_VOCABULARY_SIZE
+) -> Vocabulary:
     """Fit and store the large vocabulary of the text models on the train pages alone."""
-    return fit_vocabulary(data.part("train"), f"{out_dir}/text_vocabulary", max_terms, terms.LARGE_VOCABULARY_MIN_PAGES)
+    return fit_vocabulary(
+        data.part("train"),
+        f"{out_dir}/text_vocabulary",
+        max_terms,
+        terms.LARGE_VOCABULARY_MIN_PAGES,
+    )
 
 
 def _inputs_of(name: str, data: TrainingSet, out_dir: str, options: TrainingOptions) -> ModelInputs:
@@ -82,15 +96,21 @@ def _inputs_of(name: str, data: TrainingSet, out_dir: str, options: TrainingOpti
 def _chosen_thresholds(scores: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
     """The best-F1 `threshold` and the `recall_threshold` of the named models, in their order."""
     validation = scores.where(F.col("split") == "val").withColumnRenamed("label", "y_true")
-    chosen = {row.model: row for row in thresholds.model_thresholds(validation).take(len(names))}
-    return {
-        stored_as: [chosen[name][column] if name in chosen else thresholds.DEFAULT_THRESHOLD for name in names]
-        for stored_as, column in (("threshold", "f1_threshold"), ("recall_threshold", "recall_threshold"))
-    }
+    chosen = (
+        outputs.from_columns(scores.sparkSession, {"model": names, "place": range(len(names))})
+        .join(thresholds.model_thresholds(validation), "model", "left")
+        .orderBy("place")
+        .limit(len(names))
+        .select(F.col("f1_threshold").alias("threshold"), "recall_threshold")
+    )
+    return chosen.fillna(thresholds.DEFAULT_THRESHOLD).toArrow().to_pydict()
 
 
 def train_tree_models(
-    data: TrainingSet, names: Sequence[str], out_dir: str, options: TrainingOptions = TrainingOptions()
+    data: TrainingSet,
+    names: Sequence[str],
+    out_dir: str,
+    options: TrainingOptions = TrainingOptions(),
 ) -> TrainedTrees:
     """Fit the named boosted-tree models side by side and store them with their thresholds."""
     spark = data.rows.sparkSession
@@ -102,10 +122,15 @@ def train_tree_models(
         return TreeModel(name, thresholds.DEFAULT_THRESHOLD, inputs, fitted.forest), fitted
 
     models, fits = zip(*in_parallel(spark, fit, names))
-    scores = checkpoint(scoring.score(data.part("val", "test"), models, _HELD_OUT_COLUMNS).drop("margin", "predicted"))
+    scored = scoring.score(data.part("val", "test"), models, _HELD_OUT_COLUMNS)
+    scores = checkpoint(scored.drop("margin", "predicted"))
     chosen = _chosen_thresholds(scores, names)
-    models = [model._replace(threshold=threshold) for model, threshold in zip(models, chosen["threshold"])]
-    bundles = to_bundles(spark, models, recall_threshold=chosen["recall_threshold"], seed=[options.seed] * len(names))
+    models = [
+        model._replace(threshold=threshold) for model, threshold in zip(models, chosen["threshold"])
+    ]
+    bundles = to_bundles(
+        spark, models, recall_threshold=chosen["recall_threshold"], seed=[options.seed] * len(names)
+    )
     outputs.replace(bundles, f"{out_dir}/tree_models")
     return TrainedTrees(models, list(fits), scores)
 
@@ -120,16 +145,22 @@ def write_gain_importance(trained: TrainedTrees, out_dir: str) -> DataFrame:
             rows += [(model.name, *entry, rank) for rank, entry in enumerate(ranked, 1)]
     schema = "model string, feature string, splits bigint, gain double, gain_rank int"
     table = trained.scores.sparkSession.createDataFrame(rows, schema).repartition("model")
-    return outputs.replace(table.sortWithinPartitions("model", "gain_rank"), f"{out_dir}/gain_importance", ["model"])
+    return outputs.replace(
+        table.sortWithinPartitions("model", "gain_rank"), f"{out_dir}/gain_importance", ["model"]
+    )
 
 
-def train_text_models(data: TrainingSet, out_dir: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
+def train_text_models(
+    data: TrainingSet, out_dir: str, options: TrainingOptions = TrainingOptions()
+) -> DataFrame:
     """Fit and store one logistic regression per value of C, and score the held-out pages."""
     if not 0 < len(options.c_grid) <= MAX_TEXT_MODELS or min(options.c_grid) <= 0:
         raise ValueError(f"the C grid must hold 1 to {MAX_TEXT_MODELS} positive values")
     vocabulary = text_vocabulary(data, out_dir, options.text_max_terms)
     models = logistic.fit_text_models(data, vocabulary, options.c_grid)
-    scores = checkpoint(logistic.score_texts(data.part("val", "test"), vocabulary, models, _HELD_OUT_COLUMNS))
+    scores = checkpoint(
+        logistic.score_texts(data.part("val", "test"), vocabulary, models, _HELD_OUT_COLUMNS)
+    )
     names, strengths, intercepts, coefficients = zip(*models)
     stored = {
         "model": names,
@@ -142,10 +173,15 @@ def train_text_models(data: TrainingSet, out_dir: str, options: TrainingOptions
     return scores
 
 
-def load_text_models(spark: SparkSession, out_dir: str) -> tuple[Vocabulary, list[logistic.TextModel]]:
+def load_text_models(
+    spark: SparkSession, out_dir: str
+) -> tuple[Vocabulary, list[logistic.TextModel]]:
     """The vocabulary and the models that `train_text_models` stored, ready for `score_texts`."""
     rows = outputs.read(spark, f"{out_dir}/text_models").orderBy("c").take(MAX_TEXT_MODELS)
-    models = [logistic.TextModel(row.model, row.c, row.intercept, np.array(row.coefficients)) for row in rows]
+    models = [
+        logistic.TextModel(row.model, row.c, row.intercept, np.array(row.coefficients))
+        for row in rows
+    ]
     return load_vocabulary(outputs.read(spark, f"{out_dir}/text_vocabulary")), models
 
 
@@ -158,8 +194,8 @@ def train_suite(
 ) -> JobResult:
     """Train, store and evaluate all models on one split, and return one row of figures per model.
 
-    `features` has one row per `id`. The label table wins over a `label` column. Every numeric column
-    is a feature. Without `text_column`, the models that read text are skipped.
+    `features` has one row per `id`. The label table wins over a `label` column. Every numeric
+    column is a feature. Without `text_column`, the models that read text are skipped.
     """
     spark = features.sparkSession
     if page_labels is None:

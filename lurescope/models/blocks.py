@@ -36,9 +36,13 @@ class Blocks:
         spark = table.sparkSession
         shared_folder(spark)
         ship_package(spark)
-        tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        tasks = max(
+            TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+        )
         packed = table.coalesce(tasks).mapInArrow(serialize, "block binary")
-        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         self._updates = 0
 
     def __enter__(self) -> "Blocks":
@@ -50,8 +54,8 @@ class Blocks:
     def reduce(self, measure: Callable[[Any], Any], merge: Callable[[Any, Any], Any]) -> Any:
         """Measure every block and merge the results. There must be at least one block.
 
-        Up to `MERGE_FAN_IN` partial results are fetched as they are. More are first merged into one,
-        along a tree on the executors.
+        Up to `MERGE_FAN_IN` partial results are fetched as they are. More are first merged into
+        one, along a tree on the executors.
         """
 
         def merge_all(results: Iterator[Any]) -> list[Any]:

@@ -4,7 +4,8 @@ MLlib's `GBTClassifier` cannot wait a number of trees before stopping early, lay
 densely, and scans the data once per tree level: up to 18,000 scans for one of these models. Here
 one scan yields several trees, because it does two things at once.
 
-* It grows shapes. Histograms add one level to each of the next few shapes, so every scan finishes one.
+* It grows shapes. Histograms add one level to each of the next few shapes, so every scan
+  finishes one.
 * It prices the recent shapes: their leaves' gradients, and how those leaves overlap. That is the
   loss to second order, so several boosting steps can follow without a scan. Each takes the shape
   with the highest gain, gives it shrunken Newton leaves, and updates the gradients of all shapes.
@@ -15,6 +16,8 @@ The next scan measures the exact loss after every one of these trees, for early
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +32,18 @@ from lurescope.models.inputs import ModelInputs, numeric_values, words_for
 from lurescope.models.sparse import SparseRows
 from lurescope.models.split_points import SplitPoints, ValueCounts
 from lurescope.models.training_set import TrainingSet
-from lurescope.models.tree_sums import GRADIENT_UNIT, LOSS_UNIT, NO_SPLIT, Block, Shape, Sums, Tree, apply_trees, measure
+from lurescope.models.tree_sums import (
+    GRADIENT_UNIT,
+    LOSS_UNIT,
+    NO_SPLIT,
+    Block,
+    Scan,
+    Shape,
+    Sums,
+    Tree,
+    apply_trees,
+    measure,
+)
 
 _TREES_PER_UPDATE = 75
 _ENTRIES_PER_TASK = 500_000
@@ -40,8 +54,8 @@ _TYPICAL_TERMS_PER_PAGE = 100
 class BoostingOptions:
     """Training stops after `patience` trees without a lower validation loss.
 
-    Each shape may use a random `feature_share` of the features. A scan yields `trees_per_scan` trees,
-    whose shapes are chosen among the last `shapes_on_offer`.
+    Each shape may use a random `feature_share` of the features. A scan yields `trees_per_scan`
+    trees, whose shapes are chosen among the last `shapes_on_offer`.
     """
 
     learning_rate: float = 0.05
@@ -60,12 +74,12 @@ class BoostingOptions:
         return min(max(2, round(math.log2(train_rows) / 3)), self.max_leaves.bit_length() - 1)
 
     def loss_drop(self, sums: np.ndarray) -> np.ndarray:
-        """How far a full Newton step lowers the loss of rows with these gradient and hessian sums."""
+        """What a full Newton step saves in loss, for rows with these gradient and hessian sums."""
         return sums[0] ** 2 / (sums[1] + self.l2_penalty) / 2
 
 
 class BoostingResult(NamedTuple):
-    """The kept trees, the train and validation loss after every tree grown, and per-feature usage."""
+    """The kept trees, both losses after every tree grown, and splits and gain per feature."""
 
     forest: Forest
     losses: np.ndarray
@@ -73,17 +87,53 @@ class BoostingResult(NamedTuple):
     gains: np.ndarray
 
 
-def _best_splits(histograms: np.ndarray, points: SplitPoints, allowed: np.ndarray, options: BoostingOptions) -> Iterator[int]:
-    """The allowed candidate with the highest gain for each node of a level."""
-    for node in histograms.swapaxes(0, 1):
-        before = (node.cumsum(axis=1, dtype=np.int64) - node) / GRADIENT_UNIT
-        total = node[:, -1:] / GRADIENT_UNIT
+class _Step(NamedTuple):
+    """A tree, the gain of each of its splits and, once measured, the summed losses after it."""
+
+    tree: Tree
+    gains: np.ndarray
+    train_loss: int | None = None
+    val_loss: int | None = None
+
+
+class _ShapeGrower:
+    """The shapes that are `growing`, oldest first, and the `finished` ones that are on offer."""
+
+    def __init__(self, points: SplitPoints, depth: int, options: BoostingOptions):
+        self._points, self._depth, self._options = points, depth, options
+        self._random = np.random.default_rng(options.seed)
+        self._allowed = [self._draw_candidates()]
+        self.growing: list[Shape] = [()]
+        self.finished: list[Shape] = []
+
+    def grow(self, histograms: np.ndarray) -> None:
+        """Add a level to every growing shape, retire the oldest if it is full, and start another."""
+        open_nodes = iter(histograms.swapaxes(0, 1))
+        for i, (shape, allowed) in enumerate(zip(self.growing, self._allowed)):
+            level = islice(open_nodes, len(shape) + 1)
+            self.growing[i] += tuple(self._best_split(node, allowed) for node in level)
+        if len(self.growing) == self._depth:
+            self.finished = [*self.finished, self.growing.pop(0)][-self._options.shapes_on_offer :]
+            self._allowed.pop(0)
+        self.growing.append(())
+        self._allowed.append(self._draw_candidates())
+
+    def _draw_candidates(self) -> np.ndarray:
+        """Which candidates belong to a fresh random share of the features."""
+        width = self._points.feature[-1] + 1
+        wanted = max(1, round(self._options.feature_share * width))
+        return (self._random.permutation(width) < wanted)[self._points.feature]
+
+    def _best_split(self, histogram: np.ndarray, allowed: np.ndarray) -> int:
+        points, options = self._points, self._options
+        before = (histogram.cumsum(axis=1, dtype=np.int64) - histogram) / GRADIENT_UNIT
+        total = histogram[:, -1:] / GRADIENT_UNIT
         far = before.take(points.far_to, axis=1) - before.take(points.far_from, axis=1)
         near = total - far
         gain = options.loss_drop(far) + options.loss_drop(near) - options.loss_drop(total)
         gain *= allowed & (np.minimum(far[1], near[1]) >= options.min_leaf_hessian)
         best = int(gain.argmax())
-        yield best if gain[best] > 0 else NO_SPLIT
+        return best if gain[best] > 0 else NO_SPLIT
 
 
 def _split_gains(leaf_sums: np.ndarray, options: BoostingOptions) -> np.ndarray:
@@ -95,8 +145,10 @@ def _split_gains(leaf_sums: np.ndarray, options: BoostingOptions) -> np.ndarray:
     return np.concatenate(gains).clip(min=0)
 
 
-def _boosting_steps(shapes: Sequence[Shape], sums: Sums, options: BoostingOptions) -> Iterator[tuple[Tree, np.ndarray]]:
-    """The next trees and their split gains, each fitted to what the trees before it leave over."""
+def _boosting_steps(
+    shapes: Sequence[Shape], sums: Sums, options: BoostingOptions
+) -> Iterator[_Step]:
+    """The next trees, each fitted to what the trees before it leave over."""
     gradients, overlaps = sums.leaf_gradients / GRADIENT_UNIT, sums.leaf_overlaps / GRADIENT_UNIT
     hessians = np.einsum("slsl->sl", overlaps)
     for _ in range(options.trees_per_scan):
@@ -104,43 +156,36 @@ def _boosting_steps(shapes: Sequence[Shape], sums: Sums, options: BoostingOption
         best = options.loss_drop(leaf_sums).sum(axis=1).argmax()
         leaves = -options.learning_rate * gradients[best] / (hessians[best] + options.l2_penalty)
         gradients = gradients + overlaps[:, :, best] @ leaves
-        yield Tree(shapes[best], leaves), _split_gains(leaf_sums[:, best], options)
+        yield _Step(Tree(shapes[best], leaves), _split_gains(leaf_sums[:, best], options))
 
 
 def _boost(
-    blocks: Blocks, points: Broadcast, depth: int, phish_weight: float, options: BoostingOptions
-) -> Iterator[tuple[Tree, np.ndarray, np.ndarray]]:
-    """Endless trees, each with its split gains and the summed train and validation loss after it."""
-    random, feature_of = np.random.default_rng(options.seed), points.value.feature
-    width = feature_of[-1] + 1
-    earlier, steps, growing, allowed, finished = [], [], [], [], []
+    blocks: Blocks, points: Broadcast, data: TrainingSet, options: BoostingOptions
+) -> Iterator[_Step]:
+    """An endless run of measured steps."""
+    shapes = _ShapeGrower(points.value, options.depth_for(data.size("train")), options)
+    not_in_margins, unmeasured = [], []
     while True:
-        growing.append(())
-        allowed.append((random.permutation(width) < max(1, round(options.feature_share * width)))[feature_of])
-        new = [tree for tree, _ in steps]
-        sums = blocks.reduce(lambda block: measure(block, points.value, phish_weight, earlier, new, growing, finished), Sums.merge)
-        yield from ((*step, loss) for step, loss in zip(steps, sums.losses))
-        earlier += new
-        if len(earlier) >= _TREES_PER_UPDATE:
-            blocks.update(lambda block: apply_trees(block, points.value, earlier))
-            earlier = []
-        steps = list(_boosting_steps(finished, sums, options)) if finished else []
-        levels = np.split(sums.histograms, np.cumsum([len(shape) + 1 for shape in growing]), axis=1)
-        growing = [
-            (*shape, *_best_splits(level, points.value, features, options))
-            for shape, level, features in zip(growing, levels, allowed)
-        ]
-        if len(growing) == depth:
-            finished = [*finished, growing.pop(0)][-options.shapes_on_offer :]
-            allowed.pop(0)
-
-
-def _until_stopped(steps: Iterator[tuple[Tree, np.ndarray, np.ndarray]], options: BoostingOptions) -> Iterator[tuple]:
+        new_trees = [step.tree for step in unmeasured]
+        scan = Scan(data.tree_weight, not_in_margins, new_trees, shapes.growing, shapes.finished)
+        sums = blocks.reduce(partial(measure, points, scan), Sums.merge)
+        for step, (train_loss, val_loss) in zip(unmeasured, sums.losses):
+            yield step._replace(train_loss=train_loss, val_loss=val_loss)
+        not_in_margins += new_trees
+        if len(not_in_margins) >= _TREES_PER_UPDATE:
+            blocks.update(partial(apply_trees, points, not_in_margins))
+            not_in_margins = []
+        if shapes.finished:
+            unmeasured = list(_boosting_steps(shapes.finished, sums, options))
+        shapes.grow(sums.histograms)
+
+
+def _until_stopped(steps: Iterator[_Step], options: BoostingOptions) -> Iterator[_Step]:
     lowest, best = math.inf, 0
-    for count, (tree, gains, losses) in enumerate(steps, 1):
-        yield tree, gains, losses
-        if losses[1] < lowest:
-            lowest, best = losses[1], count
+    for count, step in enumerate(steps, 1):
+        yield step
+        if step.val_loss < lowest:
+            lowest, best = step.val_loss, count
         if count == min(options.max_trees, best + options.patience):
             return
 
@@ -157,7 +202,8 @@ def _to_forest(trees: Sequence[Tree], points: SplitPoints | None, prior: float)
             nodes.append((LEAF, np.nan, place, place, tree.leaves[at - len(tree.shape)] + shift))
         else:
             nodes.append(None)
-            split, left, right = tree.shape[at], add(tree, 2 * at + 1, shift), add(tree, 2 * at + 2, shift)
+            split = tree.shape[at]
+            left, right = add(tree, 2 * at + 1, shift), add(tree, 2 * at + 2, shift)
             nodes[place] = (points.feature[split], points.value[split], left, right, np.nan)
         return place
 
@@ -165,6 +211,16 @@ def _to_forest(trees: Sequence[Tree], points: SplitPoints | None, prior: float)
     return Forest(np.array(roots), *(np.array(field) for field in zip(*nodes)))
 
 
+def _feature_usage(
+    steps: Sequence[_Step], points: SplitPoints, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's number of splits and their total gain."""
+    splits = np.array([step.tree.shape for step in steps])
+    gains = np.array([step.gains for step in steps])[splits != NO_SPLIT]
+    features = points.feature[splits[splits != NO_SPLIT]]
+    return np.bincount(features, minlength=width), np.bincount(features, gains, width).astype(float)
+
+
 class _Rows(NamedTuple):
     is_train: bool
     labels: np.ndarray
@@ -172,21 +228,31 @@ class _Rows(NamedTuple):
 
 
 def _packed_rows(data: TrainingSet, inputs: ModelInputs) -> Blocks:
-    """The train and validation rows as `_Rows`, in no more partitions than are worth a task each."""
+    """The train and validation rows as `_Rows`, in partitions that are worth a task each."""
 
     def pack(batch: pa.RecordBatch) -> Iterator[_Rows]:
         for split in ("train", "val"):
             part = batch.filter(pc.equal(batch["split"], split))
             if len(part):
-                yield _Rows(split == "train", part["label"].to_numpy(), inputs.sparse(part["numbers"], part["words"]))
-
-    entries = data.size("train") * (len(inputs.numeric_names) + min(len(inputs.term_names), _TYPICAL_TERMS_PER_PAGE))
+                yield _Rows(
+                    split == "train",
+                    part["label"].to_numpy(),
+                    inputs.sparse(part["numbers"], part["words"]),
+                )
+
+    terms_per_page = min(len(inputs.term_names), _TYPICAL_TERMS_PER_PAGE)
+    entries = data.size("train") * (len(inputs.numeric_names) + terms_per_page)
     rows = data.part("train", "val").coalesce(2 + entries // _ENTRIES_PER_TASK)
     numbers = numeric_values(rows, inputs.numeric_names)
-    return Blocks(rows.select("split", "label", numbers.alias("numbers"), words_for(inputs).alias("words")), pack)
+    return Blocks(
+        rows.select("split", "label", numbers.alias("numbers"), words_for(inputs).alias("words")),
+        pack,
+    )
 
 
-def fit_boosted_trees(data: TrainingSet, inputs: ModelInputs, options: BoostingOptions) -> BoostingResult:
+def fit_boosted_trees(
+    data: TrainingSet, inputs: ModelInputs, options: BoostingOptions
+) -> BoostingResult:
     """Fit on the train pages and keep the trees up to the lowest unweighted validation loss.
 
     Without both classes the model is a constant. Without validation pages nothing can improve, so
@@ -203,27 +269,35 @@ def fit_boosted_trees(data: TrainingSet, inputs: ModelInputs, options: BoostingO
         return ValueCounts.of(rows.inputs.columns[used], rows.inputs.values[used], term_count)
 
     def file_values(rows: _Rows) -> Block:
-        return Block(rows.is_train, rows.labels, np.full(len(rows.labels), prior), *shared.value.file(rows.inputs))
+        return Block(
+            rows.is_train,
+            rows.labels,
+            np.full(len(rows.labels), prior),
+            *shared.value.file(rows.inputs),
+        )
 
     with _packed_rows(data, inputs) as blocks:
-        points = SplitPoints.choose(blocks.reduce(count_values, ValueCounts.merge), width, term_count)
+        seen = blocks.reduce(count_values, ValueCounts.merge)
+        points = SplitPoints.choose(seen, width, term_count)
         shared = data.rows.sparkSession.sparkContext.broadcast(points)
         blocks.update(file_values)
-        steps = _boost(blocks, shared, options.depth_for(data.size("train")), data.tree_weight, options)
-        trees, gains, losses = zip(*_until_stopped(steps, options))
+        steps = list(_until_stopped(_boost(blocks, shared, data, options), options))
     shared.destroy()
-    losses = np.array(losses, float) / LOSS_UNIT / [data.size("train"), max(1, data.size("val"))]
-    kept = losses[:, 1].argmin() + 1 if data.size("val") else len(trees)
-    splits, gains = np.array([tree.shape for tree in trees[:kept]]), np.array(gains[:kept])
-    used = points.feature[splits[splits != NO_SPLIT]]
-    usage = np.bincount(used, minlength=width), np.bincount(used, gains[splits != NO_SPLIT], width).astype(float)
-    return BoostingResult(_to_forest(trees[:kept], points, prior), losses, *usage)
+
+    losses = np.array([(step.train_loss, step.val_loss) for step in steps], float) / LOSS_UNIT
+    losses /= data.size("train"), max(1, data.size("val"))
+    kept = steps[: losses[:, 1].argmin() + 1] if data.size("val") else steps
+    forest = _to_forest([step.tree for step in kept], points, prior)
+    return BoostingResult(forest, losses, *_feature_usage(kept, points, width))
 
 
 def loss_curve(data: TrainingSet, fitted: BoostingResult) -> DataFrame:
-    """The mean losses after every tree, with the one that was kept marked. Empty without validation pages."""
+    """The mean losses after every tree, with the best marked. Empty without validation pages."""
     losses = fitted.losses.tolist() if data.size("val") else []
     kept, sizes = len(fitted.forest.roots), (data.size("train"), data.size("val"))
     rows = [(trees, *loss, trees == kept, *sizes) for trees, loss in enumerate(losses, 1)]
-    schema = "round_no int, train_loss double, val_loss double, is_best boolean, train_rows bigint, val_rows bigint"
+    schema = (
+        "round_no int, train_loss double, val_loss double, is_best boolean, "
+        "train_rows bigint, val_rows bigint"
+    )
     return data.rows.sparkSession.createDataFrame(rows, schema)

@@ -34,7 +34,9 @@ def load_models(bundles: DataFrame, features: DataFrame) -> tuple[list[TreeModel
     """The bundles that can be applied to `features`, and why each of the others was rejected."""
     size = bundles.agg(F.sum(F.size("features") + F.size("nodes") + 1)).first()[0] or 0
     if size > MAX_BUNDLE_ENTRIES:
-        raise ValueError(f"the models have over {MAX_BUNDLE_ENTRIES} nodes and features; apply fewer at a time")
+        raise ValueError(
+            f"the models have over {MAX_BUNDLE_ENTRIES} nodes and features; apply fewer at a time"
+        )
     models, rejected = [], {}
     for bundle in bundles.toArrow().sort_by("model").to_pylist():
         try:
@@ -50,8 +52,12 @@ def _checked_model(bundle: dict, features: DataFrame) -> TreeModel:
     if None in inputs.names:
         raise ValueError("one of its features has no name")
     if missing := missing_features(features, inputs):
-        raise ValueError(f"{len(missing)} missing features: {', '.join(missing[:MISSING_FEATURES_NAMED])}")
-    return TreeModel(bundle["model"], bundle["threshold"], inputs, from_nodes(bundle["nodes"], inputs.names))
+        raise ValueError(
+            f"{len(missing)} missing features: {', '.join(missing[:MISSING_FEATURES_NAMED])}"
+        )
+    return TreeModel(
+        bundle["model"], bundle["threshold"], inputs, from_nodes(bundle["nodes"], inputs.names)
+    )
 
 
 def _bundle_schema() -> pa.Schema:
@@ -59,7 +65,7 @@ def _bundle_schema() -> pa.Schema:
 
 
 def inputs_table(spark: SparkSession, inputs: ModelInputs) -> DataFrame:
-    """One row with a bundle's `features` alone: the names in order, with their scales, terms and IDFs."""
+    """One row with a bundle's `features` alone: names in order, with scales, terms and IDFs."""
     schema = pa.schema([_bundle_schema().field("features")])
     return spark.createDataFrame(pa.Table.from_pylist([{"features": to_entries(inputs)}], schema))
 

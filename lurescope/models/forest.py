@@ -8,12 +8,6 @@ import numpy as np
 LEAF = -1
 
 
-def probability(margin: np.ndarray) -> np.ndarray:
-    """Log-odds as a probability."""
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-margin))
-
-
 class Forest(NamedTuple):
     """All nodes of all trees, tree by tree. A leaf has feature `LEAF` and is its own child."""
 
@@ -30,13 +24,15 @@ class Forest(NamedTuple):
         for root in self.roots:
             node = np.full(len(matrix), root)
             while ((feature := self.feature[node]) != LEAF).any():
-                node = np.where(matrix[rows, feature] <= self.split_at[node], self.left[node], self.right[node])
+                node = np.where(
+                    matrix[rows, feature] <= self.split_at[node], self.left[node], self.right[node]
+                )
             total += self.value[node]
         return total
 
 
 def from_nodes(nodes: Sequence[dict], names: Sequence[str]) -> Forest:
-    """Link the `nodes` of a stored bundle, given in any order. Raises ValueError if they are no trees."""
+    """Link a stored bundle's `nodes`, given in any order. Raises ValueError unless they fit."""
     try:
         nodes = sorted(nodes, key=lambda node: (node["tree"], node["node"] != 0, node["node"]))
         place = {(node["tree"], node["node"]): i for i, node in enumerate(nodes)}
@@ -44,14 +40,27 @@ def from_nodes(nodes: Sequence[dict], names: Sequence[str]) -> Forest:
         roots = np.array(sorted({place[node["tree"], 0] for node in nodes}), int)
         feature = np.array([column[node["feature"]] for node in nodes], int)
         left, right = (
-            np.array([i if feature[i] == LEAF else place[node["tree"], node[side]] for i, node in enumerate(nodes)], int)
+            np.array(
+                [
+                    i if feature[i] == LEAF else place[node["tree"], node[side]]
+                    for i, node in enumerate(nodes)
+                ],
+                int,
+            )
             for side in ("left_node", "right_node")
         )
     except (KeyError, TypeError) as error:
-        raise ValueError(f"its trees name a node or feature that it does not have: {error}") from error
-    split_at, value = (np.array([node[field] for node in nodes], float) for field in ("split_at", "leaf_value"))
+        raise ValueError(
+            f"its trees name a node or feature that it does not have: {error}"
+        ) from error
+    split_at, value = (
+        np.array([node[field] for node in nodes], float) for field in ("split_at", "leaf_value")
+    )
     entered = np.concatenate([roots, left[feature != LEAF], right[feature != LEAF]])
-    if len(np.unique(entered)) < len(entered) or np.isnan(np.where(feature == LEAF, value, split_at)).any():
+    if (
+        len(np.unique(entered)) < len(entered)
+        or np.isnan(np.where(feature == LEAF, value, split_at)).any()
+    ):
         raise ValueError("its nodes do not form trees")
     return Forest(roots, feature, split_at, left, right, value)
 
@@ -59,7 +68,9 @@ def from_nodes(nodes: Sequence[dict], names: Sequence[str]) -> Forest:
 def to_nodes(forest: Forest, names: Sequence[str]) -> list[dict]:
     """The forest as the `nodes` of a stored bundle."""
     nodes = []
-    for tree, (root, end) in enumerate(zip(forest.roots.tolist(), [*forest.roots[1:], len(forest.feature)])):
+    for tree, (root, end) in enumerate(
+        zip(forest.roots.tolist(), [*forest.roots[1:], len(forest.feature)])
+    ):
         for i in range(root, end):
             if forest.feature[i] == LEAF:
                 fields = {"leaf_value": forest.value[i]}

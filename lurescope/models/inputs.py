@@ -1,4 +1,4 @@
-"""The inputs of a tree model. Training, scoring and explaining all read them through this module."""
+"""The inputs of a tree model, read in the same way for training, scoring and explaining."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -33,7 +33,9 @@ class ModelInputs(NamedTuple):
     def dense(self, numbers: pa.ListArray, words: pa.ListArray) -> np.ndarray:
         """The inputs of a batch of `numeric_values` and token lists, one column per name."""
         scaled = from_lists(numbers, len(self.scales)) / self.scales
-        return np.hstack([self.vocabulary.weigh(words).dense(), scaled]) if self.term_names else scaled
+        return (
+            np.hstack([self.vocabulary.weigh(words).dense(), scaled]) if self.term_names else scaled
+        )
 
     def sparse(self, numbers: pa.ListArray, words: pa.ListArray) -> SparseRows:
         """The non-zero entries of `dense`, without ever laying out the absent terms."""
@@ -95,7 +97,11 @@ def numeric_values(table: DataFrame, names: Sequence[str]) -> Column:
 
 def words_for(*inputs: ModelInputs) -> Column:
     """The tokens of the `text` column; none, and no reading of it, if no input is a term."""
-    return tokens("text") if any(each.term_names for each in inputs) else F.array().cast("array<string>")
+    return (
+        tokens("text")
+        if any(each.term_names for each in inputs)
+        else F.array().cast("array<string>")
+    )
 
 
 def plain_inputs(names: Sequence[str]) -> ModelInputs:
@@ -109,7 +115,9 @@ def fit_mixed_inputs(train: DataFrame, names: Sequence[str], vocabulary: Vocabul
     stats = scaler_stats(values).toArrow()
     scales = np.ones(len(names))
     scales[stats["feature"].to_numpy()] = stats["scale"].to_numpy()
-    return ModelInputs(tuple(names), scales, tuple(f"tfidf_{i}" for i in range(vocabulary.size)), vocabulary)
+    return ModelInputs(
+        tuple(names), scales, tuple(f"tfidf_{i}" for i in range(vocabulary.size)), vocabulary
+    )
 
 
 def design_matrix(table: DataFrame, inputs: ModelInputs, keep: Sequence[str]) -> DataFrame:
@@ -119,17 +127,24 @@ def design_matrix(table: DataFrame, inputs: ModelInputs, keep: Sequence[str]) ->
     @F.arrow_udf("array<struct<feature:string,feature_value:double>>")
     def entries(numbers: pa.Array, words: pa.Array) -> pa.Array:
         rows = inputs.sparse(numbers, words)
-        pairs = pa.StructArray.from_arrays([names.take(rows.columns), rows.values], ["feature", "feature_value"])
+        pairs = pa.StructArray.from_arrays(
+            [names.take(rows.columns), rows.values], ["feature", "feature_value"]
+        )
         return pa.ListArray.from_arrays(rows.starts, pairs)
 
     ship_package(table.sparkSession)
-    prepared = table.select(*keep, entries(numeric_values(table, inputs.numeric_names), words_for(inputs)).alias("entries"))
+    prepared = table.select(
+        *keep,
+        entries(numeric_values(table, inputs.numeric_names), words_for(inputs)).alias("entries"),
+    )
     return prepared.select(*keep, F.inline_outer("entries")).where(F.isnotnull("feature"))
 
 
 def to_entries(inputs: ModelInputs) -> list[dict]:
     """The inputs as the `features` of a stored bundle."""
-    terms = zip(inputs.term_names, inputs.vocabulary.terms.to_pylist(), inputs.vocabulary.idf.tolist())
+    terms = zip(
+        inputs.term_names, inputs.vocabulary.terms.to_pylist(), inputs.vocabulary.idf.tolist()
+    )
     numbers = zip(inputs.numeric_names, inputs.scales.tolist())
     return [
         *({"name": name, "scale": None, "term": term, "idf": idf} for name, term, idf in terms),
@@ -145,5 +160,8 @@ def from_entries(entries: Sequence[dict]) -> ModelInputs:
         tuple(entry["name"] for entry in numbers),
         np.array([entry["scale"] or 1.0 for entry in numbers]),
         tuple(entry["name"] for entry in terms),
-        Vocabulary(pa.array([entry["term"] for entry in terms], pa.string()), np.array([entry["idf"] or 0.0 for entry in terms])),
+        Vocabulary(
+            pa.array([entry["term"] for entry in terms], pa.string()),
+            np.array([entry["idf"] or 0.0 for entry in terms]),
+        ),
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lurescope.functions.text import tokens
 from lurescope.models.blocks import Blocks
-from lurescope.models.forest import probability
+from lurescope.models.log_odds import log_loss, probability
 from lurescope.models.quasi_newton import Evaluation, inner, minimize_together
 from lurescope.models.sparse import SparseRows
 from lurescope.models.tfidf import Vocabulary, projected, term_weights
@@ -63,19 +63,26 @@ def _loss_and_gradient(points: Broadcast, pages: _Pages) -> np.ndarray:
     results = []
     for point in points.value:
         margins = pages.vectors.dot(point) + point[-1]
-        loss = pages.weights @ (np.logaddexp(0, margins) - pages.labels * margins)
+        loss = pages.weights @ log_loss(margins, pages.labels)
         residuals = pages.weights * (probability(margins) - pages.labels)
-        results.append(np.concatenate([[loss], pages.vectors.weighted_sum(residuals), [residuals.sum()]]))
+        results.append(
+            np.concatenate([[loss], pages.vectors.weighted_sum(residuals), [residuals.sum()]])
+        )
     return np.array(results)
 
 
-def fit_text_models(data: TrainingSet, vocabulary: Vocabulary, grid: Sequence[float] = C_GRID) -> list[TextModel]:
+def fit_text_models(
+    data: TrainingSet, vocabulary: Vocabulary, grid: Sequence[float] = C_GRID
+) -> list[TextModel]:
     """For each `c`, minimise `|w|² / 2 + c * (class-balanced log loss)` over the train pages.
 
     The intercept is not penalised. Without both classes, the models are constants.
     """
     if not data.has_both_classes:
-        return [TextModel(model_name(c), float(c), data.smoothed_log_odds, np.zeros(vocabulary.size)) for c in grid]
+        return [
+            TextModel(model_name(c), float(c), data.smoothed_log_odds, np.zeros(vocabulary.size))
+            for c in grid
+        ]
     context = data.rows.sparkSession.sparkContext
     class_weights = np.array([data.balanced_weight(0), data.balanced_weight(1)])
     penalised = np.append(np.ones(vocabulary.size), 0.0)
@@ -89,19 +96,29 @@ def fit_text_models(data: TrainingSet, vocabulary: Vocabulary, grid: Sequence[fl
         sums = blocks.reduce(partial(_loss_and_gradient, shared), operator.iadd)
         shared.destroy()
         return [
-            (grid[i] * total[0] + inner(point[:-1], point[:-1]) / 2, grid[i] * total[1:] + penalised * point)
+            (
+                grid[i] * total[0] + inner(point[:-1], point[:-1]) / 2,
+                grid[i] * total[1:] + penalised * point,
+            )
             for (i, point), total in zip(points.items(), sums)
         ]
 
     train = data.part("train").coalesce(1 + math.ceil(data.size("train") / _PAGES_PER_TASK))
     with Blocks(train.select("label", tokens("text").alias("words")), pack) as blocks:
         curvature = blocks.reduce(_square_sums, operator.iadd) * _TYPICAL_CURVATURE
-        minima = minimize_together(evaluate, [penalised + c * curvature for c in grid], MAX_ITERATIONS)
-    return [TextModel(model_name(c), float(c), float(point[-1]), point[:-1]) for c, point in zip(grid, minima)]
+        minima = minimize_together(
+            evaluate, [penalised + c * curvature for c in grid], MAX_ITERATIONS
+        )
+    return [
+        TextModel(model_name(c), float(c), float(point[-1]), point[:-1])
+        for c, point in zip(grid, minima)
+    ]
 
 
-def score_texts(table: DataFrame, vocabulary: Vocabulary, models: Sequence[TextModel], keep: Sequence[str]) -> DataFrame:
-    """`model`, `c`, the columns `keep` and `score` for every model and row, from one pass over the text."""
+def score_texts(
+    table: DataFrame, vocabulary: Vocabulary, models: Sequence[TextModel], keep: Sequence[str]
+) -> DataFrame:
+    """`model`, `c`, the columns `keep` and `score` for every model and row, in one pass."""
     products = projected(vocabulary, np.column_stack([model.coefficients for model in models]))
     scores = (
         F.struct(
@@ -111,27 +128,42 @@ def score_texts(table: DataFrame, vocabulary: Vocabulary, models: Sequence[TextM
         )
         for i, model in enumerate(models)
     )
-    scored = table.select(*keep, products.alias("products")).select(*keep, F.inline(F.array(*scores)))
+    scored = table.select(*keep, products.alias("products")).select(
+        *keep, F.inline(F.array(*scores))
+    )
     return scored.select("model", "c", *keep, "score")
 
 
 def term_importance(data: TrainingSet, vocabulary: Vocabulary, model: TextModel) -> DataFrame:
-    """Each term's mean absolute Shapley value over the test pages, with the train pages as background.
+    """Each term's mean absolute Shapley value over the test pages, against the train pages.
 
     A term contributes `coefficient * (weight - mean_weight)`. All pages without it contribute the
     same, so they are counted rather than listed and the work stays sparse.
     """
     weights = F.inline(term_weights(vocabulary))
     mean = F.col("mean_weight")
-    means = data.part("train").select(weights).groupBy("term").agg((F.sum("weight") / data.size("train")).alias("mean_weight"))
+    means = (
+        data.part("train")
+        .select(weights)
+        .groupBy("term")
+        .agg((F.sum("weight") / data.size("train")).alias("mean_weight"))
+    )
     means = checkpoint(means)
     excess = F.sum(F.abs(F.col("weight") - mean) - mean).alias("excess")
-    present = data.part("test").select(weights).join(F.broadcast(means), "term").groupBy("term").agg(excess)
+    present = (
+        data.part("test")
+        .select(weights)
+        .join(F.broadcast(means), "term")
+        .groupBy("term")
+        .agg(excess)
+    )
     coefficients = pa.table({"term": vocabulary.terms, "coefficient": model.coefficients})
     deviation = mean + F.try_divide(F.zeroifnull("excess"), F.lit(data.size("test")))
     return (
         data.rows.sparkSession.createDataFrame(coefficients)
         .join(means, "term")
         .join(present, "term", "left")
-        .select("term", "coefficient", mean, (F.abs("coefficient") * deviation).alias("mean_abs_shap"))
+        .select(
+            "term", "coefficient", mean, (F.abs("coefficient") * deviation).alias("mean_abs_shap")
+        )
     )

@@ -1,4 +1,4 @@
-"""Applying and explaining tree models. All models share one pass over the pages, without a shuffle."""
+"""Applying and explaining tree models. All models share one pass over the pages; none shuffles."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lurescope.models.bundles import TreeModel
-from lurescope.models.forest import probability
 from lurescope.models.inputs import numeric_values, words_for
+from lurescope.models.log_odds import probability
 from lurescope.models.shapley import contributions
 from lurescope.session import ship_package
 
@@ -25,11 +25,18 @@ Emitter = Callable[[TreeModel, np.ndarray], tuple[np.ndarray, list]]
 
 def _prepared(table: DataFrame, models: Sequence[TreeModel], keep: Sequence[str] = ()) -> DataFrame:
     """One array of numbers per model, then the tokens, then the columns `keep`."""
-    numbers = (numeric_values(table, model.inputs.numeric_names).alias(f"_numbers_{i}") for i, model in enumerate(models))
-    return table.select(*numbers, words_for(*(model.inputs for model in models)).alias("_words"), *keep)
+    numbers = (
+        numeric_values(table, model.inputs.numeric_names).alias(f"_numbers_{i}")
+        for i, model in enumerate(models)
+    )
+    return table.select(
+        *numbers, words_for(*(model.inputs for model in models)).alias("_words"), *keep
+    )
 
 
-def _apply(table: DataFrame, models: Sequence[TreeModel], keep: Sequence[str], columns: str, emit: Emitter) -> DataFrame:
+def _apply(
+    table: DataFrame, models: Sequence[TreeModel], keep: Sequence[str], columns: str, emit: Emitter
+) -> DataFrame:
     model_field, *emitted_fields = StructType.fromDDL(f"model string, {columns}")
     schema = StructType([model_field, *(table.schema[name] for name in keep), *emitted_fields])
 
@@ -41,7 +48,9 @@ def _apply(table: DataFrame, models: Sequence[TreeModel], keep: Sequence[str], c
                     part = batch.slice(start, step)
                     rows, emitted = emit(model, model.inputs.dense(part[i], part["_words"]))
                     kept = (part[name].take(rows) for name in keep)
-                    yield pa.record_batch([pa.repeat(model.name, len(rows)), *kept, *emitted], schema.names)
+                    yield pa.record_batch(
+                        [pa.repeat(model.name, len(rows)), *kept, *emitted], schema.names
+                    )
 
     ship_package(table.sparkSession)
     return _prepared(table, models, keep).mapInArrow(run, schema)
@@ -61,29 +70,44 @@ def input_values(table: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
     return _apply(table, models, ["id"], "feature string, feature_value double", emit)
 
 
-def score(table: DataFrame, models: Sequence[TreeModel], keep: Sequence[str] = ("id",)) -> DataFrame:
+def score(
+    table: DataFrame, models: Sequence[TreeModel], keep: Sequence[str] = ("id",)
+) -> DataFrame:
     """Every model's `margin`, `score` and `predicted` class for every row. Works on streams too."""
 
     def emit(model: TreeModel, matrix: np.ndarray):
         margins = model.forest.margins(matrix)
         scores = probability(margins)
-        return np.arange(len(matrix)), [margins, scores, (scores >= model.threshold).astype(np.int32)]
+        return (
+            np.arange(len(matrix)),
+            [margins, scores, (scores >= model.threshold).astype(np.int32)],
+        )
 
     return _apply(table, models, keep, "margin double, score double, predicted int", emit)
 
 
-def _background_matrices(background: DataFrame, models: Sequence[TreeModel]) -> dict[str, np.ndarray]:
+def _background_matrices(
+    background: DataFrame, models: Sequence[TreeModel]
+) -> dict[str, np.ndarray]:
     rows = _prepared(background, models).limit(MAX_BACKGROUND_ROWS + 1).toArrow()
     if len(rows) > MAX_BACKGROUND_ROWS:
-        raise ValueError(f"the background goes to every executor and may have at most {MAX_BACKGROUND_ROWS} pages")
+        raise ValueError(
+            f"the background is broadcast and may have at most {MAX_BACKGROUND_ROWS} pages"
+        )
     words = rows["_words"].combine_chunks()
-    return {model.name: model.inputs.dense(rows[i].combine_chunks(), words) for i, model in enumerate(models)}
+    return {
+        model.name: model.inputs.dense(rows[i].combine_chunks(), words)
+        for i, model in enumerate(models)
+    }
 
 
 def shap_values(
-    table: DataFrame, background: DataFrame, models: Sequence[TreeModel], keep: Sequence[str] = ("id",)
+    table: DataFrame,
+    background: DataFrame,
+    models: Sequence[TreeModel],
+    keep: Sequence[str] = ("id",),
 ) -> DataFrame:
-    """One row per model, page and feature: its Shapley value against `background`, zeros included."""
+    """The Shapley value against `background` per model, page and feature, zeros included."""
     backgrounds = _background_matrices(background, models)
 
     def emit(model: TreeModel, matrix: np.ndarray):
@@ -98,12 +122,18 @@ def shap_values(
             (probability(margins) >= model.threshold).astype(np.int32),
         ]
 
-    columns = "feature string, feature_value double, shap_value double, base_value double, margin double, predicted int"
+    columns = (
+        "feature string, feature_value double, shap_value double, base_value double, "
+        "margin double, predicted int"
+    )
     return _apply(table, models, keep, columns, emit)
 
 
 def flagged_reasons(
-    table: DataFrame, background: DataFrame, models: Sequence[TreeModel], count: int = REASONS_PER_PAGE
+    table: DataFrame,
+    background: DataFrame,
+    models: Sequence[TreeModel],
+    count: int = REASONS_PER_PAGE,
 ) -> DataFrame:
     """For each page that a model flags, the `count` features that push it most toward phishing."""
     backgrounds = _background_matrices(background, models)
@@ -118,7 +148,16 @@ def flagged_reasons(
         pages, ranks = np.nonzero(np.take_along_axis(values, strongest, axis=1) > SMALLEST_REASON)
         rows, features = flagged[pages], strongest[pages, ranks]
         reason_no = (ranks + 1).astype(np.int32)
-        return rows, [reason_no, _names(model, features), matrix[rows, features], values[pages, features], scores[rows]]
+        return (
+            rows,
+            [
+                reason_no,
+                _names(model, features),
+                matrix[rows, features],
+                values[pages, features],
+                scores[rows],
+            ],
+        )
 
     columns = "reason_no int, feature string, feature_value double, shap_value double, score double"
     return _apply(table, models, ["id"], columns, emit)

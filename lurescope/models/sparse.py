@@ -15,11 +15,15 @@ class SparseRows(NamedTuple):
     width: int
 
     @classmethod
-    def from_entries(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
+    def from_entries(
+        cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]
+    ):
         """Build from entries in any row order; each row keeps the order of its own entries."""
         order = np.argsort(rows, kind="stable")
         starts = np.searchsorted(rows[order], np.arange(shape[0] + 1))
-        return cls(starts.astype(np.int32), columns[order].astype(np.int32), values[order], shape[1])
+        return cls(
+            starts.astype(np.int32), columns[order].astype(np.int32), values[order], shape[1]
+        )
 
     @property
     def height(self) -> int:
@@ -30,7 +34,9 @@ class SparseRows(NamedTuple):
         return np.repeat(np.arange(self.height), np.diff(self.starts))
 
     def transposed(self) -> "SparseRows":
-        return self.from_entries(self.columns, self.entry_rows(), self.values, (self.width, self.height))
+        return self.from_entries(
+            self.columns, self.entry_rows(), self.values, (self.width, self.height)
+        )
 
     def dense(self) -> np.ndarray:
         matrix = np.zeros((self.height, self.width))
@@ -43,10 +49,12 @@ class SparseRows(NamedTuple):
 
     def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
         """The sum of the rows, each times its weight."""
-        return np.bincount(self.columns, self.values * weights.repeat(np.diff(self.starts)), self.width)
+        return np.bincount(
+            self.columns, self.values * weights.repeat(np.diff(self.starts)), self.width
+        )
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The product with a dense matrix. Rows are multiplied one by one, so equal rows agree exactly."""
+        """The product with a dense matrix, row by row so that equal rows agree exactly."""
         product = np.zeros((self.height, matrix.shape[1]))
         bounds = self.starts.tolist()
         for row in np.flatnonzero(np.diff(self.starts)).tolist():

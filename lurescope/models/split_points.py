@@ -59,7 +59,7 @@ class SplitPoints(NamedTuple):
 
     @classmethod
     def choose(cls, seen: ValueCounts, width: int, term_count: int) -> "SplitPoints":
-        """All values of a feature that has few, else its quantiles. Rare terms only split at zero."""
+        """All values of a feature that has few, else its quantiles. Rare terms split at zero."""
         bounds = np.searchsorted(seen.pairs.real, np.arange(width + 1))
         chosen = []
         for feature, (start, end) in enumerate(zip(bounds, bounds[1:])):
@@ -68,15 +68,25 @@ class SplitPoints(NamedTuple):
             if feature < term_count:
                 wanted = min(SPLITS_PER_TERM, 1 + int(counts.sum()) // PAGES_PER_TERM_SPLIT)
             if len(values) > wanted:
-                values = values[np.searchsorted(counts.cumsum(), counts.sum() * np.arange(1, wanted) / wanted)]
+                values = values[
+                    np.searchsorted(counts.cumsum(), counts.sum() * np.arange(1, wanted) / wanted)
+                ]
             chosen.append(np.union1d(values, [0.0]))
-        feature, value = np.repeat(np.arange(width), [len(each) for each in chosen]), np.concatenate(chosen)
+        feature, value = (
+            np.repeat(np.arange(width), [len(each) for each in chosen]),
+            np.concatenate(chosen),
+        )
         first, end = (np.searchsorted(feature, feature, side) for side in ("left", "right"))
         place, is_negative = np.arange(len(value)), value < 0
-        return cls(feature, value, np.where(is_negative, first, place), np.where(is_negative, place + 1, end))
+        return cls(
+            feature,
+            value,
+            np.where(is_negative, first, place),
+            np.where(is_negative, place + 1, end),
+        )
 
     def file(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the candidate of every value that some candidate parts from zero, by candidate."""
+        """Row and candidate of every value that a candidate parts from zero, by candidate."""
         below = np.searchsorted(_pairs(self.feature, self.value), _pairs(rows.columns, rows.values))
         candidates = (below - (rows.values > 0)).astype(np.min_scalar_type(len(self.value)))
         parted = np.flatnonzero((rows.values > 0) | (self.value[candidates] < 0))

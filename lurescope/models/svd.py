@@ -39,13 +39,17 @@ class TextReduction(NamedTuple):
 
 def _new_directions(vectors: np.ndarray, basis: np.ndarray, floor: float) -> np.ndarray:
     """An orthonormal basis of what `vectors` add to `basis`, ignoring lengths up to `floor`."""
-    directions, lengths, _ = np.linalg.svd(vectors - basis @ (basis.T @ vectors), full_matrices=False)
+    directions, lengths, _ = np.linalg.svd(
+        vectors - basis @ (basis.T @ vectors), full_matrices=False
+    )
     directions = directions[:, lengths > floor]
     return np.ascontiguousarray(directions - basis @ (basis.T @ directions))
 
 
-def decompose(texts: DataFrame, vocabulary: Vocabulary, count: int, seed: int = SEED) -> tuple[np.ndarray, np.ndarray, int]:
-    """The top `count` right singular vectors, their singular values and the number of non-zero rows.
+def decompose(
+    texts: DataFrame, vocabulary: Vocabulary, count: int, seed: int = SEED
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The top `count` right singular vectors, their values and the number of non-zero rows.
 
     Vectors and values beyond the rank of the matrix are zero.
     """
@@ -56,7 +60,9 @@ def decompose(texts: DataFrame, vocabulary: Vocabulary, count: int, seed: int =
     with Blocks(texts.select(tokens("text")), lambda batch: [vocabulary.weigh(batch[0])]) as blocks:
         for _ in range(_MAX_PASSES):
             shared = context.broadcast(directions)
-            image = blocks.reduce(lambda rows: rows.transposed().times(rows.times(shared.value)), operator.iadd)
+            image = blocks.reduce(
+                lambda rows: rows.transposed().times(rows.times(shared.value)), operator.iadd
+            )
             shared.destroy()
             basis, images = np.hstack([basis, directions]), np.hstack([images, image])
             energies, rotation = np.linalg.eigh(basis.T @ images)
@@ -67,21 +73,31 @@ def decompose(texts: DataFrame, vocabulary: Vocabulary, count: int, seed: int =
             directions = _new_directions(image, basis, _NOISE_FLOOR * energies[0])
             if not directions.size:
                 break
-        filled_rows = blocks.reduce(lambda rows: np.count_nonzero(np.diff(rows.starts)), operator.add)
+        filled_rows = blocks.reduce(
+            lambda rows: np.count_nonzero(np.diff(rows.starts)), operator.add
+        )
     in_rank = energies > _NOISE_FLOOR * energies[0]
     vectors = basis @ rotation
     signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(count)])
-    return np.where(in_rank, vectors * signs, 0.0), np.sqrt(np.where(in_rank, energies, 0.0)), int(filled_rows)
+    return (
+        np.where(in_rank, vectors * signs, 0.0),
+        np.sqrt(np.where(in_rank, energies, 0.0)),
+        int(filled_rows),
+    )
 
 
 def fit_reduction(
     texts: DataFrame, path: str, max_terms: int = VOCABULARY_SIZE, components: int = COMPONENTS
 ) -> TextReduction:
     """Fit a reduction of the `text` column, store it below `path` and return the stored copy."""
-    return fit_components(texts, fit_vocabulary(texts, f"{path}/vocabulary", max_terms), path, components)
+    return fit_components(
+        texts, fit_vocabulary(texts, f"{path}/vocabulary", max_terms), path, components
+    )
 
 
-def fit_components(texts: DataFrame, vocabulary: Vocabulary, path: str, components: int) -> TextReduction:
+def fit_components(
+    texts: DataFrame, vocabulary: Vocabulary, path: str, components: int
+) -> TextReduction:
     """Add `components` and their `spectrum` to the vocabulary that is stored below `path`.
 
     There is at most one component fewer than there are terms. With none, the term weights are
@@ -93,7 +109,10 @@ def fit_components(texts: DataFrame, vocabulary: Vocabulary, path: str, componen
         vectors, values, filled_rows = decompose(texts, vocabulary, count)
     else:
         vectors, values, filled_rows = np.eye(vocabulary.size), np.zeros(0), 1
-    loadings = {"term_index": np.arange(vocabulary.size, dtype=np.int32), "loadings": to_lists(vectors)}
+    loadings = {
+        "term_index": np.arange(vocabulary.size, dtype=np.int32),
+        "loadings": to_lists(vectors),
+    }
     spectrum = {
         "component": np.arange(len(values), dtype=np.int32),
         "singular_value": values,
@@ -107,7 +126,12 @@ def fit_components(texts: DataFrame, vocabulary: Vocabulary, path: str, componen
 def load_reduction(spark: SparkSession, path: str) -> TextReduction:
     """Load a reduction that `fit_reduction` stored."""
     vocabulary = load_vocabulary(outputs.read(spark, f"{path}/vocabulary"))
-    rows = outputs.read(spark, f"{path}/components").limit(vocabulary.size + 1).toArrow().sort_by("term_index")
+    rows = (
+        outputs.read(spark, f"{path}/components")
+        .limit(vocabulary.size + 1)
+        .toArrow()
+        .sort_by("term_index")
+    )
     if len(rows) != vocabulary.size:
         raise ValueError(f"the vocabulary and the components at {path} come from different fits")
     loadings = rows["loadings"].combine_chunks()

@@ -26,7 +26,7 @@ class Vocabulary(NamedTuple):
         return len(self.idf)
 
     def weigh(self, pages: pa.ListArray) -> SparseRows:
-        """The vectors of a batch of token lists. Unknown terms are dropped before the norm is taken."""
+        """The vectors of a batch of token lists. Unknown terms do not count toward the norm."""
         found = count_terms(pages)
         columns = pc.index_in(found.terms, self.terms).fill_null(-1).to_numpy()[found.term]
         known = np.flatnonzero(columns >= 0)
@@ -68,7 +68,9 @@ def term_weights(vocabulary: Vocabulary) -> Column:
     def weigh(pages: pa.Array) -> pa.Array:
         vectors = vocabulary.weigh(pages)
         fields = [vocabulary.terms.take(vectors.columns), vectors.columns, vectors.values]
-        return pa.ListArray.from_arrays(vectors.starts, pa.StructArray.from_arrays(fields, ["term", "term_index", "weight"]))
+        return pa.ListArray.from_arrays(
+            vectors.starts, pa.StructArray.from_arrays(fields, ["term", "term_index", "weight"])
+        )
 
     ship_package(SparkSession.active())
     return weigh(tokens("text"))

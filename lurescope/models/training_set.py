@@ -22,8 +22,13 @@ class TrainingSet:
     @classmethod
     def build(cls, features: DataFrame, page_labels: DataFrame, seed: int = SEED) -> "TrainingSet":
         """Join the pages that have a usable label and split them by domain."""
-        rows = with_split(stage(features.join(usable_labels(page_labels), "id")), seed).drop("group_key")
-        sizes = {(split, label): pages for split, label, pages in rows.groupBy("split", "label").count().collect()}
+        rows = with_split(
+            stage(features.join(usable_labels(page_labels), "id")), seed
+        ).drop("group_key")
+        sizes = {
+            (split, label): pages
+            for split, label, pages in rows.groupBy("split", "label").count().collect()
+        }
         return cls(spread(rows), sizes)
 
     def size(self, split: str, label: int | None = None) -> int:

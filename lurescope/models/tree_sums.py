@@ -9,8 +9,9 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import Broadcast
 
-from lurescope.models.forest import probability
+from lurescope.models.log_odds import log_loss, probability
 from lurescope.models.split_points import SplitPoints
 
 NO_SPLIT = -1
@@ -30,7 +31,7 @@ class Tree(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Rows of one split: their labels, their margins so far and the result of `SplitPoints.file`."""
+    """Rows of one split: their labels, their margins so far and their `SplitPoints.file`."""
 
     is_train: bool
     labels: np.ndarray
@@ -39,6 +40,16 @@ class Block(NamedTuple):
     candidates: np.ndarray
 
 
+class Scan(NamedTuple):
+    """What one pass is asked for. Neither list of trees is part of the blocks' margins yet."""
+
+    phish_weight: float
+    measured_trees: Sequence[Tree]
+    new_trees: Sequence[Tree]
+    growing: Sequence[Shape]
+    finished: Sequence[Shape]
+
+
 class Sums(NamedTuple):
     """What one pass learns. Validation rows contribute only their losses.
 
@@ -54,11 +65,16 @@ class Sums(NamedTuple):
     leaf_overlaps: np.ndarray = 0
 
     def merge(self, other: "Sums") -> "Sums":
-        return Sums(self.losses + other.losses, *(_narrow(np.add(*pair, dtype=np.int64)) for pair in zip(self[1:], other[1:])))
+        return Sums(
+            self.losses + other.losses,
+            *(_narrow(np.add(*pair, dtype=np.int64)) for pair in zip(self[1:], other[1:])),
+        )
 
 
 def _narrow(sums: np.ndarray) -> np.ndarray:
-    return sums.astype(np.int32 if -(2**31) < sums.min(initial=0) and sums.max(initial=0) < 2**31 else np.int64)
+    return sums.astype(
+        np.int32 if -(2**31) < sums.min(initial=0) and sums.max(initial=0) < 2**31 else np.int64
+    )
 
 
 class _Router(dict):
@@ -86,13 +102,15 @@ class _Router(dict):
         return sum((tree.leaves[self[tree.shape]] for tree in trees), start)
 
 
-def apply_trees(block: Block, points: SplitPoints, trees: Sequence[Tree]) -> Block:
+def apply_trees(points: Broadcast, trees: Sequence[Tree], block: Block) -> Block:
     """The block with the trees added to its margins."""
-    return block._replace(margins=_Router(block, points).margins(block.margins, trees))
+    return block._replace(margins=_Router(block, points.value).margins(block.margins, trees))
 
 
-def _histograms(block: Block, places: Sequence[tuple[np.ndarray, int]], per_row: np.ndarray, width: int) -> np.ndarray:
-    """Gradient and hessian are added as one complex number, in runs short enough for the CPU cache."""
+def _histograms(
+    block: Block, places: Sequence[tuple[np.ndarray, int]], per_row: np.ndarray, width: int
+) -> np.ndarray:
+    """Add gradient and hessian as one complex number, in runs that fit the CPU cache."""
     amounts = per_row[0] + 1j * per_row[1]
     first_nodes = np.cumsum([0, *(nodes for _, nodes in places)])
     cells = np.zeros(first_nodes[-1] * width, complex)
@@ -108,33 +126,40 @@ def _histograms(block: Block, places: Sequence[tuple[np.ndarray, int]], per_row:
     return _narrow(cells.view(float)).reshape(-1, width, 2).transpose(2, 0, 1)
 
 
-def _leaf_sums(places: Sequence[np.ndarray], leaves: int, per_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _leaf_sums(
+    places: Sequence[np.ndarray], leaves: int, per_row: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     overlaps = np.zeros((len(places), leaves, len(places), leaves))
     for (i, one), (j, other) in combinations_with_replacement(enumerate(places), 2):
-        overlaps[i, :, j] = np.bincount(one * leaves + other, per_row[1], leaves**2).reshape(leaves, leaves)
+        overlaps[i, :, j] = np.bincount(one * leaves + other, per_row[1], leaves**2).reshape(
+            leaves, leaves
+        )
         overlaps[j, :, i] = overlaps[i, :, j].T
-    return _narrow(np.array([np.bincount(leaf, per_row[0], leaves) for leaf in places])), _narrow(overlaps)
-
-
-def measure(
-    block: Block,
-    points: SplitPoints,
-    phish_weight: float,
-    earlier_trees: Sequence[Tree],
-    new_trees: Sequence[Tree],
-    growing: Sequence[Shape],
-    finished: Sequence[Shape],
-) -> Sums:
-    """A block's `Sums` after adding the trees that its stored margins do not include yet."""
-    router = _Router(block, points)
-    margins, losses = router.margins(block.margins, earlier_trees), np.zeros((len(new_trees), 2), object)
-    for i, tree in enumerate(new_trees):
+    return (
+        _narrow(np.array([np.bincount(leaf, per_row[0], leaves) for leaf in places])),
+        _narrow(overlaps),
+    )
+
+
+def measure(points: Broadcast, scan: Scan, block: Block) -> Sums:
+    """A block's share of a scan's `Sums`, under the broadcast `SplitPoints`."""
+    router = _Router(block, points.value)
+    margins = router.margins(block.margins, scan.measured_trees)
+    losses = np.zeros((len(scan.new_trees), 2), object)
+    for i, tree in enumerate(scan.new_trees):
         margins = router.margins(margins, [tree])
-        losses[i, 0 if block.is_train else 1] = int(np.rint((np.logaddexp(0, margins) - block.labels * margins) * LOSS_UNIT).sum())
+        row_losses = np.rint(log_loss(margins, block.labels) * LOSS_UNIT)
+        losses[i, 0 if block.is_train else 1] = int(row_losses.sum())
     if not block.is_train:
         return Sums(losses)
-    chance, weight = probability(margins), np.where(block.labels, phish_weight, 1.0) * GRADIENT_UNIT
+
+    chance = probability(margins)
+    weight = np.where(block.labels, scan.phish_weight, 1.0) * GRADIENT_UNIT
     per_row = np.rint([weight * (chance - block.labels), weight * chance * (1 - chance)])
-    histograms = _histograms(block, [(router[shape], len(shape) + 1) for shape in growing], per_row, len(points.value) + 1)
-    leaves = len(finished[0]) + 1 if finished else 0
-    return Sums(losses, histograms, *_leaf_sums([router[shape] for shape in finished], leaves, per_row))
+    open_nodes = [(router[shape], len(shape) + 1) for shape in scan.growing]
+    leaves = len(scan.finished[0]) + 1 if scan.finished else 0
+    return Sums(
+        losses,
+        _histograms(block, open_nodes, per_row, len(points.value.feature) + 1),
+        *_leaf_sums([router[shape] for shape in scan.finished], leaves, per_row),
+    )

@@ -36,7 +36,9 @@ class SuffixRules:
         suffix_labels = F.size(F.split(rule, r"\.")) - is_exception.cast("int")
         self._rules = suffix_rules.where(F.col("section") == "public").select(
             F.regexp_replace(rule, "^!", _EXCEPTION_MARK).alias("_rule"),
-            F.struct(is_exception.alias("is_exception"), suffix_labels.alias("labels")).alias("_match"),
+            F.struct(
+                is_exception.alias("is_exception"), suffix_labels.alias("labels")
+            ).alias("_match"),
         )
         texts = [row[0] for row in self._rules.select("_rule").take(MAX_SUFFIX_RULES + 1)]
         if len(texts) > MAX_SUFFIX_RULES:
@@ -46,7 +48,11 @@ class SuffixRules:
         self._shapes = sorted({_shape(text) for text in texts})
 
     def with_domain(
-        self, table: DataFrame, url: Column | str = "url", domain: str = "domain", suffix: str | None = None
+        self,
+        table: DataFrame,
+        url: Column | str = "url",
+        domain: str = "domain",
+        suffix: str | None = None,
     ) -> DataFrame:
         """Add each URL's registrable domain and, if a column name is given, its suffix.
 
@@ -57,7 +63,9 @@ class SuffixRules:
         host, best = F.col("_host"), F.col("_best")
         table = table.withColumns({"_host": site_host(or_empty(url)), "_best": no_match})
         for shape in self._shapes:
-            table = table.join(F.broadcast(self._rules), _rule_text(host, *shape) == F.col("_rule"), "left")
+            table = table.join(
+                F.broadcast(self._rules), _rule_text(host, *shape) == F.col("_rule"), "left"
+            )
             table = table.withColumn("_best", F.greatest(best, "_match")).drop("_rule", "_match")
         is_address = is_ip_address(host)
         found = {domain: F.when(is_address, host).otherwise(_last_labels(host, best.labels + 1))}
@@ -87,8 +95,12 @@ def _rule_text(host: Column, is_exception: bool, wildcards: tuple[bool, ...]) ->
 def redirect_shifts(pages: DataFrame, rules: SuffixRules) -> DataFrame:
     """Pages that ended on another domain than requested, and how many ended on that same domain."""
     redirected = pages.where(F.col("final_url") != "").select("id", "url", "final_url")
-    both = rules.with_domain(rules.with_domain(redirected, "url", "requested_domain"), "final_url", "final_domain")
+    both = rules.with_domain(
+        rules.with_domain(redirected, "url", "requested_domain"), "final_url", "final_domain"
+    )
     shifted = both.where(F.col("requested_domain") != F.col("final_domain"))
     shifted = checkpoint(shifted.select("id", "requested_domain", "final_domain"))
-    targets = broadcast_if_small(shifted.groupBy("final_domain").agg(F.count("*").alias("pages_to_target")))
+    targets = broadcast_if_small(
+        shifted.groupBy("final_domain").agg(F.count("*").alias("pages_to_target"))
+    )
     return shifted.join(targets, "final_domain").select(*shifted.columns, "pages_to_target")

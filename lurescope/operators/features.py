@@ -36,7 +36,9 @@ def with_url_features(table: DataFrame, url_column: str = "url") -> DataFrame:
 
 def with_visible_text(pages: DataFrame) -> DataFrame:
     """Add each page's `outline` and its `visible_text`."""
-    return pages.withColumn("outline", html.outline("html")).withColumn("visible_text", html.visible_text("outline"))
+    return pages.withColumn("outline", html.outline("html")).withColumn(
+        "visible_text", html.visible_text("outline")
+    )
 
 
 def with_html_features(pages: DataFrame) -> DataFrame:
@@ -48,8 +50,12 @@ def with_html_features(pages: DataFrame) -> DataFrame:
 def with_model_text(pages: DataFrame, source: TextSource = TextSource()) -> DataFrame:
     """Add the `text` that models read, empty if it is blank, and whether it was `truncated`."""
     whole, text = F.col("whole_text"), F.col("text")
-    pages = pages.withColumn("whole_text", main_text("html") if source.main_only else html.strip_tags("html"))
-    pages = pages.withColumn("text", whole.substr(1, source.max_length) if source.max_length else whole)
+    pages = pages.withColumn(
+        "whole_text", main_text("html") if source.main_only else html.strip_tags("html")
+    )
+    pages = pages.withColumn(
+        "text", whole.substr(1, source.max_length) if source.max_length else whole
+    )
     return pages.withColumns(
         {
             "text": F.when(is_blank(text), "").otherwise(text),
@@ -69,7 +75,7 @@ def with_corpus_text(pages: DataFrame, source: TextSource = TextSource()) -> Dat
 
 
 def scalar_features(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """`id`, the landing `url`, the stored `domain`, the columns `keep` and the `SCALAR_FEATURES`."""
+    """`id`, the landing `url`, the stored `domain`, the columns `keep` and `SCALAR_FEATURES`."""
     described = pages.select(
         "id",
         urls.landing_url().alias("url"),
@@ -82,7 +88,9 @@ def scalar_features(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_html_features(with_url_features(described)).drop("html")
 
 
-def model_features(pages: DataFrame, keep: Sequence[str] = (), source: TextSource = TextSource()) -> DataFrame:
+def model_features(
+    pages: DataFrame, keep: Sequence[str] = (), source: TextSource = TextSource()
+) -> DataFrame:
     """Everything a stored model can ask of a page: its scalar features and its text."""
     return scalar_features(with_model_text(pages, source), keep=[*keep, "text"])
 

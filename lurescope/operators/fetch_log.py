@@ -26,7 +26,9 @@ def is_torn() -> Column:
 
 def compact(fetch_log: DataFrame) -> DataFrame:
     """The distinct whole rows, with null for "none", their number of `copies` and their day."""
-    whole = fetch_log.where(~is_torn()).withColumns({name: null_if_empty(name) for name in _EMPTY_MEANS_NONE})
+    whole = fetch_log.where(~is_torn()).withColumns(
+        {name: null_if_empty(name) for name in _EMPTY_MEANS_NONE}
+    )
     distinct = whole.groupBy(*fetch_log.columns).agg(F.count("*").alias("copies"))
     return distinct.withColumn("fetch_date", F.col("fetched_at").cast("date"))
 
@@ -54,7 +56,7 @@ def outcomes(fetch_log: DataFrame) -> DataFrame:
 
 
 def domain_profile(fetch_log: DataFrame) -> DataFrame:
-    """Per logged domain: its fetches, its stored pages by label and its share of all stored pages."""
+    """Per logged domain: its fetches, its stored pages by label and its share of all of those."""
     stored, label = is_stored(), F.col("label")
     profile = checkpoint(
         fetch_log.distinct()
@@ -83,7 +85,9 @@ def reconcile(fetch_log: DataFrame, pages: DataFrame) -> DataFrame:
         .groupBy(folder.alias("id"))
         .agg(F.count("*").alias("log_rows"), F.max("fetched_at").alias("logged_at"))
     )
-    both = logged.join(pages.select("id", "fetched_at", F.lit(True).alias("in_corpus")), "id", "full")
+    both = logged.join(
+        pages.select("id", "fetched_at", F.lit(True).alias("in_corpus")), "id", "full"
+    )
     return both.where(F.isnull("log_rows") | F.isnull("in_corpus")).select(
         "id",
         F.when(F.col("in_corpus"), "log_missing").otherwise("page_missing").alias("problem"),

@@ -16,7 +16,9 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A larger one is joined by shuffle. Being checkpointed, it then reaches the join through a
     plain exchange, which adaptive execution needs in order to split the hot keys of the other side.
     """
-    limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
+    limit = lookup.sparkSession.conf.get(
+        BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)
+    )
     lookup = checkpoint(lookup)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     size = lookup.agg(F.sum(row_bytes)).first()[0] or 0

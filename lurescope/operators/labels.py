@@ -21,7 +21,9 @@ def metadata_files(sample_files: DataFrame) -> DataFrame:
 def metadata_labels(sample_files: DataFrame) -> DataFrame:
     """Each metadata file's integer label; null if it is unreadable or holds no such label."""
     label = F.col("label")
-    parsed = metadata_files(sample_files).select("id", parse_metadata(F.col("content")).label.alias("label"))
+    parsed = metadata_files(sample_files).select(
+        "id", parse_metadata(F.col("content")).label.alias("label")
+    )
     return parsed.withColumn("label", label_value(label))
 
 
@@ -30,25 +32,37 @@ def backfill(sample_files: DataFrame, url_lists: DataFrame) -> DataFrame:
 
     `new_content` is the file with that label added and everything else as it was.
     """
-    entries = list_entries(url_lists).where(F.col("label").isin(*CLASSES) & ~F.col("url").startswith("#"))
+    entries = list_entries(url_lists).where(
+        F.col("label").isin(*CLASSES) & ~F.col("url").startswith("#")
+    )
     listed = entries.groupBy("url").agg(F.max("label").alias("listed_as"))
     metadata, content = F.col("metadata"), F.col("content")
     settled = F.when(metadata.isNull(), "unreadable").when(metadata.label.isNotNull(), "has_label")
     files = metadata_files(sample_files).withColumn("metadata", parse_metadata(content))
-    files = files.select("id", "content", settled.alias("settled"), string_value(metadata.url).alias("url"))
+    files = files.select(
+        "id", "content", settled.alias("settled"), string_value(metadata.url).alias("url")
+    )
     new_label = F.when(F.isnull("settled"), F.col("listed_as"))
-    outcome = F.when(new_label.isNotNull(), "updated").otherwise(F.coalesce("settled", F.lit("unknown")))
+    outcome = F.when(new_label.isNotNull(), "updated").otherwise(
+        F.coalesce("settled", F.lit("unknown"))
+    )
     ending = r"\s*+\}\s*+\z"
     new_content = F.concat(
-        F.regexp_replace(content, ending, ""), F.lit(', "label": '), new_label, F.regexp_extract(content, ending, 0)
+        F.regexp_replace(content, ending, ""),
+        F.lit(', "label": '),
+        new_label,
+        F.regexp_extract(content, ending, 0),
     )
     return files.join(broadcast_if_small(listed), "url", "left").select(
-        "id", outcome.alias("outcome"), new_label.alias("new_label"), new_content.alias("new_content")
+        "id",
+        outcome.alias("outcome"),
+        new_label.alias("new_label"),
+        new_content.alias("new_content"),
     )
 
 
 def label_votes(page_labels: DataFrame) -> DataFrame:
-    """The label rows of each id, counted. Joining this instead keeps repeated ids from fanning out."""
+    """The label rows of each id, counted, so that repeated ids do not fan out in a join."""
     label = F.col("label")
     return page_labels.groupBy("id").agg(
         F.count("*").alias("label_rows"),
@@ -68,13 +82,19 @@ def _is_conflict() -> Column:
 
 def usable_labels(page_labels: DataFrame) -> DataFrame:
     """The ids whose valid label rows agree, with that label."""
-    return label_votes(page_labels).select("id", _agreed_label().alias("label")).dropna(subset="label")
+    return (
+        label_votes(page_labels).select("id", _agreed_label().alias("label")).dropna(subset="label")
+    )
 
 
 def with_label_status(pages: DataFrame, page_labels: DataFrame) -> DataFrame:
     """Add each page's one usable `label`, or the `label_status` that says why it has none."""
     label = _agreed_label()
-    status = F.when(F.isnull("label_rows"), "missing").when(label.isNotNull(), "ok").when(_is_conflict(), "conflict")
+    status = (
+        F.when(F.isnull("label_rows"), "missing")
+        .when(label.isNotNull(), "ok")
+        .when(_is_conflict(), "conflict")
+    )
     return pages.join(label_votes(page_labels), "id", "left").select(
         *pages.columns,
         label.alias("label"),
@@ -85,7 +105,9 @@ def with_label_status(pages: DataFrame, page_labels: DataFrame) -> DataFrame:
 
 def rejected_labels(pages: DataFrame, page_labels: DataFrame) -> DataFrame:
     """Label rows that training sets aside, with the reason. Equal rows are folded into `copies`."""
-    contested = label_votes(page_labels).where(_is_conflict()).select("id", F.lit(True).alias("contested"))
+    contested = (
+        label_votes(page_labels).where(_is_conflict()).select("id", F.lit(True).alias("contested"))
+    )
     reason = (
         F.when(F.isnull("has_page"), "no_page")
         .when(F.isnull("label") | ~F.col("label").isin(*CLASSES), "invalid")

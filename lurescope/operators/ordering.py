@@ -23,14 +23,20 @@ def seeded_digest(seed: int, value: Column | str) -> Column:
 
 
 def first_per_key(
-    table: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = (), **totals: Column
+    table: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str] = (),
+    **totals: Column,
 ) -> DataFrame:
     """Per key, the `order` and `carry` columns of its first row, plus the aggregates `totals`.
 
     As an aggregate, unlike a ranking window, this shrinks a hot key before the shuffle.
     """
     first = F.min(F.struct(*order, *carry)).alias("_first")
-    grouped = table.groupBy(*keys).agg(first, *(total.alias(name) for name, total in totals.items()))
+    grouped = table.groupBy(*keys).agg(
+        first, *(total.alias(name) for name, total in totals.items())
+    )
     return grouped.select(*keys, "_first.*", *totals)
 
 
@@ -39,10 +45,14 @@ def split_into_ranges(table: DataFrame, keys: Sequence[str], order: Order) -> Da
 
     Range bounds are sampled, so the result is checkpointed for all later passes to agree on them.
     """
-    return checkpoint(table.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
+    return checkpoint(
+        table.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id())
+    )
 
 
-def running_totals(ranged: DataFrame, keys: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
+def running_totals(
+    ranged: DataFrame, keys: Sequence[str], order: Order, **amounts: Column
+) -> DataFrame:
     """Add, per amount, its running sum `<name>` and its overall sum `<name>_total` within `keys`.
 
     `ranged` comes from `split_into_ranges` with the same non-null keys and an order without ties.
@@ -51,21 +61,30 @@ def running_totals(ranged: DataFrame, keys: Sequence[str], order: Order, **amoun
     """
     all_ranges = Window.partitionBy(*keys)
     up_to_range = all_ranges.orderBy(RANGE)
-    up_to_row = Window.partitionBy(*keys, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = ranged.groupBy(*keys, RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    up_to_row = (
+        Window.partitionBy(*keys, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    sums = ranged.groupBy(*keys, RANGE).agg(
+        *(F.sum(amount).alias(name) for name, amount in amounts.items())
+    )
     starts = sums.select(
         *keys,
         RANGE,
         *((F.sum(name).over(up_to_range) - F.col(name)).alias(f"{name}_start") for name in amounts),
         *(F.sum(name).over(all_ranges).alias(f"{name}_total") for name in amounts),
     )
-    running = {name: F.col(f"{name}_start") + F.sum(amount).over(up_to_row) for name, amount in amounts.items()}
+    running = {
+        name: F.col(f"{name}_start") + F.sum(amount).over(up_to_row)
+        for name, amount in amounts.items()
+    }
     joined = ranged.join(starts, [*keys, RANGE])
     return joined.withColumns(running).drop(RANGE, *(f"{name}_start" for name in amounts))
 
 
-def with_neighbours(ranged: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
-    """Add the non-null `value` of the `previous` and the `next` row within `keys`, across range bounds."""
+def with_neighbours(
+    ranged: DataFrame, keys: Sequence[str], order: Order, value: Column
+) -> DataFrame:
+    """Add the non-null `value` of the `previous` and the `next` row of a key, across ranges."""
     place, ranges = F.struct(*order), Window.partitionBy(*keys).orderBy(RANGE)
     beyond_the_ends = ranged.groupBy(*keys, RANGE).agg(
         F.lag(F.max_by(value, place)).over(ranges).alias("previous"),

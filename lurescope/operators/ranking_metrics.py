@@ -15,7 +15,11 @@ TARGET_RECALL = 0.95
 
 def is_usable() -> Column:
     """Whether a row has a true class of 0 or 1 and a score that is a number."""
-    return F.coalesce(F.col("y_true").isin(0, 1), F.lit(False)) & F.isnotnull("score") & ~F.isnan("score")
+    return (
+        F.coalesce(F.col("y_true").isin(0, 1), F.lit(False))
+        & F.isnotnull("score")
+        & ~F.isnan("score")
+    )
 
 
 def class_counts(positives: str, negatives: str) -> list[Column]:
@@ -29,13 +33,17 @@ def _best_first() -> list[Column]:
 
 
 def _score_levels(scores: DataFrame) -> DataFrame:
-    levels = scores.where(is_usable()).groupBy(*KEYS, "score").agg(*class_counts("new_tp", "new_fp"))
+    levels = (
+        scores.where(is_usable()).groupBy(*KEYS, "score").agg(*class_counts("new_tp", "new_fp"))
+    )
     return split_into_ranges(levels, KEYS, _best_first())
 
 
 def _sweep(levels: DataFrame, **more: Column) -> DataFrame:
     """Lower the threshold score by score, counting true and false positives as `tp` and `fp`."""
-    return running_totals(levels, KEYS, _best_first(), tp=F.col("new_tp"), fp=F.col("new_fp"), **more)
+    return running_totals(
+        levels, KEYS, _best_first(), tp=F.col("new_tp"), fp=F.col("new_fp"), **more
+    )
 
 
 def _precision() -> Column:
@@ -65,21 +73,25 @@ def curve_areas() -> list[Column]:
 def ranking_summary(scores: DataFrame, target_recall: float = TARGET_RECALL) -> DataFrame:
     """Per model and split: the `curve_areas`, and the extreme scores that reach `target_recall`."""
     on_target = F.when(_recall() >= target_recall, F.col("score"))
-    extremes = F.max(on_target).alias("highest_on_target"), F.min(on_target).alias("lowest_on_target")
+    extremes = (
+        F.max(on_target).alias("highest_on_target"),
+        F.min(on_target).alias("lowest_on_target"),
+    )
     return _sweep(_score_levels(scores)).groupBy(*KEYS).agg(*curve_areas(), *extremes)
 
 
 def _points(sweep: DataFrame, point: dict[str, Column], anchor: dict[str, Column]) -> DataFrame:
     """One `point` per row, and one `anchor` per model that comes out of its highest score's row."""
     point_row, anchor_row = (
-        F.struct(*(value.alias(name) for name, value in values.items())) for values in (point, point | anchor)
+        F.struct(*(value.alias(name) for name, value in values.items()))
+        for values in (point, point | anchor)
     )
     rows = F.when(F.col("place") == 1, F.array(anchor_row, point_row)).otherwise(F.array(point_row))
     return sweep.select("model", F.inline(rows))
 
 
 def roc_curve(scores: DataFrame) -> DataFrame:
-    """Each model's ROC points on the test split, from (0, 0), without evenly spaced inner points."""
+    """Each model's ROC points on the test split from (0, 0), less evenly spaced inner ones."""
     step = F.struct("new_tp", "new_fp")
     levels = _score_levels(scores.where(F.col("split") == "test"))
     levels = with_neighbours(levels, KEYS, _best_first(), step)
@@ -103,6 +115,16 @@ def pr_curve(scores: DataFrame) -> DataFrame:
     last = F.col("place_total")
     return _points(
         sweep,
-        {"point_no": last - F.col("place"), "threshold": F.col("score"), "precision": _precision(), "recall": _recall()},
-        {"point_no": last, "threshold": F.lit(None).cast("double"), "precision": F.lit(1.0), "recall": F.lit(0.0)},
+        {
+            "point_no": last - F.col("place"),
+            "threshold": F.col("score"),
+            "precision": _precision(),
+            "recall": _recall(),
+        },
+        {
+            "point_no": last,
+            "threshold": F.lit(None).cast("double"),
+            "precision": F.lit(1.0),
+            "recall": F.lit(0.0),
+        },
     )

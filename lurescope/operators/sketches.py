@@ -35,7 +35,9 @@ def crawl_coverage(fetch_log: DataFrame) -> DataFrame:
         F.hll_sketch_agg(null_if_empty("domain"), HLL_PRECISION).alias("domains"),
         F.hll_sketch_agg(F.xxhash64("url"), HLL_PRECISION).alias("urls"),
     )
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("domains", "urls"))
+    estimates = (
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("domains", "urls")
+    )
     with_overall = sketches.withColumn("scope", F.explode(F.array("scope", F.lit("all"))))
     return with_overall.groupBy("scope").agg(F.sum("log_rows").alias("log_rows"), *estimates)
 
@@ -56,12 +58,14 @@ def feature_quantiles(labelled_features: DataFrame) -> DataFrame:
 
 
 def _score_bin(score: Column, edges: Column) -> Column:
-    """A bin number that rises with the score. Every edge is a bin of its own, so ties stay exact."""
+    """A bin number that rises with the score. Each edge is its own bin, so ties stay exact."""
     strides = F.lit([1 << bit for bit in reversed(range(SCORE_QUANTILES.bit_length()))])
     return F.aggregate(
         strides,
         F.lit(0),
-        lambda below, stride: F.when(F.get(edges, below + stride - 1) < score, below + stride).otherwise(below),
+        lambda below, stride: F.when(
+            F.get(edges, below + stride - 1) < score, below + stride
+        ).otherwise(below),
         lambda below: below * 2 + F.get(edges, below).eqNullSafe(score).cast("int"),
     )
 
@@ -74,7 +78,9 @@ def ranking_metrics(scores: DataFrame) -> DataFrame:
     average precision within 0.01. A model and split has at most 2,047 bins.
     """
     usable, score = scores.where(is_usable()), F.col("score")
-    shares = F.from_json(F.lit(json.dumps(np.linspace(0, 1, SCORE_QUANTILES).tolist())), "array<double>")
+    shares = F.from_json(
+        F.lit(json.dumps(np.linspace(0, 1, SCORE_QUANTILES).tolist())), "array<double>"
+    )
     quantiles = F.array_distinct(F.percentile_approx(score + 0.0, shares, QUANTILE_ACCURACY))
     edges = usable.where(F.col("y_true") == 1).groupBy(*KEYS).agg(quantiles.alias("edges"))
     bins = (
@@ -83,7 +89,9 @@ def ranking_metrics(scores: DataFrame) -> DataFrame:
         .agg(*class_counts("new_tp", "new_fp"))
     )
     best_first = Window.partitionBy(*KEYS).orderBy(F.desc("bin"))
-    sweep = bins.withColumns({"tp": F.sum("new_tp").over(best_first), "fp": F.sum("new_fp").over(best_first)})
+    sweep = bins.withColumns(
+        {"tp": F.sum("new_tp").over(best_first), "fp": F.sum("new_fp").over(best_first)}
+    )
     return sweep.groupBy(*KEYS).agg(*curve_areas())
 
 
@@ -93,22 +101,34 @@ def _frequent_terms(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterato
     `credit` is the algorithm's counter and decides what is evicted. `seen` counts a term since it
     was last admitted, which falls short of the truth by at most 1 / capacity of all occurrences.
     """
-    summary = pa.table({"term": pa.array([], pa.string()), "credit": np.zeros(0, int), "seen": np.zeros(0, int)})
+    summary = pa.table(
+        {"term": pa.array([], pa.string()), "credit": np.zeros(0, int), "seen": np.zeros(0, int)}
+    )
     for batch in batches:
         found = count_terms(batch[0])
         counts = np.bincount(found.term, found.count).astype(np.int64)
-        merged = pa.concat_tables([summary, pa.table([found.terms, counts, counts], schema=summary.schema)])
-        sums = merged.group_by("term", use_threads=False).aggregate([("credit", "sum"), ("seen", "sum")])
-        summary = pa.table([sums["term"], sums["credit_sum"], sums["seen_sum"]], schema=summary.schema)
+        merged = pa.concat_tables(
+            [summary, pa.table([found.terms, counts, counts], schema=summary.schema)]
+        )
+        sums = merged.group_by("term", use_threads=False).aggregate(
+            [("credit", "sum"), ("seen", "sum")]
+        )
+        summary = pa.table(
+            [sums["term"], sums["credit_sum"], sums["seen_sum"]], schema=summary.schema
+        )
         if len(summary) > capacity:
             credit = summary["credit"].to_numpy()
             order = np.argpartition(-credit, capacity)
             kept, best_evicted = order[:capacity], order[capacity]
-            summary = summary.take(kept).set_column(1, "credit", [credit[kept] - credit[best_evicted]])
+            summary = summary.take(kept).set_column(
+                1, "credit", [credit[kept] - credit[best_evicted]]
+            )
     yield from summary.select(["term", "seen"]).to_batches()
 
 
-def frequent_terms(texts: DataFrame, size: int = VOCABULARY_SIZE, tracked: int = TRACKED_TERMS) -> DataFrame:
+def frequent_terms(
+    texts: DataFrame, size: int = VOCABULARY_SIZE, tracked: int = TRACKED_TERMS
+) -> DataFrame:
     """The `size` most frequent terms, each undercounted by at most 1 / `tracked` of all terms.
 
     Every task shuffles at most `tracked` terms instead of its whole long tail of word pairs.
@@ -116,7 +136,9 @@ def frequent_terms(texts: DataFrame, size: int = VOCABULARY_SIZE, tracked: int =
     words = texts.select(tokens("text").alias("words"))
     capacity = max(size, tracked)
     ship_package(texts.sparkSession)
-    summaries = words.mapInArrow(lambda batches: _frequent_terms(batches, capacity), "term string, seen bigint")
+    summaries = words.mapInArrow(
+        lambda batches: _frequent_terms(batches, capacity), "term string, seen bigint"
+    )
     counts = summaries.groupBy("term").agg(F.sum("seen").alias("estimated_count"))
     ranked = top(counts, [-F.col("estimated_count"), "term"], size, "term_rank")
     return ranked.withColumn("term_rank", F.col("term_rank").cast("int"))

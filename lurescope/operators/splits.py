@@ -35,7 +35,9 @@ def _is_among_first(groups: DataFrame, seed: int, percent: int) -> Column:
     if not wanted:
         return F.lit(False)
     at = int(ends.searchsorted(wanted))
-    in_bucket = groups.where(bucket == sizes["bucket"][at].as_py()).select(digest.alias("digest"), key)
+    in_bucket = groups.where(bucket == sizes["bucket"][at].as_py()).select(
+        digest.alias("digest"), key
+    )
     last = in_bucket.orderBy(F.desc("digest"), key.desc()).offset(int(ends[at]) - wanted).first()
     return (digest < last.digest) | ((digest == last.digest) & (key <= last.group_key))
 
@@ -50,7 +52,9 @@ def with_split(labelled: DataFrame, seed: int = SEED) -> DataFrame:
     groups = checkpoint(labelled.select("group_key").distinct())
     in_train = _is_among_first(groups, seed, TRAIN_PERCENT)
     in_val = _is_among_first(groups.where(~in_train), seed + 1, VAL_PERCENT_OF_REST)
-    return labelled.withColumn("split", F.when(in_train, "train").when(in_val, "val").otherwise("test"))
+    return labelled.withColumn(
+        "split", F.when(in_train, "train").when(in_val, "val").otherwise("test")
+    )
 
 
 def split_pages(pages: DataFrame, page_labels: DataFrame, seed: int = SEED) -> DataFrame:
@@ -60,18 +64,27 @@ def split_pages(pages: DataFrame, page_labels: DataFrame, seed: int = SEED) -> D
 
 
 def split_audit(pages: DataFrame, assignment: DataFrame, rules: SuffixRules) -> DataFrame:
-    """Per split: class balance, its largest domain, and pages that land on another split's domain."""
+    """Per split: class balance, largest domain, and pages that land on another split's domain."""
     split, label = F.col("split"), F.col("label")
     groups = assignment.groupBy("split", "group_key").agg(
-        F.count("*").alias("pages"), F.count_if(label == 0).alias("benign"), F.count_if(label == 1).alias("phish")
+        F.count("*").alias("pages"),
+        F.count_if(label == 0).alias("benign"),
+        F.count_if(label == 1).alias("phish"),
     )
     balance = groups.groupBy("split").agg(
         *(F.sum(name).alias(name) for name in ("pages", "benign", "phish")),
         F.count("*").alias("domain_groups"),
         F.max("pages").alias("largest_group"),
     )
-    landings = rules.with_domain(pages.select("id", landing_url().alias("url"))).where(F.col("domain") != "")
-    presence = F.array(*(F.struct(F.lit(name).alias("split"), F.count_if(split == name).alias("pages")) for name in SPLITS))
+    landings = rules.with_domain(pages.select("id", landing_url().alias("url"))).where(
+        F.col("domain") != ""
+    )
+    presence = F.array(
+        *(
+            F.struct(F.lit(name).alias("split"), F.count_if(split == name).alias("pages"))
+            for name in SPLITS
+        )
+    )
     leaks = (
         landings.join(assignment, "id")
         .groupBy("domain")
@@ -92,7 +105,10 @@ def class_weights(assignment: DataFrame) -> DataFrame:
     of the total.
     """
     train = assignment.where(F.col("split") == "train")
-    counts = train.agg(F.count_if(F.col("label") == 0).alias("benign"), F.count_if(F.col("label") == 1).alias("phish"))
+    counts = train.agg(
+        F.count_if(F.col("label") == 0).alias("benign"),
+        F.count_if(F.col("label") == 1).alias("phish"),
+    )
     benign, phish, one = F.col("benign"), F.col("phish"), F.lit(1.0)
 
     def row(label: int, pages: Column, tree_weight: Column) -> Column:
@@ -116,4 +132,6 @@ def explanation_draws(
         drawn = seeded_draw(pages.select("id"), "id", seed, size)
         return drawn.select(F.lit(role).alias("role"), "id", F.col("position").cast("int"))
 
-    return draw("sample", SEED, sample_size).unionByName(draw("background", BACKGROUND_SEED, background_size))
+    return draw("sample", SEED, sample_size).unionByName(
+        draw("background", BACKGROUND_SEED, background_size)
+    )

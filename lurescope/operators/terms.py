@@ -20,17 +20,23 @@ MAX_VOCABULARY_SIZE = 2_000_000
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """How often each term occurs in each page. Pages are counted on their own, without a shuffle."""
+    """How often each term occurs in each page. Pages are counted without a shuffle."""
 
     @F.arrow_udf("array<struct<term:string,tf:bigint>>")
     def count(pages: pa.Array) -> pa.Array:
         counts = count_terms(pages)
-        entries = pa.StructArray.from_arrays([counts.terms.take(counts.term), counts.count], ["term", "tf"])
-        return pa.ListArray.from_arrays(counts.page.searchsorted(np.arange(len(pages) + 1)), entries)
+        entries = pa.StructArray.from_arrays(
+            [counts.terms.take(counts.term), counts.count], ["term", "tf"]
+        )
+        return pa.ListArray.from_arrays(
+            counts.page.searchsorted(np.arange(len(pages) + 1)), entries
+        )
 
     ship_package(texts.sparkSession)
     words = F.when(F.col("term").contains(" "), 2).otherwise(1)
-    return texts.select("id", F.inline(count(tokens("text")))).select("id", "term", words.alias("words"), "tf")
+    return texts.select("id", F.inline(count(tokens("text")))).select(
+        "id", "term", words.alias("words"), "tf"
+    )
 
 
 def _batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +53,9 @@ def vocabulary(texts: DataFrame, max_terms: int = VOCABULARY_SIZE, min_pages: in
     is no hot key and page ids never enter the shuffle. Ties go to the term that sorts first.
     """
     if not 0 < max_terms <= MAX_VOCABULARY_SIZE:
-        raise ValueError(f"vocabulary size must be from 1 to {MAX_VOCABULARY_SIZE}, got {max_terms}")
+        raise ValueError(
+            f"vocabulary size must be from 1 to {MAX_VOCABULARY_SIZE}, got {max_terms}"
+        )
     ship_package(texts.sparkSession)
     counts = (
         texts.select(tokens("text").alias("words"))

@@ -33,31 +33,51 @@ def grid_histogram(scores: DataFrame) -> DataFrame:
     nearest = F.rint(F.greatest(F.lit(0.0), F.least(score, F.lit(1.0))) * GRID)
     reached = (nearest - (score < nearest / GRID).cast("int")).cast("int")
     usable = scores.where(is_usable())
-    return usable.groupBy(*KEYS, reached.alias("reached")).agg(*class_counts("positives", "negatives"))
+    return usable.groupBy(*KEYS, reached.alias("reached")).agg(
+        *class_counts("positives", "negatives")
+    )
 
 
 def grid_counts(histogram: DataFrame) -> DataFrame:
     """Confusion counts and F1 at every candidate threshold, from `grid_histogram`."""
     flagged = F.col("reached") >= F.col("step")
-    cells = {"tp": (flagged, "positives"), "fp": (flagged, "negatives"), "fn": (~flagged, "positives"), "tn": (~flagged, "negatives")}
+    cells = {
+        "tp": (flagged, "positives"),
+        "fp": (flagged, "negatives"),
+        "fn": (~flagged, "positives"),
+        "tn": (~flagged, "negatives"),
+    }
     return (
         histogram.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(GRID - 1))))
         .groupBy(*KEYS, "step", (F.col("step") / GRID).alias("threshold"))
-        .agg(*(F.sum(side.cast("int") * F.col(rows)).alias(name) for name, (side, rows) in cells.items()))
+        .agg(
+            *(
+                F.sum(side.cast("int") * F.col(rows)).alias(name)
+                for name, (side, rows) in cells.items()
+            )
+        )
         .withColumn("f1", _f1(F.col("tp"), F.col("fp") + F.col("fn")))
     )
 
 
 def best_f1_thresholds(scores: DataFrame) -> DataFrame:
     """Each model's candidate with the best F1 on the validation split; the lowest on ties."""
-    counts = grid_counts(grid_histogram(scores.where(F.col("split") == "val"))).withColumn("shortfall", -F.col("f1"))
-    return first_per_key(counts, ["model"], ["shortfall", "threshold"], ["f1", "tp", "fp", "fn"]).drop("shortfall")
+    counts = grid_counts(grid_histogram(scores.where(F.col("split") == "val"))).withColumn(
+        "shortfall", -F.col("f1")
+    )
+    return first_per_key(
+        counts, ["model"], ["shortfall", "threshold"], ["f1", "tp", "fp", "fn"]
+    ).drop("shortfall")
 
 
 def predictions(scores: DataFrame) -> DataFrame:
     """The usable test rows, classified at their model's best validation threshold."""
     thresholds = broadcast_if_small(best_f1_thresholds(scores).select("model", "threshold"))
-    rows = _usable_in(scores, "test").join(thresholds, "model", "left").fillna({"threshold": DEFAULT_THRESHOLD})
+    rows = (
+        _usable_in(scores, "test")
+        .join(thresholds, "model", "left")
+        .fillna({"threshold": DEFAULT_THRESHOLD})
+    )
     y_pred = (F.col("score") >= F.col("threshold")).cast("int")
     return rows.select("model", "id", "y_true", "score", "threshold", y_pred.alias("y_pred"))
 
@@ -90,10 +110,15 @@ def classification_report(predicted: DataFrame) -> DataFrame:
         "1": (*phish, phish_rows),
         "accuracy": (blank, blank, (tp + tn) / rows, rows),
         "macro avg": (*((b + p) / 2 for b, p in zip(benign, phish)), rows),
-        "weighted avg": (*((b * benign_rows + p * phish_rows) / rows for b, p in zip(benign, phish)), rows),
+        "weighted avg": (
+            *((b * benign_rows + p * phish_rows) / rows for b, p in zip(benign, phish)),
+            rows,
+        ),
     }
     cells = [cell for entry, figures in entries.items() for cell in (F.lit(entry), *figures)]
-    report = F.stack(F.lit(len(entries)), *cells).alias("entry", "precision", "recall", "f1", "support")
+    report = F.stack(F.lit(len(entries)), *cells).alias(
+        "entry", "precision", "recall", "f1", "support"
+    )
     return _confusion_counts(predicted, "model").select("model", report)
 
 
@@ -103,7 +128,10 @@ def _recall_thresholds(summary: DataFrame, *more: Column) -> DataFrame:
     def validated(name: str) -> Column:
         return F.coalesce(_in_split("val", name), F.lit(DEFAULT_THRESHOLD))
 
-    extremes = validated("highest_on_target").alias("max"), validated("lowest_on_target").alias("first")
+    extremes = (
+        validated("highest_on_target").alias("max"),
+        validated("lowest_on_target").alias("first"),
+    )
     return summary.groupBy("model").agg(*extremes, *more)
 
 
@@ -184,7 +212,9 @@ def model_comparison(scores: DataFrame) -> DataFrame:
 
 def errors_by_domain(predicted: DataFrame, pages: DataFrame) -> DataFrame:
     """The domains on which each model errs, and their share of its errors."""
-    per_page = _confusion_counts(predicted, "model", "id").join(pages.select("id", "domain"), "id", "left")
+    per_page = _confusion_counts(predicted, "model", "id").join(
+        pages.select("id", "domain"), "id", "left"
+    )
     errors = F.col("false_positives") + F.col("false_negatives")
     per_domain = checkpoint(
         per_page.groupBy("model", group_key().alias("group_key"))
@@ -196,4 +226,8 @@ def errors_by_domain(predicted: DataFrame, pages: DataFrame) -> DataFrame:
         .where(errors > 0)
     )
     totals = broadcast_if_small(per_domain.groupBy("model").agg(F.sum(errors).alias("all_errors")))
-    return per_domain.join(totals, "model").withColumn("error_share", errors / F.col("all_errors")).drop("all_errors")
+    return (
+        per_domain.join(totals, "model")
+        .withColumn("error_share", errors / F.col("all_errors"))
+        .drop("all_errors")
+    )

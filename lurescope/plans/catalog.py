@@ -23,7 +23,21 @@ from lurescope.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (lists, urls, crawl, corpus, labels, features, text, training, evaluation, scoring, explanation, streams, end_to_end)
+_MODULES = (
+    lists,
+    urls,
+    crawl,
+    corpus,
+    labels,
+    features,
+    text,
+    training,
+    evaluation,
+    scoring,
+    explanation,
+    streams,
+    end_to_end,
+)
 
 
 def all_queries() -> dict[str, Query]:

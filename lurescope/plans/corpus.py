@@ -21,5 +21,8 @@ def sample_folder_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new samples into the corpus, and say what happened to each id."""
-    pages, files = read_table(spark, data_dir, "collected_pages"), read_table(spark, data_dir, "sample_files")
+    pages, files = (
+        read_table(spark, data_dir, "collected_pages"),
+        read_table(spark, data_dir, "sample_files"),
+    )
     return corpus.upsert_corpus(pages, files, scratch_folder(spark, "corpus")).table

@@ -17,13 +17,18 @@ def crawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_resume_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the listed URLs that still have no stored page."""
-    url_lists, log = read_table(spark, data_dir, "url_lists"), read_table(spark, data_dir, "fetch_log")
+    url_lists, log = (
+        read_table(spark, data_dir, "url_lists"),
+        read_table(spark, data_dir, "fetch_log"),
+    )
     return write_resume_lists(url_lists, log, scratch_folder(spark, "resume-lists")).table
 
 
 def precheck_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the HEAD and GET answers make each probed URL worth rendering."""
-    return crawl.with_verdict(read_table(spark, data_dir, "url_probes")).select("probe_id", "verdict", "passed")
+    return crawl.with_verdict(read_table(spark, data_dir, "url_probes")).select(
+        "probe_id", "verdict", "passed"
+    )
 
 
 def final_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,30 +38,51 @@ def final_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collector_text_len(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quick text length of every rendered page."""
-    return crawl.rendered_text_lengths(spread(read_table(spark, data_dir, "render_attempts"), "probe_id"))
+    return crawl.rendered_text_lengths(
+        spread(read_table(spark, data_dir, "render_attempts"), "probe_id")
+    )
 
 
 def crawl_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a crawl's pages, log and run summaries, and return one log row per settled probe."""
     rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
-    probes, attempts = read_table(spark, data_dir, "url_probes"), read_table(spark, data_dir, "render_attempts")
+    probes, attempts = (
+        read_table(spark, data_dir, "url_probes"),
+        read_table(spark, data_dir, "render_attempts"),
+    )
     log = collect_crawl(probes, attempts, rules, scratch_folder(spark, "crawl")).table
     return log.select(
-        "probe_id", "url", "label", "sample_id", "domain", "is_https", "status", "text_len", "fetched_at",
-        "list_index", "error", "attempts", "precheck",
+        "probe_id",
+        "url",
+        "label",
+        "sample_id",
+        "domain",
+        "is_https",
+        "status",
+        "text_len",
+        "fetched_at",
+        "list_index",
+        "error",
+        "attempts",
+        "precheck",
     )
 
 
 def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each crawl run has come: its URLs stored, failed and still pending."""
     rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
-    probes, attempts = read_table(spark, data_dir, "url_probes"), read_table(spark, data_dir, "render_attempts")
+    probes, attempts = (
+        read_table(spark, data_dir, "url_probes"),
+        read_table(spark, data_dir, "render_attempts"),
+    )
     return crawl.run_summary(probes, crawl.settled_fetches(probes, attempts, rules))
 
 
 def fetch_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the crawl log by day, without torn rows and repeats."""
-    return compact_fetch_log(read_table(spark, data_dir, "fetch_log"), scratch_folder(spark, "clean-log")).table
+    return compact_fetch_log(
+        read_table(spark, data_dir, "fetch_log"), scratch_folder(spark, "clean-log")
+    ).table
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that a browser would show for every page, and its length."""
     parsed = features.with_visible_text(_pages(spark, data_dir))
-    return parsed.select("id", F.col("visible_text").alias("text"), F.length("visible_text").alias("text_len"))
+    return parsed.select(
+        "id", F.col("visible_text").alias("text"), F.length("visible_text").alias("text_len")
+    )
 
 
 def main_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,9 @@ def main_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every page as the text models read it."""
-    return features.with_corpus_text(read_table(spark, data_dir, "collected_pages")).select("id", "text", "truncated")
+    return features.with_corpus_text(read_table(spark, data_dir, "collected_pages")).select(
+        "id", "text", "truncated"
+    )
 
 
 def html_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +49,14 @@ def page_scalar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and scale of each scalar feature over the train pages."""
-    pages, page_labels = read_table(spark, data_dir, "collected_pages"), read_table(spark, data_dir, "page_labels")
+    pages, page_labels = (
+        read_table(spark, data_dir, "collected_pages"),
+        read_table(spark, data_dir, "page_labels"),
+    )
     train = split_pages(pages, page_labels).where(F.col("split") == "train")
-    values = features.feature_values(page_scalar_features(spark, data_dir).join(train.select("id"), "id"))
+    values = features.feature_values(
+        page_scalar_features(spark, data_dir).join(train.select("id"), "id")
+    )
     return features.scaler_stats(values)
 
 
@@ -59,11 +68,13 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide feature table of the raw sample folders."""
-    return build_feature_table(read_table(spark, data_dir, "sample_files"), scratch_folder(spark, "features")).table
+    return build_feature_table(
+        read_table(spark, data_dir, "sample_files"), scratch_folder(spark, "features")
+    ).table
 
 
 def main_text_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide feature table with each sample's whole main text, so that menus and footers are no terms."""
+    """Write the wide feature table from whole main texts, without menus and footers."""
     options = FeatureOptions(text=features.TextSource(main_only=True, max_length=0))
     files = read_table(spark, data_dir, "sample_files")
     return build_feature_table(files, scratch_folder(spark, "features"), options).table
@@ -71,5 +82,8 @@ def main_text_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus's scalar features, then update them for the new samples alone."""
-    pages, files = read_table(spark, data_dir, "collected_pages"), read_table(spark, data_dir, "sample_files")
+    pages, files = (
+        read_table(spark, data_dir, "collected_pages"),
+        read_table(spark, data_dir, "sample_files"),
+    )
     return refresh_scalar_features(pages, files, scratch_folder(spark, "scalar-features")).table

@@ -11,17 +11,25 @@ from lurescope.sources.tables import read_table
 
 
 def _pages_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "collected_pages"), read_table(spark, data_dir, "page_labels")
+    return (
+        read_table(spark, data_dir, "collected_pages"),
+        read_table(spark, data_dir, "page_labels"),
+    )
 
 
 def label_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labels found in the sample folders' metadata."""
-    return build_label_table(read_table(spark, data_dir, "sample_files"), scratch_folder(spark, "labels")).table
+    return build_label_table(
+        read_table(spark, data_dir, "sample_files"), scratch_folder(spark, "labels")
+    ).table
 
 
 def label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in missing sample labels from the URL lists, and give the outcome per sample."""
-    files, url_lists = read_table(spark, data_dir, "sample_files"), read_table(spark, data_dir, "url_lists")
+    files, url_lists = (
+        read_table(spark, data_dir, "sample_files"),
+        read_table(spark, data_dir, "url_lists"),
+    )
     return backfill_labels(files, url_lists, scratch_folder(spark, "backfill")).table
 
 
@@ -38,8 +46,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the label rows that are invalid, conflicting or without a page, for someone to correct."""
-    return quarantine_labels(*_pages_and_labels(spark, data_dir), scratch_folder(spark, "rejected-labels")).table
+    """Write the label rows that are invalid, conflicting or without a page, to be corrected."""
+    return quarantine_labels(
+        *_pages_and_labels(spark, data_dir), scratch_folder(spark, "rejected-labels")
+    ).table
 
 
 def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +64,7 @@ def domain_group_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_domain_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled pages split by the domain on which they landed, so that redirects cannot leak."""
+    """The labelled pages split by the domain they landed on, so that redirects cannot leak."""
     pages, page_labels = _pages_and_labels(spark, data_dir)
     rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
     return splits.split_pages(rules.with_domain(pages, landing_url()), page_labels)

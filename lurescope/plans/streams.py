@@ -29,18 +29,25 @@ def stream_sample_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per stored model and page that it flags."""
-    pages, bundles = stream_table(spark, data_dir, "collected_pages"), read_table(spark, data_dir, "model_bundles")
+    pages, bundles = (
+        stream_table(spark, data_dir, "collected_pages"),
+        read_table(spark, data_dir, "model_bundles"),
+    )
     return alert_on_pages(pages, bundles, scratch_folder(spark, "alerts")).when_done()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and failed fetches per hour and label."""
-    return track_fetch_health(stream_table(spark, data_dir, "fetch_log"), scratch_folder(spark, "health")).when_done()
+    return track_fetch_health(
+        stream_table(spark, data_dir, "fetch_log"), scratch_folder(spark, "health")
+    ).when_done()
 
 
 def stream_url_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest crawl result of every URL."""
-    return track_url_state(stream_table(spark, data_dir, "fetch_log"), scratch_folder(spark, "url-state")).when_done()
+    return track_url_state(
+        stream_table(spark, data_dir, "fetch_log"), scratch_folder(spark, "url-state")
+    ).when_done()
 
 
 def stream_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def _held_out_scores(data: TrainingSet, model: str, out_dir: str) -> DataFrame:
 def train_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term weights and scaled scalar features of the labelled pages, fitted on the train pages."""
     out_dir = scratch_folder(spark, "design")
-    features = scalar_features(with_corpus_text(read_table(spark, data_dir, "collected_pages")), keep=["text"])
+    features = scalar_features(
+        with_corpus_text(read_table(spark, data_dir, "collected_pages")), keep=["text"]
+    )
     data = TrainingSet.build(features, read_table(spark, data_dir, "page_labels"))
     fitted = training.mixed_inputs(data, out_dir)
     outputs.replace(inputs_table(spark, fitted), f"{out_dir}/inputs")
@@ -59,20 +61,24 @@ def train_html_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_numeric_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train boosted trees on the scalar features and the reduced text, and score the held-out pages."""
+    """Train boosted trees on scalar features and reduced text, and score the held-out pages."""
     out_dir = scratch_folder(spark, "models")
     return _held_out_scores(labelled_features(spark, data_dir, out_dir), "all_numeric", out_dir)
 
 
 def train_text_numeric_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train boosted trees on term weights and all numeric features, and score the held-out pages."""
+    """Train boosted trees on term weights and numeric features, and score the held-out pages."""
     out_dir = scratch_folder(spark, "models")
-    return _held_out_scores(labelled_features(spark, data_dir, out_dir), training.MIXED_MODEL, out_dir)
+    return _held_out_scores(
+        labelled_features(spark, data_dir, out_dir), training.MIXED_MODEL, out_dir
+    )
 
 
 def train_text_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a text-only logistic regression per value of C and score the held-out pages."""
-    return training.train_text_models(labelled_texts(spark, data_dir), scratch_folder(spark, "models"))
+    return training.train_text_models(
+        labelled_texts(spark, data_dir), scratch_folder(spark, "models")
+    )
 
 
 def train_model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,23 +91,31 @@ def train_model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL model's train and validation loss after every tree, and where training stops."""
     data = _labelled_scalars(spark, data_dir, URL_FEATURES)
-    return loss_curve(data, fit_boosted_trees(data, inputs.plain_inputs(URL_FEATURES), BoostingOptions()))
+    return loss_curve(
+        data, fit_boosted_trees(data, inputs.plain_inputs(URL_FEATURES), BoostingOptions())
+    )
 
 
 def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the three numeric tree models, ranked by total split gain."""
     out_dir = scratch_folder(spark, "models")
     data = labelled_features(spark, data_dir, out_dir)
-    return training.write_gain_importance(training.train_tree_models(data, training.NUMERIC_MODELS, out_dir), out_dir)
+    return training.write_gain_importance(
+        training.train_tree_models(data, training.NUMERIC_MODELS, out_dir), out_dir
+    )
 
 
 def score_unlabelled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the URL model and classify the pages without a usable label with its stored copy."""
     out_dir = scratch_folder(spark, "models")
-    training.train_tree_models(_labelled_scalars(spark, data_dir, URL_FEATURES), ["url_only"], out_dir)
+    training.train_tree_models(
+        _labelled_scalars(spark, data_dir, URL_FEATURES), ["url_only"], out_dir
+    )
     features = page_scalar_features(spark, data_dir).select("id", *URL_FEATURES)
     (model,), _ = load_models(outputs.read(spark, f"{out_dir}/tree_models"), features)
-    unlabelled = with_label_status(features, read_table(spark, data_dir, "page_labels")).where(F.isnull("label"))
+    unlabelled = with_label_status(features, read_table(spark, data_dir, "page_labels")).where(
+        F.isnull("label")
+    )
     predictions = scoring.score(unlabelled, [model], ["id", "label_status"]).select(
         "id", "label_status", "score", F.lit(model.threshold).alias("threshold"), "predicted"
     )

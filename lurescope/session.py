@@ -41,9 +41,13 @@ _supplied_contexts = weakref.WeakSet()
 _supplying = threading.Lock()
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or fetch a session. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("lurescope").config(map=START_UP_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("lurescope").config(
+        map=START_UP_SETTINGS | (settings or {})
+    )
     spark = (builder.master(master) if master else builder).getOrCreate()
     given = spark.conf.getAll
     for name, value in DEFAULT_SQL_SETTINGS.items():
@@ -77,8 +81,10 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Run independent Spark work side by side, so that the gaps of one job are filled by another."""
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run independent Spark work side by side, so that one job fills the gaps of another."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]

@@ -1,4 +1,4 @@
-"""Raw files as rows of the input tables: feeds, rankings, lists, labels, logs and sample folders."""
+"""Raw feeds, rankings, lists, labels, logs and sample folders as rows of the input tables."""
 
 import logging
 import re
@@ -25,14 +25,18 @@ MAX_CSV_COLUMNS = 64
 _PRIVATE_SECTION_START = "===BEGIN PRIVATE DOMAINS==="
 
 
-def _text_lines(spark: SparkSession, files: Sequence[tuple[str, Mapping]], file_key: str) -> list[DataFrame]:
-    """The numbered lines of text files, each with its file's constant columns. Large files are split.
+def _text_lines(
+    spark: SparkSession, files: Sequence[tuple[str, Mapping]], file_key: str
+) -> list[DataFrame]:
+    """The numbered lines of text files, with each file's constant columns. Large files are split.
 
     A folder counts as one file made of its parts, taken by name.
     """
     if not files:
         return []
-    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    place = F.struct(
+        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
     parts = (
         spark.read.text(escape_glob(path))
         .select(_valid_text(F.col("value")).alias("line"), place.alias("place"))
@@ -43,13 +47,20 @@ def _text_lines(spark: SparkSession, files: Sequence[tuple[str, Mapping]], file_
 
 
 def _csv_records(spark: SparkSession, path: str, max_columns: int) -> DataFrame:
-    """The numbered records of a CSV file. Quoted line breaks mean that one task must read it in order."""
+    """The numbered records of a CSV file. Quoted line breaks keep Spark from splitting it."""
     cells = [f"cell_{i}" for i in range(max_columns)]
     schema = ", ".join(f"{name} string" for name in [*cells, "overflow"])
-    records = spark.read.schema(schema).options(multiLine=True, **CSV_DIALECT).csv(escape_glob(path))
-    line = F.when(F.isnull("overflow"), F.rtrim(F.to_csv(F.struct(*cells), CSV_DIALECT), F.lit(",")))
+    records = (
+        spark.read.schema(schema).options(multiLine=True, **CSV_DIALECT).csv(escape_glob(path))
+    )
+    line = F.when(
+        F.isnull("overflow"), F.rtrim(F.to_csv(F.struct(*cells), CSV_DIALECT), F.lit(","))
+    )
     too_wide = F.raise_error(f"{path} has records with more than {max_columns} cells")
-    return records.select((F.monotonically_increasing_id() + 1).alias("line_no"), line.otherwise(too_wide).alias("line"))
+    return records.select(
+        (F.monotonically_increasing_id() + 1).alias("line_no"),
+        line.otherwise(too_wide).alias("line"),
+    )
 
 
 def _as_table(spark: SparkSession, name: str, parts: Sequence[DataFrame]) -> DataFrame:
@@ -62,7 +73,9 @@ def _valid_text(text: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
-def read_feeds(spark: SparkSession, paths: Sequence[str], max_csv_columns: int = MAX_CSV_COLUMNS) -> DataFrame:
+def read_feeds(
+    spark: SparkSession, paths: Sequence[str], max_csv_columns: int = MAX_CSV_COLUMNS
+) -> DataFrame:
     """Text and `.csv` feed files, in the given order, as `feed_lines` named after their files.
 
     A missing or unreadable file is skipped with a warning: one dead feed should not cost the list.
@@ -90,8 +103,10 @@ def read_rankings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return _as_table(spark, "ranking_lines", _text_lines(spark, files, "source_order"))
 
 
-def read_url_lists(spark: SparkSession, phish: Sequence[str] = (), benign: Sequence[str] = ()) -> DataFrame:
-    """Text files of URLs, or lists that a job has written, as `url_lists`. A missing list counts as empty."""
+def read_url_lists(
+    spark: SparkSession, phish: Sequence[str] = (), benign: Sequence[str] = ()
+) -> DataFrame:
+    """Text files of URLs, or lists written by a job, as `url_lists`. A missing list is empty."""
     lists = []
     for kind, paths in (("phish", phish), ("benign", benign)):
         for path in paths:
@@ -105,15 +120,25 @@ def read_url_lists(spark: SparkSession, phish: Sequence[str] = (), benign: Seque
 def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
     """A file in the format of the Public Suffix List as `suffix_rules`."""
     (lines,) = _text_lines(spark, [(path, {"file": 0})], "file")
-    private_from = lines.where(F.col("line").contains(_PRIVATE_SECTION_START)).select(F.min("line_no")).scalar()
+    private_from = (
+        lines.where(F.col("line").contains(_PRIVATE_SECTION_START))
+        .select(F.min("line_no"))
+        .scalar()
+    )
     section = F.when(F.col("line_no") > private_from, "private").otherwise("public")
-    rules = lines.select(F.lower(F.regexp_extract("line", r"^(?!//)\S+", 0)).alias("rule"), section.alias("section"))
+    rules = lines.select(
+        F.lower(F.regexp_extract("line", r"^(?!//)\S+", 0)).alias("rule"), section.alias("section")
+    )
     return rules.where(F.col("rule") != "")
 
 
 def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with the header `id,label` as `page_labels`. A label that is no integer becomes null."""
-    return spark.read.schema(SCHEMAS["page_labels"]).options(header=True, enforceSchema=False, **CSV_DIALECT).csv(path)
+    """A CSV file with the header `id,label` as `page_labels`. Non-integer labels become null."""
+    return (
+        spark.read.schema(SCHEMAS["page_labels"])
+        .options(header=True, enforceSchema=False, **CSV_DIALECT)
+        .csv(path)
+    )
 
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -124,31 +149,46 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.options(header=True, multiLine=True, **CSV_DIALECT)
     inferred = reader.csv(path, inferSchema=True).schema
     repeated = [name for name in inferred.names if re.fullmatch(r"is_https\d+", name)]
-    schema = StructType([StructField("id", StringType()) if field.name == "id" else field for field in inferred])
-    return reader.csv(path, schema).withColumnsRenamed(dict(zip(repeated, ("meta_is_https", "is_https"))))
+    schema = StructType(
+        [StructField("id", StringType()) if field.name == "id" else field for field in inferred]
+    )
+    return reader.csv(path, schema).withColumnsRenamed(
+        dict(zip(repeated, ("meta_is_https", "is_https")))
+    )
 
 
 def read_fetch_log_csv(spark: SparkSession, path: str, run_id: int) -> DataFrame:
-    """A crawler's CSV log, with a header and the columns of `fetch_log` after `run_id`, as `fetch_log`."""
+    """A crawler's CSV log, with a header and the columns after `run_id`, as `fetch_log`."""
     reader = spark.read.schema(SCHEMAS["fetch_log"].removeprefix("run_id bigint, "))
-    rows = reader.options(header=True, multiLine=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss", **CSV_DIALECT).csv(path)
+    rows = reader.options(
+        header=True, multiLine=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss", **CSV_DIALECT
+    ).csv(path)
     return rows.select(F.lit(run_id).cast("bigint").alias("run_id"), "*").fillna({"url": ""})
 
 
 def read_sample_folders(spark: SparkSession, root: str) -> DataFrame:
     """The files in the folders directly below `root` as `sample_files`.
 
-    Undecodable bytes of a page are dropped. Undecodable metadata, and every other file, has no content.
+    Undecodable bytes of a page are dropped. Undecodable metadata, and every other file, has no
+    content.
     """
     scan = spark.read.format("binaryFile").load(f"{escape_glob(root)}/*/*")
     segments, name, text = F.split("path", "/"), F.col("file_name"), F.col("content").cast("string")
     key = F.element_at(segments, -2).alias("id"), F.element_at(segments, -1).alias("file_name")
-    files = scan.select(*key, F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
-    # The scan leaves out files of no bytes, but an empty page is a page. Only Spark's listing has them.
-    listing = outputs.from_columns(spark, {"path": pa.array(map(unquote, scan.inputFiles()), pa.string())})
+    files = scan.select(
+        *key, F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content"
+    )
+    # An empty page is a page, but files of no bytes show up only in Spark's listing.
+    listing = outputs.from_columns(
+        spark, {"path": pa.array(map(unquote, scan.inputFiles()), pa.string())}
+    )
     empty = listing.select(*key).join(files, ["id", "file_name"], "left_anti")
-    files = files.unionByName(empty.withColumns({"modified_at": F.localtimestamp(), "content": F.lit(b"")}))
-    content = F.when(name == HTML_FILE, _valid_text(text)).when(name == METADATA_FILE, F.try_validate_utf8(text))
+    files = files.unionByName(
+        empty.withColumns({"modified_at": F.localtimestamp(), "content": F.lit(b"")})
+    )
+    content = F.when(name == HTML_FILE, _valid_text(text)).when(
+        name == METADATA_FILE, F.try_validate_utf8(text)
+    )
     return files.withColumn("content", content)
 
 
@@ -166,9 +206,13 @@ def write_sample_folders(sample_files: DataFrame, root: str) -> int:
                 if any(part in ("", ".", "..") or "/" in part for part in (sample, name)):
                     raise ValueError(f"{sample!r}/{name!r} would not stay inside {target}")
                 system.create_dir(f"{folder}/{sample}")
-                with system.open_output_stream(f"{folder}/{sample}/{name}", compression=None) as file:
+                with system.open_output_stream(
+                    f"{folder}/{sample}/{name}", compression=None
+                ) as file:
                     file.write(content.encode())
             yield pa.record_batch([[len(batch)]], ["files"])
 
-    written = sample_files.select("id", "file_name", "content").dropna().mapInArrow(write, "files bigint")
+    written = (
+        sample_files.select("id", "file_name", "content").dropna().mapInArrow(write, "files bigint")
+    )
     return written.agg(F.sum("files")).first()[0] or 0

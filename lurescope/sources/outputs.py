@@ -103,7 +103,7 @@ def replace_url_list(
 
 
 def replace_csv(table: DataFrame, path: str) -> str:
-    """Write a table as CSV for other tools and return the folder. An array `svd` becomes `svd_0`, ..."""
+    """Write a table as CSV and return the folder. An array `svd` becomes `svd_0` and so on."""
     columns = []
     for field in table.schema:
         if isinstance(field.dataType, ArrayType):
@@ -118,9 +118,11 @@ def replace_csv(table: DataFrame, path: str) -> str:
 
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the current list at `path` as the column `url`; none if there is no list."""
-    return spark.read.text([filesystem.escape_glob(folder) for folder in current_versions(spark, path)]).withColumnRenamed("value", "url")
+    return spark.read.text(
+        [filesystem.escape_glob(folder) for folder in current_versions(spark, path)]
+    ).withColumnRenamed("value", "url")
 
 
 def from_columns(spark: SparkSession, columns: dict[str, Any]) -> DataFrame:
-    """A one-file table of values that are already in memory, such as the arrays of a fitted model."""
+    """A one-file table of values that are already in memory, such as a fitted model's arrays."""
     return spark.createDataFrame(pa.table(columns)).coalesce(1)

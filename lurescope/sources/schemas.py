@@ -1,7 +1,9 @@
 """Declared schemas of the input tables, so that no read has to infer one."""
 
 SCHEMAS = {
-    "feed_lines": "source_order bigint, line_no bigint, source string, file_format string, line string",
+    "feed_lines": (
+        "source_order bigint, line_no bigint, source string, file_format string, line string"
+    ),
     "ranking_lines": "source_order bigint, line_no bigint, line string",
     "suffix_rules": "rule string, section string",
     "url_lists": "list_id bigint, line_no bigint, kind string, line string",
@@ -11,7 +13,8 @@ SCHEMAS = {
         "get_status int, get_error string"
     ),
     "render_attempts": (
-        "probe_id bigint, attempt int, started_at timestamp_ntz, status int, error string, html string"
+        "probe_id bigint, attempt int, started_at timestamp_ntz, status int, error string, "
+        "html string"
     ),
     "fetch_log": (
         "run_id bigint, url string, label int, html_path string, domain string, is_https boolean, "
@@ -34,7 +37,11 @@ SCHEMAS = {
 }
 
 # Spark's CSV options for RFC 4180: quotes are doubled and cells keep their spaces.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 HTML_FILE = "page.html"
 METADATA_FILE = "page.meta.json"

@@ -8,7 +8,9 @@ from lurescope.operators.fetch_log import NO_LABEL, is_stored
 from lurescope.streaming.sinks import LiveTable, upsert_changes
 
 
-def track_fetch_health(fetch_log: DataFrame, out_dir: str, interval: str | None = None) -> LiveTable:
+def track_fetch_health(
+    fetch_log: DataFrame, out_dir: str, interval: str | None = None
+) -> LiveTable:
     """Count stored and failed fetches per hour and label.
 
     Repeats are recognised by a digest of the row, so the state holds 32 bytes per row, not the row.
@@ -32,7 +34,7 @@ def track_fetch_health(fetch_log: DataFrame, out_dir: str, interval: str | None
 
 
 def track_url_state(fetch_log: DataFrame, out_dir: str, interval: str | None = None) -> LiveTable:
-    """Keep the latest crawl result of every URL. On equal times a stored page wins, then the later run."""
+    """Keep every URL's latest result. On equal times a stored page wins, then the later run."""
     latest = F.max(F.struct("fetched_at", is_stored().alias("stored"), "run_id"))
     state = fetch_log.where(F.isnotnull("fetched_at")).groupBy("url").agg(
         F.min("fetched_at").alias("first_fetched_at"),

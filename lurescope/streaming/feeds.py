@@ -9,8 +9,15 @@ from lurescope.operators.ordering import first_per_key
 from lurescope.streaming.sinks import LiveTable, upsert_changes
 
 
-def track_feed_domains(feed_lines: DataFrame, rules: SuffixRules, out_dir: str, interval: str | None = None) -> LiveTable:
-    """Keep one row per domain. "First" is by place in the feeds, so a line is never too late to win."""
+def track_feed_domains(
+    feed_lines: DataFrame, rules: SuffixRules, out_dir: str, interval: str | None = None
+) -> LiveTable:
+    """Keep each domain's URL with the lowest place in the feeds, however late its line comes."""
     found = feeds.with_known_domain(feeds.feed_urls(feed_lines).where(feeds.is_kept()), rules)
     firsts = first_per_key(found, ["domain"], feeds.CELL_ORDER, ["url"], sightings=F.count("*"))
-    return upsert_changes(firsts.select("domain", "url", *feeds.CELL_ORDER, "sightings"), ["domain"], out_dir, interval)
+    return upsert_changes(
+        firsts.select("domain", "url", *feeds.CELL_ORDER, "sightings"),
+        ["domain"],
+        out_dir,
+        interval,
+    )

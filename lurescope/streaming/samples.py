@@ -18,7 +18,9 @@ _WAITING_FILE = "file_name string, content string, modified_at string"
 _EMITTED = (None, None, None)
 
 
-def _pair_files(key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _pair_files(
+    key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """Hold a folder's first file until the other one comes, then keep only a mark that it is done.
 
     A stream-stream join without a watermark would keep the HTML of every page in its state forever.
@@ -33,20 +35,34 @@ def _pair_files(key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupS
         return
     state.update(_EMITTED)
     (html, html_at), (metadata, metadata_at) = by_name[HTML_FILE], by_name[METADATA_FILE]
-    yield pd.DataFrame([{"id": key[0], "html": html, "raw_meta": metadata, "completed_at": max(html_at, metadata_at)}])
+    yield pd.DataFrame(
+        [
+            {
+                "id": key[0],
+                "html": html,
+                "raw_meta": metadata,
+                "completed_at": max(html_at, metadata_at),
+            }
+        ]
+    )
 
 
 def ingest_samples(sample_files: DataFrame, out_dir: str, interval: str | None = None) -> LiveTable:
     """Append each sample once both of its files are there, however far apart they land.
 
-    The table is divided into `outcome=loaded`, the pages, and `outcome=corrupt_meta`, the quarantine.
+    The table is divided into `outcome=loaded`, the pages, and `outcome=corrupt_meta`, the
+    quarantine.
     """
     ship_package(sample_files.sparkSession)
-    files = sample_files.where(F.col("file_name").isin(HTML_FILE, METADATA_FILE) & F.isnotnull("content"))
+    files = sample_files.where(
+        F.col("file_name").isin(HTML_FILE, METADATA_FILE) & F.isnotnull("content")
+    )
     pairs = (
         files.select("id", "file_name", "content", F.col("modified_at").cast("string"))
         .groupBy("id")
-        .applyInPandasWithState(_pair_files, _PAIR, _WAITING_FILE, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(
+            _pair_files, _PAIR, _WAITING_FILE, "append", GroupStateTimeout.NoTimeout
+        )
         .withColumn("metadata", parse_metadata(F.col("raw_meta")))
     )
     is_corrupt = F.isnull("metadata")

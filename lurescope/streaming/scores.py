@@ -11,19 +11,27 @@ from lurescope.operators.ranking_metrics import KEYS
 from lurescope.streaming.sinks import LiveTable, append_rows, upsert_changes
 
 
-def alert_on_pages(pages: DataFrame, bundles: DataFrame, out_dir: str, interval: str | None = None) -> LiveTable:
+def alert_on_pages(
+    pages: DataFrame, bundles: DataFrame, out_dir: str, interval: str | None = None
+) -> LiveTable:
     """Append an alert for every page that a stored model flags. The stream keeps no state."""
     features = model_features(pages, keep=["fetched_at"])
     models, _ = load_models(bundles, features)
     scored = scoring.score(features, models, ["id", "url", "fetched_at"])
-    return append_rows(scored.where(F.col("predicted") == 1).drop("margin", "predicted"), out_dir, interval)
+    return append_rows(
+        scored.where(F.col("predicted") == 1).drop("margin", "predicted"), out_dir, interval
+    )
 
 
-def track_threshold_counts(scores: DataFrame, out_dir: str, interval: str | None = None) -> LiveTable:
+def track_threshold_counts(
+    scores: DataFrame, out_dir: str, interval: str | None = None
+) -> LiveTable:
     """Keep confusion counts and F1 at all candidate thresholds.
 
     The state and the stored table are a histogram of 20 rows per model and split, from which every
     read derives the counts.
     """
-    histogram = upsert_changes(thresholds.grid_histogram(scores), [*KEYS, "reached"], out_dir, interval)
+    histogram = upsert_changes(
+        thresholds.grid_histogram(scores), [*KEYS, "reached"], out_dir, interval
+    )
     return LiveTable(histogram.query, lambda: thresholds.grid_counts(histogram.read()))

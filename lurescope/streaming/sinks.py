@@ -1,4 +1,4 @@
-"""Restartable sinks. Each keeps its rows in `<out_dir>/table` and its progress in `<out_dir>/checkpoint`.
+"""Restartable sinks, with rows in `<out_dir>/table` and progress in `<out_dir>/checkpoint`.
 
 With an `interval` such as "1 minute" a stream runs until it is stopped. Without one it takes what
 has arrived and then ends, which suits a scheduled job.
@@ -32,15 +32,21 @@ def _start(writer: DataStreamWriter, out_dir: str, interval: str | None) -> Stre
     return writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
 
 
-def append_rows(rows: DataFrame, out_dir: str, interval: str | None, partition_by: Sequence[str] = ()) -> LiveTable:
+def append_rows(
+    rows: DataFrame, out_dir: str, interval: str | None, partition_by: Sequence[str] = ()
+) -> LiveTable:
     """Append every row exactly once, through the commit log of Spark's file sink."""
     path = f"{out_dir}/table"
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
     reader = rows.sparkSession.read.schema(rows.schema)
-    return LiveTable(_start(writer, out_dir, interval), lambda: reader.parquet(filesystem.escape_glob(path)))
+    return LiveTable(
+        _start(writer, out_dir, interval), lambda: reader.parquet(filesystem.escape_glob(path))
+    )
 
 
-def upsert_changes(state: DataFrame, key: Sequence[str], out_dir: str, interval: str | None) -> LiveTable:
+def upsert_changes(
+    state: DataFrame, key: Sequence[str], out_dir: str, interval: str | None
+) -> LiveTable:
     """Write the rows of a streaming aggregate that each batch changed.
 
     They carry whole values, not increments, so replaying a batch changes nothing. Now and then the
@@ -56,4 +62,6 @@ def upsert_changes(state: DataFrame, key: Sequence[str], out_dir: str, interval:
         if len(outputs.current_versions(spark, path)) > MAX_DELTAS:
             outputs.replace(read(), path)
 
-    return LiveTable(_start(state.writeStream.outputMode("update").foreachBatch(write), out_dir, interval), read)
+    return LiveTable(
+        _start(state.writeStream.outputMode("update").foreachBatch(write), out_dir, interval), read
+    )

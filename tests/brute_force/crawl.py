@@ -38,11 +38,18 @@ def crawl_resume_queue(tables):
     for url, entries in grouped(_entries(tables), "url").items():
         if values.is_http(url) and not _stored(log[url]):
             last = max(present(log[url], "fetched_at"), default=None)
-            yield pick(entries[0], "url list_id line_no kind") | {"failed_fetches": len(log[url]), "last_tried_at": last}
+            yield pick(entries[0], "url list_id line_no kind") | {
+                "failed_fetches": len(log[url]),
+                "last_tried_at": last,
+            }
 
 
 def _verdict(probe):
-    head, get, content_type = probe["head_status"], probe["get_status"], (probe["content_type"] or "").lower()
+    head, get, content_type = (
+        probe["head_status"],
+        probe["get_status"],
+        (probe["content_type"] or "").lower(),
+    )
     if not values.is_http(probe["url"]):
         return "not_http"
     if head is None and get is None:
@@ -51,26 +58,44 @@ def _verdict(probe):
         return f"get_{get}" if get >= 400 else "ok_get"
     if head >= 400:
         return f"head_{head}"
-    return "ok" if re.search("text/html|application/xhtml|text/plain", content_type) else "ctype_" + content_type[:40]
+    return (
+        "ok"
+        if re.search("text/html|application/xhtml|text/plain", content_type)
+        else "ctype_" + content_type[:40]
+    )
 
 
 @definition
 def precheck_verdict(tables):
     for probe in tables.url_probes:
-        yield {"probe_id": probe["probe_id"], "verdict": _verdict(probe), "passed": _verdict(probe) in ("ok", "ok_get")}
+        yield {
+            "probe_id": probe["probe_id"],
+            "verdict": _verdict(probe),
+            "passed": _verdict(probe) in ("ok", "ok_get"),
+        }
 
 
 def _deciding_attempts(tables):
-    allowed = sorted((row for row in tables.render_attempts if row["attempt"] in (1, 2)), key=lambda row: row["attempt"])
+    allowed = sorted(
+        (row for row in tables.render_attempts if row["attempt"] in (1, 2)),
+        key=lambda row: row["attempt"],
+    )
     tries = grouped(allowed, "probe_id")
-    return {probe: next((row for row in rows if row["html"] is not None), rows[-1]) for probe, rows in tries.items()}
+    return {
+        probe: next((row for row in rows if row["html"] is not None), rows[-1])
+        for probe, rows in tries.items()
+    }
 
 
 @definition
 def final_attempt(tables):
     for row in _deciding_attempts(tables).values():
         succeeded = row["html"] is not None
-        outcome = {"attempts": row["attempt"], "succeeded": succeeded, "error": None if succeeded else row["error"]}
+        outcome = {
+            "attempts": row["attempt"],
+            "succeeded": succeeded,
+            "error": None if succeeded else row["error"],
+        }
         yield pick(row, "probe_id started_at status") | outcome
 
 
@@ -78,7 +103,9 @@ def final_attempt(tables):
 def collector_text_len(tables):
     for row in distinct(tables.render_attempts):
         if row["html"] is not None:
-            yield pick(row, "probe_id attempt") | {"text_len": values.quick_text_length(row["html"])}
+            yield pick(row, "probe_id attempt") | {
+                "text_len": values.quick_text_length(row["html"])
+            }
 
 
 @definition
@@ -87,15 +114,38 @@ def crawl_collect(tables):
     for probe in tables.url_probes:
         url, verdict, attempt = probe["url"], _verdict(probe), attempts.get(probe["probe_id"])
         site = {"domain": domain_of(tables, url), "is_https": url.lower().startswith("https:")}
-        row = pick(probe, "probe_id url label list_index") | {"sample_id": None, "domain": "", "is_https": False}
+        row = pick(probe, "probe_id url label list_index") | {
+            "sample_id": None,
+            "domain": "",
+            "is_https": False,
+        }
         if verdict not in ("ok", "ok_get"):
-            row |= {"precheck": "fail", "attempts": 0, "text_len": 0, "status": None, "fetched_at": probe["checked_at"]}
-            row |= {"error": verdict} if verdict == "not_http" else {"error": f"precheck:{verdict}", **site}
+            row |= {
+                "precheck": "fail",
+                "attempts": 0,
+                "text_len": 0,
+                "status": None,
+                "fetched_at": probe["checked_at"],
+            }
+            row |= (
+                {"error": verdict}
+                if verdict == "not_http"
+                else {"error": f"precheck:{verdict}", **site}
+            )
         elif attempt:
-            row |= {"precheck": "ok", "attempts": attempt["attempt"], "text_len": 0, "fetched_at": attempt["started_at"]}
+            row |= {
+                "precheck": "ok",
+                "attempts": attempt["attempt"],
+                "text_len": 0,
+                "fetched_at": attempt["started_at"],
+            }
             row |= pick(attempt, "status error")
             if attempt["html"] is not None:
-                row |= {"error": None, "sample_id": values.sample_id(probe["list_index"], url), **site}
+                row |= {
+                    "error": None,
+                    "sample_id": values.sample_id(probe["list_index"], url),
+                    **site,
+                }
                 row |= {"text_len": values.quick_text_length(attempt["html"])}
         else:
             continue
@@ -104,8 +154,15 @@ def crawl_collect(tables):
 
 @definition
 def fetch_log_compact(tables):
-    whole = (row for row in tables.fetch_log if None not in pick(row, "label fetched_at list_index attempts precheck").values())
-    cleaned = (row | {name: row[name] or None for name in ("html_path", "domain", "error")} for row in whole)
+    whole = (
+        row
+        for row in tables.fetch_log
+        if None not in pick(row, "label fetched_at list_index attempts precheck").values()
+    )
+    cleaned = (
+        row | {name: row[name] or None for name in ("html_path", "domain", "error")}
+        for row in whole
+    )
     for copies in grouped(cleaned, lambda row: tuple(row.values())).values():
         yield copies[0] | {"copies": len(copies), "fetch_date": copies[0]["fetched_at"].date()}
 
@@ -118,7 +175,9 @@ def _outcome(row):
 
 @definition
 def fetch_outcomes(tables):
-    for key, rows in grouped(distinct(tables.fetch_log), lambda row: (row["run_id"], _label(row), _outcome(row))).items():
+    for key, rows in grouped(
+        distinct(tables.fetch_log), lambda row: (row["run_id"], _label(row), _outcome(row))
+    ).items():
         lengths = present(rows, "text_len")
         yield dict(zip(("run_id", "label", "outcome"), key)) | {
             "fetches": len(rows),
@@ -149,7 +208,10 @@ def domain_crawl_profile(tables):
 
 @definition
 def log_corpus_reconcile(tables):
-    logged = grouped(distinct(tables.fetch_log), lambda row: re.split(r"[/\\]", "/" + (row["html_path"] or ""))[-2])
+    logged = grouped(
+        distinct(tables.fetch_log),
+        lambda row: re.split(r"[/\\]", "/" + (row["html_path"] or ""))[-2],
+    )
     logged.pop("", None)
     pages = grouped(tables.collected_pages, "id")
     for page in logged.keys() ^ pages.keys():
@@ -161,10 +223,17 @@ def log_corpus_reconcile(tables):
 @definition
 def stream_fetch_health(tables):
     timed = (row for row in distinct(tables.fetch_log) if row["fetched_at"])
-    hours = grouped(timed, lambda row: (row["fetched_at"].replace(minute=0, second=0, microsecond=0), _label(row)))
+    hours = grouped(
+        timed,
+        lambda row: (row["fetched_at"].replace(minute=0, second=0, microsecond=0), _label(row)),
+    )
     for (hour, label), rows in hours.items():
         failures = [row["precheck"] == "fail" for row in rows if not row["html_path"]]
-        counts = {"stored": len(_stored(rows)), "precheck_failed": failures.count(True), "other_failed": failures.count(False)}
+        counts = {
+            "stored": len(_stored(rows)),
+            "precheck_failed": failures.count(True),
+            "other_failed": failures.count(False),
+        }
         yield {"hour_start": hour, "label": label, "fetches": len(rows)} | counts
 
 
@@ -202,23 +271,45 @@ def sample_folder_load(tables):
 def sample_folder_quarantine(tables):
     for folder, files, html, raw_meta in _folders(tables):
         if html is None or values.metadata(raw_meta) is None:
-            reason = "no_meta" if raw_meta is None else "no_html" if html is None else "corrupt_meta"
+            reason = (
+                "no_meta" if raw_meta is None else "no_html" if html is None else "corrupt_meta"
+            )
             latest = max(present(files, "modified_at"))
-            yield {"id": folder, "reason": reason, "files": len(files), "raw_meta": raw_meta, "last_modified_at": latest}
+            yield {
+                "id": folder,
+                "reason": reason,
+                "files": len(files),
+                "raw_meta": raw_meta,
+                "last_modified_at": latest,
+            }
 
 
 @definition
 def stream_sample_ingest(tables):
-    files = grouped((file for file in tables.sample_files if file["file_name"] in ("page.html", "page.meta.json")), "id")
+    files = grouped(
+        (
+            file
+            for file in tables.sample_files
+            if file["file_name"] in ("page.html", "page.meta.json")
+        ),
+        "id",
+    )
     for page in sample_folder_load(tables):
-        yield _with_html_len(page) | {"completed_at": max(present(files[page["id"]], "modified_at"))}
+        yield _with_html_len(page) | {
+            "completed_at": max(present(files[page["id"]], "modified_at"))
+        }
 
 
 def merged_corpus(tables):
     merged = {page["id"]: page | {"action": "kept"} for page in tables.collected_pages}
     for page in sample_folder_load(tables):
         stored = merged.get(page["id"])
-        if stored and stored["fetched_at"] and page["fetched_at"] and page["fetched_at"] < stored["fetched_at"]:
+        if (
+            stored
+            and stored["fetched_at"]
+            and page["fetched_at"]
+            and page["fetched_at"] < stored["fetched_at"]
+        ):
             stored["action"] = "stale"
         else:
             merged[page["id"]] = page | {"action": "replaced" if stored else "inserted"}
@@ -231,7 +322,11 @@ def corpus_upsert(tables):
 
 
 def _metadata_files(tables):
-    return [(file["id"], values.metadata(file["content"])) for file in tables.sample_files if file["file_name"] == "page.meta.json"]
+    return [
+        (file["id"], values.metadata(file["content"]))
+        for file in tables.sample_files
+        if file["file_name"] == "page.meta.json"
+    ]
 
 
 @definition
@@ -244,10 +339,20 @@ def label_table_build(tables):
 @definition
 def label_backfill(tables):
     entries = grouped((row for row in _entries(tables) if row["url"][0] != "#"), "kind")
-    listed = {row["url"]: 0 for row in entries["benign"]} | {row["url"]: 1 for row in entries["phish"]}
+    listed = {row["url"]: 0 for row in entries["benign"]} | {
+        row["url"]: 1 for row in entries["phish"]
+    }
     for folder, meta in _metadata_files(tables):
         if meta is None or "label" in meta:
-            yield {"id": folder, "outcome": "unreadable" if meta is None else "has_label", "new_label": None}
+            yield {
+                "id": folder,
+                "outcome": "unreadable" if meta is None else "has_label",
+                "new_label": None,
+            }
         else:
             label = listed.get(values.page_columns(meta)["url"])
-            yield {"id": folder, "outcome": "unknown" if label is None else "updated", "new_label": label}
+            yield {
+                "id": folder,
+                "outcome": "unknown" if label is None else "updated",
+                "new_label": label,
+            }

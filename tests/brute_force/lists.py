@@ -36,7 +36,9 @@ def _shuffled(tables, rows):
 @definition
 def feed_urls(tables):
     for row in _in_reading_order(tables.feed_lines):
-        cells = values.cells(row["line"]) if row["file_format"] == "csv" else row["line"].split("#")[:1]
+        cells = (
+            values.cells(row["line"]) if row["file_format"] == "csv" else row["line"].split("#")[:1]
+        )
         for cell_no, url in enumerate(map(values.trim, cells), 1):
             if values.is_http(url):
                 yield pick(row, "source_order line_no source") | {"cell_no": cell_no, "url": url}
@@ -57,13 +59,19 @@ def feed_first_seen(tables):
 @definition
 def feed_one_per_domain(tables):
     for domain, group in _by_domain(tables, _kept(tables)).items():
-        yield pick(group[0], "url source") | {"domain": domain, "distinct_urls": len(grouped(group, "url"))}
+        yield pick(group[0], "url source") | {
+            "domain": domain,
+            "distinct_urls": len(grouped(group, "url")),
+        }
 
 
 @definition
 def stream_feed_domains(tables):
     for domain, group in _by_domain(tables, _kept(tables)).items():
-        yield pick(group[0], "url source_order line_no cell_no") | {"domain": domain, "sightings": len(group)}
+        yield pick(group[0], "url source_order line_no cell_no") | {
+            "domain": domain,
+            "sightings": len(group),
+        }
 
 
 @definition
@@ -78,7 +86,9 @@ def feed_filter_funnel(tables):
     for flag in ("ip_host", "odd_port", "binary_ext", "bad_path"):
         steps[flag] = [row for row in feed_urls(tables) if values.flags(row["url"])[flag]]
     for source in grouped(tables.feed_lines, "source"):
-        yield {"source": source} | {name: len(grouped(rows, "source")[source]) for name, rows in steps.items()}
+        yield {"source": source} | {
+            name: len(grouped(rows, "source")[source]) for name, rows in steps.items()
+        }
 
 
 @definition
@@ -99,7 +109,11 @@ def list_domain_conflicts(tables):
     benign = _by_domain(tables, _ranked_urls(tables))
     for row in feed_one_per_domain(tables):
         if entries := benign.get(row["domain"]):
-            phish = {"domain": row["domain"], "phish_url": row["url"], "phish_urls": row["distinct_urls"]}
+            phish = {
+                "domain": row["domain"],
+                "phish_url": row["url"],
+                "phish_urls": row["distinct_urls"],
+            }
             yield phish | {"benign_url": entries[0]["url"], "ranking_entries": len(entries)}
 
 
@@ -117,15 +131,27 @@ def benign_list_build(tables):
 def csv_feed_to_url_list(tables):
     records = _in_reading_order(row for row in tables.feed_lines if row["file_format"] == "csv")
     for header, *lines in grouped(records, "source_order").values():
-        column = {name.lower(): i for i, name in enumerate(values.cells(header["line"]))}.get("url", 0)
-        found = grouped(lines, lambda row: values.normalized("".join(values.cells(row["line"])[column : column + 1])))
-        yield from (pick(group[0], "source_order line_no") | {"url": url} for url, group in found.items() if url)
+        column = {
+            name.lower(): i for i, name in enumerate(values.cells(header["line"]))
+        }.get("url", 0)
+        found = grouped(
+            lines,
+            lambda row: values.normalized("".join(values.cells(row["line"])[column : column + 1])),
+        )
+        yield from (
+            pick(group[0], "source_order line_no") | {"url": url}
+            for url, group in found.items()
+            if url
+        )
 
 
 @definition
 def url_parts(tables):
     for row in tables.url_probes:
-        yield pick(row, "probe_id") | dict(zip(("scheme", "host", "path"), values.split_url(row["url"])))
+        yield (
+            pick(row, "probe_id")
+            | dict(zip(("scheme", "host", "path"), values.split_url(row["url"])))
+        )
 
 
 @definition
@@ -143,8 +169,16 @@ def registrable_domain(tables):
 @definition
 def redirect_domain_shift(tables):
     redirected = (page for page in tables.collected_pages if page["final_url"])
-    moves = [(page["id"], domain_of(tables, page["url"]), domain_of(tables, page["final_url"])) for page in redirected]
+    moves = [
+        (page["id"], domain_of(tables, page["url"]), domain_of(tables, page["final_url"]))
+        for page in redirected
+    ]
     arrivals = Counter(final for _, requested, final in moves if requested != final)
     for page, requested, final in moves:
         if requested != final:
-            yield {"id": page, "requested_domain": requested, "final_domain": final, "pages_to_target": arrivals[final]}
+            yield {
+                "id": page,
+                "requested_domain": requested,
+                "final_domain": final,
+                "pages_to_target": arrivals[final],
+            }

@@ -8,7 +8,11 @@ from tests.brute_force import definition, grouped, pick
 
 def _usable(tables, split=None):
     rows = (row for row in tables.model_scores if split in (None, row["split"]))
-    return [row for row in rows if row["y_true"] in (0, 1) and row["score"] is not None and not math.isnan(row["score"])]
+    return [
+        row
+        for row in rows
+        if row["y_true"] in (0, 1) and row["score"] is not None and not math.isnan(row["score"])
+    ]
 
 
 def _by_model_and_split(tables):
@@ -27,36 +31,56 @@ def _ratio(part, whole, otherwise=0.0):
 def counts_at(rows, threshold):
     pairs = [(row["y_true"], row["score"] >= threshold) for row in rows]
     tp, fp, fn, tn = (pairs.count(pair) for pair in ((1, True), (0, True), (1, False), (0, False)))
-    return {"threshold": threshold, "tp": tp, "fp": fp, "fn": fn, "tn": tn, "f1": _ratio(2 * tp, 2 * tp + fp + fn)} | {
+    return {
+        "threshold": threshold,
+        "tp": tp,
+        "fp": fp,
+        "fn": fn,
+        "tn": tn,
+        "f1": _ratio(2 * tp, 2 * tp + fp + fn),
         "precision": _ratio(tp, tp + fp),
         "recall": _ratio(tp, tp + fn, None),
     }
 
 
 def _sweep(rows):
-    return [counts_at(rows, score) for score in sorted({row["score"] for row in rows}, reverse=True)]
+    return [
+        counts_at(rows, score) for score in sorted({row["score"] for row in rows}, reverse=True)
+    ]
 
 
 def auc(rows):
-    wins = [(high > low) + (high == low) / 2 for high in _scores(rows, 1) for low in _scores(rows, 0)]
+    wins = [
+        (high > low) + (high == low) / 2 for high in _scores(rows, 1) for low in _scores(rows, 0)
+    ]
     return fmean(wins) if wins else None
 
 
 def best_f1(rows):
-    return max((counts_at(rows, step / 20) for step in range(1, 20)), key=lambda counts: counts["f1"])
+    return max(
+        (counts_at(rows, step / 20) for step in range(1, 20)), key=lambda counts: counts["f1"]
+    )
 
 
 @definition
 def roc_auc(tables):
     for key, rows in _by_model_and_split(tables):
-        yield key | {"positives": len(_scores(rows, 1)), "negatives": len(_scores(rows, 0)), "auc": auc(rows)}
+        yield key | {
+            "positives": len(_scores(rows, 1)),
+            "negatives": len(_scores(rows, 0)),
+            "auc": auc(rows),
+        }
 
 
 @definition
 def average_precision(tables):
     for key, rows in _by_model_and_split(tables):
         precisions = [counts_at(rows, score)["precision"] for score in _scores(rows, 1)]
-        yield key | {"scored_rows": len(rows), "positives": len(precisions), "ap": fmean(precisions) if precisions else None}
+        yield key | {
+            "scored_rows": len(rows),
+            "positives": len(precisions),
+            "ap": fmean(precisions) if precisions else None,
+        }
 
 
 @definition
@@ -66,7 +90,8 @@ def roc_curve(tables):
         corners = [
             point
             for i, point in enumerate(sweep)
-            if i in (0, len(sweep) - 1) or any(2 * point[n] != sweep[i - 1][n] + sweep[i + 1][n] for n in ("tp", "fp"))
+            if i in (0, len(sweep) - 1)
+            or any(2 * point[n] != sweep[i - 1][n] + sweep[i + 1][n] for n in ("tp", "fp"))
         ]
         for point_no, point in enumerate([{"threshold": None, "tp": 0, "fp": 0}, *corners]):
             rates = {f"{n}r": _ratio(point[n], sweep[-1][n], None) for n in ("tp", "fp")}
@@ -76,7 +101,9 @@ def roc_curve(tables):
 @definition
 def pr_curve(tables):
     for model, rows in grouped(_usable(tables, "test"), "model").items():
-        for point_no, point in enumerate([*reversed(_sweep(rows)), {"threshold": None, "precision": 1.0, "recall": 0.0}]):
+        for point_no, point in enumerate(
+            [*reversed(_sweep(rows)), {"threshold": None, "precision": 1.0, "recall": 0.0}]
+        ):
             yield {"model": model, "point_no": point_no} | pick(point, "threshold precision recall")
 
 
@@ -84,7 +111,9 @@ def pr_curve(tables):
 def stream_threshold_counts(tables):
     for key, rows in _by_model_and_split(tables):
         for step in range(1, 20):
-            yield key | {"step": step} | pick(counts_at(rows, step / 20), "threshold tp fp fn tn f1")
+            yield (
+                key | {"step": step} | pick(counts_at(rows, step / 20), "threshold tp fp fn tn f1")
+            )
 
 
 @definition
@@ -97,7 +126,9 @@ def best_f1_threshold(tables):
 def recall_target_threshold(tables):
     for model, rows in grouped(_usable(tables), "model").items():
         splits = grouped(rows, "split")
-        on_target = [point["threshold"] for point in _sweep(splits["val"]) if (point["recall"] or 0) >= 0.95]
+        on_target = [
+            point["threshold"] for point in _sweep(splits["val"]) if (point["recall"] or 0) >= 0.95
+        ]
         for mode, choose in (("max", max), ("first", min)):
             point = counts_at(splits["test"], choose(on_target, default=0.5))
             figures = {"flagged": point["tp"] + point["fp"], "recall": point["recall"] or 0.0}
@@ -109,7 +140,10 @@ def test_predictions(tables):
     thresholds = {row["model"]: row["threshold"] for row in best_f1_threshold(tables)}
     for row in _usable(tables, "test"):
         threshold = thresholds.get(row["model"], 0.5)
-        yield pick(row, "model id y_true score") | {"threshold": threshold, "y_pred": int(row["score"] >= threshold)}
+        yield pick(row, "model id y_true score") | {
+            "threshold": threshold,
+            "y_pred": int(row["score"] >= threshold),
+        }
 
 
 def _pairs(rows):
@@ -120,7 +154,12 @@ def _pairs(rows):
 def confusion_matrix(tables):
     for model, rows in grouped(test_predictions(tables), "model").items():
         for y_true, y_pred in ((0, 0), (0, 1), (1, 0), (1, 1)):
-            yield {"model": model, "y_true": y_true, "y_pred": y_pred, "cases": _pairs(rows).count((y_true, y_pred))}
+            yield {
+                "model": model,
+                "y_true": y_true,
+                "y_pred": y_pred,
+                "cases": _pairs(rows).count((y_true, y_pred)),
+            }
 
 
 @definition
@@ -129,14 +168,28 @@ def classification_report(tables):
         pairs, classes = _pairs(rows), []
         for label in (0, 1):
             hits, support = pairs.count((label, label)), sum(y_true == label for y_true, _ in pairs)
-            precision, recall = _ratio(hits, sum(y_pred == label for _, y_pred in pairs)), _ratio(hits, support)
+            precision, recall = (
+                _ratio(hits, sum(y_pred == label for _, y_pred in pairs)),
+                _ratio(hits, support),
+            )
             classes.append({"precision": precision, "recall": recall, "support": support})
             classes[-1]["f1"] = _ratio(2 * precision * recall, precision + recall)
             yield {"model": model, "entry": str(label)} | classes[-1]
         overall = {"model": model, "support": len(rows)}
-        yield overall | {"entry": "accuracy", "precision": None, "recall": None, "f1": fmean(t == p for t, p in pairs)}
-        for entry, shares in (("macro avg", None), ("weighted avg", [each["support"] for each in classes])):
-            means = {name: fmean([each[name] for each in classes], shares) for name in ("precision", "recall", "f1")}
+        yield overall | {
+            "entry": "accuracy",
+            "precision": None,
+            "recall": None,
+            "f1": fmean(t == p for t, p in pairs),
+        }
+        for entry, shares in (
+            ("macro avg", None),
+            ("weighted avg", [each["support"] for each in classes]),
+        ):
+            means = {
+                name: fmean([each[name] for each in classes], shares)
+                for name in ("precision", "recall", "f1")
+            }
             yield overall | {"entry": entry} | means
 
 
@@ -144,9 +197,13 @@ def classification_report(tables):
 def model_comparison(tables):
     tested = grouped(test_predictions(tables), "model")
     areas = {model: auc(rows) for model, rows in tested.items()}
-    precisions = {row["model"]: row["ap"] for row in average_precision(tables) if row["split"] == "test"}
+    precisions = {
+        row["model"]: row["ap"] for row in average_precision(tables) if row["split"] == "test"
+    }
     targets = {row["model"]: row for row in recall_target_threshold(tables) if row["mode"] == "max"}
-    ranked = sorted(tested, key=lambda model: (1 if areas[model] is None else -round(areas[model], 9), model))
+    ranked = sorted(
+        tested, key=lambda model: (1 if areas[model] is None else -round(areas[model], 9), model)
+    )
     for rank, model in enumerate(ranked, 1):
         rows = tested[model]
         point = counts_at(rows, rows[0]["threshold"])
@@ -171,6 +228,17 @@ def errors_by_domain(tables):
     for model, rows in grouped(test_predictions(tables), "model").items():
         all_errors = sum(y_true != y_pred for y_true, y_pred in _pairs(rows))
         for key, group in grouped(rows, lambda row: domains.get(row["id"]) or "__NA__").items():
-            errors = {"false_positives": _pairs(group).count((0, 1)), "false_negatives": _pairs(group).count((1, 0))}
+            errors = {
+                "false_positives": _pairs(group).count((0, 1)),
+                "false_negatives": _pairs(group).count((1, 0)),
+            }
             if wrong := sum(errors.values()):
-                yield {"model": model, "group_key": key, "cases": len(group), "error_share": wrong / all_errors} | errors
+                yield (
+                    {
+                        "model": model,
+                        "group_key": key,
+                        "cases": len(group),
+                        "error_share": wrong / all_errors,
+                    }
+                    | errors
+                )

@@ -8,7 +8,14 @@ from statistics import fmean
 
 from tests.brute_force import definition, grouped, pick, values
 from tests.brute_force.lists import feed_urls
-from tests.brute_force.pages import landing, scalars_by_page, seeded_sample, terms_by_page, training_labels, weights
+from tests.brute_force.pages import (
+    landing,
+    scalars_by_page,
+    seeded_sample,
+    terms_by_page,
+    training_labels,
+    weights,
+)
 
 URL_NAMES = set(values.url_features(""))
 SCALAR_NAMES = {"meta_is_https", "status", *URL_NAMES, *values.html_features("")}
@@ -22,14 +29,23 @@ def leaves(bundle):
             return [(node["leaf_value"], tests)]
         sides = ((node["left_node"], True), (node["right_node"], False))
         test = node["feature"], node["split_at"]
-        return [leaf for child, left in sides for leaf in below(tree, tree[child], [*tests, (*test, left)])]
-
-    trees = [{node["node"]: node for node in nodes} for nodes in grouped(bundle["nodes"], "tree").values()]
+        return [
+            leaf
+            for child, left in sides
+            for leaf in below(tree, tree[child], [*tests, (*test, left)])
+        ]
+
+    trees = [
+        {node["node"]: node for node in nodes}
+        for nodes in grouped(bundle["nodes"], "tree").values()
+    ]
     return [leaf for tree in trees for leaf in below(tree, tree[0], [])]
 
 
 def _failed(tests, inputs):
-    return frozenset(feature for feature, split_at, left in tests if (inputs[feature] <= split_at) != left)
+    return frozenset(
+        feature for feature, split_at, left in tests if (inputs[feature] <= split_at) != left
+    )
 
 
 def margin(model_leaves, inputs):
@@ -38,7 +54,7 @@ def margin(model_leaves, inputs):
 
 @cache
 def _leaf_game(page_fails, background_fails):
-    """Shapley values, by their definition, of the game that pays 1 if the mixed page reaches a leaf."""
+    """Shapley values, by definition, of the game that pays 1 if the mixed page reaches a leaf."""
     players = page_fails | background_fails
 
     def worth(from_page):
@@ -46,7 +62,9 @@ def _leaf_game(page_fails, background_fails):
 
     return {
         player: math.fsum(
-            (worth({player, *others}) - worth({*others})) / len(players) / math.comb(len(players) - 1, size)
+            (worth({player, *others}) - worth({*others}))
+            / len(players)
+            / math.comb(len(players) - 1, size)
             for size in range(len(players))
             for others in combinations(players - {player}, size)
         )
@@ -55,7 +73,9 @@ def _leaf_game(page_fails, background_fails):
 
 
 def explainer(model_leaves, background):
-    failures = [Counter(_failed(tests, inputs) for inputs in background) for _, tests in model_leaves]
+    failures = [
+        Counter(_failed(tests, inputs) for inputs in background) for _, tests in model_leaves
+    ]
 
     def explain(inputs):
         total = dict.fromkeys(inputs, 0.0)
@@ -72,7 +92,9 @@ def explainer(model_leaves, background):
 def _inputs(bundle, scalars, counts):
     text = weights(counts, {entry["term"]: entry for entry in bundle["features"]})
     return {
-        entry["name"]: scalars[entry["name"]] / (entry["scale"] or 1.0) if entry["term"] is None else text.get(entry["term"], 0.0)
+        entry["name"]: scalars[entry["name"]] / (entry["scale"] or 1.0)
+        if entry["term"] is None
+        else text.get(entry["term"], 0.0)
         for entry in bundle["features"]
     }
 
@@ -80,7 +102,12 @@ def _inputs(bundle, scalars, counts):
 def _prediction(bundle, model_leaves, inputs):
     log_odds = margin(model_leaves, inputs)
     score = 1 / (1 + math.exp(-log_odds))
-    return {"model": bundle["model"], "margin": log_odds, "score": score, "predicted": int(score >= bundle["threshold"])}
+    return {
+        "model": bundle["model"],
+        "margin": log_odds,
+        "score": score,
+        "predicted": int(score >= bundle["threshold"]),
+    }
 
 
 @cache
@@ -88,9 +115,16 @@ def _applied(tables):
     """Each usable bundle with its leaves and its inputs per page."""
     scalars, terms = scalars_by_page(tables), terms_by_page(tables)
     return [
-        (bundle, leaves(bundle), {page: _inputs(bundle, scalars[page], terms[page]) for page in scalars})
+        (
+            bundle,
+            leaves(bundle),
+            {page: _inputs(bundle, scalars[page], terms[page]) for page in scalars},
+        )
         for bundle in tables.model_bundles
-        if all(entry["term"] is not None or entry["name"] in SCALAR_NAMES for entry in bundle["features"])
+        if all(
+            entry["term"] is not None or entry["name"] in SCALAR_NAMES
+            for entry in bundle["features"]
+        )
     ]
 
 
@@ -103,55 +137,97 @@ def bundle_design_matrix(tables):
     for bundle, _, pages in _applied(tables):
         for page, inputs in pages.items():
             key = {"model": bundle["model"], "id": page}
-            yield from (key | {"feature": name, "feature_value": value} for name, value in inputs.items() if value)
+            yield from (
+                key | {"feature": name, "feature_value": value}
+                for name, value in inputs.items()
+                if value
+            )
 
 
 @definition
 def score_pages(tables):
     for bundle, model_leaves, pages in _applied(tables):
-        yield from (_prediction(bundle, model_leaves, inputs) | {"id": page} for page, inputs in pages.items())
+        yield from (
+            _prediction(bundle, model_leaves, inputs) | {"id": page}
+            for page, inputs in pages.items()
+        )
 
 
 @definition
 def stream_page_alerts(tables):
-    pages = {page["id"]: {"url": landing(page), "fetched_at": page["fetched_at"]} for page in tables.collected_pages}
-    return (pick(row, "model id score") | pages[row["id"]] for row in score_pages(tables) if row["predicted"])
+    pages = {
+        page["id"]: {"url": landing(page), "fetched_at": page["fetched_at"]}
+        for page in tables.collected_pages
+    }
+    return (
+        pick(row, "model id score") | pages[row["id"]]
+        for row in score_pages(tables)
+        if row["predicted"]
+    )
 
 
 @definition
 def score_feed_urls(tables):
     for bundle in tables.model_bundles:
-        if all(entry["term"] is None and entry["name"] in URL_NAMES for entry in bundle["features"]):
+        if all(
+            entry["term"] is None and entry["name"] in URL_NAMES for entry in bundle["features"]
+        ):
             model_leaves = leaves(bundle)
             for url, rows in grouped(feed_urls(tables), "url").items():
-                prediction = _prediction(bundle, model_leaves, _inputs(bundle, values.url_features(url), {}))
-                yield pick(prediction, "model score predicted") | {"url": url, "times_seen": len(rows)}
+                prediction = _prediction(
+                    bundle, model_leaves, _inputs(bundle, values.url_features(url), {})
+                )
+                yield pick(prediction, "model score predicted") | {
+                    "url": url,
+                    "times_seen": len(rows),
+                }
 
 
 @definition
 def shap_values(tables):
     for bundle, model_leaves, pages in _applied(tables):
         background = [pages[page] for page in _drawn(tables, "background")]
-        explain, margins = explainer(model_leaves, background), [margin(model_leaves, inputs) for inputs in background]
+        explain, margins = (
+            explainer(model_leaves, background),
+            [margin(model_leaves, inputs) for inputs in background],
+        )
         for page in _drawn(tables, "sample"):
             key = {"model": bundle["model"], "id": page, "base_value": fmean(margins)}
             for name, value in explain(pages[page]).items():
-                yield key | {"feature": name, "feature_value": pages[page][name], "shap_value": value}
+                yield key | {
+                    "feature": name,
+                    "feature_value": pages[page][name],
+                    "shap_value": value,
+                }
 
 
 @definition
 def explain_model(tables):
     for model, rows in grouped(shap_values(tables), "model").items():
-        means = {name: fmean(abs(row["shap_value"]) for row in group) for name, group in grouped(rows, "feature").items()}
-        for rank, name in enumerate(sorted(means, key=lambda name: (-round(means[name], 9), name)), 1):
-            figures = {"mean_abs_shap": means[name], "importance_rank": rank, "sample_rows": len(_drawn(tables, "sample"))}
+        means = {
+            name: fmean(abs(row["shap_value"]) for row in group)
+            for name, group in grouped(rows, "feature").items()
+        }
+        for rank, name in enumerate(
+            sorted(means, key=lambda name: (-round(means[name], 9), name)), 1
+        ):
+            figures = {
+                "mean_abs_shap": means[name],
+                "importance_rank": rank,
+                "sample_rows": len(_drawn(tables, "sample")),
+            }
             yield {"model": model, "feature": name} | figures
 
 
 @definition
 def shap_top_features(tables):
-    ranks = {(row["model"], row["feature"]): row["importance_rank"] for row in explain_model(tables)}
-    ranked = (row | {"importance_rank": ranks[row["model"], row["feature"]]} for row in shap_values(tables))
+    ranks = {
+        (row["model"], row["feature"]): row["importance_rank"] for row in explain_model(tables)
+    }
+    ranked = (
+        row | {"importance_rank": ranks[row["model"], row["feature"]]}
+        for row in shap_values(tables)
+    )
     return (row for row in ranked if row["importance_rank"] <= 30)
 
 
@@ -160,7 +236,11 @@ def misclassified_cases(tables):
     labels = {row["id"]: row["label"] for row in training_labels(tables)}
     explained = grouped(shap_values(tables), lambda row: (row["model"], row["id"]))
     for model, rows in grouped(score_pages(tables), "model").items():
-        wrong = (row["id"] for row in rows if (model, row["id"]) in explained and labels[row["id"]] == 1 - row["predicted"])
+        wrong = (
+            row["id"]
+            for row in rows
+            if (model, row["id"]) in explained and labels[row["id"]] == 1 - row["predicted"]
+        )
         for case_no, page in enumerate(sorted(wrong)[:5], 1):
             case = {"case_no": case_no, "y_true": labels[page], "y_pred": 1 - labels[page]}
             yield from (row | case for row in explained[model, page])
@@ -173,7 +253,16 @@ def flagged_page_reasons(tables):
         explain = explainer(model_leaves, [pages[page] for page in _drawn(tables, "background")])
         for row in flagged[bundle["model"]]:
             inputs = pages[row["id"]]
-            reasons = sorted((-round(value, 9), name, value) for name, value in explain(inputs).items() if value > 1e-9)
+            reasons = sorted(
+                (-round(value, 9), name, value)
+                for name, value in explain(inputs).items()
+                if value > 1e-9
+            )
             for reason_no, (_, name, value) in enumerate(reasons[:3], 1):
-                reason = {"reason_no": reason_no, "feature": name, "feature_value": inputs[name], "shap_value": value}
+                reason = {
+                    "reason_no": reason_no,
+                    "feature": name,
+                    "feature_value": inputs[name],
+                    "shap_value": value,
+                }
                 yield pick(row, "model id score") | reason

@@ -17,7 +17,9 @@ def landing(page):
 def scalar_row(page):
     described = {"id": page["id"], "url": landing(page), "domain": page["domain"] or ""}
     noted = {"meta_is_https": int(page["is_https"] is True), "status": page["status"]}
-    return described | noted | values.url_features(landing(page)) | values.html_features(page["html"])
+    return (
+        described | noted | values.url_features(landing(page)) | values.html_features(page["html"])
+    )
 
 
 def text_rows(pages):
@@ -25,7 +27,13 @@ def text_rows(pages):
     for page in pages:
         stripped = values.without_tags(page["html"] or "")
         kept = stripped[:100_000]
-        rows.append({"id": page["id"], "text": kept if values.trim(kept) else "", "truncated": kept != stripped})
+        rows.append(
+            {
+                "id": page["id"],
+                "text": kept if values.trim(kept) else "",
+                "truncated": kept != stripped,
+            }
+        )
     return rows if any(row["text"] for row in rows) else [row | {"text": "dummy"} for row in rows]
 
 
@@ -52,7 +60,9 @@ def visible_text(tables):
 
 @definition
 def html_features(tables):
-    return ({"id": page["id"], **values.html_features(page["html"])} for page in tables.collected_pages)
+    return (
+        {"id": page["id"], **values.html_features(page["html"])} for page in tables.collected_pages
+    )
 
 
 @definition
@@ -62,7 +72,10 @@ def page_scalar_features(tables):
 
 @definition
 def feature_table_refresh(tables):
-    return (scalar_row(page) | {"refreshed": page["action"] in ("inserted", "replaced")} for page in merged_corpus(tables))
+    return (
+        scalar_row(page) | {"refreshed": page["action"] in ("inserted", "replaced")}
+        for page in merged_corpus(tables)
+    )
 
 
 @definition
@@ -78,7 +91,9 @@ def _joined(tables):
 @definition
 def label_join(tables):
     for page, labels in _joined(tables):
-        yield from (pick(page, "id url domain") | {"label": label} for label in labels if label is not None)
+        yield from (
+            pick(page, "id url domain") | {"label": label} for label in labels if label is not None
+        )
 
 
 @definition
@@ -102,7 +117,9 @@ def join_audit(tables):
         "other_rows": sum(label not in (0, 1) for label in joined),
         "pages_without_label": sum(not labels for _, labels in _joined(tables)),
         "labels_without_page": len(tables.page_labels) - len(joined),
-        "domain_groups": len({domain_of(tables, landing(page)) for page, labels in _joined(tables) if labels}),
+        "domain_groups": len(
+            {domain_of(tables, landing(page)) for page, labels in _joined(tables) if labels}
+        ),
     }
 
 
@@ -123,7 +140,10 @@ def _split_by(tables, domain):
     rest = values.seeded(43, groups[len(groups) * 7 // 10 :])
     held_out = {key: "val" if i < len(rest) // 2 else "test" for i, key in enumerate(rest)}
     for row in labelled:
-        yield pick(row, "id label") | {"group_key": keys[row["id"]], "split": held_out.get(keys[row["id"]], "train")}
+        yield pick(row, "id label") | {
+            "group_key": keys[row["id"]],
+            "split": held_out.get(keys[row["id"]], "train"),
+        }
 
 
 def in_split(tables, *splits):
@@ -136,7 +156,10 @@ def split_audit(tables):
     for split in ("train", "val", "test"):
         rows = in_split(tables, split)
         sizes = Counter(row["group_key"] for row in rows)
-        elsewhere = {landed[row["id"]] for row in domain_group_split(tables) if row["split"] != split} - {""}
+        elsewhere = (
+            {landed[row["id"]] for row in domain_group_split(tables) if row["split"] != split}
+            - {""}
+        )
         yield {
             "split": split,
             "pages": len(rows),
@@ -153,13 +176,20 @@ def class_weights(tables):
     pages = Counter(row["label"] for row in in_split(tables, "train"))
     for label, tree_weight in enumerate((1.0, max(1.0, pages[0] / max(1, pages[1])))):
         balanced = pages.total() / (2 * pages[label]) if pages[label] else None
-        yield {"label": label, "pages": pages[label], "tree_weight": tree_weight, "balanced_weight": balanced}
+        yield {
+            "label": label,
+            "pages": pages[label],
+            "tree_weight": tree_weight,
+            "balanced_weight": balanced,
+        }
 
 
 @definition
 def seeded_sample(tables):
     for role, seed, size in (("sample", 42, 200), ("background", 13, 100)):
-        for position, page in enumerate(values.seeded(seed, grouped(tables.collected_pages, "id"))[:size], 1):
+        for position, page in enumerate(
+            values.seeded(seed, grouped(tables.collected_pages, "id"))[:size], 1
+        ):
             yield {"role": role, "id": page, "position": position}
 
 
@@ -169,13 +199,22 @@ def scaler_stats(tables):
     for feature in train[0] if train else ():
         column = [row[feature] for row in train]
         std = pstdev(column)
-        yield {"feature": feature, "train_rows": len(train), "mean": fmean(column), "std": std, "scale": std or 1.0}
+        yield {
+            "feature": feature,
+            "train_rows": len(train),
+            "mean": fmean(column),
+            "std": std,
+            "scale": std or 1.0,
+        }
 
 
 @definition
 def term_counts(tables):
     for page, counts in terms_by_page(tables).items():
-        yield from ({"id": page, "term": term, "words": len(term.split(" ")), "tf": tf} for term, tf in counts.items())
+        yield from (
+            {"id": page, "term": term, "words": len(term.split(" ")), "tf": tf}
+            for term, tf in counts.items()
+        )
 
 
 def fit_vocabulary(pages, size, min_pages=1):
@@ -183,7 +222,9 @@ def fit_vocabulary(pages, size, min_pages=1):
     for counts in pages:
         in_corpus.update(counts)
         in_pages.update(counts.keys())
-    ranked = sorted((-count, term) for term, count in in_corpus.items() if in_pages[term] >= min_pages)
+    ranked = sorted(
+        (-count, term) for term, count in in_corpus.items() if in_pages[term] >= min_pages
+    )
     return {
         term: {
             "term": term,
@@ -197,7 +238,9 @@ def fit_vocabulary(pages, size, min_pages=1):
 
 
 def train_vocabulary(tables, size, min_pages=1):
-    return fit_vocabulary([terms_by_page(tables)[row["id"]] for row in in_split(tables, "train")], size, min_pages)
+    return fit_vocabulary(
+        [terms_by_page(tables)[row["id"]] for row in in_split(tables, "train")], size, min_pages
+    )
 
 
 def weights(counts, vocabulary):
@@ -207,7 +250,10 @@ def weights(counts, vocabulary):
 
 
 def _weight_rows(counts, vocabulary):
-    return (pick(vocabulary[term], "term term_index") | {"weight": weight} for term, weight in weights(counts, vocabulary).items())
+    return (
+        pick(vocabulary[term], "term term_index") | {"weight": weight}
+        for term, weight in weights(counts, vocabulary).items()
+    )
 
 
 @definition
@@ -231,15 +277,25 @@ def tfidf_train_vocabulary(tables):
 def tfidf_heldout_transform(tables):
     vocabulary = train_vocabulary(tables, 80_000, 2)
     for page in in_split(tables, "val", "test"):
-        yield from (pick(page, "id split") | row for row in _weight_rows(terms_by_page(tables)[page["id"]], vocabulary))
+        yield from (
+            pick(page, "id split") | row
+            for row in _weight_rows(terms_by_page(tables)[page["id"]], vocabulary)
+        )
 
 
 @definition
 def train_design_matrix(tables):
-    vocabulary, scales = train_vocabulary(tables, 5000), {row["feature"]: row["scale"] for row in scaler_stats(tables)}
+    vocabulary, scales = (
+        train_vocabulary(tables, 5000),
+        {row["feature"]: row["scale"] for row in scaler_stats(tables)},
+    )
     for page in domain_group_split(tables) if scales else ():
         text = _weight_rows(terms_by_page(tables)[page["id"]], vocabulary)
         features = {f"tfidf_{row['term_index']}": row["weight"] for row in text}
-        features |= {name: value / scales[name] for name, value in scalars_by_page(tables)[page["id"]].items() if value}
+        features |= {
+            name: value / scales[name]
+            for name, value in scalars_by_page(tables)[page["id"]].items()
+            if value
+        }
         for name, value in features.items():
             yield pick(page, "id split label") | {"feature": name, "feature_value": value}

@@ -26,7 +26,9 @@ def is_http(url):
 
 
 def seeded(seed, values):
-    return sorted(values, key=lambda value: (hashlib.md5(f"{seed}|{value}".encode()).hexdigest(), value))
+    return sorted(
+        values, key=lambda value: (hashlib.md5(f"{seed}|{value}".encode()).hexdigest(), value)
+    )
 
 
 def cells(line):
@@ -41,26 +43,37 @@ def flags(url):
     }
     found = {name: bool(re.search(pattern, url, re.I | re.A)) for name, pattern in patterns.items()}
     host, _, port = url.split("/")[2].rpartition(":")
-    return found | {"odd_port": bool(host and re.fullmatch("[0-9]{2,5}", port)) and port not in ("80", "443")}
+    return found | {
+        "odd_port": bool(host and re.fullmatch("[0-9]{2,5}", port)) and port not in ("80", "443")
+    }
 
 
 def normalized(cell):
     url = html.unescape(trim(cell))
-    scheme, _, rest = re.sub("[ \t\r\n]", "", url if is_http(url) else f"https://{url}").partition("://")
+    scheme, _, rest = re.sub(
+        "[ \t\r\n]", "", url if is_http(url) else f"https://{url}"
+    ).partition("://")
     rest, _, fragment = rest.partition("#")
     rest, _, query = rest.partition("?")
     if rest and rest[0] != "/":
-        return f"{scheme.lower()}://{rest}" + (query and f"?{query}") + (fragment and f"#{fragment}")
+        return (
+            f"{scheme.lower()}://{rest}" + (query and f"?{query}") + (fragment and f"#{fragment}")
+        )
     return None
 
 
 def sample_id(index, url):
-    return f"{index}_" + "".join(c if c.isascii() and (c.isalnum() or c in "-_.") else "_" for c in url[:140])
+    return (
+        f"{index}_"
+        + "".join(c if c.isascii() and (c.isalnum() or c in "-_.") else "_" for c in url[:140])
+    )
 
 
 def split_url(url):
     flat = re.sub("[\t\r\n]", "", url)
-    scheme, authority, path = re.match(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)", flat).groups("")
+    scheme, authority, path = re.match(
+        r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)", flat
+    ).groups("")
     host = authority.rpartition("@")[2]
     host = host[1:].partition("]")[0] if host.startswith("[") else host.partition(":")[0]
     folders, slash, last = path.rpartition("/")
@@ -69,7 +82,10 @@ def split_url(url):
 
 def url_features(url):
     scheme, host, path = split_url(url)
-    words = sum(word in url.lower() for word in "login secure account update verify bank confirm signin password".split())
+    words = sum(
+        word in url.lower()
+        for word in "login secure account update verify bank confirm signin password".split()
+    )
     return {
         "url_len": len(url),
         "hostname_len": len(host),
@@ -97,8 +113,14 @@ def _is_address(host):
 
 
 def suffix_and_domain(url, suffix_rules):
-    host = re.split("[/?#]", re.sub("^([A-Za-z][A-Za-z0-9+.-]*:)?//", "", url or ""))[0].rpartition("@")[2]
-    host = host[: host.index("]") + 1] if host.startswith("[") and "]" in host else host.partition(":")[0]
+    host = re.split(
+        "[/?#]", re.sub("^([A-Za-z][A-Za-z0-9+.-]*:)?//", "", url or "")
+    )[0].rpartition("@")[2]
+    host = (
+        host[: host.index("]") + 1]
+        if host.startswith("[") and "]" in host
+        else host.partition(":")[0]
+    )
     host = trim(host).rstrip(".").lower()
     if _is_address(host):
         return "", host
@@ -106,7 +128,10 @@ def suffix_and_domain(url, suffix_rules):
     for row in suffix_rules:
         if row["section"] == "public":
             exception, rule = row["rule"].startswith("!"), row["rule"].removeprefix("!").split(".")
-            if len(rule) <= len(labels) and all(part in ("*", label) for part, label in zip(rule, labels[-len(rule) :])):
+            if (
+                len(rule) <= len(labels)
+                and all(part in ("*", label) for part, label in zip(rule, labels[-len(rule) :]))
+            ):
                 best = max(best, (exception, len(rule) - exception))
     return ".".join(labels[len(labels) - best[1] :]), ".".join(labels[-best[1] - 1 :])
 
@@ -142,7 +167,7 @@ def _after(page, pattern, at):
 
 
 def parse_page(page):
-    """The visible text and the finished start tags, found by walking the page character by character."""
+    """The visible text and the finished start tags, found character by character."""
     runs, tags, templates, at = [""], [], 0, 0
     while at < len(page):
         following = page[at + 1 : at + 2]
@@ -179,7 +204,9 @@ def html_features(page):
         **{f"num_{name}s": counts[name] for name in ("form", "input", "script", "iframe")},
         "num_links": counts["a"],
         "has_hidden_styles": int("display:none" in styles or "visibility:hidden" in styles),
-        "has_login_keywords": int(any(word in text.lower() for word in "login signin password 아이디 비밀번호 계정".split())),
+        "has_login_keywords": int(
+            any(word in text.lower() for word in "login signin password 아이디 비밀번호 계정".split())
+        ),
         "external_script_count": sum(bool(re.match("https?://", source)) for source in sources),
     }
 

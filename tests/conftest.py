@@ -61,14 +61,22 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def result_of(spark, request):
     """The rows of a named query on a folder.
 
-    On so little data a query mostly waits, so the first call runs all selected queries side by side.
+    On so little data a query mostly waits, so the first call runs all selected queries side by
+    side.
     """
-    names = {item.callspec.params["name"] for item in request.session.items if "result_of" in item.fixturenames}
+    names = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "result_of" in item.fixturenames
+    }
 
     @cache
     def results(folder):
         with ThreadPoolExecutor(6) as pool:
-            return {name: pool.submit(lambda query: records(query(spark, folder)), all_queries()[name]) for name in names}
+            return {
+                name: pool.submit(lambda query: records(query(spark, folder)), all_queries()[name])
+                for name in names
+            }
 
     return lambda name, folder: results(folder)[name].result()
 

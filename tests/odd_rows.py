@@ -57,10 +57,14 @@ PAGES = [
     "<FORM ACTION='/q'><Input\n/><input-box><abbr>x</abbr><A>Log&#105;n</a></form><iframe src=x>",
     '<a title="a > b" data-x=\'<form>\'>link text</a> 3 < 5 and 7 > 2 <3 <a ="x>y">',
     "<!-- <form> display : NONE --><script>var s = '<input></scripts>';</script>비밀번호 확인",
-    "<script async SRC=https://c.test/a.js></script><script src='HTTP://c.test'></script ><script src=//c></script>"
-    '<script data-src="http://c"></script><script title="src=http://c" src></script><script/src="http://c">x',
-    "<template><a>in</a><template>deep</template>still</template>out</template>after<template>never",
-    "&amp;lt; &notit; &notin; &#128; &#0; &#xD800; &#x1F512; &#99999999999; &bogus; &copy 2025&nbsp;",
+    "<script async SRC=https://c.test/a.js></script><script src='HTTP://c.test'></script >"
+    "<script src=//c></script>"
+    '<script data-src="http://c"></script><script title="src=http://c" src></script>'
+    '<script/src="http://c">x',
+    "<template><a>in</a><template>deep</template>still</template>"
+    "out</template>after<template>never",
+    "&amp;lt; &notit; &notin; &#128; &#0; &#xD800; &#x1F512; &#99999999999; &bogus; "
+    "&copy 2025&nbsp;",
     "<!DOCTYPE html><?xml v?><!--->one<!-- a --!>two</>three</ x>four\r\nfive<style>p{}</style>",
     "cut off <input type='text",
     "cut off <!-- comment <a>",
@@ -83,15 +87,44 @@ METADATA = [
     "{'label': 1}",
     '{"label": NaN}',
     "{}",
-    ' {"url": "https:\\/\\/a.example.com\\u002f", "note": "no \\"label\\": here", "nested": {"label": 1}}\n',
+    ' {"url": "https:\\/\\/a.example.com\\u002f", "note": "no \\"label\\": here", '
+    '"nested": {"label": 1}}\n',
     '{"url": "http://intranet/", "Label": 1, "status": 200.0, "is_https": "true", "domain": 7}',
-    '{"url": "unlisted", "final_url": "http://intranet/", "status": 4294967296, "fetched_at": "2025-02-30 00:00:00"}',
-    '{"url": 1, "url": "https://last.test/", "label": 0, "label": "1", "fetched_at": "2025-03-09T02:30:00"}',
+    '{"url": "unlisted", "final_url": "http://intranet/", "status": 4294967296, '
+    '"fetched_at": "2025-02-30 00:00:00"}',
+    '{"url": 1, "url": "https://last.test/", "label": 0, "label": "1", '
+    '"fetched_at": "2025-03-09T02:30:00"}',
     '{"url": "# comment", "domain": "", "status": "200", "fetched_at": "2025-3-9 2:30:00"}',
     '{"label": 1e400}',
     *(
-        json.dumps({"url": URLS[i], "label": label, "is_https": i % 2 == 0, "status": 200, "fetched_at": "2025-03-09 02:50:00"})
-        for i, label in enumerate([0, -1, 1.9, -1.9, True, False, " +1 ", "1.0", "x", "", None, [1], {"a": 1}, 2**31, "true"])
+        json.dumps(
+            {
+                "url": URLS[i],
+                "label": label,
+                "is_https": i % 2 == 0,
+                "status": 200,
+                "fetched_at": "2025-03-09 02:50:00",
+            }
+        )
+        for i, label in enumerate(
+            [
+                0,
+                -1,
+                1.9,
+                -1.9,
+                True,
+                False,
+                " +1 ",
+                "1.0",
+                "x",
+                "",
+                None,
+                [1],
+                {"a": 1},
+                2**31,
+                "true",
+            ]
+        )
     ),
 ]
 
@@ -111,9 +144,23 @@ def _file(order: int, constants: tuple, lines: list[str]) -> list[tuple]:
 
 def _feed_lines():
     return [
-        *_file(5, ("first", "text"), ["# header", "", *URLS, URLS[4] + " # note", *[URLS[23]] * 30]),
-        *_file(2, ("reports", "csv"), ["Url,note,URL\r", *(f'{i},"a,""b""\nc",{_quoted(url)}' for i, url in enumerate(URLS)), "x"]),
-        *_file(9, ("reports", "csv"), ["https://header.test/,2", "https://c.test/1, https://c.test/2", "", ",", "c.test/1"]),
+        *_file(
+            5, ("first", "text"), ["# header", "", *URLS, URLS[4] + " # note", *[URLS[23]] * 30]
+        ),
+        *_file(
+            2,
+            ("reports", "csv"),
+            [
+                "Url,note,URL\r",
+                *(f'{i},"a,""b""\nc",{_quoted(url)}' for i, url in enumerate(URLS)),
+                "x",
+            ],
+        ),
+        *_file(
+            9,
+            ("reports", "csv"),
+            ["https://header.test/,2", "https://c.test/1, https://c.test/2", "", ",", "c.test/1"],
+        ),
         *_file(10**12, ("silent", "other"), ["nothing here"]),
     ]
 
@@ -121,7 +168,16 @@ def _feed_lines():
 def _ranking_lines():
     return [
         *_file(1, (), [" 1 , shop.co.test", "2,WWW.Shop.co.test", '3,"quoted.test"', "4,", "5"]),
-        *_file(2, (), ["site,rank,domain,domain", "s.test,1,hosted.example,x.test", "s.test,2", ",,\xa0pad.test "]),
+        *_file(
+            2,
+            (),
+            [
+                "site,rank,domain,domain",
+                "s.test,1,hosted.example,x.test",
+                "s.test,2",
+                ",,\xa0pad.test ",
+            ],
+        ),
         *_file(3, (), ["rank,site", "1,a.example.com", "2,/"]),
         *_file(4, (), ["host,Domain", "first.test,second.test"]),
     ]
@@ -149,46 +205,141 @@ def _url_probes():
         (None, None, None, None, None),
         (204, "text/html", None, None, None),
     ]
-    probes = [(i, i % 2, i + 1, url, i % 3 - 1, _at(i), *answer) for i, (url, answer) in enumerate(zip(URLS, cycle(answers)))]
-    return probes + [(100 + run, run, 1, "https://again.test/", run % 2, _at(run), *answers[0]) for run in (2, 3, 4)]
+    probes = [
+        (i, i % 2, i + 1, url, i % 3 - 1, _at(i), *answer)
+        for i, (url, answer) in enumerate(zip(URLS, cycle(answers)))
+    ]
+    return (
+        probes
+        + [
+            (100 + run, run, 1, "https://again.test/", run % 2, _at(run), *answers[0])
+            for run in (2, 3, 4)
+        ]
+    )
 
 
 def _render_attempts():
     rows = [(1000 + i, 1, _at(i), 200, None, page) for i, page in enumerate(PAGES)]
-    histories = [(True,), (False, True), (False, False), (True, True), (False, False, True), (), (True, False)]
+    histories = [
+        (True,),
+        (False, True),
+        (False, False),
+        (True, True),
+        (False, False, True),
+        (),
+        (True, False),
+    ]
     for probe, history in zip(range(len(URLS)), cycle(histories)):
         for attempt, succeeded in enumerate(history, 1):
             page = PAGES[1 + (probe + attempt) % 14] if succeeded else None
-            rows.append((probe, attempt, _at(probe - attempt), 404 if probe % 2 else None, f"Error: try {attempt}", page))
-    rows += [(100 + run, 1, _at(minutes), 200, None, f"run {run}") for run, minutes in ((2, 5), (3, 9), (4, 7))]
-    return [*rows, *rows[::3], (2000, 3, START, None, None, "late"), (2001, 0, START, None, None, "early")]
+            rows.append(
+                (
+                    probe,
+                    attempt,
+                    _at(probe - attempt),
+                    404 if probe % 2 else None,
+                    f"Error: try {attempt}",
+                    page,
+                )
+            )
+    rows += [
+        (100 + run, 1, _at(minutes), 200, None, f"run {run}")
+        for run, minutes in ((2, 5), (3, 9), (4, 7))
+    ]
+    return [
+        *rows,
+        *rows[::3],
+        (2000, 3, START, None, None, "late"),
+        (2001, 0, START, None, None, "early"),
+    ]
 
 
 def _fetch_log():
     paths = ["s/p1/page.html", None, "", "s\\gone\\page.html", "page.html", None, "s//page.html"]
-    errors = [None, "", "not_http", "precheck:head_404", "Timeout: a:\nb", "precheck:", ": odd", "Precheck:x"]
-    domains, labels, prechecks = ["hot.test", "hot.test", "", None, "Hot.test"], [0, 1, -1, None, 1, 1], ["ok", "fail", "ok", None]
+    errors = [
+        None,
+        "",
+        "not_http",
+        "precheck:head_404",
+        "Timeout: a:\nb",
+        "precheck:",
+        ": odd",
+        "Precheck:x",
+    ]
+    domains, labels, prechecks = (
+        ["hot.test", "hot.test", "", None, "Hot.test"],
+        [0, 1, -1, None, 1, 1],
+        ["ok", "fail", "ok", None],
+    )
     rows = [
-        (i % 2, URLS[i % 20], label, path, domain, i % 3 == 0, None, i % 4 or None, _at(i % 9 * 400) if i % 11 else None, i, error, i % 13 or None, precheck)
-        for i, path, error, domain, label, precheck in zip(range(45), *map(cycle, (paths, errors, domains, labels, prechecks)))
+        (
+            i % 2,
+            URLS[i % 20],
+            label,
+            path,
+            domain,
+            i % 3 == 0,
+            None,
+            i % 4 or None,
+            _at(i % 9 * 400) if i % 11 else None,
+            i,
+            error,
+            i % 13 or None,
+            precheck,
+        )
+        for i, path, error, domain, label, precheck in zip(
+            range(45), *map(cycle, (paths, errors, domains, labels, prechecks))
+        )
+    ]
+    same_time = [
+        (run, "https://tie.test/", 1, path, "", True, 200, 1, START, 1, error, 1, "ok")
+        for run, path, error in ((1, "s/p2/x", None), (2, None, None), (2, "", ""))
     ]
-    same_time = [(run, "https://tie.test/", 1, path, "", True, 200, 1, START, 1, error, 1, "ok") for run, path, error in ((1, "s/p2/x", None), (2, None, None), (2, "", ""))]
     return [*rows, *rows[::4], *same_time]
 
 
 def _sample_files():
-    rows = [("lonely", "shot.png", START, None), ("cased", "Page.html", START, "x"), ("cased", "page.meta.json", START, "{}")]
+    rows = [
+        ("lonely", "shot.png", START, None),
+        ("cased", "Page.html", START, "x"),
+        ("cased", "page.meta.json", START, "{}"),
+    ]
     for i, (metadata, page) in enumerate(zip(METADATA, cycle(PAGES[1:15]))):
-        rows += [(f"p{2 * i}", "page.meta.json", _at(i % 3), metadata), (f"p{2 * i}", "page.html", _at(1), page)]
-    return [*rows, ("p40", "notes.txt", _at(900), "later"), ("unread", "page.html", START, None), ("unread", "page.meta.json", START, "{")]
+        rows += [
+            (f"p{2 * i}", "page.meta.json", _at(i % 3), metadata),
+            (f"p{2 * i}", "page.html", _at(1), page),
+        ]
+    return [
+        *rows,
+        ("p40", "notes.txt", _at(900), "later"),
+        ("unread", "page.html", START, None),
+        ("unread", "page.meta.json", START, "{"),
+    ]
 
 
 def _collected_pages():
-    domains = ["hot.test", None, "hot.test", "", "__NA__", "hot.test", *(f"d{i}.test" for i in range(13))]
+    domains = [
+        "hot.test",
+        None,
+        "hot.test",
+        "",
+        "__NA__",
+        "hot.test",
+        *(f"d{i}.test" for i in range(13)),
+    ]
     final_urls = [None, "", "https://landing.test/", None, "https://a.example.com:1/other"]
     columns = zip(range(50), cycle([*URLS, None]), cycle(final_urls), cycle(domains), cycle(PAGES))
     return [
-        (f"p{i}", url, final_url, domain, (True, False, None)[i % 3], 200 if i % 4 else None, _at(i - 20).replace(microsecond=0) if i % 7 else None, page)
+        (
+            f"p{i}",
+            url,
+            final_url,
+            domain,
+            (True, False, None)[i % 3],
+            200 if i % 4 else None,
+            _at(i - 20).replace(microsecond=0) if i % 7 else None,
+            page,
+        )
         for i, url, final_url, domain, page in columns
     ]
 
@@ -200,17 +351,43 @@ def _page_labels():
 
 
 def _model_scores():
-    scores = [0.05, 0.15, 0.15, 0.3, 0.35, 0.7, 0.7, 0.95, 1.0, 0.0, -0.0, 0.149999999, None, float("nan"), 7.5, -2.0, float("inf")]
-    rows = [(f"p{i}", "ties", ("val", "test", "Test")[i % 3], (0, 1, 1, 0, 1, None, -1)[i % 7], score) for i, score in zip(range(150), cycle(scores))]
+    scores = [
+        0.05,
+        0.15,
+        0.15,
+        0.3,
+        0.35,
+        0.7,
+        0.7,
+        0.95,
+        1.0,
+        0.0,
+        -0.0,
+        0.149999999,
+        None,
+        float("nan"),
+        7.5,
+        -2.0,
+        float("inf"),
+    ]
+    rows = [
+        (f"p{i}", "ties", ("val", "test", "Test")[i % 3], (0, 1, 1, 0, 1, None, -1)[i % 7], score)
+        for i, score in zip(range(150), cycle(scores))
+    ]
     rows += [(f"p{i}", "even", ("val", "test")[i % 2], int(i % 20 > 9), i / 80) for i in range(80)]
     rows += [(f"p{i}", "constant", ("val", "test")[i % 2], int(i % 3 == 0), 0.5) for i in range(12)]
     rows += [(f"p{i}", "no_phish", ("val", "test")[i % 2], 0, i / 10) for i in range(6)]
     rows += [(f"p{i}", "no_benign", "test", 1, i / 4) for i in range(4)]
-    return [*rows, *rows[:9], ("p0", "val_only", "val", 1, 0.2), ("p0", "unusable", "test", None, 0.2)]
+    return [
+        *rows,
+        *rows[:9],
+        ("p0", "val_only", "val", 1, 0.2),
+        ("p0", "unusable", "test", None, 0.2),
+    ]
 
 
 def bundle(name: str, threshold: float, features: list[tuple], trees: list) -> tuple:
-    """A tree is a leaf value or `(feature, split_at, left, right)`. Nodes are stored out of order."""
+    """A tree is a leaf value or `(feature, split_at, left, right)`. Nodes come out of order."""
 
     def nodes(tree_no, tree, node):
         if not isinstance(tree, tuple):
@@ -219,14 +396,39 @@ def bundle(name: str, threshold: float, features: list[tuple], trees: list) -> t
         children = nodes(tree_no, left, 3 * node + 2) + nodes(tree_no, right, 3 * node + 1)
         return [*children, (tree_no, node, feature, split_at, 3 * node + 2, 3 * node + 1, None)]
 
-    return name, threshold, features, [node for i, tree in enumerate(trees) for node in nodes(9 - 2 * i, tree, 0)]
+    return (
+        name,
+        threshold,
+        features,
+        [node for i, tree in enumerate(trees) for node in nodes(9 - 2 * i, tree, 0)],
+    )
 
 
 def _model_bundles():
-    url = [("url_len", 2.0, None, None), ("num_dots", 0.0, None, None), ("has_at", None, None, None)]
-    url_tree = ("url_len", 10.0, ("num_dots", 1.0, -1.0, ("url_len", 8.0, 0.25, 2.0)), ("url_len", 4.0, 9.0, 0.5))
-    mixed = [("tfidf_1", None, "ab ab", 2.0), ("status", 100.0, None, None), ("tfidf_0", None, "cut", 1.5), ("tfidf_2", None, "ab", 1.0), ("text_len", 1.0, None, None)]
-    mixed_tree = ("tfidf_0", 0.0, ("status", 1.0, ("tfidf_1", 0.5, -0.5, 1.5), ("text_len", 7.0, -1.0, 0.75)), 1.0)
+    url = [
+        ("url_len", 2.0, None, None),
+        ("num_dots", 0.0, None, None),
+        ("has_at", None, None, None),
+    ]
+    url_tree = (
+        "url_len",
+        10.0,
+        ("num_dots", 1.0, -1.0, ("url_len", 8.0, 0.25, 2.0)),
+        ("url_len", 4.0, 9.0, 0.5),
+    )
+    mixed = [
+        ("tfidf_1", None, "ab ab", 2.0),
+        ("status", 100.0, None, None),
+        ("tfidf_0", None, "cut", 1.5),
+        ("tfidf_2", None, "ab", 1.0),
+        ("text_len", 1.0, None, None),
+    ]
+    mixed_tree = (
+        "tfidf_0",
+        0.0,
+        ("status", 1.0, ("tfidf_1", 0.5, -0.5, 1.5), ("text_len", 7.0, -1.0, 0.75)),
+        1.0,
+    )
     return [
         bundle("url", 0.5, url, [url_tree, -0.5]),
         bundle("mixed", 0.4, mixed, [mixed_tree, ("text_len", 20.0, -0.25, 0.25)]),
@@ -238,7 +440,19 @@ ODD_TABLES = {
     "feed_lines": _feed_lines(),
     "ranking_lines": _ranking_lines(),
     "suffix_rules": [
-        *((rule, "public") for rule in ("test", "example", "com", "co.test", "*.zone.test", "!town.zone.test", "deep.*.wild.test", "가람.test")),
+        *(
+            (rule, "public")
+            for rule in (
+                "test",
+                "example",
+                "com",
+                "co.test",
+                "*.zone.test",
+                "!town.zone.test",
+                "deep.*.wild.test",
+                "가람.test",
+            )
+        ),
         ("hosted.example", "private"),
     ],
     "url_lists": _url_lists(),

@@ -67,5 +67,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert got.keys() == wanted.keys()
         differing = [name for name in got if not _same(got[name], wanted[name])]
-        assert not differing, f"{differing} differ:\n got  {str(got)[:900]}\n want {str(wanted)[:900]}"
+        assert (
+            not differing
+        ), f"{differing} differ:\n got  {str(got)[:900]}\n want {str(wanted)[:900]}"
     assert len(actual) == len(expected)

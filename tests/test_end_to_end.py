@@ -25,7 +25,9 @@ def test_a_restart_reuses_finished_stages(spark, small_dir, out_dir, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(end_to_end, "write_feature_table", fail)
         run_all(inputs, out_dir)
-    assert outputs.read(spark, f"{out_dir}/logs/features").select("status", "message").collect() == [("failed", "RuntimeError: stopped")]
+    assert outputs.read(spark, f"{out_dir}/logs/features").select(
+        "status", "message"
+    ).collect() == [("failed", "RuntimeError: stopped")]
     assert not outputs.exists(spark, f"{out_dir}/logs/reports")
 
     monkeypatch.setattr(end_to_end, "collect_crawl", fail)
@@ -33,10 +35,20 @@ def test_a_restart_reuses_finished_stages(spark, small_dir, out_dir, monkeypatch
     log = crawl.crawl_collect(tables)
     samples = len({row["sample_id"] for row in log} - {None})
     list_sizes = [len(lists.phish_list_build(tables)), len(lists.benign_list_build(tables))]
-    assert [row.rows_written for row in written] == [*list_sizes, len(log), samples, samples, samples, 11]
+    assert [row.rows_written for row in written] == [
+        *list_sizes,
+        len(log),
+        samples,
+        samples,
+        samples,
+        11,
+    ]
 
     monkeypatch.setattr(end_to_end, "train_suite", fail)
-    assert run_all(inputs._replace(feed_lines=None), out_dir, RunOptions(skip_lists=True)).collect() == written
+    assert (
+        run_all(inputs._replace(feed_lines=None), out_dir, RunOptions(skip_lists=True)).collect()
+        == written
+    )
     with pytest.raises(RuntimeError, match="stopped"):
         run_all(inputs, out_dir, RunOptions(training=replace(RunOptions().training, seed=1)))
 
@@ -45,21 +57,41 @@ def test_missing_inputs(spark, small_dir, empty_dir, out_dir, caplog):
     nothing = inputs_in(spark, empty_dir)
     with pytest.raises(FileNotFoundError, match="no phishing list"):
         run_all(nothing, out_dir, RunOptions(skip_lists=True))
-    only_feeds = nothing._replace(feed_lines=read_table(spark, small_dir, "feed_lines"), ranking_lines=None)
-    assert [row.rows_written for row in run_all(only_feeds, out_dir, RunOptions(phish_limit=3)).collect()] == [3, 0, 0, 0, 0, 0, 0]
+    only_feeds = nothing._replace(
+        feed_lines=read_table(spark, small_dir, "feed_lines"), ranking_lines=None
+    )
+    assert [
+        row.rows_written
+        for row in run_all(only_feeds, out_dir, RunOptions(phish_limit=3)).collect()
+    ] == [3, 0, 0, 0, 0, 0, 0]
     assert "no rankings" in caplog.text
 
 
 def test_commands_chain_from_raw_files_to_explanations(spark, small_dir, tmp_path):
     def run(command):
-        args = cli.parse_arguments(command.replace("DATA", small_dir).replace("WORK", str(tmp_path)).split())
+        args = cli.parse_arguments(
+            command.replace("DATA", small_dir).replace("WORK", str(tmp_path)).split()
+        )
         return args.run(spark, args).count()
 
-    (tmp_path / "feed.csv").write_text("url\nhttps://a.test/1\nhttps://www.a.test/2\nhttp://10.0.0.1/\n")
+    (tmp_path / "feed.csv").write_text(
+        "url\nhttps://a.test/1\nhttps://www.a.test/2\nhttp://10.0.0.1/\n"
+    )
     (tmp_path / "ranking.csv").write_text("1,b.test\n")
     (tmp_path / "suffixes.dat").write_text("test\n")
-    assert run("phish-list --feeds WORK/feed.csv --suffixes WORK/suffixes.dat --allow ip_host --out WORK/phish") == 2
-    assert run("benign-list --rankings WORK/ranking.csv --suffixes WORK/suffixes.dat --out WORK/benign") == 1
+    assert (
+        run(
+            "phish-list --feeds WORK/feed.csv --suffixes WORK/suffixes.dat --allow ip_host "
+            "--out WORK/phish"
+        )
+        == 2
+    )
+    assert (
+        run(
+            "benign-list --rankings WORK/ranking.csv --suffixes WORK/suffixes.dat --out WORK/benign"
+        )
+        == 1
+    )
     assert run("csv-lists --feeds WORK/feed.csv --out WORK/converted") == 3
     assert run("queue --phish WORK/phish --benign WORK/benign --out WORK/queue") == 3
     run(
@@ -69,10 +101,28 @@ def test_commands_chain_from_raw_files_to_explanations(spark, small_dir, tmp_pat
     samples = run("label --samples WORK/crawl/samples --out WORK/labels")
     assert run("backfill --folders WORK/folders --phish WORK/phish --out WORK/store") == samples
     assert run("extract --samples WORK/store --components 3 --out WORK/wide") == samples
-    assert run("audit --table WORK/wide/features --labels WORK/labels --suffixes WORK/suffixes.dat") == 1
-    assert run("train --table WORK/wide/features --labels WORK/labels --max-terms 10 --c-grid 1 --out WORK/models") == 5
+    assert (
+        run("audit --table WORK/wide/features --labels WORK/labels --suffixes WORK/suffixes.dat")
+        == 1
+    )
+    assert (
+        run(
+            "train --table WORK/wide/features --labels WORK/labels --max-terms 10 --c-grid 1 "
+            "--out WORK/models"
+        )
+        == 5
+    )
     models = "--models WORK/models/tree_models"
-    assert run(f"score --table WORK/wide/pages {models} --reduction WORK/wide/text_reduction --out WORK/scores") == 4 * samples
-    assert run(f"importance --table WORK/wide/features {models} --labels WORK/labels --out WORK/why") == 14 + 9 + 28 + 38
+    assert (
+        run(
+            f"score --table WORK/wide/pages {models} --reduction WORK/wide/text_reduction "
+            "--out WORK/scores"
+        )
+        == 4 * samples
+    )
+    assert (
+        run(f"importance --table WORK/wide/features {models} --labels WORK/labels --out WORK/why")
+        == 14 + 9 + 28 + 38
+    )
     assert run("export --table WORK/scores --key model --out WORK/csv") == 4 * samples
     assert run("query --name class_weights --data DATA") == 2

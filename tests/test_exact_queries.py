@@ -8,7 +8,10 @@ from tests.support import assert_same_rows
 
 QUERIES = all_queries()
 DEFINITIONS = {
-    name: getattr(module, name) for name in QUERIES for module in (lists, crawl, pages, models, metrics) if hasattr(module, name)
+    name: getattr(module, name)
+    for name in QUERIES
+    for module in (lists, crawl, pages, models, metrics)
+    if hasattr(module, name)
 }
 
 
@@ -21,7 +24,9 @@ def test_query_matches_its_definition(request, result_of, name, data):
     assert_same_rows(result_of(name, folder), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINITIONS if name not in ("explain_model", "shap_top_features")])
+@pytest.mark.parametrize(
+    "name", [name for name in DEFINITIONS if name not in ("explain_model", "shap_top_features")]
+)
 def test_query_on_empty_tables(result_of, empty_dir, name):
     assert_same_rows(result_of(name, empty_dir), DEFINITIONS[name](Tables(empty_dir)))
 

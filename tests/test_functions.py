@@ -16,32 +16,69 @@ from tests.odd_rows import ODD_TABLES
 from tests.support import assert_same_rows, records, table
 
 MARKUP = (
-    "<|>|<|>|/|</|<!|<?|<!--|-->|--|-|=|\"|'| | |\n|\xa0|a|<a|<A>|<form|<input |<iframe>|<script|<script>|</script>|</SCRIPT"
-    "|<style>|</style>|<template>|</template>| src=|http://|https://|&amp;|&|;|#|&#|x|65|not|lt|nbsp|Login|display:|none|가🔒"
+    "<|>|<|>|/|</|<!|<?|<!--|-->|--|-|=|\"|'| | |\n|\xa0|a|<a|<A>|<form|<input |<iframe>|<script"
+    "|<script>|</script>|</SCRIPT|<style>|</style>|<template>|</template>| src=|http://|https://"
+    "|&amp;|&|;|#|&#|x|65|not|lt|nbsp|Login|display:|none|가🔒"
 ).split("|")
-URL_PIECES = "http://|HTTPS://|//|/|/|.|.|:|@|?|#|;|[|]|a|co|test|.test|zone|town|*|!|80|8|1.2|.exe|&amp;| |\t|É|٣|bank".split("|")
-JSON_PIECES = '{|}|[|]|,|:|"label":|"status":|"url":|1|-|0|.5|e2|true|null|"|" 7"|\\|\n| '.split("|")
+URL_PIECES = (
+    "http://|HTTPS://|//|/|/|.|.|:|@|?|#|;|[|]|a|co|test|.test|zone|town|*|!|80|8|1.2|.exe|&amp;"
+    "| |\t|É|٣|bank"
+).split("|")
+JSON_PIECES = '{|}|[|]|,|:|"label":|"status":|"url":|1|-|0|.5|e2|true|null|"|" 7"|\\|\n| '.split(
+    "|"
+)
 
 
 def spliced(spark, pieces, column, count=4000, longest=14, pattern="{}"):
     chance = random.Random(1)
-    texts = {pattern.format("".join(chance.choices(pieces, k=chance.randint(0, longest)))) for _ in range(count)}
+    texts = {
+        pattern.format("".join(chance.choices(pieces, k=chance.randint(0, longest))))
+        for _ in range(count)
+    }
     return table(spark, f"{column} string", [(text,) for text in texts])
 
 
 def test_html_features_and_texts(spark):
-    pages = features.with_visible_text(features.with_html_features(spliced(spark, MARKUP, "html", 20_000))).drop("outline")
-    rows = records(pages.withColumns({"quick": html.quick_text_length(F.col("html")), "stripped": html.strip_tags("html")}))
+    pages = features.with_visible_text(
+        features.with_html_features(spliced(spark, MARKUP, "html", 20_000))
+    ).drop("outline")
+    rows = records(
+        pages.withColumns(
+            {"quick": html.quick_text_length(F.col("html")), "stripped": html.strip_tags("html")}
+        )
+    )
     for row in rows:
         page = row.pop("html")
         texts = {"quick": values.quick_text_length(page), "stripped": values.without_tags(page)}
-        assert row == values.html_features(page) | texts | {"visible_text": values.parse_page(page)[0]}, page
+        assert row == values.html_features(page) | texts | {
+            "visible_text": values.parse_page(page)[0]
+        }, page
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a x='", "<script", "<script>", "<style ", "<!--", "&", "&x;", "&#1", "<b>", "<article>"])
+@pytest.mark.parametrize(
+    "piece",
+    [
+        "<",
+        "<a ",
+        "<a x='",
+        "<script",
+        "<script>",
+        "<style ",
+        "<!--",
+        "&",
+        "&x;",
+        "&#1",
+        "<b>",
+        "<article>",
+    ],
+)
 def test_hostile_pages_take_linear_time(spark, piece):
     pages = table(spark, "html string", [(piece * 100_000,)])
-    extras = {"quick": html.quick_text_length(F.col("html")), "main": main_text("html"), "stripped": html.strip_tags("html")}
+    extras = {
+        "quick": html.quick_text_length(F.col("html")),
+        "main": main_text("html"),
+        "stripped": html.strip_tags("html"),
+    }
     started = time.monotonic()
     assert len(records(features.with_html_features(pages).withColumns(extras))) == 1
     assert time.monotonic() - started < 20
@@ -50,7 +87,9 @@ def test_hostile_pages_take_linear_time(spark, piece):
 def test_url_functions(spark):
     rules = table(spark, "suffix_rules", ODD_TABLES["suffix_rules"])
     url, rule_rows = F.col("url"), records(rules)
-    described = SuffixRules(rules).with_domain(features.with_url_features(spliced(spark, URL_PIECES, "url", 20_000, 9)), suffix="suffix")
+    described = SuffixRules(rules).with_domain(
+        features.with_url_features(spliced(spark, URL_PIECES, "url", 20_000, 9)), suffix="suffix"
+    )
     rows = records(described.withColumn("normalized", urls.normalize_url(url)))
     expected = [
         values.url_features(text)
@@ -63,32 +102,58 @@ def test_url_functions(spark):
 
 
 def test_rejection_flags(spark):
-    found = spliced(spark, [*URL_PIECES, ".3.4", "443", "/sshd", "\n"], "url", 20_000, 6, "http://{}")
+    found = spliced(
+        spark, [*URL_PIECES, ".3.4", "443", "/sshd", "\n"], "url", 20_000, 6, "http://{}"
+    )
     for row in records(found.withColumns(urls.rejection_flags(F.col("url")))):
         assert row == values.flags(row["url"]) | {"url": row["url"]}
 
 
 def test_csv_cells_undo_quoting(spark):
     chance = random.Random(1)
-    rows = [["".join(chance.choices('a,"\n ', k=chance.randint(0, 4))) for _ in range(chance.randint(1, 4))] for _ in range(2000)]
-    lines = [",".join('"' + cell.replace('"', '""') + '"' if cell.strip("a ") else cell for cell in row) for row in rows]
-    parsed = table(spark, "line string, wanted array<string>", zip(lines, rows)).withColumn("cells", csv_cells(F.col("line")))
+    rows = [
+        [
+            "".join(chance.choices('a,"\n ', k=chance.randint(0, 4)))
+            for _ in range(chance.randint(1, 4))
+        ]
+        for _ in range(2000)
+    ]
+    lines = [
+        ",".join('"' + cell.replace('"', '""') + '"' if cell.strip("a ") else cell for cell in row)
+        for row in rows
+    ]
+    parsed = table(spark, "line string, wanted array<string>", zip(lines, rows)).withColumn(
+        "cells", csv_cells(F.col("line"))
+    )
     assert records(parsed.where("cells != wanted")) == []
 
 
 def test_metadata_is_read_as_strict_json(spark):
     files = spliced(spark, JSON_PIECES, "content", 40_000, 5, '{{"label":{}}}')
     parsed = files.withColumn("meta", metadata.parse_metadata(F.col("content")))
-    for row in records(parsed.select("content", F.isnotnull("meta").alias("ok"), metadata.label_value(F.col("meta.label")).alias("label"))):
+    for row in records(
+        parsed.select(
+            "content",
+            F.isnotnull("meta").alias("ok"),
+            metadata.label_value(F.col("meta.label")).alias("label"),
+        )
+    ):
         meta = values.metadata(row["content"])
-        assert (row["ok"], row["label"]) == (meta is not None, values.label((meta or {}).get("label"))), row["content"]
+        assert (
+            (row["ok"], row["label"]) == (meta is not None, values.label((meta or {}).get("label")))
+        ), row["content"]
 
 
 def test_term_counts(spark):
-    texts = spliced(spark, ["ab", "AB", "c", " ", " ", "_", "́", "İ", "가", "𐐀", "½", "-", "\n"], "text", 2000)
+    texts = spliced(
+        spark, ["ab", "AB", "c", " ", " ", "_", "́", "İ", "가", "𐐀", "½", "-", "\n"], "text", 2000
+    )
     counted = grouped(records(terms.term_counts(texts.withColumn("id", F.col("text")))), "id")
     for row in records(texts):
-        assert {entry["term"]: entry["tf"] for entry in counted[row["text"]]} == values.count_terms(row["text"])
+        assert (
+            {entry["term"]: entry["tf"] for entry in counted[row["text"]]}
+            == values.count_terms(row["text"])
+        )
 
 
 PROSE = "This sentence is long enough to be taken for the running text of a page."
@@ -100,14 +165,20 @@ PROSE = "This sentence is long enough to be taken for the running text of a page
         (None, ""),
         ("<title>Only a title</title><nav><a href='/'>Home</a></nav><footer>Imprint</footer>", ""),
         (
-            f"<nav>Menu</nav><article><h1>Fish &amp; chips</h1><p>Very <b>go</b>od.</p><aside>Ad</aside></article><p>{PROSE}</p>",
+            "<nav>Menu</nav><article><h1>Fish &amp; chips</h1><p>Very <b>go</b>od.</p>"
+            f"<aside>Ad</aside></article><p>{PROSE}</p>",
             "Fish & chips\nVery good.",
         ),
         (
-            f"<header>{PROSE}</header><div><a>{PROSE}</a> | <a>Two</a></div><h2>News</h2><div>{PROSE}</div><div>Share</div><p>© {PROSE}</p>",
+            f"<header>{PROSE}</header><div><a>{PROSE}</a> | <a>Two</a></div><h2>News</h2>"
+            f"<div>{PROSE}</div><div>Share</div><p>© {PROSE}</p>",
             f"News\n{PROSE}",
         ),
-        (f"<p>Outside. {PROSE}</p><main><script>var x = '{PROSE}';</script><p>{PROSE} <a>More</a>", f"{PROSE} More"),
+        (
+            f"<p>Outside. {PROSE}</p><main><script>var x = '{PROSE}';</script>"
+            f"<p>{PROSE} <a>More</a>",
+            f"{PROSE} More",
+        ),
     ],
 )
 def test_main_text(spark, page, expected):

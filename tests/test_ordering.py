@@ -15,10 +15,14 @@ from tests.support import assert_same_rows, records, setting, table
 def test_running_totals_split_a_dominant_key(spark):
     chance = random.Random(1)
     rows = [("hot" if i % 4 else f"k{i % 7}", i * 10**12, chance.randint(0, 9)) for i in range(400)]
-    ranged = ordering.split_into_ranges(table(spark, "key string, at bigint, n int", rows), ["key"], ["at"])
+    ranged = ordering.split_into_ranges(
+        table(spark, "key string, at bigint, n int", rows), ["key"], ["at"]
+    )
     assert ranged.where("key = 'hot'").select(ordering.RANGE).distinct().count() > 2
     ranged = ordering.with_neighbours(ranged, ["key"], ["at"], F.col("n"))
-    summed = records(ordering.running_totals(ranged, ["key"], ["at"], so_far=F.col("n")).orderBy("at"))
+    summed = records(
+        ordering.running_totals(ranged, ["key"], ["at"], so_far=F.col("n")).orderBy("at")
+    )
     for group in grouped(summed, "key").values():
         amounts = [row["n"] for row in group]
         assert [row["so_far"] for row in group] == list(accumulate(amounts))
@@ -32,12 +36,16 @@ def test_top_is_the_same_by_ranges(spark, monkeypatch):
     merged = records(ordering.seeded_draw(ids, "id", 42, 120))
     monkeypatch.setattr(ordering, "MAX_TOP_CANDIDATES", 10)
     assert_same_rows(records(ordering.seeded_draw(ids, "id", 42, 120)), merged)
-    assert_same_rows(records(ordering.seeded_draw(ids, "id", 42, 0).where("position <= 120")), merged)
+    assert_same_rows(
+        records(ordering.seeded_draw(ids, "id", 42, 0).where("position <= 120")), merged
+    )
 
 
 def test_only_small_lookups_are_broadcast(spark):
     def plan(limit):
-        with setting(spark, joins.BROADCAST_LIMIT_SETTING, limit), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with setting(spark, joins.BROADCAST_LIMIT_SETTING, limit), setting(
+            spark, "spark.sql.autoBroadcastJoinThreshold", "-1"
+        ):
             joined = spark.range(1000).join(joins.broadcast_if_small(spark.range(100)), "id")
             return joined._jdf.queryExecution().executedPlan().toString()
 
@@ -45,8 +53,12 @@ def test_only_small_lookups_are_broadcast(spark):
     assert "Broadcast" not in plan("1000")
 
 
-@pytest.mark.parametrize("name", ["ranked_domains_read", "corpus_upsert", "errors_by_domain", "redirect_domain_shift"])
+@pytest.mark.parametrize(
+    "name", ["ranked_domains_read", "corpus_upsert", "errors_by_domain", "redirect_domain_shift"]
+)
 def test_results_do_not_depend_on_broadcasts(spark, odd_dir, name):
     expected = records(all_queries()[name](spark, odd_dir))
-    with setting(spark, joins.BROADCAST_LIMIT_SETTING, "0"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(spark, joins.BROADCAST_LIMIT_SETTING, "0"), setting(
+        spark, "spark.sql.autoBroadcastJoinThreshold", "-1"
+    ):
         assert_same_rows(records(all_queries()[name](spark, odd_dir)), expected)

@@ -14,14 +14,20 @@ from tests.support import records, setting, table
 
 def test_distinct_counts(spark):
     log = spark.range(300_000).selectExpr(
-        "int(nullif(id % 4, 3)) AS label", "IF(id % 3 = 0, '', concat('d', id % 30000)) AS domain", "string(id % 100000) AS url"
+        "int(nullif(id % 4, 3)) AS label",
+        "IF(id % 3 = 0, '', concat('d', id % 30000)) AS domain",
+        "string(id % 100000) AS url",
     )
     exact = {"all": (300_000, 20_000, 100_000), "unlabelled": (150_000, 10_000, 50_000)}
     estimates = {scope: counts for scope, *counts in sketches.crawl_coverage(log).collect()}
     assert estimates.keys() == {"all", "phish", "benign", "unlabelled"}
     for scope, counts in estimates.items():
         assert counts == pytest.approx(exact.get(scope, (75_000, 5000, 25_000)), rel=0.05)
-    assert sketches.crawl_coverage(log.where("domain = ''")).where("domains != 0 OR domains IS NULL").isEmpty()
+    assert (
+        sketches.crawl_coverage(log.where("domain = ''"))
+        .where("domains != 0 OR domains IS NULL")
+        .isEmpty()
+    )
 
 
 def test_ranking_metrics_on_hard_score_distributions(spark):
@@ -36,8 +42,16 @@ def test_ranking_metrics_on_hard_score_distributions(spark):
         "constant": F.lit(0.5),
         "interleaved": F.floor(F.rand(3) * 3000) + F.col("y_true") / 2,
     }
-    rows = spark.range(60_000).withColumn("y_true", y_true).withColumn("signal", F.randn(2) + F.col("y_true"))
-    scores = rows.withColumns(shapes).unpivot("y_true", list(shapes), "model", "score").withColumn("split", F.lit("test"))
+    rows = (
+        spark.range(60_000)
+        .withColumn("y_true", y_true)
+        .withColumn("signal", F.randn(2) + F.col("y_true"))
+    )
+    scores = (
+        rows.withColumns(shapes)
+        .unpivot("y_true", list(shapes), "model", "score")
+        .withColumn("split", F.lit("test"))
+    )
     exact = {row["model"]: row for row in records(ranking_metrics.ranking_summary(scores))}
     for row in records(sketches.ranking_metrics(scores)):
         assert row["positives"] == exact[row["model"]]["positives"]
@@ -47,7 +61,10 @@ def test_ranking_metrics_on_hard_score_distributions(spark):
 
 
 def test_ranking_metrics_of_few_rows_are_exact(spark, odd_dir):
-    estimated = {(row["model"], row["split"]): row for row in records(evaluation.approx_ranking_metrics(spark, odd_dir))}
+    estimated = {
+        (row["model"], row["split"]): row
+        for row in records(evaluation.approx_ranking_metrics(spark, odd_dir))
+    }
     for figure, definition in (("auc", metrics.roc_auc), ("ap", metrics.average_precision)):
         exact = {(row["model"], row["split"]): row[figure] for row in definition(Tables(odd_dir))}
         assert {key: row[figure] for key, row in estimated.items()} == pytest.approx(exact)
@@ -59,8 +76,15 @@ def test_frequent_terms_with_evictions(spark):
     exact = sum(map(values.count_terms, texts), Counter())
     error = exact.total() / tracked
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "10"):
-        found = records(sketches.frequent_terms(table(spark, "text string", zip(texts)).repartition(3), size, tracked))
-    assert len(exact) > 10 * tracked and sorted(row["term_rank"] for row in found) == list(range(1, size + 1))
+        found = records(
+            sketches.frequent_terms(
+                table(spark, "text string", zip(texts)).repartition(3), size, tracked
+            )
+        )
+    assert (
+        len(exact) > 10 * tracked
+        and sorted(row["term_rank"] for row in found) == list(range(1, size + 1))
+    )
     assert all(0 <= exact[row["term"]] - row["estimated_count"] <= error for row in found)
     rarest = min(exact.pop(row["term"]) for row in found)
     assert max(exact.values()) <= rarest + error
@@ -69,17 +93,32 @@ def test_frequent_terms_with_evictions(spark):
 @pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
 def test_frequent_terms_without_evictions_are_exact(spark, request, data):
     folder = request.getfixturevalue(data)
-    found = {row["term"]: row["estimated_count"] for row in records(text.approx_vocabulary(spark, folder))}
-    assert found == {row["term"]: row["corpus_count"] for row in pages.tfidf_vocabulary(Tables(folder))}
+    found = {
+        row["term"]: row["estimated_count"]
+        for row in records(text.approx_vocabulary(spark, folder))
+    }
+    assert found == {
+        row["term"]: row["corpus_count"] for row in pages.tfidf_vocabulary(Tables(folder))
+    }
 
 
 def test_feature_quantiles(spark, small_dir):
-    tables, profile = Tables(small_dir), records(features.approx_feature_quantiles(spark, small_dir))
+    tables, profile = (
+        Tables(small_dir),
+        records(features.approx_feature_quantiles(spark, small_dir)),
+    )
     assert len(profile) == 50
     for row in profile:
-        labelled = (page["id"] for page in pages.training_labels(tables) if page["label"] == row["label"])
+        labelled = (
+            page["id"] for page in pages.training_labels(tables) if page["label"] == row["label"]
+        )
         column = sorted(pages.scalars_by_page(tables)[page][row["feature"]] for page in labelled)
-        assert (row["pages"], row["min_value"], row["max_value"]) == pytest.approx((len(column), column[0], column[-1]))
+        assert (
+            (row["pages"], row["min_value"], row["max_value"])
+            == pytest.approx((len(column), column[0], column[-1]))
+        )
         for name, share in (("p05", 0.05), ("p50", 0.5), ("p95", 0.95)):
             at = int(share * len(column))
-            assert any(row[name] == pytest.approx(value) for value in column[max(0, at - 1) : at + 2])
+            assert any(
+                row[name] == pytest.approx(value) for value in column[max(0, at - 1) : at + 2]
+            )

@@ -17,4 +17,7 @@ def test_query_matches_its_sql(request, result_of, name, data):
         for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = database.sql(sql.definition(name))
-        assert_same_rows(result_of(name, folder), [dict(zip(expected.columns, row)) for row in expected.fetchall()])
+        assert_same_rows(
+            result_of(name, folder),
+            [dict(zip(expected.columns, row)) for row in expected.fetchall()],
+        )

@@ -46,56 +46,96 @@ def test_corpus_reduction(spark, request, data):
 def test_spectrum(spark, medium_dir):
     matrix = corpus_matrix(Tables(medium_dir), list(pages.terms_by_page(Tables(medium_dir))))
     spectrum = text.text_svd_spectrum(spark, medium_dir).toArrow().sort_by("component")
-    found, exact = spectrum["singular_value"].to_numpy(), np.linalg.svd(matrix, compute_uv=False)[:200]
-    assert found[:10] == pytest.approx(exact[:10], rel=0.001) and found == pytest.approx(exact, rel=0.05)
-    assert spectrum["energy_share"].to_numpy() == pytest.approx(np.cumsum(found**2) / matrix.any(axis=1).sum())
+    found, exact = (
+        spectrum["singular_value"].to_numpy(),
+        np.linalg.svd(matrix, compute_uv=False)[:200],
+    )
+    assert (
+        found[:10] == pytest.approx(exact[:10], rel=0.001)
+        and found == pytest.approx(exact, rel=0.05)
+    )
+    assert (
+        spectrum["energy_share"].to_numpy()
+        == pytest.approx(np.cumsum(found**2) / matrix.any(axis=1).sum())
+    )
 
 
 def test_held_out_pages_do_not_shape_the_reduction(spark, small_dir):
     tables, rows = Tables(small_dir), records(text.text_svd_heldout(spark, small_dir))
-    assert {row["id"]: row["split"] for row in rows} == {row["id"]: row["split"] for row in pages.domain_group_split(tables)}
+    assert {row["id"]: row["split"] for row in rows} == {
+        row["id"]: row["split"] for row in pages.domain_group_split(tables)
+    }
     train = [row for row in rows if row["split"] == "train"]
     vocabulary = pages.train_vocabulary(tables, 5000)
-    train_matrix, matrix = (weight_matrix(tables, [row["id"] for row in part], vocabulary) for part in (train, rows))
+    train_matrix, matrix = (
+        weight_matrix(tables, [row["id"] for row in part], vocabulary) for part in (train, rows)
+    )
     assert_good_reduction(train, train_matrix)
     components = np.linalg.lstsq(train_matrix, np.array([row["svd"] for row in train]))[0]
     assert np.allclose(matrix @ components, [row["svd"] for row in rows], atol=1e-7)
 
 
-@pytest.mark.parametrize(("texts", "expected"), [(["word", "", None], [[1.0], [0.0], [0.0]]), (["a", "b"], [[], []])])
+@pytest.mark.parametrize(
+    ("texts", "expected"), [(["word", "", None], [[1.0], [0.0], [0.0]]), (["a", "b"], [[], []])]
+)
 def test_fewer_than_two_terms_pass_through(spark, out_dir, texts, expected):
     rows = table(spark, "text string", zip(texts))
-    assert [row[0] for row in rows.select(svd.fit_reduction(rows, out_dir).column()).collect()] == expected
+    assert (
+        [row[0] for row in rows.select(svd.fit_reduction(rows, out_dir).column()).collect()]
+        == expected
+    )
 
 
 def test_feature_table(spark, odd_dir):
     samples = crawl.sample_folder_load(Tables(odd_dir))
-    expected = [pages.scalar_row(page) | {"text": row["text"]} for page, row in zip(samples, pages.text_rows(samples))]
+    expected = [
+        pages.scalar_row(page) | {"text": row["text"]}
+        for page, row in zip(samples, pages.text_rows(samples))
+    ]
     rows = records(features.feature_table_build(spark, odd_dir))
     assert len({len(row.pop("svd")) for row in rows}) == 1
     assert_same_rows(rows, expected)
 
 
-@pytest.mark.parametrize(("max_terms", "components", "width"), [(40, 0, 40), (1001, 0, 200), (40, 7, 7), (40, 200, 39)])
+@pytest.mark.parametrize(
+    ("max_terms", "components", "width"), [(40, 0, 40), (1001, 0, 200), (40, 7, 7), (40, 200, 39)]
+)
 def test_feature_table_width(spark, small_dir, out_dir, max_terms, components, width):
-    built = build_feature_table(read_table(spark, small_dir, "sample_files"), out_dir, FeatureOptions(max_terms, components))
+    built = build_feature_table(
+        read_table(spark, small_dir, "sample_files"), out_dir, FeatureOptions(max_terms, components)
+    )
     assert {len(row["svd"]) for row in records(built.table)} == {width}
 
 
 def test_main_text_table_leaves_out_footers_and_scripts(spark, small_dir):
-    plain = {row["id"]: row["text"] for row in pages.text_rows(crawl.sample_folder_load(Tables(small_dir)))}
-    main = {row["id"]: row["text"] for row in records(features.main_text_feature_table(spark, small_dir))}
+    plain = {
+        row["id"]: row["text"]
+        for row in pages.text_rows(crawl.sample_folder_load(Tables(small_dir)))
+    }
+    main = {
+        row["id"]: row["text"]
+        for row in records(features.main_text_feature_table(spark, small_dir))
+    }
     assert main.keys() == plain.keys() and sum(map(bool, main.values())) > 0.8 * len(main)
     for before, after in (("&copy;", "©"), ("window.", "window.")):
-        assert any(before in text for text in plain.values()) and not any(after in text for text in main.values())
+        assert (
+            any(before in text for text in plain.values())
+            and not any(after in text for text in main.values())
+        )
 
 
 def test_no_samples_write_no_feature_table(spark, empty_dir, out_dir, caplog):
-    assert build_feature_table(read_table(spark, empty_dir, "sample_files"), out_dir).table.isEmpty()
+    assert build_feature_table(
+        read_table(spark, empty_dir, "sample_files"), out_dir
+    ).table.isEmpty()
     assert not outputs.exists(spark, f"{out_dir}/features") and "no samples" in caplog.text
 
 
 def test_a_corpus_without_text_gets_a_placeholder(spark, out_dir):
-    files = [(page, name, None, content) for page in "ab" for name, content in (("page.html", "<p> </p>"), ("page.meta.json", "{}"))]
+    files = [
+        (page, name, None, content)
+        for page in "ab"
+        for name, content in (("page.html", "<p> </p>"), ("page.meta.json", "{}"))
+    ]
     built = build_feature_table(table(spark, "sample_files", files), out_dir).table
     assert built.select("text", "svd").collect() == [("dummy", [1.0])] * 2

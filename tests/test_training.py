@@ -11,8 +11,9 @@ from lurescope.jobs import training
 from lurescope.jobs.features import wide_features
 from lurescope.jobs.scoring import score_pages
 from lurescope.models import boosting, logistic, shapley
-from lurescope.models.forest import LEAF, probability
+from lurescope.models.forest import LEAF
 from lurescope.models.inputs import plain_inputs
+from lurescope.models.log_odds import probability
 from lurescope.models.svd import load_reduction
 from lurescope.models.training_set import TrainingSet
 from lurescope.plans import explanation
@@ -29,9 +30,19 @@ SCHEMA = "id string, domain string, label int, " + ", ".join(f"{name} double" fo
 
 def synthetic_rows(size):
     random = np.random.default_rng(5)
-    signed, count, sparse = random.normal(size=size), random.integers(0, 5, size), random.random(size).clip(0.7) - 0.7
-    labels = random.random(size) < probability(-3 * (signed < -0.5) * (count > 1) + 12 * sparse + signed - 0.7)
-    return [(f"p{i}", f"d{i}", int(label), *map(float, row), 3.0) for i, (label, *row) in enumerate(zip(labels, signed, count, sparse))]
+    signed, count, sparse = (
+        random.normal(size=size),
+        random.integers(0, 5, size),
+        random.random(size).clip(0.7) - 0.7,
+    )
+    labels = (
+        random.random(size)
+        < probability(-3 * (signed < -0.5) * (count > 1) + 12 * sparse + signed - 0.7)
+    )
+    return [
+        (f"p{i}", f"d{i}", int(label), *map(float, row), 3.0)
+        for i, (label, *row) in enumerate(zip(labels, signed, count, sparse))
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +72,10 @@ def test_reported_losses_are_those_of_the_stored_trees(data, fitted):
         matrix, labels = arrays(data, split)
         for count in (1, 7, kept):
             margins = first_trees(fitted.forest, count).margins(matrix)
-            assert fitted.losses[count - 1, column] == pytest.approx(np.mean(np.logaddexp(0, margins) - labels * margins))
+            assert (
+                fitted.losses[count - 1, column]
+                == pytest.approx(np.mean(np.logaddexp(0, margins) - labels * margins))
+            )
 
 
 def test_every_tree_is_a_shrunken_newton_step(data, fitted):
@@ -75,20 +89,29 @@ def test_every_tree_is_a_shrunken_newton_step(data, fitted):
         starts_a_scan = count % boosting.BoostingOptions().trees_per_scan == 0
         tolerance = 1e-5 if starts_a_scan else 0.05 * np.abs(leaves).max()
         for value in np.unique(leaves):
-            gradient, hessian = (weights * [chance - labels, chance * (1 - chance)])[:, leaves == value].sum(axis=1)
+            gradient, hessian = (weights * [chance - labels, chance * (1 - chance)])[
+                :, leaves == value
+            ].sum(axis=1)
             assert value == pytest.approx(-0.05 * gradient / (hessian + 1), abs=tolerance)
 
 
 def test_gains_follow_the_signal(fitted):
-    assert fitted.splits.tolist() == np.bincount(fitted.forest.feature[fitted.forest.feature != LEAF], minlength=4).tolist()
+    assert (
+        fitted.splits.tolist()
+        == np.bincount(fitted.forest.feature[fitted.forest.feature != LEAF], minlength=4).tolist()
+    )
     assert fitted.gains[0] > fitted.gains[1] > fitted.gains[3] == 0
 
 
-def test_boosting_does_not_depend_on_partitioning_or_cached_blocks(spark, data, fitted, monkeypatch):
+def test_boosting_does_not_depend_on_partitioning_or_cached_blocks(
+    spark, data, fitted, monkeypatch
+):
     reduce = boosting.Blocks.reduce
 
     def reduce_after_losing_the_cache(blocks, *functions):
-        blocks._blocks._jrdd.rdd().unpersist(True).persist(spark._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK())
+        blocks._blocks._jrdd.rdd().unpersist(True).persist(
+            spark._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
+        )
         return reduce(blocks, *functions)
 
     monkeypatch.setattr(boosting.Blocks, "reduce", reduce_after_losing_the_cache)
@@ -97,7 +120,9 @@ def test_boosting_does_not_depend_on_partitioning_or_cached_blocks(spark, data,
     monkeypatch.setattr("lurescope.models.blocks.MERGE_FAN_IN", 3)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "97"):
         shuffled = replace(data, rows=data.rows.repartition(7, "signed"))
-        again = boosting.fit_boosted_trees(shuffled, plain_inputs(NAMES), boosting.BoostingOptions(max_trees=62))
+        again = boosting.fit_boosted_trees(
+            shuffled, plain_inputs(NAMES), boosting.BoostingOptions(max_trees=62)
+        )
     assert np.array_equal(again.losses, fitted.losses[:62])
 
 
@@ -118,76 +143,151 @@ def exact_text_model(matrix, labels, c):
     """Newton's method, in the span of the training rows."""
     basis = np.linalg.svd(matrix, full_matrices=False).Vh
     inputs = np.column_stack([matrix @ basis.T, np.ones(len(matrix))])
-    weights, penalty = c * (len(labels) / 2 / np.bincount(labels))[labels], np.diag([1.0] * len(basis) + [0.0])
+    weights, penalty = (
+        c * (len(labels) / 2 / np.bincount(labels))[labels],
+        np.diag([1.0] * len(basis) + [0.0]),
+    )
     point = np.zeros(len(penalty))
     for _ in range(30):
         chance = probability(inputs @ point)
         hessian = penalty + inputs.T * (weights * chance * (1 - chance)) @ inputs
-        point -= np.linalg.solve(hessian, penalty @ point + inputs.T @ (weights * (chance - labels)))
+        point -= np.linalg.solve(
+            hessian, penalty @ point + inputs.T @ (weights * (chance - labels))
+        )
     return basis.T @ point[:-1], point[-1]
 
 
 def text_arrays(tables, rows):
-    matrix = weight_matrix(tables, [row["id"] for row in rows], pages.train_vocabulary(tables, 80_000, 2))
+    matrix = weight_matrix(
+        tables, [row["id"] for row in rows], pages.train_vocabulary(tables, 80_000, 2)
+    )
     return matrix, np.array([row["label"] for row in rows])
 
 
 def test_text_models_reach_the_exact_minimum(spark, small_dir):
-    tables, scored = Tables(small_dir), grouped(records(queries.train_text_logistic_grid(spark, small_dir)), "model")
-    assert sorted(scored) == sorted(f"lr_text_C{c}" for c in ("0p01", "0p03", "0p1", "0p3", "1p0", "3p0", "10p0"))
+    tables, scored = (
+        Tables(small_dir),
+        grouped(records(queries.train_text_logistic_grid(spark, small_dir)), "model"),
+    )
+    assert (
+        sorted(scored)
+        == sorted(f"lr_text_C{c}" for c in ("0p01", "0p03", "0p1", "0p3", "1p0", "3p0", "10p0"))
+    )
     for rows in scored.values():
-        coefficients, intercept = exact_text_model(*text_arrays(tables, pages.in_split(tables, "train")), rows[0]["c"])
-        assert sorted(row["id"] for row in rows) == sorted(row["id"] for row in pages.in_split(tables, "val", "test"))
+        coefficients, intercept = exact_text_model(
+            *text_arrays(tables, pages.in_split(tables, "train")), rows[0]["c"]
+        )
+        assert (
+            sorted(row["id"] for row in rows)
+            == sorted(row["id"] for row in pages.in_split(tables, "val", "test"))
+        )
         exact = probability(text_arrays(tables, rows)[0] @ coefficients + intercept)
         assert [row["score"] for row in rows] == pytest.approx(exact, rel=1e-3)
 
 
 def test_linear_importance(spark, small_dir):
-    tables, found = Tables(small_dir), explanation.linear_shap_importance(spark, small_dir).toArrow().sort_by("term")
+    tables, found = (
+        Tables(small_dir),
+        explanation.linear_shap_importance(spark, small_dir).toArrow().sort_by("term"),
+    )
     train, labels = text_arrays(tables, pages.in_split(tables, "train"))
     test, _ = text_arrays(tables, pages.in_split(tables, "test"))
     coefficients = found["coefficient"].to_numpy()
     assert np.allclose(coefficients, exact_text_model(train, labels, 1.0)[0], atol=2e-4)
     assert np.allclose(found["mean_weight"], train.mean(axis=0))
-    assert np.allclose(found["mean_abs_shap"], np.abs(coefficients * (test - train.mean(axis=0))).mean(axis=0))
+    assert np.allclose(
+        found["mean_abs_shap"], np.abs(coefficients * (test - train.mean(axis=0))).mean(axis=0)
+    )
 
 
 def test_suite_quality_and_reloaded_models(spark, medium_dir, out_dir):
-    corpus, page_labels = (read_table(spark, medium_dir, name) for name in ("collected_pages", "page_labels"))
+    corpus, page_labels = (
+        read_table(spark, medium_dir, name) for name in ("collected_pages", "page_labels")
+    )
     features = wide_features(corpus, out_dir).withColumn("label", F.lit(0))
-    summary = {row["model"]: row for row in records(training.train_suite(features, page_labels, out_dir).table)}
-    floors = {"url_only": 0.7, "html_only": 0.75, "all_numeric": 0.82, "text_numeric": 0.82, "lr_text_C10p0": 0.75}
-    assert len(summary) == 11 and all(summary[model]["auc"] > floor for model, floor in floors.items())
-    assert {row["train_rows"] for row in summary.values()} == {len(pages.in_split(Tables(medium_dir), "train"))}
+    summary = {
+        row["model"]: row
+        for row in records(training.train_suite(features, page_labels, out_dir).table)
+    }
+    floors = {
+        "url_only": 0.7,
+        "html_only": 0.75,
+        "all_numeric": 0.82,
+        "text_numeric": 0.82,
+        "lr_text_C10p0": 0.75,
+    }
+    assert (
+        len(summary) == 11 and all(summary[model]["auc"] > floor for model, floor in floors.items())
+    )
+    assert {row["train_rows"] for row in summary.values()} == {
+        len(pages.in_split(Tables(medium_dir), "train"))
+    }
     for report in ("class_report", "confusion_matrix", "roc_curve", "pr_curve"):
-        assert outputs.read(spark, f"{out_dir}/reports/{report}").select("model").distinct().count() == 11
-    importance = outputs.read(spark, f"{out_dir}/gain_importance").groupBy("model").agg(F.max("gain_rank"))
+        assert (
+            outputs.read(spark, f"{out_dir}/reports/{report}").select("model").distinct().count()
+            == 11
+        )
+    importance = (
+        outputs.read(spark, f"{out_dir}/gain_importance").groupBy("model").agg(F.max("gain_rank"))
+    )
     assert dict(importance.collect()) == {"url_only": 14, "html_only": 9, "all_numeric": 225}
 
-    predicted, test_features = (outputs.read(spark, f"{out_dir}/{name}") for name in ("reports/test_predictions", "test_features"))
+    predicted, test_features = (
+        outputs.read(spark, f"{out_dir}/{name}")
+        for name in ("reports/test_predictions", "test_features")
+    )
     is_text_model = F.col("model").startswith("lr_")
-    bundles, reduction = outputs.read(spark, f"{out_dir}/tree_models"), load_reduction(spark, f"{out_dir}/text_reduction")
-    from_html = score_pages(corpus.join(test_features, "id", "left_semi"), bundles, f"{out_dir}/again", reduction).table
+    bundles, reduction = (
+        outputs.read(spark, f"{out_dir}/tree_models"),
+        load_reduction(spark, f"{out_dir}/text_reduction"),
+    )
+    from_html = score_pages(
+        corpus.join(test_features, "id", "left_semi"), bundles, f"{out_dir}/again", reduction
+    ).table
     assert_same_rows(
         records(from_html.drop("margin")),
-        records(predicted.where(~is_text_model).selectExpr("model", "id", "score", "y_pred AS predicted")),
+        records(
+            predicted.where(~is_text_model).selectExpr(
+                "model", "id", "score", "y_pred AS predicted"
+            )
+        ),
+    )
+    from_text = logistic.score_texts(
+        test_features, *training.load_text_models(spark, out_dir), ["id"]
+    )
+    assert_same_rows(
+        records(from_text.drop("c")),
+        records(predicted.where(is_text_model).select("model", "id", "score")),
     )
-    from_text = logistic.score_texts(test_features, *training.load_text_models(spark, out_dir), ["id"])
-    assert_same_rows(records(from_text.drop("c")), records(predicted.where(is_text_model).select("model", "id", "score")))
 
 
 def test_test_labels_never_reach_a_model(data, out_dir):
-    flipped = data.rows.withColumn("label", F.when(F.col("split") == "test", 1 - F.col("label")).otherwise(F.col("label")))
+    flipped = data.rows.withColumn(
+        "label", F.when(F.col("split") == "test", 1 - F.col("label")).otherwise(F.col("label"))
+    )
     options = training.TrainingOptions(boosting=boosting.BoostingOptions(max_trees=30))
-    honest, misled = (training.train_tree_models(each, ["all_numeric"], out_dir, options) for each in (data, replace(data, rows=flipped)))
-    assert sorted(honest.scores.drop("label").collect()) == sorted(misled.scores.drop("label").collect())
+    honest, misled = (
+        training.train_tree_models(each, ["all_numeric"], out_dir, options)
+        for each in (data, replace(data, rows=flipped))
+    )
+    assert (
+        sorted(honest.scores.drop("label").collect())
+        == sorted(misled.scores.drop("label").collect())
+    )
     validation = records(honest.scores.where("split = 'val'").withColumnRenamed("label", "y_true"))
-    assert honest.models[0].threshold == misled.models[0].threshold == metrics.best_f1(validation)["threshold"]
+    assert (
+        honest.models[0].threshold
+        == misled.models[0].threshold
+        == metrics.best_f1(validation)["threshold"]
+    )
 
 
 def test_suite_without_text_or_label_table(spark, out_dir):
     features = table(spark, SCHEMA, synthetic_rows(60))
-    assert {row.model for row in training.train_suite(features, None, out_dir).table.collect()} == set(training.NUMERIC_MODELS)
+    assert (
+        {row.model for row in training.train_suite(features, None, out_dir).table.collect()}
+        == set(training.NUMERIC_MODELS)
+    )
     with pytest.raises(ValueError, match="label"):
         training.train_suite(features.drop("label"), None, out_dir)
 
@@ -196,16 +296,30 @@ def test_suite_without_text_or_label_table(spark, out_dir):
 def test_suite_survives_empty_and_one_class_splits(spark, out_dir, domains, classes):
     rows = [(f"p{i}", f"d{i % domains}", i % classes, i, f"some words {i % 4}0") for i in range(40)]
     features = table(spark, "id string, domain string, label int, url_len int, body string", rows)
-    summary = records(training.train_suite(features, None, out_dir, training.TrainingOptions(c_grid=[1]), "body").table)
+    summary = records(
+        training.train_suite(
+            features, None, out_dir, training.TrainingOptions(c_grid=[1]), "body"
+        ).table
+    )
     assert len(summary) == 5
-    assert all((row["auc"] is None) == (classes == 1) and 0 <= row["accuracy"] <= 1 for row in summary)
+    assert all(
+        (row["auc"] is None) == (classes == 1) and 0 <= row["accuracy"] <= 1 for row in summary
+    )
 
 
 def test_loss_curve_and_unlabelled_pages(spark, odd_dir):
     curve = records(queries.early_stopping_curve(spark, odd_dir).orderBy("round_no"))
-    assert [row for row in curve if row["is_best"]] == [min(curve, key=lambda row: row["val_loss"])] == [curve[-51]]
+    assert (
+        [row for row in curve if row["is_best"]]
+        == [min(curve, key=lambda row: row["val_loss"])]
+        == [curve[-51]]
+    )
     scored = records(queries.score_unlabelled_pages(spark, odd_dir))
-    unlabelled = {row["id"]: row["label_status"] for row in pages.training_labels(Tables(odd_dir)) if row["label"] is None}
+    unlabelled = {
+        row["id"]: row["label_status"]
+        for row in pages.training_labels(Tables(odd_dir))
+        if row["label"] is None
+    }
     assert {row["id"]: row["label_status"] for row in scored} == unlabelled
     assert all(row["predicted"] == (row["score"] >= row["threshold"]) for row in scored)
 
@@ -215,4 +329,7 @@ def test_contributions_of_a_trained_model_add_up(spark, small_dir):
     assert explained.keys() == {row["id"] for row in pages.in_split(Tables(small_dir), "test")}
     for rows in explained.values():
         assert len(rows) == 225
-        assert rows[0]["base_value"] + sum(row["shap_value"] for row in rows) == pytest.approx(rows[0]["margin"], abs=1e-9)
+        assert (
+            rows[0]["base_value"] + sum(row["shap_value"] for row in rows)
+            == pytest.approx(rows[0]["margin"], abs=1e-9)
+        )
