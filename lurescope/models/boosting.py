@@ -107,7 +107,7 @@ class _ShapeGrower:
         self.finished: list[Shape] = []
 
     def grow(self, histograms: np.ndarray) -> None:
-        """Add a level to every growing shape, retire the oldest if it is full, and start another."""
+        """Add a level to every growing shape, retire the oldest if full, and start another."""
         open_nodes = iter(histograms.swapaxes(0, 1))
         for i, (shape, allowed) in enumerate(zip(self.growing, self._allowed)):
             level = islice(open_nodes, len(shape) + 1)

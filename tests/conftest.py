@@ -10,6 +10,14 @@ from lurescope.session import build_session
 from tests.odd_rows import ODD_TABLES
 from tests.support import records, write_tables
 
+# The tests spend their time on planning, compiling and creating files, not on data.
+MANY_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -23,9 +31,8 @@ def spark():
         "spark.sql.execution.arrow.localRelationThreshold": "0",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4]", settings | MANY_TINY_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lurescope.jobs import training
 from lurescope.jobs.features import wide_features
-from lurescope.jobs.scoring import score_pages
+from lurescope.jobs.scoring import Preparation, score_pages
 from lurescope.models import boosting, logistic, shapley
 from lurescope.models.forest import LEAF
 from lurescope.models.inputs import plain_inputs
@@ -79,20 +79,22 @@ def test_reported_losses_are_those_of_the_stored_trees(data, fitted):
 
 
 def test_every_tree_is_a_shrunken_newton_step(data, fitted):
-    """The first tree of a scan has exact gradients. The others have them to second order."""
+    """The loss is expanded to second order around the margins at the start of the tree's scan."""
     matrix, labels = arrays(data, "train")
     weights, forest = np.where(labels, data.tree_weight, 1), fitted.forest
     assert data.tree_weight > 1
+    prior = np.log(np.average(labels, weights=weights) / np.average(1 - labels, weights=weights))
+    margins = [np.full(len(labels), prior)]
+    margins += [first_trees(forest, count).margins(matrix) for count in range(1, 30)]
     for count in range(1, 30):
-        chance = probability(first_trees(forest, count).margins(matrix))
+        scanned = margins[count - count % boosting.BoostingOptions().trees_per_scan]
+        chance = probability(scanned)
+        hessians = weights * chance * (1 - chance)
+        gradients = weights * (chance - labels) + hessians * (margins[count] - scanned)
         leaves = forest._replace(roots=forest.roots[count : count + 1]).margins(matrix)
-        starts_a_scan = count % boosting.BoostingOptions().trees_per_scan == 0
-        tolerance = 1e-5 if starts_a_scan else 0.05 * np.abs(leaves).max()
         for value in np.unique(leaves):
-            gradient, hessian = (weights * [chance - labels, chance * (1 - chance)])[
-                :, leaves == value
-            ].sum(axis=1)
-            assert value == pytest.approx(-0.05 * gradient / (hessian + 1), abs=tolerance)
+            gradient, hessian = gradients[leaves == value].sum(), hessians[leaves == value].sum()
+            assert value == pytest.approx(-0.05 * gradient / (hessian + 1), abs=1e-5)
 
 
 def test_gains_follow_the_signal(fitted):
@@ -242,7 +244,10 @@ def test_suite_quality_and_reloaded_models(spark, medium_dir, out_dir):
         load_reduction(spark, f"{out_dir}/text_reduction"),
     )
     from_html = score_pages(
-        corpus.join(test_features, "id", "left_semi"), bundles, f"{out_dir}/again", reduction
+        corpus.join(test_features, "id", "left_semi"),
+        bundles,
+        f"{out_dir}/again",
+        Preparation(reduction=reduction),
     ).table
     assert_same_rows(
         records(from_html.drop("margin")),
