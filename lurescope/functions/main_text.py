@@ -62,7 +62,7 @@ def main_text(html: Column | str) -> Column:
     """The content blocks of a page, one per line; empty if it has none."""
 
     def content(body: Column) -> Column:
-        articles = F.regexp_extract(body, r"(?is)<!article>(?:.*<!/article>(?!.*<!article>)|.*)", 0)
+        articles = F.regexp_extract(body, r"(?is)<!article>(?:.*<!/article>|.*)", 0)
         region = F.when(body.rlike("(?i)<!main>"), _spans(body, "main"))
         blocks = _text_blocks(region.otherwise(without_elements(body, "header")))
         guessed = once(

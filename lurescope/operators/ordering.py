@@ -50,6 +50,13 @@ def split_into_ranges(table: DataFrame, keys: Sequence[str], order: Order) -> Da
     )
 
 
+def _join_per_range(ranged: DataFrame, per_range: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join with one range to a task. Hashing would pile them on some tasks and leave others idle."""
+    partitions = shuffle_partitions(ranged.sparkSession)
+    left, right = (side.repartitionById(partitions, RANGE) for side in (ranged, per_range))
+    return left.join(right.hint("shuffle_hash"), [*keys, RANGE])
+
+
 def running_totals(
     ranged: DataFrame, keys: Sequence[str], order: Order, **amounts: Column
 ) -> DataFrame:
@@ -77,7 +84,7 @@ def running_totals(
         name: F.col(f"{name}_start") + F.sum(amount).over(up_to_row)
         for name, amount in amounts.items()
     }
-    joined = ranged.join(starts, [*keys, RANGE])
+    joined = _join_per_range(ranged, starts, keys)
     return joined.withColumns(running).drop(RANGE, *(f"{name}_start" for name in amounts))
 
 
@@ -95,7 +102,7 @@ def with_neighbours(
         "previous": F.coalesce(F.lag(value).over(rows), "previous"),
         "next": F.coalesce(F.lead(value).over(rows), "next"),
     }
-    return ranged.join(beyond_the_ends, [*keys, RANGE]).withColumns(neighbours)
+    return _join_per_range(ranged, beyond_the_ends, keys).withColumns(neighbours)
 
 
 def numbered(table: DataFrame, order: Order, name: str, keys: Sequence[str] = ()) -> DataFrame:
