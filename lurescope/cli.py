@@ -147,10 +147,8 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, store and evaluate all models on a feature table."""
-    table, page_labels = (
-        _table(spark, args.table, ["id"]),
-        args.labels and _labels(spark, args.labels),
-    )
+    table = _table(spark, args.table, ["id"])
+    page_labels = args.labels and _labels(spark, args.labels)
     return training.train_suite(
         table, page_labels, args.out, _training_options(args), args.text_column
     ).table

@@ -29,49 +29,43 @@ def _spans(page_outline: Column, name: str) -> Column:
 
 
 def _plain(fragment: Column) -> Column:
-    text = once(
-        F.regexp_replace(F.regexp_replace(fragment, "(?i)<!br>", " "), MARKER, ""), decode_entities
-    )
-    return squeeze(text)
+    with_breaks = F.regexp_replace(fragment, "(?i)<!br>", " ")
+    return squeeze(once(F.regexp_replace(with_breaks, MARKER, ""), decode_entities))
 
 
-def _text_blocks(region: Column) -> Column:
-    """The texts of a region's blocks, leaving out those that are mostly links."""
+def _text_unless_links(block: Column) -> Column:
+    least_length = F.length(_plain(_spans(block, "a"))) / MAX_LINK_DENSITY
+    return once(_plain(block), lambda text: F.when(F.length(text) > least_length, text))
 
-    def unless_links(block: Column) -> Column:
-        link_length = F.length(_plain(_spans(block, "a")))
-        return once(
-            _plain(block),
-            lambda text: F.when(link_length < F.length(text) * MAX_LINK_DENSITY, text),
-        )
 
-    blocks = F.split(region, rf"(?i)(?:<!/?(?:{_BLOCKS})>\s*+)++")
-    return F.array_compact(F.transform(blocks, unless_links))
+def _text_blocks(region: Column) -> Column:
+    """The texts of a region's blocks, leaving out those that are mostly links."""
+    blocks = F.split(region, rf"(?i)<!/?(?:{_BLOCKS})>\s*+")
+    return F.array_compact(F.transform(F.array_remove(blocks, ""), _text_unless_links))
 
 
 def _prose_and_headings(blocks: Column) -> Column:
     """Keep the long blocks and the short ones that lead into a long one."""
-    return F.filter(
-        blocks,
-        lambda text, i: F.greatest(F.length(text), F.length(F.get(blocks, i + 1)))
-        >= MIN_PROSE_LENGTH,
-    )
 
+    def is_content(text: Column, i: Column) -> Column:
+        return F.greatest(F.length(text), F.length(F.get(blocks, i + 1))) >= MIN_PROSE_LENGTH
 
-def main_text(html: Column | str) -> Column:
-    """The content blocks of a page, one per line; empty if it has none."""
+    return F.filter(blocks, is_content)
 
-    def content(body: Column) -> Column:
-        articles = F.regexp_extract(body, r"(?is)<!article>(?:.*<!/article>|.*)", 0)
-        region = F.when(body.rlike("(?i)<!main>"), _spans(body, "main"))
-        blocks = _text_blocks(region.otherwise(without_elements(body, "header")))
-        guessed = once(
-            F.filter(blocks, lambda text: ~text.rlike(_LEGAL_NOTICE)), _prose_and_headings
-        )
-        return once(
-            _text_blocks(articles),
-            lambda marked: F.when(F.size(marked) > 0, marked).otherwise(guessed),
-        )
 
+def _guessed_content(body: Column) -> Column:
+    main = F.when(body.rlike("(?i)<!main>"), _spans(body, "main"))
+    blocks = _text_blocks(main.otherwise(without_elements(body, "header")))
+    return once(F.filter(blocks, lambda text: ~text.rlike(_LEGAL_NOTICE)), _prose_and_headings)
+
+
+def _content(body: Column) -> Column:
+    articles = _text_blocks(F.regexp_extract(body, r"(?is)<!article>(?:.*<!/article>|.*)", 0))
+    guess = _guessed_content(body)
+    return once(articles, lambda blocks: F.when(F.size(blocks) > 0, blocks).otherwise(guess))
+
+
+def main_text(html: Column | str) -> Column:
+    """The content blocks of a page, one per line; empty if it has none."""
     body = once(outline(html), lambda page: without_elements(page, _FURNITURE))
-    return F.array_join(once(body, content), "\n")
+    return F.array_join(once(body, _content), "\n")

@@ -72,10 +72,8 @@ class SplitPoints(NamedTuple):
                     np.searchsorted(counts.cumsum(), counts.sum() * np.arange(1, wanted) / wanted)
                 ]
             chosen.append(np.union1d(values, [0.0]))
-        feature, value = (
-            np.repeat(np.arange(width), [len(each) for each in chosen]),
-            np.concatenate(chosen),
-        )
+        feature = np.repeat(np.arange(width), [len(each) for each in chosen])
+        value = np.concatenate(chosen)
         first, end = (np.searchsorted(feature, feature, side) for side in ("left", "right"))
         place, is_negative = np.arange(len(value)), value < 0
         return cls(

@@ -8,6 +8,7 @@ import operator
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lurescope.functions.text import tokens
@@ -22,7 +23,9 @@ SEED = 42
 
 _OVERSAMPLING = 24
 _MAX_PASSES = 10
-_ENERGY_TOLERANCE = 0.01
+_LEADING_COMPONENTS = 10
+_LEADING_TOLERANCE = 0.01
+_MEAN_TOLERANCE = 0.04
 _NOISE_FLOOR = 1e-11
 
 
@@ -46,44 +49,58 @@ def _new_directions(vectors: np.ndarray, basis: np.ndarray, floor: float) -> np.
     return np.ascontiguousarray(directions - basis @ (basis.T @ directions))
 
 
-def decompose(
-    texts: DataFrame, vocabulary: Vocabulary, count: int, seed: int = SEED
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The top `count` right singular vectors, their values and the number of non-zero rows.
+class Decomposition(NamedTuple):
+    """Right singular vectors as columns and their squared values, both zero beyond the rank."""
 
-    Vectors and values beyond the rank of the matrix are zero.
-    """
-    context = texts.sparkSession.sparkContext
-    basis = images = np.zeros((vocabulary.size, 0))
-    start = np.random.default_rng(seed).standard_normal((vocabulary.size, count + _OVERSAMPLING))
-    directions, captured = _new_directions(start, basis, 0.0), 0.0
-    with Blocks(texts.select(tokens("text")), lambda batch: [vocabulary.weigh(batch[0])]) as blocks:
-        for _ in range(_MAX_PASSES):
-            shared = context.broadcast(directions)
-            image = blocks.reduce(
-                lambda rows: rows.transposed().times(rows.times(shared.value)), operator.iadd
-            )
-            shared.destroy()
-            basis, images = np.hstack([basis, directions]), np.hstack([images, image])
-            energies, rotation = np.linalg.eigh(basis.T @ images)
-            energies, rotation = energies[::-1][:count], rotation[:, ::-1][:, :count]
-            gained, captured = energies.sum() - captured, energies.sum()
-            if gained <= _ENERGY_TOLERANCE * captured:
-                break
-            directions = _new_directions(image, basis, _NOISE_FLOOR * energies[0])
-            if not directions.size:
-                break
-        filled_rows = blocks.reduce(
-            lambda rows: np.count_nonzero(np.diff(rows.starts)), operator.add
-        )
+    vectors: np.ndarray
+    energies: np.ndarray
+
+
+def _times_gram_matrix(blocks: Blocks, context: SparkContext, vectors: np.ndarray) -> np.ndarray:
+    """`AᵀA @ vectors` in one pass over the rows of A."""
+    shared = context.broadcast(vectors)
+    product = blocks.reduce(
+        lambda rows: rows.transposed().times(rows.times(shared.value)), operator.iadd
+    )
+    shared.destroy()
+    return product
+
+
+def _best_within(basis: np.ndarray, images: np.ndarray, count: int) -> Decomposition:
+    """The strongest directions that `basis` spans, given `images = AᵀA @ basis`."""
+    energies, rotation = np.linalg.eigh(basis.T @ images)
+    energies, vectors = energies[::-1][:count], basis @ rotation[:, ::-1][:, :count].copy()
     in_rank = energies > _NOISE_FLOOR * energies[0]
-    vectors = basis @ rotation
     signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(count)])
-    return (
-        np.where(in_rank, vectors * signs, 0.0),
-        np.sqrt(np.where(in_rank, energies, 0.0)),
-        int(filled_rows),
-    )
+    return Decomposition(np.where(in_rank, vectors * signs, 0.0), np.where(in_rank, energies, 0.0))
+
+
+def _has_settled(before: np.ndarray, energies: np.ndarray) -> bool:
+    """Whether the last pass added little to each component, measured against its own energy.
+
+    Their sum would settle too early where the copies of one page make up a single huge component.
+    """
+    gained = 1 - before[energies > 0] / energies[energies > 0]
+    leading = gained[:_LEADING_COMPONENTS]
+    return leading.max() <= _LEADING_TOLERANCE and gained.mean() <= _MEAN_TOLERANCE
+
+
+def decompose(blocks: Blocks, context: SparkContext, width: int, count: int) -> Decomposition:
+    """The top `count` components of a matrix of `SparseRows` blocks with `width` columns."""
+    basis = images = np.zeros((width, 0))
+    start = np.random.default_rng(SEED).standard_normal((width, count + _OVERSAMPLING))
+    directions, before = _new_directions(start, basis, 0.0), np.zeros(count)
+    for _ in range(_MAX_PASSES):
+        image = _times_gram_matrix(blocks, context, directions)
+        basis, images = np.hstack([basis, directions]), np.hstack([images, image])
+        best = _best_within(basis, images, count)
+        if _has_settled(before, best.energies):
+            break
+        directions = _new_directions(image, basis, _NOISE_FLOOR * best.energies[0])
+        if not directions.size:
+            break
+        before = best.energies
+    return best
 
 
 def fit_reduction(
@@ -106,17 +123,20 @@ def fit_components(
     spark = texts.sparkSession
     count = min(components, vocabulary.size - 1)
     if count > 0:
-        vectors, values, filled_rows = decompose(texts, vocabulary, count)
+        words = texts.select(tokens("text").alias("words"))
+        with Blocks(words, lambda batch: [vocabulary.weigh(batch["words"])]) as blocks:
+            vectors, energies = decompose(blocks, spark.sparkContext, vocabulary.size, count)
+            total_energy = blocks.reduce(lambda rows: np.square(rows.values).sum(), operator.add)
     else:
-        vectors, values, filled_rows = np.eye(vocabulary.size), np.zeros(0), 1
+        vectors, energies, total_energy = np.eye(vocabulary.size), np.zeros(0), 1.0
     loadings = {
         "term_index": np.arange(vocabulary.size, dtype=np.int32),
         "loadings": to_lists(vectors),
     }
     spectrum = {
-        "component": np.arange(len(values), dtype=np.int32),
-        "singular_value": values,
-        "energy_share": np.cumsum(values**2) / filled_rows,
+        "component": np.arange(len(energies), dtype=np.int32),
+        "singular_value": np.sqrt(energies),
+        "energy_share": np.cumsum(energies) / total_energy,
     }
     outputs.replace(outputs.from_columns(spark, loadings), f"{path}/components")
     outputs.replace(outputs.from_columns(spark, spectrum), f"{path}/spectrum")

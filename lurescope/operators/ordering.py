@@ -51,7 +51,7 @@ def split_into_ranges(table: DataFrame, keys: Sequence[str], order: Order) -> Da
 
 
 def _join_per_range(ranged: DataFrame, per_range: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join with one range to a task. Hashing would pile them on some tasks and leave others idle."""
+    """Join with one range to a task. Hashing would pile them up and leave some tasks idle."""
     partitions = shuffle_partitions(ranged.sparkSession)
     left, right = (side.repartitionById(partitions, RANGE) for side in (ranged, per_range))
     return left.join(right.hint("shuffle_hash"), [*keys, RANGE])
@@ -115,13 +115,14 @@ def top(table: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
     """The first `limit` rows (0 means all), numbered from 1 in the column `name`.
 
     Spark's top-k merges `limit` candidates from every partition in one task. Where that would be
-    too many, the rows are numbered range by range instead.
+    too many, the rows are numbered range by range instead. The window sees only the kept rows.
     """
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    if 0 < limit * shuffle_partitions(table.sparkSession) <= MAX_TOP_CANDIDATES:
+    partitions = shuffle_partitions(table.sparkSession)
+    if 0 < limit * partitions <= MAX_TOP_CANDIDATES:
         place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        return table.orderBy(*order).limit(limit).withColumn(name, place)
+        return table.coalesce(partitions).orderBy(*order).limit(limit).withColumn(name, place)
     everything = numbered(table, order, name)
     return everything.where(F.col(name) <= limit) if limit else everything
 

@@ -35,10 +35,9 @@ def _is_among_first(groups: DataFrame, seed: int, percent: int) -> Column:
     if not wanted:
         return F.lit(False)
     at = int(ends.searchsorted(wanted))
-    in_bucket = groups.where(bucket == sizes["bucket"][at].as_py()).select(
-        digest.alias("digest"), key
-    )
-    last = in_bucket.orderBy(F.desc("digest"), key.desc()).offset(int(ends[at]) - wanted).first()
+    in_bucket = groups.where(bucket == sizes["bucket"][at].as_py()).withColumn("digest", digest)
+    beyond_the_cut = int(ends[at]) - wanted
+    last = in_bucket.orderBy(F.desc("digest"), key.desc()).offset(beyond_the_cut).first()
     return (digest < last.digest) | ((digest == last.digest) & (key <= last.group_key))
 
 
@@ -52,9 +51,8 @@ def with_split(labelled: DataFrame, seed: int = SEED) -> DataFrame:
     groups = checkpoint(labelled.select("group_key").distinct())
     in_train = _is_among_first(groups, seed, TRAIN_PERCENT)
     in_val = _is_among_first(groups.where(~in_train), seed + 1, VAL_PERCENT_OF_REST)
-    return labelled.withColumn(
-        "split", F.when(in_train, "train").when(in_val, "val").otherwise("test")
-    )
+    split = F.when(in_train, "train").when(in_val, "val").otherwise("test")
+    return labelled.withColumn("split", split)
 
 
 def split_pages(pages: DataFrame, page_labels: DataFrame, seed: int = SEED) -> DataFrame:
@@ -76,9 +74,7 @@ def split_audit(pages: DataFrame, assignment: DataFrame, rules: SuffixRules) ->
         F.count("*").alias("domain_groups"),
         F.max("pages").alias("largest_group"),
     )
-    landings = rules.with_domain(pages.select("id", landing_url().alias("url"))).where(
-        F.col("domain") != ""
-    )
+    landings = rules.with_domain(pages.select("id", landing_url().alias("url")))
     presence = F.array(
         *(
             F.struct(F.lit(name).alias("split"), F.count_if(split == name).alias("pages"))
@@ -86,7 +82,8 @@ def split_audit(pages: DataFrame, assignment: DataFrame, rules: SuffixRules) ->
         )
     )
     leaks = (
-        landings.join(assignment, "id")
+        landings.where(F.col("domain") != "")
+        .join(assignment, "id")
         .groupBy("domain")
         .agg(F.filter(presence, lambda entry: entry.pages > 0).alias("presence"))
         .where(F.size("presence") > 1)
@@ -132,6 +129,5 @@ def explanation_draws(
         drawn = seeded_draw(pages.select("id"), "id", seed, size)
         return drawn.select(F.lit(role).alias("role"), "id", F.col("position").cast("int"))
 
-    return draw("sample", SEED, sample_size).unionByName(
-        draw("background", BACKGROUND_SEED, background_size)
-    )
+    sample = draw("sample", SEED, sample_size)
+    return sample.unionByName(draw("background", BACKGROUND_SEED, background_size))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lurescope.operators.domains import group_key
 from lurescope.operators.joins import broadcast_if_small
-from lurescope.operators.ordering import first_per_key
 from lurescope.operators.ranking_metrics import KEYS, class_counts, is_usable, ranking_summary
 from lurescope.sources.scratch import checkpoint
 
@@ -62,12 +61,10 @@ def grid_counts(histogram: DataFrame) -> DataFrame:
 
 def best_f1_thresholds(scores: DataFrame) -> DataFrame:
     """Each model's candidate with the best F1 on the validation split; the lowest on ties."""
-    counts = grid_counts(grid_histogram(scores.where(F.col("split") == "val"))).withColumn(
-        "shortfall", -F.col("f1")
-    )
-    return first_per_key(
-        counts, ["model"], ["shortfall", "threshold"], ["f1", "tp", "fp", "fn"]
-    ).drop("shortfall")
+    counts = grid_counts(grid_histogram(scores.where(F.col("split") == "val")))
+    candidate = F.struct("threshold", "f1", "tp", "fp", "fn")
+    best = F.max_by(candidate, F.struct("f1", -F.col("step")))
+    return counts.groupBy("model").agg(best.alias("best")).select("model", "best.*")
 
 
 def predictions(scores: DataFrame) -> DataFrame:

@@ -17,10 +17,8 @@ def crawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_resume_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the listed URLs that still have no stored page."""
-    url_lists, log = (
-        read_table(spark, data_dir, "url_lists"),
-        read_table(spark, data_dir, "fetch_log"),
-    )
+    url_lists = read_table(spark, data_dir, "url_lists")
+    log = read_table(spark, data_dir, "fetch_log")
     return write_resume_lists(url_lists, log, scratch_folder(spark, "resume-lists")).table
 
 
@@ -46,10 +44,8 @@ def collector_text_len(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a crawl's pages, log and run summaries, and return one log row per settled probe."""
     rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
-    probes, attempts = (
-        read_table(spark, data_dir, "url_probes"),
-        read_table(spark, data_dir, "render_attempts"),
-    )
+    probes = read_table(spark, data_dir, "url_probes")
+    attempts = read_table(spark, data_dir, "render_attempts")
     log = collect_crawl(probes, attempts, rules, scratch_folder(spark, "crawl")).table
     return log.select(
         "probe_id",
@@ -71,10 +67,8 @@ def crawl_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each crawl run has come: its URLs stored, failed and still pending."""
     rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
-    probes, attempts = (
-        read_table(spark, data_dir, "url_probes"),
-        read_table(spark, data_dir, "render_attempts"),
-    )
+    probes = read_table(spark, data_dir, "url_probes")
+    attempts = read_table(spark, data_dir, "render_attempts")
     return crawl.run_summary(probes, crawl.settled_fetches(probes, attempts, rules))
 
 

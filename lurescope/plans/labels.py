@@ -26,10 +26,8 @@ def label_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in missing sample labels from the URL lists, and give the outcome per sample."""
-    files, url_lists = (
-        read_table(spark, data_dir, "sample_files"),
-        read_table(spark, data_dir, "url_lists"),
-    )
+    files = read_table(spark, data_dir, "sample_files")
+    url_lists = read_table(spark, data_dir, "url_lists")
     return backfill_labels(files, url_lists, scratch_folder(spark, "backfill")).table
 
 

@@ -19,17 +19,13 @@ def bundle_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every stored model's margin, score and class for every page."""
-    pages, bundles = (
-        read_table(spark, data_dir, "collected_pages"),
-        read_table(spark, data_dir, "model_bundles"),
-    )
+    pages = read_table(spark, data_dir, "collected_pages")
+    bundles = read_table(spark, data_dir, "model_bundles")
     return scoring.score_pages(pages, bundles, scratch_folder(spark, "predictions")).table
 
 
 def score_feed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of every feed URL before it is crawled, by the models that read only the URL."""
-    feed_lines, bundles = (
-        read_table(spark, data_dir, "feed_lines"),
-        read_table(spark, data_dir, "model_bundles"),
-    )
+    feed_lines = read_table(spark, data_dir, "feed_lines")
+    bundles = read_table(spark, data_dir, "model_bundles")
     return scoring.score_feed_urls(feed_lines, bundles)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lurescope.operators.domains import SuffixRules
 from lurescope.sources.scratch import scratch_folder
-from lurescope.sources.tables import read_table, stream_table
+from lurescope.sources.tables import read_table, spread, stream_table
 from lurescope.streaming.crawl_log import track_fetch_health, track_url_state
 from lurescope.streaming.feeds import track_feed_domains
 from lurescope.streaming.samples import ingest_samples
@@ -29,10 +29,9 @@ def stream_sample_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per stored model and page that it flags."""
-    pages, bundles = (
-        stream_table(spark, data_dir, "collected_pages"),
-        read_table(spark, data_dir, "model_bundles"),
-    )
+    backlog = read_table(spark, data_dir, "collected_pages")
+    pages = spread(stream_table(spark, data_dir, "collected_pages"), sized_like=backlog)
+    bundles = read_table(spark, data_dir, "model_bundles")
     return alert_on_pages(pages, bundles, scratch_folder(spark, "alerts")).when_done()
 
 

@@ -33,17 +33,22 @@ def stream_table(
     return reader.parquet(path)
 
 
-def spread(table: DataFrame, key: str = "id") -> DataFrame:
-    """Give every core a share of an input that is too small to be split by the scan.
-
-    Use it ahead of costly per-row work. Inputs that already fill the cluster are not shuffled.
-    """
-    if table.isStreaming:
-        return table
+def fills_the_cluster(table: DataFrame) -> bool:
+    """False if the table comes from files so few and small that a scan leaves cores idle."""
     spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = table.inputFiles()
+    cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
     if not 0 < len(files) < cores:
-        return table
+        return True
     size = sum(filesystem.file_size(spark, unquote(file)) for file in files)
-    return table.repartition(cores, key) if size < cores * SMALLEST_SPLIT_BYTES else table
+    return size >= cores * SMALLEST_SPLIT_BYTES
+
+
+def spread(table: DataFrame, key: str = "id", sized_like: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a small input, ahead of costly per-row work.
+
+    Inputs that already fill the cluster are not shuffled. A stream has no size of its own, so it
+    is judged by the table `sized_like`.
+    """
+    if fills_the_cluster(table if sized_like is None else sized_like):
+        return table
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)

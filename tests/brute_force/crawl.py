@@ -45,11 +45,9 @@ def crawl_resume_queue(tables):
 
 
 def _verdict(probe):
-    head, get, content_type = (
-        probe["head_status"],
-        probe["get_status"],
-        (probe["content_type"] or "").lower(),
-    )
+    head = probe["head_status"]
+    get = probe["get_status"]
+    content_type = (probe["content_type"] or "").lower()
     if not values.is_http(probe["url"]):
         return "not_http"
     if head is None and get is None:

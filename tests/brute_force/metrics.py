@@ -168,10 +168,8 @@ def classification_report(tables):
         pairs, classes = _pairs(rows), []
         for label in (0, 1):
             hits, support = pairs.count((label, label)), sum(y_true == label for y_true, _ in pairs)
-            precision, recall = (
-                _ratio(hits, sum(y_pred == label for _, y_pred in pairs)),
-                _ratio(hits, support),
-            )
+            precision = _ratio(hits, sum(y_pred == label for _, y_pred in pairs))
+            recall = _ratio(hits, support)
             classes.append({"precision": precision, "recall": recall, "support": support})
             classes[-1]["f1"] = _ratio(2 * precision * recall, precision + recall)
             yield {"model": model, "entry": str(label)} | classes[-1]

@@ -187,10 +187,8 @@ def score_feed_urls(tables):
 def shap_values(tables):
     for bundle, model_leaves, pages in _applied(tables):
         background = [pages[page] for page in _drawn(tables, "background")]
-        explain, margins = (
-            explainer(model_leaves, background),
-            [margin(model_leaves, inputs) for inputs in background],
-        )
+        explain = explainer(model_leaves, background)
+        margins = [margin(model_leaves, inputs) for inputs in background]
         for page in _drawn(tables, "sample"):
             key = {"model": bundle["model"], "id": page, "base_value": fmean(margins)}
             for name, value in explain(pages[page]).items():

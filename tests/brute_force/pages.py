@@ -285,10 +285,8 @@ def tfidf_heldout_transform(tables):
 
 @definition
 def train_design_matrix(tables):
-    vocabulary, scales = (
-        train_vocabulary(tables, 5000),
-        {row["feature"]: row["scale"] for row in scaler_stats(tables)},
-    )
+    vocabulary = train_vocabulary(tables, 5000)
+    scales = {row["feature"]: row["scale"] for row in scaler_stats(tables)}
     for page in domain_group_split(tables) if scales else ():
         text = _weight_rows(terms_by_page(tables)[page["id"]], vocabulary)
         features = {f"tfidf_{row['term_index']}": row["weight"] for row in text}

@@ -266,11 +266,9 @@ def _fetch_log():
         ": odd",
         "Precheck:x",
     ]
-    domains, labels, prechecks = (
-        ["hot.test", "hot.test", "", None, "Hot.test"],
-        [0, 1, -1, None, 1, 1],
-        ["ok", "fail", "ok", None],
-    )
+    domains = ["hot.test", "hot.test", "", None, "Hot.test"]
+    labels = [0, 1, -1, None, 1, 1]
+    prechecks = ["ok", "fail", "ok", None]
     rows = [
         (
             i % 2,

@@ -103,10 +103,8 @@ def test_frequent_terms_without_evictions_are_exact(spark, request, data):
 
 
 def test_feature_quantiles(spark, small_dir):
-    tables, profile = (
-        Tables(small_dir),
-        records(features.approx_feature_quantiles(spark, small_dir)),
-    )
+    tables = Tables(small_dir)
+    profile = records(features.approx_feature_quantiles(spark, small_dir))
     assert len(profile) == 50
     for row in profile:
         labelled = (

@@ -5,6 +5,7 @@ import pytest
 
 from lurescope.jobs.features import FeatureOptions, build_feature_table
 from lurescope.models import svd
+from lurescope.models.tfidf import projected
 from lurescope.plans import features, text
 from lurescope.sources import outputs
 from lurescope.sources.tables import read_table
@@ -46,10 +47,8 @@ def test_corpus_reduction(spark, request, data):
 def test_spectrum(spark, medium_dir):
     matrix = corpus_matrix(Tables(medium_dir), list(pages.terms_by_page(Tables(medium_dir))))
     spectrum = text.text_svd_spectrum(spark, medium_dir).toArrow().sort_by("component")
-    found, exact = (
-        spectrum["singular_value"].to_numpy(),
-        np.linalg.svd(matrix, compute_uv=False)[:200],
-    )
+    found = spectrum["singular_value"].to_numpy()
+    exact = np.linalg.svd(matrix, compute_uv=False)[:200]
     assert (
         found[:10] == pytest.approx(exact[:10], rel=0.001)
         and found == pytest.approx(exact, rel=0.05)
@@ -60,6 +59,18 @@ def test_spectrum(spark, medium_dir):
     )
 
 
+def test_copies_of_one_page_do_not_hide_the_weaker_components(spark, out_dir):
+    random = np.random.default_rng(1)
+    texts = [" ".join(f"w{i}" for i in random.integers(0, 900, 30)) for _ in range(1500)]
+    rows = table(spark, "text string", zip(texts + ["the same kit"] * 30_000))
+    vocabulary = svd.fit_reduction(rows, out_dir, max_terms=905, components=20).vocabulary
+    weights = rows.limit(len(texts)).select(projected(vocabulary, np.eye(vocabulary.size)))
+    exact = np.linalg.svd([row[0] for row in weights.collect()], compute_uv=False)
+    spectrum = outputs.read(spark, f"{out_dir}/spectrum").toArrow().sort_by("component")
+    expected = [np.sqrt(30_000), *exact[:19]]
+    assert spectrum["singular_value"].to_pylist() == pytest.approx(expected, rel=0.01)
+
+
 def test_held_out_pages_do_not_shape_the_reduction(spark, small_dir):
     tables, rows = Tables(small_dir), records(text.text_svd_heldout(spark, small_dir))
     assert {row["id"]: row["split"] for row in rows} == {

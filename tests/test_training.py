@@ -30,11 +30,9 @@ SCHEMA = "id string, domain string, label int, " + ", ".join(f"{name} double" fo
 
 def synthetic_rows(size):
     random = np.random.default_rng(5)
-    signed, count, sparse = (
-        random.normal(size=size),
-        random.integers(0, 5, size),
-        random.random(size).clip(0.7) - 0.7,
-    )
+    signed = random.normal(size=size)
+    count = random.integers(0, 5, size)
+    sparse = random.random(size).clip(0.7) - 0.7
     labels = (
         random.random(size)
         < probability(-3 * (signed < -0.5) * (count > 1) + 12 * sparse + signed - 0.7)
@@ -145,10 +143,8 @@ def exact_text_model(matrix, labels, c):
     """Newton's method, in the span of the training rows."""
     basis = np.linalg.svd(matrix, full_matrices=False).Vh
     inputs = np.column_stack([matrix @ basis.T, np.ones(len(matrix))])
-    weights, penalty = (
-        c * (len(labels) / 2 / np.bincount(labels))[labels],
-        np.diag([1.0] * len(basis) + [0.0]),
-    )
+    weights = c * (len(labels) / 2 / np.bincount(labels))[labels]
+    penalty = np.diag([1.0] * len(basis) + [0.0])
     point = np.zeros(len(penalty))
     for _ in range(30):
         chance = probability(inputs @ point)
@@ -167,10 +163,8 @@ def text_arrays(tables, rows):
 
 
 def test_text_models_reach_the_exact_minimum(spark, small_dir):
-    tables, scored = (
-        Tables(small_dir),
-        grouped(records(queries.train_text_logistic_grid(spark, small_dir)), "model"),
-    )
+    tables = Tables(small_dir)
+    scored = grouped(records(queries.train_text_logistic_grid(spark, small_dir)), "model")
     assert (
         sorted(scored)
         == sorted(f"lr_text_C{c}" for c in ("0p01", "0p03", "0p1", "0p3", "1p0", "3p0", "10p0"))
@@ -188,10 +182,8 @@ def test_text_models_reach_the_exact_minimum(spark, small_dir):
 
 
 def test_linear_importance(spark, small_dir):
-    tables, found = (
-        Tables(small_dir),
-        explanation.linear_shap_importance(spark, small_dir).toArrow().sort_by("term"),
-    )
+    tables = Tables(small_dir)
+    found = explanation.linear_shap_importance(spark, small_dir).toArrow().sort_by("term")
     train, labels = text_arrays(tables, pages.in_split(tables, "train"))
     test, _ = text_arrays(tables, pages.in_split(tables, "test"))
     coefficients = found["coefficient"].to_numpy()
@@ -239,10 +231,8 @@ def test_suite_quality_and_reloaded_models(spark, medium_dir, out_dir):
         for name in ("reports/test_predictions", "test_features")
     )
     is_text_model = F.col("model").startswith("lr_")
-    bundles, reduction = (
-        outputs.read(spark, f"{out_dir}/tree_models"),
-        load_reduction(spark, f"{out_dir}/text_reduction"),
-    )
+    bundles = outputs.read(spark, f"{out_dir}/tree_models")
+    reduction = load_reduction(spark, f"{out_dir}/text_reduction")
     from_html = score_pages(
         corpus.join(test_features, "id", "left_semi"),
         bundles,
