@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from lurescope.session import ship_package, shuffle_partitions
+from lurescope.session import ship_package
 from lurescope.sources.scratch import shared_folder
 
 TASKS_PER_CORE = 2
@@ -36,9 +36,7 @@ class Blocks:
         spark = table.sparkSession
         shared_folder(spark)
         ship_package(spark)
-        tasks = max(
-            TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
-        )
+        tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
         packed = table.coalesce(tasks).mapInArrow(serialize, "block binary")
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(
             StorageLevel.MEMORY_AND_DISK

@@ -55,7 +55,8 @@ class BoostingOptions:
     """Training stops after `patience` trees without a lower validation loss.
 
     Each shape may use a random `feature_share` of the features. A scan yields `trees_per_scan`
-    trees, whose shapes are chosen among the last `shapes_on_offer`.
+    trees, whose shapes are chosen among the last `shapes_on_offer`. What a task sends per scan
+    grows with the leaves and the features, and is kept to `max_sums_per_task` numbers.
     """
 
     learning_rate: float = 0.05
@@ -67,11 +68,18 @@ class BoostingOptions:
     min_leaf_hessian: float = 2.0
     trees_per_scan: int = 5
     shapes_on_offer: int = 8
+    max_sums_per_task: int = 5_000_000
     seed: int = 42
 
-    def depth_for(self, train_rows: int) -> int:
-        """Trees get about the cube root of the row count in leaves, up to `max_leaves`."""
-        return min(max(2, round(math.log2(train_rows) / 3)), self.max_leaves.bit_length() - 1)
+    def depth_for(self, train_rows: int, candidates: int) -> int:
+        """Trees get about the cube root of the row count in leaves, within both upper limits."""
+
+        def fits(leaves: int) -> bool:
+            sums = 2 * leaves * candidates + (self.shapes_on_offer * leaves) ** 2
+            return leaves <= self.max_leaves and sums <= self.max_sums_per_task
+
+        wanted = max(2, round(math.log2(train_rows) / 3))
+        return next((depth for depth in range(wanted, 1, -1) if fits(2**depth)), 1)
 
     def loss_drop(self, sums: np.ndarray) -> np.ndarray:
         """What a full Newton step saves in loss, for rows with these gradient and hessian sums."""
@@ -163,7 +171,8 @@ def _boost(
     blocks: Blocks, points: Broadcast, data: TrainingSet, options: BoostingOptions
 ) -> Iterator[_Step]:
     """An endless run of measured steps."""
-    shapes = _ShapeGrower(points.value, options.depth_for(data.size("train")), options)
+    depth = options.depth_for(data.size("train"), len(points.value.feature))
+    shapes = _ShapeGrower(points.value, depth, options)
     not_in_margins, unmeasured = [], []
     while True:
         new_trees = [step.tree for step in unmeasured]

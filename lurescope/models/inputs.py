@@ -1,6 +1,8 @@
 """The inputs of a tree model, read in the same way for training, scoring and explaining."""
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -72,27 +74,36 @@ def numeric_feature_names(table: DataFrame) -> list[str]:
     return names
 
 
-def _sql_for(name: str, columns: dict[str, bool]) -> str | None:
-    column, _, index = name.rpartition("_")
+def _locate(name: str, columns: dict[str, bool]) -> tuple[str, int | None] | None:
+    """The column that holds a feature and, if that is an array, the feature's place in it."""
     if columns.get(name) is False:
-        return f"`{name.replace('`', '``')}`"
-    if columns.get(column) and index.isdecimal():
-        return f"get(`{column.replace('`', '``')}`, {int(index)})"
-    return None
+        return name, None
+    column, _, index = name.rpartition("_")
+    return (column, int(index)) if columns.get(column) and index.isdecimal() else None
 
 
 def missing_features(table: DataFrame, inputs: ModelInputs) -> list[str]:
     """The inputs that the table cannot supply."""
     columns = _numeric_columns(table)
     missing_terms = () if "text" in table.columns else inputs.term_names
-    return [*(name for name in inputs.numeric_names if not _sql_for(name, columns)), *missing_terms]
+    return [*(name for name in inputs.numeric_names if not _locate(name, columns)), *missing_terms]
 
 
 def numeric_values(table: DataFrame, names: Sequence[str]) -> Column:
     """The named features as one array of doubles, with null and NaN as 0."""
     columns = _numeric_columns(table)
-    values = (f"nanvl(coalesce(double({_sql_for(name, columns)}), 0D), 0D)" for name in names)
-    return F.expr(f"array({', '.join(values)})").cast("array<double>")
+    runs = [F.array().cast("array<double>")]
+    for column, places in groupby((_locate(name, columns) for name in names), itemgetter(0)):
+        quoted = f"`{column.replace('`', '``')}`"
+        if columns[column]:
+            # A loop, because compiling one expression for each of hundreds of items takes seconds.
+            indexes = ", ".join(str(index) for _, index in places)
+            runs.append(F.expr(f"transform(array({indexes}), _i -> double(get({quoted}, _i)))"))
+        else:
+            runs += [F.expr(f"array(double({quoted}))") for _ in places]
+    return F.transform(
+        F.concat(*runs), lambda value: F.nanvl(F.coalesce(value, F.lit(0.0)), F.lit(0.0))
+    )
 
 
 def words_for(*inputs: ModelInputs) -> Column:

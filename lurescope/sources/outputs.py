@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from lurescope.operators.joins import broadcast_if_small
 from lurescope.sources import filesystem
 from lurescope.sources.schemas import CSV_DIALECT
 from lurescope.sources.tables import empty_table
@@ -83,6 +84,7 @@ def read(
     rows = reader.parquet(*folders)
     if key:
         newest = reader.parquet(*folders[1:]).groupBy(*key).agg(F.max("version").alias("newest"))
+        newest = broadcast_if_small(newest)
         superseded = [rows[name].eqNullSafe(newest[name]) for name in key]
         rows = rows.join(newest, [*superseded, rows.version < newest.newest], "left_anti")
     return rows.drop("version")

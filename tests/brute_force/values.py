@@ -11,7 +11,7 @@ import unicodedata
 from collections import Counter
 from datetime import datetime
 from itertools import groupby, pairwise
-from string import ascii_letters
+from string import ascii_letters, whitespace
 
 SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 TAG_SPACE = "\t\n\f\r "
@@ -197,7 +197,7 @@ def parse_page(page):
 def html_features(page):
     text, tags = parse_page(page or "")
     counts = Counter(name for name, _ in tags)
-    styles = re.sub(r"\s*:\s*", ":", (page or "").lower(), flags=re.A)
+    styles = ":".join(part.strip(whitespace) for part in (page or "").lower().split(":"))
     sources = [attributes.get("src", "") for name, attributes in tags if name == "script"]
     return {
         "text_len": len(text),

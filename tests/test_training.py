@@ -95,6 +95,13 @@ def test_every_tree_is_a_shrunken_newton_step(data, fitted):
             assert value == pytest.approx(-0.05 * gradient / (hessian + 1), abs=1e-5)
 
 
+def test_trees_grow_with_the_data_but_task_results_stay_bounded():
+    options = boosting.BoostingOptions()
+    assert [options.depth_for(10**power, 500) for power in (1, 4, 6, 12)] == [2, 4, 7, 8]
+    assert options.depth_for(10**12, 25_000) == 6
+    assert replace(options, max_sums_per_task=10**9).depth_for(10**12, 25_000) == 9
+
+
 def test_gains_follow_the_signal(fitted):
     assert (
         fitted.splits.tolist()
