@@ -21,7 +21,7 @@ from lurescope.jobs.labels import quarantine_labels
 from lurescope.jobs.reporting import JobResult, report
 from lurescope.models import logistic, scoring
 from lurescope.models.boosting import BoostingOptions, BoostingResult, fit_boosted_trees
-from lurescope.models.bundles import TreeModel, to_bundles
+from lurescope.models.bundles import TreeModel, load_models, scores_alike, to_bundles
 from lurescope.models.inputs import (
     ModelInputs,
     fit_mixed_inputs,
@@ -32,10 +32,11 @@ from lurescope.models.sparse import to_lists
 from lurescope.models.tfidf import Vocabulary, fit_vocabulary, load_vocabulary
 from lurescope.models.training_set import TrainingSet
 from lurescope.operators import terms, thresholds
+from lurescope.operators.labels import with_label_status
 from lurescope.operators.splits import SEED, SPLITS
 from lurescope.session import in_parallel
 from lurescope.sources import outputs
-from lurescope.sources.scratch import checkpoint
+from lurescope.sources.scratch import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -135,6 +136,27 @@ def train_tree_models(
     return TrainedTrees(models, list(fits), scores)
 
 
+def classify_unlabelled(
+    features: DataFrame, page_labels: DataFrame, out_dir: str, name: str = "url_only"
+) -> DataFrame:
+    """Train and store a tree model, and write its stored copy's `predictions` for the other pages.
+
+    These are the pages whose label is missing, invalid or conflicting.
+    """
+    features = stage(features)
+    trained = train_tree_models(TrainingSet.build(features, page_labels), [name], out_dir)
+    reloaded, rejected = load_models(
+        outputs.read(features.sparkSession, f"{out_dir}/tree_models"), features
+    )
+    if rejected or not scores_alike(trained.models[0], reloaded[0]):
+        raise RuntimeError(f"the model stored in {out_dir} is not the one that was trained")
+    unlabelled = with_label_status(features, page_labels).where(F.isnull("label"))
+    scored = scoring.score(unlabelled, reloaded, ["id", "label_status"])
+    threshold = F.lit(reloaded[0].threshold).alias("threshold")
+    predictions = scored.select("id", "label_status", "score", threshold, "predicted")
+    return outputs.replace(predictions, f"{out_dir}/predictions")
+
+
 def write_gain_importance(trained: TrainedTrees, out_dir: str) -> DataFrame:
     """Write the features of each numeric model, ranked by the total gain of their splits."""
     rows = []

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,15 @@ def _checked_model(bundle: dict, features: DataFrame) -> TreeModel:
     )
 
 
+def scores_alike(one: TreeModel, other: TreeModel) -> bool:
+    """Whether two models agree in everything that their scores and classes depend on."""
+    return (
+        one.threshold == other.threshold
+        and to_entries(one.inputs) == to_entries(other.inputs)
+        and all(np.array_equal(*pair, equal_nan=True) for pair in zip(one.forest, other.forest))
+    )
+
+
 def _bundle_schema() -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(SCHEMAS["model_bundles"]))
 

@@ -7,12 +7,11 @@ from lurescope.functions.html import HTML_FEATURES
 from lurescope.functions.urls import URL_FEATURES
 from lurescope.jobs import training
 from lurescope.jobs.features import wide_features
-from lurescope.models import inputs, scoring
+from lurescope.models import inputs
 from lurescope.models.boosting import BoostingOptions, fit_boosted_trees, loss_curve
-from lurescope.models.bundles import inputs_table, load_models
+from lurescope.models.bundles import inputs_table
 from lurescope.models.training_set import TrainingSet
 from lurescope.operators.features import scalar_features, with_corpus_text
-from lurescope.operators.labels import with_label_status
 from lurescope.plans.features import page_scalar_features
 from lurescope.plans.text import labelled_texts
 from lurescope.sources import outputs
@@ -107,16 +106,6 @@ def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unlabelled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the URL model and classify the pages without a usable label with its stored copy."""
-    out_dir = scratch_folder(spark, "models")
-    training.train_tree_models(
-        _labelled_scalars(spark, data_dir, URL_FEATURES), ["url_only"], out_dir
-    )
-    features = page_scalar_features(spark, data_dir).select("id", *URL_FEATURES)
-    (model,), _ = load_models(outputs.read(spark, f"{out_dir}/tree_models"), features)
-    unlabelled = with_label_status(features, read_table(spark, data_dir, "page_labels")).where(
-        F.isnull("label")
-    )
-    predictions = scoring.score(unlabelled, [model], ["id", "label_status"]).select(
-        "id", "label_status", "score", F.lit(model.threshold).alias("threshold"), "predicted"
-    )
-    return outputs.replace(predictions, f"{out_dir}/predictions")
+    features = page_scalar_features(spark, data_dir).select("id", "domain", *URL_FEATURES)
+    page_labels = read_table(spark, data_dir, "page_labels")
+    return training.classify_unlabelled(features, page_labels, scratch_folder(spark, "models"))

@@ -26,7 +26,7 @@ _PRIVATE_SECTION_START = "===BEGIN PRIVATE DOMAINS==="
 
 
 def _text_lines(
-    spark: SparkSession, files: Sequence[tuple[str, Mapping]], file_key: str
+    spark: SparkSession, files: Sequence[tuple[str, Mapping]], file_key: str, **options: bool
 ) -> list[DataFrame]:
     """The numbered lines of text files, with each file's constant columns. Large files are split.
 
@@ -38,7 +38,8 @@ def _text_lines(
         "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
     parts = (
-        spark.read.text(escape_glob(path))
+        spark.read.options(**options)
+        .text(escape_glob(path))
         .select(_valid_text(F.col("value")).alias("line"), place.alias("place"))
         .withColumns({name: F.lit(value) for name, value in constants.items()})
         for path, constants in files
@@ -47,12 +48,11 @@ def _text_lines(
 
 
 def _csv_records(spark: SparkSession, path: str, max_columns: int) -> DataFrame:
-    """The numbered records of a CSV file. Quoted line breaks keep Spark from splitting it."""
+    """The numbered records of a CSV feed. Quoted line breaks keep Spark from splitting it."""
     cells = [f"cell_{i}" for i in range(max_columns)]
     schema = ", ".join(f"{name} string" for name in [*cells, "overflow"])
-    records = (
-        spark.read.schema(schema).options(multiLine=True, **CSV_DIALECT).csv(escape_glob(path))
-    )
+    reader = spark.read.options(multiLine=True, ignoreCorruptFiles=True, **CSV_DIALECT)
+    records = reader.csv(escape_glob(path), schema)
     line = F.when(
         F.isnull("overflow"), F.rtrim(F.to_csv(F.struct(*cells), CSV_DIALECT), F.lit(","))
     )
@@ -92,7 +92,8 @@ def read_feeds(
             csvs.append(_csv_records(spark, path, max_csv_columns).withColumns(columns))
         else:
             texts.append((path, constants))
-    return _as_table(spark, "feed_lines", [*_text_lines(spark, texts, "source_order"), *csvs])
+    lines = _text_lines(spark, texts, "source_order", ignoreCorruptFiles=True)
+    return _as_table(spark, "feed_lines", [*lines, *csvs])
 
 
 def read_rankings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Column functions against plain Python, on strings spliced at random from awkward fragments."""
+"""Column functions against plain Python, on strings spliced at random from awkward fragments.
+
+The broken markup, URLs and JSON are made up for the tests.
+"""
 
 import random
 import time
