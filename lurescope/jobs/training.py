@@ -180,6 +180,7 @@ def train_text_models(
         raise ValueError(f"the C grid must hold 1 to {MAX_TEXT_MODELS} positive values")
     vocabulary = text_vocabulary(data, out_dir, options.text_max_terms)
     models = logistic.fit_text_models(data, vocabulary, options.c_grid)
+    log.info("fitted %d text models on %d terms", len(models), vocabulary.size)
     scores = checkpoint(
         logistic.score_texts(data.part("val", "test"), vocabulary, models, _HELD_OUT_COLUMNS)
     )

@@ -13,6 +13,7 @@ one scan yields several trees, because it does two things at once.
 The next scan measures the exact loss after every one of these trees, for early stopping.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -45,9 +46,13 @@ from lurescope.models.tree_sums import (
     measure,
 )
 
+log = logging.getLogger(__name__)
+
+_TREES_PER_LOG_LINE = 250
 _TREES_PER_UPDATE = 75
 _ENTRIES_PER_TASK = 500_000
 _TYPICAL_TERMS_PER_PAGE = 100
+_ROUTING_COST = 50
 
 
 @dataclass(frozen=True)
@@ -195,6 +200,8 @@ def _until_stopped(steps: Iterator[_Step], options: BoostingOptions) -> Iterator
         yield step
         if step.val_loss < lowest:
             lowest, best = step.val_loss, count
+        if count % _TREES_PER_LOG_LINE == 0:
+            log.info("%d trees grown, lowest validation loss after %d", count, best)
         if count == min(options.max_trees, best + options.patience):
             return
 
@@ -250,7 +257,7 @@ def _packed_rows(data: TrainingSet, inputs: ModelInputs) -> Blocks:
                 )
 
     terms_per_page = min(len(inputs.term_names), _TYPICAL_TERMS_PER_PAGE)
-    entries = data.size("train") * (len(inputs.numeric_names) + terms_per_page)
+    entries = data.size("train") * (len(inputs.numeric_names) + terms_per_page + _ROUTING_COST)
     rows = data.part("train", "val").coalesce(2 + entries // _ENTRIES_PER_TASK)
     numbers = numeric_values(rows, inputs.numeric_names)
     return Blocks(

@@ -83,20 +83,22 @@ class _Router(dict):
     def __init__(self, block: Block, points: SplitPoints):
         super().__init__({(): np.zeros(len(block.labels), int)})
         self._block, self._points = block, points
+        self._sides = {NO_SPLIT: np.zeros(len(block.labels), bool)}
 
-    def _far_rows(self, split: int) -> np.ndarray:
-        candidates = self._block.candidates
-        run = np.array([self._points.far_from[split], self._points.far_to[split]], candidates.dtype)
-        return self._block.rows[slice(*candidates.searchsorted(run))]
+    def _goes_right(self, split: int) -> np.ndarray:
+        if split not in self._sides:
+            points, candidates = self._points, self._block.candidates
+            run = np.array([points.far_from[split], points.far_to[split]], candidates.dtype)
+            is_far = np.zeros(len(self._block.labels), bool)
+            is_far[self._block.rows[slice(*candidates.searchsorted(run))].astype(int)] = True
+            self._sides[split] = ~is_far if points.value[split] < 0 else is_far
+        return self._sides[split]
 
     def __missing__(self, shape: Shape) -> np.ndarray:
         above, level = self[shape[: len(shape) // 2]], shape[len(shape) // 2 :]
-        goes_right = np.zeros((len(level), len(above)), bool)
-        for node, split in zip(goes_right, level):
-            if split != NO_SPLIT:
-                node[self._far_rows(split)] = True
-                node ^= self._points.value[split] < 0
-        return self.setdefault(shape, 2 * above + goes_right[above, np.arange(len(above))])
+        goes_right = np.concatenate([self._goes_right(split) for split in level])
+        at_own_node = above * len(above) + np.arange(len(above))
+        return self.setdefault(shape, 2 * above + goes_right.take(at_own_node))
 
     def margins(self, start: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
         return sum((tree.leaves[self[tree.shape]] for tree in trees), start)
