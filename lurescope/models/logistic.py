@@ -138,7 +138,8 @@ def term_importance(data: TrainingSet, vocabulary: Vocabulary, model: TextModel)
     """Each term's mean absolute Shapley value over the test pages, against the train pages.
 
     A term contributes `coefficient * (weight - mean_weight)`. All pages without it contribute the
-    same, so they are counted rather than listed and the work stays sparse.
+    same, so they are counted rather than listed and the work stays sparse. The means that are
+    broadcast have one row per vocabulary term.
     """
     weights = F.inline(term_weights(vocabulary))
     mean = F.col("mean_weight")

@@ -14,6 +14,8 @@ from lurescope.operators import terms
 from lurescope.session import ship_package
 from lurescope.sources import outputs
 
+MAX_VOCABULARY_BYTES = 256 * 1024 * 1024
+
 
 class Vocabulary(NamedTuple):
     """Terms and their inverse document frequencies, in `term_index` order."""
@@ -44,8 +46,8 @@ NO_TERMS = Vocabulary(pa.array([], pa.string()), np.zeros(0))
 def load_vocabulary(table: DataFrame) -> Vocabulary:
     """Load a stored vocabulary table."""
     rows = table.select("term_index", "term", "idf").limit(terms.MAX_VOCABULARY_SIZE + 1).toArrow()
-    if len(rows) > terms.MAX_VOCABULARY_SIZE:
-        raise ValueError(f"a vocabulary may have at most {terms.MAX_VOCABULARY_SIZE} terms")
+    if len(rows) > terms.MAX_VOCABULARY_SIZE or rows.nbytes > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{len(rows)} terms in {rows.nbytes} bytes are too many to broadcast")
     rows = rows.sort_by("term_index")
     return Vocabulary(rows["term"].combine_chunks().cast(pa.string()), rows["idf"].to_numpy())
 

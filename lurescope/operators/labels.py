@@ -124,7 +124,11 @@ def rejected_labels(pages: DataFrame, page_labels: DataFrame) -> DataFrame:
 
 
 def label_join(pages: DataFrame, page_labels: DataFrame) -> DataFrame:
-    """Pages with their label rows as they stand: repeats, conflicts and invalid values included."""
+    """Pages with their label rows as they stand: repeats, conflicts and invalid values included.
+
+    Every label row gives an output row, so a much repeated id cannot be folded first. Both sides
+    are plain scans, which lets adaptive execution split that id over several tasks.
+    """
     return pages.select("id", "url", "domain").join(page_labels.where(F.isnotnull("label")), "id")
 
 

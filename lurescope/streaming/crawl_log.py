@@ -1,13 +1,24 @@
 """Views of the growing crawl log. Rows may be days late or repeated, so no watermark drops any."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions.times import truncate
 from lurescope.operators.fetch_log import NO_LABEL, is_stored
+from lurescope.session import ship_package
 from lurescope.streaming.sinks import LiveTable, upsert_changes
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `dropDuplicates` alone would send all copies of a row to the same task."""
+    for batch in batches:
+        grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from grouped.aggregate([]).to_batches()
+
+
 def track_fetch_health(
     fetch_log: DataFrame, out_dir: str, interval: str | None = None
 ) -> LiveTable:
@@ -24,7 +35,9 @@ def track_fetch_health(
         is_stored().alias("stored"),
         F.col("precheck").eqNullSafe("fail").alias("failed_check"),
     )
-    hours = fetches.dropDuplicates(["digest"]).groupBy("hour_start", "label").agg(
+    ship_package(fetch_log.sparkSession)
+    distinct = fetches.mapInArrow(_distinct_per_batch, fetches.schema).dropDuplicates(["digest"])
+    hours = distinct.groupBy("hour_start", "label").agg(
         F.count("*").alias("fetches"),
         F.count_if(stored).alias("stored"),
         F.count_if(~stored & failed_check).alias("precheck_failed"),
