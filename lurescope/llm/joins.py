@@ -39,6 +39,14 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """A name for a working column that no column of the table has."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """At most `size` rows, chosen by a seeded hash of `key`, so that reruns and retries agree.
 
