@@ -5,16 +5,23 @@ from pyspark.sql import functions as F
 
 from lurescope.functions.strings import or_empty
 from lurescope.llm import licenses
+from lurescope.llm.jaccard.join import similar_documents
+from lurescope.llm.jaccard.segments import Similarity
+from lurescope.llm.neighbours.index import nearest_neighbours
 from lurescope.llm.packing import pack_batches
+from lurescope.llm.quality.classifier import classify_quality
 from lurescope.llm.quality.host_rules import apply_host_rules
-from lurescope.llm.tables import read_table
+from lurescope.llm.tables import is_held_out, read_table
 from lurescope.llm.tokens.coding import decode_ids, encode_texts, ids_digest
 from lurescope.llm.tokens.counting import count_tokens
+from lurescope.llm.toxicity.classifier import score_toxicity, train_toxicity
 from lurescope.llm.warc.pages import archive_pages, list_archived_pages
 from lurescope.sources.scratch import scratch_folder
 from lurescope.sources.tables import spread
 
 CONTEXT_TOKENS = 512
+QUERY_STRIDE = 100
+CLOSE_COPIES = Similarity(width=4, percent=85)
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
@@ -37,6 +44,20 @@ def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that saw neither text nor label of the held-out fold."""
+    model = train_toxicity(
+        _documents(spark, data_dir).where(~is_held_out()),
+        read_table(spark, data_dir, "labels").where(~is_held_out()),
+    )
+    return score_toxicity(_documents(spark, data_dir), model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to web archives, read them back, and list each page's stored payload."""
     folder = scratch_folder(spark, "archives")
@@ -54,6 +75,22 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0))
+
+
+def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, without the labels of the held-out fold.
+
+    Documents have no URL, so the source is their host and its language section their path.
+    """
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    verdicts = classify_quality(_documents(spark, data_dir), labels, host="source", path="lang")
+    return verdicts.withColumn("held_out", is_held_out())
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licenses that it names, and the exact places of three base phrases."""
     notices = F.col("license_scan.notices")
@@ -79,3 +116,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         ids_digest(spark, "token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its component and links among those that share 85% of their 4-word shingles."""
+    return similar_documents(_documents(spark, data_dir), CLOSE_COPIES)
