@@ -100,9 +100,7 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
     taken from headers. A revisit gets those of the response whose page it `refers_to`; all three
     are null if that response is not in the folder.
     """
-    records = read_warc(spark, path, PAGE_RECORDS).where(
-        F.col("record_type").isin(RESPONSE, REVISIT)
-    )
+    records = read_warc(spark, path, PAGE_RECORDS, F.col("record_type").isin(RESPONSE, REVISIT))
     is_response = F.col("record_type") == RESPONSE
     measured = F.struct(
         "page_id",

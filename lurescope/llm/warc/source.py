@@ -14,7 +14,8 @@ from itertools import chain
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceArrowWriter,
@@ -198,28 +199,39 @@ class WarcDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make `format("warc")` known to a session, and let Spark push filters into it."""
+    """Make `format("warc")` known to a session, and let Spark push filters into it.
+
+    Spark 4.1 keeps one reader per `load`, with whichever filters were pushed last. So load anew
+    for each query, or use `read_warc`, whose result is safe to reuse.
+    """
     prepare_tasks(spark)
     spark.conf.set(PUSHDOWN_SETTING, "true")
     spark.dataSource.register(WarcDataSource)
 
 
 def read_warc(
-    spark: SparkSession, path: str, schema: str = columns.DEFAULT_SCHEMA, **options: object
+    spark: SparkSession,
+    path: str,
+    schema: str = columns.DEFAULT_SCHEMA,
+    where: Column | str = "true",
+    **options: object,
 ) -> DataFrame:
     """Read one archive, or all below a folder, as one row per record.
 
     `schema` chooses the columns. Besides those of the default it may name any header field, such
     as `warc_ip_address string`; a field that is absent, or no number where one is asked for, is
-    null. Without `payload`, `http_status` and `http_headers` no block is decoded at all. Filters
-    on other columns are tested before a block is touched. A damaged file fails the job by name
-    and place, and is never read in part. A folder without archives gives no rows.
+    null. Without `payload`, `http_status` and `http_headers` no block is decoded at all. What
+    `where` asks of other columns is pushed down, and tested before a block is touched. A damaged
+    file fails the job by name and place, and is never read in part. A folder without archives
+    gives no rows.
 
     Options are `maxPartitionBytes` and `minPartitions`.
     """
     register(spark)
     options = {"minPartitions": spark.sparkContext.defaultParallelism} | options
-    return spark.read.format("warc").schema(schema).options(**options).load(qualified(spark, path))
+    reader = spark.read.format("warc").schema(schema).options(**options)
+    # No later filter is pushed past a non-deterministic one, so all uses share the same reader.
+    return reader.load(qualified(spark, path)).where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: object) -> None:
