@@ -36,7 +36,10 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def batch_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
+    spark: SparkSession,
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """Make a column function of `compute`, which is given bounded slices of whole rows.
 
@@ -45,7 +48,7 @@ def batch_function(
     prepare_tasks(spark)
 
     def by_slice(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(column)])
+        return pa.concat_arrays([compute(part) for part in slices(column, slice_bytes)])
 
     by_slice.__name__ = compute.__name__
     return F.arrow_udf(by_slice, result_type).asNondeterministic()

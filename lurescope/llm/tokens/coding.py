@@ -2,22 +2,21 @@
 
 import base64
 import hashlib
-from array import array
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lurescope.llm.ragged import Ragged, offsets_of
-from lurescope.llm.tasks import batch_function
+from lurescope.llm.tasks import BATCH_BYTES, batch_function
 from lurescope.llm.tokens.pretokens import Splitter
-from lurescope.llm.tokens.rank_queue import RankQueue, merge_bytes
+from lurescope.llm.tokens.rank_queue import PairRanks, merge_bytes
 from lurescope.llm.tokens.vocabularies import read_vocabulary_file
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED_PIECES = 400_000
-LONGEST_REMEMBERED_PIECE = 48
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -29,44 +28,34 @@ def load_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-class Encoder:
-    """Encodes batches of texts. Each distinct pre-token of a batch is merged at most once.
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each id. The extra last entry is null, and stands for every unknown id."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
 
-    A worker also remembers the ids of short pre-tokens, in two generations of bounded size: when
-    the newer is full, the older is forgotten except for what has been used again.
-    """
 
-    def __init__(self, ranks: dict[bytes, int], splitter: Splitter):
-        self.ranks, self.splitter = ranks, splitter
-        self.n_ranks = max(ranks.values()) + 1
-        self.newer: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+@dataclass(frozen=True)
+class Encoder:
+    """Encodes batches of texts. Each distinct pre-token of a batch is merged once."""
+
+    tokens: pa.Array
+    pair_ranks: PairRanks
+    splitter: Splitter
 
     @classmethod
-    def load(cls, path: str, pattern: str | None = None) -> Self:
-        """An encoder for a `.tiktoken` file and its split pattern, by default the usual one."""
-        return cls(load_ranks(path), Splitter(pattern))
+    def of(cls, ranks: dict[bytes, int], pattern: str | None = None) -> Self:
+        """An encoder for a vocabulary and its split pattern, by default the usual one."""
+        return cls(_tokens_by_id(ranks), PairRanks.of(ranks), Splitter(pattern))
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text."""
-        if len(self.newer) > REMEMBERED_PIECES:
-            self.older, self.newer = self.newer, {}
-        pieces, queue, known = self.splitter.split(texts), RankQueue(self.n_ranks), self.newer.get
-        packed = [
-            known(piece) or self._packed_ids(piece, queue)
-            for piece in pieces.distinct.to_numpy(zero_copy_only=False).tolist()
-        ]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
-        per_piece = Ragged(ids, offsets_of(lengths))
-        return per_piece.take(pieces.texts.values).joined(pieces.texts.offsets)
-
-    def _packed_ids(self, piece: bytes, queue: RankQueue) -> bytes:
-        ids = self.older.pop(piece, None)
-        ids = ids or array("i", merge_bytes(piece, self.ranks, queue)).tobytes()
-        if len(piece) <= LONGEST_REMEMBERED_PIECE:
-            self.newer[piece] = ids
-        return ids
+        """The ids of each text. A pre-token that is itself a token is taken without merging."""
+        pieces = self.splitter.split(texts)
+        whole = pc.index_in(pieces.distinct, self.tokens).fill_null(-1).to_numpy()
+        compound = Ragged.of_bytes(pc.if_else(whole < 0, pieces.distinct, b""))
+        merged = merge_bytes(compound, self.pair_ranks)
+        ids = np.insert(merged.values, merged.offsets[:-1][whole >= 0], whole[whole >= 0])
+        per_piece = Ragged(ids, offsets_of(merged.lengths + (whole >= 0))).to_lists()
+        return Ragged.of_lists(per_piece.take(pieces.texts.values)).joined(pieces.texts.offsets)
 
 
 def encode_texts(
@@ -85,12 +74,13 @@ def encode_texts(
     named `output` is replaced.
     """
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(Encoder.load(ranks, pattern))
+    encoder = spark.sparkContext.broadcast(Encoder.of(load_ranks(ranks), pattern))
 
     def encode(texts: pa.Array) -> pa.Array:
         return encoder.value.encode(texts).to_lists()
 
-    return docs.withColumn(output, batch_function(spark, encode, "array<int>")(text))
+    # The queue takes one step per rank, however many positions wait there, so large slices pay.
+    return docs.withColumn(output, batch_function(spark, encode, "array<int>", 2 * BATCH_BYTES)(text))
 
 
 def decode_ids(
@@ -102,12 +92,11 @@ def decode_ids(
     empty for a null or empty array, and null if an id is null or not in the vocabulary. Other
     columns are kept; one that is already named `output` is replaced.
     """
-    spark, by_rank = docs.sparkSession, {rank: token for token, rank in load_ranks(ranks).items()}
-    # The extra last entry is null and stands for every id outside the vocabulary.
-    unknown = max(by_rank) + 1
-    tokens = spark.sparkContext.broadcast(pa.array(map(by_rank.get, range(unknown + 1))))
+    spark = docs.sparkSession
+    tokens = spark.sparkContext.broadcast(_tokens_by_id(load_ranks(ranks)))
 
     def decode(lists: pa.Array) -> pa.Array:
+        unknown = len(tokens.value) - 1
         given = lists.flatten().fill_null(unknown).to_numpy()
         parts = tokens.value.take(np.where((given < 0) | (given > unknown), unknown, given))
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())

@@ -1,97 +1,154 @@
-"""Merging the bytes of one pre-token in the order that a hierarchical bitmap of ranks gives.
+"""Merging bytes into tokens in the order that a hierarchical bitmap of ranks gives.
 
-The parts of the pre-token form a linked list over byte positions. Each pair of neighbours that is
-a token waits, as its left position, in the bucket of that token's rank. A merge touches only its
-two neighbours, so a pre-token of a million bytes costs about as much per byte as a short word.
+The bytes of all pre-tokens of a batch form one linked list, with a stop between pre-tokens. Each
+pair of neighbours that is a token waits, as its left position, in the bucket of that token's rank.
+Find-first-set picks the lowest filled bucket, and all of it merges at once. A merge touches only
+its two neighbours, so a pre-token of a million bytes costs no more per byte than a short word.
 """
 
-from heapq import heappop, heappush
+from dataclasses import dataclass
+from typing import Self
 
-WORD_BITS, WORD_MASK = 6, 63
+import numpy as np
+
+from lurescope.llm.ragged import Ragged
+
+WORD_BITS = 64
+NO_RANK = np.iinfo(np.int32).max
 
 
 class RankQueue:
-    """Buckets of positions by rank, under three levels of bitmaps.
+    """Buckets of positions by rank, under levels of 64-bit bitmaps.
 
-    A bit of `leaves` marks a filled bucket, a bit of `branches` a word of `leaves` that is not
-    zero, and a bit of `root` such a word of `branches`. Three find-first-set steps therefore lead
-    to the lowest rank. The queue is empty when `root` is zero, and can then be used again.
+    A bit of the first level marks a filled bucket, and a bit of each further level a word of the
+    level below that is not zero. The last level is one word; 262,144 ranks need three levels.
     """
 
-    __slots__ = ("buckets", "leaves", "branches", "root")
-
     def __init__(self, n_ranks: int):
-        self.buckets: dict[int, list[int]] = {}
-        self.leaves = [0] * ((n_ranks >> WORD_BITS) + 1)
-        self.branches = [0] * ((n_ranks >> 2 * WORD_BITS) + 1)
-        self.root = 0
-
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to the bucket of a rank."""
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
+        self.buckets: dict[int, list[np.ndarray]] = {}
+        self.levels = [[0] * -(-n_ranks // WORD_BITS)]
+        while len(self.levels[-1]) > 1:
+            self.levels.append([0] * -(-len(self.levels[-1]) // WORD_BITS))
+
+    def __bool__(self) -> bool:
+        return self.levels[-1][0] != 0
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add each position to the bucket of its rank, unless that is `NO_RANK`."""
+        order = ranks.argsort()
+        ranks, positions = ranks[order], positions[order]
+        cuts = ((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(ranks)]):
+            if start < end and (rank := int(ranks[start])) != NO_RANK:
+                self.buckets.setdefault(rank, []).append(positions[start:end])
+                for words in self.levels:
+                    rank, bit = divmod(rank, WORD_BITS)
+                    words[rank] |= 1 << bit
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """Empty the bucket of the lowest rank, and return that rank and its positions."""
+        rank = 0
+        for words in reversed(self.levels):
+            rank = rank * WORD_BITS + (words[rank] & -words[rank]).bit_length() - 1
+        index = rank
+        for words in self.levels:
+            index, bit = divmod(index, WORD_BITS)
+            words[index] ^= 1 << bit
+            if words[index]:
+                break
+        return rank, np.concatenate(self.buckets.pop(rank))
+
+
+@dataclass(frozen=True)
+class PairRanks:
+    """For every two tokens whose bytes make a third, the rank of that third. Ids are ranks."""
+
+    byte_ids: np.ndarray
+    pairs: np.ndarray
+    ranks: np.ndarray
+    n_ranks: int
+
+    @classmethod
+    def of(cls, ranks: dict[bytes, int]) -> Self:
+        """The pairs of a vocabulary, in ascending order and closed by one that never occurs."""
+        found = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        pairs, merged = np.array([*found, (np.iinfo(np.int64).max, NO_RANK)]).T
+        byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        return cls(byte_ids, pairs.copy(), merged.astype(np.int32), max(ranks.values()) + 1)
+
+    def rank(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        """The rank of each pair, or `NO_RANK`."""
+        wanted = left << 32 | right
+        places = self.pairs.searchsorted(wanted)
+        return np.where(self.pairs[places] == wanted, self.ranks[places], NO_RANK)
+
+
+class _LinkedParts:
+    """The parts of some pre-tokens. `pair_rank[i]` is the rank of the pair that starts at `i`."""
+
+    def __init__(self, pieces: Ragged, table: PairRanks):
+        self.table, self.stop = table, table.n_ranks
+        self.ids = np.insert(table.byte_ids[pieces.values], pieces.offsets, self.stop)
+        positions = np.arange(len(self.ids))
+        self.following, self.preceding = positions + 1, positions - 1
+        of_two_bytes = table.rank(table.byte_ids[:, None], table.byte_ids)
+        ranks = of_two_bytes[pieces.values, np.roll(pieces.values, -1)]
+        self.pair_rank = np.insert(ranks, pieces.offsets, NO_RANK)
+        self.pair_rank[:-1][self.ids[1:] == self.stop] = NO_RANK
+        self.queue = RankQueue(table.n_ranks)
+        self.queue.push(self.pair_rank, positions)
+
+    def merge_lowest(self) -> None:
+        """Merge the pairs of the lowest bucket from left to right.
+
+        Entries are never taken back. One whose pair has changed since is stale, and is skipped.
+        """
+        rank, waiting = self.queue.pop()
+        waiting = np.sort(waiting[self.pair_rank[waiting] == rank])
+        if not len(waiting):
             return
-        self.buckets[rank] = [position]
-        leaf = rank >> WORD_BITS
-        branch = leaf >> WORD_BITS
-        self.leaves[leaf] |= 1 << (rank & WORD_MASK)
-        self.branches[branch] |= 1 << (leaf & WORD_MASK)
-        self.root |= 1 << branch
-
-    def pop(self) -> tuple[int, int]:
-        """Remove the leftmost position of the lowest rank, and return rank and position."""
-        root = self.root
-        branch = (root & -root).bit_length() - 1
-        branch_word = self.branches[branch]
-        leaf = branch << WORD_BITS | (branch_word & -branch_word).bit_length() - 1
-        leaf_word = self.leaves[leaf]
-        rank = leaf << WORD_BITS | (leaf_word & -leaf_word).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
-        self.leaves[leaf] = leaf_word = leaf_word & leaf_word - 1
-        if not leaf_word:
-            self.branches[branch] = branch_word = branch_word & branch_word - 1
-            if not branch_word:
-                self.root = root & root - 1
-        return rank, bucket[0]
-
-
-def merge_bytes(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of a pre-token: the lowest-ranked pair merges first, and of equal ones the leftmost.
-
-    Entries are never taken back. One whose pair has changed since is stale, and is skipped.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
-    pair_rank = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pair_rank):
-        if rank is not None:
-            push(rank, start)
-
-    while queue.root:
-        rank, start = queue.pop()
-        if pair_rank[start] != rank:
-            continue
-        absorbed = following[start]
-        following[start] = end = following[absorbed]
-        pair_rank[start] = pair_rank[absorbed] = None
-        if end < size:
-            preceding[end] = start
-            pair_rank[start] = rank = rank_of(piece[start : following[end]])
-            if rank is not None:
-                push(rank, start)
-        if start:
-            before = preceding[start]
-            pair_rank[before] = rank = rank_of(piece[before:end])
-            if rank is not None:
-                push(rank, before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+        starts = self._without_overlaps(waiting)
+        absorbed, before = self.following[starts], self.preceding[starts]
+        after, left_ids = self.following[absorbed], self.ids[before]
+        adjoining = (after[:-1] == starts[1:]).nonzero()[0]
+        before[adjoining + 1], left_ids[adjoining + 1] = starts[adjoining], rank
+        on_left, on_right = self.table.rank(left_ids, rank), self.table.rank(rank, self.ids[after])
+
+        # In some vocabularies a merge can make a pair of lower rank. The rest must wait for that.
+        overtaken = (np.minimum(on_left, on_right) < rank).nonzero()[0]
+        if len(overtaken):
+            starts, absorbed, before, after, on_left, on_right = (
+                values[: overtaken[0] + 1]
+                for values in (starts, absorbed, before, after, on_left, on_right)
+            )
+            later = waiting[waiting > starts[-1]]
+            self.queue.push(self.pair_rank[later], later)
+
+        self.ids[starts], self.ids[absorbed] = rank, self.stop
+        self.following[starts], self.preceding[after] = after, starts
+        self.pair_rank[absorbed], self.pair_rank[starts] = NO_RANK, on_right
+        self.pair_rank[before] = on_left
+        self.queue.push(np.concatenate([on_left, on_right]), np.concatenate([before, starts]))
+
+    def _without_overlaps(self, starts: np.ndarray) -> np.ndarray:
+        """Of pairs that share a part, as in "aaaa", keep every other one from the left."""
+        overlaps = self.following[starts[:-1]] == starts[1:]
+        if not overlaps.any():
+            return starts
+        places = np.arange(len(starts))
+        run_start = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, places))
+        return starts[(places - run_start) % 2 == 0]
+
+
+def merge_bytes(pieces: Ragged, table: PairRanks) -> Ragged:
+    """The ids of each pre-token. Its lowest-ranked pair merges first, of equal ones the leftmost."""
+    parts = _LinkedParts(pieces, table)
+    while parts.queue:
+        parts.merge_lowest()
+    ids = parts.ids[:-1].astype(np.int32)
+    return Ragged(ids, pieces.offsets + np.arange(len(pieces) + 1)).where(ids != parts.stop)
