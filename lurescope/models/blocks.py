@@ -1,47 +1,37 @@
 """Repeated numeric passes over rows that stay on the executors."""
 
-import functools
 import math
+import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from lurescope.session import ship_package
-from lurescope.sources.scratch import shared_folder
 
-TASKS_PER_CORE = 2
 MERGE_FAN_IN = 16
-UPDATES_PER_CHECKPOINT = 4
 
 
 class Blocks:
-    """A table packed into NumPy blocks, one or more per Arrow batch, and cached with its lineage.
+    """A table packed into NumPy blocks, one per Arrow batch, and cached with its lineage.
 
-    Fitting takes up to hundreds of short passes whose results are model-sized arrays, which is why
-    this is an RDD: no planning per pass, and merging along a tree. The number of partitions follows
-    the cluster, not the data, because each one sends a result of that size.
+    Fitting takes many short passes whose results are model-sized arrays, which is why this is an
+    RDD: no planning per pass, and merging along a tree. The table's partitions are kept.
     """
 
-    def __init__(self, table: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[Any]]):
+    def __init__(self, table: DataFrame, pack: Callable[[pa.RecordBatch], Any]):
         def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block in pack(batch):
-                    yield pa.record_batch([[pickle.dumps(block)]], ["block"])
+                yield pa.record_batch([[pickle.dumps(pack(batch))]], ["block"])
 
-        spark = table.sparkSession
-        shared_folder(spark)
-        ship_package(spark)
-        tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        packed = table.coalesce(tasks).mapInArrow(serialize, "block binary")
-        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        self._updates = 0
+        ship_package(table.sparkSession)
+        packed = table.mapInArrow(serialize, "block binary").rdd
+        self._blocks = packed.map(lambda row: pickle.loads(row.block))
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> "Blocks":
         return self
@@ -49,30 +39,8 @@ class Blocks:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def reduce(self, measure: Callable[[Any], Any], merge: Callable[[Any, Any], Any]) -> Any:
-        """Measure every block and merge the results. There must be at least one block.
-
-        Up to `MERGE_FAN_IN` partial results are fetched as they are. More are first merged into
-        one, along a tree on the executors.
-        """
-
-        def merge_all(results: Iterator[Any]) -> list[Any]:
-            results = iter(results)
-            return [functools.reduce(merge, results, first) for first in islice(results, 1)]
-
-        results, partitions = self._blocks.map(measure), self._blocks.getNumPartitions()
-        if partitions > MERGE_FAN_IN:
-            while partitions > 1:
-                partitions = math.ceil(partitions / MERGE_FAN_IN)
-                results = results.mapPartitions(merge_all).repartition(partitions)
-        return results.reduce(merge)
-
-    def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every block. Regular checkpoints keep recovery from a lost executor short."""
-        changed = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
-        if self._updates % UPDATES_PER_CHECKPOINT == 0:
-            changed.checkpoint()
-        changed.count()
-        self._blocks.unpersist()
-        self._blocks = changed
-        self._updates += 1
+    def sum(self, measure: Callable[[Any], np.ndarray]) -> np.ndarray:
+        """Measure every block and add the results up along a tree on the executors."""
+        partitions = max(2, self._blocks.getNumPartitions())
+        depth = math.ceil(math.log(partitions, MERGE_FAN_IN))
+        return self._blocks.map(measure).treeAggregate(0.0, operator.iadd, operator.iadd, depth)

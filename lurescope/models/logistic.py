@@ -5,8 +5,6 @@ built-in rescaling to unit variance conditions rare terms so badly that each fit
 of passes.
 """
 
-import math
-import operator
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -18,18 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions.text import tokens
+from lurescope.models import limits
 from lurescope.models.blocks import Blocks
 from lurescope.models.log_odds import log_loss, probability
-from lurescope.models.quasi_newton import Evaluation, inner, minimize_together
+from lurescope.models.quasi_newton import HISTORY, Evaluation, inner, minimize_together
 from lurescope.models.sparse import SparseRows
 from lurescope.models.tfidf import Vocabulary, projected, term_weights
 from lurescope.models.training_set import TrainingSet
+from lurescope.operators.thresholds import DEFAULT_THRESHOLD
 from lurescope.sources.scratch import checkpoint
 
 C_GRID = (0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0)
 MAX_ITERATIONS = 5000
 
-_PAGES_PER_TASK = 5000
 _TYPICAL_CURVATURE = 0.02
 
 
@@ -40,6 +39,7 @@ class TextModel(NamedTuple):
     c: float
     intercept: float
     coefficients: np.ndarray
+    threshold: float = DEFAULT_THRESHOLD
 
 
 def model_name(c: float) -> str:
@@ -83,17 +83,20 @@ def fit_text_models(
             TextModel(model_name(c), float(c), data.smoothed_log_odds, np.zeros(vocabulary.size))
             for c in grid
         ]
+    shape = (len(grid), vocabulary.size + 1)
+    limits.check_matrix("the grid's coefficients", shape, limits.MAX_BROADCAST_BYTES)
+    limits.check_matrix("their search history", (2 * HISTORY, *shape), limits.MAX_WORKING_BYTES)
     context = data.rows.sparkSession.sparkContext
     class_weights = np.array([data.balanced_weight(0), data.balanced_weight(1)])
     penalised = np.append(np.ones(vocabulary.size), 0.0)
 
-    def pack(batch: pa.RecordBatch) -> list[_Pages]:
+    def pack(batch: pa.RecordBatch) -> _Pages:
         labels = batch["label"].to_numpy()
-        return [_Pages(vocabulary.weigh(batch["words"]), labels, class_weights[labels])]
+        return _Pages(vocabulary.weigh(batch["words"]), labels, class_weights[labels])
 
     def evaluate(points: dict[int, np.ndarray]) -> list[Evaluation]:
         shared = context.broadcast(list(points.values()))
-        sums = blocks.reduce(partial(_loss_and_gradient, shared), operator.iadd)
+        sums = blocks.sum(partial(_loss_and_gradient, shared))
         shared.destroy()
         return [
             (
@@ -103,9 +106,8 @@ def fit_text_models(
             for (i, point), total in zip(points.items(), sums)
         ]
 
-    train = data.part("train").coalesce(1 + math.ceil(data.size("train") / _PAGES_PER_TASK))
-    with Blocks(train.select("label", tokens("text").alias("words")), pack) as blocks:
-        curvature = blocks.reduce(_square_sums, operator.iadd) * _TYPICAL_CURVATURE
+    with Blocks(data.part("train").select("label", tokens("text").alias("words")), pack) as blocks:
+        curvature = blocks.sum(_square_sums) * _TYPICAL_CURVATURE
         minima = minimize_together(
             evaluate, [penalised + c * curvature for c in grid], MAX_ITERATIONS
         )

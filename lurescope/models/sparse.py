@@ -5,6 +5,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+_VALUES_PER_PRODUCT = 250_000
+
 
 class SparseRows(NamedTuple):
     """Compressed sparse rows: row `i` owns the entries from `starts[i]` up to `starts[i + 1]`."""
@@ -54,12 +56,18 @@ class SparseRows(NamedTuple):
         )
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The product with a dense matrix, row by row so that equal rows agree exactly."""
-        product = np.zeros((self.height, matrix.shape[1]))
-        bounds = self.starts.tolist()
-        for row in np.flatnonzero(np.diff(self.starts)).tolist():
-            entries = slice(bounds[row], bounds[row + 1])
-            product[row] = self.values[entries] @ matrix[self.columns[entries]]
+        """The product with a dense matrix, in which equal rows agree exactly.
+
+        Rows with the same number of entries are stacked and multiplied in one batch.
+        """
+        product, lengths = np.zeros((self.height, matrix.shape[1])), np.diff(self.starts)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            alike = np.flatnonzero(lengths == length)
+            step = _VALUES_PER_PRODUCT // (length * matrix.shape[1] + 1) + 1
+            for rows in np.split(alike, range(step, len(alike), step)):
+                entries = self.starts[rows, None] + np.arange(length)
+                stacked = self.values[entries][:, None, :] @ matrix[self.columns[entries]]
+                product[rows] = stacked[:, 0]
         return product
 
 

@@ -4,14 +4,15 @@ MLlib's `computeSVD` reads the data once per vector, which is many hundreds of t
 components. Randomised block Krylov iteration (Musco and Musco, 2015) needs about five passes.
 """
 
-import operator
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lurescope.functions.text import tokens
+from lurescope.models import limits
 from lurescope.models.blocks import Blocks
 from lurescope.models.sparse import from_lists, to_lists
 from lurescope.models.tfidf import Vocabulary, fit_vocabulary, load_vocabulary, projected
@@ -22,7 +23,8 @@ COMPONENTS = 200
 SEED = 42
 
 _OVERSAMPLING = 24
-_MAX_PASSES = 10
+_MAX_PASSES = 60
+_BLOCKS_BEFORE_RESTART = 6
 _LEADING_COMPONENTS = 10
 _LEADING_TOLERANCE = 0.01
 _MEAN_TOLERANCE = 0.04
@@ -59,9 +61,7 @@ class Decomposition(NamedTuple):
 def _times_gram_matrix(blocks: Blocks, context: SparkContext, vectors: np.ndarray) -> np.ndarray:
     """`AᵀA @ vectors` in one pass over the rows of A."""
     shared = context.broadcast(vectors)
-    product = blocks.reduce(
-        lambda rows: rows.transposed().times(rows.times(shared.value)), operator.iadd
-    )
+    product = blocks.sum(lambda rows: rows.transposed().times(rows.times(shared.value)))
     shared.destroy()
     return product
 
@@ -86,21 +86,32 @@ def _has_settled(before: np.ndarray, energies: np.ndarray) -> bool:
 
 
 def decompose(blocks: Blocks, context: SparkContext, width: int, count: int) -> Decomposition:
-    """The top `count` components of a matrix of `SparseRows` blocks with `width` columns."""
+    """The top `count` components of a matrix of `SparseRows` blocks with `width` columns.
+
+    A basis that has grown to its limit is restarted from its best directions, so the application's
+    memory is known before the first pass.
+    """
+    block = count + _OVERSAMPLING
+    limits.check_matrix("a block of directions", (width, block), limits.MAX_BROADCAST_BYTES)
+    room = (width, 2 * _BLOCKS_BEFORE_RESTART * block)
+    limits.check_matrix("the basis and its images", room, limits.MAX_WORKING_BYTES)
     basis = images = np.zeros((width, 0))
-    start = np.random.default_rng(SEED).standard_normal((width, count + _OVERSAMPLING))
+    start = np.random.default_rng(SEED).standard_normal((width, block))
     directions, before = _new_directions(start, basis, 0.0), np.zeros(count)
     for _ in range(_MAX_PASSES):
         image = _times_gram_matrix(blocks, context, directions)
         basis, images = np.hstack([basis, directions]), np.hstack([images, image])
         best = _best_within(basis, images, count)
         if _has_settled(before, best.energies):
-            break
+            return best
         directions = _new_directions(image, basis, _NOISE_FLOOR * best.energies[0])
         if not directions.size:
-            break
+            return best
+        if basis.shape[1] + block > _BLOCKS_BEFORE_RESTART * block:
+            strongest = np.linalg.eigh(basis.T @ images).eigenvectors[:, -block:]
+            basis, images = basis @ strongest, images @ strongest
         before = best.energies
-    return best
+    raise limits.NotConverged(f"the text reduction has not settled after {_MAX_PASSES} passes")
 
 
 def fit_reduction(
@@ -124,10 +135,11 @@ def fit_components(
     count = min(components, vocabulary.size - 1)
     if count > 0:
         words = texts.select(tokens("text").alias("words"))
-        with Blocks(words, lambda batch: [vocabulary.weigh(batch["words"])]) as blocks:
+        with Blocks(words, lambda batch: vocabulary.weigh(batch["words"])) as blocks:
             vectors, energies = decompose(blocks, spark.sparkContext, vocabulary.size, count)
-            total_energy = blocks.reduce(lambda rows: np.square(rows.values).sum(), operator.add)
+            total_energy = blocks.sum(lambda rows: np.square(rows.values).sum())
     else:
+        limits.check_matrix("the components", (vocabulary.size,) * 2, limits.MAX_BROADCAST_BYTES)
         vectors, energies, total_energy = np.eye(vocabulary.size), np.zeros(0), 1.0
     loadings = {
         "term_index": np.arange(vocabulary.size, dtype=np.int32),
@@ -146,12 +158,10 @@ def fit_components(
 def load_reduction(spark: SparkSession, path: str) -> TextReduction:
     """Load a reduction that `fit_reduction` stored."""
     vocabulary = load_vocabulary(outputs.read(spark, f"{path}/vocabulary"))
-    rows = (
-        outputs.read(spark, f"{path}/components")
-        .limit(vocabulary.size + 1)
-        .toArrow()
-        .sort_by("term_index")
-    )
+    stored = outputs.read(spark, f"{path}/components")
+    values = stored.agg(F.sum(F.array_size("loadings") + 1)).first()[0] or 0
+    limits.check_matrix("the components", (values,), limits.MAX_BROADCAST_BYTES)
+    rows = stored.toArrow().sort_by("term_index")
     if len(rows) != vocabulary.size:
         raise ValueError(f"the vocabulary and the components at {path} come from different fits")
     loadings = rows["loadings"].combine_chunks()

@@ -44,11 +44,11 @@ NO_TERMS = Vocabulary(pa.array([], pa.string()), np.zeros(0))
 
 
 def load_vocabulary(table: DataFrame) -> Vocabulary:
-    """Load a stored vocabulary table."""
-    rows = table.select("term_index", "term", "idf").limit(terms.MAX_VOCABULARY_SIZE + 1).toArrow()
-    if len(rows) > terms.MAX_VOCABULARY_SIZE or rows.nbytes > MAX_VOCABULARY_BYTES:
-        raise ValueError(f"{len(rows)} terms in {rows.nbytes} bytes are too many to broadcast")
-    rows = rows.sort_by("term_index")
+    """Load a stored vocabulary table, after measuring it where it lies."""
+    count, size = table.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("term")))).first()
+    if count > terms.MAX_VOCABULARY_SIZE or size > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{count} terms in {size} bytes are too many to broadcast")
+    rows = table.select("term_index", "term", "idf").toArrow().sort_by("term_index")
     return Vocabulary(rows["term"].combine_chunks().cast(pa.string()), rows["idf"].to_numpy())
 
 

@@ -36,7 +36,8 @@ def stream_table(
 def fills_the_cluster(table: DataFrame) -> bool:
     """False if the table comes from files so few and small that a scan leaves cores idle."""
     spark = table.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
+    # The listing stays in the JVM; names are fetched only if there are fewer than cores.
+    cores, files = spark.sparkContext.defaultParallelism, table._jdf.inputFiles()
     if not 0 < len(files) < cores:
         return True
     size = sum(filesystem.file_size(spark, unquote(file)) for file in files)

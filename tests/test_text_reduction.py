@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lurescope.jobs.features import FeatureOptions, build_feature_table
-from lurescope.models import svd
+from lurescope.models import limits, svd
 from lurescope.models.tfidf import projected
 from lurescope.plans import features, text
 from lurescope.sources import outputs
@@ -150,3 +150,31 @@ def test_a_corpus_without_text_gets_a_placeholder(spark, out_dir):
     ]
     built = build_feature_table(table(spark, "sample_files", files), out_dir).table
     assert built.select("text", "svd").collect() == [("dummy", [1.0])] * 2
+
+
+@pytest.fixture
+def random_texts(spark):
+    random = np.random.default_rng(2)
+    texts = [" ".join(f"w{i}" for i in random.integers(0, 400, 20)) for _ in range(600)]
+    return table(spark, "text string", zip(texts))
+
+
+def test_restarts_and_many_partitions_give_the_same_spectrum(
+    spark, random_texts, out_dir, monkeypatch
+):
+    def spectrum(texts):
+        svd.fit_reduction(texts, out_dir, max_terms=400, components=5)
+        return sorted(row.singular_value for row in outputs.read(spark, f"{out_dir}/spectrum").collect())
+
+    expected = spectrum(random_texts)
+    monkeypatch.setattr(svd, "_BLOCKS_BEFORE_RESTART", 2)
+    monkeypatch.setattr("lurescope.models.blocks.MERGE_FAN_IN", 3)
+    assert spectrum(random_texts.repartition(8)) == pytest.approx(expected, rel=0.01)
+
+
+def test_a_reduction_that_cannot_settle_or_fit_says_so(random_texts, out_dir, monkeypatch):
+    monkeypatch.setattr(svd, "_MAX_PASSES", 2)
+    with pytest.raises(limits.NotConverged):
+        svd.fit_reduction(random_texts, out_dir, components=5)
+    with pytest.raises(ValueError, match="use fewer terms"):
+        svd.decompose(None, None, width=2_000_000, count=200)
