@@ -59,19 +59,43 @@ def outline(html: Column | str) -> Column:
     return F.regexp_replace(or_empty(html), _MARKUP, "<!$1$2$3>")
 
 
+def _outside(pieces: Column, start_tag: str) -> Column:
+    """Join those pieces, each beginning at a tag, after which no element is open.
+
+    A piece that opens nothing has a surplus: such pieces so far, less the start tags. Stray end
+    tags close nothing, so a piece is outside if no earlier one had a greater surplus. That is
+    looked up among the places where each surplus is first reached, and nothing is copied twice.
+    """
+
+    def with_surplus(place: Column, earlier: Column) -> Column:
+        return F.struct((2 * earlier + 1 - place).alias("surplus"), place.alias("place"))
+
+    def first_of_each(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda end, i: end.surplus > F.zeroifnull(F.get(ordered, i - 1).surplus)
+        )["place"]
+
+    def kept(ends: Column, firsts: Column) -> Column:
+        def unless_inside(end: Column) -> Column:
+            is_inside = F.get(firsts, end.surplus) < end.place
+            return F.when(is_inside, None).otherwise(pieces[end.place])
+
+        return F.array_join(F.transform(ends, unless_inside), "")
+
+    def kept_among(ends: Column) -> Column:
+        return once(once(F.sort_array(ends), first_of_each), lambda firsts: kept(ends, firsts))
+
+    opens = f"^{start_tag}"
+    places = F.transform(pieces, lambda piece, i: F.when(~piece.substr(1, 40).rlike(opens), i))
+    ends = F.transform(F.array_compact(places), with_surplus)
+    return once(F.filter(ends, lambda end: end.surplus >= 0), kept_among)
+
+
 def without_elements(page_outline: Column, names: str) -> Column:
     """Cut the elements whose name matches `names`, however they nest, out of an outline."""
     start_tag = f"(?i)<!(?:{names})>"
-
-    def keep_outside(state: Column, piece: Column) -> Column:
-        deeper = F.when(piece.rlike(f"^{start_tag}"), 1).otherwise(-1)
-        depth = F.greatest(state.depth + deeper, F.lit(0))
-        kept = F.when(depth == 0, F.concat(state.kept, piece)).otherwise(state.kept)
-        return F.struct(depth.alias("depth"), kept.alias("kept"))
-
     pieces = F.split(page_outline, f"(?i)(?=<!/?(?:{names})>)")
-    nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
-    outside = F.aggregate(pieces, nothing, keep_outside, lambda state: state.kept)
+    outside = once(pieces, lambda parts: _outside(parts, start_tag))
     return F.when(page_outline.rlike(start_tag), outside).otherwise(page_outline)
 
 

@@ -1,7 +1,8 @@
 """A page's main text, without menus, footers and other boilerplate.
 
-Semantic elements decide where a page has them. Elsewhere blocks are judged by length and link
-density, after Kohlschütter et al., "Boilerplate Detection Using Shallow Text Features" (2010).
+Semantic elements and telling names of boxes decide where a page has them. Elsewhere blocks are
+judged by length and link density, after Kohlschütter et al., "Boilerplate Detection Using Shallow
+Text Features" (2010).
 """
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ from lurescope.functions.strings import once, squeeze
 
 MAX_LINK_DENSITY = 0.5
 MIN_PROSE_LENGTH = 60
+# Articles with less than this share of a page's prose are teasers, not its content.
+MIN_ARTICLE_SHARE = 0.25
 
 _FURNITURE = "title|nav|menu|aside|footer|dialog|template|noscript|svg|button|label|select|textarea"
 _BLOCKS = (
@@ -20,11 +23,26 @@ _BLOCKS = (
     "|section|header|form|main|article|body"
 )
 _LEGAL_NOTICE = r"(?i)^(©|\(c\)|copyright\b)|all rights reserved|\b(we use|uses) cookies"
+_LONGEST_NOTICE = 400
 
+# How the class or id of a box with page furniture begins.
+_FURNITURE_NAMES = "cookie|consent|sidebar|footer|menu|navbar|topbar|breadcrumb|related|advert"
+_NAMED_BOX = (
+    r"(?i)(?=<div\s[^<>]{0,200}?\b(?:class|id)\s*+=\s*+"
+    rf"""(?:["'](?:[\w-]++ ){{0,8}}?)?(?:{_FURNITURE_NAMES}))"""
+)
+_BOX_MARK, _BOX_NESTING = "pagefurniture", 4
+
+
+def _element(name: str, nesting: int) -> str:
+    """A pattern for an element, up to its end tag or the end of the page, with others inside it."""
+    inner = f"|{_element(name, nesting - 1)}" if nesting else f"|<!{name}>"
+    return rf"<!{name}>(?:[^<]++|<(?!!/?{name}>){inner})*+(?:<!/{name}>)?"
 
-def _spans(page_outline: Column, name: str) -> Column:
+
+def _spans(page_outline: Column, name: str, nesting: int = 0) -> Column:
     """All elements of one name, each up to its end tag or the end of the page."""
-    pattern = F.lit(rf"(?is)<!{name}>.*?(?:<!/{name}>|\z)")
+    pattern = F.lit(f"(?i){_element(name, nesting)}")
     return F.array_join(F.regexp_extract_all(page_outline, pattern, 0), "")
 
 
@@ -38,10 +56,14 @@ def _text_unless_links(block: Column) -> Column:
     return once(_plain(block), lambda text: F.when(F.length(text) > least_length, text))
 
 
+def _is_no_notice(text: Column) -> Column:
+    return (F.length(text) > _LONGEST_NOTICE) | ~text.rlike(_LEGAL_NOTICE)
+
+
 def _text_blocks(region: Column) -> Column:
-    """The texts of a region's blocks, leaving out those that are mostly links."""
-    blocks = F.split(region, rf"(?i)<!/?(?:{_BLOCKS})>\s*+")
-    return F.array_compact(F.transform(F.array_remove(blocks, ""), _text_unless_links))
+    """The texts of a region's blocks, leaving out legal notices and those that are mostly links."""
+    blocks = F.split(region, rf"(?i)(?:<!/?(?:{_BLOCKS})>|<!br>\s*+<!br>)\s*+")
+    return F.filter(F.transform(F.array_remove(blocks, ""), _text_unless_links), _is_no_notice)
 
 
 def _prose_and_headings(blocks: Column) -> Column:
@@ -53,19 +75,32 @@ def _prose_and_headings(blocks: Column) -> Column:
     return F.filter(blocks, is_content)
 
 
-def _guessed_content(body: Column) -> Column:
-    main = F.when(body.rlike("(?i)<!main>"), _spans(body, "main"))
-    blocks = _text_blocks(main.otherwise(without_elements(body, "header")))
-    return once(F.filter(blocks, lambda text: ~text.rlike(_LEGAL_NOTICE)), _prose_and_headings)
+def _lines(blocks: Column) -> Column:
+    return F.array_join(blocks, "\n")
+
+
+def _articles_or_prose(body: Column) -> Column:
+    """The text of the articles, unless they hold little of the prose outside page headers."""
+    articles = _lines(_text_blocks(_spans(body, "article", nesting=1)))
+    prose = _lines(once(_text_blocks(without_elements(body, "header")), _prose_and_headings))
+
+    def choose(both: Column) -> Column:
+        is_content = F.length(both[0]) >= MIN_ARTICLE_SHARE * F.length(both[1])
+        return F.when(is_content, both[0]).otherwise(both[1])
+
+    return once(F.array(articles, prose), choose)
 
 
 def _content(body: Column) -> Column:
-    articles = _text_blocks(F.regexp_extract(body, r"(?is)<!article>(?:.*<!/article>|.*)", 0))
-    guess = _guessed_content(body)
-    return once(articles, lambda blocks: F.when(F.size(blocks) > 0, blocks).otherwise(guess))
+    main = _lines(_text_blocks(_spans(body, "main")))
+    return once(main, lambda text: F.when(text != "", text).otherwise(_articles_or_prose(body)))
 
 
 def main_text(html: Column | str) -> Column:
-    """The content blocks of a page, one per line; empty if it has none."""
-    body = once(outline(html), lambda page: without_elements(page, _FURNITURE))
-    return F.array_join(once(body, _content), "\n")
+    """The content blocks of a page, one per line; empty if it has none.
+
+    They are all blocks of its `main` element, else those of its articles, else its running prose.
+    """
+    marked = outline(F.regexp_replace(html, _NAMED_BOX, f"<{_BOX_MARK}>"))
+    unboxed = F.regexp_replace(marked, f"(?i)<!{_BOX_MARK}>{_element('div', _BOX_NESTING)}", "<!p>")
+    return once(once(unboxed, lambda page: without_elements(page, _FURNITURE)), _content)

@@ -5,12 +5,14 @@ The broken markup, URLs and JSON are made up for the tests.
 
 import random
 import time
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from lurescope.functions import html, metadata, urls
 from lurescope.functions.csv_records import csv_cells
+from lurescope.functions.html import without_elements
 from lurescope.functions.main_text import main_text
 from lurescope.operators import features, terms
 from lurescope.operators.domains import SuffixRules
@@ -182,7 +184,53 @@ PROSE = "This sentence is long enough to be taken for the running text of a page
             f"<p>{PROSE} <a>More</a>",
             f"{PROSE} More",
         ),
+        (
+            f"<article>One. {PROSE}</article><div>Accept our biscuits. {PROSE}</div>"
+            f"<article>Two. {PROSE}<p>© 2025 Someone</p><p>We use cookies.</p></article>",
+            f"One. {PROSE}\nTwo. {PROSE}",
+        ),
+        (f"<main><p>{PROSE}</p></main><article>Related teaser</article>", PROSE),
+        (f"<div>{PROSE} {PROSE}</div><article>Teaser</article>", f"{PROSE} {PROSE}"),
+        (
+            "<main><h1>Verify your account</h1><p>Your password expires today.</p>"
+            "<form><label>Name</label><button>Go</button></form></main>",
+            "Verify your account\nYour password expires today.",
+        ),
+        ("<article>Post<article>Reply</article>Ending</article>", "Post\nReply\nEnding"),
+        (
+            f'<div class="with-sidebar"><DIV ID=SideBar><div>{PROSE}</div><p>{PROSE}</p></DIV>'
+            f"<td>One. {PROSE}<br><br>Two. {PROSE}</td></div><div class='wide cookie-bar'>{PROSE}",
+            f"One. {PROSE}\nTwo. {PROSE}",
+        ),
     ],
 )
 def test_main_text(spark, page, expected):
     assert table(spark, "html string", [(page,)]).select(main_text("html")).first()[0] == expected
+
+
+def test_elements_are_removed_however_they_nest_or_stray(spark):
+    def outside(tags):
+        depth, kept = 0, "<!>start"
+        for place, opens in enumerate(tags):
+            depth = max(depth + (1 if opens else -1), 0)
+            kept += f"<!/nav>{place}" if depth == 0 else ""
+        return kept
+
+    cases = [tags for size in range(8) for tags in product((True, False), repeat=size)]
+    outlines = [
+        "<!>start" + "".join(f"<!{'/' * (not opens)}nav>{i}" for i, opens in enumerate(tags))
+        for tags in cases
+    ]
+    pages = table(spark, "page string", zip(outlines))
+    found = dict(pages.select("page", without_elements(pages.page, "nav")).collect())
+    assert found == dict(zip(outlines, map(outside, cases)))
+
+
+def test_removing_elements_takes_linear_time(spark):
+    def seconds(count):
+        page = table(spark, "page string", [(f"<!nav>x<!/nav>{PROSE}" * count,)])
+        started = time.perf_counter()
+        assert len(page.select(without_elements(page.page, "nav")).collect()[0][0]) > 70 * count
+        return time.perf_counter() - started
+
+    assert min(seconds(80_000) for _ in range(2)) < 20 * max(seconds(10_000) for _ in range(2))
