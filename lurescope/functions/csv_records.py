@@ -7,8 +7,10 @@ _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 
 
 def _unquote(cell: Column) -> Column:
-    content = F.regexp_replace(cell, f'^"({_QUOTED_CONTENT})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(cell)
+    quoted = f'^"({_QUOTED_CONTENT})"?'
+    content = F.replace(F.regexp_extract(cell, quoted, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(content, F.regexp_replace(cell, quoted, ""))
+    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
 
 
 def csv_cells(line: Column) -> Column:
@@ -17,3 +19,10 @@ def csv_cells(line: Column) -> Column:
     cell_pattern = F.lit(f',((?:"{_QUOTED_CONTENT})?+[^,]*+)')
     cells = F.regexp_extract_all(F.concat(F.lit(","), record), cell_pattern)
     return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(record, ","))
+
+
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted cell is still open at the end of a line, so that its record goes on."""
+    closed_cell = f'(?:"{_QUOTED_CONTENT}"|(?!"))[^,]*+'
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    return text.rlike(rf'^(?:{closed_cell},)*+"{_QUOTED_CONTENT}\z')

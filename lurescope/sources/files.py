@@ -5,15 +5,20 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from pathlib import PurePosixPath
-from urllib.parse import unquote
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructType
 
-from lurescope.operators.ordering import numbered
+from lurescope.functions.csv_records import ends_inside_quotes
+from lurescope.operators.features import SCALAR_FEATURES
+from lurescope.operators.ordering import numbered, running_totals, split_into_ranges
+from lurescope.session import in_parallel
 from lurescope.sources import outputs
 from lurescope.sources.filesystem import escape_glob, is_readable, qualified
 from lurescope.sources.schemas import CSV_DIALECT, HTML_FILE, METADATA_FILE, SCHEMAS, columns_of
@@ -21,12 +26,13 @@ from lurescope.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-MAX_CSV_COLUMNS = 64
+_PLAIN_SUFFIXES = ("", ".txt", ".csv")
+_TEXT_COLUMNS = ("id", "url", "domain", "text")
 _PRIVATE_SECTION_START = "===BEGIN PRIVATE DOMAINS==="
 
 
 def _text_lines(
-    spark: SparkSession, files: Sequence[tuple[str, Mapping]], file_key: str, **options: bool
+    spark: SparkSession, files: Sequence[tuple[str, Mapping]], file_key: str
 ) -> list[DataFrame]:
     """The numbered lines of text files, with each file's constant columns. Large files are split.
 
@@ -38,8 +44,7 @@ def _text_lines(
         "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
     parts = (
-        spark.read.options(**options)
-        .text(escape_glob(path))
+        spark.read.text(escape_glob(path))
         .select(_valid_text(F.col("value")).alias("line"), place.alias("place"))
         .withColumns({name: F.lit(value) for name, value in constants.items()})
         for path, constants in files
@@ -47,20 +52,32 @@ def _text_lines(
     return [numbered(reduce(DataFrame.unionByName, parts), ["place"], "line_no", keys=[file_key])]
 
 
-def _csv_records(spark: SparkSession, path: str, max_columns: int) -> DataFrame:
-    """The numbered records of a CSV feed. Quoted line breaks keep Spark from splitting it."""
-    cells = [f"cell_{i}" for i in range(max_columns)]
-    schema = ", ".join(f"{name} string" for name in [*cells, "overflow"])
-    reader = spark.read.options(multiLine=True, ignoreCorruptFiles=True, **CSV_DIALECT)
-    records = reader.csv(escape_glob(path), schema)
-    line = F.when(
-        F.isnull("overflow"), F.rtrim(F.to_csv(F.struct(*cells), CSV_DIALECT), F.lit(","))
-    )
-    too_wide = F.raise_error(f"{path} has records with more than {max_columns} cells")
-    return records.select(
-        (F.monotonically_increasing_id() + 1).alias("line_no"),
-        line.otherwise(too_wide).alias("line"),
-    )
+def _csv_records(lines: DataFrame) -> DataFrame:
+    """Join the numbered lines of CSV feeds into numbered records of any width, in parallel.
+
+    A line ends inside quotes or not depending on how it starts. Either the outcome is the same both
+    ways, which resets the state, or the line keeps or flips it. So the state after a line is the
+    parity of a running count that starts anew at each reset.
+    """
+
+    def counted(table: DataFrame, keys: list[str], **amounts: Column) -> DataFrame:
+        ranged = split_into_ranges(table, keys, ["line_no"])
+        amounts = {name: amount.cast("int") for name, amount in amounts.items()}
+        return running_totals(ranged, keys, ["line_no"], **amounts)
+
+    opens, stays_open = (ends_inside_quotes(F.col("line"), inside) for inside in (False, True))
+    if not lines.where(opens).isEmpty():
+        lines = counted(lines, ["source_order"], resets=opens == stays_open)
+        lines = counted(lines, ["source_order", "resets"], flips=opens)
+        ends_record = F.col("flips") % 2 == 0
+        lines = counted(lines, ["source_order"], ended=ends_record)
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+        lines = lines.groupBy(
+            "source_order", "source", "file_format", F.col("ended") - ends_record.cast("int")
+        ).agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
+    records = lines.select(*columns_of("feed_lines")).where(F.col("line") != "")
+    records = records.withColumnRenamed("line_no", "first_line")
+    return numbered(records, ["first_line"], "line_no", keys=["source_order"])
 
 
 def _as_table(spark: SparkSession, name: str, parts: Sequence[DataFrame]) -> DataFrame:
@@ -73,27 +90,47 @@ def _valid_text(text: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
-def read_feeds(
-    spark: SparkSession, paths: Sequence[str], max_csv_columns: int = MAX_CSV_COLUMNS
-) -> DataFrame:
+class Feeds(NamedTuple):
+    """The `feed_lines` of the sound files, and the paths of the others."""
+
+    lines: DataFrame
+    skipped: list[str]
+
+
+def _fault_of(spark: SparkSession, path: str) -> str | None:
+    """What is wrong with a feed file. One that may be compressed is unpacked to its end."""
+    if not is_readable(spark, path):
+        return "missing or unreadable"
+    if PurePosixPath(path).suffix.lower() not in _PLAIN_SUFFIXES:
+        try:
+            spark.read.option("ignoreCorruptFiles", False).text(escape_glob(path)).count()
+        except (Py4JJavaError, PySparkException) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            return "cut short or damaged"
+    return None
+
+
+def read_feeds(spark: SparkSession, paths: Sequence[str]) -> Feeds:
     """Text and `.csv` feed files, in the given order, as `feed_lines` named after their files.
 
-    A missing or unreadable file is skipped with a warning: one dead feed should not cost the list.
+    A missing or damaged file is skipped as a whole, with a warning: one dead feed should not cost
+    the list, and half of one should not pass for all of it.
     """
-    texts, csvs = [], []
-    for order, path in enumerate(paths):
+    files, skipped = {"text": [], "csv": []}, []
+    faults = in_parallel(spark, lambda path: _fault_of(spark, path), paths)
+    for order, (path, fault) in enumerate(zip(paths, faults)):
         name = PurePosixPath(path.removesuffix(".gz"))
         file_format = "csv" if name.suffix.lower() == ".csv" else "text"
-        constants = {"source_order": order, "source": name.stem, "file_format": file_format}
-        if not is_readable(spark, path):
-            log.warning("skipping feed %s: missing or unreadable", path)
-        elif file_format == "csv":
-            columns = {column: F.lit(value) for column, value in constants.items()}
-            csvs.append(_csv_records(spark, path, max_csv_columns).withColumns(columns))
+        if fault:
+            log.warning("skipping feed %s: %s", path, fault)
+            skipped.append(path)
         else:
-            texts.append((path, constants))
-    lines = _text_lines(spark, texts, "source_order", ignoreCorruptFiles=True)
-    return _as_table(spark, "feed_lines", [*lines, *csvs])
+            constants = {"source_order": order, "source": name.stem, "file_format": file_format}
+            files[file_format].append((path, constants))
+    log.info("feed files: read=%d, skipped=%d", len(paths) - len(skipped), len(skipped))
+    texts, csvs = (_text_lines(spark, group, "source_order") for group in files.values())
+    return Feeds(_as_table(spark, "feed_lines", [*texts, *map(_csv_records, csvs)]), skipped)
 
 
 def read_rankings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -142,22 +179,46 @@ def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _declared_type(column: str) -> DataType | None:
+    if column in _TEXT_COLUMNS:
+        return StringType()
+    if column == "host_entropy" or re.fullmatch(r"svd_\d+", column):
+        return DoubleType()
+    return IntegerType() if column in SCALAR_FEATURES else None
+
+
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A feature table from CSV, with inferred types.
+    """A feature table from CSV. Ids, URLs and texts are strings, and other types are inferred.
 
     Of two columns named `is_https`, the first is the crawler's flag and becomes `meta_is_https`.
     """
     reader = spark.read.options(header=True, multiLine=True, **CSV_DIALECT)
-    inferred = reader.csv(path, inferSchema=True).schema
+    inferred, schema = reader.csv(path, inferSchema=True).schema, StructType()
     repeated = [name for name in inferred.names if re.fullmatch(r"is_https\d+", name)]
-    schema = StructType(
-        [StructField("id", StringType()) if field.name == "id" else field for field in inferred]
-    )
+    for field in inferred:
+        schema.add(field.name, StringType() if field.name in _TEXT_COLUMNS else field.dataType)
     return reader.csv(path, schema).withColumnsRenamed(
         dict(zip(repeated, ("meta_is_https", "is_https")))
     )
 
 
+def read_numbered_feature_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """An exported feature table with its own types, numbered from 1 as it lies in the files."""
+    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", **CSV_DIALECT)
+    schema = StructType()
+    for column in reader.csv(escape_glob(folder)).columns:
+        schema.add(column, _declared_type(column) or StringType())
+    components = ", ".join(name for name in schema.names if name.startswith("svd_"))
+    records = reader.csv(escape_glob(folder), schema).select(
+        F.struct("_metadata.file_name", F.monotonically_increasing_id()).alias("place"),
+        *_TEXT_COLUMNS,
+        *SCALAR_FEATURES,
+        F.expr(f"array({components})").cast("array<double>").alias("svd"),
+    )
+    in_order = numbered(records.fillna(""), ["place"], "record_no")
+    return in_order.select("record_no", *records.columns[1:])
+
+
 def read_fetch_log_csv(spark: SparkSession, path: str, run_id: int) -> DataFrame:
     """A crawler's CSV log, with a header and the columns after `run_id`, as `fetch_log`."""
     reader = spark.read.schema(SCHEMAS["fetch_log"].removeprefix("run_id bigint, "))
@@ -167,6 +228,26 @@ def read_fetch_log_csv(spark: SparkSession, path: str, run_id: int) -> DataFrame
     return rows.select(F.lit(run_id).cast("bigint").alias("run_id"), "*").fillna({"url": ""})
 
 
+def _empty_files(files: DataFrame, root: str) -> DataFrame:
+    """The pages and metadata files of no bytes, which Spark's scan leaves out.
+
+    Tasks look for them in the folders that seem to lack one.
+    """
+    target = qualified(files.sparkSession, root)
+
+    def existing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            system, folder = pyarrow.fs.FileSystem.from_uri(target)
+            paths = [f"{folder}/{sample}/{name}" for sample, name in zip(*batch.to_pydict().values())]
+            yield batch.filter([file.is_file for file in system.get_file_info(paths)])
+
+    lacking = F.array_except(F.lit([HTML_FILE, METADATA_FILE]), F.collect_set("file_name"))
+    absent = files.groupBy("id").agg(F.explode(lacking).alias("file_name"))
+    return absent.mapInArrow(existing, absent.schema).withColumns(
+        {"modified_at": F.localtimestamp(), "content": F.lit(b"")}
+    )
+
+
 def read_sample_folders(spark: SparkSession, root: str) -> DataFrame:
     """The files in the folders directly below `root` as `sample_files`.
 
@@ -179,14 +260,7 @@ def read_sample_folders(spark: SparkSession, root: str) -> DataFrame:
     files = scan.select(
         *key, F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content"
     )
-    # An empty page is a page, but files of no bytes show up only in Spark's listing.
-    listing = outputs.from_columns(
-        spark, {"path": pa.array(map(unquote, scan.inputFiles()), pa.string())}
-    )
-    empty = listing.select(*key).join(files, ["id", "file_name"], "left_anti")
-    files = files.unionByName(
-        empty.withColumns({"modified_at": F.localtimestamp(), "content": F.lit(b"")})
-    )
+    files = files.unionByName(_empty_files(files, root))
     content = F.when(name == HTML_FILE, _valid_text(text)).when(
         name == METADATA_FILE, F.try_validate_utf8(text)
     )
