@@ -37,12 +37,20 @@ def backfill(sample_files: DataFrame, url_lists: DataFrame) -> DataFrame:
     )
     listed = entries.groupBy("url").agg(F.max("label").alias("listed_as"))
     metadata, content = F.col("metadata"), F.col("content")
-    settled = F.when(metadata.isNull(), "unreadable").when(metadata.label.isNotNull(), "has_label")
+    has_label = F.array_contains(F.json_object_keys(content), "label")
+    settled = F.when(metadata.isNull(), "unreadable").when(has_label, "has_label")
     files = metadata_files(sample_files).withColumn("metadata", parse_metadata(content))
+    files = files.withColumn("settled", settled)
+    # A settled file, or one without a URL, joins by a key that is its own and on no list, as no
+    # entry starts with "#". So no key is hot, and such a file's content is not shuffled.
+    open_url = F.when(F.isnull("settled"), string_value(metadata.url))
     files = files.select(
-        "id", "content", settled.alias("settled"), string_value(metadata.url).alias("url")
+        "id",
+        "settled",
+        F.when(open_url.isNotNull(), content).alias("content"),
+        F.coalesce(open_url, F.concat(F.lit("#"), "id")).alias("url"),
     )
-    new_label = F.when(F.isnull("settled"), F.col("listed_as"))
+    new_label = F.col("listed_as")
     outcome = F.when(new_label.isNotNull(), "updated").otherwise(
         F.coalesce("settled", F.lit("unknown"))
     )

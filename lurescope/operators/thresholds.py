@@ -201,10 +201,10 @@ def model_figures(scores: DataFrame) -> DataFrame:
     )
 
 
-def model_comparison(scores: DataFrame) -> DataFrame:
-    """The `model_figures` ranked by ROC-AUC. The ranking sees one row per model."""
+def ranked_by_auc(figures: DataFrame) -> DataFrame:
+    """Number rows of `model_figures` by ROC-AUC. The ranking sees one row per model."""
     best_first = Window.orderBy(F.round("auc", AUC_TIE_DECIMALS).desc_nulls_last(), "model")
-    return model_figures(scores).withColumn("auc_rank", F.row_number().over(best_first))
+    return figures.withColumn("auc_rank", F.row_number().over(best_first))
 
 
 def errors_by_domain(predicted: DataFrame, pages: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ START_UP_SETTINGS = {
 DEFAULT_SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+}
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -50,13 +52,17 @@ def build_session(
         map=START_UP_SETTINGS | (settings or {})
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    given = spark.conf.getAll
-    for name, value in DEFAULT_SQL_SETTINGS.items():
-        if name not in given:
-            spark.conf.set(name, value)
+    use_defaults(spark, DEFAULT_SQL_SETTINGS)
     return spark
 
 
+def use_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those of the settings that nobody has given a value in this session."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The most partitions that a shuffle of this session has."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

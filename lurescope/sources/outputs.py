@@ -4,6 +4,9 @@ Every write goes to a new plain Spark output folder, `<path>/version=<number>-fu
 `...-delta`, and counts once Spark has put its `_SUCCESS` marker there. A table's content is its
 newest full version plus the deltas after it. A job that stops halfway therefore leaves the
 earlier content readable, and no job ever deletes anything.
+
+A table that is upserted keeps its key in the name of a marker, `<path>/_key.<column>...`, and every
+read applies that key.
 """
 
 from collections.abc import Sequence
@@ -20,6 +23,7 @@ from lurescope.sources.schemas import CSV_DIALECT
 from lurescope.sources.tables import empty_table
 
 FULL, DELTA = "full", "delta"
+KEY_MARKER = "_key."
 
 
 def current_versions(spark: SparkSession, path: str) -> list[str]:
@@ -59,19 +63,38 @@ def replace(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
     return _write(table, path, FULL, partition_by)
 
 
-def add(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append `rows` to `path` and return them as stored. Reading by key makes this an upsert."""
-    return _write(rows, path, DELTA, partition_by)
+def add(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), batch_id: int | None = None
+) -> None:
+    """Append `rows` to `path`. A streaming batch whose id is already there is not added again."""
+    kind = DELTA if batch_id is None else f"batch{batch_id}-{DELTA}"
+    if batch_id is None or not filesystem.glob(rows.sparkSession, path, f"*-{kind}/_SUCCESS"):
+        _write(rows, path, kind, partition_by)
+
 
+def stored_key(spark: SparkSession, path: str) -> list[str]:
+    """The columns by which newer rows of a table replace older ones; none if it is only added to."""
+    markers = filesystem.glob(spark, path, f"{KEY_MARKER}*")
+    return markers[0].rpartition(f"/{KEY_MARKER}")[2].split(".") if markers else []
 
-def read(
-    spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | str | None = None
+
+def upsert(
+    rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Read a table's current content.
+    """Let `rows` replace all stored rows of the same key, be that a page, a model or a day.
 
-    With `key`, a version's rows replace all earlier rows of the same key, be that one page, one
-    model or one day. With `schema`, a table that was never written reads as empty.
+    Returns the given rows as stored.
     """
+    spark = rows.sparkSession
+    if not (earlier := stored_key(spark, path)):
+        filesystem.write_new_file(spark, f"{path}/{KEY_MARKER}{'.'.join(key)}", b"")
+    elif earlier != list(key):
+        raise ValueError(f"the table at {path} has the key {earlier}, not {list(key)}")
+    return _write(rows, path, DELTA, partition_by)
+
+
+def read(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a table's current content. With `schema`, one that was never written reads as empty."""
     folders = [filesystem.escape_glob(folder) for folder in current_versions(spark, path)]
     if not folders:
         if schema is None:
@@ -82,7 +105,7 @@ def read(
         return reader.parquet(*folders)
     reader = reader.option("basePath", path)
     rows = reader.parquet(*folders)
-    if key:
+    if key := stored_key(spark, path):
         newest = reader.parquet(*folders[1:]).groupBy(*key).agg(F.max("version").alias("newest"))
         newest = broadcast_if_small(newest)
         superseded = [rows[name].eqNullSafe(newest[name]) for name in key]
@@ -104,8 +127,11 @@ def replace_url_list(
     return urls.count()
 
 
-def replace_csv(table: DataFrame, path: str) -> str:
-    """Write a table as CSV and return the folder. An array `svd` becomes `svd_0` and so on."""
+def replace_csv(table: DataFrame, path: str, order: Sequence[str] = ()) -> str:
+    """Write a table as CSV and return the folder. An array `svd` becomes `svd_0` and so on.
+
+    Every file has the header. With `order`, the rows ascend through the files taken by name.
+    """
     columns = []
     for field in table.schema:
         if isinstance(field.dataType, ArrayType):
@@ -114,7 +140,8 @@ def replace_csv(table: DataFrame, path: str) -> str:
         else:
             columns.append(f"`{field.name}`")
     folder = _next_version(table.sparkSession, path, FULL)
-    table.selectExpr(*columns).write.options(header=True, **CSV_DIALECT).csv(folder)
+    rows = table.orderBy(*order) if order else table
+    rows.selectExpr(*columns).write.options(header=True, **CSV_DIALECT).csv(folder)
     return folder
 
 

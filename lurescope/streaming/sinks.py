@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lurescope.session import STATE_STORE_SETTINGS, use_defaults
 from lurescope.sources import filesystem, outputs
 
 MAX_DELTAS = 50
@@ -27,20 +28,19 @@ class LiveTable(NamedTuple):
         return self.read()
 
 
-def _start(writer: DataStreamWriter, out_dir: str, interval: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, out_dir: str, interval: str | None) -> StreamingQuery:
+    """Start or resume a stream whose progress is kept below `out_dir`."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
 
 
-def append_rows(
-    rows: DataFrame, out_dir: str, interval: str | None, partition_by: Sequence[str] = ()
-) -> LiveTable:
+def append_rows(rows: DataFrame, out_dir: str, interval: str | None) -> LiveTable:
     """Append every row exactly once, through the commit log of Spark's file sink."""
     path = f"{out_dir}/table"
-    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").option("path", path)
     reader = rows.sparkSession.read.schema(rows.schema)
     return LiveTable(
-        _start(writer, out_dir, interval), lambda: reader.parquet(filesystem.escape_glob(path))
+        start(writer, out_dir, interval), lambda: reader.parquet(filesystem.escape_glob(path))
     )
 
 
@@ -53,15 +53,16 @@ def upsert_changes(
     changes are folded into a full version, which keeps reads short.
     """
     spark, path = state.sparkSession, f"{out_dir}/table"
+    use_defaults(spark, STATE_STORE_SETTINGS)
 
     def read() -> DataFrame:
-        return outputs.read(spark, path, key, state.schema)
+        return outputs.read(spark, path, state.schema)
 
     def write(changed: DataFrame, _batch_id: int) -> None:
-        outputs.add(changed, path)
+        outputs.upsert(changed, path, key)
         if len(outputs.current_versions(spark, path)) > MAX_DELTAS:
             outputs.replace(read(), path)
 
     return LiveTable(
-        _start(state.writeStream.outputMode("update").foreachBatch(write), out_dir, interval), read
+        start(state.writeStream.outputMode("update").foreachBatch(write), out_dir, interval), read
     )
