@@ -10,11 +10,12 @@ DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, otherwise: str | None = None) -> DataFrame:
     """Compute a lookup table, measure it and mark it for broadcast only if it is small.
 
     A larger one is joined by shuffle. Being checkpointed, it then reaches the join through a
     plain exchange, which adaptive execution needs in order to split the hot keys of the other side.
+    `otherwise` is the join hint for that case.
     """
     limit = lookup.sparkSession.conf.get(
         BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)
@@ -22,4 +23,6 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     lookup = checkpoint(lookup)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if size <= int(limit) else lookup
+    if size <= int(limit):
+        return F.broadcast(lookup)
+    return lookup.hint(otherwise) if otherwise else lookup

@@ -1,77 +1,76 @@
-"""Loading sample folders as their files land."""
+"""Loading sample folders as their files land.
 
-from collections.abc import Iterable, Iterator
+A stream-stream join without a watermark would keep the HTML of every page in its state forever.
+Here the state holds only the names of the files seen. A file whose partner has not come yet waits
+in the table `<out_dir>/waiting`, and each batch is paired with that table by a plain join.
+"""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lurescope.functions.metadata import parse_metadata
+from lurescope.operators.joins import broadcast_if_small
 from lurescope.operators.samples import page_columns
-from lurescope.session import ship_package
-from lurescope.sources.schemas import HTML_FILE, METADATA_FILE
-from lurescope.streaming.sinks import LiveTable, append_rows
+from lurescope.session import STATE_STORE_SETTINGS, use_defaults
+from lurescope.sources import outputs
+from lurescope.sources.schemas import HTML_FILE, METADATA_FILE, SCHEMAS
+from lurescope.sources.scratch import checkpoint
+from lurescope.sources.tables import empty_table
+from lurescope.streaming import sinks
 
-_PAIR = "id string, html string, raw_meta string, completed_at string"
-_WAITING_FILE = "file_name string, content string, modified_at string"
-_EMITTED = (None, None, None)
+FILE_KEY = ["id", "file_name"]
 
 
-def _pair_files(
-    key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Hold a folder's first file until the other one comes, then keep only a mark that it is done.
+def pair_files(files: DataFrame) -> DataFrame:
+    """One row for each folder that has both files, with its `outcome`."""
 
-    A stream-stream join without a watermark would keep the HTML of every page in its state forever.
-    """
-    files = [state.get] if state.exists else []
-    if _EMITTED in files:
-        return
-    files += [file for batch in arrivals for _, *file in batch.to_numpy()]
-    by_name = {name: (content, modified_at) for name, content, modified_at in files}
-    if len(by_name) == 1:
-        state.update(tuple(files[0]))
-        return
-    state.update(_EMITTED)
-    (html, html_at), (metadata, metadata_at) = by_name[HTML_FILE], by_name[METADATA_FILE]
-    yield pd.DataFrame(
-        [
-            {
-                "id": key[0],
-                "html": html,
-                "raw_meta": metadata,
-                "completed_at": max(html_at, metadata_at),
-            }
-        ]
-    )
-
-
-def ingest_samples(sample_files: DataFrame, out_dir: str, interval: str | None = None) -> LiveTable:
-    """Append each sample once both of its files are there, however far apart they land.
-
-    The table is divided into `outcome=loaded`, the pages, and `outcome=corrupt_meta`, the
-    quarantine.
-    """
-    ship_package(sample_files.sparkSession)
-    files = sample_files.where(
-        F.col("file_name").isin(HTML_FILE, METADATA_FILE) & F.isnotnull("content")
-    )
-    pairs = (
-        files.select("id", "file_name", "content", F.col("modified_at").cast("string"))
-        .groupBy("id")
-        .applyInPandasWithState(
-            _pair_files, _PAIR, _WAITING_FILE, "append", GroupStateTimeout.NoTimeout
+    def named(file_name: str, content: str) -> DataFrame:
+        return files.where(F.col("file_name") == file_name).select(
+            "id", F.col("content").alias(content), F.col("modified_at").alias(f"{content}_at")
         )
-        .withColumn("metadata", parse_metadata(F.col("raw_meta")))
-    )
+
+    metadata = named(METADATA_FILE, "raw_meta").hint("shuffle_hash")
+    pairs = named(HTML_FILE, "html").join(metadata, "id")
     is_corrupt = F.isnull("metadata")
-    samples = pairs.select(
+    return pairs.withColumn("metadata", parse_metadata(F.col("raw_meta"))).select(
         "id",
         *page_columns(F.col("metadata")),
         "html",
-        F.col("completed_at").cast("timestamp_ntz"),
+        F.greatest("html_at", "raw_meta_at").alias("completed_at"),
         F.when(is_corrupt, F.col("raw_meta")).alias("raw_meta"),
         F.when(is_corrupt, "corrupt_meta").otherwise("loaded").alias("outcome"),
     )
-    return append_rows(samples, out_dir, interval, partition_by=["outcome"])
+
+
+def ingest_samples(
+    sample_files: DataFrame, out_dir: str, interval: str | None = None
+) -> sinks.LiveTable:
+    """Append each sample once both of its files are there, however far apart they land.
+
+    The table is divided into `outcome=loaded`, the pages, and `outcome=corrupt_meta`, the
+    quarantine. Samples are added under their batch's id and waiting files are upserted, so a
+    replayed batch doubles nothing. Now and then the files that have found their partner are
+    dropped from the waiting table.
+    """
+    spark, file_schema = sample_files.sparkSession, SCHEMAS["sample_files"]
+    table_path, waiting_path = f"{out_dir}/table", f"{out_dir}/waiting"
+    schema = pair_files(empty_table(spark, file_schema)).schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrivals, session = checkpoint(batch), batch.sparkSession
+        waiting = outputs.read(session, waiting_path, file_schema)
+        partners = waiting.join(broadcast_if_small(arrivals.select("id")), "id", "left_semi")
+        samples = pair_files(arrivals.unionByName(partners))
+        outputs.add(samples, table_path, ["outcome"], batch_id)
+        paired = samples.select("id").hint("shuffle_hash")
+        outputs.upsert(arrivals.join(paired, "id", "left_anti"), waiting_path, FILE_KEY)
+        if len(outputs.current_versions(session, waiting_path)) > sinks.MAX_DELTAS:
+            waiting = outputs.read(session, waiting_path, file_schema)
+            done = outputs.read(session, table_path, schema)
+            outputs.replace(waiting.join(done, "id", "left_anti"), waiting_path)
+
+    use_defaults(spark, STATE_STORE_SETTINGS)
+    is_wanted = F.col("file_name").isin(HTML_FILE, METADATA_FILE) & F.isnotnull("content")
+    first_landings = sample_files.where(is_wanted).dropDuplicates(FILE_KEY)
+    query = sinks.start(first_landings.writeStream.foreachBatch(write), out_dir, interval)
+    return sinks.LiveTable(query, lambda: outputs.read(spark, table_path, schema))

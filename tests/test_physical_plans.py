@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from lurescope.operators import samples
+from lurescope.operators.joins import BROADCAST_LIMIT_SETTING
 from lurescope.plans.catalog import all_queries
 from lurescope.sources import tables
+from lurescope.streaming.samples import ingest_samples, pair_files
 from tests.support import setting
 
 
@@ -46,3 +49,19 @@ def test_each_page_is_outlined_once(plan_of, name):
 @pytest.mark.parametrize("name", ["label_join", "log_corpus_reconcile", "seeded_sample"])
 def test_queries_on_ids_do_not_read_html(plan_of, name):
     assert not re.search(r"\bhtml#", plan_of(name))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "100000000"])
+def test_pairing_sample_files_never_sorts_html(spark, small_dir, broadcast_limit):
+    files = tables.read_table(spark, small_dir, "sample_files")
+    with setting(spark, BROADCAST_LIMIT_SETTING, broadcast_limit):
+        for pairs in (samples.loadable(samples.inspect_folders(files), files), pair_files(files)):
+            plan = pairs._jdf.queryExecution().executedPlan().toString()
+            assert not re.search("Sort|Python|Pandas|Arrow", plan)
+
+
+def test_the_sample_stream_runs_no_python_in_tasks(spark, small_dir, out_dir):
+    stream = ingest_samples(tables.stream_table(spark, small_dir, "sample_files"), out_dir)
+    stream.when_done()
+    plan = stream.query._jsq.explainInternal(False)
+    assert "StreamingDeduplicate" in plan and not re.search("Python|Pandas|Arrow", plan)
