@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lurescope.functions.urls import REJECTION_PATTERNS, SCHEMES
 from lurescope.jobs import crawl, end_to_end, explain, features, labels, lists, scoring, training
 from lurescope.models.logistic import C_GRID
-from lurescope.models.svd import COMPONENTS, load_reduction
+from lurescope.models.svd import COMPONENTS
 from lurescope.operators import splits, terms
 from lurescope.operators.crawl import crawl_queue
 from lurescope.operators.domains import SuffixRules
@@ -22,17 +22,20 @@ from lurescope.operators.features import TextSource
 from lurescope.plans.catalog import all_queries
 from lurescope.session import build_session
 from lurescope.sources import files, filesystem, outputs
+from lurescope.sources.scratch import OUTPUT_SETTING
 from lurescope.sources.tables import read_table
 
 
-def _table(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
-    if path.endswith(".csv"):
-        return files.read_feature_csv(spark, path)
-    return (
-        outputs.read(spark, path, key)
-        if outputs.was_started(spark, path)
-        else spark.read.parquet(path)
-    )
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    newest = [path, *outputs.current_versions(spark, path)][-1]
+    if path.endswith(".csv") or filesystem.glob(spark, newest, "*.csv"):
+        return files.read_feature_csv(spark, newest)
+    return outputs.read(spark, path) if outputs.was_started(spark, path) else spark.read.parquet(path)
+
+
+def _bundles(spark: SparkSession, path: str) -> DataFrame:
+    trained = f"{path}/tree_models"
+    return _table(spark, trained if outputs.exists(spark, trained) else path)
 
 
 def _rules(spark: SparkSession, path: str) -> SuffixRules:
@@ -50,21 +53,12 @@ def _labels(spark: SparkSession, path: str) -> DataFrame:
 def _samples(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.folders:
         return files.read_sample_folders(spark, args.folders)
-    return _table(spark, args.samples, crawl.SAMPLE_FILE_KEY)
-
-
-def _text_source(args: Namespace) -> TextSource:
-    return TextSource(args.main_text, args.text_length)
+    return _table(spark, args.samples)
 
 
 def _feature_options(args: Namespace) -> features.FeatureOptions:
-    return features.FeatureOptions(args.max_terms, args.components, _text_source(args))
-
-
-def _preparation(spark: SparkSession, args: Namespace) -> scoring.Preparation:
-    return scoring.Preparation(
-        _text_source(args), args.reduction and load_reduction(spark, args.reduction)
-    )
+    text = TextSource(args.main_text, args.text_length)
+    return features.FeatureOptions(args.max_terms, args.components, text)
 
 
 def _training_options(args: Namespace) -> training.TrainingOptions:
@@ -75,7 +69,7 @@ def _training_options(args: Namespace) -> training.TrainingOptions:
 
 def phish_list(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the phishing URL list from text and CSV feed files."""
-    feed_lines, rules = files.read_feeds(spark, args.feeds), _rules(spark, args.suffixes)
+    feed_lines, rules = files.read_feeds(spark, args.feeds).lines, _rules(spark, args.suffixes)
     options = {"one_per_domain": args.one_per_domain, "seed": args.seed, "limit": args.limit}
     return lists.build_phish_list(feed_lines, rules, args.out, allow=args.allow, **options).table
 
@@ -96,7 +90,8 @@ def csv_lists(spark: SparkSession, args: Namespace) -> DataFrame:
         "default_scheme": args.scheme,
         "keep_repeats": args.keep_repeats,
     }
-    return lists.convert_csv_feeds(files.read_feeds(spark, args.feeds), args.out, **options).table
+    feed_lines = files.read_feeds(spark, args.feeds).lines
+    return lists.convert_csv_feeds(feed_lines, args.out, **options).table
 
 
 def queue(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -141,13 +136,13 @@ def extract(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check how a page or feature table joins with the labels."""
-    table, rules = _table(spark, args.table, ["id"]), _rules(spark, args.suffixes)
+    table, rules = _table(spark, args.table), _rules(spark, args.suffixes)
     return labels.audit_join(table, _labels(spark, args.labels), rules).table
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, store and evaluate all models on a feature table."""
-    table = _table(spark, args.table, ["id"])
+    table = _table(spark, args.table)
     page_labels = args.labels and _labels(spark, args.labels)
     return training.train_suite(
         table, page_labels, args.out, _training_options(args), args.text_column
@@ -156,15 +151,26 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score a page or feature table with stored tree models."""
-    table, bundles = _table(spark, args.table, ["id"]), _table(spark, args.models)
-    return scoring.score_pages(table, bundles, args.out, _preparation(spark, args)).table
+    table, bundles = _table(spark, args.table), _bundles(spark, args.models)
+    return scoring.score_pages(table, bundles, args.out).table
+
+
+def classify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Classify new samples with all tree and text models in the output folder of a training."""
+    return scoring.score_samples(_samples(spark, args), args.models, args.out).table
+
+
+def mistakes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Explain with stored tree models every page that given predictions get wrong."""
+    table, predictions = _table(spark, args.table), _table(spark, args.predictions)
+    bundles = _bundles(spark, args.models)
+    return explain.explain_predictions(table, bundles, predictions, args.out).table
 
 
 def importance(spark: SparkSession, args: Namespace) -> DataFrame:
     """Explain stored tree models on a sample of pages and, given labels, their first mistakes."""
-    table, bundles = _table(spark, args.table, ["id"]), _table(spark, args.models)
+    table, bundles = _table(spark, args.table), _bundles(spark, args.models)
     draw = {"sample_size": args.sample_size, "background_size": args.background_size}
-    draw["preparation"] = _preparation(spark, args)
     ranked = explain.explain_models(
         table, bundles, args.out, top_features=args.top_features, **draw
     ).table
@@ -196,18 +202,28 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run one ready-made query on a folder of input tables."""
-    result = all_queries()[args.name](spark, args.data)
-    return outputs.replace(result, args.out) if args.out else result
+    """Run one ready-made query. OUT keeps its result, its job's tables and a stream's progress."""
+    if not args.out:
+        return all_queries()[args.name](spark, args.data)
+    spark.conf.set(OUTPUT_SETTING, args.out)
+    try:
+        return outputs.replace(all_queries()[args.name](spark, args.data), f"{args.out}/result")
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
 
 
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a table as CSV."""
-    table = _table(spark, args.table, args.key)
-    outputs.replace_csv(table, args.out)
+    table = _table(spark, args.table)
+    outputs.replace_csv(table, args.out, args.order_by)
     return table
 
 
+def export_features(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a stored feature table as flat CSV in id order; train accepts the result."""
+    return features.export_feature_table(_table(spark, args.table), args.out).table
+
+
 OPTIONS = {
     "out": {"help": "output folder"},
     "data": {"help": "folder of input tables"},
@@ -231,10 +247,8 @@ OPTIONS = {
     "folders": {"metavar": "ROOT", "help": "folder that holds one folder per sample"},
     "table": {"metavar": "TABLE"},
     "labels": {"help": ".csv file or TABLE with id and label"},
-    "models": {"metavar": "TABLE", "help": "model bundles, such as tree_models"},
-    "reduction": {
-        "help": "text_reduction folder, for models that read the reduced text of raw pages"
-    },
+    "models": {"help": "output folder of a training, or a TABLE of model bundles"},
+    "predictions": {"metavar": "TABLE", "help": "with id, y_true and y_pred"},
     "allow": {
         "nargs": "+",
         "default": [],
@@ -244,7 +258,7 @@ OPTIONS = {
     "one_per_domain": {"action": argparse.BooleanOptionalAction, "default": True},
     "scheme": {"choices": SCHEMES, "default": "https"},
     "url_column": {"default": "url", "help": "empty if the files have no header"},
-    "key": {"nargs": "+", "default": [], "help": "columns by which newer rows replace older ones"},
+    "order_by": {"nargs": "+", "default": [], "metavar": "COLUMN"},
     "keep_repeats": {"action": "store_true"},
     "seed": {"type": int, "default": splits.SEED},
     "limit": {"type": int, "default": lists.LIST_LIMIT, "help": "0 keeps all"},
@@ -278,18 +292,18 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, str]]
     extract: ("samples|folders out", "max_terms components main_text text_length"),
     audit: ("table labels suffixes", ""),
     train: ("table out", "labels text_column max_terms text_max_terms c_grid seed"),
-    score: ("table models out", "reduction main_text text_length"),
-    importance: (
-        "table models out",
-        "labels reduction main_text text_length sample_size background_size top_features",
-    ),
+    score: ("table models out", ""),
+    classify: ("samples|folders models out", ""),
+    importance: ("table models out", "labels sample_size background_size top_features"),
+    mistakes: ("table models predictions out", ""),
     run_all: (
         "data out",
         "phish_limit benign_limit skip_lists max_terms text_max_terms components "
         "main_text text_length c_grid seed",
     ),
     query: ("name data", "out"),
-    export: ("table out", "key"),
+    export: ("table out", "order_by"),
+    export_features: ("table out", ""),
 }
 
 

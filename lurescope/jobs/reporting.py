@@ -1,10 +1,10 @@
 """What a job hands back: its main table and the counts that it reports."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger("lurescope.jobs")
@@ -30,3 +30,19 @@ def count_by(
     amount = F.col(weight) if weight else F.lit(1)
     totals = table.agg(*(F.sum(F.when(F.col(column) == value, amount)) for value in values)).first()
     return {value: total or 0 for value, total in zip(values, totals)}
+
+
+def counting(table: DataFrame, **conditions: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """Count the rows that meet each condition while the returned table is computed anyway.
+
+    Call the returned function after that action. Spark drops the counting from a plan that turns
+    out to give no rows, and the counts are then taken by a pass of their own.
+    """
+    observation = Observation()
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+
+    def result() -> dict[str, int]:
+        observed = observation._jo.getAsJava()
+        return dict(observed) if observed else table.agg(*counts).first().asDict()
+
+    return table.observe(observation, *counts), result

@@ -20,7 +20,7 @@ from lurescope.jobs.evaluation import write_reports
 from lurescope.jobs.labels import quarantine_labels
 from lurescope.jobs.reporting import JobResult, report
 from lurescope.models import logistic, scoring
-from lurescope.models.boosting import BoostingOptions, BoostingResult, fit_boosted_trees
+from lurescope.models.boosted_trees import BoostingOptions, BoostingResult, fit_boosted_trees
 from lurescope.models.bundles import TreeModel, load_models, scores_alike, to_bundles
 from lurescope.models.inputs import (
     ModelInputs,
@@ -28,6 +28,7 @@ from lurescope.models.inputs import (
     numeric_feature_names,
     plain_inputs,
 )
+from lurescope.models.preparation import Preparation
 from lurescope.models.sparse import to_lists
 from lurescope.models.tfidf import Vocabulary, fit_vocabulary, load_vocabulary
 from lurescope.models.training_set import TrainingSet
@@ -86,12 +87,16 @@ def text_vocabulary(
     )
 
 
+def _feature_group(name: str, present: Sequence[str]) -> list[str]:
+    """Those of a numeric model's features that are present."""
+    wanted = {"url_only": URL_FEATURES, "html_only": HTML_FEATURES, "all_numeric": present}[name]
+    return [feature for feature in wanted if feature in present]
+
+
 def _inputs_of(name: str, data: TrainingSet, out_dir: str, options: TrainingOptions) -> ModelInputs:
     if name == MIXED_MODEL:
         return mixed_inputs(data, out_dir, options.max_terms)
-    present = numeric_feature_names(data.rows)
-    wanted = {"url_only": URL_FEATURES, "html_only": HTML_FEATURES, "all_numeric": present}[name]
-    return plain_inputs([feature for feature in wanted if feature in present])
+    return plain_inputs(_feature_group(name, numeric_feature_names(data.rows)))
 
 
 def _chosen_thresholds(scores: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
@@ -129,8 +134,13 @@ def train_tree_models(
     models = [
         model._replace(threshold=threshold) for model, threshold in zip(models, chosen["threshold"])
     ]
+    reads_svd = ["svd_0" in model.inputs.names for model in models]
     bundles = to_bundles(
-        spark, models, recall_threshold=chosen["recall_threshold"], seed=[options.seed] * len(names)
+        spark,
+        models,
+        recall_threshold=chosen["recall_threshold"],
+        seed=[options.seed] * len(names),
+        **Preparation.of_features(data.rows).to_columns(reads_svd),
     )
     outputs.replace(bundles, f"{out_dir}/tree_models")
     return TrainedTrees(models, list(fits), scores)
@@ -184,13 +194,14 @@ def train_text_models(
     scores = checkpoint(
         logistic.score_texts(data.part("val", "test"), vocabulary, models, _HELD_OUT_COLUMNS)
     )
-    names, strengths, intercepts, coefficients = zip(*models)
+    names, strengths, intercepts, coefficients, _ = zip(*models)
     stored = {
         "model": names,
         "c": strengths,
         "intercept": intercepts,
         "coefficients": to_lists(np.array(coefficients)),
         **_chosen_thresholds(scores, names),
+        **Preparation.of_features(data.rows.select("text")).to_columns([False] * len(names)),
     }
     outputs.replace(outputs.from_columns(data.rows.sparkSession, stored), f"{out_dir}/text_models")
     return scores
@@ -202,7 +213,9 @@ def load_text_models(
     """The vocabulary and the models that `train_text_models` stored, ready for `score_texts`."""
     rows = outputs.read(spark, f"{out_dir}/text_models").orderBy("c").take(MAX_TEXT_MODELS)
     models = [
-        logistic.TextModel(row.model, row.c, row.intercept, np.array(row.coefficients))
+        logistic.TextModel(
+            row.model, row.c, row.intercept, np.array(row.coefficients), row.threshold
+        )
         for row in rows
     ]
     return load_vocabulary(outputs.read(spark, f"{out_dir}/text_vocabulary")), models
@@ -218,7 +231,7 @@ def train_suite(
     """Train, store and evaluate all models on one split, and return one row of figures per model.
 
     `features` has one row per `id`. The label table wins over a `label` column. Every numeric
-    column is a feature. Without `text_column`, the models that read text are skipped.
+    column is a feature. A model whose features are all absent, or whose `text_column` is, is skipped.
     """
     spark = features.sparkSession
     if page_labels is None:
@@ -232,7 +245,14 @@ def train_suite(
     has_text = "text" in features.columns
     if not has_text:
         log.warning("there is no column %r, so the text models are skipped", text_column)
-    tree_names = [*NUMERIC_MODELS, MIXED_MODEL] if has_text else list(NUMERIC_MODELS)
+    present = numeric_feature_names(data.rows)
+    tree_names = [name for name in NUMERIC_MODELS if _feature_group(name, present)]
+    for name in sorted(set(NUMERIC_MODELS) - set(tree_names)):
+        log.warning("the table has none of the features of %s, so that model is skipped", name)
+    if has_text:
+        tree_names.append(MIXED_MODEL)
+    elif not tree_names:
+        raise ValueError("the table has neither numeric features nor text")
     text_names = [logistic.model_name(c) for c in options.c_grid] if has_text else []
 
     def tree_scores() -> DataFrame:

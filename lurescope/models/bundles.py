@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from lurescope.models.forest import Forest, from_nodes, to_nodes
 from lurescope.models.inputs import ModelInputs, from_entries, missing_features, to_entries
-from lurescope.sources.schemas import SCHEMAS
+from lurescope.sources.schemas import SCHEMAS, columns_of
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,8 @@ def load_models(bundles: DataFrame, features: DataFrame) -> tuple[list[TreeModel
             f"the models have over {MAX_BUNDLE_ENTRIES} nodes and features; apply fewer at a time"
         )
     models, rejected = [], {}
-    for bundle in bundles.toArrow().sort_by("model").to_pylist():
+    rows = bundles.select(*columns_of("model_bundles")).toArrow()
+    for bundle in rows.sort_by("model").to_pylist():
         try:
             models.append(_checked_model(bundle, features))
         except ValueError as problem:
@@ -93,5 +94,5 @@ def to_bundles(spark: SparkSession, models: Sequence[TreeModel], **notes: Sequen
     ]
     table = pa.Table.from_pylist(rows, _bundle_schema())
     for name, values in notes.items():
-        table = table.append_column(name, [values])
+        table = table.append_column(name, pa.array(values))
     return spark.createDataFrame(table)

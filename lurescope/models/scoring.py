@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from lurescope.models.bundles import TreeModel
 from lurescope.models.inputs import numeric_values, words_for
 from lurescope.models.log_odds import probability
-from lurescope.models.shapley import contributions
+from lurescope.models.shapley import Explainer
 from lurescope.session import ship_package
 
 MAX_BACKGROUND_ROWS = 10_000
@@ -86,19 +86,28 @@ def score(
     return _apply(table, models, keep, "margin double, score double, predicted int", emit)
 
 
-def _background_matrices(
+def _explainers(
     background: DataFrame, models: Sequence[TreeModel]
-) -> dict[str, np.ndarray]:
+) -> Callable[[TreeModel], Explainer]:
+    """Collect the background, and return how a task gets a model's explainer, building it once."""
     rows = _prepared(background, models).limit(MAX_BACKGROUND_ROWS + 1).toArrow()
     if len(rows) > MAX_BACKGROUND_ROWS:
         raise ValueError(
             f"the background is broadcast and may have at most {MAX_BACKGROUND_ROWS} pages"
         )
     words = rows["_words"].combine_chunks()
-    return {
+    matrices = {
         model.name: model.inputs.dense(rows[i].combine_chunks(), words)
         for i, model in enumerate(models)
     }
+    built = {}
+
+    def explainer_of(model: TreeModel) -> Explainer:
+        if model.name not in built:
+            built[model.name] = Explainer(model.forest, matrices[model.name])
+        return built[model.name]
+
+    return explainer_of
 
 
 def shap_values(
@@ -108,7 +117,7 @@ def shap_values(
     keep: Sequence[str] = ("id",),
 ) -> DataFrame:
     """The Shapley value against `background` per model, page and feature, zeros included."""
-    backgrounds = _background_matrices(background, models)
+    explainer_of = _explainers(background, models)
 
     def emit(model: TreeModel, matrix: np.ndarray):
         rows, features = np.indices(matrix.shape).reshape(2, -1)
@@ -116,8 +125,8 @@ def shap_values(
         return rows, [
             _names(model, features),
             matrix.ravel(),
-            contributions(model.forest, matrix, backgrounds[model.name]).ravel(),
-            np.full(len(rows), model.forest.margins(backgrounds[model.name]).mean()),
+            explainer_of(model).contributions(matrix).ravel(),
+            np.full(len(rows), explainer_of(model).base_value),
             margins,
             (probability(margins) >= model.threshold).astype(np.int32),
         ]
@@ -136,12 +145,12 @@ def flagged_reasons(
     count: int = REASONS_PER_PAGE,
 ) -> DataFrame:
     """For each page that a model flags, the `count` features that push it most toward phishing."""
-    backgrounds = _background_matrices(background, models)
+    explainer_of = _explainers(background, models)
 
     def emit(model: TreeModel, matrix: np.ndarray):
         scores = probability(model.forest.margins(matrix))
         flagged = np.flatnonzero(scores >= model.threshold)
-        values = contributions(model.forest, matrix[flagged], backgrounds[model.name])
+        values = explainer_of(model).contributions(matrix[flagged])
         by_name = np.argsort(np.array(model.inputs.names, str))
         strength = np.where(values > SMALLEST_REASON, values.round(TIE_DECIMALS), -np.inf)
         strongest = by_name[np.argsort(-strength[:, by_name], axis=1, kind="stable")[:, :count]]

@@ -1,5 +1,6 @@
 """Ready-made queries: each takes a session and a folder of input tables and returns a DataFrame.
 
-Queries that run a job write its outputs to a fresh scratch folder. Call the job in
-`lurescope.jobs` or `lurescope.streaming` directly to choose the folder and the options.
+Queries that run a job write its outputs below `spark.lurescope.outputDir` or, without that setting,
+to a fresh scratch folder. Call the job in `lurescope.jobs` or `lurescope.streaming` directly to
+choose its options.
 """

@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.jobs import corpus
-from lurescope.sources.scratch import scratch_folder
+from lurescope.sources.scratch import output_folder
 from lurescope.sources.tables import read_table
 
 
 def sample_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the complete, readable sample folders as a typed page table."""
     files = read_table(spark, data_dir, "sample_files")
-    return corpus.load_samples(files, scratch_folder(spark, "samples")).table
+    return corpus.load_samples(files, output_folder(spark, "samples")).table
 
 
 def sample_folder_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sample folders that cannot be loaded, with the reason."""
     files = read_table(spark, data_dir, "sample_files")
-    return corpus.quarantine_samples(files, scratch_folder(spark, "quarantine")).table
+    return corpus.quarantine_samples(files, output_folder(spark, "quarantine")).table
 
 
 def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new samples into the corpus, and say what happened to each id."""
     pages = read_table(spark, data_dir, "collected_pages")
     files = read_table(spark, data_dir, "sample_files")
-    return corpus.upsert_corpus(pages, files, scratch_folder(spark, "corpus")).table
+    return corpus.upsert_corpus(pages, files, output_folder(spark, "corpus")).table

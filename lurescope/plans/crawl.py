@@ -6,7 +6,7 @@ from lurescope.jobs.crawl import collect_crawl, compact_fetch_log
 from lurescope.jobs.lists import write_resume_lists
 from lurescope.operators import crawl, fetch_log, sketches
 from lurescope.operators.domains import SuffixRules
-from lurescope.sources.scratch import scratch_folder
+from lurescope.sources.scratch import output_folder
 from lurescope.sources.tables import read_table, spread
 
 
@@ -19,7 +19,7 @@ def crawl_resume_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the listed URLs that still have no stored page."""
     url_lists = read_table(spark, data_dir, "url_lists")
     log = read_table(spark, data_dir, "fetch_log")
-    return write_resume_lists(url_lists, log, scratch_folder(spark, "resume-lists")).table
+    return write_resume_lists(url_lists, log, output_folder(spark, "resume-lists")).table
 
 
 def precheck_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def crawl_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
     probes = read_table(spark, data_dir, "url_probes")
     attempts = read_table(spark, data_dir, "render_attempts")
-    log = collect_crawl(probes, attempts, rules, scratch_folder(spark, "crawl")).table
+    log = collect_crawl(probes, attempts, rules, output_folder(spark, "crawl")).table
     return log.select(
         "probe_id",
         "url",
@@ -75,7 +75,7 @@ def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the crawl log by day, without torn rows and repeats."""
     return compact_fetch_log(
-        read_table(spark, data_dir, "fetch_log"), scratch_folder(spark, "clean-log")
+        read_table(spark, data_dir, "fetch_log"), output_folder(spark, "clean-log")
     ).table
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lurescope.jobs.evaluation import compare_models, write_predictions
 from lurescope.operators import ranking_metrics, sketches, thresholds
-from lurescope.sources.scratch import scratch_folder
+from lurescope.sources.scratch import output_folder
 from lurescope.sources.tables import read_table
 
 
@@ -53,7 +53,7 @@ def recall_target_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the test rows classified at each model's validation threshold."""
-    return write_predictions(_scores(spark, data_dir), scratch_folder(spark, "predictions"))
+    return write_predictions(_scores(spark, data_dir), output_folder(spark, "predictions"))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the figures of all models side by side, ranked by ROC-AUC."""
-    return compare_models(_scores(spark, data_dir), scratch_folder(spark, "metrics"))
+    return compare_models(_scores(spark, data_dir), output_folder(spark, "metrics"))
 
 
 def errors_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.functions.main_text import main_text
-from lurescope.jobs.features import FeatureOptions, build_feature_table, refresh_scalar_features
+from lurescope.jobs.features import (
+    FeatureOptions,
+    build_feature_table,
+    export_feature_table,
+    refresh_scalar_features,
+)
 from lurescope.operators import features, sketches
 from lurescope.operators.labels import usable_labels
 from lurescope.operators.splits import split_pages
-from lurescope.sources.scratch import scratch_folder
+from lurescope.sources.scratch import output_folder
 from lurescope.sources.tables import read_table, spread
 
 
@@ -30,6 +35,18 @@ def main_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("text_len", F.length("text"))
 
 
+def layout_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of pages in many layouts, and its share of their visible text.
+
+    A share near 0 or 1 on a long page points to a layout that boilerplate removal gets wrong.
+    """
+    pages = features.with_visible_text(spread(read_table(spark, data_dir, "layout_pages"), "page_id"))
+    texts = pages.select(
+        "page_id", main_text("html").alias("text"), F.length("visible_text").alias("visible_len")
+    )
+    return texts.withColumn("main_share", F.try_divide(F.length("text"), "visible_len"))
+
+
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every page as the text models read it."""
     return features.with_corpus_text(read_table(spark, data_dir, "collected_pages")).select(
@@ -67,19 +84,25 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide feature table of the raw sample folders."""
     return build_feature_table(
-        read_table(spark, data_dir, "sample_files"), scratch_folder(spark, "features")
+        read_table(spark, data_dir, "sample_files"), output_folder(spark, "features")
     ).table
 
 
+def feature_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the wide feature table as CSV in id order, and return the records read back."""
+    table = feature_table_build(spark, data_dir)
+    return export_feature_table(table, output_folder(spark, "feature-csv")).table
+
+
 def main_text_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide feature table from whole main texts, without menus and footers."""
     options = FeatureOptions(text=features.TextSource(main_only=True, max_length=0))
     files = read_table(spark, data_dir, "sample_files")
-    return build_feature_table(files, scratch_folder(spark, "features"), options).table
+    return build_feature_table(files, output_folder(spark, "features"), options).table
 
 
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus's scalar features, then update them for the new samples alone."""
     pages = read_table(spark, data_dir, "collected_pages")
     files = read_table(spark, data_dir, "sample_files")
-    return refresh_scalar_features(pages, files, scratch_folder(spark, "scalar-features")).table
+    return refresh_scalar_features(pages, files, output_folder(spark, "scalar-features")).table

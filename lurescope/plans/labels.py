@@ -6,7 +6,7 @@ from lurescope.functions.urls import landing_url
 from lurescope.jobs.labels import audit_join, backfill_labels, build_label_table, quarantine_labels
 from lurescope.operators import labels, splits
 from lurescope.operators.domains import SuffixRules
-from lurescope.sources.scratch import scratch_folder
+from lurescope.sources.scratch import output_folder
 from lurescope.sources.tables import read_table
 
 
@@ -20,7 +20,7 @@ def _pages_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def label_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labels found in the sample folders' metadata."""
     return build_label_table(
-        read_table(spark, data_dir, "sample_files"), scratch_folder(spark, "labels")
+        read_table(spark, data_dir, "sample_files"), output_folder(spark, "labels")
     ).table
 
 
@@ -28,7 +28,7 @@ def label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in missing sample labels from the URL lists, and give the outcome per sample."""
     files = read_table(spark, data_dir, "sample_files")
     url_lists = read_table(spark, data_dir, "url_lists")
-    return backfill_labels(files, url_lists, scratch_folder(spark, "backfill")).table
+    return backfill_labels(files, url_lists, output_folder(spark, "backfill")).table
 
 
 def label_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,14 @@ def label_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's one usable label, or why it has none. Unusable label rows are quarantined."""
     pages, page_labels = _pages_and_labels(spark, data_dir)
-    quarantine_labels(pages, page_labels, scratch_folder(spark, "rejected-labels"))
+    quarantine_labels(pages, page_labels, output_folder(spark, "rejected-labels"))
     return labels.with_label_status(pages.select("id"), page_labels)
 
 
 def label_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the label rows that are invalid, conflicting or without a page, to be corrected."""
     return quarantine_labels(
-        *_pages_and_labels(spark, data_dir), scratch_folder(spark, "rejected-labels")
+        *_pages_and_labels(spark, data_dir), output_folder(spark, "rejected-labels")
     ).table
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lurescope.jobs import lists
 from lurescope.operators import feeds
 from lurescope.operators.domains import SuffixRules
-from lurescope.sources.scratch import scratch_folder
+from lurescope.sources.scratch import output_folder
 from lurescope.sources.tables import read_table
 
 
@@ -53,7 +53,7 @@ def phish_list_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the phishing list: up to 2,000 shuffled feed URLs, one per domain."""
     rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
     feed_lines = read_table(spark, data_dir, "feed_lines")
-    built = lists.build_phish_list(feed_lines, rules, scratch_folder(spark, "phish-list"))
+    built = lists.build_phish_list(feed_lines, rules, output_folder(spark, "phish-list"))
     return built.table.withColumn("position", F.col("position").cast("int"))
 
 
@@ -61,11 +61,11 @@ def benign_list_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the benign list: the front pages of up to 2,000 shuffled popular domains."""
     rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
     ranking_lines = read_table(spark, data_dir, "ranking_lines")
-    built = lists.build_benign_list(ranking_lines, rules, scratch_folder(spark, "benign-list"))
+    built = lists.build_benign_list(ranking_lines, rules, output_folder(spark, "benign-list"))
     return built.table.withColumn("position", F.col("position").cast("int"))
 
 
 def csv_feed_to_url_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each CSV feed as a list of distinct, normalised URLs."""
     feed_lines = read_table(spark, data_dir, "feed_lines")
-    return lists.convert_csv_feeds(feed_lines, scratch_folder(spark, "csv-lists")).table
+    return lists.convert_csv_feeds(feed_lines, output_folder(spark, "csv-lists")).table

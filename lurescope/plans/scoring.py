@@ -6,7 +6,7 @@ from lurescope.jobs import scoring
 from lurescope.models.bundles import load_models
 from lurescope.models.scoring import input_values
 from lurescope.operators.features import model_features
-from lurescope.sources.scratch import scratch_folder
+from lurescope.sources.scratch import output_folder
 from lurescope.sources.tables import read_table, spread
 
 
@@ -21,7 +21,7 @@ def score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every stored model's margin, score and class for every page."""
     pages = read_table(spark, data_dir, "collected_pages")
     bundles = read_table(spark, data_dir, "model_bundles")
-    return scoring.score_pages(pages, bundles, scratch_folder(spark, "predictions")).table
+    return scoring.score_pages(pages, bundles, output_folder(spark, "predictions")).table
 
 
 def score_feed_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.operators.domains import SuffixRules
-from lurescope.sources.scratch import scratch_folder
+from lurescope.sources.scratch import output_folder
 from lurescope.sources.tables import read_table, spread, stream_table
 from lurescope.streaming.crawl_log import track_fetch_health, track_url_state
 from lurescope.streaming.feeds import track_feed_domains
@@ -16,13 +16,13 @@ def stream_feed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first usable URL of every domain, and how often the domain was seen."""
     rules = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
     feed_lines = stream_table(spark, data_dir, "feed_lines")
-    return track_feed_domains(feed_lines, rules, scratch_folder(spark, "feed-domains")).when_done()
+    return track_feed_domains(feed_lines, rules, output_folder(spark, "feed-domains")).when_done()
 
 
 def stream_sample_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample, emitted once when the second of its two files has landed."""
     files = stream_table(spark, data_dir, "sample_files")
-    samples = ingest_samples(files, scratch_folder(spark, "samples")).when_done()
+    samples = ingest_samples(files, output_folder(spark, "samples")).when_done()
     pages = samples.where(F.col("outcome") == "loaded").drop("raw_meta", "outcome")
     return pages.withColumn("html", F.length("html")).withColumnRenamed("html", "html_len")
 
@@ -32,24 +32,24 @@ def stream_page_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     backlog = read_table(spark, data_dir, "collected_pages")
     pages = spread(stream_table(spark, data_dir, "collected_pages"), sized_like=backlog)
     bundles = read_table(spark, data_dir, "model_bundles")
-    return alert_on_pages(pages, bundles, scratch_folder(spark, "alerts")).when_done()
+    return alert_on_pages(pages, bundles, output_folder(spark, "alerts")).when_done()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and failed fetches per hour and label."""
     return track_fetch_health(
-        stream_table(spark, data_dir, "fetch_log"), scratch_folder(spark, "health")
+        stream_table(spark, data_dir, "fetch_log"), output_folder(spark, "health")
     ).when_done()
 
 
 def stream_url_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest crawl result of every URL."""
     return track_url_state(
-        stream_table(spark, data_dir, "fetch_log"), scratch_folder(spark, "url-state")
+        stream_table(spark, data_dir, "fetch_log"), output_folder(spark, "url-state")
     ).when_done()
 
 
 def stream_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and F1 per model and split at all 19 candidate thresholds."""
     scores = stream_table(spark, data_dir, "model_scores")
-    return track_threshold_counts(scores, scratch_folder(spark, "threshold-counts")).when_done()
+    return track_threshold_counts(scores, output_folder(spark, "threshold-counts")).when_done()

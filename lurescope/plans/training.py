@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from lurescope.functions.html import HTML_FEATURES
 from lurescope.functions.urls import URL_FEATURES
-from lurescope.jobs import training
+from lurescope.jobs import scoring, training
 from lurescope.jobs.features import wide_features
 from lurescope.models import inputs
-from lurescope.models.boosting import BoostingOptions, fit_boosted_trees, loss_curve
+from lurescope.models.boosted_trees import BoostingOptions, fit_boosted_trees, loss_curve
 from lurescope.models.bundles import inputs_table
 from lurescope.models.training_set import TrainingSet
 from lurescope.operators.features import scalar_features, with_corpus_text
 from lurescope.plans.features import page_scalar_features
 from lurescope.plans.text import labelled_texts
 from lurescope.sources import outputs
-from lurescope.sources.scratch import scratch_folder
+from lurescope.sources.scratch import output_folder
 from lurescope.sources.tables import read_table
 
 
@@ -26,7 +26,7 @@ def _labelled_scalars(spark: SparkSession, data_dir: str, names: tuple[str, ...]
 
 def labelled_features(spark: SparkSession, data_dir: str, out_dir: str) -> TrainingSet:
     """All features of the labelled pages. The text reduction is fitted on the whole corpus."""
-    features = wide_features(read_table(spark, data_dir, "collected_pages"), out_dir)
+    features = wide_features(read_table(spark, data_dir, "collected_pages"), out_dir).table
     return TrainingSet.build(features, read_table(spark, data_dir, "page_labels"))
 
 
@@ -36,7 +36,7 @@ def _held_out_scores(data: TrainingSet, model: str, out_dir: str) -> DataFrame:
 
 def train_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term weights and scaled scalar features of the labelled pages, fitted on the train pages."""
-    out_dir = scratch_folder(spark, "design")
+    out_dir = output_folder(spark, "design")
     features = scalar_features(
         with_corpus_text(read_table(spark, data_dir, "collected_pages")), keep=["text"]
     )
@@ -50,24 +50,24 @@ def train_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_url_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees on the URL features and score the held-out pages."""
     data = _labelled_scalars(spark, data_dir, URL_FEATURES)
-    return _held_out_scores(data, "url_only", scratch_folder(spark, "models"))
+    return _held_out_scores(data, "url_only", output_folder(spark, "models"))
 
 
 def train_html_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees on the HTML features and score the held-out pages."""
     data = _labelled_scalars(spark, data_dir, HTML_FEATURES)
-    return _held_out_scores(data, "html_only", scratch_folder(spark, "models"))
+    return _held_out_scores(data, "html_only", output_folder(spark, "models"))
 
 
 def train_numeric_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees on scalar features and reduced text, and score the held-out pages."""
-    out_dir = scratch_folder(spark, "models")
+    out_dir = output_folder(spark, "models")
     return _held_out_scores(labelled_features(spark, data_dir, out_dir), "all_numeric", out_dir)
 
 
 def train_text_numeric_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees on term weights and numeric features, and score the held-out pages."""
-    out_dir = scratch_folder(spark, "models")
+    out_dir = output_folder(spark, "models")
     return _held_out_scores(
         labelled_features(spark, data_dir, out_dir), training.MIXED_MODEL, out_dir
     )
@@ -76,15 +76,29 @@ def train_text_numeric_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_text_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a text-only logistic regression per value of C and score the held-out pages."""
     return training.train_text_models(
-        labelled_texts(spark, data_dir), scratch_folder(spark, "models")
+        labelled_texts(spark, data_dir), output_folder(spark, "models")
     )
 
 
+def _train_suite(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    features = wide_features(read_table(spark, data_dir, "collected_pages"), out_dir).table
+    return training.train_suite(features, read_table(spark, data_dir, "page_labels"), out_dir).table
+
+
 def train_model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, store and evaluate all eleven models on one split."""
-    out_dir = scratch_folder(spark, "models")
-    features = wide_features(read_table(spark, data_dir, "collected_pages"), out_dir)
-    return training.train_suite(features, read_table(spark, data_dir, "page_labels"), out_dir).table
+    return _train_suite(spark, data_dir, output_folder(spark, "models"))
+
+
+def score_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store all models, then classify the sample folders from the stored copies alone.
+
+    Without labelled pages the models know nothing, and there are no rows.
+    """
+    models_dir, out_dir = output_folder(spark, "models"), output_folder(spark, "scores")
+    sizes = _train_suite(spark, data_dir, models_dir).first()
+    scored = scoring.score_samples(read_table(spark, data_dir, "sample_files"), models_dir, out_dir)
+    return scored.table.where(F.lit(sizes.train_rows + sizes.val_rows + sizes.test_rows > 0))
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +111,7 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the three numeric tree models, ranked by total split gain."""
-    out_dir = scratch_folder(spark, "models")
+    out_dir = output_folder(spark, "models")
     data = labelled_features(spark, data_dir, out_dir)
     return training.write_gain_importance(
         training.train_tree_models(data, training.NUMERIC_MODELS, out_dir), out_dir
@@ -108,4 +122,4 @@ def score_unlabelled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the URL model and classify the pages without a usable label with its stored copy."""
     features = page_scalar_features(spark, data_dir).select("id", "domain", *URL_FEATURES)
     page_labels = read_table(spark, data_dir, "page_labels")
-    return training.classify_unlabelled(features, page_labels, scratch_folder(spark, "models"))
+    return training.classify_unlabelled(features, page_labels, output_folder(spark, "models"))

@@ -23,6 +23,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its folders, valid from any working folder."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match `pattern`; none if the folder is missing."""
     system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")

@@ -26,6 +26,7 @@ SCHEMAS = {
         "id string, url string, final_url string, domain string, is_https boolean, status int, "
         "fetched_at timestamp_ntz, html string"
     ),
+    "layout_pages": "page_id bigint, url string, html string",
     "page_labels": "id string, label int",
     "model_scores": "id string, model string, split string, y_true int, score double",
     "model_bundles": (

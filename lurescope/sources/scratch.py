@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lurescope.sources.filesystem import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.lurescope.outputDir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +36,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """Where a ready-made query stores what its job writes.
+
+    That is `<spark.lurescope.outputDir>/<purpose>`, which lasts and lets a stream or a run resume.
+    Without the setting it is a new scratch folder.
+    """
+    lasting = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{lasting.rstrip('/')}/{purpose}" if lasting else scratch_folder(spark, purpose)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a narrow table once and cut its lineage."""
     shared_folder(table.sparkSession)

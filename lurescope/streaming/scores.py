@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lurescope.models import scoring
 from lurescope.models.bundles import load_models
+from lurescope.models.preparation import Preparation
 from lurescope.operators import thresholds
-from lurescope.operators.features import model_features
 from lurescope.operators.ranking_metrics import KEYS
 from lurescope.streaming.sinks import LiveTable, append_rows, upsert_changes
 
@@ -15,7 +15,7 @@ def alert_on_pages(
     pages: DataFrame, bundles: DataFrame, out_dir: str, interval: str | None = None
 ) -> LiveTable:
     """Append an alert for every page that a stored model flags. The stream keeps no state."""
-    features = model_features(pages, keep=["fetched_at"])
+    features = Preparation.of_models(bundles).features(pages, keep=["fetched_at"])
     models, _ = load_models(bundles, features)
     scored = scoring.score(features, models, ["id", "url", "fetched_at"])
     return append_rows(

@@ -354,3 +354,17 @@ def label_backfill(tables):
                 "outcome": "unknown" if label is None else "updated",
                 "new_label": label,
             }
+
+
+@definition
+def crawl_run_summary(tables):
+    has_page = {row["probe_id"]: row["sample_id"] is not None for row in crawl_collect(tables)}
+    for run_id, probes in grouped(tables.url_probes, "run_id").items():
+        outcomes = [has_page.get(probe["probe_id"]) for probe in probes]
+        yield {
+            "run_id": run_id,
+            "total_urls": len(probes),
+            "stored": outcomes.count(True),
+            "failed": outcomes.count(False),
+            "pending": outcomes.count(None),
+        }

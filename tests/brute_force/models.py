@@ -6,7 +6,7 @@ from functools import cache
 from itertools import combinations
 from statistics import fmean
 
-from tests.brute_force import definition, grouped, pick, values
+from tests.brute_force import definition, grouped, metrics, pick, values
 from tests.brute_force.lists import feed_urls
 from tests.brute_force.pages import (
     landing,
@@ -244,6 +244,28 @@ def misclassified_cases(tables):
             yield from (row | case for row in explained[model, page])
 
 
+@definition
+def explain_given_predictions(tables):
+    wrong = (row for row in metrics.test_predictions(tables) if row["y_true"] != row["y_pred"])
+    cases = grouped(wrong, "id")
+    for bundle, model_leaves, pages in _applied(tables):
+        background = [pages[page] for page in _drawn(tables, "background")]
+        explain = explainer(model_leaves, background)
+        margins = [margin(model_leaves, inputs) for inputs in background]
+        for page in cases.keys() & pages.keys():
+            case = {
+                "model": bundle["model"],
+                "id": page,
+                "false_positives": sum(row["y_pred"] for row in cases[page]),
+                "false_negatives": sum(row["y_true"] for row in cases[page]),
+                "base_value": fmean(margins),
+                "margin": margin(model_leaves, pages[page]),
+            }
+            for name, value in explain(pages[page]).items():
+                feature = {"feature": name, "feature_value": pages[page][name]}
+                yield case | feature | {"shap_value": value}
+
+
 @definition
 def flagged_page_reasons(tables):
     flagged = grouped((row for row in score_pages(tables) if row["predicted"]), "model")

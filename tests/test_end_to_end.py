@@ -113,16 +113,26 @@ def test_commands_chain_from_raw_files_to_explanations(spark, small_dir, tmp_pat
         == 5
     )
     models = "--models WORK/models/tree_models"
-    assert (
-        run(
-            f"score --table WORK/wide/pages {models} --reduction WORK/wide/text_reduction "
-            "--out WORK/scores"
-        )
-        == 4 * samples
-    )
+    for _ in range(2):
+        assert run(f"score --table WORK/wide/pages {models} --out WORK/scores") == 4 * samples
+    assert run("classify --folders WORK/folders --models WORK/models --out WORK/new") == 5 * samples
+    predictions = "--predictions WORK/models/reports/test_predictions"
+    cases = run(f"mistakes --table WORK/wide/pages {models} {predictions} --out WORK/cases")
+    assert cases % (14 + 9 + 28 + 38) == 0
     assert (
         run(f"importance --table WORK/wide/features {models} --labels WORK/labels --out WORK/why")
         == 14 + 9 + 28 + 38
     )
-    assert run("export --table WORK/scores --key model --out WORK/csv") == 4 * samples
+    assert run("export --table WORK/scores --order-by id model --out WORK/csv") == 4 * samples
     assert run("query --name class_weights --data DATA") == 2
+    assert run("export-features --table WORK/wide/features --out WORK/flat") == samples
+    flat = "--table WORK/flat --labels WORK/labels --text-column none"
+    assert run(f"train {flat} --out WORK/flat-models") == 3
+
+
+def test_a_query_keeps_its_tables_and_resumes_its_stream(spark, small_dir, out_dir):
+    args = cli.parse_arguments(
+        ["query", "--name", "stream_url_state", "--data", small_dir, "--out", out_dir]
+    )
+    assert args.run(spark, args).count() == args.run(spark, args).count() > 0
+    assert len(outputs.current_versions(spark, f"{out_dir}/url-state/table")) == 1

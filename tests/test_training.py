@@ -8,19 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from lurescope.jobs import training
-from lurescope.jobs.features import wide_features
-from lurescope.jobs.scoring import Preparation, score_pages
-from lurescope.models import boosting, logistic, shapley
+from lurescope.jobs.features import FeatureOptions, wide_features
+from lurescope.jobs.scoring import score_pages, score_samples
+from lurescope.models import boosted_trees, limits, logistic, shapley
 from lurescope.models.forest import LEAF
 from lurescope.models.inputs import plain_inputs
 from lurescope.models.log_odds import probability
-from lurescope.models.svd import load_reduction
 from lurescope.models.training_set import TrainingSet
+from lurescope.operators.features import TextSource
 from lurescope.plans import explanation
 from lurescope.plans import training as queries
 from lurescope.sources import outputs
-from lurescope.sources.tables import read_table
-from tests.brute_force import Tables, grouped, metrics, pages
+from lurescope.sources.tables import read_table, stream_table
+from lurescope.streaming.scores import alert_on_pages
+from tests.brute_force import Tables, crawl, grouped, metrics, pages
 from tests.support import assert_same_rows, records, setting, table
 from tests.test_text_reduction import weight_matrix
 
@@ -51,7 +52,7 @@ def data(spark):
 
 @pytest.fixture(scope="module")
 def fitted(data):
-    return boosting.fit_boosted_trees(data, plain_inputs(NAMES), boosting.BoostingOptions())
+    return boosted_trees.fit_boosted_trees(data, plain_inputs(NAMES), boosted_trees.BoostingOptions())
 
 
 def arrays(data, split):
@@ -76,30 +77,24 @@ def test_reported_losses_are_those_of_the_stored_trees(data, fitted):
             )
 
 
-def test_every_tree_is_a_shrunken_newton_step(data, fitted):
-    """The loss is expanded to second order around the margins at the start of the tree's scan."""
+def test_every_tree_is_a_shrunken_step_along_its_own_exact_gradient(data, fitted):
     matrix, labels = arrays(data, "train")
     weights, forest = np.where(labels, data.tree_weight, 1), fitted.forest
-    assert data.tree_weight > 1
-    prior = np.log(np.average(labels, weights=weights) / np.average(1 - labels, weights=weights))
-    margins = [np.full(len(labels), prior)]
-    margins += [first_trees(forest, count).margins(matrix) for count in range(1, 30)]
-    for count in range(1, 30):
-        scanned = margins[count - count % boosting.BoostingOptions().trees_per_scan]
-        chance = probability(scanned)
-        hessians = weights * chance * (1 - chance)
-        gradients = weights * (chance - labels) + hessians * (margins[count] - scanned)
+    assert data.tree_weight > 1 and len(forest.roots) > 7
+    for count in range(1, len(forest.roots)):
+        residuals = labels - probability(first_trees(forest, count).margins(matrix))
         leaves = forest._replace(roots=forest.roots[count : count + 1]).margins(matrix)
         for value in np.unique(leaves):
-            gradient, hessian = gradients[leaves == value].sum(), hessians[leaves == value].sum()
-            assert value == pytest.approx(-0.05 * gradient / (hessian + 1), abs=1e-5)
+            mean = np.average(residuals[leaves == value], weights=weights[leaves == value])
+            assert value == pytest.approx(0.05 * 8 * mean, abs=1e-9)
 
 
-def test_trees_grow_with_the_data_but_task_results_stay_bounded():
-    options = boosting.BoostingOptions()
-    assert [options.depth_for(10**power, 500) for power in (1, 4, 6, 12)] == [2, 4, 7, 8]
-    assert options.depth_for(10**12, 25_000) == 6
-    assert replace(options, max_sums_per_task=10**9).depth_for(10**12, 25_000) == 9
+@pytest.mark.parametrize(
+    ("losses", "stop"),
+    [([3, 2, 2, 2, 1], 4), ([3, 2, 4, 1, 5, 5, 0], 6), ([3, 2, 2], None), ([1, 2, 3], 3)],
+)
+def test_patience_counts_from_the_earliest_lowest_loss(losses, stop):
+    assert boosted_trees.trees_until_stop(np.array(losses), 2) == stop
 
 
 def test_gains_follow_the_signal(fitted):
@@ -110,27 +105,13 @@ def test_gains_follow_the_signal(fitted):
     assert fitted.gains[0] > fitted.gains[1] > fitted.gains[3] == 0
 
 
-def test_boosting_does_not_depend_on_partitioning_or_cached_blocks(
-    spark, data, fitted, monkeypatch
-):
-    reduce = boosting.Blocks.reduce
-
-    def reduce_after_losing_the_cache(blocks, *functions):
-        blocks._blocks._jrdd.rdd().unpersist(True).persist(
-            spark._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
-        )
-        return reduce(blocks, *functions)
-
-    monkeypatch.setattr(boosting.Blocks, "reduce", reduce_after_losing_the_cache)
-    monkeypatch.setattr(boosting, "_TREES_PER_UPDATE", 10)
-    monkeypatch.setattr(boosting, "_ENTRIES_PER_TASK", 100)
-    monkeypatch.setattr("lurescope.models.blocks.MERGE_FAN_IN", 3)
+def test_boosting_does_not_depend_on_partitioning_or_on_refitting(spark, data, fitted):
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "97"):
         shuffled = replace(data, rows=data.rows.repartition(7, "signed"))
-        again = boosting.fit_boosted_trees(
-            shuffled, plain_inputs(NAMES), boosting.BoostingOptions(max_trees=62)
-        )
-    assert np.array_equal(again.losses, fitted.losses[:62])
+        options = boosted_trees.BoostingOptions(max_trees=7, patience=2)
+        again = boosted_trees.fit_boosted_trees(shuffled, plain_inputs(NAMES), options)
+    assert len(again.losses) > 4
+    assert again.losses == pytest.approx(fitted.losses[: len(again.losses)], abs=1e-12)
 
 
 def test_shapley_values_match_all_feature_orderings(data, fitted):
@@ -143,7 +124,8 @@ def test_shapley_values_match_all_feature_orderings(data, fitted):
             for feature in ordering:
                 before, mixed[:, feature] = forest.margins(mixed).mean(), page[feature]
                 row[feature] += (forest.margins(mixed).mean() - before) / len(orderings)
-    assert np.allclose(shapley.contributions(forest, sample, background), expected, atol=1e-12)
+    found = shapley.Explainer(forest, background).contributions(sample)
+    assert np.allclose(found, expected, atol=1e-12)
 
 
 def exact_text_model(matrix, labels, c):
@@ -205,7 +187,7 @@ def test_suite_quality_and_reloaded_models(spark, medium_dir, out_dir):
     corpus, page_labels = (
         read_table(spark, medium_dir, name) for name in ("collected_pages", "page_labels")
     )
-    features = wide_features(corpus, out_dir).withColumn("label", F.lit(0))
+    features = wide_features(corpus, out_dir).table.withColumn("label", F.lit(0))
     summary = {
         row["model"]: row
         for row in records(training.train_suite(features, page_labels, out_dir).table)
@@ -239,13 +221,8 @@ def test_suite_quality_and_reloaded_models(spark, medium_dir, out_dir):
     )
     is_text_model = F.col("model").startswith("lr_")
     bundles = outputs.read(spark, f"{out_dir}/tree_models")
-    reduction = load_reduction(spark, f"{out_dir}/text_reduction")
-    from_html = score_pages(
-        corpus.join(test_features, "id", "left_semi"),
-        bundles,
-        f"{out_dir}/again",
-        Preparation(reduction=reduction),
-    ).table
+    test_pages = corpus.join(test_features, "id", "left_semi")
+    from_html = score_pages(test_pages, bundles, f"{out_dir}/again").table
     assert_same_rows(
         records(from_html.drop("margin")),
         records(
@@ -262,12 +239,78 @@ def test_suite_quality_and_reloaded_models(spark, medium_dir, out_dir):
         records(predicted.where(is_text_model).select("model", "id", "score")),
     )
 
+    samples = read_table(spark, medium_dir, "sample_files")
+    scored = grouped(records(score_samples(samples, out_dir, f"{out_dir}/new").table), "model")
+    truth = {row["id"]: row["label"] for row in crawl.label_table_build(Tables(medium_dir))}
+    assert scored.keys() == summary.keys()
+    for model, rows in scored.items():
+        assert len(rows) == len(crawl.sample_folder_load(Tables(medium_dir)))
+        assert {row["threshold"] for row in rows} == {summary[model]["f1_threshold"]}
+        assert all(row["predicted"] == (row["score"] >= row["threshold"]) for row in rows)
+        benign, phishing = (
+            [row["score"] for row in rows if truth.get(row["id"]) == label] for label in (0, 1)
+        )
+        assert np.greater.outer(phishing, benign).mean() > floors.get(model, 0.75) - 0.07
+
+
+def test_models_remember_their_text_source_and_reduction(spark, small_dir, out_dir):
+    corpus, page_labels = (
+        read_table(spark, small_dir, name) for name in ("collected_pages", "page_labels")
+    )
+    wide = wide_features(corpus, f"{out_dir}/wide", FeatureOptions(300, 5, TextSource(True, 200)))
+    assert wide.counts["texts_cut"] > 0
+    data = TrainingSet.build(outputs.replace(wide.table, f"{out_dir}/features"), page_labels)
+    few_trees = boosted_trees.BoostingOptions(max_trees=3, min_leaf_pages=3)
+    names = [*training.NUMERIC_MODELS, training.MIXED_MODEL]
+    trained = training.train_tree_models(
+        data, names, out_dir, training.TrainingOptions(max_terms=300, boosting=few_trees)
+    )
+    bundles = outputs.read(spark, f"{out_dir}/tree_models")
+    scored = score_pages(corpus, bundles, f"{out_dir}/scores").table
+    held_out = scored.join(trained.scores, ["model", "id"], "left_semi")
+    pages_arriving = stream_table(spark, small_dir, "collected_pages")
+    alerts = alert_on_pages(pages_arriving, bundles, f"{out_dir}/alerts").when_done()
+    for found, expected in ((held_out, trained.scores), (alerts, scored.where("predicted = 1"))):
+        assert found.select("model").distinct().count() == 4
+        assert_same_rows(*(records(side.select("model", "id", "score")) for side in (found, expected)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["train_url_model", "train_html_model", "train_numeric_model", "train_text_numeric_model"],
+)
+def test_each_tree_query_scores_every_held_out_page(result_of, small_dir, name):
+    rows = result_of(name, small_dir)
+    assert list(rows[0]) == ["id", "split", "label", "score"]
+    assert all(0 < row["score"] < 1 for row in rows)
+    assert sorted((row["id"], row["split"], row["label"]) for row in rows) == sorted(
+        (row["id"], row["split"], row["label"])
+        for row in pages.in_split(Tables(small_dir), "val", "test")
+    )
+
+
+@pytest.mark.parametrize("name", ["gain_importance"])
+def test_gain_importance_ranks_every_feature(result_of, small_dir, name):
+    by_model = grouped(result_of(name, small_dir), "model")
+    sizes = {model: len(rows) for model, rows in by_model.items()}
+    assert sizes == {"url_only": 14, "html_only": 9, "all_numeric": 225}
+    for rows in by_model.values():
+        ranked = sorted(rows, key=lambda row: (-row["gain"], row["feature"]))
+        assert [row["gain_rank"] for row in ranked] == list(range(1, len(rows) + 1))
+        assert ranked[0]["gain"] > 0 and all((row["gain"] > 0) == (row["splits"] > 0) for row in rows)
+
+
+def test_text_models_that_do_not_converge_say_so(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    with pytest.raises(limits.NotConverged):
+        queries.train_text_logistic_grid(spark, small_dir)
+
 
 def test_test_labels_never_reach_a_model(data, out_dir):
     flipped = data.rows.withColumn(
         "label", F.when(F.col("split") == "test", 1 - F.col("label")).otherwise(F.col("label"))
     )
-    options = training.TrainingOptions(boosting=boosting.BoostingOptions(max_trees=30))
+    options = training.TrainingOptions(boosting=boosted_trees.BoostingOptions(max_trees=30))
     honest, misled = (
         training.train_tree_models(each, ["all_numeric"], out_dir, options)
         for each in (data, replace(data, rows=flipped))
@@ -286,10 +329,9 @@ def test_test_labels_never_reach_a_model(data, out_dir):
 
 def test_suite_without_text_or_label_table(spark, out_dir):
     features = table(spark, SCHEMA, synthetic_rows(60))
-    assert (
-        {row.model for row in training.train_suite(features, None, out_dir).table.collect()}
-        == set(training.NUMERIC_MODELS)
-    )
+    summary = training.train_suite(features, None, out_dir).table
+    for models in (summary, outputs.read(spark, f"{out_dir}/tree_models")):
+        assert [row.model for row in models.collect()] == ["all_numeric"]
     with pytest.raises(ValueError, match="label"):
         training.train_suite(features.drop("label"), None, out_dir)
 
@@ -303,14 +345,19 @@ def test_suite_survives_empty_and_one_class_splits(spark, out_dir, domains, clas
             features, None, out_dir, training.TrainingOptions(c_grid=[1]), "body"
         ).table
     )
-    assert len(summary) == 5
+    assert {row["model"] for row in summary} == {
+        "url_only",
+        "all_numeric",
+        "text_numeric",
+        "lr_text_C1p0",
+    }
     assert all(
         (row["auc"] is None) == (classes == 1) and 0 <= row["accuracy"] <= 1 for row in summary
     )
 
 
-def test_loss_curve_and_unlabelled_pages(spark, odd_dir):
-    curve = records(queries.early_stopping_curve(spark, odd_dir).orderBy("round_no"))
+def test_loss_curve_and_unlabelled_pages(spark, medium_dir, odd_dir):
+    curve = records(queries.early_stopping_curve(spark, medium_dir).orderBy("round_no"))
     assert (
         [row for row in curve if row["is_best"]]
         == [min(curve, key=lambda row: row["val_loss"])]
