@@ -12,7 +12,7 @@ from lurescope.llm.packing import pack_batches
 from lurescope.llm.quality.classifier import classify_quality
 from lurescope.llm.quality.host_rules import apply_host_rules
 from lurescope.llm.tables import is_held_out, read_table
-from lurescope.llm.tokens.coding import decode_ids, encode_texts, ids_digest
+from lurescope.llm.tokens.coding import encode_and_decode
 from lurescope.llm.tokens.counting import count_tokens
 from lurescope.llm.toxicity.classifier import score_toxicity, train_toxicity
 from lurescope.llm.warc.pages import archive_pages, list_archived_pages
@@ -110,11 +110,11 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; per document, digests of the ids and the bytes."""
-    return decode_ids(encode_texts(_documents(spark, data_dir))).select(
+    return encode_and_decode(_documents(spark, data_dir)).select(
         "doc_id",
-        F.array_size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_digest(spark, "token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("coded.packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("coded.packed_ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -1,22 +1,23 @@
 """Encoding texts into byte-level BPE ids, and decoding ids into bytes, without a shuffle."""
 
 import base64
-import hashlib
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lurescope.llm.ragged import Ragged, offsets_of
-from lurescope.llm.tasks import BATCH_BYTES, batch_function
+from lurescope.llm.tasks import batch_function
 from lurescope.llm.tokens.pretokens import Splitter
 from lurescope.llm.tokens.rank_queue import PairRanks, merge_bytes
 from lurescope.llm.tokens.vocabularies import read_vocabulary_file
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
+# The queue takes one step per rank, however many positions wait there, so larger slices pay.
+SLICE_BYTES = 3 * 1024 * 1024
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -34,6 +35,16 @@ def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
 
 
+def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    unknown = len(tokens) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    invalid = Ragged(parts.is_null().to_numpy(zero_copy_only=False), offsets).sums() > 0
+    decoded = Ragged.of_bytes(parts).joined(offsets).to_binary()
+    return decoded.take(pa.array(np.arange(len(lists)), mask=invalid))
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Encodes batches of texts. Each distinct pre-token of a batch is merged once."""
@@ -79,8 +90,7 @@ def encode_texts(
     def encode(texts: pa.Array) -> pa.Array:
         return encoder.value.encode(texts).to_lists()
 
-    # The queue takes one step per rank, however many positions wait there, so large slices pay.
-    return docs.withColumn(output, batch_function(spark, encode, "array<int>", 2 * BATCH_BYTES)(text))
+    return docs.withColumn(output, batch_function(spark, encode, "array<int>", SLICE_BYTES)(text))
 
 
 def decode_ids(
@@ -96,23 +106,32 @@ def decode_ids(
     tokens = spark.sparkContext.broadcast(_tokens_by_id(load_ranks(ranks)))
 
     def decode(lists: pa.Array) -> pa.Array:
-        unknown = len(tokens.value) - 1
-        given = lists.flatten().fill_null(unknown).to_numpy()
-        parts = tokens.value.take(np.where((given < 0) | (given > unknown), unknown, given))
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        invalid = Ragged(parts.is_null().to_numpy(zero_copy_only=False), offsets).sums() > 0
-        decoded = Ragged.of_bytes(parts).joined(offsets).to_binary()
-        return decoded.take(pa.array(np.arange(len(lists)), mask=invalid))
+        return _decode(lists, tokens.value)
 
     return docs.withColumn(output, batch_function(spark, decode, "binary")(ids))
 
 
-def ids_digest(spark: SparkSession, ids: Column | str) -> Column:
-    """The SHA-256, in hex, of token ids as little-endian 32-bit numbers, to compare shards by."""
+def encode_and_decode(
+    docs: DataFrame,
+    ranks: str = DEFAULT_RANKS,
+    text: str = "text",
+    output: str = "coded",
+    pattern: str | None = None,
+) -> DataFrame:
+    """Add a struct of each text's `packed_ids` and the bytes `decoded` from them, in one pass.
+
+    The ids are little-endian 32-bit numbers, as training shards store them, and the decoded bytes
+    prove that such a shard loses nothing. Odd rows and columns are treated as by `encode_texts`.
+    Chaining that with `decode_ids` gives the same, but needs a second Python worker per task.
+    """
+    spark = docs.sparkSession
+    encoder = spark.sparkContext.broadcast(Encoder.of(load_ranks(ranks), pattern))
 
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        rows = Ragged.of_lists(lists)
-        rows = rows.with_values(rows.values.astype("<u4"))
-        return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encoder.value.encode(texts)
+        packed = Ragged(ids.values.astype("<u4").view(np.uint8), 4 * ids.offsets).to_binary()
+        decoded = _decode(ids.to_lists(), encoder.value.tokens)
+        return pa.StructArray.from_arrays([packed, decoded], ["packed_ids", "decoded"])
 
-    return batch_function(spark, ids_sha256, "string")(ids)
+    both = "struct<packed_ids:binary,decoded:binary>"
+    return docs.withColumn(output, batch_function(spark, round_trip, both, SLICE_BYTES)(text))

@@ -94,7 +94,7 @@ class _LinkedParts:
     def __init__(self, pieces: Ragged, table: PairRanks):
         self.table, self.stop = table, table.n_ranks
         self.ids = np.insert(table.byte_ids[pieces.values], pieces.offsets, self.stop)
-        positions = np.arange(len(self.ids))
+        positions = np.arange(len(self.ids), dtype=np.int32)
         self.following, self.preceding = positions + 1, positions - 1
         of_two_bytes = table.rank(table.byte_ids[:, None], table.byte_ids)
         ranks = of_two_bytes[pieces.values, np.roll(pieces.values, -1)]
