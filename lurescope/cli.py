@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.functions.urls import REJECTION_PATTERNS, SCHEMES
 from lurescope.jobs import crawl, end_to_end, explain, features, labels, lists, scoring, training
+from lurescope.models.boosted_trees import BoostingOptions
 from lurescope.models.logistic import C_GRID
 from lurescope.models.svd import COMPONENTS
 from lurescope.operators import splits, terms
@@ -62,8 +63,9 @@ def _feature_options(args: Namespace) -> features.FeatureOptions:
 
 
 def _training_options(args: Namespace) -> training.TrainingOptions:
+    boosting = BoostingOptions(max_trees=args.max_trees, max_depth=args.max_depth)
     return training.TrainingOptions(
-        args.max_terms, args.text_max_terms, tuple(args.c_grid), args.seed
+        args.max_terms, args.text_max_terms, tuple(args.c_grid), args.seed, boosting
     )
 
 
@@ -275,6 +277,8 @@ OPTIONS = {
     "text_length": {"type": int, "default": TextSource().max_length, "help": "0 keeps whole texts"},
     "text_column": {"default": "text"},
     "c_grid": {"nargs": "+", "type": float, "default": C_GRID, "metavar": "C"},
+    "max_trees": {"type": int, "default": BoostingOptions.max_trees},
+    "max_depth": {"type": int, "default": BoostingOptions.max_depth},
     "sample_size": {"type": int, "default": splits.SAMPLE_SIZE},
     "background_size": {"type": int, "default": splits.BACKGROUND_SIZE},
     "top_features": {"type": int, "default": explain.TOP_FEATURES},
@@ -291,7 +295,10 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, str]]
     backfill: ("samples|folders out", "phish benign"),
     extract: ("samples|folders out", "max_terms components main_text text_length"),
     audit: ("table labels suffixes", ""),
-    train: ("table out", "labels text_column max_terms text_max_terms c_grid seed"),
+    train: (
+        "table out",
+        "labels text_column max_terms text_max_terms c_grid max_trees max_depth seed",
+    ),
     score: ("table models out", ""),
     classify: ("samples|folders models out", ""),
     importance: ("table models out", "labels sample_size background_size top_features"),
@@ -299,7 +306,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, str]]
     run_all: (
         "data out",
         "phish_limit benign_limit skip_lists max_terms text_max_terms components "
-        "main_text text_length c_grid seed",
+        "main_text text_length c_grid max_trees max_depth seed",
     ),
     query: ("name data", "out"),
     export: ("table out", "order_by"),

@@ -50,13 +50,18 @@ _HELD_OUT_COLUMNS = ("id", "split", "label")
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """`max_terms` sizes the mixed tree model's vocabulary, `text_max_terms` the text models'."""
+    """`max_terms` sizes the mixed tree model's vocabulary, `text_max_terms` the text models'.
+
+    Among hundreds of features some split always fits the noise, and the validation loss creeps down
+    for hundreds of trees. So the models on all numeric features need a gain of `wide_min_gain`.
+    """
 
     max_terms: int = terms.VOCABULARY_SIZE
     text_max_terms: int = terms.LARGE_VOCABULARY_SIZE
     c_grid: Sequence[float] = logistic.C_GRID
     seed: int = SEED
     boosting: BoostingOptions = BoostingOptions()
+    wide_min_gain: float = 0.5
 
 
 class TrainedTrees(NamedTuple):
@@ -123,7 +128,10 @@ def train_tree_models(
 
     def fit(name: str) -> tuple[TreeModel, BoostingResult]:
         inputs = _inputs_of(name, data, out_dir, options)
-        fitted = fit_boosted_trees(data, inputs, replace(options.boosting, seed=options.seed))
+        boosting = replace(options.boosting, seed=options.seed)
+        if name in ("all_numeric", MIXED_MODEL):
+            boosting = replace(boosting, min_gain=max(boosting.min_gain, options.wide_min_gain))
+        fitted = fit_boosted_trees(data, inputs, boosting)
         log.info("%s: kept %d of %d trees", name, len(fitted.forest.roots), len(fitted.losses))
         return TreeModel(name, thresholds.DEFAULT_THRESHOLD, inputs, fitted.forest), fitted
 

@@ -50,7 +50,7 @@ class BoostingOptions:
     max_trees: int = 2000
     max_depth: int = 9
     min_leaf_pages: int = 20
-    min_gain: float = 0.5
+    min_gain: float = 0.0
     feature_share: float = 0.9
     max_bins: int = 32
     patience: int = 50

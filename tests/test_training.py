@@ -26,6 +26,8 @@ from tests.support import assert_same_rows, records, setting, table
 from tests.test_text_reduction import weight_matrix
 
 NAMES = ["signed", "count", "sparse", "constant"]
+# Each level of each tree is a Spark job, and the synthetic signal is only two splits deep.
+SHALLOW = boosted_trees.BoostingOptions(max_depth=4)
 SCHEMA = "id string, domain string, label int, " + ", ".join(f"{name} double" for name in NAMES)
 
 
@@ -52,7 +54,7 @@ def data(spark):
 
 @pytest.fixture(scope="module")
 def fitted(data):
-    return boosted_trees.fit_boosted_trees(data, plain_inputs(NAMES), boosted_trees.BoostingOptions())
+    return boosted_trees.fit_boosted_trees(data, plain_inputs(NAMES), SHALLOW)
 
 
 def arrays(data, split):
@@ -97,6 +99,12 @@ def test_patience_counts_from_the_earliest_lowest_loss(losses, stop):
     assert boosted_trees.trees_until_stop(np.array(losses), 2) == stop
 
 
+def test_training_ends_when_no_split_gains_enough(data):
+    options = replace(SHALLOW, max_trees=20, min_gain=15.0)
+    stopped = boosted_trees.fit_boosted_trees(data, plain_inputs(NAMES), options)
+    assert len(stopped.losses) < 20 and (stopped.forest.feature[stopped.forest.roots] != LEAF).all()
+
+
 def test_gains_follow_the_signal(fitted):
     assert (
         fitted.splits.tolist()
@@ -108,7 +116,7 @@ def test_gains_follow_the_signal(fitted):
 def test_boosting_does_not_depend_on_partitioning_or_on_refitting(spark, data, fitted):
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "97"):
         shuffled = replace(data, rows=data.rows.repartition(7, "signed"))
-        options = boosted_trees.BoostingOptions(max_trees=7, patience=2)
+        options = replace(SHALLOW, max_trees=7, patience=2)
         again = boosted_trees.fit_boosted_trees(shuffled, plain_inputs(NAMES), options)
     assert len(again.losses) > 4
     assert again.losses == pytest.approx(fitted.losses[: len(again.losses)], abs=1e-12)
@@ -310,7 +318,7 @@ def test_test_labels_never_reach_a_model(data, out_dir):
     flipped = data.rows.withColumn(
         "label", F.when(F.col("split") == "test", 1 - F.col("label")).otherwise(F.col("label"))
     )
-    options = training.TrainingOptions(boosting=boosted_trees.BoostingOptions(max_trees=30))
+    options = training.TrainingOptions(boosting=replace(SHALLOW, max_trees=30))
     honest, misled = (
         training.train_tree_models(each, ["all_numeric"], out_dir, options)
         for each in (data, replace(data, rows=flipped))
