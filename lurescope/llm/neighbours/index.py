@@ -48,7 +48,7 @@ class IndexOptions:
 
 def _usable(table: DataFrame, id_column: str, vector: str) -> DataFrame:
     """`vec_id` and `vector` of the rows that take part, with one vector for each id."""
-    rows = table.select(F.col(id_column).cast("bigint").alias("vec_id"), F.col(vector).alias("vector"))
+    rows = table.select(F.col(id_column).cast("bigint"), vector).toDF("vec_id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
     return rows.where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector"))
@@ -82,7 +82,9 @@ def _part_sizes(rows: DataFrame, n_parts: int) -> np.ndarray:
     return np.array([sizes.get(part, 0) for part in range(n_parts)])
 
 
-def _routes(queries: DataFrame, router: Broadcast, sizes: np.ndarray, probes: int, k: int) -> Column:
+def _routes(
+    queries: DataFrame, router: Broadcast, sizes: np.ndarray, probes: int, k: int
+) -> Column:
     """A query's `probes` most probable parts, and further ones until they hold `k` other rows."""
 
     def probed_parts(vectors: pa.Array) -> pa.Array:
@@ -191,7 +193,8 @@ def _neighbour_graph(sample: DataFrame, degree: int) -> tuple[np.ndarray, np.nda
         return to_lists(nearest(as_matrix(block), vectors.value, degree + 1)[0])
 
     neighbours = batch_function(sample.sparkSession, nearest_in_sample, "array<bigint>")("vector")
-    graph = sample.repartition(context.defaultParallelism).select("vec_id", neighbours.alias("rows"))
+    blocks = sample.repartition(context.defaultParallelism)
+    graph = blocks.select("vec_id", neighbours.alias("rows"))
     return vectors.value, as_matrix(graph.toArrow().sort_by("vec_id")["rows"]).astype(np.int64)
 
 

@@ -63,7 +63,7 @@ def _propagate(
 def balanced_parts(
     vectors: np.ndarray, neighbours: np.ndarray, n_parts: int, random: np.random.Generator
 ) -> np.ndarray:
-    """The part of each vector, given the rows of its neighbours. None is over `IMBALANCE` too full."""
+    """The part of each vector, given its neighbours. No part is over `IMBALANCE` too full."""
     one_way = np.stack([np.arange(len(vectors)).repeat(neighbours.shape[1]), neighbours.ravel()])
     one_way = one_way[:, one_way[0] != one_way[1]]
     edges = np.concatenate([one_way, one_way[::-1]], axis=1)

@@ -63,7 +63,7 @@ def fit_document_model(examples: DataFrame, max_rows: int, seed: int) -> Documen
 
 
 def _path_priors(scored: DataFrame) -> tuple[DataFrame, float, float]:
-    """Per path its sums and its prior mean, then the corpus rate and the strength of such priors."""
+    """Each path's sums and prior mean, the corpus rate, and the strength of a path's prior."""
     probability, sums = F.col("document_score"), ("n", "total", "squares")
     paths = checkpoint(
         scored.groupBy("host_key", "path_key").agg(

@@ -45,7 +45,7 @@ def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, by a model that saw neither text nor label of the held-out fold."""
+    """Every document's toxicity, by a model that saw no text or label of the held-out fold."""
     model = train_toxicity(
         _documents(spark, data_dir).where(~is_held_out()),
         read_table(spark, data_dir, "labels").where(~is_held_out()),

@@ -78,7 +78,7 @@ class Ragged:
         return type(self)(self.values[kept], np.searchsorted(kept, self.offsets))
 
     def joined(self, groups: np.ndarray) -> Self:
-        """Concatenate consecutive rows; `groups` holds the offsets of the new rows among the old."""
+        """Concatenate consecutive rows; `groups` holds the offsets of new rows among the old."""
         return type(self)(self.values, self.offsets[groups])
 
     def distinct(self) -> Self:

@@ -146,7 +146,7 @@ class _LinkedParts:
 
 
 def merge_bytes(pieces: Ragged, table: PairRanks) -> Ragged:
-    """The ids of each pre-token. Its lowest-ranked pair merges first, of equal ones the leftmost."""
+    """The ids of each pre-token. Its lowest-ranked pair merges first, leftmost among equals."""
     parts = _LinkedParts(pieces, table)
     while parts.queue:
         parts.merge_lowest()

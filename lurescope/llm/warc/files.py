@@ -56,7 +56,8 @@ def _archives(system: fs.FileSystem, path: str) -> list[tuple[fs.FileInfo, bool]
     top = system.get_file_info(path)
     if top.is_file:
         return [(top, system.get_file_info(path + OFFSETS_SUFFIX).is_file)]
-    files = {file.path: file for file in system.get_file_info(fs.FileSelector(path, recursive=True))}
+    listing = system.get_file_info(fs.FileSelector(path, recursive=True))
+    files = {file.path: file for file in listing}
     return [
         (file, name + OFFSETS_SUFFIX in files)
         for name, file in sorted(files.items())

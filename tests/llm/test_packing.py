@@ -92,5 +92,6 @@ def test_a_budget_below_one_sequence_is_refused():
 def test_query(spark, small_dir):
     rows = records(queries.length_bucket_batches(spark, small_dir))
     assert_valid_batches(rows, PackingOptions().token_budget)
-    packed = {key: sum(row["n_tokens"] for row in own) for key, own in grouped(rows, "doc_id").items()}
+    by_document = grouped(rows, "doc_id").items()
+    packed = {doc_id: sum(row["n_tokens"] for row in own) for doc_id, own in by_document}
     assert packed == dict(queries.token_counts(spark, small_dir)["doc_id", "n_tokens"].collect())

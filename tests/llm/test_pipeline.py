@@ -40,7 +40,8 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, planted):
     folder, ids = planted
     docs = with_clashing_columns(read_table(spark, folder, "documents"))
     columns, left = docs.columns, set().union(*ids.values())
-    for (_, step), kind in zip(corpus_pipeline.STAGES, ("junk", "toxic", "copy", None), strict=True):
+    dropped = ("junk", "toxic", "copy", None)
+    for (_, step), kind in zip(corpus_pipeline.STAGES, dropped, strict=True):
         docs = stage(step(spark, docs, folder))
         left -= ids.get(kind, set())
         assert {row.doc_id for row in docs.select("doc_id").collect()} == left

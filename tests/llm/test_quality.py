@@ -88,8 +88,9 @@ def test_held_out_accuracy(spark, medium_dir):
     labels = {row["doc_id"]: row["quality"] for row in Tables(medium_dir).labels}
     found = records(queries.quality_posteriors(spark, medium_dir))
     assert len(found) == len(Tables(medium_dir).documents)
+    held_out = [row for row in found if row["held_out"]]
     for label in (0, 1):
-        kept = [row["kept"] for row in found if row["held_out"] and labels.get(row["doc_id"]) == label]
+        kept = [row["kept"] for row in held_out if labels.get(row["doc_id"]) == label]
         assert np.mean(kept) == pytest.approx(label, abs=0.1 - 0.08 * label)
 
 

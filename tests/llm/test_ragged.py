@@ -55,7 +55,8 @@ def test_rows_of_a_hot_group_are_joined_where_they_lie(spark, monkeypatch):
     joined = joins.join_group_facts(rows, facts, "key", "count")
     found = joined.withColumn("task", F.spark_partition_id()).collect()
     assert len(found) == len(keys) and len({row.task for row in found if row.key == "hot"}) == 4
-    assert all(row["count"] == (keys.count(row.key) if keys.count(row.key) > 1 else None) for row in found)
+    sizes = {key: keys.count(key) for key in keys[:-2]}
+    assert all(row["count"] == sizes.get(row.key) for row in found)
 
 
 def test_a_bounded_sample_does_not_depend_on_partitioning(spark):

@@ -23,9 +23,10 @@ def spliced_dir(spark, tmp_path_factory):
     folder, draw = tmp_path_factory.mktemp("spliced"), random.Random(5)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(40))) for _ in range(1500)]
     pages = [None, "", "", "é" * 49 + "x", "é" * 50, "\r\n\r\nWARC/1.1\r\n" * 20] * 3
+    texts, urls = texts + AWKWARD_TEXTS[:-1], [None, "", "https://é.test/ x"]
     tables = {
-        "documents": [(i, text, None, None, None) for i, text in enumerate(texts + AWKWARD_TEXTS[:-1])],
-        "pages": [(-i, [None, "", "https://é.test/ x"][i % 3], html) for i, html in enumerate(pages)],
+        "documents": [(i, text, None, None, None) for i, text in enumerate(texts)],
+        "pages": [(-i, urls[i % 3], html) for i, html in enumerate(pages)],
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")

@@ -1,4 +1,4 @@
-"""Reading and writing web archives. All records, the damaged ones too, are made up for the tests."""
+"""Reading and writing web archives. All records, sound or damaged, are made up for the tests."""
 
 import gzip
 import hashlib
@@ -32,7 +32,9 @@ FOREIGN = [
         "WARC-IP-Address: 192.0.2.1",
     ),
     foreign_record("metadata", b"", "WARC-Target-URI: https://b.test/"),
-    foreign_record("resource", random.Random(1).randbytes(100_000), "WARC-Target-URI: ftp://c.test"),
+    foreign_record(
+        "resource", random.Random(1).randbytes(100_000), "WARC-Target-URI: ftp://c.test"
+    ),
 ]
 LAYOUTS = {
     "plain.warc": b"".join(FOREIGN),
@@ -44,7 +46,7 @@ LAYOUTS = {
 def read_file(path: Path, wanted=lambda record: True):
     with path.open("rb") as file:
         found = read_records(file, 0, path.stat().st_size)
-        return [(record.headers["warc-type"], wanted(record) and record.read_block()) for record in found]
+        return [(each.headers["warc-type"], wanted(each) and each.read_block()) for each in found]
 
 
 @pytest.fixture
@@ -59,7 +61,12 @@ def foreign_dir(tmp_path):
 @pytest.mark.parametrize("name", LAYOUTS)
 def test_blocks_can_be_skipped_in_every_layout(foreign_dir, name):
     found = read_file(foreign_dir / name, lambda record: record.headers["warc-type"] == "metadata")
-    assert found == [("warcinfo", False), ("response", False), ("metadata", b""), ("resource", False)]
+    assert found == [
+        ("warcinfo", False),
+        ("response", False),
+        ("metadata", b""),
+        ("resource", False),
+    ]
 
 
 @pytest.mark.parametrize("wanted", [True, False])
@@ -124,13 +131,16 @@ def test_split_files_give_every_record_once(spark, out_dir, compression):
     write_warc(table(spark, schema, rows).coalesce(1), out_dir, **options)
     files = list(Path(out_dir).glob("*.offsets"))
     assert 1 < len(files) < len(plan_partitions(out_dir, 70_000, 1))
-    assert sorted(read_warc(spark, out_dir, schema, maxPartitionBytes=70_000).collect())[:300] == sorted(rows)
+    written = F.col("record_type") != "warcinfo"
+    found = read_warc(spark, out_dir, schema, written, maxPartitionBytes=70_000)
+    assert sorted(found.collect()) == sorted(rows)
     assert len(plan_partitions(out_dir, 10**9, 1)) == 1
 
 
 def test_awkward_pages(spark, out_dir):
     long_text = AWKWARD_TEXTS[-1]
-    pages = [(i, "https://a.test/\r\nWARC-Type: forged", html) for i, html in enumerate(AWKWARD_TEXTS)]
+    forging_url = "https://a.test/\r\nWARC-Type: forged"
+    pages = [(i, forging_url, html) for i, html in enumerate(AWKWARD_TEXTS)]
     pages += [(20, None, long_text), (20, None, long_text), (None, "", long_text)]
     archive_pages(with_clashing_columns(table(spark, SCHEMAS["pages"], pages)), out_dir)
     found = records(list_archived_pages(spark, out_dir).orderBy(F.asc_nulls_last("page_id")))
