@@ -31,7 +31,9 @@ def _table(spark: SparkSession, path: str) -> DataFrame:
     newest = [path, *outputs.current_versions(spark, path)][-1]
     if path.endswith(".csv") or filesystem.glob(spark, newest, "*.csv"):
         return files.read_feature_csv(spark, newest)
-    return outputs.read(spark, path) if outputs.was_started(spark, path) else spark.read.parquet(path)
+    if outputs.was_started(spark, path):
+        return outputs.read(spark, path)
+    return spark.read.parquet(path)
 
 
 def _bundles(spark: SparkSession, path: str) -> DataFrame:

@@ -239,7 +239,7 @@ def train_suite(
     """Train, store and evaluate all models on one split, and return one row of figures per model.
 
     `features` has one row per `id`. The label table wins over a `label` column. Every numeric
-    column is a feature. A model whose features are all absent, or whose `text_column` is, is skipped.
+    column is a feature. A model is skipped if the table lacks all its features, or its text.
     """
     spark = features.sparkSession
     if page_labels is None:

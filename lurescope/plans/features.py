@@ -40,8 +40,8 @@ def layout_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A share near 0 or 1 on a long page points to a layout that boilerplate removal gets wrong.
     """
-    pages = features.with_visible_text(spread(read_table(spark, data_dir, "layout_pages"), "page_id"))
-    texts = pages.select(
+    pages = spread(read_table(spark, data_dir, "layout_pages"), "page_id")
+    texts = features.with_visible_text(pages).select(
         "page_id", main_text("html").alias("text"), F.length("visible_text").alias("visible_len")
     )
     return texts.withColumn("main_share", F.try_divide(F.length("text"), "visible_len"))

@@ -238,7 +238,7 @@ def _empty_files(files: DataFrame, root: str) -> DataFrame:
     def existing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             system, folder = pyarrow.fs.FileSystem.from_uri(target)
-            paths = [f"{folder}/{sample}/{name}" for sample, name in zip(*batch.to_pydict().values())]
+            paths = ["/".join([folder, *file.values()]) for file in batch.to_pylist()]
             yield batch.filter([file.is_file for file in system.get_file_info(paths)])
 
     lacking = F.array_except(F.lit([HTML_FILE, METADATA_FILE]), F.collect_set("file_name"))

@@ -73,7 +73,7 @@ def add(
 
 
 def stored_key(spark: SparkSession, path: str) -> list[str]:
-    """The columns by which newer rows of a table replace older ones; none if it is only added to."""
+    """The columns by which newer rows replace older ones; none if the table is only added to."""
     markers = filesystem.glob(spark, path, f"{KEY_MARKER}*")
     return markers[0].rpartition(f"/{KEY_MARKER}")[2].split(".") if markers else []
 

@@ -164,7 +164,8 @@ def test_restarts_and_many_partitions_give_the_same_spectrum(
 ):
     def spectrum(texts):
         svd.fit_reduction(texts, out_dir, max_terms=400, components=5)
-        return sorted(row.singular_value for row in outputs.read(spark, f"{out_dir}/spectrum").collect())
+        rows = outputs.read(spark, f"{out_dir}/spectrum").collect()
+        return sorted(row.singular_value for row in rows)
 
     expected = spectrum(random_texts)
     monkeypatch.setattr(svd, "_BLOCKS_BEFORE_RESTART", 2)

@@ -280,7 +280,7 @@ def test_models_remember_their_text_source_and_reduction(spark, small_dir, out_d
     alerts = alert_on_pages(pages_arriving, bundles, f"{out_dir}/alerts").when_done()
     for found, expected in ((held_out, trained.scores), (alerts, scored.where("predicted = 1"))):
         assert found.select("model").distinct().count() == 4
-        assert_same_rows(*(records(side.select("model", "id", "score")) for side in (found, expected)))
+        assert_same_rows(*(records(side["model", "id", "score"]) for side in (found, expected)))
 
 
 @pytest.mark.parametrize(
@@ -305,7 +305,8 @@ def test_gain_importance_ranks_every_feature(result_of, small_dir, name):
     for rows in by_model.values():
         ranked = sorted(rows, key=lambda row: (-row["gain"], row["feature"]))
         assert [row["gain_rank"] for row in ranked] == list(range(1, len(rows) + 1))
-        assert ranked[0]["gain"] > 0 and all((row["gain"] > 0) == (row["splits"] > 0) for row in rows)
+        assert ranked[0]["gain"] > 0
+        assert all((row["gain"] > 0) == (row["splits"] > 0) for row in rows)
 
 
 def test_text_models_that_do_not_converge_say_so(spark, small_dir, monkeypatch):
