@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lurescope.llm.jaccard.components import connected_components
 from lurescope.llm.jaccard.index import allocate_probes, bands_without_partner, shared_postings
 from lurescope.llm.jaccard.segments import SUMMARY_TYPE, Similarity
-from lurescope.llm.jaccard.tiles import verified_links
+from lurescope.llm.jaccard.tiles import Tiling
 from lurescope.llm.joins import join_group_facts, without_ids
 from lurescope.llm.tasks import batch_function
 from lurescope.operators.joins import broadcast_if_small
@@ -49,6 +49,7 @@ def similar_documents(
     similarity: Similarity = Similarity(),
     id_column: str = "doc_id",
     text: str = "text",
+    count_links: bool = True,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per `doc_id`: its `n_shingles`, its `component_id` and its `n_links`.
@@ -56,7 +57,8 @@ def similar_documents(
     The component is the smallest id that the document reaches through similar pairs, and the links
     are the other documents that it is itself similar to. A pair exactly on the threshold is
     similar. `block_bytes` bounds the text that one side of a verification tile holds, give or take
-    one long document; it never changes the result.
+    one long document; it never changes the result. Without `count_links` there is no `n_links`, and
+    a huge group of near copies need not be compared all against all.
 
     Whole texts are compared. A null text, or one without words, has no shingles and no links. Ids
     are integers. Rows with the same id are one document, whose text is picked by a hash if they
@@ -73,12 +75,14 @@ def similar_documents(
     facts = ["n_shingles", "n_bands", "spare"]
     documents = checkpoint(first_per_key(rows, ["doc_id"], ["text_hash"], ["fingerprint", *facts]))
     filled = documents.where(F.col("n_shingles") > 0)
-    classes = checkpoint(first_per_key(filled, ["fingerprint"], ROW_KEY, facts, copies=F.count("*")))
+    classes = checkpoint(
+        first_per_key(filled, ["fingerprint"], ROW_KEY, facts, copies=F.count("*"))
+    )
 
     sets = _contested_sets(texts, rows, classes, similarity)
     shared = shared_postings(sets, similarity)
     probes = allocate_probes(shared, sets)
-    links = checkpoint(verified_links(sets, shared, probes, similarity, block_bytes))
+    links = checkpoint(Tiling(sets, similarity, block_bytes).links(shared, probes, count_links))
 
     linked = links.groupBy(F.col("set_id").alias("doc_id")).agg(F.sum("n_links").alias("others"))
     components = connected_components(links, "set_id", "root").withColumnRenamed("node", "doc_id")
@@ -93,11 +97,12 @@ def similar_documents(
         )
     )
     empty = documents.where(F.col("n_shingles") == 0)
-    return (
+    result = (
         join_group_facts(filled, outcomes, "fingerprint", "copies")
         .select("doc_id", "n_shingles", "component_id", "n_links")
         .union(empty.select("doc_id", "n_shingles", "doc_id", F.lit(0)))
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -110,6 +115,6 @@ def drop_near_duplicates(
 
     Rows without an id or without words are similar to nothing, and stay.
     """
-    groups = similar_documents(docs, similarity, id_column, text)
+    groups = similar_documents(docs, similarity, id_column, text, count_links=False)
     later = groups.where(F.col("doc_id") != F.col("component_id"))
     return without_ids(docs, later.select(F.col("doc_id").alias(id_column)), id_column)

@@ -6,13 +6,20 @@ a block with a bounded share of its visitors. It verifies its pairs on the words
 reports only a spanning forest and a count of links for each set.
 
 How sets are put into blocks affects the cost alone: each pair meets in exactly one tile.
+
+To count the links of a crowd of near copies, each of its blocks must meet all the others. Where
+only components are wanted, the crowd is first connected by a linear number of tiles, and sets that
+are then known to be connected no longer visit each other.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurescope.llm.jaccard.components import connected_components
 from lurescope.llm.jaccard.index import index_list
 from lurescope.llm.jaccard.segments import Similarity
 from lurescope.llm.ragged import Ragged, offsets_of, spans
@@ -101,57 +108,113 @@ def verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"set_id": ids[linked], "root": roots[linked], "n_links": n_links[linked]})
 
 
-def _parts(rows: DataFrame, group: str, block_bytes: int) -> DataFrame:
-    """Into how many `parts` each group has to be dealt."""
-    return rows.groupBy(group).agg(F.ceil(F.sum("weight") / block_bytes).alias("parts"))
-
+def _visits(shared: DataFrame, probes: DataFrame, homes: DataFrame) -> DataFrame:
+    """The blocks that each set's probes reach, apart from sets of its own known `component`.
 
-def _dealt(rows: DataFrame, parts: DataFrame, group: str) -> tuple[DataFrame, Column]:
-    """The rows, and the part that each falls into. Only oversized groups are looked up."""
-    oversized = broadcast_if_small(parts.where(F.col("parts") > 1))
-    part = F.pmod(F.xxhash64("set_id", group), F.coalesce("parts", F.lit(1)))
-    return rows.join(oversized, group, "left"), part
-
-
-def _homes(shared: DataFrame, sets: DataFrame, block_bytes: int) -> DataFrame:
-    """Each set's `block`. Its family is the set that most often comes first in its lists."""
-    weight = F.greatest("n_bytes", F.lit(block_bytes // SETS_PER_BLOCK)).alias("weight")
-    families = checkpoint(
-        shared.groupBy("set_id")
-        .agg(F.mode("first_set", deterministic=True).alias("family"))
-        .join(sets.select("set_id", weight), "set_id")
+    Lists are matched with components before blocks, so a skipped component costs one comparison.
+    """
+    probes = checkpoint(probes.join(homes.select("set_id", "weight", "component"), "set_id"))
+    entries = shared.select("set_id", index_list(F.col("whole")).alias("list"))
+    reached = checkpoint(
+        entries.join(checkpoint(probes.select("list").distinct()), "list", "left_semi")
+        .join(homes, "set_id")
+        .select("list", F.struct("component").alias("target"), "block")
+        .distinct()
     )
-    members, part = _dealt(families, _parts(families, "family", block_bytes), "family")
-    return checkpoint(members.select("set_id", "weight", F.xxhash64("family", part).alias("block")))
-
-
-def verified_links(
-    sets: DataFrame, shared: DataFrame, probes: DataFrame, similarity: Similarity, block_bytes: int
-) -> DataFrame:
-    """The results of all tiles: rows of `set_id`, a `root` that it reaches, and `n_links`."""
-    homes = _homes(shared, sets, block_bytes)
-    reached = shared.join(homes, "set_id").select(index_list(F.col("whole")).alias("list"), "block")
-    visits = checkpoint(
-        probes.join(homes.drop("block"), "set_id")
-        .join(reached.distinct(), "list")
+    is_elsewhere = F.coalesce(F.col("component") != F.col("target.component"), F.lit(True))
+    return (
+        probes.join(reached.drop("block").distinct(), "list")
+        .where(is_elsewhere)
+        .join(reached, ["list", "target"])
         .select("set_id", "weight", "block")
         .distinct()
     )
-    lanes = checkpoint(_parts(visits, "block", block_bytes))
-    visiting, lane = _dealt(visits, lanes, "block")
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    roles = visiting.select("set_id", "block", lane.alias("lane"), F.lit(True).alias("visits")).union(
-        homes.join(lanes, "block").select("set_id", "block", every_lane, F.lit(False))
-    )
-    seats = roles.groupBy("set_id", "block", "lane").agg(
-        F.bool_or("visits").alias("visits"), F.bool_or(~F.col("visits")).alias("lives")
-    )
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return verify_tile(tile, similarity)
 
-    return (
-        seats.join(sets.select("set_id", "copies", "text"), "set_id")
-        .groupBy("block", "lane")
-        .applyInArrow(verify, LINKS_SCHEMA)
-    )
+@dataclass(frozen=True)
+class Tiling:
+    """Deals staged `sets` into blocks of about `block_bytes` of text, and verifies visits."""
+
+    sets: DataFrame
+    similarity: Similarity
+    block_bytes: int
+
+    def links(self, shared: DataFrame, probes: DataFrame, every_link: bool) -> DataFrame:
+        """The results of all tiles: rows of `set_id`, a `root` that it reaches, and `n_links`.
+
+        Without `every_link` the rows give the same components, but the counts mean nothing.
+        """
+        homes, early = self._homes(self._families(shared)), None
+        if not every_link and not (crowds := homes.where(F.col("parts") > 1)).isEmpty():
+            early = checkpoint(self._connect(crowds, shared))
+            components = connected_components(early, "set_id", "root").toDF("set_id", "component")
+            known = homes.drop("component").join(components, "set_id", "left")
+            regrouped = F.xxhash64("family", F.isnull("component"))
+            homes = self._homes(known.withColumn("family", regrouped))
+        links = self._verify(_visits(shared, probes, homes), homes)
+        return links if early is None else links.unionByName(early)
+
+    def _families(self, shared: DataFrame) -> DataFrame:
+        """A set's `family` is the set that most often comes first in its lists."""
+        weight = F.greatest("n_bytes", F.lit(self.block_bytes // SETS_PER_BLOCK)).alias("weight")
+        return (
+            shared.groupBy("set_id")
+            .agg(F.mode("first_set", deterministic=True).alias("family"))
+            .join(self.sets.select("set_id", weight), "set_id")
+            .withColumn("component", F.lit(None).cast("bigint"))
+        )
+
+    def _parts(self, rows: DataFrame, group: str) -> DataFrame:
+        """Into how many `parts` each group has to be dealt."""
+        return rows.groupBy(group).agg(F.ceil(F.sum("weight") / self.block_bytes).alias("parts"))
+
+    @staticmethod
+    def _dealt(rows: DataFrame, parts: DataFrame, group: str) -> DataFrame:
+        """Add the `part` that each row falls into. Only oversized groups are looked up."""
+        oversized = broadcast_if_small(parts.where(F.col("parts") > 1))
+        part = F.pmod(F.xxhash64("set_id", group), F.coalesce("parts", F.lit(1)))
+        return rows.join(oversized, group, "left").withColumn("part", part)
+
+    def _homes(self, families: DataFrame) -> DataFrame:
+        """Each set's `block`, which is one part of its family."""
+        families = checkpoint(families.select("set_id", "weight", "family", "component"))
+        members = self._dealt(families, self._parts(families, "family"), "family")
+        return checkpoint(members.withColumn("block", F.xxhash64("family", "part")))
+
+    def _connect(self, crowds: DataFrame, shared: DataFrame) -> DataFrame:
+        """Let each set visit its block and that block's parent in a binary tree of the family.
+
+        The top block of a family also visits those of the other families that head its lists.
+        """
+        in_tree = crowds.select(
+            "set_id", "weight", "family", F.explode(F.array("part", F.shiftright("part", 1)))
+        )
+        tops = crowds.where(F.col("part") == 0).join(shared, "set_id")
+        visits = tops.select("set_id", "weight", "first_set", "part").distinct().union(in_tree)
+        visits = visits.select("set_id", "weight", F.xxhash64("first_set", "part").alias("block"))
+        blocks = crowds.select("block").distinct()
+        return self._verify(visits.distinct().join(blocks, "block"), crowds)
+
+    def _verify(self, visits: DataFrame, homes: DataFrame) -> DataFrame:
+        """Deal a block's visitors into lanes, seat its residents in each, and verify the tiles."""
+        visits, similarity = checkpoint(visits), self.similarity
+        lanes = checkpoint(self._parts(visits, "block"))
+        visitors = self._dealt(visits, lanes, "block").select(
+            "set_id", "block", F.col("part").alias("lane"), F.lit(True).alias("visits")
+        )
+        residents = homes.select("set_id", "block").join(lanes, "block")
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        seats = (
+            visitors.union(residents.select("set_id", "block", every_lane, F.lit(False)))
+            .groupBy("set_id", "block", "lane")
+            .agg(F.bool_or("visits").alias("visits"), F.bool_or(~F.col("visits")).alias("lives"))
+        )
+
+        def verify(tile: pa.Table) -> pa.Table:
+            return verify_tile(tile, similarity)
+
+        return (
+            seats.join(self.sets.select("set_id", "copies", "text"), "set_id")
+            .groupBy("block", "lane")
+            .applyInArrow(verify, LINKS_SCHEMA)
+        )

@@ -14,7 +14,7 @@ from lurescope.llm.jaccard.components import connected_components
 from lurescope.llm.jaccard.segments import Similarity
 from lurescope.llm.ragged import Ragged
 from lurescope.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.brute_force import Tables
+from tests.brute_force import Tables, pick
 from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, records, setting, table
 
@@ -49,7 +49,7 @@ def every_pair(texts: dict, similarity):
 
 
 def borderline_texts(seed):
-    """Families of all sizes with members on both sides of a threshold, and a much shared passage."""
+    """Families of all sizes with members on both sides of a threshold, and a shared passage."""
     draw, texts = random.Random(seed), []
     passage = prose(draw, 60)
     for size in [*range(1, 40, 2), *range(40, 400, 12)]:
@@ -62,7 +62,11 @@ def borderline_texts(seed):
 
 @pytest.mark.parametrize(
     ("similarity", "block_bytes", "broadcast_limit"),
-    [(Similarity(4, 85), 50, 10**8), (Similarity(5, 80), 6000, 0), (Similarity(2, 50), 10**6, 10**8)],
+    [
+        (Similarity(4, 85), 50, 10**8),
+        (Similarity(5, 80), 6000, 0),
+        (Similarity(2, 50), 10**6, 10**8),
+    ],
 )
 def test_no_link_is_lost_or_invented(spark, similarity, block_bytes, broadcast_limit):
     """With the smallest blocks nearly every set lives alone, so only the index can find a pair."""
@@ -80,6 +84,22 @@ def test_large_groups_of_exact_and_near_copies(spark):
     assert_same_rows(records(found), every_pair(dict(enumerate(texts)), Similarity()))
 
 
+def test_components_alone_spare_a_crowd_of_near_copies_most_visits(spark, monkeypatch):
+    draw, visits, verify = random.Random(3), [], tiles.Tiling._verify
+    base = prose(draw, 150)
+    texts = [edited(draw, base, 1 if i % 40 else 7) + f" tail{i}" for i in range(400)]
+
+    def counting_visits(tiling, planned, homes):
+        visits.append(planned.count())
+        return verify(tiling, planned, homes)
+
+    monkeypatch.setattr(tiles.Tiling, "_verify", counting_visits)
+    found = join.similar_documents(documents(spark, texts), count_links=False, block_bytes=10_000)
+    expected = every_pair(dict(enumerate(texts)), Similarity())
+    assert_same_rows(records(found), [pick(row, " ".join(found.columns)) for row in expected])
+    assert len(visits) == 2 and sum(visits) < 8 * len(texts)
+
+
 def test_a_shared_passage_alone_contests_few_sets(spark):
     draw = random.Random(2)
     passage = prose(draw, 55)
@@ -91,7 +111,12 @@ def test_a_shared_passage_alone_contests_few_sets(spark):
 
 
 def test_the_dearest_steps_are_left_out(spark):
-    entries = [(0, 10, True, 900, 0), (1, 11, True, 2, 3), (1, 12, False, 1, 1), (2, 13, True, 5, 70)]
+    entries = [
+        (0, 10, True, 900, 0),
+        (1, 11, True, 2, 3),
+        (1, 12, False, 1, 1),
+        (2, 13, True, 5, 70),
+    ]
     shared = table(
         spark,
         "set_id bigint, segment int, key bigint, whole boolean, n_whole bigint, n_deleted bigint",
@@ -106,19 +131,21 @@ def test_overlaps_of_rare_and_common_members(monkeypatch):
     draw = np.random.default_rng(1)
     sets = [set((draw.zipf(1.3, 60) % 500).tolist()) for _ in range(90)]
     left, right = (Ragged.of_lists(pa.array(map(sorted, side))) for side in (sets[:50], sets[40:]))
-    assert tiles.overlaps(left, right).tolist() == [[len(a & b) for b in sets[40:]] for a in sets[:50]]
+    expected = [[len(a & b) for b in sets[40:]] for a in sets[:50]]
+    assert tiles.overlaps(left, right).tolist() == expected
 
 
 def test_components_of_chains_and_stars(spark):
     chain = random.Random(1).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 150)), (7, 7), (300, 301)]
-    found = dict(connected_components(table(spark, "a bigint, b bigint", links * 2), "a", "b").collect())
+    twice = table(spark, "a bigint, b bigint", links * 2)
+    found = dict(connected_components(twice, "a", "b").collect())
     expected = smallest_reachable({end for link in links for end in link}, links)
     assert found == {node: first for node, first in expected.items() if node != first}
 
 
 def test_awkward_rows(spark):
-    texts = [*AWKWARD_TEXTS, AWKWARD_TEXTS[-1] + " more", "ONE", "one", "one", "same id", "other text"]
+    texts = [*AWKWARD_TEXTS, AWKWARD_TEXTS[-1] + " more", "ONE", "one", "one", "same", "id"]
     docs = with_clashing_columns(documents(spark, texts, ids=[*range(11), 3, None, 20, 20]))
     kept = join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
