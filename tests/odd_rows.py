@@ -437,6 +437,11 @@ def _model_bundles():
 ODD_TABLES = {
     "feed_lines": _feed_lines(),
     "ranking_lines": _ranking_lines(),
+    "layout_pages": [
+        (1, None, None),
+        (2, "", "<nav><a>Only a menu</a></nav>"),
+        (3, "https://a.test/", "<main><p>Sign in</main><div class=cookie-bar>Accept"),
+    ],
     "suffix_rules": [
         *(
             (rule, "public")
