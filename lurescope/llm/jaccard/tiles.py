@@ -28,6 +28,8 @@ from lurescope.operators.joins import broadcast_if_small
 from lurescope.sources.scratch import checkpoint
 
 SETS_PER_BLOCK = 1000
+# Up to this many blocks, letting all of them meet is cheaper than connecting them first.
+CROWD_BLOCKS = 8
 RARE_PAIRS = 64
 DENSE_COLUMNS = 4096
 LINKS_SCHEMA = "set_id bigint, root bigint, n_links bigint"
@@ -145,7 +147,8 @@ class Tiling:
         Without `every_link` the rows give the same components, but the counts mean nothing.
         """
         homes, early = self._homes(self._families(shared)), None
-        if not every_link and not (crowds := homes.where(F.col("parts") > 1)).isEmpty():
+        crowds = homes.where(F.col("parts") > CROWD_BLOCKS)
+        if not every_link and not crowds.isEmpty():
             early = checkpoint(self._connect(crowds, shared))
             components = connected_components(early, "set_id", "root").toDF("set_id", "component")
             known = homes.drop("component").join(components, "set_id", "left")
