@@ -25,6 +25,7 @@ from lurescope.llm.toxicity.features import (
     known_features,
 )
 from lurescope.llm.toxicity.risk import Examples, fit_weights, sigmoid
+from lurescope.operators.ordering import first_per_key
 from lurescope.sources.scratch import checkpoint, stage
 
 POSITIVE, UNLABELLED, RATED = "positive", "unlabelled", "rated"
@@ -71,9 +72,10 @@ class ToxicityModel:
 def _training_texts(texts: DataFrame, rated: DataFrame, options: ToxicityOptions) -> DataFrame:
     """The sampled texts with their `roles`. Of near copies, only one plays each role.
 
-    Otherwise the harmless words of one much-copied toxic text would pass for toxic.
+    Otherwise the harmless words of one much-copied toxic text would pass for toxic. Likewise an id
+    is drawn once and gives one text, however many rows repeat it.
     """
-    ids = texts.select("doc_id")
+    ids = checkpoint(texts.select("doc_id").distinct())
     rated = checkpoint(rated.join(ids, "doc_id", "left_semi"))
     pools = {
         POSITIVE: (rated.where(F.col("label") == 1), options.max_positives),
@@ -87,16 +89,19 @@ def _training_texts(texts: DataFrame, rated: DataFrame, options: ToxicityOptions
     roles = reduce(DataFrame.unionByName, drawn)
     group = batch_function(texts.sparkSession, copy_group, "bigint")("text")
     sampled = stage(
-        texts.join(F.broadcast(roles), "doc_id", "left_semi").withColumn("group", group)
+        texts.join(F.broadcast(roles), "doc_id", "left_semi").withColumns(
+            {"group": group, "row": F.monotonically_increasing_id()}
+        )
     )
     players = (
-        sampled.join(F.broadcast(roles), "doc_id")
+        first_per_key(sampled, ["doc_id"], ["group", "row"])
+        .join(F.broadcast(roles), "doc_id")
         .groupBy("role", "group")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("label", "doc_id").alias("label"))
-        .groupBy("doc_id")
+        .agg(*(F.min_by(name, "doc_id").alias(name) for name in ("row", "label")))
+        .groupBy("row")
         .agg(F.collect_set("role").alias("roles"), F.max("label").alias("label"))
     )
-    return sampled.join(F.broadcast(checkpoint(players)), "doc_id")
+    return sampled.join(F.broadcast(checkpoint(players)), "row")
 
 
 def _plays(role: str) -> Column:
@@ -162,8 +167,8 @@ def train_toxicity(
 
     Labels of 0 are never examples; they only help to estimate the class prior. Other labels, null
     ids and labels without a document are ignored, and of conflicting labels 1 wins. Null and empty
-    texts are examples without features, and no text is cut. Without a positive, or without any
-    telling feature, the model gives every text the class prior.
+    texts are examples without features, and no text is cut. Rows with the same id count once.
+    Without a positive, or without any telling feature, the model gives every text the class prior.
     """
     doc_id = F.col(id_column).alias("doc_id")
     texts = docs.select(doc_id, F.col(text).alias("text")).where(F.col("doc_id").isNotNull())
