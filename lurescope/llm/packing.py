@@ -109,7 +109,60 @@ def pack_batches(
     packed like any other, equal lengths are ordered by a seeded hash, an empty table gives no
     rows, and all other columns are ignored.
     """
-    sequences = stage(_sequences(docs, id_column, length, options.max_length))
+    return _place(stage(_sequences(docs, id_column, length, options.max_length)), options)
+
+
+def pack_token_ids(
+    docs: DataFrame,
+    pad_id: int,
+    options: PackingOptions = PackingOptions(),
+    id_column: str = "doc_id",
+    ids: str = "token_ids",
+) -> DataFrame:
+    """The batches of `pack_batches` with their tokens, ready for a trainer; one row per batch.
+
+    `input_ids` has one array of `padded_length` ids per sequence, filled up with `pad_id`.
+    `lengths`, `doc_ids` and `pieces` describe the sequences in the same order. Batches are planned
+    on lengths alone, padding is added after the last shuffle, and no group exceeds the budget.
+
+    A null or empty array is in no batch, and a long one becomes several sequences. Rows with null
+    or repeated ids keep their own tokens. An empty table gives no rows, and all other columns are
+    ignored.
+    """
+    tokens, size = docs.select(id_column, ids).toDF("doc_id", "ids"), F.array_size("ids")
+    starts = F.sequence(F.lit(1), size, F.lit(options.max_length))
+    pieces = F.transform(starts, lambda start: F.slice("ids", start, options.max_length))
+    sequences = stage(
+        tokens.select("doc_id", F.posexplode(F.when(size > 0, pieces)).alias("piece", "ids"))
+        .withColumn("n_tokens", size)
+        .withColumn("sequence", F.monotonically_increasing_id())
+    )
+    places = _place(sequences.drop("ids"), options)
+    member = F.struct("slot", "doc_id", "piece", "n_tokens", "ids")
+
+    def padded(row: Column) -> Column:
+        missing = (F.col("padded_length") - row.n_tokens).cast("int")
+        return F.concat(row.ids, F.array_repeat(F.lit(pad_id), missing))
+
+    return (
+        sequences.select("sequence", "ids")
+        .join(places.hint("shuffle_hash"), "sequence")
+        .groupBy("batch_id", "bucket", "padded_length")
+        .agg(F.sort_array(F.collect_list(member)).alias("rows"))
+        .withColumns(
+            {
+                "input_ids": F.transform("rows", padded),
+                "lengths": F.col("rows.n_tokens"),
+                "doc_ids": F.col("rows.doc_id"),
+                "pieces": F.col("rows.piece"),
+            }
+        )
+        .drop("rows")
+    )
+
+
+def _place(sequences: DataFrame, options: PackingOptions) -> DataFrame:
+    """Add bucket, batch and slot to staged rows with `doc_id`, `piece` and `n_tokens`."""
     filled = sequences.where(F.col("n_tokens") > 0)
     histogram = dict(filled.groupBy("n_tokens").count().collect())
     bounds = optimal_bounds(histogram, options.n_buckets) or [options.max_length]
@@ -128,7 +181,7 @@ def pack_batches(
     draw = F.xxhash64("doc_id", "piece", F.lit(options.seed))
     ranked = numbered(
         filled.withColumns({"bucket": bucket, "draw": draw}),
-        ["draw", "doc_id", "piece", "n_tokens"],
+        ["draw", *sequences.columns],
         "place",
         keys=["bucket"],
     )

@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lurescope.llm import queries
-from lurescope.llm.packing import PackingOptions, optimal_bounds, pack_batches, padding_report
+from lurescope.llm.packing import (
+    PackingOptions,
+    optimal_bounds,
+    pack_batches,
+    pack_token_ids,
+    padding_report,
+)
 from tests.brute_force import grouped
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, records, table
@@ -95,3 +101,30 @@ def test_query(spark, small_dir):
     by_document = grouped(rows, "doc_id").items()
     packed = {doc_id: sum(row["n_tokens"] for row in own) for doc_id, own in by_document}
     assert packed == dict(queries.token_counts(spark, small_dir)["doc_id", "n_tokens"].collect())
+
+
+def test_filled_batches_hold_every_token_where_it_was_planned(spark):
+    draw, options = random.Random(6), PackingOptions(n_buckets=3, max_length=20, token_budget=60)
+    sizes = [*(draw.randrange(45) for _ in range(40)), 0, 20, 20, 20, 1000]
+    rows = [
+        (draw.choice([None, 7, i]), list(range(10_000 * i, 10_000 * i + size)))
+        for i, size in enumerate(sizes)
+    ]
+    rows += [rows[0], (1, None)]
+    docs = with_clashing_columns(table(spark, "doc_id bigint, token_ids array<int>", rows))
+    pieces, places = [], []
+    for batch in pack_token_ids(docs, -1, options).collect():
+        for slot, (ids, length) in enumerate(zip(batch.input_ids, batch.lengths, strict=True)):
+            assert ids[length:] == [-1] * (batch.padded_length - length)
+            pieces.append((batch.doc_ids[slot], batch.pieces[slot], ids[:length]))
+            places.append((batch.batch_id, slot, batch.doc_ids[slot], length))
+    expected = [
+        (doc_id, start // 20, ids[start : start + 20])
+        for doc_id, ids in rows
+        for start in range(0, len(ids or []), 20)
+    ]
+    assert sorted(pieces, key=repr) == sorted(expected, key=repr)
+    planned = pack_batches(docs.selectExpr("doc_id", "array_size(token_ids) AS n_tokens"), options)
+    planned = planned.where("n_tokens > 0").select("batch_id", "slot", "doc_id", "n_tokens")
+    assert sorted(places) == sorted(planned.collect())
+    assert pack_token_ids(docs.limit(0), -1).collect() == []
