@@ -1,13 +1,15 @@
 """How the columns of a table correspond to the parts of a WARC record, and filters on them."""
 
-import io
 import operator
 import re
+from collections.abc import Callable, Iterable
 from http.client import responses
 
+import pyarrow as pa
 from pyspark.sql import datasource as filters
 
-from lurescope.llm.warc.records import CRLF, Record, header_lines, read_header_fields
+from lurescope.llm.warc.messages import Message
+from lurescope.llm.warc.records import CRLF, header_lines
 
 DEFAULT_SCHEMA = (
     "path string, offset bigint, record_type string, record_id string, date string, "
@@ -15,7 +17,9 @@ DEFAULT_SCHEMA = (
     "refers_to string, headers map<string,string>, http_status int, "
     "http_headers map<string,string>, payload binary"
 )
-BLOCK_COLUMNS = ("http_status", "http_headers", "payload")
+HTTP_PREFIX = "http_"
+BODY_COLUMNS = ("payload", "decoded_payload")
+BLOCK_COLUMNS = ("http_status", "http_headers", *BODY_COLUMNS)
 PLACE_COLUMNS = ("path", "offset")
 ALL_HEADERS = "headers"
 HTTP_RESPONSE = "application/http; msgtype=response"
@@ -45,40 +49,49 @@ _COMPARISONS = {
     filters.StringContains: operator.contains,
 }
 _NULL_TESTS = (filters.IsNull, filters.IsNotNull, filters.EqualNullSafe)
-_STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})\b")
 
 
 def header_name(column: str) -> str:
-    """The header field of a column. Any field can be named: `warc_ip_address`, `page_id`."""
-    return HEADER_NAMES.get(column) or column.replace("_", "-").title()
-
-
-def header_value(record: Record, path: str, column: str, is_number: bool) -> object:
-    """A column that is known without the record's block; null if the field is absent."""
-    if column in PLACE_COLUMNS:
-        return path if column == "path" else record.offset
-    if column == ALL_HEADERS:
-        return record.headers
-    value = record.headers.get(header_name(column).lower())
-    if is_number and value is not None:
-        number = int(value) if re.fullmatch(r"-?[0-9]{1,19}", value) else None
-        return number if number is not None and -(2**63) <= number < 2**63 else None
-    return value
-
-
-def block_values(record: Record) -> dict[str, object]:
-    """The block columns. The payload is an HTTP message's body as sent, or else the whole block."""
-    block = record.read_block()
-    if not record.headers.get("content-type", "").lower().startswith("application/http"):
-        return {"payload": block}
-    message = io.BytesIO(block)
-    status = _STATUS_LINE.match(message.readline())
-    headers = read_header_fields(message)
-    return {
-        "http_status": status and int(status[1]),
-        "http_headers": headers,
-        "payload": block if headers is None else message.read(),
+    """The header field of a column. Any field can be named: `warc_ip_address`, `http_server`."""
+    return HEADER_NAMES.get(column) or column.removeprefix(HTTP_PREFIX).replace("_", "-").title()
+
+
+def _number(text: str | None, bits: int) -> int | None:
+    number = int(text) if text and re.fullmatch(r"-?[0-9]{1,19}", text) else None
+    return number if number is not None and -(2 ** (bits - 1)) <= number < 2 ** (bits - 1) else None
+
+
+def value_reader(column: pa.Field, path: str, max_decoded: int) -> Callable[[Message], object]:
+    """How to get a column of the records in the file `path`, reading no more than it needs."""
+    fixed = {
+        "path": lambda message: path,
+        "offset": lambda message: message.record.offset,
+        ALL_HEADERS: lambda message: message.record.headers,
+        "http_status": lambda message: message.head.status,
+        "http_headers": lambda message: message.head.fields,
+        "payload": lambda message: message.payload,
+        "decoded_payload": lambda message: message.decoded_payload(max_decoded),
     }
+    fields_of = fixed["http_headers" if column.name.startswith(HTTP_PREFIX) else ALL_HEADERS]
+    name = header_name(column.name).lower()
+    bits = column.type.bit_width if pa.types.is_integer(column.type) else None
+
+    def field_value(message: Message) -> object:
+        text = (fields_of(message) or {}).get(name)
+        return _number(text, bits) if bits else text
+
+    return fixed.get(column.name, field_value)
+
+
+def _fields(row: dict, listed: Iterable | None, of_http: bool) -> dict[str, tuple[str, object]]:
+    """A row's record or HTTP fields by lower-case name. A column wins over a `listed` entry."""
+    not_fields = (*PLACE_COLUMNS, *BLOCK_COLUMNS, ALL_HEADERS)
+    own = [
+        (header_name(name), value)
+        for name, value in row.items()
+        if name not in not_fields and name.startswith(HTTP_PREFIX) == of_http
+    ]
+    return {name.lower(): (name, value) for name, value in [*(listed or []), *own]}
 
 
 def block_of(row: dict) -> bytes:
@@ -87,15 +100,17 @@ def block_of(row: dict) -> bytes:
     if status is None:
         return payload
     status_line = f"HTTP/1.1 {status} {responses.get(status, '')}".encode()
-    return status_line + CRLF + header_lines(row.get("http_headers") or []) + payload
+    fields = _fields(row, row.get("http_headers"), of_http=True)
+    return status_line + CRLF + header_lines(fields.values()) + payload
 
 
 def header_fields_of(row: dict) -> list[tuple[str, object]]:
-    """The header fields for a row. A column of its own wins over an entry of `headers`."""
-    not_fields = (*PLACE_COLUMNS, *BLOCK_COLUMNS, ALL_HEADERS)
-    own = [(header_name(name), value) for name, value in row.items() if name not in not_fields]
-    fields = {name.lower(): (name, value) for name, value in [*(row.get(ALL_HEADERS) or []), *own]}
+    """The record's header fields for a row, apart from the length, which follows from the block."""
+    fields = _fields(row, row.get(ALL_HEADERS), of_http=False)
     fields.pop("content-length", None)
+    _, content_type = fields.get("content-type", (None, None))
+    if content_type is None and row.get("http_status") is not None:
+        fields["content-type"] = "Content-Type", HTTP_RESPONSE
     return list(fields.values())
 
 

@@ -1,8 +1,9 @@
 """Planning which task reads which bytes of which archives.
 
 Nothing in an archive marks safely where a record begins, since a payload may itself hold records.
-So a file is split only if an offsets file lies beside it, as the writer here leaves one. Any other
-file, by convention a gigabyte at most, goes to one task whole. Small files share a task.
+So a file is split only if an offsets file lies beside it, as the writer here and `index_archives`
+leave one. Any other file, by convention a gigabyte at most, goes to one task whole. Small files
+share a task.
 """
 
 import os
@@ -24,6 +25,12 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if urlsplit(path).scheme else os.path.abspath(path))
 
 
+def write_offsets(system: fs.FileSystem, path: str, offsets: list[int]) -> None:
+    """Write ascending places where records begin, from 0 to the size of their archive."""
+    with system.open_output_stream(path) as file:
+        file.write("".join(f"{offset}\n" for offset in offsets).encode())
+
+
 @dataclass(frozen=True)
 class FileRange:
     """The records of a file between the first known offsets from `start` and from `end` on."""

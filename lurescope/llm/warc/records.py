@@ -66,10 +66,11 @@ def read_header_fields(stream: BinaryIO) -> dict[str, str] | None:
 
 @dataclass(frozen=True)
 class Record:
-    """A record's place and headers. `read_block` works once, and only until the next record."""
+    """A record's place and headers. Its block can be read once, and only until the next record."""
 
     offset: int
     headers: dict[str, str]
+    read_line: Callable[[int], bytes]
     read_block: Callable[[], bytes]
 
 
@@ -113,6 +114,11 @@ class _RecordStream:
         self.unread = int(headers["content-length"])
         return headers
 
+    def read_line(self, at_most: int) -> bytes:
+        line = self.stream.readline(min(self.unread, at_most))
+        self.unread -= len(line)
+        return line
+
     def read_block(self, at_most: int | None = None) -> bytes:
         wanted = min(self.unread, at_most or self.unread)
         block = self.stream.read(wanted)
@@ -144,7 +150,7 @@ def read_records(file: io.BufferedReader, start: int, end: int) -> Iterator[Reco
         )
         mark, member_length = MEMBER_HEADER.unpack(opening)
         while headers := records.next_headers():
-            yield Record(offset, headers, records.read_block)
+            yield Record(offset, headers, records.read_line, records.read_block)
             if not compressed:
                 records.skip_to_next()
                 break

@@ -8,6 +8,7 @@ import io
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
@@ -24,7 +25,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegralType, LongType, StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from lurescope.llm.tasks import BATCH_BYTES, prepare_tasks
 from lurescope.llm.warc import columns
@@ -34,8 +35,10 @@ from lurescope.llm.warc.files import (
     FileRange,
     locate,
     plan_partitions,
+    write_offsets,
 )
-from lurescope.llm.warc.records import DamagedArchive, Record, read_records, record_bytes
+from lurescope.llm.warc.messages import MAX_DECODED_BYTES, Message
+from lurescope.llm.warc.records import DamagedArchive, read_records, record_bytes
 from lurescope.sources.filesystem import qualified
 
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
@@ -43,6 +46,8 @@ MAX_PARTITION_BYTES = 128 * 1024 * 1024
 MAX_FILE_BYTES = 1024 * 1024 * 1024
 OFFSET_STEP_BYTES = 256 * 1024
 BUFFER_BYTES = 256 * 1024
+VALUE_OVERHEAD_BYTES = 100
+COMMIT_THREADS = 32
 REQUIRED_COLUMNS = ("record_type", "record_id", "date")
 
 
@@ -51,30 +56,38 @@ def warc_date(moment: datetime | None = None) -> str:
     return (moment or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
+def _size_in_memory(value: object) -> int:
+    if isinstance(value, dict):
+        return sum(map(_size_in_memory, value.values()))
+    return VALUE_OVERHEAD_BYTES + (len(value) if isinstance(value, str | bytes) else 0)
+
+
 class WarcReader(DataSourceReader):
-    """Reads each record's headers, tests the pushed filters, and only then decodes the block."""
+    """Tests a record's own headers, then those of its HTTP message, and only then reads a body."""
 
     def __init__(self, schema: StructType, options: dict[str, str]):
         self.schema, self.path = schema, options["path"]
         self.max_bytes = int(options.get("maxPartitionBytes", MAX_PARTITION_BYTES))
         self.min_partitions = int(options.get("minPartitions", 1))
-        self.is_number = {
-            field.name: isinstance(field.dataType, IntegralType)
-            for field in schema
-            if field.name not in columns.BLOCK_COLUMNS
-        }
-        self.needs_blocks = len(self.is_number) < len(schema)
+        self.max_decoded = int(options.get("maxDecodedBytes", MAX_DECODED_BYTES))
         self.filters: list[tuple[str, Filter]] = []
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         """Take the filters on header columns, and leave all others to Spark."""
         left_over = []
+        in_headers = {
+            field.name
+            for field in self.schema
+            if isinstance(field.dataType, StringType | IntegralType)
+            and field.name not in columns.BODY_COLUMNS
+        }
         for condition in filters:
             name = columns.filtered_column(condition)
-            if name in self.is_number and self.schema[name].dataType in (StringType(), LongType()):
+            if name in in_headers:
                 self.filters.append((name, condition))
             else:
                 left_over.append(condition)
+        self.filters.sort(key=lambda pushed: pushed[0].startswith(columns.HTTP_PREFIX))
         return left_over
 
     def partitions(self) -> list[FilePartition]:
@@ -82,31 +95,26 @@ class WarcReader(DataSourceReader):
 
     def read(self, partition: FilePartition) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self.schema), [], 0
-        for row, row_size in chain.from_iterable(map(self._rows, partition.ranges)):
+        for row in chain.from_iterable(self._rows(part, schema) for part in partition.ranges):
             rows.append(row)
-            size += row_size
+            size += _size_in_memory(row)
             if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, part: FileRange) -> Iterator[tuple[dict, int]]:
-        """The wanted records of a file range, each with its rough size in memory."""
+    def _rows(self, part: FileRange, schema: pa.Schema) -> Iterator[dict]:
+        """The wanted records of a file range."""
         system, _ = locate(self.path)
-
-        def value(record: Record, name: str) -> object:
-            return columns.header_value(record, part.path, name, self.is_number[name])
-
+        get = {
+            field.name: columns.value_reader(field, part.path, self.max_decoded) for field in schema
+        }
         with io.BufferedReader(system.open_input_file(part.path), BUFFER_BYTES) as file:
             try:
-                for record in read_records(file, *part.on_record_bounds(system)):
-                    if all(columns.holds(test, value(record, name)) for name, test in self.filters):
-                        row = {name: value(record, name) for name in self.is_number}
-                        if self.needs_blocks:
-                            row |= columns.block_values(record)
-                        headers = sum(len(text) + 100 for text in record.headers.values())
-                        yield row, headers + len(row.get("payload", b""))
+                for message in map(Message, read_records(file, *part.on_record_bounds(system))):
+                    if all(columns.holds(test, get[name](message)) for name, test in self.filters):
+                        yield {name: value_of(message) for name, value_of in get.items()}
             except (DamagedArchive, zlib.error) as error:
                 raise DamagedArchive(f"{part.path}, near byte {file.tell()}: {error}") from error
 
@@ -153,8 +161,7 @@ class WarcWriter(DataSourceArrowWriter):
                 size += file.write(record)
                 if size >= self.max_file_bytes:
                     break
-        with system.open_output_stream(f"{folder}/.{name}{OFFSETS_SUFFIX}") as file:
-            file.write("".join(f"{offset}\n" for offset in [*offsets, size]).encode())
+        write_offsets(system, f"{folder}/.{name}{OFFSETS_SUFFIX}", [*offsets, size])
         return name
 
     def _file_record(self, name: str) -> bytes:
@@ -171,9 +178,14 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WrittenFiles | None]) -> None:
         system, folder = locate(self.path)
         system.create_dir(folder)
-        for name in chain.from_iterable(message.names for message in messages if message):
+
+        def reveal(name: str) -> None:
             for file in (name + OFFSETS_SUFFIX, name):
                 system.move(f"{folder}/.{file}", f"{folder}/{file}")
+
+        names = chain.from_iterable(message.names for message in messages if message)
+        with ThreadPoolExecutor(COMMIT_THREADS) as pool:
+            list(pool.map(reveal, names))
         system.open_output_stream(f"{folder}/_SUCCESS").close()
 
 
@@ -218,14 +230,17 @@ def read_warc(
 ) -> DataFrame:
     """Read one archive, or all below a folder, as one row per record.
 
-    `schema` chooses the columns. Besides those of the default it may name any header field, such
-    as `warc_ip_address string`; a field that is absent, or no number where one is asked for, is
-    null. Without `payload`, `http_status` and `http_headers` no block is decoded at all. What
-    `where` asks of other columns is pushed down, and tested before a block is touched. A damaged
-    file fails the job by name and place, and is never read in part. A folder without archives
-    gives no rows.
+    `schema` chooses the columns. Besides those of the default it may name any header field of the
+    record or its HTTP message, such as `warc_ip_address string` or `http_content_type string`; a
+    field that is absent, or no number where one is asked for, is null. `payload` is the body as it
+    was sent, and `decoded_payload binary` is that without chunking and compression, or null if it
+    cannot be had whole. Without these two no body is read at all.
+
+    What `where` asks of header fields and of `http_status` is pushed down, and tested before a body
+    is touched. A damaged file fails the job by name and place, and is never read in part. A folder
+    without archives gives no rows.
 
-    Options are `maxPartitionBytes` and `minPartitions`.
+    Options are `maxPartitionBytes`, `minPartitions`, and `maxDecodedBytes` for one inflated body.
     """
     register(spark)
     options = {"minPartitions": spark.sparkContext.defaultParallelism} | options
@@ -238,8 +253,9 @@ def write_warc(records: DataFrame, path: str, **options: object) -> None:
     """Add one record per row to the archives of a folder.
 
     `payload` is the block, wrapped in an HTTP response if the row has an `http_status`. Every
-    other column becomes a header field, unless it is null. Options are `compression` (`gzip` or
-    `none`), `maxFileBytes`, and `offsetStepBytes` between the places where a file can be split.
+    other column becomes a header field, of that response if it begins with `http_`, unless it is
+    null. Options are `compression` (`gzip` or `none`), `maxFileBytes`, and `offsetStepBytes`
+    between the places where a file can be split.
     """
     spark = records.sparkSession
     register(spark)

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+import zlib
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lurescope.llm.tables import SCHEMAS
 from lurescope.llm.warc.files import plan_partitions
+from lurescope.llm.warc.offsets import index_archives
 from lurescope.llm.warc.pages import archive_pages, list_archived_pages
 from lurescope.llm.warc.records import DamagedArchive, read_records, record_bytes
 from lurescope.llm.warc.source import read_warc, write_warc
@@ -121,6 +123,78 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def http_record(head: str, body: bytes, compress=True):
+    fields = [("WARC-Type", "response"), ("Content-Type", "application/http; msgtype=response")]
+    return record_bytes(fields, f"HTTP/1.1 {head}\r\n\r\n".encode() + body, compress)
+
+
+def test_http_headers_are_tested_before_the_body_is_read(spark, tmp_path):
+    unwanted = [
+        bytearray(http_record(head, FOREIGN[3]))
+        for head in ("404 Gone\r\nContent-Type: text/html", "200 OK\r\nContent-Type: image/png")
+    ]
+    for spoilt in unwanted:
+        spoilt[-20_000] ^= 0xFF
+    sound = http_record("200 OK\r\ncontent-type: text/html\r\nAge: 99999999999", b"wanted")
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([*unwanted, sound]))
+    heads = "http_status int, http_content_type string, http_age int"
+    where = "http_status = 200 AND http_content_type LIKE 'text/%'"
+    pages = read_warc(spark, str(tmp_path), f"payload binary, {heads}", where)
+    assert pages.collect() == [(b"wanted", 200, "text/html", None)]
+    statuses = [row.http_status for row in read_warc(spark, str(tmp_path), heads).collect()]
+    assert statuses == [404, 200, 200]
+
+
+def chunked(body: bytes):
+    parts = (body[:3], body[3:])
+    return b"".join(b"%X;a=b\r\n%s\r\n" % (len(part), part) for part in parts) + b"0\r\n\r\n"
+
+
+def test_a_body_is_decoded_whole_or_not_at_all(spark, tmp_path):
+    page = b"<p>one\r\n0\r\n\r\ntwo</p>"
+    packed = gzip.compress(page)
+    cases = [
+        ("Server: plain", page, page),
+        ("Content-Encoding: identity", page, page),
+        ("Transfer-Encoding: chunked", chunked(page), page),
+        ("Content-Encoding: GZIP\r\nTransfer-Encoding: chunked", chunked(packed), page),
+        ("Content-Encoding: gzip", packed * 2, page * 2),
+        ("Content-Encoding: gzip, deflate", zlib.compress(packed), page),
+        ("Content-Encoding: deflate", zlib.compress(page, wbits=-zlib.MAX_WBITS), page),
+        ("Content-Encoding: gzip", b"", b""),
+        ("Content-Encoding: gzip", gzip.compress(bytes(1000)), bytes(1000)),
+        ("Content-Encoding: gzip", gzip.compress(bytes(1001)), None),
+        ("Content-Encoding: gzip", packed[:-4], None),
+        ("Content-Encoding: br", page, None),
+        ("Transfer-Encoding: chunked", chunked(page)[:-9], None),
+    ]
+    headless = foreign_record("response", b"HTTP/1.1 200\r\nA: b", "Content-Type: application/http")
+    sent = [http_record(f"200 OK\r\n{head}", body, False) for head, body, _ in cases]
+    (tmp_path / "a.warc").write_bytes(b"".join([headless, *sent]))
+    schema = "payload binary, decoded_payload binary"
+    found = read_warc(spark, str(tmp_path), schema, maxDecodedBytes=1000).collect()
+    assert found == [(b"HTTP/1.1 200\r\nA: b",) * 2, *(case[1:] for case in cases)]
+
+
+def test_http_columns_are_written_into_the_response(spark, out_dir):
+    schema = "record_type string, record_id string, date string, http_status int, http_age int"
+    write_warc(table(spark, schema, [("response", "<urn:1>", "2025-03-01", 200, 7)]), out_dir)
+    (row,) = read_warc(spark, out_dir, where="http_status IS NOT NULL").collect()
+    assert row.http_headers == {"age": "7"} and not {"age", "http-age"} & row.headers.keys()
+
+
+def test_indexed_archives_of_other_writers_are_split(spark, foreign_dir):
+    folder, schema = str(foreign_dir), "path string, offset bigint, payload binary"
+    whole = sorted(read_warc(spark, folder, schema).collect())
+    assert len(plan_partitions(folder, 200, 1)) == len(LAYOUTS)
+    assert index_archives(spark, folder, step_bytes=50) == len(LAYOUTS)
+    assert (foreign_dir / "plain.warc.offsets").read_text().split() == [
+        str(len(b"".join(FOREIGN[:count]))) for count in range(len(FOREIGN) + 1)
+    ]
+    assert len(plan_partitions(folder, 30_000, 1)) > 3 * len(LAYOUTS)
+    assert sorted(read_warc(spark, folder, schema, maxPartitionBytes=30_000).collect()) == whole
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_split_files_give_every_record_once(spark, out_dir, compression):
     draw = random.Random(2)
