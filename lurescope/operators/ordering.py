@@ -116,13 +116,13 @@ def top(table: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
 
     Spark's top-k merges `limit` candidates from every partition in one task. Where that would be
     too many, the rows are numbered range by range instead. The window sees only the kept rows.
+    `table` should come from a shuffle, since that is what bounds the number of its partitions.
     """
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    partitions = shuffle_partitions(table.sparkSession)
-    if 0 < limit * partitions <= MAX_TOP_CANDIDATES:
+    if 0 < limit * shuffle_partitions(table.sparkSession) <= MAX_TOP_CANDIDATES:
         place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        return table.coalesce(partitions).orderBy(*order).limit(limit).withColumn(name, place)
+        return table.orderBy(*order).limit(limit).withColumn(name, place)
     everything = numbered(table, order, name)
     return everything.where(F.col(name) <= limit) if limit else everything
 

@@ -126,7 +126,7 @@ def explanation_draws(
     """The ids to explain (`sample`) and the ids they are compared with (`background`)."""
 
     def draw(role: str, seed: int, size: int) -> DataFrame:
-        drawn = seeded_draw(pages.select("id"), "id", seed, size)
+        drawn = seeded_draw(pages.select("id").repartition("id"), "id", seed, size)
         return drawn.select(F.lit(role).alias("role"), "id", F.col("position").cast("int"))
 
     sample = draw("sample", SEED, sample_size)

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from lurescope.operators import joins, ordering
+from lurescope.operators import joins, ordering, splits
 from lurescope.plans.catalog import all_queries
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, records, setting, table
@@ -41,6 +41,12 @@ def test_top_is_the_same_by_ranges(spark, monkeypatch):
     )
 
 
+def test_a_draw_leaves_the_scan_its_tasks(spark):
+    pages = spark.range(300, numPartitions=50).select(F.col("id").cast("string"))
+    plan = splits.explanation_draws(pages)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrdered" in plan and "hashpartitioning(id" in plan and "Coalesce" not in plan
+
+
 def test_only_small_lookups_are_broadcast(spark):
     def plan(limit):
         with setting(spark, joins.BROADCAST_LIMIT_SETTING, limit), setting(
