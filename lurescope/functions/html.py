@@ -43,16 +43,20 @@ _ATTRIBUTE = rf"(?:[{_SPACE}/]++|[^>][^{_SPACE}/>=]*+(?:{_EQUALS}{_VALUE})?+)"
 _ATTRIBUTES = f"{_ATTRIBUTE}*+"
 _ABSOLUTE_SOURCE = rf"""(?:(?!src[{_SPACE}/>=]){_ATTRIBUTE})*+src{_EQUALS}["']?(?-i:https?)(:)//"""
 
-_SCRIPT_OR_STYLE = (
-    rf"(script|style){_NAME_END}(?={_ABSOLUTE_SOURCE}|){_ATTRIBUTES}>"
-    rf"(?:[^<]++|<(?!/\1{_NAME_END}))*+(?:</\1{_ATTRIBUTES}>?)?"
-)
+_RAW_TEXT = rf"(?:[^<]++|<(?!/\1{_NAME_END}))*+(?:</\1{_ATTRIBUTES}>?)?"
+_SCRIPT_OR_STYLE = rf"(script|style){_NAME_END}(?={_ABSOLUTE_SOURCE}|){_ATTRIBUTES}>{_RAW_TEXT}"
 _PLAIN_TAG = rf"(/?[a-z][a-z0-9]*+)(?:>|{_NAME_END}{_ATTRIBUTES}>)"
 _CUSTOM_OR_CUT_TAG = rf"/?[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}>?"
 _COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)"
 _DECLARATION = r"[!?/][^>]*+>?"
 _MARKUP = f"<(?i:{_SCRIPT_OR_STYLE}|{_PLAIN_TAG}|{_CUSTOM_OR_CUT_TAG}|{_COMMENT}|{_DECLARATION})"
 
+# One piece of markup. The groups of a tag are 2 to 5: its slash, name, attributes and bracket.
+TAG_PATTERN = (
+    rf"<(?i:(script|style){_NAME_END}{_ATTRIBUTES}>{_RAW_TEXT}"
+    rf"|(/?)([a-z][^{_SPACE}/>]*+)({_ATTRIBUTES})(>?)|{_COMMENT}|{_DECLARATION})"
+)
+
 
 def outline(html: Column | str) -> Column:
     """The page's outline. A script loaded from an absolute URL is marked `<!script:>`."""

@@ -2,98 +2,126 @@
 
 Semantic elements and telling names of boxes decide where a page has them. Elsewhere blocks are
 judged by length and link density, after Kohlschütter et al., "Boilerplate Detection Using Shallow
-Text Features" (2010).
+Text Features" (2010). Only the matching of tags needs Python; blocks are chosen by expressions.
 """
 
-from pyspark.sql import Column
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.entities import decode_entities
-from lurescope.functions.html import MARKER, outline, without_elements
-from lurescope.functions.strings import once, squeeze
+from lurescope.functions.elements import CONTROLS, Page, match_tags
+from lurescope.functions.strings import once
+from lurescope.session import ship_package
 
 MAX_LINK_DENSITY = 0.5
 MIN_PROSE_LENGTH = 60
 # Articles with less than this share of a page's prose are teasers, not its content.
 MIN_ARTICLE_SHARE = 0.25
 
-_FURNITURE = "title|nav|menu|aside|footer|dialog|template|noscript|svg|button|label|select|textarea"
-_BLOCKS = (
-    "p|div|h[1-6]|li|ul|ol|dd|dt|table|tr|td|th|pre|blockquote"
-    "|section|header|form|main|article|body"
+_FURNITURE = frozenset(("nav", "menu", "aside", "footer", "dialog"))
+_BOXES = frozenset(("div", "section", "ul", "td"))
+# How the class, id or role of a box with page furniture begins.
+_FURNITURE_NAME = re.compile(
+    r"(?i)(?<!\S)(?:cookie|consent|sidebar|footer|menu|navbar|navigation|topbar|breadcrumb|related"
+    r"|advert|contentinfo)"
 )
 _LEGAL_NOTICE = r"(?i)^(©|\(c\)|copyright\b)|all rights reserved|\b(we use|uses) cookies"
 _LONGEST_NOTICE = 400
 
-# How the class or id of a box with page furniture begins.
-_FURNITURE_NAMES = "cookie|consent|sidebar|footer|menu|navbar|topbar|breadcrumb|related|advert"
-_NAMED_BOX = (
-    r"(?i)(?=<div\s[^<>]{0,200}?\b(?:class|id)\s*+=\s*+"
-    rf"""(?:["'](?:[\w-]++ ){{0,8}}?)?(?:{_FURNITURE_NAMES}))"""
+_REGIONS = ("main", "article", "header")
+_BLOCKS_TYPE = (
+    "array<struct<text:string,link_length:int,main:boolean,article:boolean,header:boolean>>"
+)
+_BLOCK = pa.struct(
+    {"text": pa.string(), "link_length": pa.int32(), **dict.fromkeys(_REGIONS, pa.bool_())}
 )
-_BOX_MARK, _BOX_NESTING = "pagefurniture", 4
-
-
-def _element(name: str, nesting: int) -> str:
-    """A pattern for an element, up to its end tag or the end of the page, with others inside it."""
-    inner = f"|{_element(name, nesting - 1)}" if nesting else f"|<!{name}>"
-    return rf"<!{name}>(?:[^<]++|<(?!!/?{name}>){inner})*+(?:<!/{name}>)?"
-
-
-def _spans(page_outline: Column, name: str, nesting: int = 0) -> Column:
-    """All elements of one name, each up to its end tag or the end of the page."""
-    pattern = F.lit(f"(?i){_element(name, nesting)}")
-    return F.array_join(F.regexp_extract_all(page_outline, pattern, 0), "")
-
 
-def _plain(fragment: Column) -> Column:
-    with_breaks = F.regexp_replace(fragment, "(?i)<!br>", " ")
-    return squeeze(once(F.regexp_replace(with_breaks, MARKER, ""), decode_entities))
 
+def _furniture(page: Page) -> list[bool]:
+    """For each element, whether it lies in a control, or in a menu, sidebar or the like.
 
-def _text_unless_links(block: Column) -> Column:
-    least_length = F.length(_plain(_spans(block, "a"))) / MAX_LINK_DENSITY
-    return once(_plain(block), lambda text: F.when(F.length(text) > least_length, text))
+    What looks like furniture may be the frame of the page, or lack its end tag. So an element that
+    holds `main` stays. One with most of the prose stays too, unless all the signs are against it:
+    it is closed, and it is either semantic furniture or a lesser box away from any article.
+    """
+    names = page.names
+    controls = page.within([name in CONTROLS for name in names])
+    suspects = [
+        element
+        for element, name in enumerate(names)
+        if name in _FURNITURE or name in _BOXES and _FURNITURE_NAME.search(page.labels(element))
+    ]
+    if not suspects:
+        return controls
+
+    def holding(*wanted: str) -> list[int]:
+        return page.totals([name in wanted and not hidden for name, hidden in zip(names, controls)])
+
+    text, prose = [0] * len(names), [0] * len(names)
+    for block in page.blocks(controls):
+        text[block.element] += len(block.text)
+        prose[block.element] += len(block.text) - block.link_length
+    text, prose = page.totals(text), page.totals(prose)
+    mains, articles = holding("main"), holding("article", "h1")
+    in_article = page.within([name in ("main", "article") for name in names])
+    for box in suspects:
+        is_central = articles[box] or in_article[box] or 2 * text[box] > text[0]
+        may_be_content = not page.closed[box] or names[box] in _BOXES and is_central
+        controls[box] |= not (mains[box] or may_be_content and 2 * prose[box] > prose[0])
+    return page.within(controls)
+
+
+def _page_blocks(html: str | None) -> Iterator[tuple]:
+    page = match_tags(html)
+    regions = [page.within([name == region for name in page.names]) for region in _REGIONS]
+    for block in page.blocks(_furniture(page)):
+        yield block.text, block.link_length, *(inside[block.element] for inside in regions)
+
+
+def text_blocks(html: Column | str) -> Column:
+    """A page's blocks outside its furniture, as an array.
+
+    Each has its `text`, the `link_length` of it that is links, and whether it lies in a `main`,
+    an `article` and a `header` element.
+    """
 
+    def blocks_of_pages(pages: pa.Array) -> pa.Array:
+        return pa.array([list(_page_blocks(page.as_py())) for page in pages], pa.list_(_BLOCK))
 
-def _is_no_notice(text: Column) -> Column:
-    return (F.length(text) > _LONGEST_NOTICE) | ~text.rlike(_LEGAL_NOTICE)
+    ship_package(SparkSession.active())
+    # Marked non-deterministic only so that the optimiser never copies it into later expressions.
+    return F.arrow_udf(blocks_of_pages, _BLOCKS_TYPE).asNondeterministic()(html)
 
 
-def _text_blocks(region: Column) -> Column:
-    """The texts of a region's blocks, leaving out legal notices and those that are mostly links."""
-    blocks = F.split(region, rf"(?i)(?:<!/?(?:{_BLOCKS})>|<!br>\s*+<!br>)\s*+")
-    return F.filter(F.transform(F.array_remove(blocks, ""), _text_unless_links), _is_no_notice)
+def _is_text(block: Column) -> Column:
+    """Whether a block is neither a legal notice nor mostly links."""
+    length = F.length(block.text)
+    is_no_notice = (length > _LONGEST_NOTICE) | ~block.text.rlike(_LEGAL_NOTICE)
+    return (block.link_length < MAX_LINK_DENSITY * length) & is_no_notice
 
 
-def _prose_and_headings(blocks: Column) -> Column:
+def _prose_and_headings(texts: Column) -> Column:
     """Keep the long blocks and the short ones that lead into a long one."""
 
     def is_content(text: Column, i: Column) -> Column:
-        return F.greatest(F.length(text), F.length(F.get(blocks, i + 1))) >= MIN_PROSE_LENGTH
-
-    return F.filter(blocks, is_content)
-
-
-def _lines(blocks: Column) -> Column:
-    return F.array_join(blocks, "\n")
-
+        return F.greatest(F.length(text), F.length(F.get(texts, i + 1))) >= MIN_PROSE_LENGTH
 
-def _articles_or_prose(body: Column) -> Column:
-    """The text of the articles, unless they hold little of the prose outside page headers."""
-    articles = _lines(_text_blocks(_spans(body, "article", nesting=1)))
-    prose = _lines(once(_text_blocks(without_elements(body, "header")), _prose_and_headings))
+    return F.filter(texts, is_content)
 
-    def choose(both: Column) -> Column:
-        is_content = F.length(both[0]) >= MIN_ARTICLE_SHARE * F.length(both[1])
-        return F.when(is_content, both[0]).otherwise(both[1])
 
-    return once(F.array(articles, prose), choose)
+def _content(blocks: Column) -> Column:
+    main = F.filter(blocks, lambda block: block.main)["text"]
+    articles = F.filter(blocks, lambda block: block.article)["text"]
+    prose = once(F.filter(blocks, lambda block: ~block.header)["text"], _prose_and_headings)
 
+    def choose(texts: Column) -> Column:
+        is_content = F.length(texts[1]) >= MIN_ARTICLE_SHARE * F.length(texts[2])
+        return F.when(texts[0] != "", texts[0]).when(is_content, texts[1]).otherwise(texts[2])
 
-def _content(body: Column) -> Column:
-    main = _lines(_text_blocks(_spans(body, "main")))
-    return once(main, lambda text: F.when(text != "", text).otherwise(_articles_or_prose(body)))
+    return once(F.array(*(F.array_join(texts, "\n") for texts in (main, articles, prose))), choose)
 
 
 def main_text(html: Column | str) -> Column:
@@ -101,6 +129,4 @@ def main_text(html: Column | str) -> Column:
 
     They are all blocks of its `main` element, else those of its articles, else its running prose.
     """
-    marked = outline(F.regexp_replace(html, _NAMED_BOX, f"<{_BOX_MARK}>"))
-    unboxed = F.regexp_replace(marked, f"(?i)<!{_BOX_MARK}>{_element('div', _BOX_NESTING)}", "<!p>")
-    return once(once(unboxed, lambda page: without_elements(page, _FURNITURE)), _content)
+    return once(F.filter(text_blocks(html), _is_text), _content)
