@@ -1,5 +1,7 @@
 """CSV records of any width. Spark's `from_csv` needs a fixed schema, which ragged feeds lack."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +28,18 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     closed_cell = f'(?:"{_QUOTED_CONTENT}"|(?!"))[^,]*+'
     text = F.concat(F.lit('"'), line) if starts_inside else line
     return text.rlike(rf'^(?:{closed_cell},)*+"{_QUOTED_CONTENT}\z')
+
+
+def typed_cells(record: Column, schema: str, options: Mapping[str, str]) -> Column:
+    """`from_csv` for a record of any text.
+
+    That function takes an unquoted U+FFFF for the end of a line, so such a record is quoted first.
+    """
+
+    def quoted(cell: Column) -> Column:
+        doubled = F.replace(cell, F.lit('"'), F.lit('""'))
+        return F.when(cell == "", cell).otherwise(F.concat(F.lit('"'), doubled, F.lit('"')))
+
+    all_quoted = F.array_join(F.transform(csv_cells(record), quoted), ",")
+    safe = F.when(record.contains("\uffff"), all_quoted).otherwise(record)
+    return F.from_csv(safe, schema, options)

@@ -29,6 +29,12 @@ def or_empty(*candidates: Column | str) -> Column:
     return F.coalesce(*candidates, F.lit(""))
 
 
+def valid_text(text: Column) -> Column:
+    """Drop the bytes that are not UTF-8."""
+    repaired = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
+
+
 def squeeze(text: Column) -> Column:
     """Trim, and reduce every run of Unicode white space to one space."""
     return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))

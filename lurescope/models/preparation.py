@@ -1,8 +1,8 @@
 """How raw pages become features, carried from a feature table into the models trained on it.
 
 A feature table notes its text source in the metadata of the `text` column, and the folder of its
-reduction in that of `svd`. Training copies both into each stored model, so that a model needs
-nothing beside itself and cannot be applied to the wrong text by accident.
+reduction in that of `svd`; a CSV export keeps both in side files. Training copies them into each
+stored model, so that a model needs nothing beside itself and cannot be applied to the wrong text.
 """
 
 import logging
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lurescope.models.svd import TextReduction, load_reduction
 from lurescope.models.tfidf import Vocabulary
 from lurescope.operators.features import TextSource, model_features
+from lurescope.sources.schemas import REDUCTION_NOTE
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ _REDUCTION_TYPE = pa.struct(
 def noting_origin(features: DataFrame, text: TextSource, reduction_path: str) -> DataFrame:
     """Mark a feature table with where its `text` and `svd` come from. Parquet keeps the marks."""
     marked = features.withMetadata("text", {"text_source": text._asdict()})
-    return marked.withMetadata("svd", {"reduction": reduction_path})
+    return marked.withMetadata("svd", {REDUCTION_NOTE: reduction_path})
 
 
 class Preparation(NamedTuple):
@@ -42,12 +43,12 @@ class Preparation(NamedTuple):
         """What a feature table says of itself; the defaults for one that was made elsewhere."""
         notes = {name: note for field in features.schema for name, note in field.metadata.items()}
         text = TextSource(**notes.get("text_source", {}))
-        if "reduction" not in notes:
+        if not (path := notes.get(REDUCTION_NOTE)):
             return cls(text)
         try:
-            return cls(text, load_reduction(features.sparkSession, notes["reduction"]))
+            return cls(text, load_reduction(features.sparkSession, path))
         except FileNotFoundError:
-            log.warning("%s is gone, so models on svd cannot score raw pages", notes["reduction"])
+            log.warning("%s is gone, so models on svd cannot score raw pages", path)
             return cls(text)
 
     @classmethod

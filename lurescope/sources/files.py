@@ -1,33 +1,28 @@
-"""Raw feeds, rankings, lists, labels, logs and sample folders as rows of the input tables."""
+"""Raw feeds, rankings, URL lists and suffix lists as rows of the input tables."""
 
 import logging
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.fs
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructType
 
-from lurescope.functions.csv_records import ends_inside_quotes
-from lurescope.operators.features import SCALAR_FEATURES
-from lurescope.operators.ordering import numbered, running_totals, split_into_ranges
+from lurescope.functions.strings import valid_text
+from lurescope.operators.ordering import numbered
 from lurescope.session import in_parallel
 from lurescope.sources import outputs
-from lurescope.sources.filesystem import escape_glob, is_readable, qualified
-from lurescope.sources.schemas import CSV_DIALECT, HTML_FILE, METADATA_FILE, SCHEMAS, columns_of
+from lurescope.sources.csv_splits import assemble, scan_lines
+from lurescope.sources.filesystem import escape_glob, is_readable
+from lurescope.sources.schemas import SCHEMAS, columns_of
 from lurescope.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
 _PLAIN_SUFFIXES = ("", ".txt", ".csv")
-_TEXT_COLUMNS = ("id", "url", "domain", "text")
 _PRIVATE_SECTION_START = "===BEGIN PRIVATE DOMAINS==="
 
 
@@ -45,39 +40,32 @@ def _text_lines(
     )
     parts = (
         spark.read.text(escape_glob(path))
-        .select(_valid_text(F.col("value")).alias("line"), place.alias("place"))
+        .select(valid_text(F.col("value")).alias("line"), place.alias("place"))
         .withColumns({name: F.lit(value) for name, value in constants.items()})
         for path, constants in files
     )
     return [numbered(reduce(DataFrame.unionByName, parts), ["place"], "line_no", keys=[file_key])]
 
 
-def _csv_records(lines: DataFrame) -> DataFrame:
-    """Join the numbered lines of CSV feeds into numbered records of any width, in parallel.
-
-    A line ends inside quotes or not depending on how it starts. Either the outcome is the same both
-    ways, which resets the state, or the line keeps or flips it. So the state after a line is the
-    parity of a running count that starts anew at each reset.
-    """
-
-    def counted(table: DataFrame, keys: list[str], **amounts: Column) -> DataFrame:
-        ranged = split_into_ranges(table, keys, ["line_no"])
-        amounts = {name: amount.cast("int") for name, amount in amounts.items()}
-        return running_totals(ranged, keys, ["line_no"], **amounts)
-
-    opens, stays_open = (ends_inside_quotes(F.col("line"), inside) for inside in (False, True))
-    if not lines.where(opens).isEmpty():
-        lines = counted(lines, ["source_order"], resets=opens == stays_open)
-        lines = counted(lines, ["source_order", "resets"], flips=opens)
-        ends_record = F.col("flips") % 2 == 0
-        lines = counted(lines, ["source_order"], ended=ends_record)
-        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-        lines = lines.groupBy(
-            "source_order", "source", "file_format", F.col("ended") - ends_record.cast("int")
-        ).agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
-    records = lines.select(*columns_of("feed_lines")).where(F.col("line") != "")
-    records = records.withColumnRenamed("line_no", "first_line")
-    return numbered(records, ["first_line"], "line_no", keys=["source_order"])
+def _csv_records(
+    spark: SparkSession, files: Sequence[tuple[str, Mapping]]
+) -> tuple[list[DataFrame], dict[int, int]]:
+    """The records of CSV feeds, and by `source_order` each record whose quote never closes."""
+    if not files:
+        return [], {}
+    scans = (
+        scan_lines(spark, path, F.lit("{source_order}/{source}".format(**constants)))
+        for path, constants in files
+    )
+    records, unclosed = assemble(reduce(DataFrame.union, scans))
+    lines = records.select(
+        F.substring_index("file", "/", 1).cast("bigint").alias("source_order"),
+        F.substring_index("file", "/", -1).alias("source"),
+        F.lit("csv").alias("file_format"),
+        F.col("record_no").alias("line_no"),
+        F.col("record").alias("line"),
+    )
+    return [lines], {int(file.split("/")[0]): record for file, record in unclosed.items()}
 
 
 def _as_table(spark: SparkSession, name: str, parts: Sequence[DataFrame]) -> DataFrame:
@@ -85,16 +73,12 @@ def _as_table(spark: SparkSession, name: str, parts: Sequence[DataFrame]) -> Dat
     return reduce(DataFrame.unionByName, rows, empty_table(spark, SCHEMAS[name]))
 
 
-def _valid_text(text: Column) -> Column:
-    repaired = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"))
-    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
-
-
 class Feeds(NamedTuple):
-    """The `feed_lines` of the sound files, and the paths of the others."""
+    """The `feed_lines` of the readable files, the other paths, and those with an open quote."""
 
     lines: DataFrame
     skipped: list[str]
+    unclosed: list[str]
 
 
 def _fault_of(spark: SparkSession, path: str) -> str | None:
@@ -115,7 +99,8 @@ def read_feeds(spark: SparkSession, paths: Sequence[str]) -> Feeds:
     """Text and `.csv` feed files, in the given order, as `feed_lines` named after their files.
 
     A missing or damaged file is skipped as a whole, with a warning: one dead feed should not cost
-    the list, and half of one should not pass for all of it.
+    the list, and half of one should not pass for all of it. A CSV file in which a quote never
+    closes is named in a warning too, and read line by line from that record on.
     """
     files, skipped = {"text": [], "csv": []}, []
     faults = in_parallel(spark, lambda path: _fault_of(spark, path), paths)
@@ -129,8 +114,12 @@ def read_feeds(spark: SparkSession, paths: Sequence[str]) -> Feeds:
             constants = {"source_order": order, "source": name.stem, "file_format": file_format}
             files[file_format].append((path, constants))
     log.info("feed files: read=%d, skipped=%d", len(paths) - len(skipped), len(skipped))
-    texts, csvs = (_text_lines(spark, group, "source_order") for group in files.values())
-    return Feeds(_as_table(spark, "feed_lines", [*texts, *map(_csv_records, csvs)]), skipped)
+    csvs, unclosed = _csv_records(spark, files["csv"])
+    for order, record in sorted(unclosed.items()):
+        log.warning("feed %s: the quote in record %d never closes", paths[order], record)
+    texts = _text_lines(spark, files["text"], "source_order")
+    lines = _as_table(spark, "feed_lines", [*texts, *csvs])
+    return Feeds(lines, skipped, [paths[order] for order in sorted(unclosed)])
 
 
 def read_rankings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -168,126 +157,3 @@ def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
         F.lower(F.regexp_extract("line", r"^(?!//)\S+", 0)).alias("rule"), section.alias("section")
     )
     return rules.where(F.col("rule") != "")
-
-
-def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with the header `id,label` as `page_labels`. Non-integer labels become null."""
-    return (
-        spark.read.schema(SCHEMAS["page_labels"])
-        .options(header=True, enforceSchema=False, **CSV_DIALECT)
-        .csv(path)
-    )
-
-
-def _declared_type(column: str) -> DataType | None:
-    if column in _TEXT_COLUMNS:
-        return StringType()
-    if column == "host_entropy" or re.fullmatch(r"svd_\d+", column):
-        return DoubleType()
-    return IntegerType() if column in SCALAR_FEATURES else None
-
-
-def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A feature table from CSV. Ids, URLs and texts are strings, and other types are inferred.
-
-    Of two columns named `is_https`, the first is the crawler's flag and becomes `meta_is_https`.
-    """
-    reader = spark.read.options(header=True, multiLine=True, **CSV_DIALECT)
-    inferred, schema = reader.csv(path, inferSchema=True).schema, StructType()
-    repeated = [name for name in inferred.names if re.fullmatch(r"is_https\d+", name)]
-    for field in inferred:
-        schema.add(field.name, StringType() if field.name in _TEXT_COLUMNS else field.dataType)
-    return reader.csv(path, schema).withColumnsRenamed(
-        dict(zip(repeated, ("meta_is_https", "is_https")))
-    )
-
-
-def read_numbered_feature_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """An exported feature table with its own types, numbered from 1 as it lies in the files."""
-    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", **CSV_DIALECT)
-    schema = StructType()
-    for column in reader.csv(escape_glob(folder)).columns:
-        schema.add(column, _declared_type(column) or StringType())
-    components = ", ".join(name for name in schema.names if name.startswith("svd_"))
-    records = reader.csv(escape_glob(folder), schema).select(
-        F.struct("_metadata.file_name", F.monotonically_increasing_id()).alias("place"),
-        *_TEXT_COLUMNS,
-        *SCALAR_FEATURES,
-        F.expr(f"array({components})").cast("array<double>").alias("svd"),
-    )
-    in_order = numbered(records.fillna(""), ["place"], "record_no")
-    return in_order.select("record_no", *records.columns[1:])
-
-
-def read_fetch_log_csv(spark: SparkSession, path: str, run_id: int) -> DataFrame:
-    """A crawler's CSV log, with a header and the columns after `run_id`, as `fetch_log`."""
-    reader = spark.read.schema(SCHEMAS["fetch_log"].removeprefix("run_id bigint, "))
-    rows = reader.options(
-        header=True, multiLine=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss", **CSV_DIALECT
-    ).csv(path)
-    return rows.select(F.lit(run_id).cast("bigint").alias("run_id"), "*").fillna({"url": ""})
-
-
-def _empty_files(files: DataFrame, root: str) -> DataFrame:
-    """The pages and metadata files of no bytes, which Spark's scan leaves out.
-
-    Tasks look for them in the folders that seem to lack one.
-    """
-    target = qualified(files.sparkSession, root)
-
-    def existing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            system, folder = pyarrow.fs.FileSystem.from_uri(target)
-            paths = ["/".join([folder, *file.values()]) for file in batch.to_pylist()]
-            yield batch.filter([file.is_file for file in system.get_file_info(paths)])
-
-    lacking = F.array_except(F.lit([HTML_FILE, METADATA_FILE]), F.collect_set("file_name"))
-    absent = files.groupBy("id").agg(F.explode(lacking).alias("file_name"))
-    return absent.mapInArrow(existing, absent.schema).withColumns(
-        {"modified_at": F.localtimestamp(), "content": F.lit(b"")}
-    )
-
-
-def read_sample_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files in the folders directly below `root` as `sample_files`.
-
-    Undecodable bytes of a page are dropped. Undecodable metadata, and every other file, has no
-    content.
-    """
-    scan = spark.read.format("binaryFile").load(f"{escape_glob(root)}/*/*")
-    segments, name, text = F.split("path", "/"), F.col("file_name"), F.col("content").cast("string")
-    key = F.element_at(segments, -2).alias("id"), F.element_at(segments, -1).alias("file_name")
-    files = scan.select(
-        *key, F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content"
-    )
-    files = files.unionByName(_empty_files(files, root))
-    content = F.when(name == HTML_FILE, _valid_text(text)).when(
-        name == METADATA_FILE, F.try_validate_utf8(text)
-    )
-    return files.withColumn("content", content)
-
-
-def write_sample_folders(sample_files: DataFrame, root: str) -> int:
-    """Lay a sample file table out as real folders, for tools that need them, and count the files.
-
-    Every task writes its own rows, and a retried task writes the same files again.
-    """
-    target = qualified(sample_files.sparkSession, root)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = pyarrow.fs.FileSystem.from_uri(target)
-        for batch in batches:
-            for sample, name, content in zip(*batch.to_pydict().values()):
-                if any(part in ("", ".", "..") or "/" in part for part in (sample, name)):
-                    raise ValueError(f"{sample!r}/{name!r} would not stay inside {target}")
-                system.create_dir(f"{folder}/{sample}")
-                with system.open_output_stream(
-                    f"{folder}/{sample}/{name}", compression=None
-                ) as file:
-                    file.write(content.encode())
-            yield pa.record_batch([[len(batch)]], ["files"])
-
-    written = (
-        sample_files.select("id", "file_name", "content").dropna().mapInArrow(write, "files bigint")
-    )
-    return written.agg(F.sum("files")).first()[0] or 0

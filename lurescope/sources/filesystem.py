@@ -41,6 +41,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists and is a folder."""
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def is_readable(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a file that can be opened."""
     system, location = _resolve(spark, path)
@@ -57,6 +63,19 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The length of all files below a folder, in bytes."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a file that is known to be small."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes())
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that does not exist yet."""
     system, location = _resolve(spark, path)

@@ -15,11 +15,10 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from lurescope.operators.joins import broadcast_if_small
 from lurescope.sources import filesystem
-from lurescope.sources.schemas import CSV_DIALECT
 from lurescope.sources.tables import empty_table
 
 FULL, DELTA = "full", "delta"
@@ -44,7 +43,8 @@ def was_started(spark: SparkSession, path: str) -> bool:
     return bool(filesystem.glob(spark, path, "version=*"))
 
 
-def _next_version(spark: SparkSession, path: str, kind: str) -> str:
+def next_version(spark: SparkSession, path: str, kind: str) -> str:
+    """The folder for the next write to `path`, which is `FULL` or a `DELTA`."""
     names = [folder.rpartition("=")[2] for folder in filesystem.glob(spark, path, "version=*")]
     number = max((int(name.partition("-")[0]) for name in names), default=0) + 1
     return f"{path}/version={number:09d}-{kind}"
@@ -52,7 +52,7 @@ def _next_version(spark: SparkSession, path: str, kind: str) -> str:
 
 def _write(table: DataFrame, path: str, kind: str, partition_by: Sequence[str]) -> DataFrame:
     spark = table.sparkSession
-    folder = _next_version(spark, path, kind)
+    folder = next_version(spark, path, kind)
     table.write.partitionBy(*partition_by).parquet(folder)
     written = spark.read.schema(table.schema).parquet(filesystem.escape_glob(folder))
     return written.select(*table.columns) if partition_by else written
@@ -93,6 +93,16 @@ def upsert(
     return _write(rows, path, DELTA, partition_by)
 
 
+def fold(spark: SparkSession, path: str) -> None:
+    """Write a table's content as one full version, if its later versions outweigh the first.
+
+    So reruns cannot make reads ever longer, and folding writes at most twice as much as they did.
+    """
+    first, *later = (filesystem.folder_size(spark, each) for each in current_versions(spark, path))
+    if len(later) > 1 and sum(later) >= first:
+        replace(read(spark, path), path)
+
+
 def read(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a table's current content. With `schema`, one that was never written reads as empty."""
     folders = [filesystem.escape_glob(folder) for folder in current_versions(spark, path)]
@@ -123,28 +133,10 @@ def replace_url_list(
     """
     line = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     lines = urls.orderBy(*one_list_per, *order).select(*one_list_per, line.alias("url"))
-    lines.write.partitionBy(*one_list_per).text(_next_version(urls.sparkSession, path, FULL))
+    lines.write.partitionBy(*one_list_per).text(next_version(urls.sparkSession, path, FULL))
     return urls.count()
 
 
-def replace_csv(table: DataFrame, path: str, order: Sequence[str] = ()) -> str:
-    """Write a table as CSV and return the folder. An array `svd` becomes `svd_0` and so on.
-
-    Every file has the header. With `order`, the rows ascend through the files taken by name.
-    """
-    columns = []
-    for field in table.schema:
-        if isinstance(field.dataType, ArrayType):
-            width = table.agg(F.max(F.array_size(field.name))).first()[0] or 0
-            columns += [f"get(`{field.name}`, {i}) AS `{field.name}_{i}`" for i in range(width)]
-        else:
-            columns.append(f"`{field.name}`")
-    folder = _next_version(table.sparkSession, path, FULL)
-    rows = table.orderBy(*order) if order else table
-    rows.selectExpr(*columns).write.options(header=True, **CSV_DIALECT).csv(folder)
-    return folder
-
-
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the current list at `path` as the column `url`; none if there is no list."""
     return spark.read.text(

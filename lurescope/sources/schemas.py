@@ -44,6 +44,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The note, in the metadata of a column, that names the folder of the fit behind its values.
+REDUCTION_NOTE = "reduction"
+
 HTML_FILE = "page.html"
 METADATA_FILE = "page.meta.json"
 
