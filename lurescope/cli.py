@@ -22,15 +22,19 @@ from lurescope.operators.domains import SuffixRules
 from lurescope.operators.features import TextSource
 from lurescope.plans.catalog import all_queries
 from lurescope.session import build_session
-from lurescope.sources import files, filesystem, outputs
+from lurescope.sources import csv_tables, files, filesystem, outputs, sample_folders
 from lurescope.sources.scratch import OUTPUT_SETTING
 from lurescope.sources.tables import read_table
 
 
-def _table(spark: SparkSession, path: str) -> DataFrame:
+def _is_csv(spark: SparkSession, path: str) -> bool:
     newest = [path, *outputs.current_versions(spark, path)][-1]
-    if path.endswith(".csv") or filesystem.glob(spark, newest, "*.csv"):
-        return files.read_feature_csv(spark, newest)
+    return path.endswith((".csv", ".csv.gz")) or bool(filesystem.glob(spark, newest, "*.csv"))
+
+
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    if _is_csv(spark, path):
+        return csv_tables.read_feature_csv(spark, path)
     if outputs.was_started(spark, path):
         return outputs.read(spark, path)
     return spark.read.parquet(path)
@@ -50,13 +54,14 @@ def _rules(spark: SparkSession, path: str) -> SuffixRules:
 
 
 def _labels(spark: SparkSession, path: str) -> DataFrame:
-    return files.read_label_csv(spark, path) if path.endswith(".csv") else _table(spark, path)
+    return csv_tables.read_label_csv(spark, path) if _is_csv(spark, path) else _table(spark, path)
 
 
-def _samples(spark: SparkSession, args: Namespace) -> DataFrame:
+def _samples(spark: SparkSession, args: Namespace, known: DataFrame | None = None) -> DataFrame:
     if args.folders:
-        return files.read_sample_folders(spark, args.folders)
-    return _table(spark, args.samples)
+        return sample_folders.read_sample_folders(spark, args.folders, known)
+    samples = _table(spark, args.samples)
+    return samples if known is None else samples.join(known.select("id"), "id", "left_anti")
 
 
 def _feature_options(args: Namespace) -> features.FeatureOptions:
@@ -64,10 +69,15 @@ def _feature_options(args: Namespace) -> features.FeatureOptions:
     return features.FeatureOptions(args.max_terms, args.components, text)
 
 
+def _boosting_options(args: Namespace) -> BoostingOptions:
+    return BoostingOptions(
+        max_trees=args.max_trees, max_depth=args.max_depth, patience=args.patience
+    )
+
+
 def _training_options(args: Namespace) -> training.TrainingOptions:
-    boosting = BoostingOptions(max_trees=args.max_trees, max_depth=args.max_depth)
     return training.TrainingOptions(
-        args.max_terms, args.text_max_terms, tuple(args.c_grid), args.seed, boosting
+        args.max_terms, args.text_max_terms, tuple(args.c_grid), args.seed, _boosting_options(args)
     )
 
 
@@ -112,7 +122,7 @@ def collect(spark: SparkSession, args: Namespace) -> DataFrame:
         probes, attempts, _rules(spark, args.suffixes), args.out, retries=args.retries
     ).table
     if args.export_folders:
-        files.write_sample_folders(
+        sample_folders.write_sample_folders(
             crawl.read_sample_store(spark, f"{args.out}/samples"), args.export_folders
         )
     return log
@@ -153,6 +163,14 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
     ).table
 
 
+def continue_training(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add trees to stored tree models on a newly labelled page or feature table."""
+    table, page_labels = _table(spark, args.table), _labels(spark, args.labels)
+    options = training.TrainingOptions(seed=args.seed, boosting=_boosting_options(args))
+    bundles = _bundles(spark, args.models)
+    return training.continue_tree_models(table, page_labels, bundles, args.out, options).table
+
+
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score a page or feature table with stored tree models."""
     table, bundles = _table(spark, args.table), _bundles(spark, args.models)
@@ -161,7 +179,14 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def classify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Classify new samples with all tree and text models in the output folder of a training."""
-    return scoring.score_samples(_samples(spark, args), args.models, args.out).table
+    samples = _samples(spark, args, _table(spark, args.known) if args.known else None)
+    return scoring.score_samples(samples, args.models, args.out).table
+
+
+def explain_text(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Explain every page term by term, with a text model in the output folder of a training."""
+    job = explain.explain_flagged_texts if args.reasons else explain.explain_text_model
+    return outputs.replace(job(_table(spark, args.table), args.models, args.c), args.out)
 
 
 def mistakes(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -219,7 +244,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a table as CSV."""
     table = _table(spark, args.table)
-    outputs.replace_csv(table, args.out, args.order_by)
+    csv_tables.replace_csv(table, args.out, args.order_by)
     return table
 
 
@@ -248,7 +273,8 @@ OPTIONS = {
     "probes": {"metavar": "TABLE"},
     "attempts": {"metavar": "TABLE"},
     "samples": {"metavar": "TABLE", "help": "sample files as rows"},
-    "folders": {"metavar": "ROOT", "help": "folder that holds one folder per sample"},
+    "folders": {"nargs": "+", "metavar": "ROOT", "help": "folders that hold one folder a sample"},
+    "known": {"metavar": "TABLE", "help": "ids of samples to leave out, such as the corpus"},
     "table": {"metavar": "TABLE"},
     "labels": {"help": ".csv file or TABLE with id and label"},
     "models": {"help": "output folder of a training, or a TABLE of model bundles"},
@@ -281,6 +307,9 @@ OPTIONS = {
     "c_grid": {"nargs": "+", "type": float, "default": C_GRID, "metavar": "C"},
     "max_trees": {"type": int, "default": BoostingOptions.max_trees},
     "max_depth": {"type": int, "default": BoostingOptions.max_depth},
+    "patience": {"type": int, "default": BoostingOptions.patience},
+    "c": {"type": float, "default": 1.0, "help": "which of the text models"},
+    "reasons": {"action": "store_true", "help": "only the strongest terms of the flagged pages"},
     "sample_size": {"type": int, "default": splits.SAMPLE_SIZE},
     "background_size": {"type": int, "default": splits.BACKGROUND_SIZE},
     "top_features": {"type": int, "default": explain.TOP_FEATURES},
@@ -299,16 +328,18 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, str]]
     audit: ("table labels suffixes", ""),
     train: (
         "table out",
-        "labels text_column max_terms text_max_terms c_grid max_trees max_depth seed",
+        "labels text_column max_terms text_max_terms c_grid max_trees max_depth patience seed",
     ),
+    continue_training: ("table labels models out", "max_trees max_depth patience seed"),
     score: ("table models out", ""),
-    classify: ("samples|folders models out", ""),
+    classify: ("samples|folders models out", "known"),
+    explain_text: ("table models out", "c reasons"),
     importance: ("table models out", "labels sample_size background_size top_features"),
     mistakes: ("table models predictions out", ""),
     run_all: (
         "data out",
         "phish_limit benign_limit skip_lists max_terms text_max_terms components "
-        "main_text text_length c_grid max_trees max_depth seed",
+        "main_text text_length c_grid max_trees max_depth patience seed",
     ),
     query: ("name data", "out"),
     export: ("table out", "order_by"),

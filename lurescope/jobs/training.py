@@ -1,10 +1,12 @@
 """Jobs that train, store and evaluate the classifiers.
 
-Below its output folder a job keeps `tree_models` (bundles), `text_models`, the vocabularies,
-`gain_importance`, and for the whole suite `test_features`, `summary` and the `reports`.
+Below its output folder a job keeps `tree_models` (bundles) with their `rounds` and `loss_curves`,
+`text_models`, the vocabularies, `gain_importance`, and for the whole suite `test_features`,
+`summary` and the `reports`.
 """
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -20,14 +22,21 @@ from lurescope.jobs.evaluation import write_reports
 from lurescope.jobs.labels import quarantine_labels
 from lurescope.jobs.reporting import JobResult, report
 from lurescope.models import logistic, scoring
-from lurescope.models.boosted_trees import BoostingOptions, BoostingResult, fit_boosted_trees
+from lurescope.models.boosted_trees import (
+    BoostingOptions,
+    BoostingResult,
+    fit_boosted_trees,
+    loss_curve,
+)
 from lurescope.models.bundles import TreeModel, load_models, scores_alike, to_bundles
+from lurescope.models.forest import Forest
 from lurescope.models.inputs import (
     ModelInputs,
     fit_mixed_inputs,
     numeric_feature_names,
     plain_inputs,
 )
+from lurescope.models.linear_shapley import LinearExplainer, mean_weights
 from lurescope.models.preparation import Preparation
 from lurescope.models.sparse import to_lists
 from lurescope.models.tfidf import Vocabulary, fit_vocabulary, load_vocabulary
@@ -36,8 +45,9 @@ from lurescope.operators import terms, thresholds
 from lurescope.operators.labels import with_label_status
 from lurescope.operators.splits import SEED, SPLITS
 from lurescope.session import in_parallel
-from lurescope.sources import outputs
+from lurescope.sources import csv_tables, outputs
 from lurescope.sources.scratch import checkpoint, stage
+from lurescope.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -50,18 +60,13 @@ _HELD_OUT_COLUMNS = ("id", "split", "label")
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """`max_terms` sizes the mixed tree model's vocabulary, `text_max_terms` the text models'.
-
-    Among hundreds of features some split always fits the noise, and the validation loss creeps down
-    for hundreds of trees. So the models on all numeric features need a gain of `wide_min_gain`.
-    """
+    """`max_terms` sizes the mixed tree model's vocabulary, `text_max_terms` the text models'."""
 
     max_terms: int = terms.VOCABULARY_SIZE
     text_max_terms: int = terms.LARGE_VOCABULARY_SIZE
     c_grid: Sequence[float] = logistic.C_GRID
     seed: int = SEED
     boosting: BoostingOptions = BoostingOptions()
-    wide_min_gain: float = 0.5
 
 
 class TrainedTrees(NamedTuple):
@@ -117,43 +122,111 @@ def _chosen_thresholds(scores: DataFrame, names: Sequence[str]) -> dict[str, lis
     return chosen.fillna(thresholds.DEFAULT_THRESHOLD).toArrow().to_pydict()
 
 
-def train_tree_models(
+def _fit(
     data: TrainingSet,
-    names: Sequence[str],
+    name: str,
+    inputs: ModelInputs,
     out_dir: str,
-    options: TrainingOptions = TrainingOptions(),
-) -> TrainedTrees:
-    """Fit the named boosted-tree models side by side and store them with their thresholds."""
-    spark = data.rows.sparkSession
+    options: TrainingOptions,
+    start: Forest | None = None,
+) -> tuple[TreeModel, BoostingResult]:
+    boosting = replace(options.boosting, seed=options.seed)
+    fitted = fit_boosted_trees(data, inputs, boosting, f"{out_dir}/rounds/{_slug(name)}", start)
+    log.info("%s: kept %d of %d trees", name, fitted.kept, len(fitted.losses))
+    return TreeModel(name, thresholds.DEFAULT_THRESHOLD, inputs, fitted.forest), fitted
 
-    def fit(name: str) -> tuple[TreeModel, BoostingResult]:
-        inputs = _inputs_of(name, data, out_dir, options)
-        boosting = replace(options.boosting, seed=options.seed)
-        if name in ("all_numeric", MIXED_MODEL):
-            boosting = replace(boosting, min_gain=max(boosting.min_gain, options.wide_min_gain))
-        fitted = fit_boosted_trees(data, inputs, boosting)
-        log.info("%s: kept %d of %d trees", name, len(fitted.forest.roots), len(fitted.losses))
-        return TreeModel(name, thresholds.DEFAULT_THRESHOLD, inputs, fitted.forest), fitted
-
-    models, fits = zip(*in_parallel(spark, fit, names))
+
+def _slug(name: str) -> str:
+    return re.sub(r"\W", lambda found: f"-{ord(found[0]):x}-", name, flags=re.ASCII)
+
+
+def _store_trees(
+    data: TrainingSet,
+    fitted: Sequence[tuple[TreeModel, BoostingResult]],
+    preparation: Preparation,
+    out_dir: str,
+    seed: int,
+) -> TrainedTrees:
+    """Choose each model's thresholds on the validation pages, and write the bundles and curves."""
+    models, fits = zip(*fitted)
     scored = scoring.score(data.part("val", "test"), models, _HELD_OUT_COLUMNS)
     scores = checkpoint(scored.drop("margin", "predicted"))
-    chosen = _chosen_thresholds(scores, names)
+    chosen = _chosen_thresholds(scores, [model.name for model in models])
     models = [
         model._replace(threshold=threshold) for model, threshold in zip(models, chosen["threshold"])
     ]
-    reads_svd = ["svd_0" in model.inputs.names for model in models]
     bundles = to_bundles(
-        spark,
+        data.rows.sparkSession,
         models,
         recall_threshold=chosen["recall_threshold"],
-        seed=[options.seed] * len(names),
-        **Preparation.of_features(data.rows).to_columns(reads_svd),
+        seed=[seed] * len(models),
+        **preparation.to_columns(["svd_0" in model.inputs.names for model in models]),
     )
     outputs.replace(bundles, f"{out_dir}/tree_models")
+    curves = (
+        loss_curve(data, fit).select(F.lit(model.name).alias("model"), "*") for model, fit in fitted
+    )
+    outputs.replace(reduce(DataFrame.union, curves), f"{out_dir}/loss_curves")
     return TrainedTrees(models, list(fits), scores)
 
 
+def train_tree_models(
+    data: TrainingSet,
+    names: Sequence[str],
+    out_dir: str,
+    options: TrainingOptions = TrainingOptions(),
+) -> TrainedTrees:
+    """Fit the named boosted-tree models side by side and store them with their thresholds.
+
+    All share one set of options. Run again on the same pages, a fit goes on after its stored
+    `rounds`, so neither a stop nor a later wish for more trees repeats any work.
+    """
+
+    def fit(name: str) -> tuple[TreeModel, BoostingResult]:
+        return _fit(data, name, _inputs_of(name, data, out_dir, options), out_dir, options)
+
+    fitted = in_parallel(data.rows.sparkSession, fit, names)
+    return _store_trees(data, fitted, Preparation.of_features(data.rows), out_dir, options.seed)
+
+
+def continue_tree_models(
+    table: DataFrame,
+    page_labels: DataFrame,
+    bundles: DataFrame,
+    out_dir: str,
+    options: TrainingOptions = TrainingOptions(),
+) -> JobResult:
+    """Add trees to stored models on newly labelled pages or features, and store the new bundles.
+
+    A model keeps its inputs and its old trees, and gets only such new ones as lower the validation
+    loss. The result has every held-out page's `score_before` and `score` under every model. Use
+    the seed of the first training, or pages that it learnt from may now be held out.
+    """
+    preparation = Preparation.of_models(bundles)
+    features = preparation.features(spread(table)).drop("label")
+    data = TrainingSet.build(features, page_labels, options.seed)
+    models, rejected = load_models(bundles, data.rows)
+    if not models:
+        raise ValueError(f"none of the models can be applied to this table: {rejected}")
+
+    def fit(model: TreeModel) -> tuple[TreeModel, BoostingResult]:
+        return _fit(data, model.name, model.inputs, out_dir, options, model.forest)
+
+    fitted = in_parallel(table.sparkSession, fit, models)
+    trained = _store_trees(data, fitted, preparation, out_dir, options.seed)
+    before = scoring.score(data.part("val", "test"), models)
+    scores = trained.scores.join(
+        before.select("model", "id", F.col("score").alias("score_before")), ["model", "id"]
+    ).select("model", *_HELD_OUT_COLUMNS, "score_before", "score")
+    return report(
+        "continued training",
+        outputs.replace(scores, f"{out_dir}/held_out_scores"),
+        models=len(models),
+        rejected=len(rejected),
+        trees_added=sum(fit.kept for fit in trained.fits),
+    )
+
+
 def classify_unlabelled(
     features: DataFrame, page_labels: DataFrame, out_dir: str, name: str = "url_only"
 ) -> DataFrame:
@@ -193,7 +266,10 @@ def write_gain_importance(trained: TrainedTrees, out_dir: str) -> DataFrame:
 def train_text_models(
     data: TrainingSet, out_dir: str, options: TrainingOptions = TrainingOptions()
 ) -> DataFrame:
-    """Fit and store one logistic regression per value of C, and score the held-out pages."""
+    """Fit and store one logistic regression per value of C, and score the held-out pages.
+
+    Each model is stored with the mean term weights of the train pages, against which to explain it.
+    """
     if not 0 < len(options.c_grid) <= MAX_TEXT_MODELS or min(options.c_grid) <= 0:
         raise ValueError(f"the C grid must hold 1 to {MAX_TEXT_MODELS} positive values")
     vocabulary = text_vocabulary(data, out_dir, options.text_max_terms)
@@ -203,11 +279,13 @@ def train_text_models(
         logistic.score_texts(data.part("val", "test"), vocabulary, models, _HELD_OUT_COLUMNS)
     )
     names, strengths, intercepts, coefficients, _ = zip(*models)
+    means = mean_weights(data.part("train"), vocabulary)
     stored = {
         "model": names,
         "c": strengths,
         "intercept": intercepts,
         "coefficients": to_lists(np.array(coefficients)),
+        "mean_weights": to_lists(np.tile(means, (len(names), 1))),
         **_chosen_thresholds(scores, names),
         **Preparation.of_features(data.rows.select("text")).to_columns([False] * len(names)),
     }
@@ -219,7 +297,8 @@ def load_text_models(
     spark: SparkSession, out_dir: str
 ) -> tuple[Vocabulary, list[logistic.TextModel]]:
     """The vocabulary and the models that `train_text_models` stored, ready for `score_texts`."""
-    rows = outputs.read(spark, f"{out_dir}/text_models").orderBy("c").take(MAX_TEXT_MODELS)
+    stored = outputs.read(spark, f"{out_dir}/text_models").drop("mean_weights")
+    rows = stored.orderBy("c").take(MAX_TEXT_MODELS)
     models = [
         logistic.TextModel(
             row.model, row.c, row.intercept, np.array(row.coefficients), row.threshold
@@ -229,6 +308,16 @@ def load_text_models(
     return load_vocabulary(outputs.read(spark, f"{out_dir}/text_vocabulary")), models
 
 
+def load_text_explainer(spark: SparkSession, out_dir: str, c: float = 1.0) -> LinearExplainer:
+    """The stored text model for a value of C, with the background of its train pages."""
+    vocabulary, models = load_text_models(spark, out_dir)
+    by_c = {model.c: model for model in models}
+    if c not in by_c:
+        raise ValueError(f"{out_dir} has text models for C in {list(by_c)}, but none for {c}")
+    stored = outputs.read(spark, f"{out_dir}/text_models").where(F.col("c") == c)
+    return LinearExplainer(vocabulary, by_c[c], np.array(stored.select("mean_weights").first()[0]))
+
+
 def train_suite(
     features: DataFrame,
     page_labels: DataFrame | None,
@@ -280,3 +369,15 @@ def train_suite(
     summary = outputs.from_columns(spark, {"model": tree_names + text_names}).withColumns(sizes)
     summary = summary.join(thresholds.model_figures(scores).drop("test_rows"), "model", "left")
     return report("model suite", outputs.replace(summary, f"{out_dir}/summary"), **set_aside)
+
+
+def train_from_csv(
+    spark: SparkSession,
+    feature_csv: str,
+    label_csv: str | None,
+    out_dir: str,
+    options: TrainingOptions = TrainingOptions(),
+) -> JobResult:
+    """Run `train_suite` on CSV files. Nothing is read but they and the side files of an export."""
+    page_labels = csv_tables.read_label_csv(spark, label_csv) if label_csv else None
+    return train_suite(csv_tables.read_feature_csv(spark, feature_csv), page_labels, out_dir, options)

@@ -1,40 +1,52 @@
-"""Gradient-boosted trees for log loss, fitted by Spark ML on all training rows.
+"""Gradient-boosted trees for log loss, grown one Spark ML regression tree at a time.
 
-Spark ML's own early stopping ends at the first tree that does not help, and a fit cannot be
-continued. So the validation loss is measured after every tree of a fit, and a fit whose patience
-has not run out by its last tree is repeated with twice as many.
+Every page's margin is a column. A round fits a tree to the Newton step of each train page, weighted
+by the curvature of its loss. Least squares then chooses splits by second-order gain, and gives each
+leaf its summed gradient over its summed curvature. The margins are checkpointed every few rounds
+and training goes on from them, so no tree is grown twice and none after the stop.
 """
 
+import hashlib
 import logging
 import math
-from dataclasses import dataclass
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.models.forest import LEAF, Forest
+from lurescope.models.forest import LEAF, Forest, from_preorder
 from lurescope.models.inputs import ModelInputs, numeric_values, words_for
+from lurescope.models.levels import Levels, fit_levels
+from lurescope.models.rounds import Round, add_rounds, best_round, forest_of, read_rounds
+from lurescope.models.sparse import SparseRows
 from lurescope.models.training_set import TrainingSet
-from lurescope.session import ship_package
-from lurescope.sources.scratch import checkpoint, scratch_folder
+from lurescope.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-# Where a tree may split a term's weight, which lies from 0 to 1. Left to itself, Spark ML puts all
-# cut points of a mostly absent feature between its very smallest values.
-TERM_CUT_POINTS = np.array([0.0, *2.0 ** np.arange(-8, 0)])
+ROUNDS_PER_CHECKPOINT = 10
 
-# A task should scan several times more than the histograms that it sends for each level of a tree.
-_ROWS_PER_TASK = 20_000
-_VALUES_PER_TASK = 10_000_000
-# Spark ML fits four times the residuals, and the loss curves by at most a quarter. So a drop in
-# the summed squares promises at least an eighth of it in loss.
-_SQUARES_PER_LOSS = 8
+# A task should scan more than the histograms that it sends for each level of a tree, and Spark ML
+# caches four bytes for each of its cells.
+MIN_ROWS_PER_TASK = 700
+MIN_CELLS_PER_TASK = 500_000
+MAX_CELLS_PER_TASK = 250_000_000
+
+# Keeps the Newton step of a page finite however sure the model is of it.
+MIN_CURVATURE = 1e-3
+
+_CELLS_PER_STEP = 4_000_000
+_LOSS = "log1p(exp(-abs(margin))) + greatest(margin, 0) - label * margin"
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -42,179 +54,274 @@ class BoostingOptions:
     """Training stops after `patience` trees without a lower validation loss.
 
     A depth of 9 allows 512 leaves. Every split chooses among a random `feature_share` of the
-    features, and among `max_bins` quantiles of a numeric one. Training also ends when no further
-    tree can be grown, because no first split promises to lower the summed loss by `min_gain`.
+    features, and among `max_bins` quantiles of a numeric one.
     """
 
     learning_rate: float = 0.05
     max_trees: int = 2000
     max_depth: int = 9
     min_leaf_pages: int = 20
-    min_gain: float = 0.0
     feature_share: float = 0.9
     max_bins: int = 32
     patience: int = 50
     seed: int = 42
 
+    def __post_init__(self):
+        if min(self.max_trees, self.patience, self.min_leaf_pages, self.max_bins - 1) < 1:
+            raise ValueError("boosting needs a tree, a round of patience, a page a leaf, two bins")
+
 
 class BoostingResult(NamedTuple):
-    """The kept trees, both losses after every tree up to the stop, and the use of each feature."""
+    """The model, both losses after every round up to the stop, and the use of each feature.
+
+    The model has the trees of the first `kept` rounds, and only those count as use. `grown` is the
+    number of rounds that this run did not find stored.
+    """
 
     forest: Forest
     losses: np.ndarray
     splits: np.ndarray
     gains: np.ndarray
+    kept: int = 0
+    grown: int = 0
+
 
+def task_count(rows: int, width: int, cores: int) -> int:
+    """One task a core if each has enough to do, and whole waves of them if one wave would not fit."""
+    worthwhile = min(rows // MIN_ROWS_PER_TASK, rows * width // MIN_CELLS_PER_TASK)
+    waves = math.ceil(rows * width / (MAX_CELLS_PER_TASK * cores))
+    return max(1, min(worthwhile, waves * cores))
 
-def _examples(data: TrainingSet, split: str, inputs: ModelInputs) -> DataFrame:
-    """`label` and sparse `features` of a split. A term's value is the cut points below its weight.
+
+def _margins(forest: Forest, rows: SparseRows) -> np.ndarray:
+    step = _CELLS_PER_STEP // rows.width + 1
+    parts = (rows.between(start, start + step) for start in range(0, rows.height, step))
+    return np.concatenate([np.zeros(0), *(forest.margins(part.dense()) for part in parts)])
+
+
+def _examples(
+    pages: DataFrame, inputs: ModelInputs, levels: Levels, start: Forest | None, tasks: int
+) -> DataFrame:
+    """`split`, `label`, the levels as `features` and the `margin` under `start`.
 
     Rows are dealt and ordered by id, so that a fit does not depend on how its input was laid out.
     """
-    n_terms, width = len(inputs.term_names), len(inputs.names)
 
-    def vectors(batches):
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = inputs.sparse(batch["numbers"], batch["words"])
-            levels = np.searchsorted(TERM_CUT_POINTS, rows.values)
-            values = np.where(rows.columns < n_terms, levels, rows.values)
+            values = inputs.sparse(batch["numbers"], batch["words"])
+            rows = levels.of(values)
             fields = {
                 "type": np.zeros(len(batch), np.int8),
-                "size": np.full(len(batch), width, np.int32),
+                "size": np.full(len(batch), rows.width, np.int32),
                 "indices": pa.ListArray.from_arrays(rows.starts, rows.columns),
-                "values": pa.ListArray.from_arrays(rows.starts, values),
+                "values": pa.ListArray.from_arrays(rows.starts, rows.values),
             }
             features = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-            yield batch.select(["id", "label"]).append_column("features", features)
-
-    pages = data.part(split)
-    ship_package(pages.sparkSession)
-    numbers = numeric_values(pages, inputs.numeric_names).alias("numbers")
-    schema = pages.select("id", "label").schema.add("features", VectorUDT())
-    rows_per_task = min(_ROWS_PER_TASK, _VALUES_PER_TASK // width + 1)
-    return checkpoint(
-        pages.select("id", "label", numbers, words_for(inputs).alias("words"))
-        .mapInArrow(vectors, schema)
-        .repartition(max(1, math.ceil(data.size(split) / rows_per_task)), "id")
+            margins = pa.array(_margins(start, values) if start else np.zeros(len(batch)))
+            described = batch.select(["id", "split", "label"])
+            yield described.append_column("features", features).append_column("margin", margins)
+
+    schema = pages.select("id", "split", "label").schema
+    return (
+        pages.mapInArrow(vectors, schema.add("features", VectorUDT()).add("margin", "double"))
+        .repartition(tasks, "id")
         .sortWithinPartitions("id")
         .drop("id")
     )
 
 
-def _mean_losses(model: GBTClassificationModel, examples: DataFrame) -> np.ndarray:
-    """The unweighted log loss after each tree. Spark ML's own loss is twice that."""
-    return np.array(model.evaluateEachIteration(examples.withColumn("weight", F.lit(1.0)))) / 2
-
-
-def trees_until_stop(val_losses: np.ndarray, patience: int) -> int | None:
-    """After how many trees `patience` of them in a row brought no new low; None if never."""
-    best = 0
-    for tree, loss in enumerate(val_losses):
-        if loss < val_losses[best]:
-            best = tree
-        if tree - best == patience:
-            return tree + 1
-    return None
-
-
-def _trees_until_last_split(model: GBTClassificationModel) -> int:
-    return max((count for count, tree in enumerate(model.trees, 1) if tree.numNodes > 1), default=1)
-
-
-def _export(
-    spark: SparkSession, model: GBTClassificationModel, kept: int
-) -> tuple[Forest, np.ndarray]:
-    """The first trees of a model in log-odds, and the first-order drop in loss at each node.
-
-    Spark ML's margin is half the log-odds. Its first tree is fitted to the labels, which are half
-    the gradient there, and every later one to the gradient of twice the log loss.
-    """
-    path = f"{scratch_folder(spark, 'trees')}/model"
-    model.write().save(path)
-    nodes = (
-        spark.read.parquet(f"{path}/data")
-        .where(F.col("treeID") < kept)
-        .select("treeID", "nodeData.*")
-        .selectExpr(
-            "* EXCEPT (impurityStats, split)",
-            "impurityStats[0] AS weight",
-            "split.featureIndex",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+class _Booster:
+    """The train and validation pages with their current margins, cached over a checkpoint."""
+
+    def __init__(self, examples: DataFrame, data: TrainingSet, bins: int, options: BoostingOptions):
+        self.data, self.options = data, options
+        self.pages = checkpoint(examples).persist()
+        # A forest of one tree on all rows, because a plain decision tree cannot draw features.
+        self.estimator = RandomForestRegressor(
+            numTrees=1,
+            bootstrap=False,
+            featureSubsetStrategy=str(float(options.feature_share)),
+            maxDepth=options.max_depth,
+            maxBins=bins,
+            minInstancesPerNode=options.min_leaf_pages,
+            labelCol="step",
+            weightCol="weight",
         )
-        .toArrow()
-        .sort_by([("treeID", "ascending"), ("id", "ascending")])
-        .to_pandas()
-    )
-    is_leaf, places = nodes.leftChild < 0, np.arange(len(nodes))
-    root, step = places - nodes.id, np.array(model.treeWeights)[nodes.treeID]
-    forest = Forest(
-        roots=np.flatnonzero(nodes.id == 0),
-        feature=np.where(is_leaf, LEAF, nodes.featureIndex),
-        split_at=np.where(is_leaf, np.nan, nodes.threshold),
-        left=np.where(is_leaf, places, root + nodes.leftChild),
-        right=np.where(is_leaf, places, root + nodes.rightChild),
-        value=np.where(is_leaf, 2 * step * nodes.prediction, np.nan),
-    )
-    gains = nodes.gain * nodes.weight * np.where(nodes.treeID == 0, step, step / 2)
-    return forest, gains.to_numpy()
-
 
-def _constant(log_odds: float, width: int) -> BoostingResult:
-    leaf = Forest(*(np.array([field]) for field in (0, LEAF, np.nan, 0, 0, log_odds)))
-    return BoostingResult(leaf, np.zeros((0, 2)), np.zeros(width, int), np.zeros(width))
+    def __enter__(self) -> "_Booster":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.pages.unpersist()
+
+    def fingerprint(self) -> str:
+        """A digest of all that the trees depend on. When to stop is not part of it."""
+        row = "xxhash64(split, label, features, round(margin, 9))"
+        pages = self.pages.selectExpr("count(*)", f"sum(cast({row} AS decimal(28)))").first()
+        options = replace(self.options, max_trees=1, patience=1)
+        return hashlib.sha256(repr((*pages, options)).encode()).hexdigest()[:32]
+
+    def first_round(self) -> Round:
+        """The losses before any tree."""
+        (losses,) = self._losses(self.pages.selectExpr("*", f"array({_LOSS}) AS losses"))
+        return Round(0, [], [], [], *losses)
+
+    def replay(self, rounds: Sequence[Round]) -> None:
+        """Add the trees of stored rounds to the margins, in one pass."""
+        forest = forest_of(rounds)
+
+        @F.arrow_udf("double")
+        def added(vectors: pa.Array) -> pa.Array:
+            columns, levels = vectors.field("indices"), vectors.field("values")
+            starts = np.append(0, columns.value_lengths().to_numpy().cumsum())
+            entries = columns.flatten().to_numpy(), levels.flatten().to_numpy()
+            width = vectors.field("size")[0].as_py()
+            return pa.array(_margins(forest, SparseRows(starts, *entries, width)))
+
+        margin = F.col("margin") + added(F.unwrap_udt("features"))
+        self._move_to(self.pages.withColumn("margin", margin))
+
+    def grow(self, last: Round, count: int) -> list[Round]:
+        """The `count` rounds after `last`; fewer if the train pages cannot be split any more."""
+        kept = ("split", "label", "features")
+        pages, trees = self.pages.select(*kept, "margin"), []
+        moved = f"margin + {float(self.options.learning_rate)!r}D * prediction AS margin"
+        for round_no in range(last.round_no + 1, last.round_no + count + 1):
+            tree = self._fit_tree(pages, round_no)
+            if tree.numNodes == 1 and round_no > 1:
+                break
+            earlier = [f"loss_{i}" for i in range(len(trees))]
+            pages = tree.transform(pages).selectExpr(*kept, moved, *earlier)
+            pages = pages.selectExpr("*", f"{_LOSS} AS loss_{len(trees)}")
+            trees.append(tree)
+        if not trees:
+            return []
+        losses = ", ".join(f"loss_{i}" for i in range(len(trees)))
+        self._move_to(pages.selectExpr(*kept, "margin", f"array({losses}) AS losses"))
+        rounds = [last]
+        for tree, measured in zip(trees, self._losses(self.pages)):
+            rounds.append(self._round_after(rounds[-1], tree, *measured))
+        return rounds[1:]
+
+    def _fit_tree(self, pages: DataFrame, round_no: int) -> DecisionTreeRegressionModel:
+        curvature = f"greatest(score * (1 - score), {MIN_CURVATURE}D)"
+        steps = (
+            pages.where("split = 'train'")
+            .selectExpr("label", "features", "1 / (1 + exp(-margin)) AS score")
+            .selectExpr(
+                "features",
+                f"(label - score) / {curvature} AS step",
+                f"if(label = 1, {self.data.tree_weight!r}D, 1D) * {curvature} AS weight",
+            )
+        )
+        seed = np.random.default_rng([self.options.seed % 2**32, round_no]).integers(2**31)
+        return self.estimator.setSeed(int(seed)).fit(steps).trees[0]
+
+    def _move_to(self, pages: DataFrame) -> None:
+        earlier, self.pages = self.pages, checkpoint(pages).persist()
+        earlier.unpersist()
+
+    def _losses(self, pages: DataFrame) -> list[tuple[float, float, float]]:
+        """For each place in the array `losses`: the two mean losses and the objective."""
+        summed = pages.select("split", "label", F.posexplode("losses").alias("place", "loss"))
+        sums = Counter()
+        for *key, loss in summed.groupBy("place", "split", "label").sum("loss").collect():
+            sums[*key] = loss
+
+        def mean(place: int, split: str) -> float:
+            return (sums[place, split, 0] + sums[place, split, 1]) / max(1, self.data.size(split))
+
+        def objective(place: int) -> float:
+            return sums[place, "train", 0] + self.data.tree_weight * sums[place, "train", 1]
+
+        places = sorted({place for place, *_ in sums})
+        return [(mean(place, "train"), mean(place, "val"), objective(place)) for place in places]
+
+    def _round_after(self, last: Round, tree: DecisionTreeRegressionModel, *losses: float) -> Round:
+        """Describe a tree. Its drop in the objective is shared out by the gains of its splits."""
+        nodes = _NODE.findall(tree.toDebugString)
+        if len(nodes) != tree.numNodes:
+            raise RuntimeError("this version of Spark ML describes its trees in an unknown way")
+        columns = [int(column or LEAF) for column, _, _ in nodes]
+        rate = self.options.learning_rate
+        numbers = [float(level) if level else rate * float(step) for _, level, step in nodes]
+        by_column = max(0.0, last.objective - losses[-1]) * tree.featureImportances.toArray()
+        uses = Counter(columns)
+        gains = [0.0 if at == LEAF else float(by_column[at]) / uses[at] for at in columns]
+        return Round(last.round_no + 1, columns, numbers, gains, *losses)
 
 
 def fit_boosted_trees(
-    data: TrainingSet, inputs: ModelInputs, options: BoostingOptions
+    data: TrainingSet,
+    inputs: ModelInputs,
+    options: BoostingOptions,
+    progress_dir: str | None = None,
+    start: Forest | None = None,
 ) -> BoostingResult:
     """Fit on the train pages and keep the trees up to the lowest unweighted validation loss.
 
-    Without both classes the model is a constant. Without validation pages nothing can improve, so
-    training ends after `patience` further trees and all of them are kept.
+    With `progress_dir`, the rounds are stored as they are checkpointed. A later fit on the same
+    pages with the same tree options goes on after them, be it after a stop or with more trees or
+    patience. With `start`, the trees are added to that model, and none is kept unless it helps.
+
+    Without both classes no tree is grown, and a new model is a constant. Without validation pages
+    nothing can improve, so training ends after `patience` further trees and all of them are kept.
     """
-    width = len(inputs.names)
+    spark, width = data.rows.sparkSession, len(inputs.names)
     if not (data.has_both_classes and width):
-        return _constant(data.smoothed_log_odds, width)
-    train, val = (_examples(data, split, inputs) for split in ("train", "val"))
-    weight = F.when(F.col("label") == 1, data.tree_weight).otherwise(1.0)
-    total_weight = data.size("train", 0) + data.tree_weight * data.size("train", 1)
-    estimator = GBTClassifier(
-        stepSize=options.learning_rate,
-        maxDepth=options.max_depth,
-        minInstancesPerNode=options.min_leaf_pages,
-        minInfoGain=_SQUARES_PER_LOSS * options.min_gain / total_weight,
-        featureSubsetStrategy=str(float(options.feature_share)),
-        maxBins=options.max_bins,
-        weightCol="weight",
-        seed=options.seed,
+        forest = start or from_preorder(np.array([LEAF]), np.array([data.smoothed_log_odds]))
+        return BoostingResult(forest, np.zeros((0, 2)), np.zeros(width, int), np.zeros(width))
+    numbers = numeric_values(data.rows, inputs.numeric_names).alias("numbers")
+    pages = data.part("train", "val").select(
+        "id", "split", "label", numbers, words_for(inputs).alias("words")
     )
-    grown, stop = options.patience, None
-    while stop is None:
-        grown = min(2 * grown, options.max_trees)
-        model = estimator.setMaxIter(grown).fit(train.withColumn("weight", weight))
-        val_losses = _mean_losses(model, val) if data.size("val") else np.zeros(grown)
-        log.info("%d trees grown, lowest validation loss after %d", grown, val_losses.argmin() + 1)
-        stop = trees_until_stop(val_losses, options.patience)
-        growable = _trees_until_last_split(model)
-        if stop is None and (growable < grown or grown == options.max_trees):
-            stop = growable
-
-    losses = np.column_stack([_mean_losses(model, train), val_losses])[:stop]
-    kept = int(losses[:, 1].argmin()) + 1 if data.size("val") else stop
-    forest, gains = _export(train.sparkSession, model, kept)
+    train = pages.where("split = 'train'")
+    levels = fit_levels(train, inputs, options.max_bins, options.min_leaf_pages)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = task_count(data.size("train"), len(levels.splittable), cores)
+    examples = _examples(pages, inputs, levels, start, tasks)
+
+    def best() -> int:
+        return best_round([each.val_loss for each in rounds], options.patience, 0 if start else 1)
+
+    def stop() -> int:
+        return min(best() + options.patience, options.max_trees)
+
+    with _Booster(examples, data, len(levels.cut_points) + 1, options) as booster:
+        path = progress_dir and f"{progress_dir}/{booster.fingerprint()}"
+        stored = read_rounds(spark, path, options.max_trees) if path else []
+        rounds = [booster.first_round(), *stored]
+        if stored and len(stored) < stop():
+            booster.replay(stored)
+        while (due := min(stop() - rounds[-1].round_no, ROUNDS_PER_CHECKPOINT)) > 0:
+            rounds += (grown := booster.grow(rounds[-1], due))
+            if path and grown:
+                add_rounds(spark, path, grown)
+            log.info("%d rounds, lowest validation loss after %d", rounds[-1].round_no, best())
+            if len(grown) < due:
+                break
+
+    counted = rounds[1 : stop() + 1]
+    kept = counted[: best()] if data.size("val") else counted
+    forest = levels.on_inputs(forest_of(kept))
     splits = forest.feature != LEAF
-    on_terms = splits & (forest.feature < len(inputs.term_names))
-    forest.split_at[on_terms] = TERM_CUT_POINTS[forest.split_at[on_terms].astype(int)]
-    used = forest.feature[splits]
-    total_gains = np.bincount(used, gains[splits], width).astype(float)
-    return BoostingResult(forest, losses, np.bincount(used, minlength=width), total_gains)
+    gains = np.fromiter(chain.from_iterable(each.gains for each in kept), float)
+    return BoostingResult(
+        forest=start.followed_by(forest) if start else forest,
+        losses=np.array([(each.train_loss, each.val_loss) for each in counted]),
+        splits=np.bincount(forest.feature[splits], minlength=width),
+        gains=np.bincount(forest.feature[splits], gains[splits], width).astype(float),
+        kept=len(kept),
+        grown=len(rounds) - 1 - len(stored),
+    )
 
 
 def loss_curve(data: TrainingSet, fitted: BoostingResult) -> DataFrame:
     """The mean losses after every tree, with the best marked. Empty without validation pages."""
     losses = fitted.losses.tolist() if data.size("val") else []
-    kept, sizes = len(fitted.forest.roots), (data.size("train"), data.size("val"))
-    rows = [(trees, *loss, trees == kept, *sizes) for trees, loss in enumerate(losses, 1)]
+    sizes = data.size("train"), data.size("val")
+    rows = [(trees, *loss, trees == fitted.kept, *sizes) for trees, loss in enumerate(losses, 1)]
     schema = (
         "round_no int, train_loss double, val_loss double, is_best boolean, "
         "train_rows bigint, val_rows bigint"

@@ -30,6 +30,33 @@ class Forest(NamedTuple):
             total += self.value[node]
         return total
 
+    def followed_by(self, later: "Forest") -> "Forest":
+        """The trees of both forests, so that their margins add up."""
+        shift = len(self.feature)
+        moved = later._replace(
+            roots=later.roots + shift, left=later.left + shift, right=later.right + shift
+        )
+        return Forest(*map(np.concatenate, zip(self, moved)))
+
+
+def from_preorder(feature: np.ndarray, number: np.ndarray) -> Forest:
+    """Link trees whose nodes are listed root first, then the left side, then the right side.
+
+    A node's `number` is where it splits or, for a leaf, its value.
+    """
+    is_leaf = feature == LEAF
+    left, right = np.arange(len(feature)) + ~is_leaf, np.arange(len(feature))
+    roots, lacking_right = [], []
+    for node in range(len(feature)):
+        if not lacking_right and (node == 0 or is_leaf[node - 1]):
+            roots.append(node)
+        elif is_leaf[node - 1]:
+            right[lacking_right.pop()] = node
+        if not is_leaf[node]:
+            lacking_right.append(node)
+    split_at, value = np.where(is_leaf, np.nan, number), np.where(is_leaf, number, np.nan)
+    return Forest(np.array(roots, int), feature, split_at, left, right, value)
+
 
 def from_nodes(nodes: Sequence[dict], names: Sequence[str]) -> Forest:
     """Link a stored bundle's `nodes`, given in any order. Raises ValueError unless they fit."""

@@ -35,6 +35,14 @@ class SparseRows(NamedTuple):
         """The row of every entry."""
         return np.repeat(np.arange(self.height), np.diff(self.starts))
 
+    def between(self, start: int, end: int) -> "SparseRows":
+        """The rows from `start` up to `end`, or up to the last."""
+        starts = self.starts[start : end + 1]
+        entries = slice(starts[0], starts[-1])
+        return self._replace(
+            starts=starts - starts[0], columns=self.columns[entries], values=self.values[entries]
+        )
+
     def transposed(self) -> "SparseRows":
         return self.from_entries(
             self.columns, self.entry_rows(), self.values, (self.width, self.height)

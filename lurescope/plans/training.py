@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 from lurescope.functions.html import HTML_FEATURES
 from lurescope.functions.urls import URL_FEATURES
 from lurescope.jobs import scoring, training
-from lurescope.jobs.features import wide_features
+from lurescope.jobs.features import (
+    FeatureOptions,
+    build_feature_table,
+    wide_features,
+    write_feature_csv,
+)
+from lurescope.jobs.labels import build_label_table
 from lurescope.models import inputs
 from lurescope.models.boosted_trees import BoostingOptions, fit_boosted_trees, loss_curve
 from lurescope.models.bundles import inputs_table
 from lurescope.models.training_set import TrainingSet
-from lurescope.operators.features import scalar_features, with_corpus_text
+from lurescope.operators.features import TextSource, scalar_features, with_corpus_text
 from lurescope.plans.features import page_scalar_features
 from lurescope.plans.text import labelled_texts
-from lurescope.sources import outputs
+from lurescope.sources import csv_tables, outputs
 from lurescope.sources.scratch import output_folder
 from lurescope.sources.tables import read_table
 
@@ -101,6 +107,36 @@ def score_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.table.where(F.lit(sizes.train_rows + sizes.val_rows + sizes.test_rows > 0))
 
 
+def csv_train_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train all models from CSV exports of main-text features, then score the raw samples again.
+
+    Each test sample has its `training_score`, from its CSV record, and its `raw_score`, from its
+    folder and the stored model alone. They agree, which shows that an export loses nothing.
+    """
+    files, out_dir = read_table(spark, data_dir, "sample_files"), output_folder(spark, "from-csv")
+    options, models_dir = FeatureOptions(text=TextSource(main_only=True)), f"{out_dir}/models"
+    features = build_feature_table(files, f"{out_dir}/wide", options).table
+    page_labels = build_label_table(files, f"{out_dir}/labels").table
+    training.train_from_csv(
+        spark,
+        write_feature_csv(features, f"{out_dir}/feature-csv"),
+        csv_tables.replace_csv(page_labels, f"{out_dir}/label-csv"),
+        models_dir,
+    )
+    tested = outputs.read(spark, f"{models_dir}/reports/test_predictions")
+    rescored = scoring.score_samples(files, models_dir, f"{out_dir}/scores").table
+    return tested.selectExpr("model", "id", "y_true AS label", "score AS training_score").join(
+        rescored.selectExpr("model", "id", "score AS raw_score"), ["model", "id"]
+    )
+
+
+def continue_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add trees to every stored model on the labelled corpus; held-out scores before and after."""
+    names = ("collected_pages", "page_labels", "model_bundles")
+    tables = (read_table(spark, data_dir, name) for name in names)
+    return training.continue_tree_models(*tables, output_folder(spark, "models")).table
+
+
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL model's train and validation loss after every tree, and where training stops."""
     data = _labelled_scalars(spark, data_dir, URL_FEATURES)

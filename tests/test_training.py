@@ -4,21 +4,31 @@ from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lurescope.jobs import training
-from lurescope.jobs.features import FeatureOptions, wide_features
+from lurescope.jobs.features import (
+    FeatureOptions,
+    build_feature_table,
+    wide_features,
+    write_feature_csv,
+)
+from lurescope.jobs.labels import build_label_table
 from lurescope.jobs.scoring import score_pages, score_samples
-from lurescope.models import boosted_trees, limits, logistic, shapley
-from lurescope.models.forest import LEAF
+from lurescope.models import boosted_trees, levels, limits, logistic, rounds, shapley
+from lurescope.models.forest import LEAF, from_nodes, to_nodes
 from lurescope.models.inputs import plain_inputs
-from lurescope.models.log_odds import probability
+from lurescope.models.linear_shapley import LinearExplainer
+from lurescope.models.log_odds import log_loss, probability
+from lurescope.models.tfidf import Vocabulary
 from lurescope.models.training_set import TrainingSet
 from lurescope.operators.features import TextSource
 from lurescope.plans import explanation
 from lurescope.plans import training as queries
-from lurescope.sources import outputs
+from lurescope.session import in_parallel
+from lurescope.sources import csv_tables, outputs
 from lurescope.sources.tables import read_table, stream_table
 from lurescope.streaming.scores import alert_on_pages
 from tests.brute_force import Tables, crawl, grouped, metrics, pages
@@ -69,6 +79,7 @@ def first_trees(forest, count):
 def test_reported_losses_are_those_of_the_stored_trees(data, fitted):
     kept = len(fitted.forest.roots)
     assert kept == fitted.losses[:, 1].argmin() + 1 == len(fitted.losses) - 50
+    assert (fitted.kept, fitted.grown) == (kept, kept + 50)
     for column, split in enumerate(("train", "val")):
         matrix, labels = arrays(data, split)
         for count in (1, 7, kept):
@@ -79,30 +90,125 @@ def test_reported_losses_are_those_of_the_stored_trees(data, fitted):
             )
 
 
-def test_every_tree_is_a_shrunken_step_along_its_own_exact_gradient(data, fitted):
+def newton_sums(data, forest, count):
+    """Each train page's weighted gradient and curvature after the first `count` trees."""
     matrix, labels = arrays(data, "train")
-    weights, forest = np.where(labels, data.tree_weight, 1), fitted.forest
-    assert data.tree_weight > 1 and len(forest.roots) > 7
-    for count in range(1, len(forest.roots)):
-        residuals = labels - probability(first_trees(forest, count).margins(matrix))
+    weights = np.where(labels, data.tree_weight, 1)
+    scores = probability(first_trees(forest, count).margins(matrix))
+    curvatures = np.maximum(scores * (1 - scores), boosted_trees.MIN_CURVATURE)
+    return matrix, weights * (labels - scores), weights * curvatures
+
+
+def test_every_tree_and_the_first_too_is_a_twentieth_of_a_newton_step(data, fitted):
+    forest = fitted.forest
+    assert data.tree_weight > 1 and len(forest.roots) > 21
+    for count in (0, 1, 9, 10, 11, 20, len(forest.roots) - 1):
+        matrix, gradients, curvatures = newton_sums(data, forest, count)
         leaves = forest._replace(roots=forest.roots[count : count + 1]).margins(matrix)
         for value in np.unique(leaves):
-            mean = np.average(residuals[leaves == value], weights=weights[leaves == value])
-            assert value == pytest.approx(0.05 * 8 * mean, abs=1e-9)
+            inside = leaves == value
+            assert inside.sum() >= 20
+            assert value == pytest.approx(0.05 * gradients[inside].sum() / curvatures[inside].sum())
+
+
+def test_a_root_takes_the_cut_point_with_the_greatest_second_order_gain(data, fitted):
+    train = data.part("train").selectExpr(
+        f"array({', '.join(NAMES)}) AS numbers", "cast(array() AS array<string>) AS words"
+    )
+    found = levels.fit_levels(train, plain_inputs(NAMES), 32, 20)
+    assert found.splittable.tolist() == [0, 1, 2]
+    assert np.isfinite(found.cut_points).sum(axis=0)[:2].tolist() == [31, 4]
+    for count in (0, 15):
+        matrix, gradients, curvatures = newton_sums(data, fitted.forest, count)
+
+        def gain(feature, point):
+            left = matrix[:, feature] <= point
+            return sum(gradients[side].sum() ** 2 / curvatures[side].sum() for side in (left, ~left))
+
+        root, places = fitted.forest.roots[count], np.argwhere(np.isfinite(found.cut_points))
+        assert gain(fitted.forest.feature[root], fitted.forest.split_at[root]) == pytest.approx(
+            max(gain(feature, found.cut_points[k, feature]) for k, feature in places)
+        )
+
+
+@pytest.mark.parametrize(
+    ("losses", "best"),
+    [([3, 2, 2, 2, 1], 1), ([3, 2, 4, 1, 5, 5, 0], 3), ([3, 2, 2], 1), ([1, 2, 3, 0], 0)],
+)
+def test_patience_counts_from_the_earliest_lowest_loss(losses, best):
+    assert rounds.best_round(losses, 2) == best
 
 
 @pytest.mark.parametrize(
-    ("losses", "stop"),
-    [([3, 2, 2, 2, 1], 4), ([3, 2, 4, 1, 5, 5, 0], 6), ([3, 2, 2], None), ([1, 2, 3], 3)],
+    ("rows", "width", "cores", "tasks"),
+    [(600, 14, 8, 1), (10**6, 14, 8, 8), (10**9, 14, 4000, 4000), (10**9, 5000, 4000, 20_000)],
 )
-def test_patience_counts_from_the_earliest_lowest_loss(losses, stop):
-    assert boosted_trees.trees_until_stop(np.array(losses), 2) == stop
+def test_tasks_follow_the_cluster(rows, width, cores, tasks):
+    assert boosted_trees.task_count(rows, width, cores) == tasks
+
+
+@pytest.fixture
+def trees_fitted(monkeypatch):
+    """The round numbers of all trees that Spark ML is asked for."""
+    asked, fit_tree = [], boosted_trees._Booster._fit_tree
+
+    def noting(booster, pages, round_no):
+        asked.append(round_no)
+        return fit_tree(booster, pages, round_no)
+
+    monkeypatch.setattr(boosted_trees._Booster, "_fit_tree", noting)
+    return asked
+
+
+def test_a_fit_goes_on_after_its_stored_rounds(data, fitted, trees_fitted, out_dir):
+    def fit(on=data, **changes):
+        options = replace(SHALLOW, **changes)
+        return boosted_trees.fit_boosted_trees(on, plain_inputs(NAMES), options, out_dir)
+
+    first, longer, shorter = fit(max_trees=5), fit(max_trees=8), fit(max_trees=3)
+    assert trees_fitted == list(range(1, 9))
+    assert [each.grown for each in (first, longer, shorter)] == [5, 3, 0]
+    assert longer.losses == pytest.approx(fitted.losses[:8], abs=1e-12) and shorter.kept == 3
+    matrix, _ = arrays(data, "test")
+    assert longer.forest.margins(matrix) == pytest.approx(
+        first_trees(fitted.forest, 8).margins(matrix)
+    )
+    relabelled = replace(data, rows=data.rows.withColumn("label", 1 - F.col("label")))
+    assert fit(relabelled, max_trees=1).grown == fit(max_trees=1, max_depth=2).grown == 1
+
+
+def test_trees_are_added_to_a_given_model_only_if_they_help(data, fitted):
+    inputs, (matrix, labels) = plain_inputs(NAMES), arrays(data, "val")
+    nodes = to_nodes(fitted.forest, NAMES)
+    young = from_nodes([node for node in map(with_all_fields, nodes) if node["tree"] < 4], NAMES)
+    more = boosted_trees.fit_boosted_trees(data, inputs, replace(SHALLOW, max_trees=3), start=young)
+    assert (more.kept, len(more.forest.roots)) == (3, 7)
+    assert log_loss(more.forest.margins(matrix), labels).mean() == pytest.approx(more.losses[2, 1])
+    assert more.losses == pytest.approx(fitted.losses[4:7])
+
+    is_train = F.col("split") == "train"
+    wrong = data.rows.withColumn("label", F.abs(is_train.cast("int") - F.col("label")))
+    misled = boosted_trees.fit_boosted_trees(
+        replace(data, rows=wrong), inputs, replace(SHALLOW, patience=2), start=young
+    )
+    assert (misled.kept, len(misled.losses), len(misled.forest.roots)) == (0, 2, 4)
+
+
+def with_all_fields(node):
+    return dict.fromkeys(("feature", "split_at", "leaf_value")) | node
 
 
-def test_training_ends_when_no_split_gains_enough(data):
-    options = replace(SHALLOW, max_trees=20, min_gain=15.0)
+def test_training_ends_when_no_tree_can_be_grown(data, trees_fitted):
+    options = replace(SHALLOW, min_leaf_pages=1000)
     stopped = boosted_trees.fit_boosted_trees(data, plain_inputs(NAMES), options)
-    assert len(stopped.losses) < 20 and (stopped.forest.feature[stopped.forest.roots] != LEAF).all()
+    assert len(stopped.losses) == 1 and stopped.forest.feature.tolist() == [LEAF]
+    assert trees_fitted == [1, 2]
+
+
+def test_gains_add_up_to_the_drop_in_the_training_objective(data, fitted):
+    matrix, labels = arrays(data, "train")
+    drops = np.log(2) - log_loss(fitted.forest.margins(matrix), labels)
+    assert fitted.gains.sum() == pytest.approx(drops @ np.where(labels, data.tree_weight, 1))
 
 
 def test_gains_follow_the_signal(fitted):
@@ -191,7 +297,102 @@ def test_linear_importance(spark, small_dir):
     )
 
 
-def test_suite_quality_and_reloaded_models(spark, medium_dir, out_dir):
+def test_linear_values_equal_the_dense_ones(spark, small_dir):
+    tables = Tables(small_dir)
+    vocabulary = pages.train_vocabulary(tables, 80_000, 2)
+    terms = list(vocabulary)
+    train, labels = text_arrays(tables, pages.in_split(tables, "train"))
+    coefficients, intercept = exact_text_model(train, labels, 1.0)
+    ids = [row["id"] for row in tables.collected_pages]
+    matrix = weight_matrix(tables, ids, vocabulary)
+    dense = coefficients * (matrix - train.mean(axis=0))
+
+    found = explanation.linear_shap_values(spark, small_dir)
+    assert found.columns == (
+        "id term feature_value coefficient shap_value base_value margin".split()
+    )
+    by_page = grouped(records(found), "id")
+    assert by_page.keys() == set(ids) and not matrix.any(axis=1).all()
+    for page, weights, values in zip(ids, matrix, dense):
+        rows = {row["term"]: row for row in by_page[page]}
+        total = sum(row["shap_value"] for row in by_page[page])
+        remainder, present = rows.pop(""), np.flatnonzero(weights)
+        assert rows.keys() == {terms[i] for i in present}
+        assert np.allclose([rows[terms[i]]["feature_value"] for i in present], weights[present])
+        assert np.allclose([rows[terms[i]]["shap_value"] for i in present], values[present], atol=1e-4)
+        assert (remainder["feature_value"], remainder["coefficient"]) == (0, None)
+        assert remainder["shap_value"] == pytest.approx(values[weights == 0].sum(), abs=1e-4)
+        assert remainder["margin"] == pytest.approx(weights @ coefficients + intercept, abs=1e-3)
+        assert remainder["base_value"] + total == pytest.approx(remainder["margin"], abs=1e-9)
+    assert remainder["base_value"] == pytest.approx((train @ coefficients).mean() + intercept, abs=1e-3)
+
+
+def test_linear_values_and_reasons_by_hand(spark):
+    vocabulary = Vocabulary(pa.array(["aa", "bb", "cc"]), np.ones(3))
+    model = logistic.TextModel("made up", 1.0, -0.5, np.array([2.0, 2.0, -1.0]))
+    explainer = LinearExplainer(vocabulary, model, np.array([0.25, 0.25, 0.5]))
+    texts = [("all", "cc bb aa"), ("one", "bb"), ("clean", "cc"), ("none", None)]
+    rows = table(spark, "id string, text string", texts)
+    remainders = explainer.shap_values(rows).where("term = ''").select("id", "shap_value")
+    assert dict(remainders.collect()) == {"all": 0.0, "one": 0.0, "clean": -1.0, "none": -0.5}
+    reasons = explainer.flagged_reasons(rows).select("id", "reason_no", "term")
+    assert sorted(reasons.collect()) == [("all", 1, "aa"), ("all", 2, "bb"), ("one", 1, "bb")]
+
+
+def test_a_moved_export_trains_models_that_score_raw_pages_alike(spark, small_dir, tmp_path):
+    samples, models = read_table(spark, small_dir, "sample_files"), str(tmp_path / "models")
+    options = FeatureOptions(300, 5, TextSource(main_only=True, max_length=400))
+    features = build_feature_table(samples, f"{tmp_path}/here/wide", options).table
+    write_feature_csv(features, f"{tmp_path}/here/features")
+    page_labels = build_label_table(samples, f"{tmp_path}/here/label-table").table
+    csv_tables.replace_csv(page_labels, f"{tmp_path}/here/labels")
+    moved = (tmp_path / "here").rename(tmp_path / "there")
+
+    few_trees = boosted_trees.BoostingOptions(max_trees=3, min_leaf_pages=2)
+    options = training.TrainingOptions(max_terms=300, c_grid=[10], boosting=few_trees)
+    training.train_from_csv(spark, f"{moved}/features", f"{moved}/labels", models, options)
+    tested = outputs.read(spark, f"{models}/reports/test_predictions")["model", "id", "score"]
+    rescored = score_samples(samples, models, f"{tmp_path}/scores").table["model", "id", "score"]
+    assert len(grouped(records(tested), "model")) == 5
+    assert_same_rows(records(rescored.join(tested, ["model", "id"], "left_semi")), records(tested))
+
+
+@pytest.mark.parametrize("name", ["csv_train_and_rescore"])
+def test_all_models_from_csv_give_raw_pages_their_training_scores(result_of, small_dir, name):
+    rows = result_of(name, small_dir)
+    assert list(rows[0]) == ["model", "id", "label", "training_score", "raw_score"]
+    assert len(rows) == 11 * len(grouped(rows, "id"))
+    assert all(abs(row["training_score"] - row["raw_score"]) < 1e-9 for row in rows)
+
+
+@pytest.mark.parametrize("name", ["continue_stored_models"])
+def test_continued_models_are_no_worse_on_validation_pages(result_of, small_dir, name):
+    validation = [row for row in result_of(name, small_dir) if row["split"] == "val"]
+    by_model = grouped(validation, "model")
+    assert by_model.keys() == {row["model"] for row in Tables(small_dir).model_bundles}
+    for rows in by_model.values():
+        before, after = (
+            -sum(np.log(abs(1 - row["label"] - row[score])) for row in rows)
+            for score in ("score_before", "score")
+        )
+        assert after <= before
+
+
+@pytest.mark.parametrize("name", ["flagged_text_reasons"])
+def test_flagged_pages_get_their_strongest_terms_first(result_of, small_dir, name):
+    by_page = grouped(result_of(name, small_dir), "id")
+    assert by_page
+    for rows in by_page.values():
+        strengths = [row["shap_value"] for row in sorted(rows, key=lambda row: row["reason_no"])]
+        assert len(rows) <= 3 and strengths[-1] > 0 and (np.diff(strengths) < 1e-9).all()
+
+
+def test_without_labelled_pages_nothing_is_scored(spark, empty_dir):
+    asked = queries.score_new_samples, queries.csv_train_and_rescore, explanation.linear_shap_values
+    assert in_parallel(spark, lambda query: query(spark, empty_dir).count(), asked) == [0, 0, 0]
+
+
+def test_suite_quality_and_reloaded_models(spark, medium_dir, trees_fitted, out_dir):
     corpus, page_labels = (
         read_table(spark, medium_dir, name) for name in ("collected_pages", "page_labels")
     )
@@ -213,6 +414,11 @@ def test_suite_quality_and_reloaded_models(spark, medium_dir, out_dir):
     assert {row["train_rows"] for row in summary.values()} == {
         len(pages.in_split(Tables(medium_dir), "train"))
     }
+    curves = grouped(records(outputs.read(spark, f"{out_dir}/loss_curves")), "model")
+    assert len(curves) == 4 and len(trees_fitted) == sum(map(len, curves.values()))
+    for curve in curves.values():
+        (best,) = (row["round_no"] for row in curve if row["is_best"])
+        assert len(curve) == best + 50
     for report in ("class_report", "confusion_matrix", "roc_curve", "pr_curve"):
         assert (
             outputs.read(spark, f"{out_dir}/reports/{report}").select("model").distinct().count()
