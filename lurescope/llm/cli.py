@@ -14,8 +14,11 @@ from lurescope.llm.jaccard.segments import Similarity
 from lurescope.llm.licenses import scan_licenses
 from lurescope.llm.neighbours.index import nearest_neighbours
 from lurescope.llm.packing import PackingOptions, pack_token_ids
+from lurescope.llm.phrases.mining import PhraseOptions, mine_collocations
 from lurescope.llm.quality.classifier import classify_quality, drop_low_quality
 from lurescope.llm.quality.host_rules import apply_host_rules
+from lurescope.llm.search.index import build_index, load_index
+from lurescope.llm.templates.deduction import TemplateOptions, deduce_templates, extract_main_text
 from lurescope.llm.tokens.coding import DEFAULT_RANKS, encode_texts
 from lurescope.llm.tokens.counting import DEFAULT_TOKENIZER, count_tokens
 from lurescope.llm.toxicity import classifier as toxicity
@@ -35,6 +38,8 @@ PATHS = {
     "pages": "table with page_id, url and html",
     "vectors": "table with vec_id and embedding",
     "queries": "table with vec_id and embedding",
+    "items": "table with item_id and text",
+    "postings": "the folder that `invert` wrote",
     "archives": "a web archive, or a folder of them",
     "out": "the folder to write",
 }
@@ -95,6 +100,37 @@ def _neighbours(spark: SparkSession, args: Namespace) -> DataFrame:
     return nearest_neighbours(vectors, queries, args.k, args.recall)
 
 
+def _invert(spark: SparkSession, args: Namespace) -> None:
+    """Build the index that `search` reads."""
+    build_index(_docs(spark, args), args.out)
+
+
+def _search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the documents that match the words of each item best."""
+    return load_index(spark, args.postings).search(spark.read.parquet(args.items), args.k)
+
+
+def _phrases(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the collocations of each language."""
+    options = PhraseOptions(args.min_count, args.max_words, top=args.top)
+    return mine_collocations(_docs(spark, args), options, lang=args.lang)
+
+
+def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spread(spark.read.parquet(args.pages), "page_id")
+
+
+def _templates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Deduce the template of each host."""
+    return deduce_templates(_pages(spark, args), TemplateOptions(args.min_pages, args.min_share))
+
+
+def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extract the main text of each page."""
+    templates = spark.read.parquet(args.templates) if args.templates else None
+    return extract_main_text(_pages(spark, args), templates)
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Add pages to a folder of web archives, storing each repeated payload once."""
     archive_pages(spark.read.parquet(args.pages), args.out)
@@ -144,6 +180,26 @@ def _parser() -> ArgumentParser:
         token_budget=PackingOptions.token_budget,
     ).add_argument("--pad-id", type=int, required=True, help="the id that fills sequences up")
     add("neighbours", _neighbours, "vectors queries out", k=10, recall=0.95)
+    add("invert", _invert, "docs out")
+    add("search", _search, "postings items out", k=10)
+    add(
+        "phrases",
+        _phrases,
+        "docs out",
+        lang="lang",
+        min_count=PhraseOptions.min_count,
+        max_words=PhraseOptions.max_words,
+        top=PhraseOptions.top,
+    )
+    add(
+        "templates",
+        _templates,
+        "pages out",
+        min_pages=TemplateOptions.min_pages,
+        min_share=TemplateOptions.min_share,
+    )
+    extract = add("extract", _extract, "pages out")
+    extract.add_argument("--templates", help="what `templates` wrote; default: the pages' own")
     add("archive", _archive, "pages out")
     add("index", _index, "archives")
     add("records", _records, "archives out", schema=DEFAULT_SCHEMA, where="true")

@@ -9,9 +9,12 @@ from lurescope.llm.jaccard.join import similar_documents
 from lurescope.llm.jaccard.segments import Similarity
 from lurescope.llm.neighbours.index import nearest_neighbours
 from lurescope.llm.packing import pack_batches
+from lurescope.llm.phrases.mining import mine_collocations
 from lurescope.llm.quality.classifier import classify_quality
 from lurescope.llm.quality.host_rules import apply_host_rules
+from lurescope.llm.search.index import build_index
 from lurescope.llm.tables import is_held_out, read_table
+from lurescope.llm.templates.deduction import extract_main_text
 from lurescope.llm.tokens.coding import encode_and_decode
 from lurescope.llm.tokens.counting import count_tokens
 from lurescope.llm.toxicity.classifier import score_toxicity, train_toxicity
@@ -121,3 +124,19 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its component and links among those that share 85% of their 4-word shingles."""
     return similar_documents(_documents(spark, data_dir), CLOSE_COPIES)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents with the highest BM25 score among all."""
+    return build_index(_documents(spark, data_dir)).search(read_table(spark, data_dir, "benchmark"))
+
+
+def template_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, which is what the template of its host leaves open."""
+    texts = extract_main_text(spread(read_table(spark, data_dir, "pages"), "page_id"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2000 frequent phrases of two to four words that hold together best."""
+    return mine_collocations(_documents(spark, data_dir))

@@ -14,14 +14,14 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def _folding(separators: bytes) -> bytes:
+def folding(separators: bytes) -> bytes:
     """A byte table that lower-cases A to Z and turns the separators into blanks."""
     return bytes(BLANK if byte in separators else byte for byte in range(256)).lower()
 
 
 # The two ways to cut words. Characters beyond ASCII always belong to a word.
-AT_WHITE_SPACE = _folding(string.whitespace.encode())
-AT_PUNCTUATION = _folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+AT_WHITE_SPACE = folding(string.whitespace.encode())
+AT_PUNCTUATION = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
 
 def mix(numbers: np.ndarray) -> np.ndarray:
@@ -72,11 +72,14 @@ class Words:
         hashes[long] += Ragged(mix(later ^ mix(skipped)), offsets_of(counts)).sums(np.uint64)
         return self.starts.with_values(mix(hashes))
 
+    def strings(self) -> pa.Array:
+        """The words of all texts, one after the other."""
+        letters = self.text.values[self.text.values != BLANK]
+        return Ragged(letters, offsets_of(self.lengths)).to_binary().view(pa.string())
+
     def numbers(self) -> Ragged:
         """Numbers from 0 that are equal exactly where the words of this batch are."""
-        letters = self.text.values[self.text.values != BLANK]
-        words = Ragged(letters, offsets_of(self.lengths)).to_binary()
-        return self.starts.with_values(words.dictionary_encode().indices.to_numpy())
+        return self.starts.with_values(self.strings().dictionary_encode().indices.to_numpy())
 
 
 def window_columns(words: Ragged, width: int) -> tuple[list[np.ndarray], np.ndarray]:

@@ -26,6 +26,7 @@ def spliced_dir(spark, tmp_path_factory):
     texts, urls = texts + AWKWARD_TEXTS[:-1], [None, "", "https://é.test/ x"]
     tables = {
         "documents": [(i, text, None, None, None) for i, text in enumerate(texts)],
+        "benchmark": list(enumerate(texts[::50])),
         "pages": [(-i, urls[i % 3], html) for i, html in enumerate(pages)],
     }
     for name, rows in tables.items():
@@ -40,11 +41,13 @@ def spliced_dir(spark, tmp_path_factory):
         (queries.host_rule_verdicts, "text_rule_counts"),
         (queries.archive_round_trip, "archived_payloads"),
         (queries.license_notices, "exact_license_phrases"),
+        (queries.benchmark_matches, "best_matching_documents"),
+        (queries.phrase_collocations, "firmest_phrases"),
     ],
 )
 def test_query_matches_its_sql(spark, request, data, query, statement):
     folder, database = request.getfixturevalue(data), duckdb.connect()
-    for name in ("documents", "pages"):
+    for name in ("documents", "pages", "benchmark"):
         database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     expected = database.sql(sql.definition(statement))
     found = query(spark, folder)
