@@ -23,8 +23,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that are more likely junk than not, and those without words.
 
     The source is a document's host and the language its path; where they are null, the corpus is
-    its prior. Whole texts are judged, an even chance is kept, repeated rows share their fate, and
-    extra columns and an empty table pass through.
+    its prior. Whole texts are judged, and an even chance is kept. Verdicts go by id, so rows with
+    the same id share their fate, and a row without an id stays whatever its text. Extra columns and
+    an empty table pass through.
     """
     labels = read_table(spark, sf_dir, "labels")
     return drop_low_quality(spread(docs, "doc_id"), labels, host="source", path="lang")
@@ -33,8 +34,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.5 or more by a model trained on this stage's own input.
 
-    Whole texts are scored, and null and empty ones get the lowest score. Repeated rows share their
-    fate, and extra columns and an empty table pass through.
+    Whole texts are scored, and null and empty ones get the lowest score. A row is judged by its
+    text alone, so equal texts share their fate, with or without an id. Extra columns and an empty
+    table pass through.
     """
     docs = spread(docs, "doc_id")
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
@@ -52,10 +54,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Assign every token of every document to a batch; one row per sequence.
 
-    A very long text becomes several sequences, and a null or empty one a row without a batch.
-    Repeated rows are packed repeatedly, extra columns are ignored, and no rows give no rows.
+    Tokens are counted as `encode_texts` makes them, so `pack_token_ids` fills these very batches.
+
+    A very long text becomes several sequences, and a null or empty one a row without a batch. Equal
+    lengths are ordered by a seeded hash of the id. Rows with null or repeated ids are packed like
+    any other, extra columns are ignored, and no rows give no rows.
     """
-    return pack_batches(count_tokens(spread(docs, "doc_id")))
+    return pack_batches(count_tokens(spread(docs, "doc_id"), special_tokens=False))
 
 
 STAGES = [

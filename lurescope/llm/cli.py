@@ -69,8 +69,10 @@ def _toxicity(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _similar(spark: SparkSession, args: Namespace) -> DataFrame:
     """Group exact and near copies."""
-    operator = drop_near_duplicates if args.drop else similar_documents
-    return operator(_docs(spark, args), Similarity(args.words, args.percent))
+    docs, similarity = _docs(spark, args), Similarity(args.words, args.percent)
+    if args.drop:
+        return drop_near_duplicates(docs, similarity)
+    return similar_documents(docs, similarity, count_links=args.count_links)
 
 
 def _licenses(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -166,6 +168,7 @@ def _parser() -> ArgumentParser:
     toxic = add("toxicity", _toxicity, "docs labels out")
     toxic.add_argument("--class-prior", type=float, help="the share of toxic documents, if known")
     alike = add("similar", _similar, "docs out", words=Similarity.width, percent=Similarity.percent)
+    alike.add_argument("--count-links", action="store_true", help="quadratic in near copies")
     for command in (quality, toxic, alike):
         command.add_argument("--drop", action="store_true", help="write the kept documents instead")
     add("licenses", _licenses, "docs out")

@@ -1,57 +1,54 @@
 """Building an index of learned partitions, tuning it against brute force, and searching it.
 
-The neighbour graph of a bounded sample is cut into balanced parts, and a small classifier learns to
-name the parts in which a vector's neighbours lie. Every row is filed under its most probable part.
-A query goes to its several most probable parts, where the original vectors are reranked exactly.
+A query goes down the tree of routers to its several most probable parts, where the original vectors
+are reranked exactly. Parts have a bounded size, so a query's work follows the number of its probes
+and not the size of the table.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurescope.llm.joins import bounded_sample
 from lurescope.llm.neighbours.distances import as_matrix, nearest
-from lurescope.llm.neighbours.partitioning import balanced_parts
-from lurescope.llm.neighbours.router import train_router
-from lurescope.llm.ragged import Ragged, offsets_of
-from lurescope.llm.tasks import batch_function
-from lurescope.models.sparse import to_lists
+from lurescope.llm.neighbours.tiles import in_tiles
+from lurescope.llm.neighbours.tree import (
+    BASE,
+    MAX_SAMPLE_VALUES,
+    IndexOptions,
+    PartitionTree,
+    grow_tree,
+)
+from lurescope.operators.joins import broadcast_if_small
 from lurescope.sources.scratch import checkpoint, stage
 from lurescope.sources.tables import empty_table
 
-MAX_SAMPLE_VALUES = 8_000_000
-MATCHES = "query_id bigint, vec_id bigint, part int, score double"
-RESULT = "query_id bigint, rank int, vec_id bigint, score double"
-
-
-@dataclass(frozen=True)
-class IndexOptions:
-    """The index is fitted on `sample_size` vectors, or fewer if they exceed `MAX_SAMPLE_VALUES`.
+log = logging.getLogger(__name__)
 
-    It has `max_parts` parts if the sample gives each `min_part_size` vectors, and else fewer. A
-    task reranks about `block_rows` vectors of a part against as many queries at a time.
-    """
-
-    sample_size: int = 20_000
-    max_parts: int = 256
-    min_part_size: int = 16
-    graph_neighbours: int = 10
-    block_rows: int = 8_192
-    seed: int = 42
+# How many vectors are compared with all rows, to choose the probes and again to measure recall.
+TRIAL_QUERIES = 500
+MATCHES = "query_id bigint, vec_id bigint, part bigint, score double"
+RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 def _usable(table: DataFrame, id_column: str, vector: str) -> DataFrame:
-    """`vec_id` and `vector` of the rows that take part, with one vector for each id."""
+    """`vec_id` and `vector` of the rows that take part. Only those of repeated ids are shuffled."""
     rows = table.select(F.col(id_column).cast("bigint"), vector).toDF("vec_id", "vector")
+    repeated = rows.groupBy("vec_id").count().where("count > 1").select("vec_id")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
-    return rows.where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    rows = rows.where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda value: value != 0))
+    if repeated.isEmpty():
+        return rows
+    repeated = broadcast_if_small(repeated)
+    merged = rows.join(repeated, "vec_id").groupBy("vec_id").agg(F.min("vector"))
+    return rows.join(repeated, "vec_id", "left_anti").union(merged)
 
 
 def _matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
@@ -77,126 +74,101 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _part_sizes(rows: DataFrame, n_parts: int) -> np.ndarray:
-    sizes = dict(rows.groupBy("part").count().collect())
-    return np.array([sizes.get(part, 0) for part in range(n_parts)])
-
-
-def _routes(
-    queries: DataFrame, router: Broadcast, sizes: np.ndarray, probes: int, k: int
-) -> Column:
-    """A query's `probes` most probable parts, and further ones until they hold `k` other rows."""
-
-    def probed_parts(vectors: pa.Array) -> pa.Array:
-        order = router.value.most_probable(as_matrix(vectors), len(sizes))
-        held_before = sizes[order].cumsum(axis=1) - sizes[order]
-        taken = (np.arange(len(sizes)) < probes) | (held_before <= k)
-        return Ragged(order[taken].astype(np.int32), offsets_of(taken.sum(axis=1))).to_lists()
-
-    return batch_function(queries.sparkSession, probed_parts, "array<int>")("vector")
+def _without_late_copies(rows: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
+    """In the `crowded` parts, leave out the copies of a vector that `k` others would always beat."""
+    if crowded.isEmpty():
+        return rows
+    crowded = broadcast_if_small(crowded.select("part").distinct())
+    copy = F.row_number().over(Window.partitionBy("part", "vector").orderBy("vec_id"))
+    first = rows.join(crowded, "part").withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    others = rows.join(crowded, "part", "left_anti")
+    return stage(first.select(rows.columns)).unionByName(others)
 
 
 @dataclass(frozen=True)
 class LearnedIndex:
-    """Every usable row as `vec_id`, `vector` and `part`. The index of no rows has no router."""
+    """The `tree` of all usable vectors with `dimension` values; there is none if there are none.
 
-    rows: DataFrame
-    router: Broadcast | None
+    `n_left_out` counts the vectors that are usable but for their other length.
+    """
+
+    tree: PartitionTree | None
     dimension: int
+    n_left_out: int
     options: IndexOptions
 
-    def _queries(self, queries: DataFrame, id_column: str, vector: str) -> DataFrame:
-        return _usable(queries, id_column, vector).where(F.array_size("vector") == self.dimension)
+    def queries(
+        self, table: DataFrame, id_column: str = "vec_id", vector: str = "embedding"
+    ) -> DataFrame:
+        """The usable rows of a table, stored in the form that the other methods take."""
+        usable = _usable(table, id_column, vector)
+        return checkpoint(usable.where(F.array_size("vector") == self.dimension))
 
-    def recall_by_probes(
-        self,
-        queries: DataFrame,
-        k: int = 10,
-        sample_size: int = 500,
-        id_column: str = "vec_id",
-        vector: str = "embedding",
-    ) -> np.ndarray:
-        """The share of the true `k` neighbours found with 1, 2 and more probes; the last is 1.
+    def trial_sample(self, queries: DataFrame) -> DataFrame:
+        """So few of the queries that they can be broadcast and compared with all rows."""
+        size = min(TRIAL_QUERIES, max(1, MAX_SAMPLE_VALUES // self.dimension))
+        return bounded_sample(queries.select("vec_id", "vector"), "vec_id", size, ~self.options.seed)
 
-        The truth comes from comparing a bounded sample of the queries with all rows, in blocks.
-        """
-        if self.router is None:
-            return np.ones(1)
-        size = min(sample_size, max(1, MAX_SAMPLE_VALUES // self.dimension))
-        usable = self._queries(queries, id_column, vector)
-        sample = bounded_sample(usable, "vec_id", size, self.options.seed).toArrow()
-        sample = sample.sort_by("vec_id")
-        shared = self.rows.sparkSession.sparkContext.broadcast(sample)
+    def true_neighbours(self, trial: DataFrame, k: int) -> DataFrame:
+        """The `MATCHES` of a `trial_sample` by brute force, in one pass over all rows."""
+        shared = trial.sparkSession.sparkContext.broadcast(trial.toArrow())
 
         def compare_with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from _matches(shared.value, pa.table(batch), k).to_batches()
 
-        truth = _best(self.rows.mapInArrow(compare_with_all, MATCHES), k).toArrow()
-        if not len(truth):
-            return np.ones(1)
-        router = self.router.value
-        turns = router.most_probable(as_matrix(sample["vector"]), router.n_parts).argsort(axis=1)
-        asker = np.searchsorted(sample["vec_id"].to_numpy(), truth["query_id"].to_numpy())
-        return np.bincount(turns[asker, truth["part"].to_numpy()]).cumsum() / len(truth)
-
-    def search(
-        self,
-        queries: DataFrame,
-        probes: int,
-        k: int = 10,
-        id_column: str = "vec_id",
-        vector: str = "embedding",
-    ) -> DataFrame:
-        """Each query's `k` nearest rows in its `probes` most probable parts, as rows of `RESULT`.
+        return checkpoint(_best(self.tree.rows.mapInArrow(compare_with_all, MATCHES), k))
+
+    def probes_for(self, trial: DataFrame, target_recall: float, k: int = 10) -> int:
+        """How many probes find that share of the true `k` neighbours of a `trial_sample`.
 
-        A part with many rows is dealt into shards, and its many queries into blocks. Each shard
-        meets each block in a group of its own, so a vector with countless copies costs no memory.
+        A neighbour needs as many as the latest turn of a part on its path. Without any neighbours
+        to go by, all parts of a router are probed.
         """
+        path = F.array(*(F.expr(f"part div {BASE**up}") for up in range(len(self.tree.levels) + 1)))
+        truth = self.true_neighbours(trial, k)
+        needed, width = math.ceil(target_recall * truth.count()), self.options.max_parts
+        steps = truth.select("query_id", "rank", "part", F.explode(path))
+        steps = steps.toDF("vec_id", "rank", "home", "part")
+        while needed:
+            beams = reduce(DataFrame.unionByName, self.tree.beams(trial, width))
+            reached = (
+                steps.join(beams, ["vec_id", "part"])
+                .groupBy("vec_id", "rank")
+                .agg(F.when(F.bool_or(F.col("part") == F.col("home")), F.max("turn")).alias("turn"))
+            )
+            turns = np.sort(reached.toArrow()["turn"].drop_null().to_numpy())
+            if len(turns) >= needed:
+                return int(turns[needed - 1])
+            width *= 4
+        return width
+
+    def routes(self, queries: DataFrame, probes: int, k: int = 10) -> DataFrame:
+        """Each query's `probes` most probable parts, and further ones until they hold `k` others.
+
+        The sum of a query's `n_rows` is the number of comparisons that it costs.
+        """
+        held = F.sum("n_rows").over(Window.partitionBy("vec_id").orderBy("turn"))
+        beam = self.tree.beams(queries, max(probes, k + 1))[-1]
+        if probes <= k:
+            beam = beam.withColumn("held", held).where(f"turn <= {probes} OR held - n_rows <= {k}")
+        return beam.select("vec_id", "part", "n_rows")
+
+    def search(self, queries: DataFrame, probes: int, k: int = 10) -> DataFrame:
+        """Each query's `k` nearest rows in the parts of its `routes`, as rows of `RESULT`."""
         if k < 1 or probes < 1:
             raise ValueError("k and probes must be at least 1")
-        if self.router is None:
+        if self.tree is None:
             return empty_table(queries.sparkSession, RESULT)
-        sizes = _part_sizes(self.rows, self.router.value.n_parts)
-        asked = self._queries(queries, id_column, vector)
-        asked = checkpoint(asked.withColumn("part", _routes(asked, self.router, sizes, probes, k)))
-        routed = asked.withColumn("part", F.explode("part"))
-        shards, blocks = self._pieces(sizes), self._pieces(_part_sizes(routed, len(sizes)))
-
-        def one_of(pieces: Column) -> Column:
-            return F.pmod(F.xxhash64("vec_id", "part"), pieces).cast("int")
-
-        def each_of(pieces: Column) -> Column:
-            return F.explode(F.when(pieces > 0, F.sequence(F.lit(0), pieces - 1)))
+        routes, block_rows = self.routes(queries, probes, k), self.options.block_rows
+        rows = _without_late_copies(self.tree.rows, routes.where(F.col("n_rows") > block_rows), k)
 
         def rerank(block: pa.Table, shard: pa.Table) -> pa.Table:
             return _matches(block, shard, k)
 
-        cell = ["part", "shard", "block"]
-        left = routed.withColumns({"block": one_of(blocks), "shard": each_of(shards)})
-        right = self.rows.withColumns({"shard": one_of(shards), "block": each_of(blocks)})
-        matches = left.groupBy(cell).cogroup(right.groupBy(cell)).applyInArrow(rerank, MATCHES)
+        matches = in_tiles(queries.join(routes, "vec_id"), rows, block_rows, rerank, MATCHES)
         return _best(matches, k).select("query_id", "rank", "vec_id", "score")
 
-    def _pieces(self, sizes: np.ndarray) -> Column:
-        """Into how many pieces a row's part has to be dealt, given the sizes of all parts."""
-        pieces = ", ".join(str(math.ceil(size / self.options.block_rows)) for size in sizes)
-        return F.expr(f"array({pieces})[part]")
-
-
-def _neighbour_graph(sample: DataFrame, degree: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of a sample in id order, and the rows nearest to each, which tasks find."""
-    context = sample.sparkSession.sparkContext
-    vectors = context.broadcast(as_matrix(sample.toArrow().sort_by("vec_id")["vector"]))
-
-    def nearest_in_sample(block: pa.Array) -> pa.Array:
-        return to_lists(nearest(as_matrix(block), vectors.value, degree + 1)[0])
-
-    neighbours = batch_function(sample.sparkSession, nearest_in_sample, "array<bigint>")("vector")
-    blocks = sample.repartition(context.defaultParallelism)
-    graph = blocks.select("vec_id", neighbours.alias("rows"))
-    return vectors.value, as_matrix(graph.toArrow().sort_by("vec_id")["rows"]).astype(np.int64)
-
 
 def build_index(
     table: DataFrame,
@@ -204,29 +176,17 @@ def build_index(
     id_column: str = "vec_id",
     vector: str = "embedding",
 ) -> LearnedIndex:
-    """Fit the partitions on a seeded sample, and file every usable row in the shared folder."""
-    usable = checkpoint(_usable(table, id_column, vector))
-    lengths = usable.groupBy(F.array_size("vector").alias("dimension")).count()
-    commonest = lengths.orderBy(F.desc("count"), "dimension").first()
-    if commonest is None:
-        return LearnedIndex(usable.withColumn("part", F.lit(0)), None, 0, options)
-    rows = usable.where(F.array_size("vector") == commonest.dimension)
-
-    size = min(options.sample_size, max(1, MAX_SAMPLE_VALUES // commonest.dimension))
-    sample = bounded_sample(rows, "vec_id", size, options.seed)
-    vectors, neighbours = _neighbour_graph(sample, options.graph_neighbours)
-    n_parts = max(1, min(options.max_parts, len(vectors) // options.min_part_size))
-    random = np.random.default_rng(options.seed)
-    parts = balanced_parts(vectors, neighbours, n_parts, random)
-    router = train_router(vectors, parts[neighbours], n_parts, random)
-
-    shared = table.sparkSession.sparkContext.broadcast(router)
-
-    def likeliest_part(block: pa.Array) -> pa.Array:
-        return pa.array(shared.value.most_probable(as_matrix(block), 1).ravel(), pa.int32())
-
-    part = batch_function(table.sparkSession, likeliest_part, "int")("vector")
-    return LearnedIndex(stage(rows.withColumn("part", part)), shared, commonest.dimension, options)
+    """Fit the partitions on seeded samples, and file every usable row in the shared folder."""
+    usable = _usable(table, id_column, vector)
+    lengths = usable.groupBy(F.array_size("vector").alias("length")).count()
+    commonest = F.max_by("length", F.struct("count", -F.col("length")))
+    dimension, n_left_out = lengths.agg(commonest, F.sum("count") - F.max("count")).first()
+    if dimension is None:
+        return LearnedIndex(None, 0, 0, options)
+    if n_left_out:
+        log.warning("%d vectors are left out, as their length is not %d", n_left_out, dimension)
+    tree = grow_tree(usable.where(F.array_size("vector") == dimension), dimension, options)
+    return LearnedIndex(tree, dimension, n_left_out, options)
 
 
 def nearest_neighbours(
@@ -238,11 +198,13 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
-    """Index `table` and search it, with the fewest probes whose measured recall meets the target.
+    """Index `table` and search it, with as many probes as the target recall asks for.
 
     Each query gets up to `k` rows of `query_id`, `rank` from 1, `vec_id` and `score`, the exact
-    Euclidean distance; `n_probes` and `measured_recall` are the same in all rows. A query never
-    finds its own id, and of equal distances the smaller id comes first.
+    Euclidean distance. A query never finds its own id, and of equal distances the smaller id comes
+    first. `n_probes` and `measured_recall` are the same in all rows. The recall is that of the
+    returned rows for up to `TRIAL_QUERIES` of the queries, and the probes are chosen on as many
+    other rows of the table, so the figure is not flattered by the tuning.
 
     Rows take no part, on either side, if their id is null or their vector is null, empty, all
     zero, holds a null or non-finite value, or differs in length from most indexed vectors. Of rows
@@ -252,8 +214,14 @@ def nearest_neighbours(
     if not 0 < target_recall <= 1:
         raise ValueError("the target recall must be above 0 and at most 1")
     index = build_index(table, options, id_column, vector)
-    recall = index.recall_by_probes(queries, k, id_column=id_column, vector=vector)
-    probes = int(np.searchsorted(recall, target_recall)) + 1
-    return index.search(queries, probes, k, id_column, vector).withColumns(
-        {"n_probes": F.lit(probes), "measured_recall": F.lit(float(recall[probes - 1]))}
-    )
+    if index.tree is None:
+        return empty_table(table.sparkSession, f"{RESULT}, n_probes int, measured_recall double")
+    asked = index.queries(queries, id_column, vector)
+    measured = index.trial_sample(asked)
+    others = index.tree.rows.join(F.broadcast(measured.select("vec_id")), "vec_id", "left_anti")
+    probes = index.probes_for(index.trial_sample(others), target_recall, k)
+    found = stage(index.search(asked, probes, k))
+    truth = index.true_neighbours(measured, k)
+    hits, n_true = found.join(F.broadcast(truth), ["query_id", "vec_id"]).count(), truth.count()
+    recall = hits / n_true if n_true else 1.0
+    return found.withColumns({"n_probes": F.lit(probes), "measured_recall": F.lit(recall)})

@@ -20,23 +20,17 @@ class Router:
     output: np.ndarray
     output_bias: np.ndarray
 
-    @property
-    def n_parts(self) -> int:
-        """The number of parts that it chooses from."""
-        return len(self.output_bias)
-
     def layers(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The inputs, the hidden activations and the logits."""
         inputs = np.clip((vectors - self.centre) / self.scale, -1e6, 1e6).astype(np.float32)
         active = np.maximum(inputs @ self.hidden + self.hidden_bias, 0)
         return inputs, active, active @ self.output + self.output_bias
 
-    def most_probable(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """Per vector, its `count` most probable parts, the best first."""
-        logits = self.layers(vectors)[2]
-        if count == 1:
-            return logits.argmax(axis=1, keepdims=True)
-        return np.argsort(-logits, axis=1, kind="stable")[:, :count]
+    def costs(self, vectors: np.ndarray) -> np.ndarray:
+        """Per vector and part, minus the logarithm of the part's probability."""
+        logits = self.layers(vectors.reshape(-1, len(self.centre)))[2].astype(np.float64)
+        costs = logits.max(axis=1, keepdims=True) - logits
+        return costs + np.log(np.exp(-costs).sum(axis=1, keepdims=True))
 
 
 def train_router(

@@ -198,7 +198,10 @@ def _place(sequences: DataFrame, options: PackingOptions) -> DataFrame:
 
 
 def padding_report(batches: DataFrame) -> DataFrame:
-    """Per bucket of `pack_batches`, its sequences, batches, tokens and the share of padding."""
+    """Per bucket of `pack_batches`, its sequences, batches, tokens and the share of padding.
+
+    Rows without a bucket are left out, repeated rows count repeatedly, and no rows give no rows.
+    """
     return (
         batches.where(F.col("bucket").isNotNull())
         .groupBy("bucket", "padded_length")

@@ -8,14 +8,14 @@ from lurescope.llm import licenses
 from lurescope.llm.jaccard.join import similar_documents
 from lurescope.llm.jaccard.segments import Similarity
 from lurescope.llm.neighbours.index import nearest_neighbours
-from lurescope.llm.packing import pack_batches
+from lurescope.llm.packing import pack_batches, pack_token_ids
 from lurescope.llm.phrases.mining import mine_collocations
 from lurescope.llm.quality.classifier import classify_quality
 from lurescope.llm.quality.host_rules import apply_host_rules
 from lurescope.llm.search.index import build_index
 from lurescope.llm.tables import is_held_out, read_table
 from lurescope.llm.templates.deduction import extract_main_text
-from lurescope.llm.tokens.coding import encode_and_decode
+from lurescope.llm.tokens.coding import encode_and_decode, encode_texts
 from lurescope.llm.tokens.counting import count_tokens
 from lurescope.llm.toxicity.classifier import score_toxicity, train_toxicity
 from lurescope.llm.warc.pages import archive_pages, list_archived_pages
@@ -23,6 +23,9 @@ from lurescope.sources.scratch import scratch_folder
 from lurescope.sources.tables import spread
 
 CONTEXT_TOKENS = 512
+# The first id after those of the default vocabulary.
+PAD_ID = 50_256
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 QUERY_STRIDE = 100
 CLOSE_COPIES = Similarity(width=4, percent=85)
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
@@ -37,6 +40,11 @@ def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_batches(count_tokens(_documents(spark, data_dir)))
 
 
+def filled_token_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as a trainer takes them: per batch, rows of token ids padded to one length."""
+    return pack_token_ids(encode_texts(_documents(spark, data_dir)), PAD_ID)
+
+
 def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its rule counts and whether it and its source pass the quality rules."""
     verdicts = apply_host_rules(_documents(spark, data_dir))
@@ -95,7 +103,10 @@ def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the licenses that it names, and the exact places of three base phrases."""
+    """Per document, the licenses that it names, and the exact places of three base phrases.
+
+    `notices` lists every find with its span in the original text and the edits that it needs.
+    """
     notices = F.col("license_scan.notices")
     base = F.filter(notices, lambda found: (found.edits == 0) & found.phrase.isin(*BASE_PHRASES))
     return licenses.scan_licenses(_documents(spark, data_dir)).select(
@@ -108,12 +119,13 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         licenses.label_list(notices).alias("labels"),
         licenses.confidence(notices).alias("score"),
         F.array_size(notices).cast("bigint").alias("n_notices"),
+        notices.alias("notices"),
     )
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; per document, digests of the ids and the bytes."""
-    return encode_and_decode(_documents(spark, data_dir)).select(
+    return encode_and_decode(_documents(spark, data_dir), MULTILINGUAL_RANKS).select(
         "doc_id",
         (F.octet_length("coded.packed_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("coded.packed_ids", 256).alias("ids_sha256"),
@@ -122,8 +134,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its component and links among those that share 85% of their 4-word shingles."""
-    return similar_documents(_documents(spark, data_dir), CLOSE_COPIES)
+    """Per document, its component among those that share 85% of their 4-word shingles."""
+    return similar_documents(_documents(spark, data_dir), CLOSE_COPIES, count_links=False)
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:

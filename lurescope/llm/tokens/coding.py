@@ -15,7 +15,8 @@ from lurescope.llm.tokens.pretokens import Splitter
 from lurescope.llm.tokens.rank_queue import PairRanks, merge_bytes
 from lurescope.llm.tokens.vocabularies import read_vocabulary_file
 
-DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
+# The vocabulary that tokens are counted by, so that these ids fit batches planned on counts.
+DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The queue takes one step per rank, however many positions wait there, so larger slices pay.
 SLICE_BYTES = 3 * 1024 * 1024
 
@@ -99,8 +100,9 @@ def decode_ids(
     """Add the bytes that each array of token ids stands for.
 
     The result is binary, because a part of an encoded text may end inside a character. It is
-    empty for a null or empty array, and null if an id is null or not in the vocabulary. Other
-    columns are kept; one that is already named `output` is replaced.
+    empty for a null or empty array, and null if an id is null or not in the vocabulary. No array
+    is cut, however long. Rows are decoded independently, so repeated rows stay repeated and an
+    empty table stays empty. Other columns are kept; one that is already named `output` is replaced.
     """
     spark = docs.sparkSession
     tokens = spark.sparkContext.broadcast(_tokens_by_id(load_ranks(ranks)))

@@ -6,7 +6,7 @@ merge leaves the array, and the symbols that survived in it are its tokens.
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -138,16 +138,20 @@ def count_tokens(
     tokenizer: str = DEFAULT_TOKENIZER,
     text: str = "text",
     output: str = "n_tokens",
+    special_tokens: bool = True,
 ) -> DataFrame:
     """Add the number of tokens of each whole text, as the `tokenizers` library would count them.
 
     `tokenizer` is a `tokenizer.json` file of a byte-level BPE. No begin or end token is counted.
+    Without `special_tokens`, their spellings in a text count as ordinary text, as in encoding.
+
     A null or empty text has 0 tokens, and no text is cut, whatever its length. Rows are counted
     independently and without a shuffle, so repeated rows stay repeated and an empty table stays
     empty. Other columns are kept; one that is already named `output` is replaced.
     """
-    spark = docs.sparkSession
-    merges = spark.sparkContext.broadcast(MergeTable.load(tokenizer))
+    spark, table = docs.sparkSession, MergeTable.load(tokenizer)
+    table = table if special_tokens else replace(table, added_tokens=())
+    merges = spark.sparkContext.broadcast(table)
 
     def token_count(texts: pa.Array) -> pa.Array:
         return pa.array(merges.value.count(texts))

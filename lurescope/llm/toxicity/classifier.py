@@ -7,7 +7,7 @@ the confirmed examples and from the corpus as it is, by the risk in `lurescope.l
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.llm.joins import bounded_sample, unused_name
-from lurescope.llm.tasks import batch_function
+from lurescope.llm.tasks import batch_function, slices
 from lurescope.llm.toxicity.features import (
     ENTRIES_TYPE,
     all_features,
@@ -25,6 +25,7 @@ from lurescope.llm.toxicity.features import (
     known_features,
 )
 from lurescope.llm.toxicity.risk import Examples, fit_weights, sigmoid
+from lurescope.models.blocks import Blocks
 from lurescope.operators.ordering import first_per_key
 from lurescope.sources.scratch import checkpoint, stage
 
@@ -33,6 +34,8 @@ DEFAULT_PRIOR = 0.05
 MIN_LIFT, MIN_POSITIVE_DOCUMENTS = 3.0, 2
 # A unit of weight costs as much as missing this share of one confirmed example.
 WEIGHT_PENALTY = 0.002
+# A model is broadcast, at 16 bytes a feature. Training refuses to go beyond this.
+MAX_FEATURES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,14 @@ class ToxicityOptions:
     """The bounds on the training samples, and the share of toxic text in the corpus if known.
 
     Without `class_prior` that share is taken from the rated documents, if some of them are rated
-    clean, and is else `DEFAULT_PRIOR`. The application collects at most `max_entries` densities.
+    clean, and is else `DEFAULT_PRIOR`. Up to `collected_entries` densities are fitted in the
+    application. More stay on the executors, which sum the slopes; the model is the same.
     """
 
     class_prior: float | None = None
     max_positives: int = 4_000
     max_unlabelled: int = 16_000
-    max_features: int = 8_192
-    max_entries: int = 2_000_000
+    collected_entries: int = 2_000_000
     seed: int = 42
 
     def __post_init__(self):
@@ -110,8 +113,8 @@ def _plays(role: str) -> Column:
 
 def _telling_features(
     sample: DataFrame, n_positive: int, n_unlabelled: int, prior: float, options: ToxicityOptions
-) -> pd.Index:
-    """The features that are clearly denser in the positives than in the corpus, the best first.
+) -> tuple[pd.Index, int]:
+    """All features that are clearly denser in the positives than in the corpus, and their entries.
 
     Clearly means that a likelihood-ratio test passes the Bayesian information criterion.
     """
@@ -121,7 +124,7 @@ def _telling_features(
     seen, expected = F.col("seen"), F.col("expected")
     # Not even a feature of toxic texts alone is more than 1 / prior times as dense in them.
     lift = min(MIN_LIFT, (1 + 1 / prior) / 2)
-    best = (
+    telling = checkpoint(
         sample.where(_plays(POSITIVE) | _plays(UNLABELLED))
         .select(*flags, F.inline(entries))
         .groupBy("feature")
@@ -134,12 +137,15 @@ def _telling_features(
         .where((F.col("positives") >= MIN_POSITIVE_DOCUMENTS) & (seen > lift * expected))
         .withColumn("evidence", 2 * (seen * F.ln(seen / expected) - seen + expected))
         .where(F.col("evidence") > math.log(n_positive))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(options.max_features)
-        .toArrow()
+        .select("feature", "entries")
     )
-    fits = np.cumsum(best["entries"].to_numpy()) <= options.max_entries
-    return pd.Index(best["feature"].to_numpy()[fits])
+    n_features, n_entries = telling.agg(F.count("*"), F.sum("entries")).first()
+    if n_features > MAX_FEATURES:
+        raise ValueError(
+            f"{n_positive:,} confirmed texts give {n_features:,} telling features, and a model may "
+            f"have {MAX_FEATURES:,}; lower max_positives"
+        )
+    return pd.Index(np.sort(telling.toArrow()["feature"].to_numpy())), n_entries or 0
 
 
 def _examples(sample: DataFrame, role: str, size: int, vocabulary: pd.Index) -> Examples:
@@ -155,6 +161,30 @@ def _examples(sample: DataFrame, role: str, size: int, vocabulary: pd.Index) ->
     return Examples(size, rows, found["feature"].to_numpy(), found["density"].to_numpy())
 
 
+def _fit(
+    sample: DataFrame, sizes: dict[str, int], vocabulary: pd.Index, prior: float, collect: bool
+) -> tuple[np.ndarray, float]:
+    """Weights and bias for the texts of the two roles in `sizes`, collected or left in tasks."""
+    counts, penalty = np.array([*sizes.values()])[:, None], WEIGHT_PENALTY * prior / sizes[POSITIVE]
+
+    def pack(batch: pa.RecordBatch) -> list[list[Examples]]:
+        texts = (batch["text"].filter(batch[role]) for role in sizes)
+        return [[known_features(part, vocabulary) for part in slices(each)] for each in texts]
+
+    def flagging(block: list[list[Examples]], weights: np.ndarray, bias: float) -> np.ndarray:
+        return [sum(part.flagging(weights, bias) for part in parts) for parts in block] / counts
+
+    if collect:
+        whole = [[_examples(sample, role, size, vocabulary)] for role, size in sizes.items()]
+        return fit_weights(partial(flagging, whole), len(vocabulary), prior, penalty)
+    with Blocks(sample.select("text", *(_plays(role).alias(role) for role in sizes)), pack) as held:
+
+        def in_tasks(weights: np.ndarray, bias: float) -> np.ndarray:
+            return held.sum(partial(flagging, weights=weights, bias=bias))
+
+        return fit_weights(in_tasks, len(vocabulary), prior, penalty)
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -168,7 +198,8 @@ def train_toxicity(
     Labels of 0 are never examples; they only help to estimate the class prior. Other labels, null
     ids and labels without a document are ignored, and of conflicting labels 1 wins. Null and empty
     texts are examples without features, and no text is cut. Rows with the same id count once.
-    Without a positive, or without any telling feature, the model gives every text the class prior.
+    Every telling feature is fitted, however many there are. Without any, or without a positive,
+    the model gives every text the class prior.
     """
     doc_id = F.col(id_column).alias("doc_id")
     texts = docs.select(doc_id, F.col(text).alias("text")).where(F.col("doc_id").isNotNull())
@@ -179,18 +210,13 @@ def train_toxicity(
         F.count_if(_plays(RATED) & (F.col("label") == 0)),
     ).first()
     estimate = (n_rated - n_clean + 0.5) / (n_rated + 1) if n_clean else DEFAULT_PRIOR
-    prior, vocabulary = options.class_prior or estimate, pd.Index([], np.int64)
+    prior, vocabulary, n_entries = options.class_prior or estimate, pd.Index([], np.int64), 0
     if n_positive:
-        vocabulary = _telling_features(sample, n_positive, n_unlabelled, prior, options)
+        vocabulary, n_entries = _telling_features(sample, n_positive, n_unlabelled, prior, options)
     if vocabulary.empty:
         return ToxicityModel(vocabulary, np.zeros(0), math.log(prior / (1 - prior)), prior)
-    weights, bias = fit_weights(
-        _examples(sample, POSITIVE, n_positive, vocabulary),
-        _examples(sample, UNLABELLED, n_unlabelled, vocabulary),
-        len(vocabulary),
-        prior,
-        WEIGHT_PENALTY * prior / n_positive,
-    )
+    sizes = {POSITIVE: n_positive, UNLABELLED: n_unlabelled}
+    weights, bias = _fit(sample, sizes, vocabulary, prior, n_entries <= options.collected_entries)
     return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], bias, prior)
 
 

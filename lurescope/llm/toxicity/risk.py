@@ -10,6 +10,7 @@ Without the `max` a model could push the estimate below zero by memorising the p
 the bracket is negative, the step therefore climbs it back instead of descending the risk.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -31,9 +32,15 @@ class Examples(NamedTuple):
         """Each row's log-odds under a linear model."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.size) + bias
 
-    def weighted_sum(self, row_weights: np.ndarray, width: int) -> np.ndarray:
-        """The sum of the rows, each times its weight."""
-        return np.bincount(self.columns, self.values * row_weights[self.rows], width)
+    def flagging(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        """The rows' summed probability of being toxic, then its slopes by the bias and the weights.
+
+        These sums are all that the risk needs, and they add up over any division of the rows.
+        """
+        flagged = sigmoid(self.margins(weights, bias))
+        slopes = flagged * (1 - flagged)
+        by_weight = np.bincount(self.columns, self.values * slopes[self.rows], len(weights))
+        return np.concatenate([[flagged.sum(), slopes.sum()], by_weight])
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -43,37 +50,33 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def risk_slopes(
     positive: np.ndarray, unlabelled: np.ndarray, prior: float
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The risk of the given margins, and the slope to descend for each of them.
+) -> tuple[float, np.ndarray]:
+    """The risk, given the mean `flagging` of both samples, and the slopes to descend.
 
     The loss is the probability given to the wrong class. Being bounded, it lets a model give up on
     a mislabelled example, where log loss would bend it toward false alarms.
     """
-    flagged, flagged_unlabelled = sigmoid(positive), sigmoid(unlabelled)
-    positive_risk = prior * (1 - flagged.mean())
-    negative_risk = flagged_unlabelled.mean() - prior * flagged.mean()
-    on_positive = prior * flagged * (1 - flagged) / len(positive)
-    on_unlabelled = flagged_unlabelled * (1 - flagged_unlabelled) / len(unlabelled)
-    if negative_risk < 0:
-        return positive_risk, on_positive, -on_unlabelled
-    return positive_risk + negative_risk, -2 * on_positive, on_unlabelled
+    positive_risk, negative = prior * (1 - positive[0]), unlabelled - prior * positive
+    if negative[0] < 0:
+        return positive_risk, -negative[1:]
+    return positive_risk + negative[0], negative[1:] - prior * positive[1:]
 
 
 def fit_weights(
-    positive: Examples, unlabelled: Examples, width: int, prior: float, penalty: float
+    mean_flagging: Callable[[np.ndarray, float], np.ndarray],
+    width: int,
+    prior: float,
+    penalty: float,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the risk plus `penalty` times the sum of the weights.
 
-    Weights are kept from going negative, so that no harmless wording can offset an insult.
+    `mean_flagging` gives a row for the positives and one for the unlabelled texts. Weights are kept
+    from going negative, so that no harmless wording can offset an insult.
     """
     weights, bias = np.zeros(width), np.array([np.log(prior / (1 - prior))])
     optimiser = Adam(weights, bias)
     for step in range(STEPS):
-        margins = positive.margins(weights, bias[0]), unlabelled.margins(weights, bias[0])
-        _, on_positive, on_unlabelled = risk_slopes(*margins, prior)
-        slope = positive.weighted_sum(on_positive, width) + penalty
-        slope += unlabelled.weighted_sum(on_unlabelled, width)
-        rate = LEARNING_RATE * (1 - step / STEPS)
-        optimiser.step(rate, slope, on_positive.sum() + on_unlabelled.sum())
+        _, slopes = risk_slopes(*mean_flagging(weights, bias[0]), prior)
+        optimiser.step(LEARNING_RATE * (1 - step / STEPS), slopes[1:] + penalty, slopes[0])
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])

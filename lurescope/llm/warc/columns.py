@@ -18,7 +18,7 @@ DEFAULT_SCHEMA = (
     "http_headers map<string,string>, payload binary"
 )
 HTTP_PREFIX = "http_"
-BODY_COLUMNS = ("payload", "decoded_payload")
+BODY_COLUMNS = ("payload", "decoded_payload", "decoding")
 BLOCK_COLUMNS = ("http_status", "http_headers", *BODY_COLUMNS)
 PLACE_COLUMNS = ("path", "offset")
 ALL_HEADERS = "headers"
@@ -61,7 +61,7 @@ def _number(text: str | None, bits: int) -> int | None:
     return number if number is not None and -(2 ** (bits - 1)) <= number < 2 ** (bits - 1) else None
 
 
-def value_reader(column: pa.Field, path: str, max_decoded: int) -> Callable[[Message], object]:
+def value_reader(column: pa.Field, path: str) -> Callable[[Message], object]:
     """How to get a column of the records in the file `path`, reading no more than it needs."""
     fixed = {
         "path": lambda message: path,
@@ -70,7 +70,8 @@ def value_reader(column: pa.Field, path: str, max_decoded: int) -> Callable[[Mes
         "http_status": lambda message: message.head.status,
         "http_headers": lambda message: message.head.fields,
         "payload": lambda message: message.payload,
-        "decoded_payload": lambda message: message.decoded_payload(max_decoded),
+        "decoded_payload": lambda message: message.decoded[0],
+        "decoding": lambda message: message.decoded[1].value,
     }
     fields_of = fixed["http_headers" if column.name.startswith(HTTP_PREFIX) else ALL_HEADERS]
     name = header_name(column.name).lower()

@@ -3,6 +3,7 @@
 import io
 import re
 import zlib
+from enum import StrEnum, auto
 from functools import cached_property
 from typing import NamedTuple
 
@@ -21,7 +22,16 @@ _STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})\b")
 _CHUNK_LINE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(;[^\n]*)?\r?\n")
 
 
-def _unchunked(body: bytes) -> bytes | None:
+class Decoding(StrEnum):
+    """Whether a body could be had without its chunking and compression, and if not, why."""
+
+    OK = auto()
+    DAMAGED = auto()
+    TOO_LARGE = auto()
+    UNKNOWN_CODING = auto()
+
+
+def _unchunked(body: bytes) -> bytes | Decoding:
     stream, chunks = io.BytesIO(body), []
     while line := _CHUNK_LINE.fullmatch(stream.readline()):
         size = int(line[1], 16)
@@ -30,30 +40,34 @@ def _unchunked(body: bytes) -> bytes | None:
         chunks.append(stream.read(size))
         if stream.readline() not in (CRLF, b"\n"):
             break
-    return None
+    return Decoding.DAMAGED
 
 
-def _inflated(body: bytes, framing: int, max_bytes: int) -> bytes | None:
-    """All compressed members of a body; None if one is damaged or they exceed `max_bytes`."""
+def _inflated(body: bytes, framing: int, max_bytes: int) -> bytes | Decoding:
+    """All compressed members of a body, unless one is damaged or they exceed `max_bytes`."""
     members, room = [], max_bytes
     while body:
         inflater = zlib.decompressobj(framing)
         try:
             members.append(inflater.decompress(body, room + 1))
         except zlib.error:
-            return None
+            return Decoding.DAMAGED
         room -= len(members[-1])
-        if room < 0 or not inflater.eof:
-            return None
+        if room < 0:
+            return Decoding.TOO_LARGE
+        if not inflater.eof:
+            return Decoding.DAMAGED
         body = inflater.unused_data
     return b"".join(members)
 
 
-def _undone(coding: str, body: bytes, max_bytes: int) -> bytes | None:
+def _undone(coding: str, body: bytes, max_bytes: int) -> bytes | Decoding:
     if coding == "chunked":
         return _unchunked(body)
-    attempts = (_inflated(body, framing, max_bytes) for framing in FRAMINGS.get(coding, ()))
-    return next((plain for plain in attempts if plain is not None), None)
+    if coding not in FRAMINGS:
+        return Decoding.UNKNOWN_CODING
+    attempts = (_inflated(body, framing, max_bytes) for framing in FRAMINGS[coding])
+    return next((plain for plain in attempts if plain is not Decoding.DAMAGED), Decoding.DAMAGED)
 
 
 class Head(NamedTuple):
@@ -67,8 +81,8 @@ class Head(NamedTuple):
 class Message:
     """The block of a record, read as far as it is asked for. Valid until the next record."""
 
-    def __init__(self, record: Record):
-        self.record = record
+    def __init__(self, record: Record, max_decoded: int = MAX_DECODED_BYTES):
+        self.record, self.max_decoded = record, max_decoded
 
     @cached_property
     def head(self) -> Head:
@@ -89,14 +103,14 @@ class Message:
         """The body as it was sent, or the whole block if that has no head."""
         return self.head.left_over + self.record.read_block()
 
-    def decoded_payload(self, max_bytes: int = MAX_DECODED_BYTES) -> bytes | None:
-        """The body without chunking and compression, and never a part of it.
-
-        None if a coding is unknown or damaged, or if the body inflates beyond `max_bytes`.
-        """
+    @cached_property
+    def decoded(self) -> tuple[bytes | None, Decoding]:
+        """The body without chunking and compression, never a part of it, and how that went."""
         fields, body = self.head.fields or {}, self.payload
         applied = f"{fields.get('content-encoding', '')},{fields.get('transfer-encoding', '')}"
         for coding in reversed(re.findall(r"[^,\s]+", applied.lower())):
             if body and coding != "identity":
-                body = _undone(coding, body, max_bytes)
-        return body
+                body = _undone(coding, body, self.max_decoded)
+            if isinstance(body, Decoding):
+                return None, body
+        return body, Decoding.OK

@@ -98,7 +98,8 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
 
     `payload_bytes` and `payload_digest` (SHA-256 in hex) are measured on the stored bytes, not
     taken from headers. A revisit gets those of the response whose page it `refers_to`; all three
-    are null if that response is not in the folder.
+    are null if that response is not in the folder. A record that was written twice is listed twice,
+    and a folder without archives gives no rows.
     """
     records = read_warc(spark, path, PAGE_RECORDS, F.col("record_type").isin(RESPONSE, REVISIT))
     is_response = F.col("record_type") == RESPONSE

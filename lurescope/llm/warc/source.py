@@ -107,12 +107,11 @@ class WarcReader(DataSourceReader):
     def _rows(self, part: FileRange, schema: pa.Schema) -> Iterator[dict]:
         """The wanted records of a file range."""
         system, _ = locate(self.path)
-        get = {
-            field.name: columns.value_reader(field, part.path, self.max_decoded) for field in schema
-        }
+        get = {field.name: columns.value_reader(field, part.path) for field in schema}
         with io.BufferedReader(system.open_input_file(part.path), BUFFER_BYTES) as file:
             try:
-                for message in map(Message, read_records(file, *part.on_record_bounds(system))):
+                for record in read_records(file, *part.on_record_bounds(system)):
+                    message = Message(record, self.max_decoded)
                     if all(columns.holds(test, get[name](message)) for name, test in self.filters):
                         yield {name: value_of(message) for name, value_of in get.items()}
             except (DamagedArchive, zlib.error) as error:
@@ -218,6 +217,8 @@ def register(spark: SparkSession) -> None:
     """
     prepare_tasks(spark)
     spark.conf.set(PUSHDOWN_SETTING, "true")
+    # Spark looks a format up in the calling thread's active session, and a new thread has none.
+    spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 
@@ -234,7 +235,8 @@ def read_warc(
     record or its HTTP message, such as `warc_ip_address string` or `http_content_type string`; a
     field that is absent, or no number where one is asked for, is null. `payload` is the body as it
     was sent, and `decoded_payload binary` is that without chunking and compression, or null if it
-    cannot be had whole. Without these two no body is read at all.
+    cannot be had whole. `decoding string` tells which: `ok`, `damaged`, `too_large` or
+    `unknown_coding`. Without these three no body is read at all.
 
     What `where` asks of header fields and of `http_status` is pushed down, and tested before a body
     is touched. A damaged file fails the job by name and place, and is never read in part. A folder
