@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 from lurescope.llm.joins import bounded_sample
 from lurescope.llm.neighbours.distances import as_matrix, nearest
 from lurescope.llm.neighbours.tiles import in_tiles
-from lurescope.llm.neighbours.tree import (
-    BASE,
-    MAX_SAMPLE_VALUES,
-    IndexOptions,
-    PartitionTree,
-    grow_tree,
-)
+from lurescope.llm.neighbours.tree import MAX_SAMPLE_VALUES, IndexOptions, PartitionTree, grow_tree
 from lurescope.operators.joins import broadcast_if_small
 from lurescope.sources.scratch import checkpoint, stage
 from lurescope.sources.tables import empty_table
@@ -75,7 +69,7 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _without_late_copies(rows: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
-    """In the `crowded` parts, leave out the copies of a vector that `k` others would always beat."""
+    """In the `crowded` parts, leave out the copies of a vector that `k` others always beat."""
     if crowded.isEmpty():
         return rows
     crowded = broadcast_if_small(crowded.select("part").distinct())
@@ -107,7 +101,7 @@ class LearnedIndex:
     def trial_sample(self, queries: DataFrame) -> DataFrame:
         """So few of the queries that they can be broadcast and compared with all rows."""
         size = min(TRIAL_QUERIES, max(1, MAX_SAMPLE_VALUES // self.dimension))
-        return bounded_sample(queries.select("vec_id", "vector"), "vec_id", size, ~self.options.seed)
+        return bounded_sample(queries["vec_id", "vector"], "vec_id", size, ~self.options.seed)
 
     def true_neighbours(self, trial: DataFrame, k: int) -> DataFrame:
         """The `MATCHES` of a `trial_sample` by brute force, in one pass over all rows."""
@@ -125,10 +119,9 @@ class LearnedIndex:
         A neighbour needs as many as the latest turn of a part on its path. Without any neighbours
         to go by, all parts of a router are probed.
         """
-        path = F.array(*(F.expr(f"part div {BASE**up}") for up in range(len(self.tree.levels) + 1)))
         truth = self.true_neighbours(trial, k)
         needed, width = math.ceil(target_recall * truth.count()), self.options.max_parts
-        steps = truth.select("query_id", "rank", "part", F.explode(path))
+        steps = truth.select("query_id", "rank", "part", F.explode(self.tree.path_to("part")))
         steps = steps.toDF("vec_id", "rank", "home", "part")
         while needed:
             beams = reduce(DataFrame.unionByName, self.tree.beams(trial, width))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurescope.llm.joins import bounded_sample
@@ -145,6 +145,10 @@ class PartitionTree:
     levels: tuple[DataFrame, ...]
     block_rows: int
 
+    def path_to(self, part: str) -> Column:
+        """An array with the part in the named column and all the parts above it."""
+        return F.array(*(F.expr(f"{part} div {BASE**up}") for up in range(len(self.levels) + 1)))
+
     def beams(self, queries: DataFrame, width: int) -> list[DataFrame]:
         """Level by level, the `width` most probable parts of stored queries, each with its `turn`.
 

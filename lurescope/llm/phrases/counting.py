@@ -109,8 +109,8 @@ def frequent_phrases(
 
     `n_owned` is the sum of `owned` over the stored `dictionary`, which is read three times.
     """
-    n_buckets = max(math.ceil(n_owned / WORDS_PER_BUCKET), shuffle_partitions(dictionary.sparkSession))
-    counter = _HashCounter(n_buckets, min_count)
+    n_buckets = math.ceil(n_owned / WORDS_PER_BUCKET)
+    counter = _HashCounter(max(n_buckets, shuffle_partitions(dictionary.sparkSession)), min_count)
 
     def words_and_pairs(chunks: Chunks) -> Iterator[tuple[int, np.ndarray]]:
         for length in (1, 2):

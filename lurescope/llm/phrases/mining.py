@@ -59,7 +59,9 @@ def _not_nested(candidates: DataFrame, options: PhraseOptions) -> DataFrame:
 def _weakest_cuts(candidates: DataFrame, counts: DataFrame, max_words: int) -> DataFrame:
     """Each candidate with the `l`, `r` and Dice `score` of the cut that holds together least."""
     cuts = (
-        F.struct(F.lit(k).alias("k"), _words(0, k).alias("head"), _words(k, max_words).alias("rest"))
+        F.struct(
+            F.lit(k).alias("k"), _words(0, k).alias("head"), _words(k, max_words).alias("rest")
+        )
         for k in range(1, max_words)
     )
     return (

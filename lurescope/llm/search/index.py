@@ -33,7 +33,8 @@ SHARD_BYTES = 32 * 1024 * 1024
 QUERY_BLOCK_BYTES = 16 * 1024 * 1024
 
 POSTINGS = (
-    "m bigint, piece bigint, term string, tf int, n_docs int, docs array<int>, doc_ids array<bigint>"
+    "m bigint, piece bigint, term string, tf int, n_docs int, "
+    "docs array<int>, doc_ids array<bigint>"
 )
 HITS = "item_id bigint, doc_id bigint, score bigint"
 _TERM_OVERHEAD_BYTES = 64
@@ -49,7 +50,7 @@ def _terms(texts: pa.Array) -> pa.Array:
 
 
 def _invert(segment: pa.Table) -> pa.Table:
-    """A segment as `POSTINGS`. `docs` are places in the `doc_ids` of its row with the empty term."""
+    """A segment as `POSTINGS`. `docs` are places in the `doc_ids` of the row without a term."""
     words = Words.of(segment["text"].combine_chunks(), AT_PUNCTUATION)
     terms = words.strings().dictionary_encode()
     cells = terms.indices.to_numpy().astype(np.int64) * len(segment) + words.starts.rows
@@ -99,8 +100,8 @@ class LexicalIndex:
         asked = checkpoint(asked.groupBy("item_id", "term").agg(F.count("*").alias("repeats")))
         size = asked.agg(F.sum(F.octet_length("term") + _TERM_OVERHEAD_BYTES)).first()[0] or 0
         n_blocks = math.ceil(size / QUERY_BLOCK_BYTES)
-        blocks = (asked.where(F.pmod(F.xxhash64("item_id"), n_blocks) == i) for i in range(n_blocks))
-        hits = (self._hits(block, k) for block in blocks)
+        block = F.pmod(F.xxhash64("item_id"), n_blocks)
+        hits = (self._hits(asked.where(block == i), k) for i in range(n_blocks))
         rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
         return (
             reduce(DataFrame.union, hits, empty_table(spark, HITS))

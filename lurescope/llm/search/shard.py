@@ -36,7 +36,8 @@ class Shard:
         self.ids = Ragged.of_lists(rows["doc_ids"].take(lists).combine_chunks())
         self.term, self.segment = term[runs], segment[runs]
         docs = Ragged.of_lists(rows["docs"].take(runs).combine_chunks())
-        self.docs = docs.with_values(docs.values + self.ids.offsets[self.segment].repeat(docs.lengths))
+        firsts = self.ids.offsets[self.segment].repeat(docs.lengths)
+        self.docs = docs.with_values(firsts + docs.values)
 
         width = tf.max() + 1
         pairs, pair = np.unique(stratum[runs] * width + tf[runs], return_inverse=True)

@@ -94,7 +94,7 @@ def _main_texts(rows: pa.StructArray) -> pa.Array:
 
 
 def _by_host(pages: DataFrame, id_column: str, url: str, html: str) -> DataFrame:
-    """Add each page's `host` and a hash that stands for the `page`. Without a host it is its own."""
+    """Add a hash that stands for the `page`, and its `host`. Without one it is its own host."""
     pages = pages.select(id_column, url, html).toDF("page_id", "url", "html")
     page, host = F.xxhash64("page_id", "url", "html"), F.lower(F.regexp_extract("url", _HOST, 1))
     host = F.when(host != "", host).otherwise(F.concat(F.lit("/"), page))

@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lurescope.llm.tables import SCHEMAS
-from tests.support import table
+from tests.support import arrow_table, table
 
 SYLLABLES = "ka lo mi ten su ra ve do nil é po ber".split()
 RUDE_WORDS = "zorkface glumbrain snivelwort".split()
@@ -41,6 +42,15 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for i, letter in enumerate(one, 1):
+        above, row = row, [i]
+        for j, other_letter in enumerate(other):
+            row.append(min(row[j] + 1, above[j + 1] + 1, above[j] + (letter != other_letter)))
+    return row[-1]
+
+
 AWKWARD_TEXTS = [
     None,
     "",
@@ -63,3 +73,9 @@ def documents(spark, texts, sources=None, ids=None):
 
 def with_clashing_columns(rows):
     return rows.withColumns({name: F.lit("mine") for name in [*CLASHING_NAMES, "odd.name"]})
+
+
+def write_corpus(folder, **tables) -> str:
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
+    return str(folder)

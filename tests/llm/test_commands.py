@@ -55,3 +55,17 @@ def test_neighbours(spark, small_dir, out_dir):
     vectors = f"{small_dir}/embeddings.parquet"
     run("neighbours", vectors=vectors, queries=vectors, out=out_dir, k=2)
     assert {row.rank for row in spark.read.parquet(out_dir).collect()} == {1, 2}
+
+
+def test_from_pages_to_a_searchable_index_and_phrases(spark, small_dir, tmp_path):
+    pages, at = f"{small_dir}/pages.parquet", lambda name: str(tmp_path / name)
+    run("templates", pages=pages, out=at("templates"))
+    run("extract", pages=pages, templates=at("templates"), out=at("texts"))
+    texts = spark.read.parquet(at("texts")).where("length(text) > 500").dropDuplicates(["text"])
+    named = texts.selectExpr("page_id AS doc_id", "page_id AS item_id", "'xx' AS lang", "text")
+    named.write.parquet(at("docs"))
+    run("invert", docs=at("docs"), out=at("index"))
+    run("search", postings=at("index"), items=at("docs"), out=at("hits"), k=3)
+    run("phrases", docs=at("docs"), out=at("phrases"), min_count=3, top=5)
+    assert spark.read.parquet(at("hits")).where("item_id = doc_id").count() == texts.count() > 0
+    assert spark.read.parquet(at("phrases")).count() == 5

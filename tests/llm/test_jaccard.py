@@ -15,7 +15,14 @@ from lurescope.llm.jaccard.segments import Similarity
 from lurescope.llm.ragged import Ragged
 from lurescope.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.brute_force import Tables, pick
-from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import assert_same_rows, records, setting, table
 
 
@@ -84,20 +91,27 @@ def test_large_groups_of_exact_and_near_copies(spark):
     assert_same_rows(records(found), every_pair(dict(enumerate(texts)), Similarity()))
 
 
-def test_components_alone_spare_a_crowd_of_near_copies_most_visits(spark, monkeypatch):
-    draw, visits, verify = random.Random(3), [], tiles.Tiling._verify
-    base = prose(draw, 150)
-    texts = [edited(draw, base, 1 if i % 40 else 7) + f" tail{i}" for i in range(400)]
+@pytest.fixture
+def visits(monkeypatch):
+    """For each time that tiles are verified, the visiting set of every visit."""
+    noted, verify = [], tiles.Tiling._verify
 
-    def counting_visits(tiling, planned, homes):
-        visits.append(planned.count())
+    def noting_visits(tiling, planned, homes):
+        noted.append(planned.toArrow()["set_id"].to_numpy())
         return verify(tiling, planned, homes)
 
-    monkeypatch.setattr(tiles.Tiling, "_verify", counting_visits)
+    monkeypatch.setattr(tiles.Tiling, "_verify", noting_visits)
+    return noted
+
+
+def test_components_alone_spare_a_crowd_of_near_copies_most_visits(spark, visits):
+    draw = random.Random(3)
+    base = prose(draw, 150)
+    texts = [edited(draw, base, 1 if i % 40 else 7) + f" tail{i}" for i in range(400)]
     found = join.similar_documents(documents(spark, texts), count_links=False, block_bytes=10_000)
     expected = every_pair(dict(enumerate(texts)), Similarity())
     assert_same_rows(records(found), [pick(row, " ".join(found.columns)) for row in expected])
-    assert len(visits) == 2 and sum(visits) < 8 * len(texts)
+    assert len(visits) == 2 and sum(map(len, visits)) < 8 * len(texts)
 
 
 def test_a_shared_passage_alone_contests_few_sets(spark):
@@ -160,4 +174,16 @@ def test_an_empty_table(spark):
 def test_query(spark, medium_dir):
     texts = {row["doc_id"]: row["text"] for row in Tables(medium_dir).documents}
     found = records(queries.jaccard_components(spark, medium_dir))
-    assert_same_rows(found, every_pair(texts, Similarity(4, 85)))
+    expected = every_pair(texts, Similarity(4, 85))
+    assert_same_rows(found, [pick(row, "doc_id n_shingles component_id") for row in expected])
+
+
+def test_the_visits_of_the_query_grow_linearly_with_a_crowd(spark, visits, monkeypatch, tmp_path):
+    """Two crowds of 10 and of 40 blocks. If all blocks met, each set would make as many visits."""
+    small, large = (prose(random.Random(seed), 150) for seed in (1, 2))
+    rows = [(i, f"{small if i < 100 else large} tail{i}", None, None, None) for i in range(500)]
+    monkeypatch.setattr(tiles, "SETS_PER_BLOCK", 10)
+    found = queries.jaccard_components(spark, write_corpus(tmp_path, documents=rows)).collect()
+    assert [row.component_id for row in sorted(found)] == [0] * 100 + [100] * 400
+    in_small, in_large = np.bincount(np.concatenate(visits) >= 100)
+    assert in_large < 5 * in_small and in_large <= 3 * 400

@@ -57,7 +57,7 @@ def mined(spark, rows, options):
 
 
 def babble(draw, n_words):
-    words = ["a", "B", "b", "É", "new york", "as well as", "x\xa0y", "\x00", "z.", "q,", "\t", "\r"]
+    words = ["a", "B", "b", "É", "old town", "so as to", "x\xa0y", "\x00", "z.", "q,", "\t", "\r"]
     return " ".join(draw.choices(words, k=n_words))
 
 

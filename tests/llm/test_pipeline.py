@@ -1,21 +1,24 @@
 """The stages from raw documents to batches, on a corpus with planted faults."""
 
 import random
+from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from lurescope.llm.tables import SCHEMAS, read_table
+from lurescope.llm import queries
+from lurescope.llm.tables import read_table
+from lurescope.llm.tokens.coding import decode_ids
 from lurescope.sources.scratch import stage
-from tests.llm.corpus import edited, insulting, junk, prose, with_clashing_columns
-from tests.support import arrow_table
-
-
-def write_corpus(folder, documents, labels):
-    for name, rows in (("documents", documents), ("labels", labels)):
-        pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
-    return str(folder)
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    edited,
+    insulting,
+    junk,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 
 
 @pytest.fixture
@@ -33,7 +36,7 @@ def planted(spark, tmp_path):
     documents = [(i, text, None, [None, "a", "b"][i % 3], None) for i, (_, text) in enumerate(rows)]
     labels = [(i, int(kind != "junk"), int(kind == "toxic")) for i, (kind, _) in enumerate(rows)]
     ids = {kind: {i for i, row in enumerate(rows) if row[0] == kind} for kind in kinds}
-    return write_corpus(tmp_path, documents + documents[:1], labels[::2]), ids
+    return write_corpus(tmp_path, documents=documents + documents[:1], labels=labels[::2]), ids
 
 
 def test_each_stage_drops_its_own_kind_and_nothing_else(spark, planted):
@@ -49,5 +52,53 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, planted):
     assert docs.where("doc_id = 0").count() == 2 and docs.where("piece > 0").count() > 0
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_classifier", {-1, -2, -3}),
+        ("toxicity", {-7, "rude"}),
+        ("ngram_jaccard_join", {-5}),
+    ],
+)
+def test_a_filtering_stage_alone_on_awkward_rows(spark, planted, tmp_path_factory, name, dropped):
+    draw = random.Random(5)
+    tied, rude = prose(draw, 200), insulting(draw, 100)
+    cases = [(-1, None), (-2, ""), (-3, " \n"), (-4, prose(draw, 20_000)), (-5, tied), (-6, tied)]
+    cases += [(-6, tied), (-7, rude), ("null", None), ("tied", tied), ("rude", rude)]
+    rows = [(key if type(key) is int else None, text, None, None, -1) for key, text in cases]
+    folders = planted[0], write_corpus(tmp_path_factory.mktemp("awkward"), documents=rows)
+    usual, awkward = (read_table(spark, folder, "documents") for folder in folders)
+    docs = with_clashing_columns(usual.union(awkward))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, planted[0])
+    assert kept.columns == docs.columns
+    assert Counter(row[:5] for row in kept.where("n_chars = -1").collect()) == Counter(
+        row for row, (key, _) in zip(rows, cases) if key not in dropped
+    )
+
+
+def test_the_plan_for_awkward_rows_is_filled_by_ids_that_decode_to_the_texts(spark, tmp_path):
+    cases = [*enumerate(AWKWARD_TEXTS), (3, "one"), (None, "two"), (None, "six"), (None, None)]
+    folder = write_corpus(tmp_path, documents=[(*case, None, None, None) for case in cases])
+    docs = with_clashing_columns(read_table(spark, folder, "documents"))
+    plan = corpus_pipeline.pack(spark, docs, folder)
+    places = plan.select("batch_id", "slot", "doc_id", "piece", "n_tokens").collect()
+    sequences = (
+        queries.filled_token_batches(spark, folder)
+        .selectExpr("*", "posexplode(lengths) AS (slot, n_tokens)")
+        .selectExpr(
+            *("batch_id", "slot", "doc_ids[slot] AS doc_id", "pieces[slot] AS piece", "n_tokens"),
+            "slice(input_ids[slot], 1, n_tokens) AS token_ids",
+        )
+    )
+    filled = sorted(decode_ids(sequences).collect(), key=lambda row: row.piece)
+    empty = [(None, None, doc_id, 0, 0) for doc_id, text in cases if not text]
+    assert Counter(map(tuple, places)) == Counter([*empty, *(row[:5] for row in filled)])
+    longest = len(AWKWARD_TEXTS) - 1
+    texts = [row.decoded for row in filled if row.doc_id != longest]
+    texts.append(b"".join(row.decoded for row in filled if row.doc_id == longest))
+    assert sorted(texts) == sorted(text.encode() for _, text in cases if text)
+
+
 def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
+    folder = write_corpus(tmp_path, documents=[], labels=[])
+    assert corpus_pipeline.run(spark, folder).collect() == []

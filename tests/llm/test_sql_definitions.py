@@ -3,13 +3,11 @@
 import random
 
 import duckdb
-import pyarrow.parquet as pq
 import pytest
 
 from lurescope.llm import queries, sql
-from lurescope.llm.tables import SCHEMAS
-from tests.llm.corpus import AWKWARD_TEXTS
-from tests.support import arrow_table, assert_same_rows, records
+from tests.llm.corpus import AWKWARD_TEXTS, write_corpus
+from tests.support import assert_same_rows, records
 
 FRAGMENTS = [
     *["a ", "a ", "b ", "a b c d e ", "\n", "\r\n", "\x0b", "\xa0", "#", "<é>", "😀", "-", "K"],
@@ -29,9 +27,7 @@ def spliced_dir(spark, tmp_path_factory):
         "benchmark": list(enumerate(texts[::50])),
         "pages": [(-i, urls[i % 3], html) for i, html in enumerate(pages)],
     }
-    for name, rows in tables.items():
-        pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
-    return str(folder)
+    return write_corpus(folder, **tables)
 
 
 @pytest.mark.parametrize("data", ["small_dir", "spliced_dir"])

@@ -28,7 +28,8 @@ def boxes(draw, title, body):
         for _ in range(draw.randrange(6))
     )
     return (
-        f"<body class=p{draw.random()}><div class=q>{BLURB}</div><div class=r>{prose(draw, 12)}</div>"
+        f"<body class=p{draw.random()}><div class=q>{BLURB}</div>"
+        f"<div class=r>{prose(draw, 12)}</div>"
         f"<div class='s-{draw.randrange(99)} t{title[0]}'><h1>{title}</h1>{body}<p>{PLEA}</p>"
         f"<div class=u>Posted by {prose(draw, 2)}</div>{comments}</div>"
     )
@@ -63,7 +64,8 @@ def site(layouts, n_pages, seed=0):
         blocks = [prose(draw, draw.choice([1, 30, 90])) for _ in range(draw.randint(1, 6))]
         blocks += [QUOTE, "1 < 2 & 'é'"] * (i % 3 == 0)
         title = prose(draw, 4)
-        body = "".join(f"<p>\n {html.escape(each).replace(' ', '  <i></i>', 1)}</p>" for each in blocks)
+        marked = (html.escape(each).replace(" ", "  <i></i>", 1) for each in blocks)
+        body = "".join(f"<p>\n {each}</p>" for each in marked)
         url = f"https://{'-'.join(each.__name__ for each in layouts)}.test/{i}"
         page = layouts[i % len(layouts)](draw, title, body)
         pages.append((url, page, "\n\n".join([title, *blocks])))
@@ -100,7 +102,8 @@ def test_classes_are_the_tokens_with_equal_occurrence_vectors(templates):
     (host,) = templates.where("host = 'boxes.test'").collect()
     for entry in host.template:
         found[entry.class_id].add(entry.token)
-    assert host.n_pages == 40 and sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+    assert host.n_pages == 40
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
 def test_a_class_must_keep_its_order_and_its_gap():

@@ -174,6 +174,9 @@ def test_a_body_is_decoded_whole_or_not_at_all(spark, tmp_path):
     schema = "payload binary, decoded_payload binary"
     found = read_warc(spark, str(tmp_path), schema, maxDecodedBytes=1000).collect()
     assert found == [(b"HTTP/1.1 200\r\nA: b",) * 2, *(case[1:] for case in cases)]
+    schema, where = "decoding string", "decoding != 'ok'"
+    failed = read_warc(spark, str(tmp_path), schema, where, maxDecodedBytes=1000).collect()
+    assert failed == [("too_large",), ("damaged",), ("unknown_coding",), ("damaged",)]
 
 
 def test_http_columns_are_written_into_the_response(spark, out_dir):
