@@ -198,7 +198,7 @@ class _Stack:
 
 
 def match_tags(markup: str | None) -> Page:
-    """The elements and text of a page. Comments, scripts, styles and a cut last tag are left out."""
+    """The elements and text of a page, without comments, scripts, styles and a cut last tag."""
     stack, parts = _Stack(), _TAG.split(markup or "")
     page = stack.page
     if parts[0]:

@@ -6,13 +6,14 @@ Text Features" (2010). Only the matching of tags needs Python; blocks are chosen
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.elements import CONTROLS, Page, match_tags
+from lurescope.functions.elements import BLOCKS, CONTROLS, Block, Page, match_tags
 from lurescope.functions.strings import once
 from lurescope.session import ship_package
 
@@ -28,64 +29,84 @@ _FURNITURE_NAME = re.compile(
     r"(?i)(?<!\S)(?:cookie|consent|sidebar|footer|menu|navbar|navigation|topbar|breadcrumb|related"
     r"|advert|contentinfo)"
 )
+_HIDDEN = re.compile(r"""(?i)display\s*:\s*none|visibility\s*:\s*hidden|(?:^|["'])\s+hidden\b""")
 _LEGAL_NOTICE = r"(?i)^(©|\(c\)|copyright\b)|all rights reserved|\b(we use|uses) cookies"
 _LONGEST_NOTICE = 400
 
 _REGIONS = ("main", "article", "header")
 _BLOCKS_TYPE = (
-    "array<struct<text:string,link_length:int,main:boolean,article:boolean,header:boolean>>"
+    "array<struct<place:int,text:string,link_length:int,"
+    "furniture:boolean,main:boolean,article:boolean,header:boolean>>"
 )
 _BLOCK = pa.struct(
-    {"text": pa.string(), "link_length": pa.int32(), **dict.fromkeys(_REGIONS, pa.bool_())}
+    {"place": pa.int32(), "text": pa.string(), "link_length": pa.int32()}
+    | dict.fromkeys(("furniture", *_REGIONS), pa.bool_())
 )
 
 
-def _furniture(page: Page) -> list[bool]:
-    """For each element, whether it lies in a control, or in a menu, sidebar or the like.
+def _lengths(page: Page, blocks: Iterable[Block], links: bool = False) -> list[int]:
+    """For each element, the length of those of the blocks that it holds, with or without links."""
+    own = [0] * len(page.names)
+    for block in blocks:
+        own[block.element] += len(block.text) - (0 if links else block.link_length)
+    return page.totals(own)
 
-    What looks like furniture may be the frame of the page, or lack its end tag. So an element that
-    holds `main` stays. One with most of the prose stays too, unless all the signs are against it:
-    it is closed, and it is either semantic furniture or a lesser box away from any article.
+
+def _is_suspect(page: Page, element: int) -> bool:
+    """Whether an element is a box with the name of furniture, or a block that is hidden."""
+    name, attributes = page.names[element], page.attributes[element]
+    if not attributes or name not in BLOCKS:
+        return False
+    is_named = name in _BOXES and _FURNITURE_NAME.search(page.labels(element))
+    return bool(is_named or _HIDDEN.search(attributes))
+
+
+def _furniture(page: Page, blocks: list[Block]) -> list[bool]:
+    """For each element, whether it lies in a menu, a sidebar, a hidden box or the like.
+
+    What looks like furniture may be the frame of the page, or lack its end tag. So nothing goes
+    that holds `main`. Semantic furniture stays if it is unclosed and has most of the prose. Of the
+    rest, a suspect box stays if it has the article, or most of the prose and some sign of a frame.
     """
-    names = page.names
-    controls = page.within([name in CONTROLS for name in names])
-    suspects = [
-        element
-        for element, name in enumerate(names)
-        if name in _FURNITURE or name in _BOXES and _FURNITURE_NAME.search(page.labels(element))
-    ]
-    if not suspects:
-        return controls
-
-    def holding(*wanted: str) -> list[int]:
-        return page.totals([name in wanted and not hidden for name, hidden in zip(names, controls)])
-
-    text, prose = [0] * len(names), [0] * len(names)
-    for block in page.blocks(controls):
-        text[block.element] += len(block.text)
-        prose[block.element] += len(block.text) - block.link_length
-    text, prose = page.totals(text), page.totals(prose)
-    mains, articles = holding("main"), holding("article", "h1")
+    names, elements, prose = page.names, range(len(page.names)), _lengths(page, blocks)
+    mains, titles = (
+        page.totals([names[i] == wanted and prose[i] > 0 for i in elements])
+        for wanted in ("main", "h1")
+    )
+    stays = [mains[i] or not page.closed[i] and 2 * prose[i] > prose[0] for i in elements]
+    gone = page.within([names[i] in _FURNITURE and not stays[i] for i in elements])
+    suspect = [not (gone[i] or stays[i]) and _is_suspect(page, i) for i in elements]
+    if not any(suspect):
+        return gone
+
+    text, rest = _lengths(page, blocks, True), [each for each in blocks if not gone[each.element]]
+    in_suspect = page.within(suspect)
     in_article = page.within([name in ("main", "article") for name in names])
-    for box in suspects:
-        is_central = articles[box] or in_article[box] or 2 * text[box] > text[0]
-        may_be_content = not page.closed[box] or names[box] in _BOXES and is_central
-        controls[box] |= not (mains[box] or may_be_content and 2 * prose[box] > prose[0])
-    return page.within(controls)
+    undisputed = _lengths(page, (each for each in rest if not in_suspect[each.element]))[0]
+    article = _lengths(page, (each for each in rest if in_article[each.element]))
+    prose = _lengths(page, rest)
+    for box in compress(elements, suspect):
+        has_article = 2 * article[box] > article[0] and article[box] > undisputed
+        has_other_name = not _FURNITURE_NAME.match(page.labels(box).lstrip())
+        may_be_frame = has_other_name or titles[box] or 2 * text[box] > text[0]
+        gone[box] = not (has_article or may_be_frame and 2 * prose[box] > prose[0])
+    return page.within(gone)
 
 
 def _page_blocks(html: str | None) -> Iterator[tuple]:
     page = match_tags(html)
+    blocks = list(page.blocks(page.within([name in CONTROLS for name in page.names])))
     regions = [page.within([name == region for name in page.names]) for region in _REGIONS]
-    for block in page.blocks(_furniture(page)):
-        yield block.text, block.link_length, *(inside[block.element] for inside in regions)
+    flags = [_furniture(page, blocks), *regions]
+    for place, block in enumerate(blocks):
+        yield place, block.text, block.link_length, *(inside[block.element] for inside in flags)
 
 
-def text_blocks(html: Column | str) -> Column:
-    """A page's blocks outside its furniture, as an array.
+def _text_blocks(html: Column | str) -> Column:
+    """A page's blocks as an array, each with its `place` in it.
 
-    Each has its `text`, the `link_length` of it that is links, and whether it lies in a `main`,
-    an `article` and a `header` element.
+    A block has its `text`, the `link_length` of it that is links, and whether it lies in
+    `furniture` and in a `main`, an `article` and a `header` element.
     """
 
     def blocks_of_pages(pages: pa.Array) -> pa.Array:
@@ -96,32 +117,46 @@ def text_blocks(html: Column | str) -> Column:
     return F.arrow_udf(blocks_of_pages, _BLOCKS_TYPE).asNondeterministic()(html)
 
 
-def _is_text(block: Column) -> Column:
-    """Whether a block is neither a legal notice nor mostly links."""
+def _fault(block: Column) -> Column:
+    """Why a block is no main text whatever else the page has; null if it may be."""
     length = F.length(block.text)
-    is_no_notice = (length > _LONGEST_NOTICE) | ~block.text.rlike(_LEGAL_NOTICE)
-    return (block.link_length < MAX_LINK_DENSITY * length) & is_no_notice
+    return (
+        F.when(block.furniture, "furniture")
+        .when(block.link_length >= MAX_LINK_DENSITY * length, "links")
+        .when((length <= _LONGEST_NOTICE) & block.text.rlike(_LEGAL_NOTICE), "notice")
+    )
 
 
-def _prose_and_headings(texts: Column) -> Column:
+def _joined(blocks: Column) -> Column:
+    return F.array_join(blocks["text"], "\n")
+
+
+def _prose_and_headings(blocks: Column) -> Column:
     """Keep the long blocks and the short ones that lead into a long one."""
 
-    def is_content(text: Column, i: Column) -> Column:
-        return F.greatest(F.length(text), F.length(F.get(texts, i + 1))) >= MIN_PROSE_LENGTH
+    def is_content(block: Column, i: Column) -> Column:
+        longer = F.greatest(F.length(block.text), F.length(F.get(blocks, i + 1).text))
+        return longer >= MIN_PROSE_LENGTH
 
-    return F.filter(texts, is_content)
+    return F.filter(blocks, is_content)
 
 
 def _content(blocks: Column) -> Column:
-    main = F.filter(blocks, lambda block: block.main)["text"]
-    articles = F.filter(blocks, lambda block: block.article)["text"]
-    prose = once(F.filter(blocks, lambda block: ~block.header)["text"], _prose_and_headings)
+    """The faultless blocks of `main`, else those of the articles, else the running prose."""
 
-    def choose(texts: Column) -> Column:
-        is_content = F.length(texts[1]) >= MIN_ARTICLE_SHARE * F.length(texts[2])
-        return F.when(texts[0] != "", texts[0]).when(is_content, texts[1]).otherwise(texts[2])
+    def regions(sound: Column) -> Column:
+        return F.array(
+            F.filter(sound, lambda block: block.main),
+            F.filter(sound, lambda block: block.article),
+            once(F.filter(sound, lambda block: ~block.header), _prose_and_headings),
+        )
 
-    return once(F.array(*(F.array_join(texts, "\n") for texts in (main, articles, prose))), choose)
+    def choose(found: Column) -> Column:
+        main, articles, prose = found[0], found[1], found[2]
+        is_content = F.length(_joined(articles)) >= MIN_ARTICLE_SHARE * F.length(_joined(prose))
+        return F.when(F.array_size(main) > 0, main).when(is_content, articles).otherwise(prose)
+
+    return once(once(F.filter(blocks, lambda block: _fault(block).isNull()), regions), choose)
 
 
 def main_text(html: Column | str) -> Column:
@@ -129,4 +164,28 @@ def main_text(html: Column | str) -> Column:
 
     They are all blocks of its `main` element, else those of its articles, else its running prose.
     """
-    return once(F.filter(text_blocks(html), _is_text), _content)
+    return _joined(_content(_text_blocks(html)))
+
+
+def block_verdicts(html: Column | str) -> Column:
+    """Every block of a page in order, with its `block_no` from 1, `text` and `verdict`.
+
+    The `kept` blocks are the `main_text`. Any other is `furniture`, mostly `links`, a legal
+    `notice`, or `stray` text beside the content.
+    """
+
+    def judged(blocks: Column, kept: Column) -> Column:
+        def entry(place: Column, verdict: Column) -> Column:
+            fields = {"block_no": place + 1, "text": blocks[place].text, "verdict": verdict}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        def dropped(place: Column) -> Column:
+            return entry(place, F.coalesce(_fault(blocks[place]), F.lit("stray")))
+
+        others = F.transform(F.array_except(blocks["place"], kept), dropped)
+        return F.concat(F.transform(kept, lambda place: entry(place, F.lit("kept"))), others)
+
+    def of_page(blocks: Column) -> Column:
+        return F.sort_array(once(_content(blocks)["place"], lambda kept: judged(blocks, kept)))
+
+    return once(_text_blocks(html), of_page)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.main_text import main_text
+from lurescope.functions.main_text import block_verdicts, main_text
 from lurescope.jobs.features import (
     FeatureOptions,
     build_feature_table,
@@ -47,6 +47,12 @@ def layout_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("main_share", F.try_divide(F.length("text"), "visible_len"))
 
 
+def layout_text_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text block of the pages in many layouts, and why it is or is not main text."""
+    pages = spread(read_table(spark, data_dir, "layout_pages"), "page_id")
+    return pages.select("page_id", F.inline(block_verdicts("html")))
+
+
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every page as the text models read it."""
     return features.with_corpus_text(read_table(spark, data_dir, "collected_pages")).select(

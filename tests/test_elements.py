@@ -9,9 +9,10 @@ import time
 import pytest
 
 from lurescope.functions.elements import match_tags
-from lurescope.functions.main_text import main_text
-from tests.brute_force import values
-from tests.support import table
+from lurescope.functions.main_text import block_verdicts, main_text
+from lurescope.plans.features import layout_main_text, layout_text_blocks
+from tests.brute_force import grouped, values
+from tests.support import records, table
 from tests.test_functions import MARKUP, PROSE
 
 P = f"<p>{PROSE}</p>"
@@ -33,7 +34,10 @@ def shape(markup):
     [
         ("<P>1<p>2<div>3</DIV>", "p(1)p(2)div(3)"),
         ("<p><b>1<br><p>2", "p(b(1br()))p(2)"),
-        ("<ul><li>1<ul><li>2<li>3</ul><li><div>4<li>5</ul>", "ul(li(1ul(li(2)li(3)))li(div(4))li(5))"),
+        (
+            "<ul><li>1<ul><li>2<li>3</ul><li><div>4<li>5</ul>",
+            "ul(li(1ul(li(2)li(3)))li(div(4))li(5))",
+        ),
         ("<dl><dt>1<dd>2<dt>3</dl>", "dl(dt(1)dd(2)dt(3))"),
         ("<table><tr><td>1<td>2<tr><th>3</table>4", "table(tr(td(1)td(2))tr(th(3)))4"),
         ("<table><td><table><td>1</table>2<td>3", "table(td(table(td(1))2)td(3))"),
@@ -91,7 +95,13 @@ KEEP_THEIR_PARAGRAPH = [
     f"<form><label>Name<input></form><main>{P}</main>",
     f"<nav><button>Menu</nav><main>{P}</main>",
     f'<div class="page sidebar-left">{P}</div>',
-    f"<div class='menu-open'><div id=sidebar>{NOTICE}</div>{P}<div class=cookies>{NOTICE}</div></div>",
+    f'<div class="page sidebar-left">{P}</div><footer>{NOTICE * 5}</footer>',
+    f"<div class=menu-closed><article>{P}</article></div><aside>{NOTICE * 5}</aside>",
+    f"<div id=menu-page><article>{P}</article></div><ul id=consent>{NOTICE * 3}</ul>{LINKS}",
+    f"<div class='menu-open'><div id=sidebar>{NOTICE}</div>{P}"
+    f"<div class=cookies>{NOTICE}</div></div>",
+    f"<main>{P}<p hidden>Stuffing</p><div style='DISPLAY: none'>More of it</div></main>",
+    f"<body style='display:none'><div class='wide hidden'>{P}</div>",
     f"<nav>{LINKS}{P}",
     f"<aside><main>{P}</main></aside>{NOTICE}",
     f"<label>Search<input><button>Go<div>{P}</div>",
@@ -114,3 +124,27 @@ def test_frames_and_broken_tags_lose_no_page_while_furniture_still_goes(spark):
     expected = dict.fromkeys(KEEP_THEIR_PARAGRAPH, PROSE) | dict.fromkeys(HAVE_NO_MAIN_TEXT, "")
     pages = table(spark, "html string", zip(expected))
     assert dict(pages.select("html", main_text("html")).collect()) == expected
+
+
+def test_every_block_gets_its_verdict(spark):
+    page = f"<nav>Menu</nav><h1>Title</h1>{P}<p><a href=/>More</a><p>Thanks<p>© Someone"
+    found = table(spark, "html string", [(page,), (None,)]).select(block_verdicts("html")).collect()
+    assert [blocks for (blocks,) in found] == [
+        [
+            (1, "Menu", "furniture"),
+            (2, "Title", "kept"),
+            (3, PROSE, "kept"),
+            (4, "More", "links"),
+            (5, "Thanks", "stray"),
+            (6, "© Someone", "notice"),
+        ],
+        [],
+    ]
+
+
+def test_the_kept_blocks_of_each_layout_page_are_its_main_text(spark, medium_dir):
+    by_page = grouped(records(layout_text_blocks(spark, medium_dir)), "page_id")
+    for page in records(layout_main_text(spark, medium_dir)):
+        blocks = by_page[page["page_id"]]
+        assert [row["block_no"] for row in blocks] == list(range(1, len(blocks) + 1))
+        assert "\n".join(row["text"] for row in blocks if row["verdict"] == "kept") == page["text"]
