@@ -380,4 +380,5 @@ def train_from_csv(
 ) -> JobResult:
     """Run `train_suite` on CSV files. Nothing is read but they and the side files of an export."""
     page_labels = csv_tables.read_label_csv(spark, label_csv) if label_csv else None
-    return train_suite(csv_tables.read_feature_csv(spark, feature_csv), page_labels, out_dir, options)
+    features = csv_tables.read_feature_csv(spark, feature_csv)
+    return train_suite(features, page_labels, out_dir, options)

@@ -37,7 +37,7 @@ ROUNDS_PER_CHECKPOINT = 10
 
 # A task should scan more than the histograms that it sends for each level of a tree, and Spark ML
 # caches four bytes for each of its cells.
-MIN_ROWS_PER_TASK = 700
+MIN_ROWS_PER_TASK = 1_250
 MIN_CELLS_PER_TASK = 500_000
 MAX_CELLS_PER_TASK = 250_000_000
 
@@ -87,7 +87,7 @@ class BoostingResult(NamedTuple):
 
 
 def task_count(rows: int, width: int, cores: int) -> int:
-    """One task a core if each has enough to do, and whole waves of them if one wave would not fit."""
+    """One task a core if each has enough to do, and several waves of them if one would not fit."""
     worthwhile = min(rows // MIN_ROWS_PER_TASK, rows * width // MIN_CELLS_PER_TASK)
     waves = math.ceil(rows * width / (MAX_CELLS_PER_TASK * cores))
     return max(1, min(worthwhile, waves * cores))

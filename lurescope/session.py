@@ -20,9 +20,16 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
 
+# Spark ML makes and shuffles large histograms for every tree. Kryo and the throughput collector
+# take about a third off the time of a wide one.
 START_UP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.kryoserializer.buffer.max": "1g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

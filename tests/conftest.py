@@ -12,7 +12,6 @@ from tests.support import records, write_tables
 
 # The tests spend their time on planning, compiling and creating files, not on data.
 MANY_TINY_JOBS = {
-    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

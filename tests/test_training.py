@@ -123,7 +123,7 @@ def test_a_root_takes_the_cut_point_with_the_greatest_second_order_gain(data, fi
 
         def gain(feature, point):
             left = matrix[:, feature] <= point
-            return sum(gradients[side].sum() ** 2 / curvatures[side].sum() for side in (left, ~left))
+            return sum(gradients[at].sum() ** 2 / curvatures[at].sum() for at in (left, ~left))
 
         root, places = fitted.forest.roots[count], np.argwhere(np.isfinite(found.cut_points))
         assert gain(fitted.forest.feature[root], fitted.forest.split_at[root]) == pytest.approx(
@@ -319,12 +319,14 @@ def test_linear_values_equal_the_dense_ones(spark, small_dir):
         remainder, present = rows.pop(""), np.flatnonzero(weights)
         assert rows.keys() == {terms[i] for i in present}
         assert np.allclose([rows[terms[i]]["feature_value"] for i in present], weights[present])
-        assert np.allclose([rows[terms[i]]["shap_value"] for i in present], values[present], atol=1e-4)
+        own_values = [rows[terms[i]]["shap_value"] for i in present]
+        assert np.allclose(own_values, values[present], atol=1e-4)
         assert (remainder["feature_value"], remainder["coefficient"]) == (0, None)
         assert remainder["shap_value"] == pytest.approx(values[weights == 0].sum(), abs=1e-4)
         assert remainder["margin"] == pytest.approx(weights @ coefficients + intercept, abs=1e-3)
         assert remainder["base_value"] + total == pytest.approx(remainder["margin"], abs=1e-9)
-    assert remainder["base_value"] == pytest.approx((train @ coefficients).mean() + intercept, abs=1e-3)
+    mean_margin = (train @ coefficients).mean() + intercept
+    assert remainder["base_value"] == pytest.approx(mean_margin, abs=1e-3)
 
 
 def test_linear_values_and_reasons_by_hand(spark):
