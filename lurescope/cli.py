@@ -12,7 +12,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.functions.urls import REJECTION_PATTERNS, SCHEMES
-from lurescope.jobs import crawl, end_to_end, explain, features, labels, lists, scoring, training
+from lurescope.jobs import (
+    corpus,
+    crawl,
+    end_to_end,
+    explain,
+    features,
+    labels,
+    lists,
+    scoring,
+    training,
+)
 from lurescope.models.boosted_trees import BoostingOptions
 from lurescope.models.logistic import C_GRID
 from lurescope.models.svd import COMPONENTS
@@ -81,6 +91,11 @@ def _training_options(args: Namespace) -> training.TrainingOptions:
     )
 
 
+def audit_feeds(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report for each feed file whether it can be read whole, and how many URLs it gives."""
+    return lists.audit_feed_files(files.read_feeds(spark, args.feeds), args.out).table
+
+
 def phish_list(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the phishing URL list from text and CSV feed files."""
     feed_lines, rules = files.read_feeds(spark, args.feeds).lines, _rules(spark, args.suffixes)
@@ -128,6 +143,11 @@ def collect(spark: SparkSession, args: Namespace) -> DataFrame:
     return log
 
 
+def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List every sample folder, and say whether it can be loaded."""
+    return corpus.take_inventory(spark, args.folders, args.out).table
+
+
 def label(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the label table from the samples' metadata."""
     return labels.build_label_table(_samples(spark, args), args.out).table
@@ -317,11 +337,13 @@ OPTIONS = {
 
 # Per command, its required and its optional options. "a|b" requires one of the two.
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, str]] = {
+    audit_feeds: ("feeds out", ""),
     phish_list: ("feeds suffixes out", "allow one_per_domain seed limit"),
     benign_list: ("rankings suffixes out", "scheme one_per_domain seed limit"),
     csv_lists: ("feeds out", "url_column scheme keep_repeats"),
     queue: ("out", "phish benign per_list"),
     collect: ("probes attempts suffixes out", "retries export_folders"),
+    inventory: ("folders out", ""),
     label: ("samples|folders out", ""),
     backfill: ("samples|folders out", "phish benign"),
     extract: ("samples|folders out", "max_terms components main_text text_length"),

@@ -1,6 +1,7 @@
 """Raw feeds, rankings, URL lists and suffix lists as rows of the input tables."""
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from pathlib import PurePosixPath
@@ -73,26 +74,41 @@ def _as_table(spark: SparkSession, name: str, parts: Sequence[DataFrame]) -> Dat
     return reduce(DataFrame.unionByName, rows, empty_table(spark, SCHEMAS[name]))
 
 
+class FeedFile(NamedTuple):
+    """A feed file and its `status`: `ok`, `missing`, `damaged` or `unclosed_quote`.
+
+    `open_record` is the number of the record whose quote never closes.
+    """
+
+    source_order: int
+    source: str
+    file_format: str
+    path: str
+    status: str = "ok"
+    open_record: int | None = None
+
+
 class Feeds(NamedTuple):
-    """The `feed_lines` of the readable files, the other paths, and those with an open quote."""
+    """The `feed_lines` of the readable files, and what became of each file."""
 
     lines: DataFrame
-    skipped: list[str]
-    unclosed: list[str]
+    files: list[FeedFile]
 
 
-def _fault_of(spark: SparkSession, path: str) -> str | None:
-    """What is wrong with a feed file. One that may be compressed is unpacked to its end."""
+def _inspect(spark: SparkSession, order: int, path: str) -> FeedFile:
+    """Name a feed file and see if it can be read. One that may be compressed is unpacked whole."""
+    name = PurePosixPath(path.removesuffix(".gz"))
+    file = FeedFile(order, name.stem, "csv" if name.suffix.lower() == ".csv" else "text", path)
     if not is_readable(spark, path):
-        return "missing or unreadable"
+        return file._replace(status="missing")
     if PurePosixPath(path).suffix.lower() not in _PLAIN_SUFFIXES:
         try:
             spark.read.option("ignoreCorruptFiles", False).text(escape_glob(path)).count()
         except (Py4JJavaError, PySparkException) as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
-            return "cut short or damaged"
-    return None
+            return file._replace(status="damaged")
+    return file
 
 
 def read_feeds(spark: SparkSession, paths: Sequence[str]) -> Feeds:
@@ -102,24 +118,21 @@ def read_feeds(spark: SparkSession, paths: Sequence[str]) -> Feeds:
     the list, and half of one should not pass for all of it. A CSV file in which a quote never
     closes is named in a warning too, and read line by line from that record on.
     """
-    files, skipped = {"text": [], "csv": []}, []
-    faults = in_parallel(spark, lambda path: _fault_of(spark, path), paths)
-    for order, (path, fault) in enumerate(zip(paths, faults)):
-        name = PurePosixPath(path.removesuffix(".gz"))
-        file_format = "csv" if name.suffix.lower() == ".csv" else "text"
-        if fault:
-            log.warning("skipping feed %s: %s", path, fault)
-            skipped.append(path)
+    files = in_parallel(spark, lambda listed: _inspect(spark, *listed), list(enumerate(paths)))
+    readable = {"text": [], "csv": []}
+    for order, source, file_format, path, status, _ in files:
+        if status == "ok":
+            constants = {"source_order": order, "source": source, "file_format": file_format}
+            readable[file_format].append((path, constants))
         else:
-            constants = {"source_order": order, "source": name.stem, "file_format": file_format}
-            files[file_format].append((path, constants))
-    log.info("feed files: read=%d, skipped=%d", len(paths) - len(skipped), len(skipped))
-    csvs, unclosed = _csv_records(spark, files["csv"])
+            log.warning("skipping the %s feed %s", status, path)
+    csvs, unclosed = _csv_records(spark, readable["csv"])
     for order, record in sorted(unclosed.items()):
         log.warning("feed %s: the quote in record %d never closes", paths[order], record)
-    texts = _text_lines(spark, files["text"], "source_order")
-    lines = _as_table(spark, "feed_lines", [*texts, *csvs])
-    return Feeds(lines, skipped, [paths[order] for order in sorted(unclosed)])
+        files[order] = files[order]._replace(status="unclosed_quote", open_record=record)
+    log.info("feed files: %s", dict(Counter(file.status for file in files)))
+    texts = _text_lines(spark, readable["text"], "source_order")
+    return Feeds(_as_table(spark, "feed_lines", [*texts, *csvs]), files)
 
 
 def read_rankings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
