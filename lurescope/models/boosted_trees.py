@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lurescope.models.forest import LEAF, Forest, from_preorder
 from lurescope.models.inputs import ModelInputs, numeric_values, words_for
-from lurescope.models.levels import Levels, fit_levels
+from lurescope.models.levels import Levels, fit_levels, pair_terms
 from lurescope.models.rounds import Round, add_rounds, best_round, forest_of, read_rounds
 from lurescope.models.sparse import SparseRows
 from lurescope.models.training_set import TrainingSet
@@ -37,7 +37,7 @@ ROUNDS_PER_CHECKPOINT = 10
 
 # A task should scan more than the histograms that it sends for each level of a tree, and Spark ML
 # caches four bytes for each of its cells.
-MIN_ROWS_PER_TASK = 1_250
+MIN_ROWS_PER_TASK = 700
 MIN_CELLS_PER_TASK = 500_000
 MAX_CELLS_PER_TASK = 250_000_000
 
@@ -278,8 +278,10 @@ def fit_boosted_trees(
     )
     train = pages.where("split = 'train'")
     levels = fit_levels(train, inputs, options.max_bins, options.min_leaf_pages)
+    levels = pair_terms(pages, inputs, levels)
+    log.info("%d splittable inputs in %d columns", len(levels.splittable), len(levels.columns))
     cores = spark.sparkContext.defaultParallelism
-    tasks = task_count(data.size("train"), len(levels.splittable), cores)
+    tasks = task_count(data.size("train"), len(levels.columns), cores)
     examples = _examples(pages, inputs, levels, start, tasks)
 
     def best() -> int:
@@ -288,7 +290,7 @@ def fit_boosted_trees(
     def stop() -> int:
         return min(best() + options.patience, options.max_trees)
 
-    with _Booster(examples, data, len(levels.cut_points) + 1, options) as booster:
+    with _Booster(examples, data, levels.n_bins, options) as booster:
         path = progress_dir and f"{progress_dir}/{booster.fingerprint()}"
         stored = read_rounds(spark, path, options.max_trees) if path else []
         rounds = [booster.first_round(), *stored]

@@ -20,8 +20,7 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
 
-# Spark ML makes and shuffles large histograms for every tree. Kryo and the throughput collector
-# take about a third off the time of a wide one.
+# Kryo and the throughput collector are for the large histograms that Spark ML makes for every tree.
 START_UP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.driver.extraJavaOptions": (

@@ -19,7 +19,7 @@ from lurescope.jobs.labels import build_label_table
 from lurescope.jobs.scoring import score_pages, score_samples
 from lurescope.models import boosted_trees, levels, limits, logistic, rounds, shapley
 from lurescope.models.forest import LEAF, from_nodes, to_nodes
-from lurescope.models.inputs import plain_inputs
+from lurescope.models.inputs import ModelInputs, plain_inputs
 from lurescope.models.linear_shapley import LinearExplainer
 from lurescope.models.log_odds import log_loss, probability
 from lurescope.models.tfidf import Vocabulary
@@ -194,6 +194,26 @@ def test_trees_are_added_to_a_given_model_only_if_they_help(data, fitted):
     assert (misled.kept, len(misled.losses), len(misled.forest.roots)) == (0, 2, 4)
 
 
+def test_terms_that_share_a_column_are_still_split_one_by_one(spark, caplog):
+    random, words = np.random.default_rng(2), ["aa", "bb", "cc", "dd", "ee"]
+    counts = random.integers(0, 6, (600, 5)) ** 2 + [0, 0, 0, 0, 9]
+    counts[::2, :2] = counts[1::2, 2:4] = 0
+    matrix = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    labels = (random.random(600) < probability(matrix @ [4, -4, 4, -4, 0])).astype(int)
+    texts = [" ".join(np.repeat(words, page)) for page in counts]
+    schema = "id string, domain string, label int, text string"
+    rows = table(spark, schema, [(str(i), f"d{i}", labels[i], texts[i]) for i in range(600)])
+    data = TrainingSet.build(rows.drop("label"), rows.select("id", "label"))
+    inputs = ModelInputs((), np.ones(0), tuple(words), Vocabulary(pa.array(words), np.ones(5)))
+    with caplog.at_level("INFO", "lurescope"):
+        fitted = boosted_trees.fit_boosted_trees(data, inputs, replace(SHALLOW, max_trees=3))
+    assert "5 splittable inputs in 3 columns" in caplog.text and fitted.splits[:4].all()
+    losses = log_loss(fitted.forest.margins(matrix), labels)
+    for split, reported in zip(("train", "val"), fitted.losses[fitted.kept - 1]):
+        members = [int(row.id) for row in data.part(split).collect()]
+        assert losses[members].mean() == pytest.approx(reported)
+
+
 def with_all_fields(node):
     return dict.fromkeys(("feature", "split_at", "leaf_value")) | node
 
