@@ -79,7 +79,7 @@ class Overlay:
     def __init__(self, tokens: TokenPage, template: Template):
         self.tokens, self.template, page = tokens, template, tokens.page
         self.entries = [template.get(role) for role in tokens.roles]
-        in_record = page.within(
+        self.in_record = in_record = page.within(
             [
                 bool(entry and entry.is_record) and name not in _RUNNING_TEXT
                 for entry, name in zip(self.entries, page.names)
@@ -114,7 +114,8 @@ class Overlay:
         """The innermost box that holds the content, and the elements in the boxes beside it.
 
         From the page down, one box after another is entered for as long as it clearly has the
-        prose. That ends at an article, and at a list of like boxes whose number is not fixed.
+        prose. That ends at an article, and at a list of like boxes whose number is not fixed. A
+        record is such a list even where a page has only one, as with a lone comment.
         """
         tokens, page = self.tokens, self.tokens.page
         children, beside, box = defaultdict(list), [False] * len(page.names), 0
@@ -131,7 +132,7 @@ class Overlay:
             marked = [part for part in boxes if mains[part] or articles[part]]
             is_lone = len(marked) == 1 and (mains[marked[0]] or articles[marked[0]] == 1)
             needs = [(marked[0], ARTICLE_SHARE)] if is_lone else []
-            needs += [(part, DOMINANT_SHARE) for part in boxes]
+            needs += [(part, DOMINANT_SHARE) for part in boxes if not self.in_record[part]]
             best = next((at for at, share in needs if weights[tokens.roles[at]] > share * total), 0)
             rivals = [part for part in boxes if part != best]
             if not best or any(self._in_one_list(part, best) for part in rivals):

@@ -185,5 +185,5 @@ def test_the_visits_of_the_query_grow_linearly_with_a_crowd(spark, visits, monke
     monkeypatch.setattr(tiles, "SETS_PER_BLOCK", 10)
     found = queries.jaccard_components(spark, write_corpus(tmp_path, documents=rows)).collect()
     assert [row.component_id for row in sorted(found)] == [0] * 100 + [100] * 400
-    in_small, in_large = np.bincount(np.concatenate(visits) >= 100)
-    assert in_large < 5 * in_small and in_large <= 3 * 400
+    per_small_set, per_large_set = np.bincount(np.concatenate(visits) >= 100) / [100, 400]
+    assert per_large_set < 1.1 * per_small_set < 4

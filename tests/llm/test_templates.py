@@ -90,6 +90,7 @@ def templates(spark):
 
 
 def test_classes_are_the_tokens_with_equal_occurrence_vectors(templates):
+    """Only the paragraphs' class is invalid: one of them holds the plea, of the page's class."""
     counts = [TokenPage(page).counts() for _, page, _ in PAGES[:40]]
     by_vector, found = defaultdict(set), defaultdict(set)
     for token in set().union(*counts):
@@ -99,6 +100,8 @@ def test_classes_are_the_tokens_with_equal_occurrence_vectors(templates):
         for vector, members in by_vector.items()
         if sum(map(bool, vector)) >= 4 and max(kind for _, kind in members) >= Kind.TAG
     ]
+    first = TokenPage(PAGES[0][1])
+    expected.remove({first.roles[first.page.names.index("p")]})
     (host,) = templates.where("host = 'boxes.test'").collect()
     for entry in host.template:
         found[entry.class_id].add(entry.token)
