@@ -5,108 +5,60 @@ judged by length and link density, after Kohlschütter et al., "Boilerplate Dete
 Text Features" (2010). Only the matching of tags needs Python; blocks are chosen by expressions.
 """
 
-import re
-from collections.abc import Iterable, Iterator
-from itertools import compress
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.elements import BLOCKS, CONTROLS, Block, Page, match_tags
+from lurescope.functions.elements import match_tags
+from lurescope.functions.furniture import MIN_PROSE_LENGTH, Layout
 from lurescope.functions.strings import once
 from lurescope.session import ship_package
 
 MAX_LINK_DENSITY = 0.5
-MIN_PROSE_LENGTH = 60
 # Articles with less than this share of a page's prose are teasers, not its content.
 MIN_ARTICLE_SHARE = 0.25
+# A `main` element with only a few words, and less than this share, is a shell that scripts fill.
+MIN_SHELL_SHARE = 0.05
 
-_FURNITURE = frozenset(("nav", "menu", "aside", "footer", "dialog"))
-_BOXES = frozenset(("div", "section", "ul", "td"))
-# How the class, id or role of a box with page furniture begins.
-_FURNITURE_NAME = re.compile(
-    r"(?i)(?<!\S)(?:cookie|consent|sidebar|footer|menu|navbar|navigation|topbar|breadcrumb|related"
-    r"|advert|contentinfo)"
+_LEGAL_NOTICE = (
+    r"(?i)^(©|\(c\)|copyright\b.{0,40}(©|\(c\)|[0-9]{4}|$))"
+    r"|all rights reserved|\b(we use|uses) cookies"
 )
-_HIDDEN = re.compile(r"""(?i)display\s*:\s*none|visibility\s*:\s*hidden|(?:^|["'])\s+hidden\b""")
-_LEGAL_NOTICE = r"(?i)^(©|\(c\)|copyright\b)|all rights reserved|\b(we use|uses) cookies"
 _LONGEST_NOTICE = 400
+_LINK_SEPARATOR = " [|·•»›/] "
+# Kana, Han and Hangul characters, of which one says as much as three letters.
+_SYLLABLE = "[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7a3]"
 
-_REGIONS = ("main", "article", "header")
+_CONTAINERS = frozenset("article center div fieldset form header main section td".split())
 _BLOCKS_TYPE = (
-    "array<struct<place:int,text:string,link_length:int,"
+    "array<struct<place:int,text:string,link_length:int,container:int,"
     "furniture:boolean,main:boolean,article:boolean,header:boolean>>"
 )
 _BLOCK = pa.struct(
-    {"place": pa.int32(), "text": pa.string(), "link_length": pa.int32()}
-    | dict.fromkeys(("furniture", *_REGIONS), pa.bool_())
+    {"place": pa.int32(), "text": pa.string(), "link_length": pa.int32(), "container": pa.int32()}
+    | dict.fromkeys(("furniture", "main", "article", "header"), pa.bool_())
 )
 
 
-def _lengths(page: Page, blocks: Iterable[Block], links: bool = False) -> list[int]:
-    """For each element, the length of those of the blocks that it holds, with or without links."""
-    own = [0] * len(page.names)
-    for block in blocks:
-        own[block.element] += len(block.text) - (0 if links else block.link_length)
-    return page.totals(own)
-
-
-def _is_suspect(page: Page, element: int) -> bool:
-    """Whether an element is a box with the name of furniture, or a block that is hidden."""
-    name, attributes = page.names[element], page.attributes[element]
-    if not attributes or name not in BLOCKS:
-        return False
-    is_named = name in _BOXES and _FURNITURE_NAME.search(page.labels(element))
-    return bool(is_named or _HIDDEN.search(attributes))
-
-
-def _furniture(page: Page, blocks: list[Block]) -> list[bool]:
-    """For each element, whether it lies in a menu, a sidebar, a hidden box or the like.
-
-    What looks like furniture may be the frame of the page, or lack its end tag. So nothing goes
-    that holds `main`. Semantic furniture stays if it is unclosed and has most of the prose. Of the
-    rest, a suspect box stays if it has the article, or most of the prose and some sign of a frame.
-    """
-    names, elements, prose = page.names, range(len(page.names)), _lengths(page, blocks)
-    mains, titles = (
-        page.totals([names[i] == wanted and prose[i] > 0 for i in elements])
-        for wanted in ("main", "h1")
-    )
-    stays = [mains[i] or not page.closed[i] and 2 * prose[i] > prose[0] for i in elements]
-    gone = page.within([names[i] in _FURNITURE and not stays[i] for i in elements])
-    suspect = [not (gone[i] or stays[i]) and _is_suspect(page, i) for i in elements]
-    if not any(suspect):
-        return gone
-
-    text, rest = _lengths(page, blocks, True), [each for each in blocks if not gone[each.element]]
-    in_suspect = page.within(suspect)
-    in_article = page.within([name in ("main", "article") for name in names])
-    undisputed = _lengths(page, (each for each in rest if not in_suspect[each.element]))[0]
-    article = _lengths(page, (each for each in rest if in_article[each.element]))
-    prose = _lengths(page, rest)
-    for box in compress(elements, suspect):
-        has_article = 2 * article[box] > article[0] and article[box] > undisputed
-        has_other_name = not _FURNITURE_NAME.match(page.labels(box).lstrip())
-        may_be_frame = has_other_name or titles[box] or 2 * text[box] > text[0]
-        gone[box] = not (has_article or may_be_frame and 2 * prose[box] > prose[0])
-    return page.within(gone)
-
-
 def _page_blocks(html: str | None) -> Iterator[tuple]:
-    page = match_tags(html)
-    blocks = list(page.blocks(page.within([name in CONTROLS for name in page.names])))
-    regions = [page.within([name == region for name in page.names]) for region in _REGIONS]
-    flags = [_furniture(page, blocks), *regions]
-    for place, block in enumerate(blocks):
-        yield place, block.text, block.link_length, *(inside[block.element] for inside in flags)
+    layout = Layout(page := match_tags(html))
+    flags = layout.furniture(), *map(layout.inside, ("main", "article")), layout.beside("header")
+    containers = [0] * len(page.names)
+    for element, (name, parent) in enumerate(zip(page.names, page.parents)):
+        containers[element] = element if name in _CONTAINERS else containers[parent]
+    for place, (element, _, text, link_length) in enumerate(layout.blocks):
+        # A cell with bare text is one of a data table, which belongs to the text around it.
+        container = containers[page.parents[element] if page.names[element] == "td" else element]
+        yield place, text, link_length, container, *(inside[element] for inside in flags)
 
 
 def _text_blocks(html: Column | str) -> Column:
     """A page's blocks as an array, each with its `place` in it.
 
-    A block has its `text`, the `link_length` of it that is links, and whether it lies in
-    `furniture` and in a `main`, an `article` and a `header` element.
+    A block has its `text`, the `link_length` of it that is links, the number of its `container`,
+    and whether it lies in `furniture` and in a `main`, an `article` and a `header` element.
     """
 
     def blocks_of_pages(pages: pa.Array) -> pa.Array:
@@ -119,10 +71,10 @@ def _text_blocks(html: Column | str) -> Column:
 
 def _fault(block: Column) -> Column:
     """Why a block is no main text whatever else the page has; null if it may be."""
-    length = F.length(block.text)
+    length, wording = F.length(block.text), F.regexp_replace(block.text, _LINK_SEPARATOR, "")
     return (
         F.when(block.furniture, "furniture")
-        .when(block.link_length >= MAX_LINK_DENSITY * length, "links")
+        .when(block.link_length >= MAX_LINK_DENSITY * F.length(wording), "links")
         .when((length <= _LONGEST_NOTICE) & block.text.rlike(_LEGAL_NOTICE), "notice")
     )
 
@@ -131,14 +83,40 @@ def _joined(blocks: Column) -> Column:
     return F.array_join(blocks["text"], "\n")
 
 
-def _prose_and_headings(blocks: Column) -> Column:
-    """Keep the long blocks and the short ones that lead into a long one."""
+def _is_long(text: Column) -> Column:
+    length = F.length(text)
+    weighted = length + 2 * F.regexp_count(text, F.lit(_SYLLABLE))
+    return (length >= MIN_PROSE_LENGTH) | (weighted >= MIN_PROSE_LENGTH)
+
 
-    def is_content(block: Column, i: Column) -> Column:
-        longer = F.greatest(F.length(block.text), F.length(F.get(blocks, i + 1).text))
-        return longer >= MIN_PROSE_LENGTH
+def _passages(blocks: Column) -> Column:
+    """The runs of blocks that follow each other on the page, in one container."""
 
-    return F.filter(blocks, is_content)
+    def border(block: Column, i: Column) -> Column:
+        before = F.get(blocks, i - 1)
+        goes_on = (before.place + 1 == block.place) & (before.container == block.container)
+        return F.when(goes_on, None).otherwise(i)
+
+    def cut(starts: Column) -> Column:
+        def passage(start: Column, i: Column) -> Column:
+            end = F.coalesce(F.get(starts, i + 1), F.array_size(blocks))
+            return F.slice(blocks, start + 1, end - start)
+
+        return F.transform(starts, passage)
+
+    return once(F.array_compact(F.transform(blocks, border)), cut)
+
+
+def _running_prose(blocks: Column) -> Column:
+    """The passages with a long block, lists and tables included, and blocks that lead into one."""
+
+    def marks(passage: Column) -> Column:
+        return F.array_repeat(F.exists(passage["text"], _is_long), F.array_size(passage))
+
+    def kept(in_prose: Column) -> Column:
+        return F.filter(blocks, lambda _, i: in_prose[i] | _is_long(F.get(blocks, i + 1).text))
+
+    return once(F.flatten(F.transform(_passages(blocks), marks)), kept)
 
 
 def _content(blocks: Column) -> Column:
@@ -148,13 +126,19 @@ def _content(blocks: Column) -> Column:
         return F.array(
             F.filter(sound, lambda block: block.main),
             F.filter(sound, lambda block: block.article),
-            once(F.filter(sound, lambda block: ~block.header), _prose_and_headings),
+            once(F.filter(sound, lambda block: ~block.header), _running_prose),
         )
 
     def choose(found: Column) -> Column:
         main, articles, prose = found[0], found[1], found[2]
-        is_content = F.length(_joined(articles)) >= MIN_ARTICLE_SHARE * F.length(_joined(prose))
-        return F.when(F.array_size(main) > 0, main).when(is_content, articles).otherwise(prose)
+        main_length, articles_length, prose_length = (
+            F.length(_joined(region)) for region in (main, articles, prose)
+        )
+        return (
+            F.when((main_length > MIN_SHELL_SHARE * prose_length) | _is_long(_joined(main)), main)
+            .when(articles_length >= MIN_ARTICLE_SHARE * prose_length, articles)
+            .otherwise(prose)
+        )
 
     return once(once(F.filter(blocks, lambda block: _fault(block).isNull()), regions), choose)
 

@@ -111,6 +111,20 @@ KEEP_THEIR_PARAGRAPH = [
     f"<article>{P}<aside>{NOTICE}{NOTICE}</aside></article>",
     f"<template><main>{NOTICE}</main></template>{P}",
     "<div class=footer>" + "<div>" * 300 + NOTICE + "</div>" * 301 + P,
+    f"<header><a href=/>Home</a><div>{P}</div>",
+    f"<div>{P}</div><main>...</main>",
+    f"<main><article>{P}</article><section id=comments><h2>Replies</h2>{NOTICE * 4}</section>",
+    f"<article>{P}</article><ol class=comment-list>{f'<li><article>{NOTICE}</article>' * 4}</ol>",
+    f"<article class='post comments-open tag-ads'>{P}</article><div id=comments>{NOTICE * 5}</div>",
+    f"<div id=left-sidebar>{NOTICE}</div><div>{P}</div><div class=SITE_FOOTER>{NOTICE}</div>",
+    f"<div class=commentary>{P}</div><div id=gdprCookieBar>{NOTICE}</div>",
+    f"<div role=banner>{NOTICE}</div><div>{P}</div><div ROLE='complementary'>{NOTICE * 3}</div>",
+    f"<div>{NOTICE}</div><div role=main>{P}</div>",
+    f"<main>{P}<div class=ad>{NOTICE}</div><p class=newsletter>Subscribe</p></main>",
+    f"<p>{PROSE[:7]}<span style='display:none'>filler</span>{PROSE[7:]}</p>",
+    f"<article>{P}<p>Copyright 2025 Someone<p>Copyright Someone Else</article>",
+    f"<div class='x4ad kAdXq'>{P}</div><div class=SideBar2>{NOTICE}</div>{LINKS}<aside>{NOTICE}",
+    f"<p>{' | '.join(['<a href=/>순훌</a>'] * 9)}</p>{P}",
 ]
 HAVE_NO_MAIN_TEXT = [
     f"<div class=cookie-bar>{NOTICE}</div>{LINKS}",
@@ -126,6 +140,32 @@ def test_frames_and_broken_tags_lose_no_page_while_furniture_still_goes(spark):
     assert dict(pages.select("html", main_text("html")).collect()) == expected
 
 
+def test_short_blocks_stay_with_their_prose(spark):
+    chinese = "港务局周一开放了新船闸，工程历时四年，其间经历了两次洪水。"
+    about_law = "Copyright law changed in March, and the harbour museum had to close its archive."
+    expected = {
+        f"<div><h1>a</h1><h2>b</h2>{P}<ul><li>c<li>d</ul></div><div>e</div>": f"a|b|{PROSE}|c|d",
+        f"<div>{P}<table><tr><td>1<td>2<tr><td>3</table>{P}</div>": f"{PROSE}|1|2|3|{PROSE}",
+        f"<table><tr><td>{P}<p>End<td><p>Beside<p>it</table>": f"{PROSE}|End",
+        f"<main><h1>a</h1>{f'<div class=menu-item>{P}</div>' * 3}</main>": "a" + f"|{PROSE}" * 3,
+        f"<div><p>{chinese}</div><div>首页</div>": chinese,
+        f"<p>{about_law}": about_law,
+    }
+    pages = table(spark, "html string", zip(expected))
+    found = pages.select("html", main_text("html")).collect()
+    assert {page: text.replace("\n", "|") for page, text in found} == expected
+
+
+def test_choosing_among_many_passages_takes_linear_time(spark):
+    def seconds(count):
+        page = table(spark, "html string", [(f"<div>{P}<p>End</div><p class=ad>x</p>" * count,)])
+        started = time.perf_counter()
+        assert page.select(main_text("html")).collect()[0][0].count("End") == count
+        return time.perf_counter() - started
+
+    assert 20 * max(seconds(2_500) for _ in range(2)) > seconds(20_000)
+
+
 def test_every_block_gets_its_verdict(spark):
     page = f"<nav>Menu</nav><h1>Title</h1>{P}<p><a href=/>More</a><p>Thanks<p>© Someone"
     found = table(spark, "html string", [(page,), (None,)]).select(block_verdicts("html")).collect()
