@@ -12,20 +12,16 @@ from functools import cached_property
 import xxhash
 
 from lurescope.functions.elements import CONTROLS, HEADINGS, match_tags
+from lurescope.functions.furniture import COMMENT_WORDS, FURNITURE, name_words, names_furniture
 
 # The token of the page itself, which every page has once.
 ROOT = 0
 LONGEST_FIELD = 200
 
 _LAYOUT = frozenset(("div", "section", "table", "tr", "td"))
-_FURNITURE = frozenset(("nav", "menu", "aside", "footer", "dialog"))
-_NEVER_FURNITURE = frozenset(("html", "body", "main", "a", "span"))
-# The classes, ids and roles of boxes that are not the article.
-_FURNITURE_NAME = re.compile(
-    r"(?i)(?<!\S)(?:site[-_]?)?(?:(?:ads?|nav|comments?|share|promo|notice)(?![a-z])|advert|banner"
-    r"|breadcrumb|consent|cookie|footer|masthead|menu|navbar|navigation|newsletter|related|sidebar"
-    r"|social|sponsor|topbar)"
-)
+_NEVER_NAMED = frozenset(("html", "body", "main", "a", "span"))
+# Further words in the classes, ids and roles of boxes that are not the article.
+_BESIDE_ARTICLE = frozenset(("notice", "banner", "complementary", "contentinfo"))
 _DIGITS = re.compile(r"[0-9]+")
 
 
@@ -99,27 +95,52 @@ class TokenPage:
 
         A template cannot tell that of a box whose text changes from page to page, as an advert's
         does. The markup is overruled for a box around `main`, and for a box with most of the prose
-        if no article or title stands outside such boxes. That is the frame of the page.
+        if neither an article nor a title with text of its own stands outside such boxes. That is
+        the frame of the page. Reader comments do not count as prose, so they never make a frame.
         """
         page, titles = self.page, self.holding("h1")
         marks = [self._looks_like_furniture(i, titles[i]) for i in range(len(page.names))]
-        prose, owners, anchors = [0] * len(marks), [0] * len(marks), Counter()
+        in_comments = page.within(
+            [
+                marked and not title and bool(name_words(labels) & COMMENT_WORDS)
+                for marked, title, labels in zip(marks, titles, self.labels)
+            ]
+        )
+        prose = [0] * len(marks)
         for block in self.blocks:
-            prose[block.element] += len(block.text) - block.link_length
-        for element, (name, parent) in enumerate(zip(page.names, page.parents)):
-            owners[element] = element if marks[element] else owners[parent]
-            anchors[owners[element]] += name in ("h1", "article", "main")
-        prose, mains, free_anchors = page.totals(prose), self.holding("main"), anchors[0]
+            if not in_comments[block.element]:
+                prose[block.element] += len(block.text) - block.link_length
+        prose, mains, anchored = page.totals(prose), self.holding("main"), self._anchored(marks)
+        has_content = 0 in anchored
         for box in [element for element, marked in enumerate(marks) if marked]:
-            may_be_frame = page.names[box] not in _FURNITURE or not page.closed[box]
-            if mains[box] or may_be_frame and not free_anchors and 2 * prose[box] > prose[0]:
+            may_be_frame = page.names[box] not in FURNITURE or not page.closed[box]
+            if mains[box] or may_be_frame and not has_content and 2 * prose[box] > prose[0]:
                 marks[box] = False
-                free_anchors += anchors[box]
+                has_content |= box in anchored
         return page.within(marks)
 
+    def _anchored(self, marks: list[bool]) -> set[int]:
+        """The marked boxes, or 0 for none, that are the nearest around an article or titled text.
+
+        A title without any text beside it is the name of the site.
+        """
+        names, owners = self.page.names, [0] * len(marks)
+        for element, parent in enumerate(self.page.parents):
+            owners[element] = element if marks[element] else owners[parent]
+        with_text = {
+            owners[block.element]
+            for block in self.blocks
+            if names[block.element] not in HEADINGS and 2 * block.link_length < len(block.text)
+        }
+        return {
+            owner
+            for name, owner in zip(names, owners)
+            if name in ("article", "main") or name == "h1" and owner in with_text
+        }
+
     def _looks_like_furniture(self, element: int, holds_title: int) -> bool:
         name, labels = self.page.names[element], self.labels[element]
         if name == "header" and not self.in_article[element]:
             return not holds_title or self.page.names[self.page.parents[element]] in ("", "body")
-        is_named = labels and name not in _NEVER_FURNITURE and _FURNITURE_NAME.search(labels)
-        return name in _FURNITURE or name == "form" or bool(is_named)
+        is_named = labels and (names_furniture(labels) or name_words(labels) & _BESIDE_ARTICLE)
+        return name in FURNITURE or name == "form" or bool(is_named) and name not in _NEVER_NAMED

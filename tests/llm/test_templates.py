@@ -11,7 +11,7 @@ from lurescope.llm import queries
 from lurescope.llm.tables import SCHEMAS
 from lurescope.llm.templates import deduction
 from lurescope.llm.templates.deduction import deduce_templates, extract_main_text
-from lurescope.llm.templates.slots import BROKEN, Entry, arrangements
+from lurescope.llm.templates.slots import BROKEN, Entry, Overlay, arrangements
 from lurescope.llm.templates.tokens import Kind, TokenPage
 from lurescope.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.brute_force import Tables
@@ -132,6 +132,24 @@ def test_a_class_must_keep_its_order_and_its_gap():
     assert BROKEN != inside != after != across == BROKEN
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='post comments-open'>{body}</article><div id=comments>{noise}</div>",
+        "<div><h1>Site</h1></div><article class='post share-enabled tag-ads'>{body}</article>",
+        "<div><h1>Site</h1></div><div class='content sidebar-right'>{body}</div>",
+        "<h1>Site</h1><form><div><a href=/>Home</a></div><div>{body}</div></form>",
+        "<div class='content sidebar-right'>{body}</div><ol class=commentList>{noise}</ol>",
+        "<div class=x4ad><h1>Site</h1>{body}</div><div id=pageFooter>{noise}</div>",
+        "<div><h1>Site</h1>{body}</div><div role=complementary>{noise}</div>",
+    ],
+)
+def test_misleading_names_and_long_comments_do_not_displace_the_article(layout):
+    page = layout.format(body=f"<p>{QUOTE}<p>{BLURB}", noise=f"<p>{PLEA}" * 6)
+    blocks = Overlay(TokenPage(page), {}).main_blocks()
+    assert [block for block in blocks if block != "Site"] == [QUOTE, BLURB]
+
+
 def test_every_article_comes_back_exactly_and_only_with_the_template(spark, templates):
     pages, truth = as_table(spark, PAGES), [text for *_, text in PAGES]
     assert texts(extract_main_text(pages, templates)) == truth
