@@ -4,20 +4,27 @@ Documents with the same normaliser `m` form a stratum, and within it a term's po
 by `tf`. A score then needs no length per document, and one division per stratum and `tf`. A large
 stratum is dealt into segments of bounded size, so neither a common length nor a common term makes
 a long row or a large group.
+
+A large index is stored in waves of random segments, each many times the size of all before it.
+Only documents that beat a query's `k`-th best of the earlier waves leave their task. So the hits
+that are shuffled grow with the logarithm of the corpus, and not with the number of tasks.
 """
 
 import math
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurescope.llm.ragged import Ragged
 from lurescope.llm.search.scoring import Scoring
-from lurescope.llm.search.shard import ID_LIST, Shard
+from lurescope.llm.search.shard import ID_LIST, NO_BAR, Shard
 from lurescope.llm.tasks import batch_function, prepare_tasks
 from lurescope.llm.words import AT_PUNCTUATION, Words
 from lurescope.operators.joins import broadcast_if_small
@@ -29,6 +36,8 @@ from lurescope.sources.tables import empty_table
 # The text that a task inverts at a time, and the text whose postings it ranks at a time.
 SEGMENT_BYTES, SMALLEST_SEGMENT_BYTES = 4 * 1024 * 1024, 128 * 1024
 SHARD_BYTES = 32 * 1024 * 1024
+# A wave multiplies the shards searched so far by this, which is also the least that the first has.
+WAVE_GROWTH = 16
 # The query terms that are broadcast at a time. Each block reads the index anew.
 QUERY_BLOCK_BYTES = 16 * 1024 * 1024
 
@@ -73,13 +82,47 @@ def _invert(segment: pa.Table) -> pa.Table:
     )
 
 
+def plan_waves(n_bytes: int) -> list[int]:
+    """The number of shards in each wave of an index of so much text."""
+    ends = [max(1, math.ceil(n_bytes / SHARD_BYTES))]
+    while ends[0] >= WAVE_GROWTH**2:
+        ends.insert(0, ends[0] // WAVE_GROWTH)
+    return np.diff(ends, prepend=0).tolist()
+
+
+def _wave(waves: list[int]) -> Column:
+    """The wave of a segment, drawn in proportion to the waves' sizes."""
+    draw = F.pmod(F.xxhash64(F.lit("wave"), "m", "piece"), sum(waves))
+    return sum(((draw >= end).cast("int") for end in accumulate(waves[:-1])), F.lit(0))
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
+    return hits.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
+
+
+class _Queries(NamedTuple):
+    """A block of queries: for each, its numbered terms, their weights and the hit to beat."""
+
+    item_ids: pa.Array
+    terms: Ragged
+    weights: Ragged
+    bars: np.ndarray
+
+    def raised_to(self, hits: pa.Table) -> "_Queries":
+        """The same queries with the given hits, at most one each, as their bars."""
+        bars, asker = self.bars.copy(), pc.index_in(hits["item_id"], self.item_ids).to_numpy()
+        bars[asker] = np.column_stack([hits[name].to_numpy() for name in ("score", "doc_id")])
+        return self._replace(bars=bars)
+
+
 @dataclass(frozen=True)
 class LexicalIndex:
-    """The `POSTINGS` of the `n_docs` documents that have terms, which hold `n_bytes` of text."""
+    """The `POSTINGS`, with their `wave`, of `n_docs` documents; and the shards of the `waves`."""
 
     postings: DataFrame
     n_docs: int
-    n_bytes: int
+    waves: list[int]
     scoring: Scoring
 
     def search(
@@ -102,12 +145,7 @@ class LexicalIndex:
         n_blocks = math.ceil(size / QUERY_BLOCK_BYTES)
         block = F.pmod(F.xxhash64("item_id"), n_blocks)
         hits = (self._hits(asked.where(block == i), k) for i in range(n_blocks))
-        rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-        return (
-            reduce(DataFrame.union, hits, empty_table(spark, HITS))
-            .select("item_id", rank.alias("rank"), "doc_id", "score")
-            .where(F.col("rank") <= k)
-        )
+        return _ranked(reduce(DataFrame.union, hits, empty_table(spark, HITS)), k)
 
     def _weighted(self, block: DataFrame) -> pa.Table:
         """The terms of a block that can add to a score, with their whole `weight` in each query."""
@@ -121,8 +159,8 @@ class LexicalIndex:
         return weighted.where(F.col("weight") > 0).toArrow().sort_by("item_id")
 
     def _hits(self, block: DataFrame, k: int) -> DataFrame:
-        """The `k` best documents of every shard for every query of a block."""
-        spark, scoring, weighted = block.sparkSession, self.scoring, self._weighted(block)
+        """`HITS` that hold the `k` best documents of every query of a block."""
+        spark, weighted = block.sparkSession, self._weighted(block)
         if not len(weighted):
             return empty_table(spark, HITS)
         items, terms = (
@@ -131,23 +169,35 @@ class LexicalIndex:
         )
         borders = np.flatnonzero(np.diff(items.indices.to_numpy(), prepend=-1, append=-1))
         asked = Ragged(terms.indices.to_numpy(), borders)
-        shared = spark.sparkContext.broadcast(
-            (items.dictionary, asked, asked.with_values(weighted["weight"].to_numpy()))
-        )
+        weights = asked.with_values(weighted["weight"].to_numpy())
+        queries = _Queries(items.dictionary, asked, weights, np.tile(NO_BAR, (len(asked), 1)))
+        listed = pa.concat_arrays([pa.array([""]), terms.dictionary.cast(pa.string())])
+        numbers = pa.table({"term": listed, "term_no": np.arange(len(listed)) + ID_LIST})
+        postings = self.postings.join(F.broadcast(spark.createDataFrame(numbers)), "term")
+
+        hits = self._wave_hits(postings, 0, queries, k)
+        for wave in range(1, len(self.waves)):
+            best = checkpoint(_ranked(hits, k))
+            queries = queries.raised_to(best.where(F.col("rank") == k).toArrow())
+            hits = best.drop("rank").union(self._wave_hits(postings, wave, queries, k))
+        return hits
+
+    def _wave_hits(self, postings: DataFrame, wave: int, queries: _Queries, k: int) -> DataFrame:
+        """For every query and every shard of a wave, the `k` best documents that beat the bar."""
+        context, scoring = postings.sparkSession.sparkContext, self.scoring
+        shared = context.broadcast(queries)
 
         def rank_shard(rows: pa.Table) -> pa.Table:
-            (item_ids, *queries), shard = shared.value, Shard(rows, scoring)
-            doc_ids, scores, _ = zip(*(shard.best(*query, k) for query in zip(*queries)))
+            (item_ids, *asked), shard = shared.value, Shard(rows, scoring)
+            doc_ids, scores, _ = zip(*(shard.best(*query, k, bar) for *query, bar in zip(*asked)))
             asker = np.arange(len(item_ids)).repeat(list(map(len, scores)))
             found = item_ids.take(asker), np.concatenate(doc_ids), np.concatenate(scores)
             return pa.table(found, ["item_id", "doc_id", "score"])
 
-        listed = pa.concat_arrays([pa.array([""]), terms.dictionary.cast(pa.string())])
-        numbers = pa.table({"term": listed, "term_no": np.arange(len(listed)) + ID_LIST})
-        n_shards = max(math.ceil(self.n_bytes / SHARD_BYTES), spark.sparkContext.defaultParallelism)
+        n_shards = max(self.waves[wave], context.defaultParallelism)
         return (
-            self.postings.join(F.broadcast(spark.createDataFrame(numbers)), "term")
-            .drop("term", "n_docs")
+            postings.where(F.col("wave") == wave)
+            .drop("term", "n_docs", "wave")
             .withColumn("shard", F.pmod(F.xxhash64("m", "piece"), n_shards).cast("int"))
             .repartitionById(n_shards, "shard")
             .groupBy("shard")
@@ -190,16 +240,18 @@ def build_index(
     size = min(SEGMENT_BYTES, max(n_bytes // shuffle_partitions(spark), SMALLEST_SEGMENT_BYTES))
     strata = by_length.groupBy(m).agg(F.ceil(F.sum("bytes") / size).alias("pieces"))
     piece = F.pmod(F.xxhash64("doc_id"), F.coalesce("pieces", F.lit(1)))
+    waves = plan_waves(n_bytes)
     postings = (
         texts.select("doc_id", "text", m)
         .join(broadcast_if_small(strata.where(F.col("pieces") > 1)), "m", "left")
         .select("doc_id", "text", "m", piece.alias("piece"))
         .groupBy("m", "piece")
         .applyInArrow(_invert, POSTINGS)
+        .withColumn("wave", _wave(waves))
     )
-    facts = {"n_docs": n_docs, "n_bytes": n_bytes, "scoring": asdict(scoring)}
+    facts = {"n_docs": n_docs, "waves": waves, "scoring": asdict(scoring)}
     path = path or scratch_folder(spark, "index")
-    outputs.replace(postings.withMetadata("term", facts), path)
+    outputs.replace(postings.withMetadata("term", facts), path, ["wave"] if len(waves) > 1 else [])
     return load_index(spark, path)
 
 
@@ -208,4 +260,4 @@ def load_index(spark: SparkSession, path: str) -> LexicalIndex:
     prepare_tasks(spark)
     postings = outputs.read(spark, path)
     facts = postings.schema["term"].metadata
-    return LexicalIndex(postings, facts["n_docs"], facts["n_bytes"], Scoring(**facts["scoring"]))
+    return LexicalIndex(postings, facts["n_docs"], facts["waves"], Scoring(**facts["scoring"]))

@@ -1,5 +1,6 @@
 """Ranking the documents of some segments, visiting the most promising segments first."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,8 @@ from lurescope.llm.search.scoring import Scoring
 
 # The `term_no` of the row that lists a segment's document ids.
 ID_LIST = -1
+# The score and id that every document with a score above 0 beats.
+NO_BAR = (0, 0)
 
 
 class Hits(NamedTuple):
@@ -45,12 +48,14 @@ class Shard:
         is_highest = np.diff(self.term * len(self.ids) + self.segment, prepend=-1) != 0
         self.peak = np.where(is_highest, self.impact, 0)
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Hits:
+    def best(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, bar: Sequence[int] = NO_BAR
+    ) -> Hits:
         """The `k` highest scores above 0 for one query; of equal ones, the smallest ids.
 
         No document beats its segment's bound, the score of the highest runs of all terms. Segments
         are visited by falling bound, in groups that double, until the bounds are below the `k`-th
-        score so far.
+        score so far. Only documents count that beat the `bar`, a score and id found elsewhere.
         """
         first = np.searchsorted(self.term, terms)
         counts = np.searchsorted(self.term, terms, "right") - first
@@ -61,7 +66,7 @@ class Shard:
         turns, bounds = np.argsort(order)[segments], bounds[order]
 
         ids = scores = np.zeros(0, np.int64)
-        needed, visited = 1, 0
+        needed, visited = max(bar[0], 1), 0
         while visited < (reach := min(2 * visited + 1, np.sum(bounds >= needed))):
             due = np.flatnonzero((visited <= turns) & (turns < reach))
             postings, totals = self.docs.take(runs[due]), np.zeros_like(self.ids.values)
@@ -73,4 +78,5 @@ class Shard:
             ids, scores, visited = ids[leading], scores[leading], reach
             if len(scores) == k:
                 needed = scores[-1]
-        return Hits(ids, scores, int(visited))
+        better = (scores > bar[0]) | (ids < bar[1])
+        return Hits(ids[better], scores[better], int(visited))

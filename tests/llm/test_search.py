@@ -68,6 +68,32 @@ def test_strata_below_the_kth_score_are_not_visited(spark):
     shard = Shard(postings.withColumn("term_no", term_no).toArrow(), Scoring())
     hits = shard.best(np.array([0]), np.array([1]), 3)
     assert hits.doc_ids.tolist() == [0, 1, 2] and (hits.visited, len(shard.ids)) == (3, 100)
+    for doc_id, better in ((1, [0]), (2, [0, 1])):
+        barred = shard.best(np.array([0]), np.array([1]), 3, (hits.scores[1], doc_id))
+        assert barred.doc_ids.tolist() == better and barred.visited == 2
+
+
+def test_waves_give_the_exact_ranking_from_few_hits(spark, monkeypatch):
+    """A third of the documents are copies, whose ties only their ids decide."""
+    draw = random.Random(2)
+    texts = [prose(draw, draw.randint(1, 80)) for _ in range(300)]
+    texts[::3] = [prose(draw, 40)] * 100
+    items = [*enumerate(texts[:9]), (None, texts[10]), (20, "rarity")]
+    texts[7] += " rarity"
+    monkeypatch.setattr(index, "SEGMENT_BYTES", 1000)
+    monkeypatch.setattr(index, "SHARD_BYTES", len("".join(texts).encode()) // 27)
+    monkeypatch.setattr(index, "WAVE_GROWTH", 3)
+    built, ranked, shuffled = index.build_index(documents(spark, texts)), index._ranked, []
+    monkeypatch.setattr(index, "_ranked", lambda hits, k: shuffled.append(hits) or ranked(hits, k))
+    assert search(built, items, 4) == brute_force(list(enumerate(texts)), items, 4)
+    assert len(built.waves) == len(shuffled) == 3
+    assert shuffled[-1].count() < len(items) * 4 * built.waves[-1] / 3
+
+
+def test_a_huge_index_has_few_waves():
+    assert index.plan_waves(0) == [1] and index.plan_waves(2**30) == [32]
+    waves = index.plan_waves(100 * 2**40)
+    assert len(waves) == 5 and sum(waves) * index.SHARD_BYTES == 100 * 2**40
 
 
 def test_awkward_rows(spark):
