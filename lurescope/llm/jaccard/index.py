@@ -8,24 +8,33 @@ from lurescope.llm.joins import join_group_facts
 from lurescope.llm.tasks import batch_function
 from lurescope.sources.scratch import stage
 
+# What one entry adds to the tally of its key: more than any cut's number, and exact as a double.
+_ENTRY = 2.0**40
+
 
 def bands_without_partner(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Per `set_id`, the number of `cleared` bands, in which its cheapest allocation costs nothing.
 
     There the set has enough segments that no other set has, so it is similar to none. Most sets of
     a corpus are cleared in all their bands, and their deletion neighbours are never made.
+
+    Every segment of the corpus is shuffled here, so its row is kept narrow. A set's two bands are
+    neighbours, so one number tells its `cut` and what that needs. Summed on top of `_ENTRY`, the
+    number survives under a key with one entry, and any further entry shows.
     """
     cuts = batch_function(sets.sparkSession, similarity.cuts, CUTS_TYPE)
-    owner = ["set_id", "band", "needed"]
-    keys = sets.select("set_id", F.inline(cuts("text"))).select(
-        *owner, F.explode("keys").alias("key")
-    )
-    lists = keys.groupBy("key").agg(
-        F.count("*").alias("entries"), *(F.min(name).alias(name) for name in owner)
+    tally = (_ENTRY + 2 * F.col("needed") + F.col("band") % 2).alias("tally")
+    unshared = (
+        sets.select("set_id", F.inline(cuts("text")))
+        .select("set_id", tally, F.explode("keys").alias("key"))
+        .groupBy("key")
+        .agg(F.min("set_id").alias("set_id"), F.sum("tally").alias("tally"))
+        .where(F.col("tally") < 2 * _ENTRY)
+        .groupBy("set_id", (F.col("tally") - _ENTRY).cast("bigint").alias("cut"))
+        .count()
     )
-    unshared = lists.where(F.col("entries") == 1).groupBy(*owner).count()
     return unshared.groupBy("set_id").agg(
-        F.count_if(F.col("count") >= F.col("needed")).alias("cleared")
+        F.count_if(F.col("count") >= F.shiftright("cut", 1)).alias("cleared")
     )
 
 
