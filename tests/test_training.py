@@ -32,6 +32,7 @@ from lurescope.sources import csv_tables, outputs
 from lurescope.sources.tables import read_table, stream_table
 from lurescope.streaming.scores import alert_on_pages
 from tests.brute_force import Tables, crawl, grouped, metrics, pages
+from tests.brute_force.boosting import boosting_losses
 from tests.support import assert_same_rows, records, setting, table
 from tests.test_text_reduction import weight_matrix
 
@@ -90,6 +91,22 @@ def test_reported_losses_are_those_of_the_stored_trees(data, fitted):
             )
 
 
+def test_the_whole_loss_curve_is_that_of_a_plain_booster(data, fitted):
+    expected = boosting_losses(arrays(data, "train"), arrays(data, "val"), SHALLOW)
+    assert fitted.losses == pytest.approx(expected)
+
+
+def test_a_loss_that_keeps_creeping_down_ends_only_at_the_tree_limit(spark):
+    rows = table(spark, SCHEMA, synthetic_rows(60))
+    few = TrainingSet.build(rows.drop("label"), rows.select("id", "label"))
+    options = boosted_trees.BoostingOptions()
+    expected = boosting_losses(arrays(few, "train"), arrays(few, "val"), options)
+    assert len(expected) == options.max_trees
+    limited = replace(options, max_trees=12, patience=2)
+    fitted = boosted_trees.fit_boosted_trees(few, plain_inputs(NAMES), limited)
+    assert fitted.kept == 12 and fitted.losses == pytest.approx(expected[:12])
+
+
 def newton_sums(data, forest, count):
     """Each train page's weighted gradient and curvature after the first `count` trees."""
     matrix, labels = arrays(data, "train")
@@ -565,7 +582,7 @@ def test_test_labels_never_reach_a_model(data, out_dir):
 
 
 def test_suite_without_text_or_label_table(spark, out_dir):
-    features = table(spark, SCHEMA, synthetic_rows(60))
+    features = table(spark, SCHEMA, synthetic_rows(100))
     summary = training.train_suite(features, None, out_dir).table
     for models in (summary, outputs.read(spark, f"{out_dir}/tree_models")):
         assert [row.model for row in models.collect()] == ["all_numeric"]
