@@ -93,14 +93,20 @@ def upsert(
     return _write(rows, path, DELTA, partition_by)
 
 
-def fold(spark: SparkSession, path: str) -> None:
+def fold(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    partition_by: Sequence[str] = (),
+) -> None:
     """Write a table's content as one full version, if its later versions outweigh the first.
 
     So reruns cannot make reads ever longer, and folding writes at most twice as much as they did.
+    A partitioned table needs its `schema`, because without rows it has no file to take it from.
     """
     first, *later = (filesystem.folder_size(spark, each) for each in current_versions(spark, path))
     if len(later) > 1 and sum(later) >= first:
-        replace(read(spark, path), path)
+        replace(read(spark, path, schema), path, partition_by)
 
 
 def read(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -115,9 +121,10 @@ def read(spark: SparkSession, path: str, schema: StructType | str | None = None)
         return reader.parquet(*folders)
     reader = reader.option("basePath", path)
     rows = reader.parquet(*folders)
-    if key := stored_key(spark, path):
-        newest = reader.parquet(*folders[1:]).groupBy(*key).agg(F.max("version").alias("newest"))
-        newest = broadcast_if_small(newest)
+    # An empty partitioned version has no files, and so shows neither its columns nor its number.
+    if "version" in rows.columns and (key := stored_key(spark, path)):
+        later = reader.schema(rows.schema).parquet(*folders[1:])
+        newest = broadcast_if_small(later.groupBy(*key).agg(F.max("version").alias("newest")))
         superseded = [rows[name].eqNullSafe(newest[name]) for name in key]
         rows = rows.join(newest, [*superseded, rows.version < newest.newest], "left_anti")
     return rows.drop("version")
