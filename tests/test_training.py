@@ -164,6 +164,11 @@ def test_tasks_follow_the_cluster(rows, width, cores, tasks):
     assert boosted_trees.task_count(rows, width, cores) == tasks
 
 
+@pytest.mark.parametrize(("width", "tasks"), [(9, 4), (14, 5), (25, 6)])
+def test_many_narrow_rows_are_shared_by_several_tasks(width, tasks):
+    assert boosted_trees.task_count(60_000, width, 12) == tasks
+
+
 @pytest.fixture
 def trees_fitted(monkeypatch):
     """The round numbers of all trees that Spark ML is asked for."""
@@ -194,6 +199,28 @@ def test_a_fit_goes_on_after_its_stored_rounds(data, fitted, trees_fitted, out_d
     assert fit(relabelled, max_trees=1).grown == fit(max_trees=1, max_depth=2).grown == 1
 
 
+def test_numeric_inputs_are_dense_and_give_the_trees_of_sparse_ones(data, monkeypatch, tmp_path):
+    layouts, first_round = [], boosted_trees._Booster.first_round
+
+    def noting(booster):
+        layouts.append(type(booster.pages.first().features).__name__)
+        return first_round(booster)
+
+    def resumed(path):
+        for max_trees in (2, 4):
+            options = replace(SHALLOW, max_trees=max_trees)
+            fit = boosted_trees.fit_boosted_trees(data, plain_inputs(NAMES), options, path)
+        return fit
+
+    monkeypatch.setattr(boosted_trees._Booster, "first_round", noting)
+    dense = resumed(f"{tmp_path}/dense")
+    assert layouts == ["DenseVector"] * 2
+    monkeypatch.setattr(boosted_trees, "MAX_DENSE_COLUMNS", 0)
+    sparse = resumed(f"{tmp_path}/sparse")
+    assert layouts[2:] == ["SparseVector"] * 2 and dense.grown == sparse.grown == 2
+    np.testing.assert_equal(tuple(dense.forest), tuple(sparse.forest))
+
+
 def test_trees_are_added_to_a_given_model_only_if_they_help(data, fitted):
     inputs, (matrix, labels) = plain_inputs(NAMES), arrays(data, "val")
     nodes = to_nodes(fitted.forest, NAMES)
