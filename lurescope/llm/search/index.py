@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from lurescope.llm.ragged import Ragged
 from lurescope.llm.search.scoring import Scoring
 from lurescope.llm.search.shard import ID_LIST, NO_BAR, Shard
-from lurescope.llm.tasks import batch_function, prepare_tasks
+from lurescope.llm.tasks import batch_function
 from lurescope.llm.words import AT_PUNCTUATION, Words
 from lurescope.operators.joins import broadcast_if_small
 from lurescope.session import shuffle_partitions
 from lurescope.sources import outputs
 from lurescope.sources.scratch import checkpoint, scratch_folder
 from lurescope.sources.tables import empty_table
+from lurescope.tasks import prepare_tasks
 
 # The text that a task inverts at a time, and the text whose postings it ranks at a time.
 SEGMENT_BYTES, SMALLEST_SEGMENT_BYTES = 4 * 1024 * 1024, 128 * 1024

@@ -1,38 +1,12 @@
 """Running NumPy code on texts inside Spark tasks, with bounded memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.session import ship_package
-
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 * 1024 * 1024
-SLICE_BYTES = 2 * 1024 * 1024
-
-
-def prepare_tasks(spark: SparkSession) -> None:
-    """Send this package to the executors, and keep Arrow batches small unless the cluster objects.
-
-    Spark's default batch of 64 MB is held several times over by every running task.
-    """
-    ship_package(spark)
-    if BATCH_SETTING not in spark.conf.getAll:
-        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
-
-
-def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut an array between rows into parts of at most `limit` bytes; a longer row stands alone."""
-    if column.nbytes <= limit or len(column) <= 1:
-        yield column
-        return
-    parts = min(len(column), column.nbytes // limit + 1)
-    cuts = np.linspace(0, len(column), parts + 1).astype(int)
-    for start, end in zip(cuts[:-1], cuts[1:]):
-        yield from slices(column[start:end], limit)
+from lurescope.tasks import SLICE_BYTES, prepare_tasks, slices
 
 
 def batch_function(

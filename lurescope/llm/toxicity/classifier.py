@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.llm.joins import bounded_sample, unused_name
-from lurescope.llm.tasks import batch_function, slices
+from lurescope.llm.tasks import batch_function
 from lurescope.llm.toxicity.features import (
     ENTRIES_TYPE,
     all_features,
@@ -28,6 +28,7 @@ from lurescope.llm.toxicity.risk import Examples, fit_weights, sigmoid
 from lurescope.models.blocks import Blocks
 from lurescope.operators.ordering import first_per_key
 from lurescope.sources.scratch import checkpoint, stage
+from lurescope.tasks import slices
 
 POSITIVE, UNLABELLED, RATED = "positive", "unlabelled", "rated"
 DEFAULT_PRIOR = 0.05
