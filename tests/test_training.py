@@ -221,6 +221,24 @@ def test_numeric_inputs_are_dense_and_give_the_trees_of_sparse_ones(data, monkey
     np.testing.assert_equal(tuple(dense.forest), tuple(sparse.forest))
 
 
+def test_every_tree_reads_ready_margins_from_the_only_cache(spark, data, monkeypatch):
+    seen, fit_tree = [], boosted_trees._Booster._fit_tree
+
+    def noting(booster, pages, round_no):
+        seen.append(pages)
+        cached = [each.storageLevel.useMemory for each in seen]
+        assert cached == [False] * (round_no - 1) + [True]
+        return fit_tree(booster, pages, round_no)
+
+    monkeypatch.setattr(boosted_trees._Booster, "_fit_tree", noting)
+    monkeypatch.setattr(boosted_trees, "ROUNDS_PER_CHECKPOINT", 3)
+    options = replace(SHALLOW, max_trees=5)
+    fit = boosted_trees.fit_boosted_trees(data, plain_inputs(NAMES), options)
+    assert [each.storageLevel.useMemory for each in seen] == [False] * 5
+    expected = boosting_losses(arrays(data, "train"), arrays(data, "val"), options)
+    assert fit.losses == pytest.approx(expected)
+
+
 def test_trees_are_added_to_a_given_model_only_if_they_help(data, fitted):
     inputs, (matrix, labels) = plain_inputs(NAMES), arrays(data, "val")
     nodes = to_nodes(fitted.forest, NAMES)
