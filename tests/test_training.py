@@ -221,6 +221,26 @@ def test_numeric_inputs_are_dense_and_give_the_trees_of_sparse_ones(data, monkey
     np.testing.assert_equal(tuple(dense.forest), tuple(sparse.forest))
 
 
+def test_reduced_text_is_dense_and_gives_the_trees_of_sparse_vectors(data, monkeypatch):
+    layouts, first_round = [], boosted_trees._Booster.first_round
+
+    def noting(booster):
+        features = booster.pages.first().features
+        layouts.append((type(features).__name__, features.size))
+        return first_round(booster)
+
+    reduced = F.expr("transform(sequence(1, 222), i -> sin(i * signed))")
+    wide = replace(data, rows=data.rows.withColumn("svd", reduced))
+    inputs = plain_inputs([*NAMES, *(f"svd_{i}" for i in range(222))])
+    options = replace(SHALLOW, max_trees=2)
+    monkeypatch.setattr(boosted_trees._Booster, "first_round", noting)
+    dense = boosted_trees.fit_boosted_trees(wide, inputs, options)
+    monkeypatch.setattr(boosted_trees, "MAX_DENSE_COLUMNS", 0)
+    sparse = boosted_trees.fit_boosted_trees(wide, inputs, options)
+    assert layouts == [("DenseVector", 225), ("SparseVector", 225)]
+    np.testing.assert_equal(tuple(dense.forest), tuple(sparse.forest))
+
+
 def test_every_tree_reads_ready_margins_from_the_only_cache(spark, data, monkeypatch):
     seen, fit_tree = [], boosted_trees._Booster._fit_tree
 
