@@ -4,7 +4,7 @@ import pickle
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, TaskContext
 
 from lurescope.models import blocks, logistic
 from lurescope.models.sparse import SparseRows
@@ -51,6 +51,17 @@ def test_one_total_is_fetched_however_many_partitions(spark, fetched, monkeypatc
     assert sum(fetched) < 1.1 * total.nbytes
 
 
+def test_a_pass_reads_all_partitions_in_one_task_a_core(spark):
+    def sum_by_task(ids):
+        return np.bincount([TaskContext.get().partitionId()], [ids.sum()], 13)
+
+    numbers = spark.range(100, numPartitions=13)
+    with blocks.Blocks(numbers, lambda batch: batch["id"].to_numpy()) as packed:
+        first, again = packed.sum(sum_by_task), packed.sum(sum_by_task)
+    assert first.sum() == sum(range(100)) and first.tolist() == again.tolist()
+    assert np.count_nonzero(first) == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("size", [0.0, 1e-30, 1.0, 1e30])
 def test_a_packed_gradient_keeps_its_relative_precision(size):
     gradient = size * np.array([-3.0, 0.0, 0.1, 1e-7])
