@@ -6,6 +6,7 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.wrapper import JavaParams
 from pyspark.sql import functions as F
 
 from lurescope.jobs import training
@@ -259,6 +260,21 @@ def test_every_tree_reads_ready_margins_from_the_only_cache(spark, data, monkeyp
     assert fit.losses == pytest.approx(expected)
 
 
+def test_parameters_go_to_spark_ml_once_for_all_rounds(data, monkeypatch):
+    sent, send = [], JavaParams._transfer_params_to_java
+
+    def noting(owner):
+        sent.append(type(owner).__name__)
+        send(owner)
+
+    monkeypatch.setattr(JavaParams, "_transfer_params_to_java", noting)
+    options = replace(SHALLOW, max_trees=3)
+    fit = boosted_trees.fit_boosted_trees(data, plain_inputs(NAMES), options)
+    assert sent == ["RandomForestRegressor"]
+    expected = boosting_losses(arrays(data, "train"), arrays(data, "val"), options)
+    assert fit.losses == pytest.approx(expected)
+
+
 def test_trees_are_added_to_a_given_model_only_if_they_help(data, fitted):
     inputs, (matrix, labels) = plain_inputs(NAMES), arrays(data, "val")
     nodes = to_nodes(fitted.forest, NAMES)
