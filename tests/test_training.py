@@ -1,5 +1,6 @@
 """Boosted trees and text models: their mathematics, their held-out quality and what is stored."""
 
+from collections import Counter
 from dataclasses import replace
 from itertools import permutations
 
@@ -275,6 +276,28 @@ def test_parameters_go_to_spark_ml_once_for_all_rounds(data, monkeypatch):
     assert fit.losses == pytest.approx(expected)
 
 
+def test_equal_pages_are_merged_and_give_the_trees_of_all_pages(spark, monkeypatch, out_dir):
+    rows = table(spark, SCHEMA, synthetic_rows(3000))
+    signed = F.expr("greatest(-2, least(2, round(signed)))")
+    rows = rows.withColumns({"signed": signed, "sparse": F.signum("sparse")})
+    coarse = TrainingSet.build(rows.drop("label"), rows.select("id", "label"))
+    crowds = Counter(coarse.part("train", "val").select("split", "label", *NAMES).collect())
+    assert min(crowds.values()) < 20 < max(crowds.values())
+    sizes, first_round = [], boosted_trees._Booster.first_round
+
+    def noting(booster):
+        sizes.append(booster.pages.count())
+        return first_round(booster)
+
+    monkeypatch.setattr(boosted_trees._Booster, "first_round", noting)
+    for max_trees in (2, 4):
+        options = boosted_trees.BoostingOptions(max_trees=max_trees)
+        fit = boosted_trees.fit_boosted_trees(coarse, plain_inputs(NAMES), options, out_dir)
+    assert sizes == [sum(min(pages, 20) for pages in crowds.values())] * 2 and fit.grown == 2
+    expected = boosting_losses(arrays(coarse, "train"), arrays(coarse, "val"), options)
+    assert fit.losses == pytest.approx(expected, abs=1e-12)
+
+
 def test_trees_are_added_to_a_given_model_only_if_they_help(data, fitted):
     inputs, (matrix, labels) = plain_inputs(NAMES), arrays(data, "val")
     nodes = to_nodes(fitted.forest, NAMES)
