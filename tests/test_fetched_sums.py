@@ -3,11 +3,14 @@
 import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD, TaskContext
 
 from lurescope.models import blocks, logistic
 from lurescope.models.sparse import SparseRows
+from lurescope.models.tfidf import Vocabulary
+from lurescope.models.training_set import TrainingSet
 from lurescope.plans.catalog import all_queries
 from tests.support import write_tables
 
@@ -62,6 +65,33 @@ def test_a_pass_reads_all_partitions_in_one_task_a_core(spark):
     assert np.count_nonzero(first) == spark.sparkContext.defaultParallelism
 
 
+def test_a_text_fit_gives_every_core_a_like_share_of_uneven_partitions(spark, monkeypatch):
+    cores, shares = spark.sparkContext.defaultParallelism, []
+
+    def pages_by_task(pages):
+        return np.bincount([TaskContext.get().partitionId()], [len(pages.labels)], cores)
+
+    class Noting(blocks.Blocks):
+        def __enter__(self):
+            shares.append(self.sum(pages_by_task))
+            return self
+
+    def fit(partitions):
+        rows = spark.range(4800, numPartitions=partitions).selectExpr(
+            "string(id) AS id",
+            "if(id < 400, 'train', 'test') AS split",
+            "int(id % 2) AS label",
+            "concat('w', id % 4, ' w', id % 7) AS text",
+        )
+        data = TrainingSet(rows, {("train", 0): 200, ("train", 1): 200})
+        return logistic.fit_text_models(data, Vocabulary(pa.array(WORDS), np.ones(40)), [1.0])[0]
+
+    monkeypatch.setattr(logistic, "Blocks", Noting)
+    one, other = fit(12), fit(31)
+    assert [share.sum() for share in shares] == [400, 400] and np.max(shares) < 1.3 * 400 / cores
+    assert one.coefficients.tolist() == other.coefficients.tolist() and one.coefficients.any()
+
+
 @pytest.mark.parametrize("size", [0.0, 1e-30, 1.0, 1e30])
 def test_a_packed_gradient_keeps_its_relative_precision(size):
     gradient = size * np.array([-3.0, 0.0, 0.1, 1e-7])
