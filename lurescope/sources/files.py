@@ -58,7 +58,7 @@ def _csv_records(
         scan_lines(spark, path, F.lit("{source_order}/{source}".format(**constants)))
         for path, constants in files
     )
-    records, unclosed = assemble(reduce(DataFrame.union, scans))
+    records, unclosed, *_ = assemble(reduce(DataFrame.union, scans))
     lines = records.select(
         F.substring_index("file", "/", 1).cast("bigint").alias("source_order"),
         F.substring_index("file", "/", -1).alias("source"),
