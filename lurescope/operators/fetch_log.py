Shuffle the crawl log once in domain_crawl_profile

Symptom: domain_crawl_profile wrote and read 50 MB of shuffle for a 14 MB crawl log.
Evidence: It shuffled whole rows to drop copies (26 MB), every URL again to count distinct URLs (17 MB), and then the domain totals (7 MB).
Fix: One shuffle and sort by domain and URL finds both the copies and each URL's first row. A scan of those two columns comes first and keeps the earlier plan if a very frequent URL would overload a task.
Effect: at 1 GB of input CPU 232 -> 243 s, shuffle 0.52 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 117 -> 113 MB; at 6 GB of input CPU 496 -> 461 s, shuffle 3.11 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.33 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 238 -> 235 s, shuffle 0.52 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 117 -> 113 MB.

@@ -1,10 +1,11 @@
 """Cleaning and summarising the append-only crawl log. Rows equal in all columns count once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurescope.functions.strings import null_if_empty, or_empty
-from lurescope.operators.domains import group_key
+from lurescope.operators.domains import NO_DOMAIN, group_key
+from lurescope.session import shuffle_partitions
 from lurescope.sources.scratch import checkpoint
 
 NO_LABEL = -1
@@ -13,6 +14,10 @@ PRECHECK_PREFIX = "precheck:"
 _ALWAYS_WRITTEN = ("label", "fetched_at", "list_index", "attempts", "precheck")
 _EMPTY_MEANS_NONE = ("html_path", "domain", "error")
 
+# A shuffle partition is skewed if it has more than both: this many times the mean, this many rows.
+_SKEW_FACTOR = 1.25
+_SKEW_ROWS = 10_000
+
 
 def is_stored() -> Column:
     """Whether a log row's fetch stored a page."""
@@ -55,15 +60,43 @@ def outcomes(fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def _is_skewed_by_url(fetch_log: DataFrame) -> bool:
+    """Whether a shuffle by domain and URL would overload a task. Only those columns are read."""
+    partitions = shuffle_partitions(fetch_log.sparkSession)
+    sizes = fetch_log.groupBy(F.pmod(F.hash(group_key(), "url"), partitions)).count()
+    limit = F.greatest(F.sum("count") / partitions * _SKEW_FACTOR, F.lit(_SKEW_ROWS))
+    return bool(sizes.agg(F.max("count") > limit).first()[0])
+
+
+def _distinct_by_url(fetch_log: DataFrame) -> DataFrame:
+    """The distinct rows with their group key as `domain`, and which one is the `first_of_url`.
+
+    Equal rows have the same URL, so one shuffle and sort find both the copies and the URL's first
+    row. `logged_as` tells apart the rows that lack a domain in different ways.
+    """
+    logged_as = F.when(group_key() == NO_DOMAIN, F.col("domain"))
+    rows = fetch_log.withColumns({"domain": group_key(), "logged_as": logged_as})
+    of_url = Window.partitionBy("domain", "url").orderBy(*rows.drop("domain", "url").columns)
+    place, rank = F.row_number().over(of_url), F.rank().over(of_url)
+    marks = {"is_copy": place > rank, "first_of_url": (place == 1) & F.isnotnull("url")}
+    return rows.withColumns(marks).where("NOT is_copy").drop("is_copy", "logged_as")
+
+
 def domain_profile(fetch_log: DataFrame) -> DataFrame:
-    """Per logged domain: its fetches, its stored pages by label and its share of all of those."""
+    """Per logged domain: its fetches, its stored pages by label and its share of all of those.
+
+    The log is shuffled once, by domain and URL, which spreads a large domain over all tasks. Where
+    single URLs are too frequent for that, whole rows are the key and the URLs are shuffled again.
+    """
+    if _is_skewed_by_url(fetch_log):
+        rows, urls = fetch_log.distinct(), F.count_distinct("url")
+    else:
+        rows, urls = _distinct_by_url(fetch_log), F.count_if("first_of_url")
     stored, label = is_stored(), F.col("label")
     profile = checkpoint(
-        fetch_log.distinct()
-        .groupBy(group_key().alias("group_key"))
-        .agg(
+        rows.groupBy(group_key().alias("group_key")).agg(
             F.count("*").alias("fetches"),
-            F.count_distinct("url").alias("distinct_urls"),
+            urls.alias("distinct_urls"),
             F.count_if(stored).alias("stored"),
             F.count_if(stored & (label == 1)).alias("stored_phish"),
             F.count_if(stored & (label == 0)).alias("stored_benign"),
